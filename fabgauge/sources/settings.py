@@ -1,0 +1,76 @@
+"""Hand-kept settings tables: substring rules and the specs of the general job.
+
+Settings shape a plan rather than flow through it: they become literals, which lets sheet
+names and cell ranges reach the scan. Their size is checked before they are loaded.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_SETTINGS_ROWS = 2000
+
+
+@dataclass(frozen=True)
+class Rule:
+    """Text that contains `match_text` gets this outcome, unless an earlier rule matches."""
+
+    rule_id: int
+    match_text: str
+    outcome: str
+    chip_part: str | None = None
+    cob_part: str | None = None
+
+
+@dataclass(frozen=True)
+class SpecField:
+    """A cell in column `col_no`: in the record's row, or in `side_row` of the side sheet."""
+
+    field_name: str | None = None
+    col_no: int | None = None
+    side_row: int | None = None
+    dtype: str | None = "str"
+
+
+@dataclass(frozen=True)
+class JobSpec:
+    """Where one operation's records lie, and which of their cells are published."""
+
+    operation_name: str
+    file_glob: str
+    sheet_name: str
+    first_row: int
+    keep_days: int
+    start_col: int
+    serial_col: int
+    side_sheet: str | None = None
+    field_list: tuple[SpecField, ...] = ()
+
+    @property
+    def row_columns(self) -> set[int]:
+        """The columns that are read from a record's own row."""
+        own = {field.col_no for field in self.field_list if field.side_row is None}
+        return {self.start_col, self.serial_col} | own - {None}
+
+
+def _settings_rows(table: DataFrame) -> list[dict]:
+    rows = table.take(MAX_SETTINGS_ROWS + 1)
+    if len(rows) > MAX_SETTINGS_ROWS:
+        raise ValueError(f"a settings table holds at most {MAX_SETTINGS_ROWS} rows")
+    return [row.asDict(recursive=True) for row in rows]
+
+
+def load_rules(match_rules: DataFrame, rule_set: str) -> list[Rule]:
+    """The rules of one set, lowest id first."""
+    rows = _settings_rows(match_rules.where(F.col("rule_set") == rule_set).drop("rule_set"))
+    return sorted((Rule(**row) for row in rows), key=lambda rule: rule.rule_id)
+
+
+def load_specs(job_specs: DataFrame) -> list[JobSpec]:
+    """The job specs, ordered by operation."""
+    specs = []
+    for row in _settings_rows(job_specs):
+        fields = tuple(SpecField(**(entry or {})) for entry in row.pop("field_list"))
+        specs.append(JobSpec(**row, field_list=fields))
+    return sorted(specs, key=lambda spec: spec.operation_name)
