@@ -17,18 +17,12 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
 
 
-def file_size(location: str) -> int:
-    """The size of one file in bytes."""
-    file_system, path = resolve(location)
-    return file_system.get_file_info(path).size
-
-
 class Folder:
     """A folder whose files become visible whole or not at all."""
 
     def __init__(self, location: str):
         self.file_system, self.path = resolve(location)
-        self._created = False
+        self._created: set[str] = set()
 
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist yet."""
@@ -57,9 +51,9 @@ class Folder:
         """
         target = self._child(name)
         parent = posixpath.dirname(target)
-        if not self._created or "/" in name:
+        if parent not in self._created:
             self.file_system.create_dir(parent)
-            self._created = True
+            self._created.add(parent)
         draft = f"{parent}/.{uuid.uuid4().hex}.tmp"
         stream = self.file_system.open_output_stream(draft, compression=None)
         try:

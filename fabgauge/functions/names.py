@@ -1,5 +1,7 @@
 """File names that the loader can parse and any file system can hold."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from fabgauge.settings import NOT_AVAILABLE, UNKNOWN_PART, Station
 RESERVED = r'<>:"/\\|?*\x00-\x1F'
 MAX_NAME_BYTES = 255
 
-# The loader's naming schemes; manifests spell two of the keys differently.
-DOCUMENT_NAME = "Site=%s,ProductFamily=%s,Operation=%s,PartNumber=%s,SerialNumber=%s,Testdate=%s"
-MANIFEST_NAME = "Site=%s,ProductFamily=%s,Operation=%s,Partnumber=%s,Serialnumber=%s,Testdate=%s"
+# The keys in the loader's file names; manifests spell two of them differently.
+DOCUMENT_KEYS = ("Operation", "PartNumber", "SerialNumber", "Testdate")
+MANIFEST_KEYS = ("Operation", "Partnumber", "Serialnumber", "Testdate")
 
 
 def safe_name(col: ColumnOrName, fallback: str = NOT_AVAILABLE) -> Column:
@@ -29,34 +31,44 @@ def document_name(
     part: ColumnOrName,
     serial: ColumnOrName,
     time: ColumnOrName,
-    scheme: str = DOCUMENT_NAME,
+    keys: Sequence[str] = DOCUMENT_KEYS,
 ) -> Column:
     """The XML file name for a header. Records with equal headers share it."""
-    return F.format_string(
-        f"{scheme}.xml",
-        F.lit(station.site),
-        F.lit(station.product_family),
+    values = [
         safe_name(operation),
         safe_name(part, UNKNOWN_PART),
         safe_name(serial),
         format_time(time, "file_name"),
-    )
+    ]
+    pieces = [F.lit(f"Site={station.site},ProductFamily={station.product_family}")]
+    for key, value in zip(keys, values):
+        pieces += [F.lit(f",{key}="), value]
+    return F.concat(*pieces, F.lit(".xml"))
 
 
 def batch_name(prefix: ColumnOrName, *keys: ColumnOrName) -> Column:
-    """`prefix_key_key`, the stem of a CSV name, for keys such as ids, dates and time stamps.
+    """`prefix_key_key.csv`, for keys such as ids, dates and time stamps.
 
     A prefix that had to be made safe or short gets a digest, so two batches never share a name.
     """
     prefix = column(prefix)
     safe = F.substring(safe_name(prefix), 1, 40)
     digest = F.when(safe != prefix, F.substring(F.md5(prefix), 1, 16))
-    return F.concat_ws("_", safe, digest, *keys)
+    return F.concat(F.concat_ws("_", safe, digest, *keys), F.lit(".csv"))
+
+
+def _last_dot(name: ColumnOrName) -> Column:
+    return F.length(name) - F.length(F.substring_index(name, ".", -1))
+
+
+def stem(name: ColumnOrName) -> Column:
+    """A file name without its extension."""
+    return F.left(name, _last_dot(name) - 1)
 
 
 def with_suffix(name: ColumnOrName, suffix: ColumnOrName) -> Column:
-    """Insert `_suffix` before the name's extension. The suffix is letters, digits or `-`."""
-    return F.regexp_replace(name, F.lit(r"(?=\.[^.]*\z)"), F.concat(F.lit("_"), suffix))
+    """Insert `_suffix` before a file name's extension."""
+    return F.overlay(name, F.concat(F.lit("_"), suffix), _last_dot(name), 0)
 
 
 def fit_name(name: ColumnOrName) -> Column:

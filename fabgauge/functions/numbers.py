@@ -1,5 +1,7 @@
 """Reading and writing the numbers found in hand-kept sheets."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ def parse_number(col: ColumnOrName) -> Column:
     A bare cast would also accept `1d`, `nan` and `Infinity`.
     """
     value = F.regexp_extract(col, rf"\A{SPACE}*+({NUMBER}){SPACE}*+\z", 1).try_cast("double")
-    # Infinity times zero is NaN, so an overflow such as 1e999 ends as null.
-    return F.nanvl(value + value * 0, F.lit(None))
+    # Modulo infinity, a finite value stays as it is and an overflow such as 1e999 becomes NaN.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def parse_integer(col: ColumnOrName) -> Column:
@@ -42,7 +44,7 @@ def parse_flag(text: ColumnOrName, kind: ColumnOrName | None = None) -> Column:
 
 
 def number_text(col: ColumnOrName) -> Column:
-    """A double as text, without an exponent from 1e-4 to 1e16; Spark alone prints `1.0E7`."""
+    """A number as text, without an exponent from 1e-4 to 1e16; Spark alone prints `1.0E7`."""
     value = column(col)
     text = value.cast("string")
     padded = value.try_cast("decimal(38,21)").cast("string")

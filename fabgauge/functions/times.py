@@ -14,11 +14,11 @@ CLOCK = r" [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?|T[0-9]{1,2}(?::[0-9]{2}:|\.[0-9]{2}
 
 # Each style is `yyyy-MM-dd HH:mm:ss` with these separators replaced.
 TIME_STYLES = {
-    "plain": ("", ""),
-    "slashed": ("-", "/"),
-    "xml": (" ", "T"),
-    "file_name": (" :", "T."),
-    "digits": ("- :", ""),
+    "plain": {},
+    "slashed": {"-": "/"},
+    "xml": {" ": "T"},
+    "file_name": {" ": "T", ":": "."},
+    "digits": {"-": "", " ": "", ":": ""},
 }
 
 SPREADSHEET_EPOCH = datetime(1899, 12, 30)
@@ -59,8 +59,9 @@ def leading_date(col: ColumnOrName) -> Column:
 def format_time(col: ColumnOrName, style: str = "plain") -> Column:
     """A timestamp as text, to the second, in one of `TIME_STYLES`."""
     text = F.substring(column(col).cast("string"), 1, 19)
-    separators, replacements = TIME_STYLES[style]
-    return F.translate(text, separators, replacements) if separators else text
+    for separator, replacement in TIME_STYLES[style].items():
+        text = F.replace(text, F.lit(separator), F.lit(replacement))
+    return text
 
 
 def excel_day(col: ColumnOrName) -> Column:

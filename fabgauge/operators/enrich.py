@@ -89,7 +89,9 @@ def classify_by_rules(
     return df.withColumns({name: product[n] for n, name in enumerate(PRODUCT_COLUMNS)})
 
 
-def tool_from_filename(df: DataFrame, rules: Sequence[Rule], default: str = UNKNOWN_TOOL) -> DataFrame:
+def tool_from_filename(
+    df: DataFrame, rules: Sequence[Rule], default: str = UNKNOWN_TOOL
+) -> DataFrame:
     """Add `tool_name` from the first rule whose keyword is in `file_name`, in any case."""
     cases = ((rule_matches("file_name", rule, "any_case"), rule.outcome) for rule in rules)
     return df.withColumn("tool_name", first_match(cases, default))

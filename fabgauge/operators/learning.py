@@ -7,9 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fabgauge.session import materialize
+
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
 MAX_DISTANCE = 6.0
+GRID_STEP = 0.05
 
 
 def robust_scale(col: str) -> Column:
@@ -27,20 +30,20 @@ def standardized(col: str, quartiles: Column) -> Column:
 def failure_probability(training: DataFrame, features: Sequence[Column], label: str) -> Column:
     """Fit `label` to `features`, and return the fitted probability as an expression.
 
-    Where a feature is null, or the training rows show only one outcome, the probability is
-    the smoothed overall failure rate.
+    Training rows are counted on a grid of `GRID_STEP`, so the optimizer's many passes read a
+    table that is bounded by the features' range and not by the data. Where a feature is null,
+    or the rows show only one outcome, the probability is the smoothed overall failure rate.
     """
-    examples = training.select(
-        F.col(label).cast("double").alias("label"),
-        array_to_vector(F.array(*features)).alias("features"),
-    ).persist()
-    try:
-        total, failures = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        overall = F.lit((failures + 1) / (total + 2))
-        if failures in (0, total):
-            return overall
-        model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
-    finally:
-        examples.unpersist()
+    on_grid = F.array(*(F.rint(feature / GRID_STEP) * GRID_STEP for feature in features))
+    examples = materialize(
+        training.groupBy(F.col(label).cast("double").alias("label"), on_grid.alias("features"))
+        .agg(F.count("*").alias("weight"))
+        .withColumn("features", array_to_vector("features"))
+    )
+    counts = dict(examples.groupBy("label").sum("weight").collect())
+    overall = F.lit((counts.get(1, 0) + 1) / (sum(counts.values()) + 2))
+    if len(counts) < 2:
+        return overall
+    model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(examples)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return F.coalesce(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), overall)

@@ -102,18 +102,24 @@ def number_rows(
 
 
 def dense_positions(
-    df: DataFrame, keys: Sequence[str], position: str, name: str, among: DataFrame | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    name: str,
+    among: DataFrame | None = None,
+    bring: Sequence[str] = (),
 ) -> DataFrame:
     """Add the rank, from 1 and without gaps, of an integer position within its group.
 
     The positions taken `among` the rows (by default of `df` itself) are folded into 64-bit
     masks before the shuffle. A rank is then the number of bits set up to the row's own, and
-    the only window runs over masks: 16,384 of them for a sheet of a million rows.
+    the only window runs over masks: 16,384 of them for a sheet of a million rows. Columns of
+    `among` that are constant within a group come along if they are named in `bring`.
     """
     word, bit = F.expr(f"shiftright(`{position}`, 6)"), f"(`{position}` & 63)"
     masks = (
         (df if among is None else among)
-        .groupBy(*keys, word.alias("_word"))
+        .groupBy(*keys, *bring, word.alias("_word"))
         .agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _mask"))
     )
     taken = F.bit_count("_mask")

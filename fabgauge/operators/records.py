@@ -99,7 +99,9 @@ def reject(df: DataFrame, *reasons: Column, **conditions: Column) -> DataFrame:
     """Extend `reasons` by each non-null expression and each keyword whose condition holds."""
     named = [F.when(condition, reason) for reason, condition in conditions.items()]
     found = F.array_compact(F.array(*reasons, *named).cast("array<string>"))
-    return df.withColumn("reasons", F.concat("reasons", found) if "reasons" in df.columns else found)
+    if "reasons" in df.columns:
+        found = F.concat("reasons", found)
+    return df.withColumn("reasons", found)
 
 
 def is_accepted() -> Column:

@@ -8,11 +8,7 @@ from pyspark.sql import functions as F
 
 from fabgauge.functions.columns import ColumnOrName, column
 from fabgauge.functions.text import before_delimiter, first_token, regex_literal, trim
-
-ITEM_TYPE = (
-    "struct<item_name:string,data_type:string,units:string,text_value:string,num_value:double,"
-    "comparison:string>"
-)
+from fabgauge.operators.records import is_accepted
 
 
 @dataclass(frozen=True)
@@ -25,6 +21,10 @@ class Item:
     units: str | None = ""
     comparison: str | None = None
 
+    @property
+    def is_numeric(self) -> bool:
+        return self.data_type == "Numeric"
+
 
 def text_item(name: str | Column, value: ColumnOrName) -> Item:
     """A text value that can be charted by."""
@@ -36,32 +36,9 @@ def logged_item(name: str | Column, value: ColumnOrName, data_type: str = "Strin
     return Item(name, value, data_type, units=None, comparison="LOG")
 
 
-def item_array(items: Sequence[Item]) -> Column:
-    """A record's items, in order, as an array of `ITEM_TYPE`."""
-    null = F.lit(None)
-    entries = []
-    for item in items:
-        values = (null, item.value) if item.data_type == "Numeric" else (item.value, null)
-        labels = map(F.lit, (item.name, item.data_type, item.units))
-        entries.append(F.struct(*labels, *values, F.lit(item.comparison)).cast(ITEM_TYPE))
-    return F.array(*entries)
-
-
-def explode_items(
-    df: DataFrame, keys: Sequence[str], steps: Mapping[str, Sequence[Item]]
+def fan_out(
+    df: DataFrame, label: str, variants: Mapping[object, Mapping[str, ColumnOrName]]
 ) -> DataFrame:
-    """One row per record and item, with `step_name` and an `item_no` that runs across steps."""
-    step_names = F.lit([name for name, items in steps.items() for _ in items])
-    items = item_array([item for items in steps.values() for item in items])
-    return df.select(*keys, F.posexplode(items).alias("position", "item")).select(
-        *keys,
-        (F.col("position") + 1).alias("item_no"),
-        step_names[F.col("position")].alias("step_name"),
-        "item.*",
-    )
-
-
-def fan_out(df: DataFrame, label: str, variants: Mapping[str, Mapping[str, ColumnOrName]]) -> DataFrame:
     """One row per record and variant: `label` names it, and it brings its own columns."""
     rows = [
         F.struct(
@@ -82,14 +59,41 @@ def fan_out_operations(df: DataFrame, variants: Mapping[str, Mapping[str, str]])
 def unpivot_slots(df: DataFrame, slots: Mapping[str, tuple[str, str]]) -> DataFrame:
     """One row per occupied wafer `slot`, from pairs of serial and rate columns.
 
-    `serial_no` loses any bracketed note; a slot whose serial is then blank is unoccupied.
+    `serial_no` loses any bracketed note; a slot whose serial is then blank is unoccupied. A
+    record that was rejected stays one row, so that the quarantine counts it once.
     """
     variants = {
         slot: {"serial_no": trim(before_delimiter(serial, "(")), "assign_rate": rate}
         for slot, (serial, rate) in slots.items()
     }
     consumed = [name for pair in slots.values() for name in pair]
-    return fan_out(df, "slot", variants).where("serial_no <> ''").drop(*consumed)
+    kept = F.col("serial_no") != ""
+    if "reasons" in df.columns:
+        kept = F.when(is_accepted(), kept).otherwise(F.col("slot") == next(iter(slots)))
+    return fan_out(df, "slot", variants).where(kept).drop(*consumed)
+
+
+def explode_items(
+    df: DataFrame, keys: Sequence[str], steps: Mapping[str, Sequence[Item]]
+) -> DataFrame:
+    """One row per record and item, with an `item_no` that runs across the steps.
+
+    The value is in `num_value` for a numeric item and in `text_value` for any other.
+    """
+    described = [
+        {
+            "step_name": F.lit(step_name),
+            "item_name": F.lit(item.name),
+            "data_type": F.lit(item.data_type),
+            "units": F.lit(item.units),
+            "text_value": (F.lit(None) if item.is_numeric else column(item.value)).cast("string"),
+            "num_value": (column(item.value) if item.is_numeric else F.lit(None)).cast("double"),
+        }
+        for step_name, items in steps.items()
+        for item in items
+    ]
+    numbered = fan_out(df, "item_no", dict(enumerate(described, start=1)))
+    return numbered.select(*keys, "item_no", *described[0])
 
 
 def serial_list(col: ColumnOrName, separator: str = "/") -> Column:

@@ -74,25 +74,23 @@ def transpose_block(
     return map_fields(gather(wanted, [*keys, "col_no"], position), fields)
 
 
-def cut_at_row_end(cells: DataFrame, bound_row: int) -> DataFrame:
-    """Discard what lies right of the last cell of `bound_row`, in sheets that have that row."""
+def compact_grid(cells: DataFrame, bound_row: int | None = None, columns: bool = True) -> DataFrame:
+    """Add `new_row` and `new_col`: positions once each sheet's empty rows and columns are gone.
+
+    In a sheet that has `bound_row`, what lies right of that row's last cell is discarded first.
+    The cut is worked out on one summary per row, and reaches the cells with their new row.
+    """
     ends = (
-        cells.where(F.col("row_no") == bound_row)
+        cells.where(F.col("row_no") == F.lit(bound_row))
         .groupBy(*SHEET)
         .agg(F.max("col_no").alias("_last_col"))
     )
-    bounded = attach_summary(cells, ends, SHEET, "left")
-    return bounded.where("_last_col IS NULL OR col_no <= _last_col").drop("_last_col")
-
-
-def compact_grid(cells: DataFrame, rows: bool = True, columns: bool = True) -> DataFrame:
-    """Add `new_row` and `new_col`: positions once each sheet's empty rows and columns are gone."""
-    compacted = cells
-    if rows:
-        compacted = dense_positions(compacted, SHEET, "row_no", "new_row", among=cells)
-    if columns:
-        compacted = dense_positions(compacted, SHEET, "col_no", "new_col", among=cells)
-    return compacted
+    inside = "_last_col IS NULL OR col_no <= _last_col"
+    row_starts = cells.groupBy(*SHEET, "row_no").agg(F.min("col_no").alias("col_no"))
+    rows = attach_summary(row_starts, ends, SHEET, "left").where(inside)
+    grid = dense_positions(cells, SHEET, "row_no", "new_row", among=rows, bring=["_last_col"])
+    grid = grid.where(inside).drop("_last_col")
+    return dense_positions(grid, SHEET, "col_no", "new_col", among=cells) if columns else grid
 
 
 def unstack_groups(
@@ -221,7 +219,11 @@ def detect_header(
 
 
 def read_by_header(
-    cells: DataFrame, sheets: DataFrame, columns: str, headers: Mapping[str, str], top_rows: int = 30
+    cells: DataFrame,
+    sheets: DataFrame,
+    columns: str,
+    headers: Mapping[str, str],
+    top_rows: int = 30,
 ) -> DataFrame:
     """One record per row below each sheet's `header_row`, with columns found by header text.
 

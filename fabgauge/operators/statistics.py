@@ -1,6 +1,7 @@
 """Exact per-group statistics that hold no unbounded group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fabgauge.operators.ordered import carry_forward, number_rows, position_block
-from fabgauge.operators.reduce import attach_summary, union_batches
+from fabgauge.operators.reduce import attach_summary, broadcast_if_small, union_batches
 from fabgauge.session import materialize
 
-MAX_TASK_VALUES = 50_000
+MAX_TASK_VALUES = 100_000
 LIMITS_TYPE = "kept_count bigint, trim_rounds int, centre_line double, sigma double"
+ARROW_LIMITS = pa.struct(
+    {
+        "kept_count": pa.int64(),
+        "trim_rounds": pa.int32(),
+        "centre_line": pa.float64(),
+        "sigma": pa.float64(),
+    }
+)
 
 
 def exact_median(
@@ -46,71 +55,64 @@ def run_lengths(df: DataFrame, keys: Sequence[str], order: Sequence[str], side:
     )
 
 
-def _trim(values: np.ndarray, counts: np.ndarray, sigmas: float) -> tuple[int, int, float, float]:
-    passes = 0
-    while len(values) > 1:
-        total = int(counts.sum())
-        mean = np.average(values, weights=counts)
-        sigma = np.sqrt(np.sum(counts * (values - mean) ** 2) / (total - 1))
+def _trim(values: np.ndarray, sigmas: float) -> tuple[int, int, float, float]:
+    values, passes = np.sort(values), 0
+    while values[0] < values[-1]:
+        mean, sigma = values.mean(), values.std(ddof=1)
         outside = np.abs(values - mean) > sigmas * sigma
         if not outside.any():
-            return total, passes, float(mean), float(sigma)
-        values, counts, passes = values[~outside], counts[~outside], passes + 1
-    return int(counts[0]), passes, float(values[0]), 0.0
+            return len(values), passes, float(mean), float(sigma)
+        values, passes = values[~outside], passes + 1
+    return len(values), passes, float(values[0]), 0.0
 
 
-def _trim_in_tasks(histograms: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    """Finish groups with a checked number of distinct values, each inside one task."""
+def _trim_in_tasks(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    """Finish groups of a checked size, each inside one task."""
 
     def trim_batch(groups: pa.Array) -> pa.Array:
-        bins = (group.values for group in groups)
-        limits = [_trim(*(part.to_numpy() for part in entry.flatten()), sigmas) for entry in bins]
-        fields = {
-            "kept_count": pa.int64(),
-            "trim_rounds": pa.int32(),
-            "centre_line": pa.float64(),
-            "sigma": pa.float64(),
-        }
-        return pa.array(limits, pa.struct(fields))
-
-    grouped = histograms.groupBy(*keys).agg(
-        F.expr("sort_array(collect_list(struct(_value, _count))) AS bins")
-    )
-    limits = F.arrow_udf(trim_batch, LIMITS_TYPE)("bins").alias("limits")
-    return grouped.select(*keys, limits).select(*keys, "limits.*")
+        return pa.array([_trim(group.values.to_numpy(), sigmas) for group in groups], ARROW_LIMITS)
 
+    grouped = values.groupBy(*keys).agg(F.collect_list("_value").alias("_values"))
+    limits = F.arrow_udf(trim_batch, LIMITS_TYPE)("_values").alias("limits")
+    row_count = F.array_size("_values").cast("bigint").alias("row_count")
+    return grouped.select(*keys, row_count, limits).select(*keys, "row_count", "limits.*")
 
-def _weighted_limits(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count, mean and deviation per group, in two passes so that large values lose nothing."""
-    means = histograms.groupBy(*keys).agg(
-        F.expr("if(count(*) = 1, min(_value), sum(_value * _count) / sum(_count)) AS centre_line")
-    )
-    squares = "sum(_count * pow(_value - centre_line, 2))"
-    return (
-        attach_summary(histograms, means, keys)
-        .groupBy(*keys, "centre_line")
-        .agg(
-            F.expr("sum(_count) AS kept_count"),
-            F.expr(f"sqrt({squares} / greatest(sum(_count) - 1, 1)) AS sigma"),
-            F.expr("max(abs(_value - centre_line)) AS _reach"),
-        )
-    )
 
+def _trim_across_tasks(
+    values: DataFrame, groups: DataFrame, keys: Sequence[str], sigmas: float
+) -> Iterator[DataFrame]:
+    """Finish `groups` of any size, with one distributed aggregate for each removal.
 
-def _trim_across_tasks(histograms: DataFrame, keys: Sequence[str], sigmas: float) -> list[DataFrame]:
-    """Finish groups of any size, with one distributed pass for each removal."""
-    finished = []
-    allowed = sigmas * F.col("sigma")
-    while not (histograms := materialize(histograms)).isEmpty():
-        limits = materialize(_weighted_limits(histograms, keys))
-        stable = limits.where(F.col("_reach") <= allowed).drop("_reach")
-        finished.append(stable.withColumn("trim_rounds", F.lit(len(finished))))
-        histograms = (
-            attach_summary(histograms, limits.where(F.col("_reach") > allowed), keys)
-            .where(F.abs(F.col("_value") - F.col("centre_line")) <= allowed)
-            .select(*histograms.columns)
+    Outliers are always a group's lowest and highest values, so all that passes from one
+    aggregate to the next is the interval that is still kept.
+    """
+    value, centre = F.col("_value"), F.col("centre_line")
+    lowest, highest, margin = F.col("_lowest"), F.col("_highest"), sigmas * F.col("sigma")
+    trims = (lowest < highest) & ((lowest < centre - margin) | (highest > centre + margin))
+    intervals = groups.select(*keys, "row_count", "_lowest", "_highest")
+    for passes in count():
+        if intervals.isEmpty():
+            return
+        limits = materialize(
+            attach_summary(values, broadcast_if_small(intervals), keys)
+            .where(value.between(lowest, highest))
+            .groupBy(*keys, "row_count")
+            .agg(
+                F.count("*").alias("kept_count"),
+                F.avg(value).alias("centre_line"),
+                F.zeroifnull(F.stddev_samp(value)).alias("sigma"),
+                F.min(value).alias("_lowest"),
+                F.max(value).alias("_highest"),
+            )
+            .withColumn("_trims", trims & ~F.isnan(centre - margin))
+        )
+        yield limits.where("NOT _trims").withColumn("trim_rounds", F.lit(passes))
+        intervals = limits.where("_trims").select(
+            *keys,
+            "row_count",
+            F.greatest(lowest, centre - margin).alias("_lowest"),
+            F.least(highest, centre + margin).alias("_highest"),
         )
-    return finished
 
 
 def trimmed_limits(
@@ -123,21 +125,21 @@ def trimmed_limits(
     """Per group, the mean and deviation left after outliers are removed until none remains.
 
     An outlier lies more than `sigmas` sample deviations from the mean of the values still
-    kept. Equal values are counted first. A group with up to `max_task_values` distinct values
-    is then finished in one task; a larger one gets the same result from distributed passes.
+    kept. A group of up to `max_task_values` values is finished in one task; a larger one gets
+    the same result from distributed passes.
     """
     if sigmas < 1:
         raise ValueError("limits narrower than one deviation could remove every value")
-    histograms = materialize(
-        df.where(F.isnotnull(value))
-        .groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.count("*").alias("_count"))
-    )
-    sizes = histograms.groupBy(*keys).agg(
-        F.sum("_count").alias("row_count"), (F.count("*") <= max_task_values).alias("_fits")
+    values = materialize(df.where(F.isnotnull(value)).select(*keys, F.col(value).alias("_value")))
+    large = materialize(
+        values.groupBy(*keys)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("_value").alias("_lowest"),
+            F.max("_value").alias("_highest"),
+        )
+        .where(F.col("row_count") > max_task_values)
     )
-    sized, groups = attach_summary(histograms, sizes, keys), [*keys, "row_count"]
-    limits = [_trim_in_tasks(sized.where("_fits"), groups, sigmas)]
-    if not sizes.where("NOT _fits").isEmpty():
-        limits += _trim_across_tasks(sized.where("NOT _fits"), groups, sigmas)
-    return union_batches(limits)
+    small = attach_summary(values, broadcast_if_small(large), keys, "left_anti")
+    limits = [_trim_in_tasks(small, keys, sigmas), *_trim_across_tasks(values, large, keys, sigmas)]
+    return union_batches(limits).select(limits[0].columns)

@@ -76,9 +76,10 @@ def run_jobs(
     A job that fails is logged with its `error` and does not stop the others; the next call
     tries it again. Jobs share no output, so several are submitted `at_once`.
     """
+    log_folder = job_folder(spark, out_dir, f"run_log/{as_of:%Y%m%d%H%M%S}")
 
     def run(name: str) -> DataFrame:
-        log = VersionedTable(spark, job_folder(spark, out_dir, f"run_log/{as_of:%Y%m%d%H%M%S}/{name}"))
+        log = VersionedTable(spark, f"{log_folder}/{name}")
         if not log.has(FINISHED):
             try:
                 published = jobs[name](spark, data_dir, out_dir, as_of)

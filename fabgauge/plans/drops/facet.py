@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from fabgauge.functions.codes import composite_serial
 from fabgauge.functions.numbers import parse_number
 from fabgauge.functions.times import parse_time
-from fabgauge.operators.catalog import LOCK_FILES, FileSearch, find_files, latest_file, search_catalog
+from fabgauge.operators.catalog import (
+    LOCK_FILES,
+    FileSearch,
+    find_files,
+    latest_file,
+    search_catalog,
+)
 from fabgauge.operators.cursors import next_rows
 from fabgauge.operators.enrich import LotPolicy, check_lots
 from fabgauge.operators.records import Field, check_fields, map_fields, retain_recent
 from fabgauge.operators.sheets import gather
 from fabgauge.session import job_folder, materialize
 from fabgauge.settings import AS_OF, Station
+from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.cursors import RowCursors
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests, leading_columns
@@ -70,8 +77,8 @@ def facet_records(rows: DataFrame, lots: DataFrame, as_of: datetime, days: int)
 
 def facet_batches(station: Station) -> CsvBatches:
     """The CSV layout of facet thickness records."""
-    columns = leading_columns(station) | CSV_COLUMNS
-    return CsvBatches(Manifests(station), columns, order=["drop_id", "row_no"])
+    layout = CsvLayout(leading_columns(station) | CSV_COLUMNS)
+    return CsvBatches(Manifests(station), layout, order=["drop_id", "row_no"])
 
 
 def facet_thickness_job(
@@ -107,11 +114,13 @@ def workbook_cell_scan(
     kind = F.col("cell_kind")
     cells = scan_workbooks(spread(search_catalog(drops, ALL_WORKBOOKS))).select(
         F.col("file_id").alias("drop_id"),
-        *("sheet_idx", "row_no", "col_no", "sheet_name", "cell_kind"),
+        "sheet_idx",
+        "row_no",
+        "col_no",
+        "sheet_name",
+        "cell_kind",
         F.when(kind.isin("text", "bool", "error"), F.col("cell_text")).alias("text_value"),
         F.when(kind == "number", parse_number("cell_text")).alias("num_value"),
         F.when(kind == "time", parse_time("cell_text")).alias("time_value"),
     )
-    table = VersionedTable(spark, job_folder(spark, out_dir, "workbook_cells"))
-    table.append(cells, snapshot=True)
-    return table.read().drop("version")
+    return VersionedTable(spark, job_folder(spark, out_dir, "workbook_cells")).replace(cells)

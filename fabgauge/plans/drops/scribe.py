@@ -23,11 +23,12 @@ from fabgauge.operators.records import (
 from fabgauge.operators.reduce import attach_summary
 from fabgauge.operators.reshape import Item, text_item
 from fabgauge.session import job_folder, materialize
-from fabgauge.settings import AS_OF, Station
+from fabgauge.settings import AS_OF, WEEK_BEFORE, Station
+from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.cursors import TimeCursors
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Documents, Manifests
-from fabgauge.sinks.xml import Header, result_xml, sorting_step, step
+from fabgauge.sinks.xml import Header, Step, result_xml, sorting_step
 from fabgauge.sources.files import read_drops
 from fabgauge.sources.tables import read_table, read_tables, spread
 from fabgauge.sources.text import scan_csv
@@ -35,12 +36,18 @@ from fabgauge.sources.text import scan_csv
 OPERATION = "BE_Scriber_Cleaving"
 STATION = Station("Daily_monitor")
 CHECK_FILES = FileSearch("dailycheck*.csv")
-WEEK_BEFORE = AS_OF - timedelta(days=7)
 
 MEASURES = ("scribe_length", "scribe_force", "unseparate", "peeling")
 CHECK_FIELDS = (
-    *("date_text", "time_text", "operator_code", "scriber", "cleaving", "lot_code"),
-    *("needle_maker", "needle_no", *MEASURES),
+    "date_text",
+    "time_text",
+    "operator_code",
+    "scriber",
+    "cleaving",
+    "lot_code",
+    "needle_maker",
+    "needle_no",
+    *MEASURES,
 )
 
 # The loader's item names, spelt as its charts expect them.
@@ -94,13 +101,22 @@ def scribe_csv_scan(spark: SparkSession, data_dir: str, from_files: bool = False
     return records.select("drop_id", "row_no", "mtime", "file_encoding", *CHECK_FIELDS)
 
 
-def scribe_records(checks: DataFrame, lots: DataFrame, cursors: DataFrame, since: datetime) -> DataFrame:
+def scribe_records(
+    checks: DataFrame, lots: DataFrame, cursors: DataFrame, since: datetime
+) -> DataFrame:
     """The checked records from each file's cursor on, or from `since` without one."""
     new_checks = since_time_cursor(checks, cursors, ["check_time"], since, keep_unreadable=True)
     records = new_checks.select(
-        *("drop_id", "row_no", short_lot("lot_code").alias("serial_no")),
+        "drop_id",
+        "row_no",
+        short_lot("lot_code").alias("serial_no"),
         F.concat("date_text", F.lit(" "), "time_text").alias("start_time"),
-        *("operator_code", "scriber", "cleaving", "needle_maker", "needle_no", *MEASURES),
+        "operator_code",
+        "scriber",
+        "cleaving",
+        "needle_maker",
+        "needle_no",
+        *MEASURES,
     )
     fields = [Field("start_time", dtype="datetime"), *(Field(m, dtype="float") for m in MEASURES)]
     return check_lots(check_fields(records, fields), lots, LotPolicy.COMPLETE)
@@ -122,14 +138,24 @@ def scribe_documents_job(
     records = scribe_records(checks, lots, cursors.read(), as_of - timedelta(days=days))
 
     header = Header(station, operation=F.lit(OPERATION))
-    steps = F.array(step(OPERATION, ITEMS), sorting_step("row_no"))
+    steps = [Step(OPERATION, ITEMS), sorting_step("row_no")]
     machines = {"Scriber": "scriber", "Cleaving": "cleaving"}
     body = result_xml(header, steps, description=OPERATION, equipment=machines)
     published = Outbox(spark, folder, Documents(header, body)).publish(records, as_of)
     cursors.advance(published, "start_time")
     return published.select(
-        *("drop_id", "row_no", "serial_no", "part_number", "lot9", "start_time", "operator_code"),
-        *("scriber", "cleaving", "needle_maker", "needle_no", *MEASURES),
+        "drop_id",
+        "row_no",
+        "serial_no",
+        "part_number",
+        "lot9",
+        "start_time",
+        "operator_code",
+        "scriber",
+        "cleaving",
+        "needle_maker",
+        "needle_no",
+        *MEASURES,
         excel_day("start_time").alias("starttime_sorted"),
     )
 
@@ -161,14 +187,12 @@ def scribe_table_job(
     # Two files can be saved in the same second, so the file's id is part of the CSV's name.
     output = CsvBatches(
         Manifests(station, "date_time", serial="saved", operator="operator_code"),
-        CSV_COLUMNS,
+        CsvLayout(CSV_COLUMNS, time_style="slashed", bom=False),
         order=["row_no"],
         per=["saved", "drop_id"],
-        time_style="slashed",
-        bom=False,
     )
     outbox = Outbox(spark, job_folder(spark, out_dir, "scribe_table"), output)
-    name = F.concat(batch_name("operation_name", "saved"), F.lit(".csv")).alias("batch_name")
+    name = batch_name("operation_name", "saved").alias("batch_name")
     published = outbox.publish(records, as_of, ["drop_id", "row_no", *CSV_COLUMNS.values()])
     return published.select("drop_id", "row_no", name, *CSV_COLUMNS.values())
 
@@ -212,7 +236,8 @@ def score_checks(checks: DataFrame, train_until: datetime, prior_checks: int = 2
         for rows in (past, checks.where(~is_past))
     )
     force, length = (
-        standardized(name, F.lit(scale).cast("array<double>")) for name, scale in zip(settings, scales)
+        standardized(name, F.lit(scale).cast("array<double>"))
+        for name, scale in zip(settings, scales)
     )
     maker = F.log(F.coalesce("maker_rate", F.lit(overall_rate)))
     features = [force, force * force, length, length * length, maker]
@@ -226,8 +251,13 @@ def scribe_defect_model(
     """Score recent checks for the risk of unseparated chips, from their settings and needle."""
     checks = scan_checks(read_table(spark, data_dir, "file_drops"))
     labelled = with_numbers(checks, "scribe_length", "scribe_force", "unseparate").selectExpr(
-        *("drop_id", "row_no", "check_time", "unseparate > 0 AS has_defect"),
-        *("scribe_length", "scribe_force", "needle_maker"),
+        "drop_id",
+        "row_no",
+        "check_time",
+        "unseparate > 0 AS has_defect",
+        "scribe_length",
+        "scribe_force",
+        "needle_maker",
     )
     scored = score_checks(labelled, train_until)
     return scored.select("drop_id", "row_no", "check_time", "has_defect", "defect_probability")

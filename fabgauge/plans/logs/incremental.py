@@ -9,12 +9,11 @@ from fabgauge.functions.times import time_literal
 from fabgauge.operators.cursors import next_rows, since_row_cursor, since_time_cursor
 from fabgauge.plans.logs.rows import ROW_KEY, TEXT_FIELDS, current_rows, with_typed
 from fabgauge.session import job_folder, materialize
-from fabgauge.settings import AS_OF
+from fabgauge.settings import WEEK_BEFORE
 from fabgauge.sinks.cursors import RowCursors, TimeCursors
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
 from fabgauge.sources.tables import read_table, read_tables
 
-WEEK_BEFORE = AS_OF - timedelta(days=7)
 CONTENT = ("operation_name", *TEXT_FIELDS)
 
 
@@ -88,7 +87,9 @@ def _merge_saves(rows: DataFrame) -> DataFrame:
             F.any_value(loaded, True).alias("loaded"),
         )
         .selectExpr(
-            *(*ROW_KEY, "saved_at", "latest.*"),
+            *ROW_KEY,
+            "saved_at",
+            "latest.*",
             "loaded IS NOT NULL AS was_loaded",
             "if(loaded <> latest, loaded, NULL) AS original",
         )
@@ -125,7 +126,10 @@ class MeasurementTable:
 
 
 def measurement_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, loaded_at: datetime = WEEK_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    loaded_at: datetime = WEEK_BEFORE,
 ) -> DataFrame:
     """Load the saves up to `loaded_at` into a stored table, and merge the later ones into it."""
     rows = read_table(spark, data_dir, "measurement_rows")
@@ -134,6 +138,12 @@ def measurement_upsert(
     table.load(rows.where(~is_later))
     table.merge(rows.where(is_later))
     return with_typed(table.read()).select(
-        *(*ROW_KEY, "saved_at", "operation_name", "serial_no", "start_time", "result_value"),
-        *("verdict", "merge_action"),
+        *ROW_KEY,
+        "saved_at",
+        "operation_name",
+        "serial_no",
+        "start_time",
+        "result_value",
+        "verdict",
+        "merge_action",
     )

@@ -47,8 +47,14 @@ def lot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     station = ["serial_no", "operation_name"]
     first_visits = visits.groupBy(*station).agg(F.min("start_time").alias("first_visit"))
     return attach_summary(route, first_visits, station).select(
-        *("serial_no", F.col("visit_no").cast("int"), "part_number", "operation_name"),
-        *("start_time", "row_count", "failed_count", "mean_result"),
+        "serial_no",
+        F.col("visit_no").cast("int"),
+        "part_number",
+        "operation_name",
+        "start_time",
+        "row_count",
+        "failed_count",
+        "mean_result",
         (epoch_seconds("start_time") - epoch_seconds("previous_time")).alias("wait_seconds"),
         (F.col("start_time") > F.col("first_visit")).alias("is_repeat"),
     )
@@ -59,10 +65,11 @@ def daily_yield(
 ) -> DataFrame:
     """The pass rate, and the number of failing lots, per operation, part and recent day."""
     rows = read_current(spark, data_dir, "operation_name", "serial_no", "start_time", "verdict")
+    passed = F.count_if(F.col("verdict") == PASS_VERDICT)
     per_serial = (
         retain_recent(rows, ["start_time"], as_of, days)
         .groupBy("operation_name", F.to_date("start_time").alias("start_day"), "serial_no")
-        .agg(F.count("*").alias("rows"), F.count_if(F.col("verdict") == PASS_VERDICT).alias("passed"))
+        .agg(F.count("*").alias("rows"), passed.alias("passed"))
         .join(read_table(spark, data_dir, "lots"), "serial_no", "left")
     )
     part = F.when(is_blank("part_number"), UNKNOWN_PART).otherwise(F.col("part_number"))
@@ -80,7 +87,8 @@ def daily_yield(
 
 
 def _timed_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return require_fields(read_current(spark, data_dir, "operation_name", "start_time", "result_value"))
+    rows = read_current(spark, data_dir, "operation_name", "start_time", "result_value")
+    return require_fields(rows)
 
 
 def control_chart_signals(
@@ -99,7 +107,10 @@ def control_chart_signals(
     limits = (
         results.where(in_baseline)
         .groupBy("operation_name")
-        .agg(F.avg("result_value").alias("centre_line"), F.stddev_samp("result_value").alias("sigma"))
+        .agg(
+            F.avg("result_value").alias("centre_line"),
+            F.stddev_samp("result_value").alias("sigma"),
+        )
         .where("sigma IS NOT NULL")
     )
     chart = attach_summary(results.where(~in_baseline), limits, ["operation_name"]).withColumn(
@@ -115,9 +126,10 @@ def control_chart_signals(
 
 def trimmed_control_limits(spark: SparkSession, data_dir: str, sigmas: float = 3.0) -> DataFrame:
     """Control limits per operation and part that outliers have not widened."""
-    rows = require_fields(read_current(spark, data_dir, "operation_name", "serial_no", "result_value"))
+    rows = read_current(spark, data_dir, "operation_name", "serial_no", "result_value")
     results = enrich_lots(rows, read_table(spark, data_dir, "lots"), LotPolicy.REAL_PART)
-    keys, centre, margin = ["operation_name", "part_number"], F.col("centre_line"), sigmas * F.col("sigma")
+    keys = ["operation_name", "part_number"]
+    centre, margin = F.col("centre_line"), sigmas * F.col("sigma")
     return (
         trimmed_limits(results, keys, "result_value", sigmas)
         .where("row_count >= 2")
@@ -160,10 +172,14 @@ def approx_distinct_serials(spark: SparkSession, data_dir: str, days: int = 30)
         .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
     )
     trailing = (
-        Window.partitionBy("operation_name").orderBy(F.unix_date("start_day")).rangeBetween(1 - days, 0)
+        Window.partitionBy("operation_name")
+        .orderBy(F.unix_date("start_day"))
+        .rangeBetween(1 - days, 0)
     )
     return daily.select(
-        *("operation_name", "start_day", "row_count"),
+        "operation_name",
+        "start_day",
+        "row_count",
         F.hll_sketch_estimate("sketch").alias("day_serials"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing)).alias("window_serials"),
     )

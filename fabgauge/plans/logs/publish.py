@@ -1,29 +1,35 @@
 """Publishing logged measurements: daily CSV batches with manifests, or a document for each."""
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabgauge.functions.codes import recode_verdict
-from fabgauge.functions.names import batch_name, fit_name
+from fabgauge.functions.names import batch_name
 from fabgauge.functions.text import trim
 from fabgauge.operators.enrich import LotPolicy, enrich_lots
 from fabgauge.operators.records import require_fields
 from fabgauge.operators.reshape import Item
-from fabgauge.plans.logs.rows import ROW_KEY, read_current
+from fabgauge.plans.logs.rows import ROW_KEY, current_rows, read_current, with_typed
 from fabgauge.session import job_folder, materialize
 from fabgauge.settings import AS_OF, Station
-from fabgauge.sinks.csv import write_csv_batch
-from fabgauge.sinks.files import write_documents
+from fabgauge.sinks.csv import CsvLayout, write_csv_batch
+from fabgauge.sinks.files import FileSplit
 from fabgauge.sinks.outbox import Outbox, Shipment
-from fabgauge.sinks.outputs import BATCHES, DOCUMENTS, Manifests, csv_name, unique_names
+from fabgauge.sinks.outputs import (
+    BATCHES,
+    DOCUMENTS,
+    Manifests,
+    unique_names,
+    write_document_folders,
+)
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
-from fabgauge.sinks.xml import Header, read_result_xml, result_xml, sorting_step, step
-from fabgauge.sources.tables import read_table
+from fabgauge.sinks.xml import Header, Step, read_result_xml, result_xml, sorting_step
+from fabgauge.sources.tables import read_table, read_tables
 
 STATION = Station("Metrology")
+BATCH_KEY = ("operation_name", "batch_day")
 
 CSV_COLUMNS = {
     "Serial_Number": "serial_no",
@@ -36,59 +42,63 @@ CSV_COLUMNS = {
 }
 
 
-def publishable_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def publishable_records(rows: DataFrame, lots: DataFrame) -> DataFrame:
     """The current rows with a time, a numeric result and a lot of a real part."""
-    current = read_current(
-        *(spark, data_dir, "operation_name", "serial_no", "operator_code", "verdict"),
-        *("start_time", "result_value", "result_text"),
-    )
-    readable = require_fields(current, ["start_time", "result_value"])
-    records = enrich_lots(readable, read_table(spark, data_dir, "lots"), LotPolicy.REAL_PART)
-    return records.withColumn("result_text", trim("result_text"))
-
+    readable = require_fields(with_typed(current_rows(rows)), ["start_time", "result_value"])
+    return enrich_lots(readable, lots, LotPolicy.REAL_PART)
 
-def _in_batches(records: DataFrame) -> DataFrame:
-    return records.withColumn("batch_stem", batch_name("operation_name", F.to_date("start_time")))
 
-
-@dataclass(frozen=True)
 class DailyBatches:
-    """One CSV per operation and day, which later runs append to, and its manifest."""
+    """One CSV per operation and day, which later runs append to, and its manifest.
 
-    manifests: Manifests
+    `index` holds each file's summary, length and checksum as last published, so a run
+    continues a file without reading its earlier records.
+    """
 
-    @staticmethod
-    def receipts(spark: SparkSession, folder: str) -> KeyedTable:
-        """Length and checksum of each file as last published."""
-        return KeyedTable(spark, f"{folder}/receipts", ["file_name"])
+    def __init__(self, spark: SparkSession, folder: str, station: Station):
+        self.folder = folder
+        self.index = KeyedTable(spark, f"{folder}/index", ["file_name"])
+        self.manifests = Manifests(station, "start_time", "serial_no", "operator_code")
 
     def deliver(self, shipment: Shipment) -> None:
-        records = _in_batches(shipment.records)
-        receipts = self.receipts(records.sparkSession, shipment.folder)
-        if not receipts.storage.has(shipment.label):
-            folder = f"{shipment.folder}/{BATCHES}"
-            written = write_csv_batch(
-                records, folder, csv_name(), CSV_COLUMNS, ROW_KEY, append_to=receipts.read()
-            )
-            receipts.upsert(written, shipment.label)
-        if shipment.earlier is not None:
-            grown = records.select("batch_stem").distinct()
-            records = records.unionByName(
-                _in_batches(shipment.earlier).join(grown, "batch_stem", "left_semi")
-            )
-        batches = self.manifests.describe(records, ROW_KEY, shipment.folder)
+        if not self.index.has(shipment.label):
+            appended = self._append(shipment.records).withColumn("label", F.lit(shipment.label))
+            self.index.upsert(appended, shipment.label)
+        grown = self.index.read().where(F.col("label") == shipment.label)
         # Named for the day, a manifest replaces that of the shorter file it follows.
-        midnight = F.to_date("first_time").cast("timestamp_ntz")
-        self.manifests.write(batches, shipment.folder, dated=midnight)
+        self.manifests.write(grown, self.folder, date=F.col("batch_day").cast("timestamp_ntz"))
+
+    def _append(self, records: DataFrame) -> DataFrame:
+        """Add the records to their files, and return those files' new index entries."""
+        split, known = FileSplit(BATCH_KEY, batch_name(*BATCH_KEY), ROW_KEY), self.index.read()
+        receipts = write_csv_batch(
+            records, split, CsvLayout(CSV_COLUMNS), f"{self.folder}/{BATCHES}", append_to=known
+        )
+        entries = self.manifests.summarize(records, split).join(receipts, "file_name")
+        if known is None:
+            return entries
+        before = known.select("file_name", F.struct("*").alias("before"))
+        whole_file = {
+            "record_count": F.col("line_count"),
+            "first_time": F.least("before.first_time", "first_time"),
+            "last_time": F.greatest("before.last_time", "last_time"),
+            "serial_no": F.coalesce("before.serial_no", "serial_no"),
+            "operator_code": F.coalesce("before.operator_code", "operator_code"),
+        }
+        return entries.join(before, "file_name", "left").withColumns(whole_file).drop("before")
 
 
 def _publish_daily(
     spark: SparkSession, data_dir: str, out_dir: str | None, as_of: datetime, station: Station
-) -> Outbox:
-    manifests = Manifests(station, "start_time", serial="serial_no", operator="operator_code")
-    outbox = Outbox(spark, job_folder(spark, out_dir, "daily_batches"), DailyBatches(manifests))
-    outbox.publish(publishable_records(spark, data_dir).drop("lot9", "result_value"), as_of)
-    return outbox
+) -> DailyBatches:
+    records = (
+        publishable_records(*read_tables(spark, data_dir, "measurement_rows", "lots"))
+        .select(*ROW_KEY, *CSV_COLUMNS.values())
+        .withColumns({"result_text": trim("result_text"), "batch_day": F.to_date("start_time")})
+    )
+    batches = DailyBatches(spark, job_folder(spark, out_dir, "daily_batches"), station)
+    Outbox(spark, batches.folder, batches).publish(records, as_of)
+    return batches
 
 
 def csv_batch_publish(
@@ -99,13 +109,8 @@ def csv_batch_publish(
     station: Station = STATION,
 ) -> DataFrame:
     """Bring the daily CSV batches up to date, and return each file's size and checksum."""
-    outbox = _publish_daily(spark, data_dir, out_dir, as_of, station)
-    days = outbox.published().select("operation_name", F.to_date("start_time").alias("start_time"))
-    files = _in_batches(days.distinct()).withColumn("file_name", csv_name())
-    return files.join(DailyBatches.receipts(spark, outbox.folder).read(), "file_name").selectExpr(
-        *("operation_name", "start_time AS batch_day", "line_count AS record_count"),
-        *("byte_count", "sha256"),
-    )
+    batches = _publish_daily(spark, data_dir, out_dir, as_of, station)
+    return batches.index.read().select(*BATCH_KEY, "record_count", "byte_count", "sha256")
 
 
 def manifest_publish(
@@ -116,11 +121,16 @@ def manifest_publish(
     station: Station = STATION,
 ) -> DataFrame:
     """Bring the daily CSV batches up to date, and return each one's summary and manifest."""
-    outbox = _publish_daily(spark, data_dir, out_dir, as_of, station)
-    batches = outbox.output.manifests.describe(_in_batches(outbox.published()), ROW_KEY, outbox.folder)
-    return batches.select(
-        *("operation_name", F.to_date("first_time").alias("batch_day"), "record_count"),
-        *("first_time", "last_time", "serial_no", "operator_code", "table_item", "manifest_xml"),
+    batches = _publish_daily(spark, data_dir, out_dir, as_of, station)
+    return batches.index.read().select(
+        *BATCH_KEY,
+        "record_count",
+        "first_time",
+        "last_time",
+        "serial_no",
+        "operator_code",
+        "table_item",
+        batches.manifests.body(batches.folder).alias("manifest_xml"),
     )
 
 
@@ -138,7 +148,8 @@ def document_names(spark: SparkSession, data_dir: str, station: Station = STATIO
 
 
 def _read_back(result: Column) -> list[Column]:
-    header, measured, sorting = result["Header"], *(result["TestStep"][n]["Data"] for n in (0, 1))
+    header = result["Header"]
+    measured, sorting = result["TestStep"][0]["Data"], result["TestStep"][1]["Data"]
     return [
         header["_SerialNumber"].alias("serial_no"),
         header["_PartNumber"].alias("part_number"),
@@ -163,17 +174,18 @@ def result_xml_publish(
 
     The documents go into a table of name and body, and `as_files` also into a file each.
     """
-    steps = F.array(
-        step(F.col("operation_name"), [Item("Result", "result_value")]), sorting_step("row_no")
-    )
+    records = publishable_records(*read_tables(spark, data_dir, "measurement_rows", "lots"))
+    unused = ["saved_at", "start_text", "result_text", "location_code", "address_code"]
+    named = _named(records.drop(*unused), station)
+    measured = Step(F.col("operation_name"), [Item("Result", "result_value")])
+    steps = [measured, sorting_step("row_no")]
     body = result_xml(Header(station), steps, recode_verdict("verdict")).alias("document_xml")
-    records = _named(publishable_records(spark, data_dir).drop("result_text"), station)
 
     folder = job_folder(spark, out_dir, "result_documents")
     table = VersionedTable(spark, f"{folder}/table")
-    table.append(records.select(*ROW_KEY, "file_name", body), snapshot=True)
-    documents = table.read()
+    documents = table.replace(named.select(*ROW_KEY, "file_name", body))
     if as_files:
-        write_documents(documents, fit_name("file_name"), "document_xml", f"{folder}/{DOCUMENTS}")
+        target = f"{folder}/{DOCUMENTS}"
+        write_document_folders(documents, "document_xml", target, documents.count())
     parsed = documents.withColumn("result", read_result_xml("document_xml"))
     return parsed.select(*ROW_KEY, *_read_back(F.col("result")), "document_xml")

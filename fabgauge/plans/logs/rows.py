@@ -29,9 +29,9 @@ def current_rows(rows: DataFrame) -> DataFrame:
 
 def with_typed(rows: DataFrame, *names: str) -> DataFrame:
     """Add `start_time` and `result_value`, or those of the two that are among `names`."""
-    parsers = {"start_time": (parse_time, "start_text"), "result_value": (parse_number, "result_text")}
-    wanted = {name: parsers[name] for name in parsers if name in names or not names}
-    return with_computed(rows, **{name: parse(text) for name, (parse, text) in wanted.items()})
+    typed = {"start_time": parse_time("start_text"), "result_value": parse_number("result_text")}
+    wanted = {name: value for name, value in typed.items() if name in names or not names}
+    return with_computed(rows, **wanted)
 
 
 def read_current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -1,6 +1,15 @@
 """The results of the log jobs, restated in DuckDB SQL."""
 
-from fabgauge.plans.sql import AS_OF, REAL_PART, ascii_upper, blank, days_back, number, time, trimmed
+from fabgauge.plans.sql import (
+    AS_OF,
+    REAL_PART,
+    ascii_upper,
+    blank,
+    days_back,
+    number,
+    time,
+    trimmed,
+)
 
 TYPED = f"{time('start_text')} AS start_time, {number('result_text')} AS result_value"
 
@@ -127,7 +136,8 @@ WITH lines AS (
 ), files AS (
     SELECT operation_name, batch_day, count(*) AS record_count,
         chr(65279) || 'Serial_Number,Part_Number,Start_Date_Time,Operation,Operator,Result,'
-        || 'Judgement' || chr(13) || chr(10) || string_agg(line, '' ORDER BY file_id, row_no) AS body
+        || 'Judgement' || chr(13) || chr(10)
+        || string_agg(line, '' ORDER BY file_id, row_no) AS body
     FROM lines GROUP BY operation_name, batch_day
 )
 SELECT * EXCLUDE (body), strlen(body) AS byte_count, sha256(body) AS sha256 FROM files

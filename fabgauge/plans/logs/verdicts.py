@@ -1,6 +1,6 @@
 """Learning from the inspectors which results fail."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,7 @@ from fabgauge.operators.records import require_fields
 from fabgauge.operators.reduce import attach_summary
 from fabgauge.plans.logs.rows import ROW_KEY, read_current
 from fabgauge.session import materialize
-from fabgauge.settings import AS_OF, FAIL_VERDICT, PASS_VERDICT
-
-WEEK_BEFORE = AS_OF - timedelta(days=7)
+from fabgauge.settings import FAIL_VERDICT, PASS_VERDICT, WEEK_BEFORE
 
 
 def score_results(results: DataFrame, train_until: datetime) -> DataFrame:

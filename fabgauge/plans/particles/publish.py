@@ -32,8 +32,9 @@ from fabgauge.plans.particles.readings import (
     point_name,
     timed,
 )
-from fabgauge.session import job_folder
+from fabgauge.session import job_folder, materialize
 from fabgauge.settings import AS_OF, NOT_AVAILABLE, Station
+from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests, leading_columns
 from fabgauge.sinks.tables import KeyedTable
@@ -75,7 +76,7 @@ def _publish(
         **{header: F.lit(value) for header, value in trailing.items()},
     }
     manifests = Manifests(monitor.station, serial="serial_no", part=monitor.part_number)
-    output = CsvBatches(manifests, columns, order=["pt_name", "start_time", *LINEAGE])
+    output = CsvBatches(manifests, CsvLayout(columns), order=["pt_name", "start_time", *LINEAGE])
     published = Outbox(picks.sparkSession, folder, output).publish(
         with_constants(cleaned, monitor.constants()),
         as_of,
@@ -127,8 +128,12 @@ def particle_today_readings(
     return with_constants(complete, {**monitor.constants(), "site": monitor.station.site}).select(
         *LINEAGE,
         dated_serial(monitor.serial_prefix, None, as_of).alias("serial_no"),
-        *("part_number", format_time("start_time").alias("start_text"), "operation_name", "site"),
-        *(point_name().alias("pt_name"), *COUNTS),
+        "part_number",
+        format_time("start_time").alias("start_text"),
+        "operation_name",
+        "site",
+        point_name().alias("pt_name"),
+        *COUNTS,
     )
 
 
@@ -137,15 +142,19 @@ def peak_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/peaks", ["pt_name", "bucket_start"], combine_peaks)
 
 
-def particle_late_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def particle_late_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the peaks of the readings that came on time, then merge the late ones into them.
 
-    The merge reads only the stored peaks and the late readings, and may be repeated.
+    The readings are read once. The merge sees only the stored peaks and those of the late
+    readings, and may be repeated.
     """
     candidates = peak_candidates(*read_tables(spark, data_dir, "particle_readings", "share_files"))
     table = peak_table(spark, job_folder(spark, out_dir, "particle_late_merge"))
-    table.merge(combine_peaks(candidates.where("NOT is_late")), tag="on time")
-    table.merge(combine_peaks(candidates.where("is_late")))
+    peaks = materialize(combine_peaks(candidates, "is_late"))
+    table.merge(peaks.where("NOT is_late"), tag="on time")
+    table.merge(peaks.where("is_late"))
     action = (
         F.when(F.col("on_time_count") == 0, "inserted")
         .when(F.col("is_late"), "updated")

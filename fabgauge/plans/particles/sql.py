@@ -113,7 +113,8 @@ WITH moments AS (
     ), false) AS alarm
     FROM {READINGS} GROUP BY pt_name, start_time
 ), linked AS (
-    SELECT *, lag(alarm) OVER point AND start_time <= lag(start_time) OVER point + INTERVAL 30 MINUTE
+    SELECT *, lag(alarm) OVER point
+        AND start_time <= lag(start_time) OVER point + INTERVAL 30 MINUTE
         AS continues
     FROM moments WINDOW point AS (PARTITION BY pt_name ORDER BY start_time)
 )
@@ -129,7 +130,9 @@ PARTICLE_COVERAGE_GAPS_SQL = f"""
 SELECT *, date_diff('hour', gap_start, gap_end) // 2 AS missing_buckets FROM (
     SELECT clean_name, bucket_start + INTERVAL 2 HOUR AS gap_start,
         lead(bucket_start) OVER (PARTITION BY clean_name ORDER BY bucket_start) AS gap_end
-    FROM (SELECT DISTINCT upper({POINT}) AS clean_name, bucket_start FROM {READINGS} WHERE {COMPLETE})
+    FROM (
+        SELECT DISTINCT upper({POINT}) AS clean_name, bucket_start FROM {READINGS} WHERE {COMPLETE}
+    )
 ) WHERE clean_name <> '' AND gap_start < gap_end
 """
 

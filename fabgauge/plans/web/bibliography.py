@@ -8,7 +8,7 @@ from fabgauge.functions.text import empty_to_null, extract_url
 from fabgauge.operators.catalog import FileSearch, find_files
 from fabgauge.operators.web import enrich_citations, tagged_records
 from fabgauge.session import job_folder, materialize
-from fabgauge.sinks.files import write_documents, write_ordered_files
+from fabgauge.sinks.files import FileSplit, write_documents, write_ordered_files
 from fabgauge.sinks.tables import VersionedTable
 from fabgauge.sources.tables import read_table, read_tables, spread
 from fabgauge.sources.text import UNREADABLE, scan_text_lines
@@ -38,7 +38,8 @@ REPORT_LINES = {
 
 def list_lines(drops: DataFrame) -> DataFrame:
     """The trimmed lines of all citation lists."""
-    return scan_text_lines(spread(find_files(drops, CITATION_LISTS).select("drop_id", "file_bytes")))
+    lists = find_files(drops, CITATION_LISTS).select("drop_id", "file_bytes")
+    return scan_text_lines(spread(lists))
 
 
 def text_line_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +76,10 @@ def bibliography_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     lines = materialize(list_lines(drops))
     cited = materialize(citations(lines, pages))
     named = cited.join(_report_names(drops), "drop_id")
-    write_ordered_files(named, F.col("report_path"), citation_block(), ["line_no"], f"{folder}/reports")
+    split = FileSplit(["report_path"], "report_path", ["line_no"])
+    write_ordered_files(named, split, citation_block(), f"{folder}/reports")
     unreadable = lines.where(F.col("file_encoding") == UNREADABLE).select("drop_id")
-    VersionedTable(spark, f"{folder}/unreadable").append(unreadable, snapshot=True)
+    VersionedTable(spark, f"{folder}/unreadable").replace(unreadable)
     return cited
 
 

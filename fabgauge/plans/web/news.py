@@ -24,7 +24,8 @@ PREAMBLE = "# News digest"
 def search_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the articles of all searches, with broken replies and results in a quarantine."""
     table = VersionedTable(spark, job_folder(spark, out_dir, "search_articles"))
-    store_checked(table, search_results(read_table(spark, data_dir, "api_responses")), snapshot=True)
+    articles = search_results(read_table(spark, data_dir, "api_responses"))
+    store_checked(table, articles, snapshot=True)
     return table.read().where(F.col("status") == ACCEPTED).drop("reasons", "status", "version")
 
 
@@ -46,7 +47,10 @@ def news_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     attempts = completion_text(read_table(spark, data_dir, "api_responses"))
     reports = materialize(
         first_valid_response(attempts).select(
-            *("request_id", "attempt_count", F.isnull("text").alias("failed"), "response_id"),
+            "request_id",
+            "attempt_count",
+            F.isnull("text").alias("failed"),
+            "response_id",
             strip_fences("text").alias("report_html"),
         )
     )

@@ -48,7 +48,10 @@ def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         mentions.join(stored, "page_url", "left")
         .where("usable IS NOT TRUE")
         .selectExpr(
-            *("page_url", "search_mentions", "citation_mentions"),
-            *("if(usable IS NULL, 'never_fetched', 'fetch_failed') AS reason", "http_status"),
+            "page_url",
+            "search_mentions",
+            "citation_mentions",
+            "if(usable IS NULL, 'never_fetched', 'fetch_failed') AS reason",
+            "http_status",
         )
     )

@@ -17,7 +17,7 @@ from fabgauge.settings import AS_OF, Station
 from fabgauge.sinks.cursors import TimeCursors
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import Documents
-from fabgauge.sinks.xml import Header, result_xml, sorting_step, step
+from fabgauge.sinks.xml import Header, Step, result_xml, sorting_step
 from fabgauge.sources.tables import read_tables
 
 OPERATION = "AFM_Step_Height"
@@ -71,12 +71,21 @@ def afm_step_height_job(
 
     header = Header(station, operation=F.lit(OPERATION))
     items = [Item(name, name.lower(), units="um") for name in ITEM_NAMES]
-    steps = F.array(step(OPERATION, items), sorting_step("sort_number"))
+    steps = [Step(OPERATION, items), sorting_step("sort_number")]
     body = result_xml(header, steps, description=OPERATION, equipment={"MOCVD": "equipment"})
     published = Outbox(spark, folder, Documents(header, body)).publish(records, as_of)
     cursors.advance(published, "start_time")
     return published.select(
-        *("file_id", "row_no", "serial_no", "part_number", "lot9", "start_time", "scan_time"),
-        *("operator_code", "equipment", *MEASURES, "sort_number"),
+        "file_id",
+        "row_no",
+        "serial_no",
+        "part_number",
+        "lot9",
+        "start_time",
+        "scan_time",
+        "operator_code",
+        "equipment",
+        *MEASURES,
+        "sort_number",
         excel_day("start_time").alias("starttime_sorted"),
     )

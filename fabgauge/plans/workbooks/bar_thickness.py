@@ -25,7 +25,7 @@ from fabgauge.settings import AS_OF, Station
 from fabgauge.sinks.cursors import TimeCursors
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import Documents
-from fabgauge.sinks.xml import Header, result_xml, sorting_step, step
+from fabgauge.sinks.xml import Header, Step, result_xml, sorting_step
 from fabgauge.sources.tables import read_tables
 
 OPERATION = "Chip_Thickness_Facet_Coating"
@@ -35,11 +35,9 @@ SHEET, FIRST_ROW = "EML", 101
 
 ADDRESSES = [f"address_{n}" for n in range(1, 6)]
 READINGS = ["tr_thk", "tl_thk", "bl_thk", "ce_thk", "br_thk"]
-START, OPERATOR, SERIAL = (
-    Field("start_time", "B", "datetime"),
-    Field("operator_code", "C"),
-    Field("serial_no", "E"),
-)
+START = Field("start_time", "B", "datetime")
+OPERATOR = Field("operator_code", "C")
+SERIAL = Field("serial_no", "E")
 ADDRESS_FIELDS = adjacent_fields("F", ADDRESSES)
 MEASURE_FIELDS = adjacent_fields("K", [*READINGS, "avg_thk"], "float")
 
@@ -85,13 +83,22 @@ def bar_thickness_job(
     records = bar_thickness_records(cells, files, lots, cursors.read(inherited), since)
 
     header = Header(station, operation=F.lit(OPERATION))
-    steps = F.array(step("THK_DEP", THICKNESS_ITEMS), sorting_step("sort_number"))
+    steps = [Step("THK_DEP", THICKNESS_ITEMS), sorting_step("sort_number")]
     output = Documents(header, result_xml(header, steps, description="Facet Coating"))
     published = Outbox(spark, folder, output).publish(records, as_of)
     cursors.advance(published, "start_time")
     return published.select(
-        *("file_id", "row_no", "serial_no", "part_number", "lot9", "start_time", "operator_code"),
-        *(*ADDRESSES, *READINGS, "avg_thk", "sort_number"),
+        "file_id",
+        "row_no",
+        "serial_no",
+        "part_number",
+        "lot9",
+        "start_time",
+        "operator_code",
+        *ADDRESSES,
+        *READINGS,
+        "avg_thk",
+        "sort_number",
         excel_day("start_time").alias("starttime_sorted"),
     )
 
@@ -127,4 +134,4 @@ def measurement_items(spark: SparkSession, data_dir: str) -> DataFrame:
         text_item("LotNumber_5", "serial_no"),
     ]
     steps = {"THK_DEP": THICKNESS_ITEMS, "SORTED_DATA": sorting}
-    return explode_items(timed, ["file_id", "row_no"], steps).drop("comparison")
+    return explode_items(timed, ["file_id", "row_no"], steps)

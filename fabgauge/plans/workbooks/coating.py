@@ -29,10 +29,11 @@ from fabgauge.operators.sheets import read_rows, select_cells
 from fabgauge.plans.logs.rows import read_current
 from fabgauge.session import job_folder, materialize
 from fabgauge.settings import AS_OF, Station
+from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.cursors import TimeCursors
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Documents, Manifests
-from fabgauge.sinks.xml import Header, result_xml, sorting_step, step
+from fabgauge.sinks.xml import Header, Step, result_xml, sorting_step
 from fabgauge.sources.settings import Rule, load_rules
 from fabgauge.sources.tables import read_tables
 
@@ -111,10 +112,11 @@ def coating_reflectivity_job(
     recent = retain_recent(complete, [parse_time("start_time")], as_of, days, keep_unreadable=True)
     records = coated_serials(recent, load_rules(rules, "material"), needs_reflectivity=False)
 
-    order = ["file_id", "row_no", "piece_no"]
-    output = CsvBatches(Manifests(station), CSV_COLUMNS, order, ["file_id"], time_style="slashed")
+    order = ["row_no", "piece_no"]
+    layout = CsvLayout(CSV_COLUMNS, time_style="slashed")
+    output = CsvBatches(Manifests(station), layout, order, per=["file_id"])
     outbox = Outbox(spark, job_folder(spark, out_dir, "coating_reflectivity"), output)
-    return outbox.publish(records, as_of).select(*order, *CSV_COLUMNS.values())
+    return outbox.publish(records, as_of).select("file_id", *order, *CSV_COLUMNS.values())
 
 
 def coating_documents_job(
@@ -141,18 +143,26 @@ def coating_documents_job(
 
     header = Header(station)
     parts = logged_item("Chip_Part_Number", "chip_part"), logged_item("COB_Part_Number", "cob_part")
-    steps = F.array(
-        step(OPERATION, [logged_item(F.col("coating_type"), "reflectivity")]),
+    steps = [
+        Step(OPERATION, [logged_item(F.col("coating_type"), "reflectivity")]),
         sorting_step("sort_number", *parts),
-    )
+    ]
     body = result_xml(header, steps, description=OPERATION, equipment={"CVD": "tool_id"})
     outbox = Outbox(spark, folder, Documents(header, body))
     published = outbox.publish(keep_prefixes(serials, "serial_no", series), as_of)
     cursors.advance(published, "end_time")
     return published.select(
-        *("file_id", "row_no", "piece_no", "serial_no", *PRODUCT_COLUMNS),
-        *("start_time", "operator_code", F.col("coating_type").alias("item_name")),
-        *("reflectivity", "tool_id", excel_day("start_time").alias("starttime_sorted")),
+        "file_id",
+        "row_no",
+        "piece_no",
+        "serial_no",
+        *PRODUCT_COLUMNS,
+        "start_time",
+        "operator_code",
+        F.col("coating_type").alias("item_name"),
+        "reflectivity",
+        "tool_id",
+        excel_day("start_time").alias("starttime_sorted"),
     )
 
 
@@ -191,9 +201,13 @@ def coating_lot_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def coating_run_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged measurement with the last coating run that its lot went through before it."""
     cells, files = read_tables(spark, data_dir, "sheet_cells", "share_files")
-    fields = [Field("coating_time", "C", "datetime"), Field("coating_type", "M"), Field("list", "R")]
+    fields = [
+        Field("coating_time", "C", "datetime"),
+        Field("coating_type", "M"),
+        Field("serials", "R"),
+    ]
     runs = in_files(read_rows(cells, SHEET, FIRST_ROW, fields), find_files(files, WORK_LOGS))
-    coated_lots = explode_serials(cast_fields(runs, fields), "list").selectExpr(
+    coated_lots = explode_serials(cast_fields(runs, fields), "serials").selectExpr(
         "right(serial_no, 5) AS serial_no",
         "file_id AS coating_file_id",
         "row_no AS coating_row_no",

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.functions.columns import all_of, any_of
+from fabgauge.functions.columns import all_of, any_of, first_match
 from fabgauge.functions.numbers import parse_flag, parse_integer, parse_number
 from fabgauge.functions.times import parse_time, sort_key, time_literal
 from fabgauge.operators.catalog import LOCK_FILES, FileSearch, latest_file
@@ -23,6 +23,7 @@ from fabgauge.operators.reduce import attach_summary
 from fabgauge.operators.sheets import SHEET, gather, list_sheets
 from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, Station
+from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.cursors import RowCursors
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests, leading_columns
@@ -82,7 +83,8 @@ def spec_rows(cells: DataFrame, workbooks: DataFrame, specs: Sequence[JobSpec])
 
     def field_cell(field: Column) -> Column:
         on_side = F.col("side_cells")[side_key(field["side_row"], field["col_no"])]
-        return F.when(field["side_row"].isNull(), F.col("cells")[field["col_no"]]).otherwise(on_side)
+        in_row = F.col("cells")[field["col_no"]]
+        return F.when(field["side_row"].isNull(), in_row).otherwise(on_side)
 
     return (
         attach_summary(rows, workbooks, SHEET)
@@ -92,7 +94,9 @@ def spec_rows(cells: DataFrame, workbooks: DataFrame, specs: Sequence[JobSpec])
     )
 
 
-def newest_workbooks(files: DataFrame, specs: Sequence[JobSpec], rules: Sequence[Rule]) -> DataFrame:
+def newest_workbooks(
+    files: DataFrame, specs: Sequence[JobSpec], rules: Sequence[Rule]
+) -> DataFrame:
     """Each spec's newest workbook in every folder, with the `tool_name` its file name gives."""
     newest = latest_file(spec_files(files, specs), ["spec_no", "folder"])
     return tool_from_filename(newest, rules).select(*SHEET, "spec_no", "tool_name")
@@ -105,11 +109,13 @@ def configured_records(
     specs: Sequence[JobSpec],
     as_of: datetime,
 ) -> DataFrame:
-    """The checked rows within each spec's retention, with `field_names` and `field_values`."""
+    """The checked rows within each spec's retention, with their `field_values` as text."""
     spec = _spec(specs)
     rows = spec_rows(cells, workbooks, specs).select(
         spec["operation_name"].alias("operation_name"),
-        *("file_id", "row_no", "tool_name"),
+        "file_id",
+        "row_no",
+        "tool_name",
         F.col("cells")[spec["start_col"]]["cell_text"].alias("start_time"),
         F.col("cells")[spec["serial_col"]]["cell_text"].alias("serial_no"),
         F.col("field_cells.cell_text").alias("field_values"),
@@ -118,11 +124,18 @@ def configured_records(
     cutoff = time_literal(as_of) - F.make_dt_interval(spec["keep_days"])
     recent = retain_since(rows, [parse_time("start_time")], cutoff, keep_unreadable=True)
     checked = check_fields(recent, [Field("start_time", dtype="datetime")])
-    return (
-        check_lots(checked, lots, LotPolicy.REAL_PART)
-        .withColumn("field_names", spec["field_list"]["field_name"])
-        .drop("spec_no")
-    )
+    return check_lots(checked.drop("spec_no"), lots, LotPolicy.REAL_PART)
+
+
+def _layout(specs: Sequence[JobSpec], station: Station) -> CsvLayout:
+    """The leading columns, then each operation's own fields."""
+
+    def headers(spec: JobSpec) -> Column:
+        return F.lit([*LEADING_COLUMNS, *(field.field_name for field in spec.field_list)])
+
+    by_operation = ((F.col("operation_name") == s.operation_name, headers(s)) for s in specs)
+    header = first_match(by_operation, F.lit(list(LEADING_COLUMNS)))
+    return CsvLayout({**leading_columns(station), "fields": "field_values"}, header)
 
 
 def configured_measurement_job(
@@ -141,20 +154,22 @@ def configured_measurement_job(
     records = configured_records(cells, workbooks, lots, specs, as_of)
 
     folder = job_folder(spark, out_dir, "configured_measurement")
-    output = CsvBatches(
-        Manifests(station),
-        {**leading_columns(station), "fields": "field_values"},
-        order=["file_id", "row_no"],
-        header=F.concat(F.lit(list(LEADING_COLUMNS)), "field_names"),
-    )
+    output = CsvBatches(Manifests(station), _layout(specs, station), order=["file_id", "row_no"])
     published = Outbox(spark, folder, output).publish(records, as_of)
     sheets = list_sheets(_on_sheets(cells, [spec.sheet_name for spec in specs]))
     ends = sheets.join(workbooks, list(SHEET), "left_semi").withColumnRenamed("last_row", "row_no")
     RowCursors(spark, folder).store(next_rows(ends))
     return published.select(
-        *("operation_name", "file_id", "row_no", "serial_no", "part_number", "lot9", "start_time"),
+        "operation_name",
+        "file_id",
+        "row_no",
+        "serial_no",
+        "part_number",
+        "lot9",
+        "start_time",
         sort_key("start_time", "row_no").alias("starttime_sorted"),
-        *("tool_name", "field_values"),
+        "tool_name",
+        "field_values",
     )
 
 
@@ -181,8 +196,12 @@ def typed_field_cast(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("cell IS NOT NULL")
         .select(
             spec["operation_name"].alias("operation_name"),
-            *("file_id", "row_no", (F.col("position") + 1).alias("field_no")),
-            *(field["field_name"].alias("field_name"), field["dtype"].alias("dtype"), "cell"),
+            "file_id",
+            "row_no",
+            (F.col("position") + 1).alias("field_no"),
+            field["field_name"].alias("field_name"),
+            field["dtype"].alias("dtype"),
+            "cell",
         )
         .withColumns(values)
         .withColumn("failed", all_of(map(F.isnull, values)))
@@ -226,7 +245,10 @@ def sheet_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna(0)
         .select(
             spec["operation_name"].alias("operation_name"),
-            *("file_id", needed_col.alias("needed_col"), "last_col", "record_count"),
+            "file_id",
+            needed_col.alias("needed_col"),
+            "last_col",
+            "record_count",
             state.alias("shape_state"),
         )
     )

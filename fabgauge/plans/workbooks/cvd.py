@@ -21,6 +21,7 @@ from fabgauge.operators.records import (
     retain_recent,
 )
 from fabgauge.operators.reduce import attach_summary, union_batches
+from fabgauge.operators.reshape import fan_out
 from fabgauge.operators.sheets import (
     SHEET,
     latest_sheet,
@@ -31,6 +32,7 @@ from fabgauge.operators.sheets import (
 )
 from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, Station
+from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests
 from fabgauge.sources.tables import read_tables
@@ -69,19 +71,18 @@ FILM_ROWS = [Field("row_25", 25), Field("row_26", 26)]
 
 
 def _per_film(value: Callable[[Film], object]) -> Column:
-    return first_match((F.col("base_name") == film.base_name, value(film)) for film in FILMS)
+    return first_match((F.col("operation_name") == film.operation, value(film)) for film in FILMS)
 
 
 def film_sheets(cells: DataFrame, files: DataFrame) -> DataFrame:
     """Per work log and film, its newest sheet, rejected if it is missing or too short."""
-    base_names = [film.base_name for film in FILMS]
-    expected = find_files(files, WORK_LOGS).select(
-        "file_id", F.explode(F.lit(base_names)).alias("base_name")
-    )
-    newest = latest_sheet(list_sheets(cells), base_names)
+    films = {film.operation: {"base_name": F.lit(film.base_name)} for film in FILMS}
+    expected = fan_out(find_files(files, WORK_LOGS).select("file_id"), "operation_name", films)
+    newest = latest_sheet(list_sheets(cells), [film.base_name for film in FILMS])
     found = expected.join(newest, ["file_id", "base_name"], "left")
     checked = validate_shape(found, needed_row=_per_film(lambda film: film.operator_row))
-    return reject(checked, no_sheet=F.isnull("sheet_name")).select(*SHEET, "base_name", "reasons")
+    checked = reject(checked, no_sheet=F.isnull("sheet_name"))
+    return checked.select(*SHEET, "operation_name", "reasons")
 
 
 def cvd_records(cells: DataFrame, files: DataFrame, as_of: datetime, days: int) -> DataFrame:
@@ -102,9 +103,7 @@ def cvd_records(cells: DataFrame, files: DataFrame, as_of: datetime, days: int)
         [*FIELDS, Field("refractive_index", dtype="float", required=False)],
     )
     records = reject(checked, refractive_index_invalid=has_index & F.isnull("refractive_index"))
-    return union_batches([records, sheets.where(~is_accepted())]).withColumn(
-        "operation_name", _per_film(lambda film: film.operation)
-    )
+    return union_batches([records, sheets.where(~is_accepted())])
 
 
 def _batches(station: Station) -> CsvBatches:
@@ -120,12 +119,12 @@ def _batches(station: Station) -> CsvBatches:
         "Operation": "operation_name",
     }
     measures = _per_film(lambda film: F.array(*map(number_text, film.measures)))
+    header = _per_film(lambda film: F.lit([*leading, *film.measures, *trailing]))
     return CsvBatches(
         Manifests(station, table=_per_film(lambda film: film.table)),
-        {**leading, "measures": measures, **trailing},
+        CsvLayout({**leading, "measures": measures, **trailing}, header),
         order=["col_no"],
         per=["file_id"],
-        header=_per_film(lambda film: F.lit([*leading, *film.measures, *trailing])),
     )
 
 
@@ -141,6 +140,15 @@ def cvd_thickness_job(
     cells, files = read_tables(spark, data_dir, "sheet_cells", "share_files")
     outbox = Outbox(spark, job_folder(spark, out_dir, "cvd_thickness"), _batches(station))
     return outbox.publish(cvd_records(cells, files, as_of, days), as_of).select(
-        *("file_id", "operation_name", "col_no", "sheet_name", "start_time", "part_number"),
-        *("serial_no", "address_code", "thickness", "refractive_index", "operator_code"),
+        "file_id",
+        "operation_name",
+        "col_no",
+        "sheet_name",
+        "start_time",
+        "part_number",
+        "serial_no",
+        "address_code",
+        "thickness",
+        "refractive_index",
+        "operator_code",
     )

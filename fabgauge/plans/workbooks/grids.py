@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fabgauge.operators.ordered import dense_positions
-from fabgauge.operators.sheets import SHEET, compact_grid, cut_at_row_end, select_cells, sheet_table
+from fabgauge.operators.sheets import SHEET, compact_grid, select_cells, sheet_table
 from fabgauge.sources.tables import read_table
 
 
@@ -18,5 +18,5 @@ def sheet_range_table(spark: SparkSession, data_dir: str, area: str = "B21:Q") -
 
 def compact_sheet_grid(spark: SparkSession, data_dir: str, bound_row: int = 2) -> DataFrame:
     """Every sheet, cut off where `bound_row` ends, renumbered without empty rows and columns."""
-    cells = cut_at_row_end(read_table(spark, data_dir, "sheet_cells"), bound_row)
-    return compact_grid(cells).select(*SHEET, "row_no", "col_no", "new_row", "new_col", "cell_text")
+    grid = compact_grid(read_table(spark, data_dir, "sheet_cells"), bound_row)
+    return grid.select(*SHEET, "row_no", "col_no", "new_row", "new_col", "cell_text")

@@ -14,16 +14,16 @@ from fabgauge.operators.records import (
     Field,
     adjacent_fields,
     check_fields,
-    is_accepted,
     reject,
     require_fields,
     retain_since,
 )
-from fabgauge.operators.reduce import count_stages, union_batches
+from fabgauge.operators.reduce import count_stages
 from fabgauge.operators.reshape import unpivot_slots
 from fabgauge.operators.sheets import read_rows
 from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, Station
+from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests
 from fabgauge.sinks.tables import VersionedTable
@@ -78,9 +78,7 @@ def photoluminescence_records(
     coded = check_fields(recent, FIELDS).withColumns(
         {"part_number": extract_part_code("recipe"), "operation_name": F.lit(OPERATION)}
     )
-    batches = reject(coded, part_code_missing=F.isnull("part_number"))
-    wafers = unpivot_slots(batches.where(is_accepted()), SLOTS)
-    return union_batches([wafers, batches.where(~is_accepted())])
+    return unpivot_slots(reject(coded, part_code_missing=F.isnull("part_number")), SLOTS)
 
 
 def dropped_batches(quarantined: DataFrame) -> DataFrame:
@@ -103,13 +101,23 @@ def photoluminescence_job(
 ) -> DataFrame:
     """Publish each workbook's recent batches as a CSV with a row per wafer slot."""
     cells, files = read_tables(spark, data_dir, "sheet_cells", "share_files")
-    folder, order = job_folder(spark, out_dir, "photoluminescence"), ["file_id", "row_no", "slot"]
-    output = CsvBatches(Manifests(station), CSV_COLUMNS, order, ["file_id"], time_style="slashed")
+    folder = job_folder(spark, out_dir, "photoluminescence")
+    layout = CsvLayout(CSV_COLUMNS, time_style="slashed")
+    output = CsvBatches(Manifests(station), layout, order=["row_no", "slot"], per=["file_id"])
     outbox = Outbox(spark, folder, output)
     published = outbox.publish(photoluminescence_records(cells, files, as_of, furnaces), as_of)
-    drop_counts = VersionedTable(spark, f"{folder}/dropped_rows")
-    drop_counts.append(dropped_batches(outbox.quarantined()), snapshot=True)
+    VersionedTable(spark, f"{folder}/dropped_rows").replace(dropped_batches(outbox.quarantined()))
     return published.select(
-        *(*order, "start_time", "operator_code", "batch_code", "part_number"),
-        *("mqw", "strain", "serial_no", "assign_rate", "tool_id"),
+        "file_id",
+        "row_no",
+        "slot",
+        "start_time",
+        "operator_code",
+        "batch_code",
+        "part_number",
+        "mqw",
+        "strain",
+        "serial_no",
+        "assign_rate",
+        "tool_id",
     )

@@ -1,6 +1,7 @@
 """Current-voltage probing: a workbook per session, with four columns for each device."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from fabgauge.settings import AS_OF, Station
 from fabgauge.sinks.cursors import FileLedger
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import Documents
-from fabgauge.sinks.xml import Header, result_xml, sorting_step, step
+from fabgauge.sinks.xml import Header, Step, StepForEach, result_xml, sorting_step
 from fabgauge.sources.tables import read_tables
 
 OPERATION = "IV_Probe"
@@ -54,7 +55,13 @@ def probe_records(cells: DataFrame, workbooks: DataFrame, lots: DataFrame) -> Da
     on_its_own = F.when(~is_accepted(), F.col("col_no"))
     address = ["file_id", "sheet_name", "serial_no", "address_code", on_its_own]
     best = keep_best(checked, address, [F.desc("current_ua"), "col_no"]).select(
-        *("file_id", "col_no", "serial_no", "address_code", "voltage", "current_ua", "reasons"),
+        "file_id",
+        "col_no",
+        "serial_no",
+        "address_code",
+        "voltage",
+        "current_ua",
+        "reasons",
         F.when(~is_accepted(), F.to_json(F.struct("label", "values"))).alias("raw_text"),
     )
     sessions = attach_cells(workbooks, sheet.where("cell_kind = 'text'"), {"tool": TOOL_CELL})
@@ -71,20 +78,19 @@ def _inputs(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> l
     return [cells, recent_files(find_files(files, WORKBOOKS), as_of, days), lots]
 
 
-def _documents(readings: Column, operation: str, station: Station) -> Documents:
-    """A document with one test step for each element of `readings`."""
+def _reading_step(operation: str, reading: Column) -> Step:
+    items = [
+        text_item("Banchi_ID", reading["address_code"]),
+        Item("Current", reading["current_ua"], units="uA"),
+        Item("Voltage", reading["voltage"], units="V"),
+        Item(reading["address_code"], reading["current_ua"], units="uA"),
+    ]
+    return Step(operation, items)
 
-    def reading_step(reading: Column) -> Column:
-        items = [
-            text_item("Banchi_ID", reading["address_code"]),
-            Item("Current", reading["current_ua"], units="uA"),
-            Item("Voltage", reading["voltage"], units="V"),
-            Item(reading["address_code"], reading["current_ua"], units="uA"),
-        ]
-        return step(operation, items)
 
+def _documents(measured: Step | StepForEach, operation: str, station: Station) -> Documents:
     header = Header(station, operation=F.lit(operation), operator=F.lit("Unknown"))
-    steps = F.array_append(F.transform(readings, reading_step), sorting_step(None))
+    steps = [measured, sorting_step(None)]
     body = result_xml(header, steps, description=operation, equipment={"MOCVD": "tool_id"})
     return Documents(header, body)
 
@@ -104,13 +110,20 @@ def iv_probe_job(
     records = union_batches([probe_records(cells, workbooks, lots), skipped])
 
     folder = job_folder(spark, out_dir, "iv_probe")
-    reading = F.array(F.struct("address_code", "voltage", "current_ua"))
-    outbox = Outbox(spark, folder, _documents(reading, operation, station))
+    step = _reading_step(operation, F.struct("address_code", "voltage", "current_ua"))
+    outbox = Outbox(spark, folder, _documents(step, operation, station))
     published = outbox.publish(records, as_of)
     FileLedger(spark, folder).record(workbooks)
     return published.select(
-        *("file_id", "serial_no", "address_code", "part_number", "lot9", "start_time"),
-        *("voltage", "current_ua", "tool_id"),
+        "file_id",
+        "serial_no",
+        "address_code",
+        "part_number",
+        "lot9",
+        "start_time",
+        "voltage",
+        "current_ua",
+        "tool_id",
     )
 
 
@@ -131,9 +144,15 @@ def iv_probe_by_serial_job(
         "start_time",
     )
     folder = job_folder(spark, out_dir, "iv_probe_by_serial")
-    outbox = Outbox(spark, folder, _documents(F.col("readings"), operation, station))
+    steps = StepForEach("readings", partial(_reading_step, operation))
+    outbox = Outbox(spark, folder, _documents(steps, operation, station))
     return outbox.publish(wafers, as_of).select(
-        *("file_id", "serial_no", "part_number", "lot9", "start_time", "tool_id"),
+        "file_id",
+        "serial_no",
+        "part_number",
+        "lot9",
+        "start_time",
+        "tool_id",
         excel_day("start_time").alias("starttime_sorted"),
         F.array_size("readings").alias("address_count"),
         "readings",

@@ -294,7 +294,8 @@ WHERE start_time >= {days_back(30)} AND thickness IS NOT NULL
 
 SPEC_FILES = f"""(
     SELECT * FROM job_specs JOIN share_files
-    ON file_name LIKE replace(regexp_replace(file_glob, '([%_^])', '^\\1', 'g'), '*', '%') ESCAPE '^'
+    ON file_name LIKE replace(regexp_replace(file_glob, '([%_^])', '^\\1', 'g'), '*', '%')
+        ESCAPE '^'
     WHERE {NOT_LOCKED}
 )"""
 
@@ -314,7 +315,8 @@ CONFIGURED_MEASUREMENTS_SQL = f"""
 WITH newest AS (
     SELECT *, coalesce((
         SELECT arg_min(outcome, rule_id) FROM match_rules
-        WHERE rule_set = 'tool' AND contains({ascii_upper("file_name")}, {ascii_upper("match_text")})
+        WHERE rule_set = 'tool'
+            AND contains({ascii_upper("file_name")}, {ascii_upper("match_text")})
     ), 'UNKNOWN') AS tool_name
     FROM {SPEC_FILES} QUALIFY row_number() OVER (
         PARTITION BY operation_name, folder ORDER BY mtime DESC, file_id DESC
@@ -342,7 +344,8 @@ FROM (
     SELECT operation_name, file_id, row_no, field_no, field.field_name, field.dtype,
         if(field.dtype = 'str', cell_text, NULL) AS text_value,
         if(field.dtype = 'float', {number("cell_text")}, NULL) AS float_value,
-        if(field.dtype = 'int', TRY_CAST(trunc({number("cell_text")}) AS BIGINT), NULL) AS int_value,
+        if(field.dtype = 'int', TRY_CAST(trunc({number("cell_text")}) AS BIGINT), NULL)
+            AS int_value,
         if(field.dtype = 'datetime', {time("cell_text")}, NULL) AS time_value,
         CASE WHEN field.dtype IS DISTINCT FROM 'bool' THEN NULL
             WHEN cell_kind = 'bool' AND cell_text = 'FALSE' THEN false
@@ -365,7 +368,8 @@ WITH needs AS (
             AS record_count,
         count(*) FILTER (s.sheet_name = f.sheet_name) AS main_cells,
         count(*) FILTER (s.sheet_name = side_sheet) AS side_cells
-    FROM {SPEC_FILES} f LEFT JOIN needs USING (operation_name) LEFT JOIN sheet_cells s USING (file_id)
+    FROM {SPEC_FILES} f LEFT JOIN needs USING (operation_name)
+    LEFT JOIN sheet_cells s USING (file_id)
     GROUP BY ALL
 )
 SELECT operation_name, file_id, needed_col, last_col, record_count, CASE
@@ -388,7 +392,8 @@ CLOSEST_DATED_FILE_SQL = """
 SELECT folder, file_id, file_name, file_date,
     CAST(abs(file_date - DATE '2025-03-30') AS INTEGER) AS distance_days
 FROM (
-    SELECT *, CAST(try_strptime(regexp_extract(file_name, '^[0-9]{8}'), '%Y%m%d') AS DATE) AS file_date
+    SELECT *,
+        CAST(try_strptime(regexp_extract(file_name, '^[0-9]{8}'), '%Y%m%d') AS DATE) AS file_date
     FROM share_files WHERE folder LIKE 'particle/%' AND file_name GLOB '*.xls'
 ) WHERE file_date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY folder ORDER BY distance_days, mtime DESC, file_id DESC) = 1
@@ -414,8 +419,8 @@ FROM sheet_cells WHERE row_no >= 21 AND col_no BETWEEN 2 AND 17 GROUP BY file_id
 
 COMPACT_SHEET_GRID_SQL = """
 SELECT file_id, sheet_name, row_no, col_no,
-    CAST(dense_rank() OVER (PARTITION BY file_id, sheet_name ORDER BY row_no) AS INTEGER) AS new_row,
-    CAST(dense_rank() OVER (PARTITION BY file_id, sheet_name ORDER BY col_no) AS INTEGER) AS new_col,
+    dense_rank() OVER (PARTITION BY file_id, sheet_name ORDER BY row_no)::INTEGER AS new_row,
+    dense_rank() OVER (PARTITION BY file_id, sheet_name ORDER BY col_no)::INTEGER AS new_col,
     cell_text
 FROM (
     SELECT * FROM sheet_cells

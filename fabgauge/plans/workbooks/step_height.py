@@ -12,12 +12,12 @@ from fabgauge.operators.catalog import ANY_DOLLAR, FileSearch, find_files, in_fi
 from fabgauge.operators.enrich import LotPolicy, check_lots
 from fabgauge.operators.records import Field, check_fields, retain_recent
 from fabgauge.operators.reshape import Item, fan_out_operations
-from fabgauge.operators.sheets import compact_grid, cut_at_row_end, select_cells, transpose_block
+from fabgauge.operators.sheets import compact_grid, select_cells, transpose_block
 from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, Station
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import Documents
-from fabgauge.sinks.xml import Header, result_xml, sorting_step, step
+from fabgauge.sinks.xml import Header, Step, result_xml, sorting_step
 from fabgauge.sources.tables import read_tables
 
 STATION = Station("WG_Step_Height")
@@ -48,9 +48,10 @@ def step_height_records(
     cells: DataFrame, files: DataFrame, lots: DataFrame, as_of: datetime, days: int
 ) -> DataFrame:
     """Two checked records per recent sheet column; a bad measure on either side rejects both."""
-    block = cut_at_row_end(select_cells(cells, SHEET, f"C{HEADING_ROW}:"), HEADING_ROW)
+    block = select_cells(cells, SHEET, f"C{HEADING_ROW}:")
+    grid = compact_grid(block, HEADING_ROW, columns=False)
     # In a sheet without a heading row, the first filled row must not pass for one.
-    grid = compact_grid(block, columns=False).where(f"row_no = {HEADING_ROW} OR new_row > 1")
+    grid = grid.where(f"row_no = {HEADING_ROW} OR new_row > 1")
     columns = transpose_block(grid, [HEADING, *BODY_FIELDS], ["file_id"], "new_row")
     unpacked = (
         in_files(columns, find_files(files, WORKBOOKS))
@@ -81,11 +82,18 @@ def step_height_job(
 
     header = Header(station, operator=F.lit(""))
     items = [Item(label, name, units="um") for name, label in MEASURES.items()]
-    steps = F.array(step(F.col("operation_name"), items), sorting_step("col_no"))
+    steps = [Step(F.col("operation_name"), items), sorting_step("col_no")]
     output = Documents(header, result_xml(header, steps, F.col("outcome"), "Facet Coating"))
     outbox = Outbox(spark, job_folder(spark, out_dir, "step_height"), output)
     return outbox.publish(records, as_of).select(
-        *("file_id", "col_no", "operation_name", "serial_no", "part_number", "lot9", "start_time"),
-        *(*MEASURES, "outcome"),
+        "file_id",
+        "col_no",
+        "operation_name",
+        "serial_no",
+        "part_number",
+        "lot9",
+        "start_time",
+        *MEASURES,
+        "outcome",
         excel_day("start_time").alias("starttime_sorted"),
     )

@@ -3,8 +3,12 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,6 +36,22 @@ def build_session(
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change SQL settings of the session, and put the earlier ones back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by `spark.checkpoint.dir`.
 
@@ -65,3 +85,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into shared storage, where it survives the loss of any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, unlike one from `createDataFrame`."""
+    layout = f"struct<{schema}>" if isinstance(schema, str) else schema
+    return spark.range(1).limit(0).select(F.lit(None).cast(layout).alias("row")).select("row.*")
+
+
+def run(df: DataFrame) -> None:
+    """Compute every row of `df` for its side effects, and keep none."""
+    df.write.format("noop").mode("append").save()

@@ -1,6 +1,7 @@
 """Named CSV batches in the dialect of the process-control loader."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,54 +10,64 @@ from fabgauge.functions.columns import ColumnOrName, column
 from fabgauge.functions.numbers import number_text
 from fabgauge.functions.text import BYTE_ORDER_MARK
 from fabgauge.functions.times import format_time
-from fabgauge.sinks.files import write_ordered_files
+from fabgauge.sinks.files import FileSplit, write_ordered_files
 
+LINE_END = "\r\n"
 
-def csv_line(texts: Column) -> Column:
-    """One CRLF-ended line from an array of texts. Only fields that need quotes get them."""
 
-    def field(text: Column) -> Column:
-        quote = F.lit('"')
-        quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-        return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+def _field(text: Column) -> Column:
+    """Text as a CSV field: in quotes only if it needs them, and empty for null."""
+    quote = F.lit('"')
+    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.when(text.rlike(r'[",\r\n]'), quoted).when(text.isNull(), "").otherwise(text)
 
-    return F.concat(F.array_join(F.transform(texts, field), ",", ""), F.lit("\r\n"))
 
+@dataclass(frozen=True)
+class CsvLayout:
+    """What a batch holds. `columns` maps headers to values; an array of texts is spliced in.
 
-def csv_texts(df: DataFrame, values: Sequence[ColumnOrName], time_style: str) -> Column:
-    """The values as one array of texts. A value that is an array of texts is spliced in."""
-    pieces, run = [], []
-    for value, (_, dtype) in zip(values, df.select(*values).dtypes):
+    Batches that differ in their headers give them in `header`, as an array that depends on
+    the batch's keys.
+    """
+
+    columns: Mapping[str, ColumnOrName]
+    header: Column | None = None
+    time_style: str = "plain"
+    bom: bool = True
+
+    def preamble(self) -> Column:
+        """What a file starts with: the byte order mark, if any, and the header line."""
+        names = F.lit(list(self.columns)) if self.header is None else self.header
+        headers = F.concat_ws(",", F.transform(names, _field))
+        return F.concat(F.lit(BYTE_ORDER_MARK if self.bom else ""), headers, F.lit(LINE_END))
+
+    def line(self, df: DataFrame) -> Column:
+        """One record of `df` as a line."""
+        values = [column(value) for value in self.columns.values()]
+        dtypes = [dtype for _, dtype in df.select(*values).dtypes]
+        return F.concat(F.concat_ws(",", *map(self._text, values, dtypes)), F.lit(LINE_END))
+
+    def _text(self, value: Column, dtype: str) -> Column:
+        if dtype == "string":
+            return _field(value)
         if dtype == "array<string>":
-            pieces += [F.array(*run), value] if run else [value]
-            run = []
-        elif dtype == "timestamp_ntz":
-            run.append(format_time(value, time_style))
-        elif dtype == "double":
-            run.append(number_text(value))
-        else:
-            run.append(value if dtype == "string" else column(value).cast("string"))
-    return F.concat(*pieces, F.array(*run))
+            return F.transform(value, _field)
+        if dtype == "timestamp_ntz":
+            return F.coalesce(format_time(value, self.time_style), F.lit(""))
+        text = number_text(value) if dtype == "double" else value.cast("string")
+        return F.coalesce(text, F.lit(""))
 
 
 def write_csv_batch(
     df: DataFrame,
+    split: FileSplit,
+    layout: CsvLayout,
     folder: str,
-    name: Column,
-    columns: Mapping[str, ColumnOrName],
-    order: Sequence[str],
-    header: Column | None = None,
-    time_style: str = "plain",
-    bom: bool = True,
     append_to: DataFrame | None = None,
 ) -> DataFrame:
-    """Write each record to the UTF-8 CSV file it names, and return the files' receipts.
+    """Write the records to named UTF-8 CSV files, and return the files' receipts.
 
-    `columns` maps headers to values. Batches that differ in their headers pass them as an
-    array column in `header`. Byte order mark and header are written once per file, also when
-    appending; see `write_ordered_files`.
+    Byte order mark and header are written once per file, also when appending; see
+    `write_ordered_files`.
     """
-    header = F.lit(list(columns)) if header is None else header
-    preamble = F.concat(F.lit(BYTE_ORDER_MARK if bom else ""), csv_line(header))
-    line = csv_line(csv_texts(df, list(columns.values()), time_style))
-    return write_ordered_files(df, name, line, order, folder, preamble, append_to)
+    return write_ordered_files(df, split, layout.line(df), folder, layout.preamble(), append_to)

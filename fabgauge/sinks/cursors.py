@@ -6,14 +6,10 @@ from pyspark.sql import functions as F
 from fabgauge.functions.times import parse_time
 from fabgauge.operators.cursors import file_ledger
 from fabgauge.operators.reduce import union_batches
+from fabgauge.session import no_rows
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
 
 
-def _no_rows(spark: SparkSession, **types: str) -> DataFrame:
-    columns = (F.lit(None).cast(dtype).alias(name) for name, dtype in types.items())
-    return spark.range(1).limit(0).select(*columns)
-
-
 class TimeCursors:
     """The latest time published from each file. A cursor never moves back."""
 
@@ -31,7 +27,7 @@ class TimeCursors:
             inherited = inherited.select(self.key, parse_time("time_cursor").alias("time_cursor"))
             return inherited if stored is None else self._latest(stored.union(inherited))
         if stored is None:
-            return _no_rows(self.spark, **{self.key: "bigint"}, time_cursor="timestamp_ntz")
+            return no_rows(self.spark, f"{self.key} bigint, time_cursor timestamp_ntz")
         return stored
 
     def advance(self, rows: DataFrame, time: str) -> None:
@@ -71,7 +67,7 @@ class FileLedger:
         """
         ledger, entries = self.table.read(), []
         if ledger is None and inherited is None:
-            ledger = _no_rows(self.table.spark, file_id="bigint", seen_mtime="timestamp_ntz")
+            ledger = no_rows(self.table.spark, "file_id bigint, seen_mtime timestamp_ntz")
         elif ledger is None:
             ledger = inherited.select("file_id", "seen_mtime")
             entries.append(ledger)

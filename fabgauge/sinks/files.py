@@ -6,7 +6,8 @@ Content depends only on the input and appears by rename, so a repeated task does
 
 import hashlib
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -18,48 +19,58 @@ from pyspark.sql import functions as F
 
 from fabgauge.filesystem import Folder, staging_folder
 from fabgauge.functions.columns import ColumnOrName, column
-from fabgauge.session import materialize, qualified_path
+from fabgauge.session import materialize, qualified_path, run
 
 COPY_BYTES = 8 * 2**20
-SEGMENT_SCHEMA = (
-    "file_name string, preamble binary, part int, staged string, start bigint, length bigint,"
-    " line_count bigint"
-)
-RECEIPT_SCHEMA = "file_name string, line_count bigint, byte_count bigint, sha256 string"
+SEGMENT_COLUMNS = "start bigint, length bigint, line_count bigint, part bigint, staged string"
+RECEIPT_COLUMNS = "file_name string, line_count bigint, byte_count bigint, sha256 string"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+@dataclass(frozen=True)
+class FileSplit:
+    """Rows with equal `keys` share a file, in `order`. Its `name` is an expression of the keys."""
+
+    keys: Sequence[str]
+    name: ColumnOrName
+    order: Sequence[str]
 
 
 def write_documents(df: DataFrame, name: ColumnOrName, body: ColumnOrName, folder: str) -> None:
     """Write one UTF-8 file per row. Writing a name again replaces the file."""
     location = qualified_path(df.sparkSession, folder)
 
-    def write_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_rows(batches: Batches) -> Batches:
         target = Folder(location)
         for batch in batches:
-            for file_name, content in zip(*(values.to_pylist() for values in batch.columns)):
+            for file_name, content in zip(batch["name"].to_pylist(), batch["body"].to_pylist()):
                 target.write(file_name, content)
             yield pa.record_batch({"files": [batch.num_rows]})
 
     files = df.select(column(name).alias("name"), column(body).cast("binary").alias("body"))
-    files.mapInArrow(write_rows, "files bigint").write.format("noop").mode("append").save()
+    run(files.mapInArrow(write_rows, "files bigint"))
 
 
-def _stage_segments(batches: Iterator[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
+def _stage_segments(batches: Batches, keys: list[str], staging: str) -> Batches:
     """Write one sorted partition to one staged file, and say where each file's lines lie."""
-    staged, segments, end = uuid.uuid4().hex, {}, 0
-    part = pa.scalar(TaskContext.get().partitionId(), pa.int32())
+    part, staged = TaskContext.get().partitionId(), uuid.uuid4().hex
     with Folder(staging).writer(staged) as target:
         for batch in batches:
-            first = 0
-            for last in pc.run_end_encode(batch["file_name"]).run_ends.to_pylist():
-                head = batch.select(["file_name", "preamble"]).slice(first, 1).to_pylist()[0]
-                place = {"part": part, "staged": staged, "start": end, "length": 0, "line_count": 0}
-                segment = segments.setdefault(head["file_name"], head | place)
-                length = target.write(b"".join(batch["line"][first:last].to_pylist()))
-                segment["length"] += length
-                segment["line_count"] += last - first
-                first, end = last, end + length
-    if segments:
-        yield pa.RecordBatch.from_pylist(list(segments.values()))
+            lengths = pc.binary_length(batch["line"]).cast(pa.int64())
+            starts = pc.subtract(pc.cumulative_sum(lengths, start=target.tell()), lengths)
+            target.write(b"".join(batch["line"].to_numpy(zero_copy_only=False)))
+            lines = pa.table({key: batch[key] for key in keys} | {"at": starts, "size": lengths})
+            extents = [("at", "min"), ("size", "sum"), ("size", "count")]
+            files = lines.group_by(keys, use_threads=False).aggregate(extents)
+            segments = {key: files[key] for key in keys} | {
+                "start": files["at_min"],
+                "length": files["size_sum"],
+                "line_count": files["size_count"],
+                "part": pa.repeat(part, len(files)),
+                "staged": pa.repeat(staged, len(files)),
+            }
+            yield from pa.table(segments).to_batches()
 
 
 def _read_range(folder: Folder, name: str, start: int, length: int) -> Iterator[bytes]:
@@ -73,7 +84,7 @@ def _assemble(segments: list[dict], staging: Folder, target: Folder) -> dict:
     head, digest = segments[0], hashlib.sha256()
     with target.writer(head["file_name"]) as output:
 
-        def copy(chunks: Iterator[bytes]) -> None:
+        def copy(chunks: Iterable[bytes]) -> None:
             for chunk in chunks:
                 digest.update(chunk)
                 output.write(chunk)
@@ -87,18 +98,16 @@ def _assemble(segments: list[dict], staging: Folder, target: Folder) -> dict:
         for segment in segments:
             copy(_read_range(staging, segment["staged"], segment["start"], segment["length"]))
         byte_count = output.tell()
-    line_count = (head.get("earlier_lines") or 0) + sum(s["line_count"] for s in segments)
+    new_lines = sum(segment["line_count"] for segment in segments)
     return {
         "file_name": head["file_name"],
-        "line_count": line_count,
+        "line_count": (head.get("earlier_lines") or 0) + new_lines,
         "byte_count": byte_count,
         "sha256": digest.hexdigest(),
     }
 
 
-def _assemble_files(
-    batches: Iterator[pa.RecordBatch], staging: str, location: str
-) -> Iterator[pa.RecordBatch]:
+def _assemble_files(batches: Batches, staging: str, location: str) -> Batches:
     source, target = Folder(staging), Folder(location)
     segments = chain.from_iterable(batch.to_pylist() for batch in batches)
     files = groupby(segments, itemgetter("file_name"))
@@ -109,14 +118,13 @@ def _assemble_files(
 
 def write_ordered_files(
     df: DataFrame,
-    name: Column,
+    split: FileSplit,
     line: Column,
-    order: Sequence[str],
     folder: str,
     preamble: Column | str = "",
     append_to: DataFrame | None = None,
 ) -> DataFrame:
-    """Write each row's `line` to the file it names, in `order`, after the file's `preamble`.
+    """Write each row's `line` to its file, after a `preamble` that may depend on the keys.
 
     Lines are rendered, sorted and staged by all tasks at once, however unevenly they fall on
     the files. What remains per file is to copy the staged bytes together in a bounded buffer.
@@ -125,20 +133,18 @@ def write_ordered_files(
     with a receipt in `append_to` is continued from the length given there, so an append that
     is repeated adds nothing twice.
     """
-    spark = df.sparkSession
+    spark, keys = df.sparkSession, list(split.keys)
     location = qualified_path(spark, folder)
     lines = (
-        df.withColumn("_file", name)
-        .repartitionByRange("_file", *order)
-        .sortWithinPartitions("_file", *order)
-        .select(
-            F.col("_file").alias("file_name"),
-            F.lit(preamble).cast("binary").alias("preamble"),
-            line.cast("binary").alias("line"),
-        )
+        df.repartitionByRange(*keys, *split.order)
+        .sortWithinPartitions(*keys, *split.order)
+        .select(*keys, line.cast("binary").alias("line"))
     )
+    key_columns = "".join(f"`{name}` {dtype}, " for name, dtype in lines.dtypes if name in keys)
     with staging_folder(location) as staging:
-        segments = lines.mapInArrow(lambda rows: _stage_segments(rows, staging), SEGMENT_SCHEMA)
+        segments = lines.mapInArrow(
+            lambda batches: _stage_segments(batches, keys, staging), key_columns + SEGMENT_COLUMNS
+        ).withColumns({"file_name": column(split.name), "preamble": F.lit(preamble).cast("binary")})
         if append_to is not None:
             earlier = append_to.selectExpr(
                 "file_name",
@@ -149,7 +155,7 @@ def write_ordered_files(
             segments = segments.join(earlier, "file_name", "left")
         # These rows are tiny but stand for much copying, so they must not be coalesced.
         by_file = segments.repartition(spark.sparkContext.defaultParallelism, "file_name")
-        receipts = by_file.sortWithinPartitions("file_name", "part").mapInArrow(
-            lambda rows: _assemble_files(rows, staging, location), RECEIPT_SCHEMA
+        receipts = by_file.sortWithinPartitions("file_name", "part", "start").mapInArrow(
+            lambda batches: _assemble_files(batches, staging, location), RECEIPT_COLUMNS
         )
         return materialize(receipts)

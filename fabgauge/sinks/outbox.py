@@ -6,9 +6,10 @@ one under the same names and with the same bytes.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,16 @@ def store_checked(
 
 @dataclass(frozen=True)
 class Shipment:
-    """The accepted records of one ledger write, with those of all writes before it."""
+    """The accepted `records` of one ledger write, `size` in number.
+
+    `earlier` reads those of all the writes before it, if there were any.
+    """
 
     folder: str
     label: str
     records: DataFrame
-    earlier: DataFrame | None
+    size: int
+    earlier: Callable[[], DataFrame | None]
 
 
 class Output(Protocol):
@@ -88,11 +93,12 @@ class Outbox:
         for position, version in enumerate(versions):
             uses[version.tag] += 1
             label = version.tag if uses[version.tag] == 1 else f"{version.tag}-{uses[version.tag]}"
-            if label not in delivered:
-                records = self._read(ACCEPTED, [version])
-                earlier = self._read(ACCEPTED, versions[:position])
-                self.output.deliver(Shipment(self.folder, label, records, earlier))
-                self._receipts.write(label, b"")
+            if label in delivered:
+                continue
+            records = self._read(ACCEPTED, [version])
+            earlier = partial(self._read, ACCEPTED, versions[:position])
+            self.output.deliver(Shipment(self.folder, label, records, records.count(), earlier))
+            self._receipts.write(label, b"")
 
     def published(self, tag: str | None = None) -> DataFrame | None:
         """The accepted records staged under `tag`, or all of them; None before the first run."""

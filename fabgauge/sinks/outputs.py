@@ -1,27 +1,30 @@
 """The two forms the loader takes: an XML document per record, or CSV batches with manifests."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fabgauge.functions.columns import ColumnOrName
-from fabgauge.functions.names import MANIFEST_NAME, batch_name, fit_name, with_suffix
+from fabgauge.functions.columns import ColumnOrName, column
+from fabgauge.functions.names import MANIFEST_KEYS, batch_name, fit_name, stem, with_suffix
 from fabgauge.functions.text import ascii_upper
+from fabgauge.functions.times import time_literal
 from fabgauge.operators.records import LEADING_COLUMNS
 from fabgauge.operators.reduce import attach_summary, batch_summary
 from fabgauge.settings import NOT_AVAILABLE, UNKNOWN_PART, Station
-from fabgauge.sinks.csv import write_csv_batch
-from fabgauge.sinks.files import write_documents
+from fabgauge.sinks.csv import CsvLayout, write_csv_batch
+from fabgauge.sinks.files import FileSplit, write_documents
 from fabgauge.sinks.outbox import Shipment
 from fabgauge.sinks.xml import Header, manifest_xml
-from fabgauge.sources.tables import spread
 
 DOCUMENTS = "documents"
 BATCHES = "batches"
 MANIFESTS = "manifests"
 
+FILES_PER_TASK = 50_000
+
 
 def unique_names(df: DataFrame, suffix: ColumnOrName, taken: DataFrame | None = None) -> DataFrame:
     """Add `name_count` and a `file_name` that differs from `base_name` only on a collision.
@@ -44,87 +47,89 @@ def unique_names(df: DataFrame, suffix: ColumnOrName, taken: DataFrame | None =
     )
 
 
+def write_document_folders(
+    named: DataFrame, body: ColumnOrName, folder: str, size: int, folder_files: int = 1000
+) -> None:
+    """Write `size` documents under their `file_name`, about `folder_files` to a subfolder.
+
+    File systems limit the entries of one folder, and make its writers wait for each other.
+    """
+    subfolder = F.pmod(F.xxhash64("file_name"), F.lit(max(1, ceil(size / folder_files))))
+    tasks = max(named.sparkSession.sparkContext.defaultParallelism, size // FILES_PER_TASK)
+    path = F.concat_ws("/", subfolder, fit_name("file_name"))
+    write_documents(named.repartition(tasks, "file_name"), path, body, folder)
+
+
 @dataclass(frozen=True)
 class Documents:
-    """One XML file per record, named after its header."""
+    """One XML file per record, named after its header, in a folder for each shipment."""
 
     header: Header
     body: Column
 
     def deliver(self, shipment: Shipment) -> None:
-        name = self.header.file_name().alias("base_name")
-        taken = None if shipment.earlier is None else shipment.earlier.select(name)
-        named = spread(unique_names(shipment.records.select("*", name), "record_id", taken))
-        write_documents(named, fit_name("file_name"), self.body, f"{shipment.folder}/{DOCUMENTS}")
+        if not shipment.size:
+            return
+        name, start = self.header.file_name().alias("base_name"), column(self.header.start)
+        taken = shipment.earlier()
+        if taken is not None:
+            # A name holds its record's time, so the scan can skip all older history.
+            (earliest,) = shipment.records.agg(F.min(start)).first()
+            taken = taken.where(start >= time_literal(earliest.replace(microsecond=0))).select(name)
+        named = unique_names(shipment.records.select("*", name), "record_id", taken)
+        folder = f"{shipment.folder}/{DOCUMENTS}/{shipment.label}"
+        write_document_folders(named, self.body, folder, shipment.size)
 
 
 @dataclass(frozen=True)
 class Manifests:
-    """How CSV batches are announced. Columns are read from a batch's first record.
+    """How CSV batches are announced.
 
-    A manifest spans its records' `time`, by default the time of the run. Its serial is the
-    batch's stem and its table is named after the operation, unless columns are given.
+    A manifest spans its records' `time`, by default the time of the run. `serial` and
+    `operator` name columns of the batch's first record; without a `serial`, the CSV's name
+    stands in. `table` is an expression of the batch's keys.
     """
 
     station: Station
     time: str = "as_of"
-    serial: ColumnOrName = "batch_stem"
-    part: str = UNKNOWN_PART
+    serial: str | None = None
     operator: str | None = None
+    part: str = UNKNOWN_PART
     table: ColumnOrName = "operation_name"
 
-    def describe(self, records: DataFrame, order: Sequence[str], job_folder: str) -> DataFrame:
-        """One row per `batch_stem` with its summary and `manifest_xml`."""
-        firsts = {
-            "serial_no": self.serial,
-            "operator_code": self.operator or F.lit(NOT_AVAILABLE),
-            "table_item": self.table,
-        }
-        batches = batch_summary(records, ["batch_stem", "operation_name"], self.time, order, firsts)
-        batches = batches.withColumns(
+    def summarize(self, records: DataFrame, split: FileSplit) -> DataFrame:
+        """One row per batch, with its keys, its `file_name` and what its manifest states."""
+        sources = {"serial_no": self.serial, "operator_code": self.operator}
+        firsts = {name: source for name, source in sources.items() if source}
+        operator = "operator_code" if self.operator else F.lit(None)
+        return batch_summary(records, split.keys, self.time, split.order, firsts).withColumns(
             {
-                "operator_code": F.coalesce("operator_code", F.lit(NOT_AVAILABLE)),
-                "table_item": F.concat(F.lit("tbl_"), ascii_upper("table_item")),
+                "serial_no": F.col("serial_no") if self.serial else stem(split.name),
+                "operator_code": F.coalesce(operator, F.lit(NOT_AVAILABLE)),
+                "table_item": F.concat(F.lit("tbl_"), ascii_upper(self.table)),
+                "file_name": column(split.name),
             }
         )
+
+    def body(self, job_folder: str) -> Column:
+        """The manifest of a summarized batch."""
         header = Header(
             self.station, part=F.lit(self.part), lot=F.lit(""), start="first_time", end="last_time"
         )
         folder = f"{job_folder}/{BATCHES}/".removeprefix("file:")
-        csv_path = F.concat(F.lit(folder), csv_name())
-        return batches.withColumn("manifest_xml", manifest_xml(header, F.col("table_item"), csv_path))
+        return manifest_xml(header, F.col("table_item"), F.concat(F.lit(folder), "file_name"))
 
-    def write(self, batches: DataFrame, job_folder: str, dated: ColumnOrName = "first_time") -> None:
-        """Write the manifests of described batches, each named after its batch's stem."""
-        header = Header(self.station, part=F.lit(self.part), serial="batch_stem", start=dated)
-        name = fit_name(header.file_name(MANIFEST_NAME))
-        write_documents(batches, name, "manifest_xml", f"{job_folder}/{MANIFESTS}")
+    def write(self, batches: DataFrame, job_folder: str, date: ColumnOrName = "first_time") -> None:
+        """Write the manifests of summarized batches, each named after its CSV and `date`."""
+        header = Header(self.station, part=F.lit(self.part), serial=stem("file_name"), start=date)
+        name = fit_name(header.file_name(MANIFEST_KEYS))
+        write_documents(batches, name, self.body(job_folder), f"{job_folder}/{MANIFESTS}")
 
 
 def leading_columns(station: Station) -> dict[str, ColumnOrName]:
     """The CSV columns that the loader expects first, for a typical record."""
-    record = ("serial_no", "part_number", "start_time", "operation_name")
-    return dict(zip(LEADING_COLUMNS, (*record, F.lit(station.name), F.lit(station.site))))
-
-
-def csv_name() -> Column:
-    """The file name of the batch that a record belongs to."""
-    return F.concat("batch_stem", F.lit(".csv"))
-
-
-def split_volumes(records: DataFrame, identity: Sequence[str], volume_rows: int) -> DataFrame:
-    """Deal the records of oversized batches onto numbered volumes of about `volume_rows`."""
-    oversized = (
-        records.groupBy("batch_stem")
-        .agg(F.ceil(F.count("*") / volume_rows).alias("_volumes"))
-        .where("_volumes > 1")
-    )
-    volume = F.concat(F.lit("vol"), F.pmod(F.xxhash64(*identity), "_volumes") + 1)
-    return (
-        attach_summary(records, oversized, ["batch_stem"], "left")
-        .withColumn("batch_stem", F.concat_ws("_", "batch_stem", volume))
-        .drop("_volumes")
-    )
+    record = ["serial_no", "part_number", "start_time", "operation_name"]
+    return dict(zip(LEADING_COLUMNS, [*record, F.lit(station.name), F.lit(station.site)]))
 
 
 @dataclass(frozen=True)
@@ -136,31 +141,29 @@ class CsvBatches:
     """
 
     manifests: Manifests
-    columns: Mapping[str, ColumnOrName]
+    layout: CsvLayout
     order: Sequence[str]
-    per: Sequence[ColumnOrName] = ()
-    header: Column | None = None
-    time_style: str = "plain"
-    bom: bool = True
+    per: Sequence[str] = ()
     volume_rows: int = 5_000_000
 
     def deliver(self, shipment: Shipment) -> None:
-        record_count = shipment.records.count()
-        if not record_count:
+        if not shipment.size:
             return
-        stem = batch_name("operation_name", *self.per, F.lit(shipment.label))
-        records = shipment.records.withColumn("batch_stem", stem)
-        if record_count > self.volume_rows:
-            records = split_volumes(records, self.order, self.volume_rows)
-        write_csv_batch(
-            records,
-            f"{shipment.folder}/{BATCHES}",
-            csv_name(),
-            self.columns,
-            self.order,
-            self.header,
-            self.time_style,
-            self.bom,
+        records, keys = shipment.records, ["operation_name", *self.per]
+        name_parts = [*keys, F.lit(shipment.label)]
+        if shipment.size > self.volume_rows:
+            records = self._with_volumes(records, keys)
+            keys, name_parts = [*keys, "volume"], [*name_parts, "volume"]
+        split = FileSplit(keys, batch_name(*name_parts), self.order)
+        write_csv_batch(records, split, self.layout, f"{shipment.folder}/{BATCHES}")
+        self.manifests.write(self.manifests.summarize(records, split), shipment.folder)
+
+    def _with_volumes(self, records: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Deal oversized batches onto a numbered `volume`, which is null for the others."""
+        oversized = (
+            records.groupBy(*keys)
+            .agg(F.ceil(F.count("*") / self.volume_rows).alias("volumes"))
+            .where("volumes > 1")
         )
-        batches = self.manifests.describe(records, self.order, shipment.folder)
-        self.manifests.write(batches, shipment.folder)
+        volume = F.concat(F.lit("vol"), F.pmod(F.xxhash64(*self.order), "volumes") + 1)
+        return attach_summary(records, oversized, keys, "left").withColumn("volume", volume)

@@ -58,6 +58,11 @@ class VersionedTable:
         """The folder that holds one write."""
         return f"{self.location}/version={version.number}"
 
+    def glob(self) -> str:
+        """A path pattern for the folders of the live versions."""
+        numbers = ",".join(str(version.number) for version in self.live_versions())
+        return f"{self.location}/version={{{numbers}}}"
+
     def append(
         self, df: DataFrame, tag: str = "", snapshot: bool = False, partition_by: Sequence[str] = ()
     ) -> Version:
@@ -69,6 +74,10 @@ class VersionedTable:
         self._folder.write(f"_{number:010d}.json", json.dumps(vars(version)).encode())
         return version
 
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Make `df` the table's whole content, and return it as stored."""
+        return self.read([self.append(df, snapshot=True)]).drop("version")
+
     def read(self, versions: Sequence[Version] | None = None) -> DataFrame | None:
         """The rows of some versions, by default the live ones; None if there is none yet.
 
@@ -102,6 +111,10 @@ class KeyedTable:
         self.combine = combine or (lambda rows: keep_best(rows, keys, [F.desc("version")]))
         self.max_changes = max_changes
 
+    def has(self, tag: str) -> bool:
+        """Whether changes with this tag were applied. Untagged changes never count as applied."""
+        return bool(tag) and self.storage.has(tag)
+
     def read(self) -> DataFrame | None:
         """One row per key; None before the first write."""
         live = self.storage.live_versions()
@@ -114,12 +127,12 @@ class KeyedTable:
         """Add changes with one row per key. A `tag` that was applied before is skipped."""
         if len(self.storage.live_versions()) > self.max_changes:
             self.merge(changes, tag)
-        elif not (tag and self.storage.has(tag)):
+        elif not self.has(tag):
             self.storage.append(changes, tag)
 
     def merge(self, changes: DataFrame, tag: str = "") -> None:
         """`upsert` that writes the combined table out whole, so that reads are plain scans."""
-        if tag and self.storage.has(tag):
+        if self.has(tag):
             return
         live = self.storage.live_versions()
         if live:

@@ -1,28 +1,26 @@
-"""The loader's XML result documents, built as nested structs and rendered by `to_xml`.
+"""The loader's XML result documents: a header, test steps of data items, and equipment."""
 
-In the schema a leading underscore marks an attribute. Optional attributes and elements are
-null and are left out; a measured value that is null is written empty.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fabgauge.functions.columns import ColumnOrName, column
-from fabgauge.functions.names import DOCUMENT_NAME, document_name
+from fabgauge.functions.names import DOCUMENT_KEYS, document_name
 from fabgauge.functions.numbers import number_text
 from fabgauge.functions.times import excel_day, format_time
-from fabgauge.operators.reshape import ITEM_TYPE, Item, item_array, logged_item
+from fabgauge.functions.xml import Markup, element, escape, render
+from fabgauge.operators.reshape import Item, logged_item
 from fabgauge.settings import Station
 
 DECLARATION = '<?xml version="1.0" encoding="utf-8"?>\n'
-NAMESPACES = ("http://www.w3.org/2001/XMLSchema-instance", "http://www.w3.org/2001/XMLSchema")
-
-# The characters that XML 1.0 cannot hold, not even escaped.
-FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+NAMESPACES = {
+    "xmlns:xsi": "http://www.w3.org/2001/XMLSchema-instance",
+    "xmlns:xsd": "http://www.w3.org/2001/XMLSchema",
+}
 
+# A parsed document. A leading underscore marks an attribute.
 RESULT_TYPE = """struct<
     _startDateTime: string, _endDateTime: string, _Result: string,
     Header: struct<
@@ -36,7 +34,6 @@ RESULT_TYPE = """struct<
             _CompOperation: string>>>>,
     TestEquipment: struct<Item: array<struct<_DeviceName: string, _DeviceSerialNumber: string>>>
 >"""
-DOCUMENT_TYPE = f"struct<`_xmlns:xsi`: string, `_xmlns:xsd`: string, Result: {RESULT_TYPE}>"
 
 
 @dataclass(frozen=True)
@@ -52,25 +49,28 @@ class Header:
     start: ColumnOrName = "start_time"
     end: ColumnOrName | None = None
 
-    def file_name(self, scheme: str = DOCUMENT_NAME) -> Column:
+    def file_name(self, keys: Sequence[str] = DOCUMENT_KEYS) -> Column:
         """The document's name, before anything is done about collisions."""
-        return document_name(
-            self.station, self.operation, self.part, self.serial, self.start, scheme
-        )
+        return document_name(self.station, self.operation, self.part, self.serial, self.start, keys)
+
+
+@dataclass(frozen=True)
+class Step:
+    """One test step of a document. The name may be a constant or a column."""
 
+    name: str | Column
+    items: Sequence[Item]
 
-def _text(col: ColumnOrName) -> Column:
-    return F.coalesce(F.regexp_replace(col, FORBIDDEN, ""), F.lit(""))
 
+@dataclass(frozen=True)
+class StepForEach:
+    """One test step for each element of an array column."""
 
-def step(name: str | Column, items: Sequence[Item]) -> Column:
-    """One test step of a document, with its data items."""
-    return F.struct(F.lit(name), item_array(items)).cast(
-        f"struct<step_name: string, items: array<{ITEM_TYPE}>>"
-    )
+    array: ColumnOrName
+    step: Callable[[Column], Step]
 
 
-def sorting_step(position: ColumnOrName | None, *extra: Item) -> Column:
+def sorting_step(position: ColumnOrName | None, *extra: Item) -> Step:
     """The closing step, by which the loader orders a chart's points and finds their lot.
 
     `extra` items take the place of the two lot numbers.
@@ -79,61 +79,73 @@ def sorting_step(position: ColumnOrName | None, *extra: Item) -> Column:
     if position is not None:
         items.append(Item("SORTNUMBER", position))
     lot = (logged_item("LotNumber_5", "serial_no"), logged_item("LotNumber_9", "lot9"))
-    return step("SORTED_DATA", [*items, *(extra or lot)])
+    return Step("SORTED_DATA", [*items, *(extra or lot)])
+
+
+def _label(name: str | Column) -> str | Column:
+    return name if isinstance(name, str) else escape(name)
+
+
+def _data_element(item: Item) -> Markup:
+    attributes = {
+        "DataType": item.data_type,
+        "Name": _label(item.name),
+        "Units": item.units,
+        "Value": number_text(item.value) if item.is_numeric else escape(item.value),
+        "CompOperation": item.comparison,
+    }
+    return element(3, "Data", attributes)
 
 
-def _data_element(item: Column) -> Column:
-    number = F.regexp_replace(number_text(item["num_value"]), r"\.0\z", "")
-    value = F.coalesce(number, _text(item["text_value"]))
-    name = _text(item["item_name"])
-    return F.struct(item["data_type"], name, item["units"], value, item["comparison"])
+def _step_element(step: Step | StepForEach, shared: Mapping[str, str | Column | None]) -> Markup:
+    if isinstance(step, StepForEach):
+        each = F.transform(step.array, lambda one: render(_step_element(step.step(one), shared)))
+        return [F.array_join(each, "")]
+    attributes = {"Name": _label(step.name), **shared}
+    return element(2, "TestStep", attributes, *map(_data_element, step.items))
 
 
 def result_xml(
     header: Header,
-    steps: Column,
-    outcome: Column | str = "Passed",
+    steps: Sequence[Step | StepForEach],
+    outcome: str | Column = "Passed",
     description: str | None = None,
     equipment: Mapping[str, ColumnOrName] | None = None,
 ) -> Column:
-    """One escaped result document per record. `steps` is an array of `step` values."""
-    null, status = F.lit(None), F.lit(outcome)
-    start = format_time(header.start, "xml")
-    end = null if header.end is None else format_time(header.end, "xml")
-    devices = [F.struct(F.lit(name), _text(col)) for name, col in (equipment or {}).items()]
-
-    def step_element(entry: Column) -> Column:
-        data = F.transform(entry["items"], _data_element)
-        return F.struct(_text(entry["step_name"]), start, end, status, data)
-
-    result = F.struct(
-        start,
-        end,
-        status,
-        F.struct(
-            _text(header.serial),
-            _text(header.part),
-            _text(header.operation),
-            F.lit(header.station.name),
-            _text(header.operator),
-            start,
-            F.lit(header.station.site),
-            _text(header.lot),
-        ),
-        null if description is None else F.struct(F.struct(F.lit(description))),
-        F.transform(steps, step_element),
-        F.struct(F.array(*devices)) if devices else null,
-    )
-    document = F.struct(*map(F.lit, NAMESPACES), result).cast(DOCUMENT_TYPE)
-    # Names are fixed by the schema; validating them would refuse the namespace declarations.
-    rendered = F.to_xml(document, {"rowTag": "Results", "validateName": "false"})
-    return F.concat(F.lit(DECLARATION), rendered, F.lit("\n"))
+    """One escaped result document per record. A value that is null is written empty."""
+    start, status = format_time(header.start, "xml"), _label(outcome)
+    span = {
+        "startDateTime": start,
+        "endDateTime": None if header.end is None else format_time(header.end, "xml"),
+    }
+    subject = {
+        "SerialNumber": escape(header.serial),
+        "PartNumber": escape(header.part),
+        "Operation": escape(header.operation),
+        "TestStation": header.station.name,
+        "Operator": escape(header.operator),
+        "StartTime": start,
+        "Site": header.station.site,
+        "LotNumber": escape(header.lot),
+    }
+    parts = [element(2, "Header", subject)]
+    if description is not None:
+        parts.append(element(2, "HeaderMisc", {}, element(3, "Item", {"Description": description})))
+    parts += [_step_element(step, {**span, "Status": status}) for step in steps]
+    if equipment:
+        devices = [
+            element(3, "Item", {"DeviceName": name, "DeviceSerialNumber": escape(serial)})
+            for name, serial in equipment.items()
+        ]
+        parts.append(element(2, "TestEquipment", {}, *devices))
+    result = element(1, "Result", {**span, "Result": status}, *parts)
+    return render([DECLARATION, *element(0, "Results", NAMESPACES, result)])
 
 
 def manifest_xml(header: Header, table_item: Column, csv_path: Column) -> Column:
     """A result document whose only item tells the loader where a CSV batch lies."""
-    pointer = step(column(header.operation), [logged_item(table_item, csv_path, "Table")])
-    return result_xml(header, F.array(pointer))
+    pointer = logged_item(table_item, csv_path, "Table")
+    return result_xml(header, [Step(column(header.operation), [pointer])])
 
 
 def read_result_xml(col: ColumnOrName) -> Column:

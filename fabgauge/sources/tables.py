@@ -1,13 +1,11 @@
 """The landed input tables: one Parquet table per name in a data folder."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
-from fabgauge.filesystem import file_size
-
 CHANNELS = range(1, 7)
-SCAN_SPLIT_BYTES = 128 * 2**20
+
+# Below this much per core, a table has too few splits or row groups to keep all cores busy.
+MIN_CORE_BYTES = 16 * 2**20
 
 SCHEMAS = {
     "share_files": (
@@ -66,16 +64,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def input_bytes(scan: DataFrame) -> int:
-    """The size of the files that a plan reads. Meant for plans that read few."""
-    return sum(file_size(unquote(location)) for location in scan.inputFiles())
+    """The size of the files behind a plan that reads one table, as Spark has listed them."""
+    return scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly work on each row.
+    """Give every core a share of a small scan or a stream before costly work on each row.
 
-    A scan that is large enough to fill the cluster by itself is not shuffled.
+    Rows are dealt by their first column, the table's key. A scan that is large enough to fill
+    the cluster by itself is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or not 0 < len(scan.inputFiles()) < cores:
+    if not scan.isStreaming and input_bytes(scan) >= cores * MIN_CORE_BYTES:
         return scan
-    return scan.repartition(cores) if input_bytes(scan) < cores * SCAN_SPLIT_BYTES else scan
+    return scan.repartition(cores, scan.columns[0])

@@ -21,10 +21,15 @@ from fabgauge.session import job_folder, materialize
 from fabgauge.settings import AS_OF
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
-from fabgauge.sources.tables import read_table
+from fabgauge.sources.tables import read_table, spread
 from fabgauge.streaming.runner import CATCH_UP, replay_table, start_stream, start_upserts
 
-ARRIVAL_ORDER = ("mtime", "drop_id")
+
+def _replay_drops(spark: SparkSession, data_dir: str, folder: str, batches: int) -> DataFrame:
+    def when_saved(drops: DataFrame) -> DataFrame:
+        return drops.withColumn("arrival", F.col("mtime"))
+
+    return replay_table(spark, data_dir, "file_drops", when_saved, folder, batches)
 
 
 def file_outcomes(workbooks: DataFrame, rows: DataFrame, published: DataFrame) -> DataFrame:
@@ -64,7 +69,8 @@ def start_workbook_ingest(
         outbox.deliver()
         outcomes.append(file_outcomes(workbooks, rows, outbox.published(tag)), tag)
 
-    return start_stream(find_files(drops, FACET_WORKBOOKS), outbox.folder, ingest, trigger=trigger)
+    arriving = spread(find_files(drops, FACET_WORKBOOKS))
+    return start_stream(arriving, outbox.folder, ingest, trigger=trigger)
 
 
 def stream_workbook_ingest(
@@ -76,7 +82,7 @@ def stream_workbook_ingest(
 ) -> DataFrame:
     """Stream all stored drops through `start_workbook_ingest`; return each file's outcome."""
     folder = job_folder(spark, out_dir, "workbook_stream")
-    drops = replay_table(spark, data_dir, "file_drops", ARRIVAL_ORDER, folder, batches)
+    drops = _replay_drops(spark, data_dir, folder, batches)
     outbox = Outbox(spark, folder, facet_batches(STATION))
     outcomes = VersionedTable(spark, f"{folder}/file_outcomes")
     lots = read_table(spark, data_dir, "lots")
@@ -103,7 +109,7 @@ def stream_scribe_checks(
 ) -> DataFrame:
     """Stream all stored drops through `start_scribe_checks`; return the totals."""
     folder = job_folder(spark, out_dir, "scribe_stream")
-    drops = replay_table(spark, data_dir, "file_drops", ARRIVAL_ORDER, folder, batches)
+    drops = _replay_drops(spark, data_dir, folder, batches)
     table = KeyedTable(spark, f"{folder}/totals", ["folder", "check_day"])
     start_scribe_checks(drops, table).awaitTermination()
     return table.read()

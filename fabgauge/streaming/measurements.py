@@ -12,28 +12,29 @@ from fabgauge.operators.enrich import LotPolicy, check_lots
 from fabgauge.operators.records import is_accepted
 from fabgauge.plans.logs.publish import STATION
 from fabgauge.plans.logs.rows import ROW_KEY, check_measurements, with_typed
-from fabgauge.session import job_folder
+from fabgauge.session import job_folder, run
 from fabgauge.settings import AS_OF, Station
+from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests, leading_columns
 from fabgauge.sinks.tables import KeyedTable
 from fabgauge.sources.tables import read_table
-from fabgauge.streaming.runner import (
-    CATCH_UP,
-    replay_table,
-    skip_batch,
-    start_stream,
-    start_upserts,
-)
+from fabgauge.streaming.runner import CATCH_UP, replay_table, start_stream, start_upserts
 
 IDENTITY = (*ROW_KEY, "operation_name", "serial_no", "start_time", "result_value")
-ARRIVAL_ORDER = ("saved_at", *ROW_KEY)
+
+
+def _replay_reads(spark: SparkSession, data_dir: str, folder: str, batches: int) -> DataFrame:
+    def when_saved(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("arrival", F.col("saved_at"))
+
+    return replay_table(spark, data_dir, "measurement_rows", when_saved, folder, batches)
 
 
 def measurement_outbox(spark: SparkSession, folder: str, station: Station = STATION) -> Outbox:
     """Where the stream publishes: a CSV and a manifest per micro-batch and operation."""
-    columns = leading_columns(station) | {"LotNumber_9": "lot9", "Result": "result_value"}
-    return Outbox(spark, folder, CsvBatches(Manifests(station, "start_time"), columns, IDENTITY))
+    layout = CsvLayout(leading_columns(station) | {"LotNumber_9": "lot9", "Result": "result_value"})
+    return Outbox(spark, folder, CsvBatches(Manifests(station, "start_time"), layout, IDENTITY))
 
 
 def start_measurement_publish(
@@ -46,19 +47,21 @@ def start_measurement_publish(
     """Publish each valid measurement once and quarantine the rest, as the reads arrive.
 
     Values are compared after parsing, so a row that is only spelt differently is a repeat
-    and a corrected row is not. A row whose lot turns up later is published on its next read.
+    and a corrected row is not. Only rows that are seen for the first time look up their lot.
     """
-    checked = check_lots(check_measurements(reads), lots, LotPolicy.REAL_PART)
     raw_text = F.when(~is_accepted(), F.to_json(F.struct("start_text", "result_text")))
-    first_seen = checked.select(
-        *IDENTITY, "part_number", "lot9", "reasons", raw_text.alias("raw_text")
-    ).dropDuplicates([*IDENTITY, "raw_text"])
+    first_seen = (
+        check_measurements(reads)
+        .select(*IDENTITY, "reasons", raw_text.alias("raw_text"))
+        .dropDuplicates([*IDENTITY, "raw_text"])
+    )
 
     def publish(batch: DataFrame, tag: str) -> None:
         if outbox.ledger.has(tag):
-            skip_batch(batch)
+            # The rows are staged, but the stream's state is committed only by computing them.
+            run(batch)
         else:
-            outbox.stage(batch, as_of, tag)
+            outbox.stage(check_lots(batch, lots, LotPolicy.REAL_PART), as_of, tag)
         outbox.deliver()
 
     return start_stream(first_seen, outbox.folder, publish, trigger=trigger)
@@ -73,7 +76,7 @@ def stream_measurement_publish(
 ) -> DataFrame:
     """Stream all stored reads through `start_measurement_publish`; return what it published."""
     folder = job_folder(spark, out_dir, "measurement_stream")
-    reads = replay_table(spark, data_dir, "measurement_rows", ARRIVAL_ORDER, folder, batches)
+    reads = _replay_reads(spark, data_dir, folder, batches)
     outbox, lots = measurement_outbox(spark, folder), read_table(spark, data_dir, "lots")
     start_measurement_publish(reads, lots, outbox, as_of).awaitTermination()
     return outbox.published().select(*IDENTITY, "part_number", "lot9")
@@ -107,7 +110,7 @@ def stream_log_progress(
 ) -> DataFrame:
     """Stream all stored reads through `start_log_progress`; return the progress table."""
     folder = job_folder(spark, out_dir, "log_progress")
-    reads = replay_table(spark, data_dir, "measurement_rows", ARRIVAL_ORDER, folder, batches)
+    reads = _replay_reads(spark, data_dir, folder, batches)
     table = KeyedTable(spark, f"{folder}/progress", ["file_id"])
     start_log_progress(reads, table).awaitTermination()
     return table.read()

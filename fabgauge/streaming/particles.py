@@ -48,11 +48,19 @@ def stream_particle_peak(
 ) -> DataFrame:
     """Stream all stored readings through `start_particle_peak`; return the peak table."""
     folder = job_folder(spark, out_dir, "particle_stream")
-    readings = replay_table(spark, data_dir, "particle_readings", LINEAGE, folder, batches)
     files = read_table(spark, data_dir, "share_files")
+
+    def when_saved(readings: DataFrame) -> DataFrame:
+        return readings.join(files.selectExpr("file_id", "mtime AS arrival"), "file_id", "left")
+
+    readings = replay_table(spark, data_dir, "particle_readings", when_saved, folder, batches)
     start_particle_peak(readings, files, folder).awaitTermination()
     peaks = peak_table(spark, folder).read()
     return peaks.selectExpr(
-        *("pt_name", "bucket_start AS window_start", "on_time_count AS reading_count"),
-        *("peak_count", "peak_time", *LINEAGE),
+        "pt_name",
+        "bucket_start AS window_start",
+        "on_time_count AS reading_count",
+        "peak_count",
+        "peak_time",
+        *LINEAGE,
     )

@@ -1,43 +1,31 @@
 """Starting streams that are safe to restart, and feeding them a stored table's history."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from math import ceil
+from collections.abc import Callable, Mapping
+from itertools import pairwise
+from math import ceil, inf
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fabgauge.functions.times import epoch_seconds
+from fabgauge.session import no_rows, run, temporary_settings
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
-from fabgauge.sources.tables import SCAN_SPLIT_BYTES, SCHEMAS, input_bytes, read_table, table_path
+from fabgauge.sources.tables import SCHEMAS, read_table, table_path
 
 CATCH_UP = {"availableNow": True}
-MIN_FILE_BYTES = 2**19
 
-# No stream here may lose a late record, so state is never expired and has to live on disk.
+# A stream that may not lose a late record never expires its state, which has to live on disk.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def start_stream(
     rows: DataFrame,
     folder: str,
@@ -47,35 +35,38 @@ def start_stream(
 ) -> StreamingQuery:
     """Pass each micro-batch to `handle`, with a tag that is the same if the batch is replayed.
 
-    Progress is stored in `folder`. State is kept in one store per core, because each store
-    has a fixed cost per batch and adaptive execution cannot merge them.
+    Progress is stored in `folder`. State is kept in `spark.default.parallelism` stores, because
+    each store has a fixed cost per batch and adaptive execution cannot merge them.
     """
     spark = rows.sparkSession
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    # A stateful stream's own session runs without adaptive execution. The union moves a batch
+    # into the caller's session, where its joins can split a hot key.
+    outside = no_rows(spark, rows.schema)
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        handle(outside.union(batch), f"batch{number:06d}")
+
     writer = (
-        rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch{number:06d}"))
+        rows.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/_progress")
         .trigger(**trigger)
     )
+    stores = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
     # A query copies the session's settings when it starts.
-    with _settings(spark, STATE_SETTINGS | partitions):
+    with temporary_settings(spark, STATE_SETTINGS | stores):
         return writer.start()
 
 
-def skip_batch(batch: DataFrame) -> None:
-    """Run through a replayed batch without writing it, so that its state is still committed."""
-    batch.write.format("noop").mode("append").save()
-
-
 def start_upserts(
     totals: DataFrame, table: KeyedTable, trigger: Mapping[str, object] = CATCH_UP
 ) -> StreamingQuery:
     """Upsert the rows of a streaming aggregate that each micro-batch changes into `table`."""
 
     def upsert(changed: DataFrame, tag: str) -> None:
-        if table.storage.has(tag):
-            skip_batch(changed)
+        if table.has(tag):
+            # The rows are stored, but the stream's state is committed only by computing them.
+            run(changed)
         else:
             table.upsert(changed, tag)
 
@@ -88,21 +79,35 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.parquet(folder)
 
 
+def _write_periods(timed: DataFrame, periods: VersionedTable, count: int) -> None:
+    """Write the rows as `count` versions of similar size, in the order of their `arrival`."""
+    rows = timed.withColumn("arrival", F.coalesce(epoch_seconds("arrival"), F.lit(0)))
+    cuts = rows.approxQuantile("arrival", [n / count for n in range(1, count)], 0.01)
+    bounds = [-inf, *(cuts or [0] * (count - 1)), inf]
+    for number, (start, end) in enumerate(pairwise(bounds)):
+        period = rows.where((F.col("arrival") > start) & (F.col("arrival") <= end))
+        periods.append(period.drop("arrival"), snapshot=number == 0)
+
+
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, order: Sequence[str], folder: str, batches: int
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    with_arrival: Callable[[DataFrame], DataFrame],
+    folder: str,
+    batches: int,
 ) -> DataFrame:
     """A stored table as a stream of about `batches` micro-batches.
 
-    A table of many files is streamed where it lies. One of fewer files than `batches` is
-    first cut along `order` into files in the job's `folder`, once.
+    A table of many files is streamed where it lies, in the order in which they landed. One of
+    fewer files than `batches` is first cut into files in the job's `folder`, once, along the
+    `arrival` time that `with_arrival` adds.
     """
     history, source = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(history.inputFiles()) < batches:
-        arrivals = VersionedTable(spark, f"{folder}/arrivals")
-        if not arrivals.versions():
-            size = input_bytes(history) / batches
-            busy_cores = min(spark.sparkContext.defaultParallelism, ceil(size / MIN_FILE_BYTES))
-            files = batches * max(1, busy_cores, ceil(size / SCAN_SPLIT_BYTES))
-            arrivals.append(history.repartitionByRange(files, *order))
-        history, source = arrivals.read(), arrivals.path(arrivals.versions()[-1])
-    return read_arrivals(spark, source, table, max(1, len(history.inputFiles()) // batches))
+    files = len(history.inputFiles())
+    if files < batches:
+        periods = VersionedTable(spark, f"{folder}/arrivals")
+        if len(periods.live_versions()) < batches:
+            _write_periods(with_arrival(history), periods, batches)
+        source, files = periods.glob(), len(periods.read().inputFiles())
+    return read_arrivals(spark, source, table, ceil(files / batches))

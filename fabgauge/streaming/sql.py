@@ -12,7 +12,8 @@ WHERE start_time IS NOT NULL AND result_value IS NOT NULL AND {REAL_PART}
 
 LOG_PROGRESS_SQL = f"""
 SELECT file_id, count(*) AS rows_seen,
-    count(*) FILTER (start_time IS NULL OR result_value IS NULL OR {blank("serial_no")}) AS bad_rows,
+    count(*) FILTER (start_time IS NULL OR result_value IS NULL OR {blank("serial_no")})
+        AS bad_rows,
     max(saved_at) AS last_saved_at, max(row_no) + 1 AS next_row,
     max(start_time) FILTER (start_time <= saved_at) AS time_cursor
 FROM (SELECT *, {TYPED} FROM measurement_rows) GROUP BY file_id

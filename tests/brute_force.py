@@ -58,7 +58,8 @@ def grouped(rows: Iterable, key: Callable) -> dict[object, list]:
 
 
 def drops(data_dir: str, glob: str) -> list[dict]:
-    return [row for row in table_rows(data_dir, "file_drops") if fnmatchcase(row["file_name"], glob)]
+    rows = table_rows(data_dir, "file_drops")
+    return [row for row in rows if fnmatchcase(row["file_name"], glob)]
 
 
 def real_lots(data_dir: str) -> dict[str, dict]:

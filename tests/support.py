@@ -40,8 +40,8 @@ def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[tuple | d
 
 def sheet(file_id: int, name: str, texts: dict[str, object], sheet_idx: int = 1) -> list[tuple]:
     """Rows of `sheet_cells` from texts by cell address."""
-    places = ((CellRange.parse(address), text) for address, text in texts.items())
-    return [(file_id, name, sheet_idx, at.first_row, at.first_col, "text", str(t)) for at, t in places]
+    places = ((CellRange.parse(address), str(text)) for address, text in texts.items())
+    return [(file_id, name, sheet_idx, at.first_row, at.first_col, "text", t) for at, t in places]
 
 
 @contextmanager

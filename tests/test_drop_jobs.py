@@ -7,7 +7,7 @@ from statistics import mean
 import pytest
 
 from fabgauge.plans.drops import facet, scribe
-from fabgauge.settings import AS_OF
+from fabgauge.settings import AS_OF, WEEK_BEFORE
 from fabgauge.streaming.drops import stream_scribe_checks, stream_workbook_ingest
 from tests import brute_force as slow
 from tests.brute_force import grouped, number
@@ -36,7 +36,9 @@ def machine(text):
 
 
 def test_scribe_csv_scan(spark, data_dir, checks):
-    expected = [(c["drop_id"], c["row_no"], c["mtime"], c["encoding"], *c["fields"]) for c in checks]
+    expected = [
+        (c["drop_id"], c["row_no"], c["mtime"], c["encoding"], *c["fields"]) for c in checks
+    ]
     assert {check["encoding"] for check in checks} == {"utf-8", "latin-1"}
     assert_same_rows(scribe.scribe_csv_scan(spark, data_dir), expected)
 
@@ -45,8 +47,17 @@ def test_scribe_documents_job(spark, data_dir, checks):
     lots = {lot["serial_no"]: list(lot.values()) for lot in table_rows(data_dir, "lots")}
     expected = [
         (
-            *(c["drop_id"], c["row_no"], *lot, c["at"], c["operator"], c["scriber"], c["cleaving"]),
-            *(c["maker"], c["needle"], *numbers(c, MEASURES), slow.day_number(c["at"])),
+            c["drop_id"],
+            c["row_no"],
+            *lot,
+            c["at"],
+            c["operator"],
+            c["scriber"],
+            c["cleaving"],
+            c["maker"],
+            c["needle"],
+            *numbers(c, MEASURES),
+            slow.day_number(c["at"]),
         )
         for c in checks
         if "$" not in c["file_name"] and c["at"] and c["at"] >= AS_OF - timedelta(days=15)
@@ -58,9 +69,16 @@ def test_scribe_documents_job(spark, data_dir, checks):
 def test_scribe_table_job(spark, data_dir, checks):
     expected = [
         (
-            *(c["drop_id"], c["row_no"], f"BE_Scriber_Cleaving_{c['mtime']:%Y%m%d%H%M%S}.csv"),
-            *(c["at"], c["operator"], machine(c["scriber"]), machine(c["cleaving"]), c["lot"]),
-            *(c["maker"], *numbers(c, ("needle", *MEASURES))),
+            c["drop_id"],
+            c["row_no"],
+            f"BE_Scriber_Cleaving_{c['mtime']:%Y%m%d%H%M%S}.csv",
+            c["at"],
+            c["operator"],
+            machine(c["scriber"]),
+            machine(c["cleaving"]),
+            c["lot"],
+            c["maker"],
+            *numbers(c, ("needle", *MEASURES)),
         )
         for c in checks
         if all(c["fields"]) and c["at"] and c["at"] >= datetime(2025, 2, 28, 12)
@@ -72,7 +90,10 @@ def test_needle_usage(spark, data_dir, checks):
     usable = distinct_with(checks, "needle", "force", "unseparate", "peeling")
     expected = [
         (
-            *(*needle, len(uses), min(c["at"] for c in uses), max(c["at"] for c in uses)),
+            *needle,
+            len(uses),
+            min(c["at"] for c in uses),
+            max(c["at"] for c in uses),
             mean(number(c["force"]) for c in uses),
             sum(number(c["unseparate"]) + number(c["peeling"]) for c in uses),
             len({machine(c["scriber"]) for c in uses} - {None}),
@@ -98,7 +119,7 @@ def test_scribe_defect_model_ranks_held_out_checks(spark, data_dir, checks):
     expected = [
         (c["drop_id"], c["row_no"], c["at"], number(c["unseparate"]) > 0)
         for c in checks
-        if c["at"] and c["at"] >= scribe.WEEK_BEFORE and None not in numbers(c, MEASURES[:3])
+        if c["at"] and c["at"] >= WEEK_BEFORE and None not in numbers(c, MEASURES[:3])
     ]
     assert_same_rows((row[:4] for row in scored), expected)
     outcomes, probabilities = zip(*(row[3:] for row in scored))

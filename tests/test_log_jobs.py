@@ -11,6 +11,7 @@ import pytest
 
 from fabgauge.plans.logs import process_control, publish, verdicts
 from fabgauge.plans.particles.reports import approx_particle_percentiles
+from fabgauge.settings import WEEK_BEFORE
 from tests import brute_force as slow
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, files_in, table_rows
@@ -64,9 +65,13 @@ def test_result_documents_read_back_equal(spark, data_dir, records):
     texts = ("serial_no", "part_number", "lot9", "operation_name", "operator_code")
     expected = [
         (
-            *(row["file_id"], row["row_no"], *(xml_text(row[name]) for name in texts), row["start"]),
+            row["file_id"],
+            row["row_no"],
+            *(xml_text(row[name]) for name in texts),
+            row["start"],
             "Passed" if row["verdict"] == "合格" else "Fail",
-            *(row["result"], slow.day_number(row["start"])),
+            row["result"],
+            slow.day_number(row["start"]),
         )
         for row in records
     ]
@@ -75,7 +80,8 @@ def test_result_documents_read_back_equal(spark, data_dir, records):
         (result,) = ElementTree.fromstring(document.document_xml)
         assert result.find("Header").get("Operator") == document.operator_code
         steps = [(step.get("Name"), step.get("Status")) for step in result.findall("TestStep")]
-        assert steps == [(name, document.outcome) for name in (document.operation_name, "SORTED_DATA")]
+        names = (document.operation_name, "SORTED_DATA")
+        assert steps == [(name, document.outcome) for name in names]
         values = {item.get("Name"): item.get("Value") for item in result.iter("Data")}
         assert float(values.pop("Result")) == document.result_value
         assert values == {
@@ -120,7 +126,8 @@ def test_trimmed_control_limits(spark, data_dir, with_lots):
 
 
 def test_distinct_serial_estimates_are_close(spark, data_dir):
-    rows = [r | {"at": slow.time(r["start_text"])} for r in table_rows(data_dir, "measurement_rows")]
+    saves = table_rows(data_dir, "measurement_rows")
+    rows = [row | {"at": slow.time(row["start_text"])} for row in saves]
     usable = (row for row in rows if row["at"] and row["serial_no"] is not None)
     days = grouped(usable, lambda row: (row["operation_name"], row["at"].date()))
     estimates = process_control.approx_distinct_serials(spark, data_dir).collect()
@@ -156,7 +163,7 @@ def test_verdict_model_ranks_held_out_results(spark, data_dir, current):
     expected = [
         (r["file_id"], r["row_no"], r["operation_name"], r["result"], failed.get(r["verdict"]))
         for r in current
-        if r["start"] and r["start"] >= verdicts.WEEK_BEFORE and r["result"] is not None
+        if r["start"] and r["start"] >= WEEK_BEFORE and r["result"] is not None
     ]
     assert_same_rows((row[:-1] for row in scored), expected)
     inspected = [row[-2:] for row in scored if row.actual_fail is not None]

@@ -98,7 +98,9 @@ def test_news_digest_job(spark, data_dir, pages, tmp_path):
 
     expected = [
         (
-            *(response["response_id"], response["query_text"], len(results)),
+            response["response_id"],
+            response["query_text"],
+            len(results),
             sum(result["url"] not in pages for result in results),
             "\n\n".join(map(block, results)),
         )
