@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from fabgauge import plans, streaming
 from fabgauge.plans.daily import DAILY_JOBS, FAILED, run_jobs
-from fabgauge.plans.landing import land_share
+from fabgauge.plans.landing import land_lots, land_settings, land_share
 from fabgauge.session import build_session
+from fabgauge.sources.lots import LotDatabase
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -21,17 +23,24 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                leading = list(inspect.signature(member).parameters)[:2]
-                is_own = member.__module__ == module.name and not name.startswith("_")
-                if is_own and leading == ["spark", "data_dir"] and _needs_no_more(member):
-                    jobs[name] = member
+            jobs.update(inspect.getmembers(import_module(module.name), _is_job))
     return dict(sorted(jobs.items()))
 
 
-def _needs_no_more(job: Callable) -> bool:
-    further = list(inspect.signature(job).parameters.values())[2:]
-    return all(parameter.default is not parameter.empty for parameter in further)
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+
+
+def _setting(text: str) -> tuple[str, object]:
+    """Read `name=value`; a value that is not JSON is taken as text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _list(options: argparse.Namespace) -> int:
@@ -41,7 +50,12 @@ def _list(options: argparse.Namespace) -> int:
 
 
 def _land(options: argparse.Namespace) -> int:
-    land_share(build_session(options.master), options.share, options.data)
+    spark, lots = build_session(options.master), options.lots
+    if lots.startswith("jdbc:"):
+        lots = LotDatabase(lots, options.lot_table)
+    land_settings(spark, options.settings, options.data)
+    land_lots(spark, lots, options.data)
+    land_share(spark, options.share, options.data, options.previous)
     return 0
 
 
@@ -54,10 +68,10 @@ def _daily(options: argparse.Namespace) -> int:
 
 def _run(options: argparse.Namespace) -> int:
     job = available_jobs()[options.job]
-    given = {"out_dir": options.out, "as_of": options.as_of}
+    accepted = inspect.signature(job).parameters.keys()
+    given = {"out_dir": options.out, "as_of": options.as_of, **dict(options.set)}
     arguments = {name: value for name, value in given.items() if value is not None}
-    unknown = arguments.keys() - inspect.signature(job).parameters.keys()
-    if unknown:
+    if unknown := arguments.keys() - accepted:
         raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unknown))}")
     result = job(build_session(options.master), options.data, **arguments)
     if options.save:
@@ -79,10 +93,14 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--master", help="Spark master, unless spark-submit sets it")
         return options
 
-    moment = {"type": datetime.fromisoformat, "help": "the plant's time, as 2025-03-31T12:00"}
-    land = command("land", _land, "turn a folder tree of files into input tables")
+    land = command("land", _land, "turn a folder tree of files into a new folder of input tables")
     land.add_argument("--share", required=True, help="root folder of the files")
+    land.add_argument("--settings", required=True, help="folder of the JSON settings")
+    land.add_argument("--lots", required=True, help="Parquet path or JDBC URL of the lots")
+    land.add_argument("--lot-table", default="lots", help="table or subquery in the database")
+    land.add_argument("--previous", help="earlier data folder whose unchanged cells are reused")
 
+    moment = {"type": datetime.fromisoformat, "help": "the plant's time, as 2025-03-31T12:00"}
     daily = command("daily", _daily, "run the publishing jobs, resuming an unfinished run")
     daily.add_argument("--out", required=True, help="folder for published files and state")
     daily.add_argument("--as-of", required=True, **moment)
@@ -93,11 +111,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="folder for published files and state")
     run.add_argument("--as-of", **moment)
     run.add_argument("--save", help="new folder for the returned rows, instead of showing some")
+    run.add_argument(
+        "--set",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a further argument of the job, such as days=10",
+    )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("fabgauge").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
     return options.handler(options)

@@ -26,8 +26,8 @@ from fabgauge.sinks.cursors import RowCursors
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests, leading_columns
 from fabgauge.sinks.tables import VersionedTable
-from fabgauge.sources.files import read_drops
-from fabgauge.sources.tables import read_table, read_tables, spread
+from fabgauge.sources.files import delivered_files
+from fabgauge.sources.tables import read_tables, spread
 from fabgauge.sources.workbooks import scan_workbooks
 
 OPERATION = "Facet_Thk"
@@ -104,13 +104,13 @@ def facet_thickness_job(
 
 
 def workbook_cell_scan(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, from_files: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, share: str | None = None
 ) -> DataFrame:
     """Decode all delivered workbooks into a stored table of typed cells.
 
-    With `from_files`, `data_dir` is a folder of workbooks rather than of tables.
+    With `share`, the workbooks are those below that folder rather than those in `file_drops`.
     """
-    drops = read_drops(spark, data_dir) if from_files else read_table(spark, data_dir, "file_drops")
+    drops = delivered_files(spark, data_dir, share, "*.xls[xm]")
     kind = F.col("cell_kind")
     cells = scan_workbooks(spread(search_catalog(drops, ALL_WORKBOOKS))).select(
         F.col("file_id").alias("drop_id"),

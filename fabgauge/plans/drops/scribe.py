@@ -29,7 +29,7 @@ from fabgauge.sinks.cursors import TimeCursors
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Documents, Manifests
 from fabgauge.sinks.xml import Header, Step, result_xml, sorting_step
-from fabgauge.sources.files import read_drops
+from fabgauge.sources.files import delivered_files
 from fabgauge.sources.tables import read_table, read_tables, spread
 from fabgauge.sources.text import scan_csv
 
@@ -91,12 +91,12 @@ def distinct_checks(checks: DataFrame) -> DataFrame:
     return timed.select("folder", "check_time", *CHECK_FIELDS).distinct()
 
 
-def scribe_csv_scan(spark: SparkSession, data_dir: str, from_files: bool = False) -> DataFrame:
+def scribe_csv_scan(spark: SparkSession, data_dir: str, share: str | None = None) -> DataFrame:
     """Every record of every check file, as text, with its position, file time and encoding.
 
-    With `from_files`, `data_dir` is a folder of CSV files rather than of tables.
+    With `share`, the files are those below that folder rather than those in `file_drops`.
     """
-    drops = read_drops(spark, data_dir) if from_files else read_table(spark, data_dir, "file_drops")
+    drops = delivered_files(spark, data_dir, share, CHECK_FILES.glob)
     records = scan_csv(spread(find_files(drops, CHECK_FILES)), CHECK_FIELDS)
     return records.select("drop_id", "row_no", "mtime", "file_encoding", *CHECK_FIELDS)
 

@@ -1,43 +1,98 @@
-"""From a file share to the input tables, so that each workbook is decoded only once."""
+"""From a file share, the lot database and the settings files to the input tables.
+
+Each landing goes into a new data folder, so jobs that are reading an earlier one are not
+disturbed.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fabgauge.filesystem import Folder
+from fabgauge.functions.times import time_literal
 from fabgauge.operators.catalog import LOCK_FILES, FileSearch, find_files, in_files, search_catalog
 from fabgauge.operators.sheets import read_by_header
 from fabgauge.plans.drops.facet import FACET_WORKBOOKS
 from fabgauge.plans.drops.scribe import CHECK_FILES
-from fabgauge.plans.particles.exports import data_sheets
+from fabgauge.plans.particles.exports import DATA_COLUMNS, data_sheets
 from fabgauge.plans.particles.readings import COUNTER_FILES, COUNTER_HEADERS
 from fabgauge.plans.web.bibliography import CITATION_LISTS
+from fabgauge.session import no_rows, qualified_path
 from fabgauge.sources.files import list_files, read_drops
-from fabgauge.sources.tables import read_table, spread, table_path
+from fabgauge.sources.lots import LotDatabase, scan_lots
+from fabgauge.sources.tables import SCHEMAS, read_table, read_tables, spread, table_path
 from fabgauge.sources.workbooks import scan_workbooks
 
 WORKBOOKS = [FileSearch(f"*.{suffix}", skip=[LOCK_FILES]) for suffix in ("xls", "xlsx", "xlsm")]
 DROPS = [FACET_WORKBOOKS, CHECK_FILES, CITATION_LISTS]
+SETTINGS_TABLES = ("job_specs", "match_rules", "job_cursors")
+FILE_VERSION = ["file_id", "mtime", "size_bytes"]
+
 
+def _land(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    rows.write.parquet(table_path(data_dir, name))
+    return read_table(rows.sparkSession, data_dir, name)
 
-def _read_matching(spark: SparkSession, share: str, searches: list[FileSearch]) -> DataFrame:
+
+def _read_matching(spark: SparkSession, share: str, searches: Sequence[FileSearch]) -> DataFrame:
     # The reader's own pattern keeps it from opening files that no search could find.
     candidates = read_drops(spark, share, "{" + ",".join(s.glob for s in searches) + "}")
     return search_catalog(candidates, searches).drop("search_hits")
 
 
-def land_share(spark: SparkSession, share: str, data_dir: str) -> None:
+def _decode(workbooks: DataFrame) -> DataFrame:
+    return scan_workbooks(spread(workbooks)).fillna({"sheet_name": ""})
+
+
+def _decode_changed(workbooks: DataFrame, files: DataFrame, previous_dir: str) -> DataFrame:
+    """The cells of all workbooks, of which only those changed since a landing are decoded."""
+    known, cells = read_tables(files.sparkSession, previous_dir, "share_files", "sheet_cells")
+    unchanged = in_files(cells, files.join(known, FILE_VERSION, "left_semi"))
+    changed = search_catalog(files, WORKBOOKS).join(known, FILE_VERSION, "left_anti")
+    (oldest,) = changed.agg(F.min("mtime")).first()
+    if oldest is None:
+        return unchanged
+    # The time reaches the file reader, which then leaves older files unopened.
+    recent = workbooks.where(F.col("mtime") >= time_literal(oldest))
+    return unchanged.union(_decode(recent.join(changed, F.expr("drop_id = file_id"), "left_semi")))
+
+
+def land_share(
+    spark: SparkSession, share: str, data_dir: str, previous_dir: str | None = None
+) -> None:
     """Write `share_files`, `sheet_cells`, `file_drops` and `particle_readings` for a share.
 
-    The tables must not exist yet. A workbook that cannot be decoded has a single cell of the
-    kind `unreadable`, at position 0 on a sheet without a name, which says what went wrong.
+    Workbooks that are unchanged since the landing in `previous_dir` are not decoded again. One
+    that cannot be decoded has a single cell of the kind `unreadable`, at position 0 on a sheet
+    without a name, which says what went wrong.
     """
+    files = _land(list_files(spark, share), data_dir, "share_files")
+    _land(_read_matching(spark, share, DROPS), data_dir, "file_drops")
 
-    def land(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(table_path(data_dir, name))
-        return read_table(spark, data_dir, name)
+    workbooks = _read_matching(spark, share, WORKBOOKS)
+    cells = _decode_changed(workbooks, files, previous_dir) if previous_dir else _decode(workbooks)
+    # Every job reads one sheet name; this order lets its scan skip the other row groups.
+    cells = _land(cells.sortWithinPartitions("sheet_name", "file_id"), data_dir, "sheet_cells")
 
-    files = land("share_files", list_files(spark, share))
-    land("file_drops", _read_matching(spark, share, DROPS))
-    decoded = scan_workbooks(spread(_read_matching(spark, share, WORKBOOKS)))
-    cells = land("sheet_cells", decoded.fillna({"sheet_name": ""}))
     counters = in_files(cells, find_files(files, COUNTER_FILES))
-    readings = read_by_header(counters, data_sheets(counters), "A:U", COUNTER_HEADERS)
-    land("particle_readings", readings.drop("sheet_name"))
+    readings = read_by_header(counters, data_sheets(counters), DATA_COLUMNS, COUNTER_HEADERS)
+    _land(readings.drop("sheet_name"), data_dir, "particle_readings")
+
+
+def land_lots(spark: SparkSession, source: str | LotDatabase, data_dir: str) -> None:
+    """Write `lots` from a Parquet path or a database, so that all jobs see one state of it."""
+    _land(scan_lots(spark, source), data_dir, "lots")
+
+
+def land_settings(spark: SparkSession, settings_dir: str, data_dir: str) -> None:
+    """Write each of `SETTINGS_TABLES` from the JSON array of that name, or empty without one."""
+    present = Folder(qualified_path(spark, settings_dir)).names()
+    if not present:
+        raise FileNotFoundError(f"there are no settings in {settings_dir}")
+    for name in SETTINGS_TABLES:
+        rows = no_rows(spark, SCHEMAS[name])
+        if f"{name}.json" in present:
+            reader = spark.read.schema(SCHEMAS[name]).options(multiLine=True, mode="FAILFAST")
+            rows = reader.json(f"{settings_dir}/{name}.json")
+        _land(rows, data_dir, name)

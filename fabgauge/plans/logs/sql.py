@@ -193,3 +193,28 @@ FROM (SELECT *, date_diff('second', {AS_OF}, start_time) / 86400 AS x FROM {CURR
 WHERE x <= 0 AND result_value IS NOT NULL
 GROUP BY file_id, operation_name HAVING count(DISTINCT start_time) > 1
 """
+
+CURSOR_AUDIT_SQL = f"""
+WITH sheets AS (
+    SELECT file_id, row_cursor, time_cursor AS stored, {time("time_cursor")} AS moment,
+        max(row_no) AS last_row, list(row_no) AS row_numbers,
+        count(*) FILTER (row_no >= row_cursor AND start_time < {time("time_cursor")}) AS hidden_rows
+    FROM {CURRENT} LEFT JOIN job_cursors USING (file_id) GROUP BY file_id, row_cursor, time_cursor
+)
+SELECT file_id, row_cursor, moment AS time_cursor, last_row,
+    len([n FOR n IN row_numbers IF n >= coalesce(row_cursor, n)]) AS unread_rows, hidden_rows,
+    CASE WHEN {blank("stored")} THEN 'missing' WHEN moment IS NULL THEN 'unreadable'
+        WHEN moment > {AS_OF} THEN 'ahead' ELSE 'ok' END AS time_state,
+    CASE WHEN row_cursor IS NULL THEN 'missing'
+        WHEN row_cursor > last_row + 1 THEN 'ahead' ELSE 'ok' END AS row_state
+FROM sheets
+"""
+
+STALE_LOG_SHEETS_SQL = """
+SELECT *, CAST(date_diff('day', last_saved_at, operation_saved_at) AS INTEGER) AS days_behind
+FROM (
+    SELECT operation_name, file_id, max(saved_at) AS last_saved_at,
+        max(max(saved_at)) OVER (PARTITION BY operation_name) AS operation_saved_at
+    FROM measurement_rows GROUP BY operation_name, file_id
+) WHERE days_behind >= 7
+"""

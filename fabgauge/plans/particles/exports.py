@@ -14,17 +14,19 @@ from fabgauge.operators.sheets import (
     resolve_sheet,
 )
 from fabgauge.plans.particles.readings import COUNT_FIELDS, COUNTER_HEADERS
+from fabgauge.session import materialize
 from fabgauge.sources.tables import read_tables
 
 EXPORTS = FileSearch("*.xls", under="counter_export/")
-DATA_SHEET = "KeisokuDataTable"
+DATA_SHEET, DATA_COLUMNS = "KeisokuDataTable", "A:U"
 MIN_HEADER_HITS = 12
 FIELDS = [Field("res_time", dtype="datetime"), Field("pt_name"), Field("sen_name"), *COUNT_FIELDS]
 
 
 def _export_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports' cells, set aside once: no sheet name could narrow the scans that follow."""
     cells, files = read_tables(spark, data_dir, "sheet_cells", "share_files")
-    return in_files(cells, find_files(files, EXPORTS))
+    return materialize(in_files(cells, find_files(files, EXPORTS)))
 
 
 def data_sheets(cells: DataFrame) -> DataFrame:
@@ -48,5 +50,5 @@ def particle_sheet_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """All exports as one typed table, their columns matched by header."""
     cells = _export_cells(spark, data_dir)
     headers = {field.name: COUNTER_HEADERS[field.name] for field in FIELDS}
-    rows = read_by_header(cells, data_sheets(cells), "A:U", headers)
+    rows = read_by_header(cells, data_sheets(cells), DATA_COLUMNS, headers)
     return cast_fields(rows.drop("sheet_name"), FIELDS)

@@ -18,10 +18,10 @@ from fabgauge.functions.times import parse_time, sort_key, time_literal
 from fabgauge.operators.catalog import LOCK_FILES, FileSearch, latest_file
 from fabgauge.operators.cursors import next_rows
 from fabgauge.operators.enrich import LotPolicy, check_lots, tool_from_filename
-from fabgauge.operators.records import LEADING_COLUMNS, Field, check_fields, retain_since
+from fabgauge.operators.records import LEADING_COLUMNS, Field, accepted, check_fields, retain_since
 from fabgauge.operators.reduce import attach_summary
 from fabgauge.operators.sheets import SHEET, gather, list_sheets
-from fabgauge.session import job_folder
+from fabgauge.session import job_folder, materialize
 from fabgauge.settings import AS_OF, Station
 from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.cursors import RowCursors
@@ -109,17 +109,19 @@ def configured_records(
     specs: Sequence[JobSpec],
     as_of: datetime,
 ) -> DataFrame:
-    """The checked rows within each spec's retention, with their `field_values` as text."""
+    """The checked rows within each spec's retention, with their `field_values` as text.
+
+    Further columns of `workbooks` are copied onto their rows.
+    """
     spec = _spec(specs)
     rows = spec_rows(cells, workbooks, specs).select(
         spec["operation_name"].alias("operation_name"),
         "file_id",
         "row_no",
-        "tool_name",
+        *(name for name in workbooks.columns if name not in SHEET),
         F.col("cells")[spec["start_col"]]["cell_text"].alias("start_time"),
         F.col("cells")[spec["serial_col"]]["cell_text"].alias("serial_no"),
         F.col("field_cells.cell_text").alias("field_values"),
-        "spec_no",
     )
     cutoff = time_literal(as_of) - F.make_dt_interval(spec["keep_days"])
     recent = retain_since(rows, [parse_time("start_time")], cutoff, keep_unreadable=True)
@@ -150,7 +152,7 @@ def configured_measurement_job(
         spark, data_dir, "sheet_cells", "share_files", "lots", "job_specs", "match_rules"
     )
     specs = load_specs(spec_table)
-    workbooks = newest_workbooks(files, specs, load_rules(rules, "tool"))
+    workbooks = materialize(newest_workbooks(files, specs, load_rules(rules, "tool")))
     records = configured_records(cells, workbooks, lots, specs, as_of)
 
     folder = job_folder(spark, out_dir, "configured_measurement")
@@ -173,6 +175,27 @@ def configured_measurement_job(
     )
 
 
+def stranded_records(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Publishable rows that the general job misses, because only an older workbook holds them.
+
+    The job reads each folder's newest workbook alone. A row counts as carried over if that
+    workbook has a row with the same serial and start time.
+    """
+    cells, files, lots, table = read_tables(
+        spark, data_dir, "sheet_cells", "share_files", "lots", "job_specs"
+    )
+    specs = load_specs(table)
+    workbooks, folder = spec_files(files, specs), ["spec_no", "folder"]
+    newest = latest_file(workbooks, folder).selectExpr(*folder, "file_id AS newest_file_id")
+    versions = attach_summary(workbooks, newest, folder).select(*SHEET, "spec_no", "newest_file_id")
+    measurement = ["operation_name", "newest_file_id", "serial_no", "start_time"]
+    records = accepted(configured_records(cells, versions, lots, specs, as_of))
+    records = materialize(records.select(*measurement, "file_id", "row_no"))
+    carried_over = records.where("file_id = newest_file_id").select(*measurement).distinct()
+    older = records.where("file_id <> newest_file_id")
+    return attach_summary(older, carried_over, measurement, "left_anti")
+
+
 def typed_field_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled field of all the specs' workbooks in its declared type, failures marked."""
     cells, files, table = read_tables(spark, data_dir, "sheet_cells", "share_files", "job_specs")

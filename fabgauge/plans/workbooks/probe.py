@@ -33,6 +33,11 @@ NO_TOOL = "No_Tool_data"
 MAX_AGE_DAYS = 10
 
 
+def recent_workbooks(files: DataFrame, as_of: datetime, days: int) -> DataFrame:
+    """The probe workbooks that were saved at most `days` whole days ago."""
+    return recent_files(find_files(files, WORKBOOKS), as_of, days)
+
+
 def probe_records(cells: DataFrame, workbooks: DataFrame, lots: DataFrame) -> DataFrame:
     """The device with the highest current per workbook, serial and address, as checked records.
 
@@ -75,7 +80,7 @@ def probe_records(cells: DataFrame, workbooks: DataFrame, lots: DataFrame) -> Da
 
 def _inputs(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> list[DataFrame]:
     cells, files, lots = read_tables(spark, data_dir, "sheet_cells", "share_files", "lots")
-    return [cells, recent_files(find_files(files, WORKBOOKS), as_of, days), lots]
+    return [cells, recent_workbooks(files, as_of, days), lots]
 
 
 def _reading_step(operation: str, reading: Column) -> Step:

@@ -337,6 +337,26 @@ FROM records JOIN lots USING (serial_no) LEFT JOIN fields USING (operation_name,
 WHERE start_time >= {days_back("keep_days")} AND {REAL_PART}
 """
 
+STRANDED_RECORDS_SQL = f"""
+WITH workbooks AS (
+    SELECT *, first(file_id) OVER (
+        PARTITION BY operation_name, folder ORDER BY mtime DESC, file_id DESC
+    ) AS newest_file_id
+    FROM {SPEC_FILES}
+), records AS (
+    SELECT operation_name, newest_file_id, max(cell_text) FILTER (col_no = serial_col) AS serial_no,
+        max({time("cell_text")}) FILTER (col_no = start_col) AS start_time, file_id, row_no,
+        keep_days
+    FROM workbooks JOIN sheet_cells USING (file_id, sheet_name) WHERE row_no >= first_row
+    GROUP BY ALL
+)
+SELECT records.* EXCLUDE (keep_days) FROM records JOIN lots USING (serial_no)
+WHERE start_time >= {days_back("keep_days")} AND {REAL_PART}
+QUALIFY NOT bool_or(file_id = newest_file_id) OVER (
+    PARTITION BY operation_name, newest_file_id, serial_no, start_time
+)
+"""
+
 TYPED_FIELD_CAST_SQL = f"""
 SELECT *, text_value IS NULL AND float_value IS NULL AND int_value IS NULL AND time_value IS NULL
     AND bool_value IS NULL AS failed

@@ -5,6 +5,7 @@ are a pure function of the ledger, so a run that was stopped midway is completed
 one under the same names and with the same bytes.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from fabgauge.functions.times import time_literal
 from fabgauge.operators.records import is_accepted
 from fabgauge.sinks.tables import Version, VersionedTable
 
+logger = logging.getLogger(__name__)
+
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
@@ -97,8 +100,10 @@ class Outbox:
                 continue
             records = self._read(ACCEPTED, [version])
             earlier = partial(self._read, ACCEPTED, versions[:position])
-            self.output.deliver(Shipment(self.folder, label, records, records.count(), earlier))
+            shipment = Shipment(self.folder, label, records, records.count(), earlier)
+            self.output.deliver(shipment)
             self._receipts.write(label, b"")
+            logger.info("published %d records as %s in %s", shipment.size, label, self.folder)
 
     def published(self, tag: str | None = None) -> DataFrame | None:
         """The accepted records staged under `tag`, or all of them; None before the first run."""

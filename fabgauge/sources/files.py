@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabgauge.session import qualified_path
+from fabgauge.sources.tables import read_table
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -43,6 +44,13 @@ def read_drops(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     return _as_drops(_read(spark, root, glob))
 
 
+def delivered_files(spark: SparkSession, data_dir: str, share: str | None, glob: str) -> DataFrame:
+    """The files below `share` that match `glob`; without a share, the landed `file_drops`."""
+    if share is None:
+        return read_table(spark, data_dir, "file_drops")
+    return read_drops(spark, share, glob)
+
+
 def stream_drops(
     spark: SparkSession, root: str, glob: str = "*", files_per_batch: int = 10_000
 ) -> DataFrame:

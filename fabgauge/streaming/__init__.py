@@ -1,5 +1,6 @@
 """The jobs that keep up with arriving files.
 
-Each `start_...` function takes a streaming DataFrame and returns the running query. Each
-`stream_...` function feeds it a stored table in several batches and returns the final result.
+Each `start_...` function takes a streaming DataFrame and returns the running query. The job of
+the same subject feeds it the input that it has not seen yet, in several batches, waits until
+it has caught up, and returns the result so far.
 """

@@ -16,16 +16,23 @@ from fabgauge.plans.drops.facet import (
     facet_records,
     facet_rows,
 )
-from fabgauge.plans.drops.scribe import distinct_checks, scan_checks, with_numbers
+from fabgauge.plans.drops.scribe import CHECK_FILES, distinct_checks, scan_checks, with_numbers
 from fabgauge.session import job_folder, materialize
 from fabgauge.settings import AS_OF
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
+from fabgauge.sources.files import stream_drops
 from fabgauge.sources.tables import read_table, spread
 from fabgauge.streaming.runner import CATCH_UP, replay_table, start_stream, start_upserts
 
 
-def _replay_drops(spark: SparkSession, data_dir: str, folder: str, batches: int) -> DataFrame:
+def _arriving(
+    spark: SparkSession, data_dir: str, share: str | None, glob: str, folder: str, batches: int
+) -> DataFrame:
+    """The files that arrive below `share`; without a share, the landed `file_drops` replayed."""
+    if share is not None:
+        return stream_drops(spark, share, glob)
+
     def when_saved(drops: DataFrame) -> DataFrame:
         return drops.withColumn("arrival", F.col("mtime"))
 
@@ -79,10 +86,11 @@ def stream_workbook_ingest(
     out_dir: str | None = None,
     as_of: datetime = AS_OF,
     batches: int = 3,
+    share: str | None = None,
 ) -> DataFrame:
-    """Stream all stored drops through `start_workbook_ingest`; return each file's outcome."""
+    """Ingest the workbooks not seen yet, landed or below `share`; return each file's outcome."""
     folder = job_folder(spark, out_dir, "workbook_stream")
-    drops = _replay_drops(spark, data_dir, folder, batches)
+    drops = _arriving(spark, data_dir, share, FACET_WORKBOOKS.glob, folder, batches)
     outbox = Outbox(spark, folder, facet_batches(STATION))
     outcomes = VersionedTable(spark, f"{folder}/file_outcomes")
     lots = read_table(spark, data_dir, "lots")
@@ -105,11 +113,15 @@ def start_scribe_checks(
 
 
 def stream_scribe_checks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = 3,
+    share: str | None = None,
 ) -> DataFrame:
-    """Stream all stored drops through `start_scribe_checks`; return the totals."""
+    """Add the check files not seen yet, landed or below `share`, to the daily defect totals."""
     folder = job_folder(spark, out_dir, "scribe_stream")
-    drops = _replay_drops(spark, data_dir, folder, batches)
+    drops = _arriving(spark, data_dir, share, CHECK_FILES.glob, folder, batches)
     table = KeyedTable(spark, f"{folder}/totals", ["folder", "check_day"])
     start_scribe_checks(drops, table).awaitTermination()
     return table.read()

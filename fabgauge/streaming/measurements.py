@@ -74,7 +74,7 @@ def stream_measurement_publish(
     as_of: datetime = AS_OF,
     batches: int = 3,
 ) -> DataFrame:
-    """Stream all stored reads through `start_measurement_publish`; return what it published."""
+    """Publish each new or corrected measurement in the reads not seen yet; return all so far."""
     folder = job_folder(spark, out_dir, "measurement_stream")
     reads = _replay_reads(spark, data_dir, folder, batches)
     outbox, lots = measurement_outbox(spark, folder), read_table(spark, data_dir, "lots")
@@ -108,7 +108,7 @@ def start_log_progress(
 def stream_log_progress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Stream all stored reads through `start_log_progress`; return the progress table."""
+    """Add the reads not seen yet to each log sheet's row counts and cursors, and return those."""
     folder = job_folder(spark, out_dir, "log_progress")
     reads = _replay_reads(spark, data_dir, folder, batches)
     table = KeyedTable(spark, f"{folder}/progress", ["file_id"])

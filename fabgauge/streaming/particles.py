@@ -1,10 +1,13 @@
 """The particle peaks, kept up to date as counter files arrive."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fabgauge.functions.times import epoch_seconds, time_bucket
+from fabgauge.operators.records import require_fields
 from fabgauge.operators.reduce import LINEAGE
 from fabgauge.plans.particles.publish import peak_table
 from fabgauge.plans.particles.readings import combine_peaks, peak_candidates
@@ -14,6 +17,29 @@ from fabgauge.sources.tables import read_table
 from fabgauge.streaming.runner import CATCH_UP, replay_table, start_stream
 
 
+def stream_peak(
+    readings: DataFrame, keys: Sequence[str], time: str, hours: float, by: str, delay: str
+) -> DataFrame:
+    """`peak_per_bucket` as a stream for consumers that cannot take updates.
+
+    In append mode each bucket's peak comes once, when a reading `delay` past the bucket's end
+    has been seen. What arrives for it after that is left to a backfill, so times in the future
+    have to be filtered out beforehand.
+    """
+    # Watermarks need an instant. This one ticks with the plant's clock in any session zone.
+    instant = F.timestamp_seconds(epoch_seconds(time))
+    rank = F.struct(F.isnull(by), -F.col(by), time, *LINEAGE)
+    return (
+        require_fields(readings, [*keys, time])
+        .withColumn("_instant", instant)
+        .withWatermark("_instant", delay)
+        .groupBy(*keys, F.window("_instant", f"{int(hours * 60)} minutes"))
+        .agg(F.min_by(F.struct(*readings.columns), rank).alias("peak"))
+        .select("peak.*")
+        .withColumn("bucket_start", time_bucket(time, hours))
+    )
+
+
 def late_readings(spark: SparkSession, folder: str) -> VersionedTable:
     """The readings that the stream set aside, ready to be merged into its peak table."""
     return VersionedTable(spark, f"{folder}/late_readings")
@@ -46,7 +72,7 @@ def start_particle_peak(
 def stream_particle_peak(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Stream all stored readings through `start_particle_peak`; return the peak table."""
+    """Fold the readings not seen yet into the peaks per point and period, and return those."""
     folder = job_folder(spark, out_dir, "particle_stream")
     files = read_table(spark, data_dir, "share_files")
 
