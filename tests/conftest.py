@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from fabgauge.session import build_session
+from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -23,10 +24,18 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
+def plant_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["plain", "odd"])
+def data_dir(request, plant_dir, tmp_path_factory) -> str:
+    """The plant's tables as they are, and again with odd values among them."""
+    if request.param == "plain":
+        return plant_dir
+    return write_odd_tables(plant_dir, tmp_path_factory.mktemp("odd"))

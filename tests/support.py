@@ -1,13 +1,16 @@
 """Building small inputs, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fabgauge.operators.ranges import CellRange
 from fabgauge.sources.tables import SCHEMAS, table_path
@@ -27,35 +30,45 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
-def frame(spark: SparkSession, table: str, rows: Iterable[tuple | dict]) -> DataFrame:
-    """Rows in the layout of an input table; a dict may leave columns out."""
-    return spark.createDataFrame(list(rows), SCHEMAS[table])
+def _arrow(layout: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(layout, layout)))
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
-def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[tuple | dict]) -> str:
-    for name, rows in tables.items():
-        frame(spark, name, rows).coalesce(1).write.parquet(table_path(str(folder), name))
+def frame(spark: SparkSession, layout: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """Rows with a schema, or with that of an input table. Columns that are left out are null."""
+    return spark.createDataFrame(_arrow(layout, rows), SCHEMAS.get(layout, layout))
+
+
+def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
+    """A data folder with these rows, in which all other tables are empty."""
+    folder.mkdir(exist_ok=True)
+    for name in SCHEMAS:
+        pq.write_table(_arrow(name, tables.get(name, [])), table_path(str(folder), name))
     return str(folder)
 
 
+def applied(
+    spark: SparkSession, function: Callable, inputs: Iterable, dtype: str = "string"
+) -> dict:
+    """What a column function makes of each input."""
+    inputs = list(inputs)
+    results = frame(spark, f"value {dtype}", zip(inputs)).select(function("value")).collect()
+    return {value: _plain(result) for value, (result,) in zip(inputs, results)}
+
+
+def at(text: str) -> datetime:
+    """A moment in 2025, such as `03-30 08:15`."""
+    return datetime.fromisoformat(f"2025-{text}")
+
+
 def sheet(file_id: int, name: str, texts: dict[str, object], sheet_idx: int = 1) -> list[tuple]:
     """Rows of `sheet_cells` from texts by cell address."""
     places = ((CellRange.parse(address), str(text)) for address, text in texts.items())
     return [(file_id, name, sheet_idx, at.first_row, at.first_col, "text", t) for at, t in places]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def _plain(value: object) -> object:
     if isinstance(value, dict):
         value = list(value.values())

@@ -44,7 +44,8 @@ def test_manifests_describe_their_batches(spark, data_dir, records, tmp_path):
     for key, rows in grouped(records, lambda r: (r["operation_name"], r["start"].date())).items():
         times, operator = [row["start"] for row in rows], rows[0]["operator_code"]
         first = (rows[0]["serial_no"], "NA" if operator is None else operator)
-        expected.append((*key, len(rows), min(times), max(times), *first, f"tbl_{key[0].upper()}"))
+        table_item = "tbl_" + key[0].encode().upper().decode()
+        expected.append((*key, len(rows), min(times), max(times), *first, table_item))
     assert_same_rows((batch[:-1] for batch in batches), expected)
 
     for batch in batches:
@@ -55,7 +56,8 @@ def test_manifests_describe_their_batches(spark, data_dir, records, tmp_path):
         assert header["Operator"] == xml_text(batch.operator_code)
         assert (header["SerialNumber"], header["PartNumber"]) == (batch.serial_no, "UNKNOWPN")
         assert (item.get("DataType"), item.get("CompOperation")) == ("Table", "LOG")
-        assert item.get("Name") == batch.table_item and Path(item.get("Value")).is_file()
+        assert item.get("Name") == xml_text(batch.table_item)
+        assert Path(item.get("Value")).is_file()
     written = files_in(tmp_path / "daily_batches/manifests").values()
     assert sorted(written) == sorted(batch.manifest_xml.encode() for batch in batches)
 
