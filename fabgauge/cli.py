@@ -73,6 +73,8 @@ def _run(options: argparse.Namespace) -> int:
     arguments = {name: value for name, value in given.items() if value is not None}
     if unknown := arguments.keys() - accepted:
         raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unknown))}")
+    if "as_of" in accepted and options.as_of is None:
+        raise SystemExit(f"{options.job} needs --as-of")
     result = job(build_session(options.master), options.data, **arguments)
     if options.save:
         result.write.parquet(options.save)

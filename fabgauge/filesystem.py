@@ -18,11 +18,12 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
 
 
 class Folder:
-    """A folder whose files become visible whole or not at all."""
+    """A folder whose files become visible whole or not at all. It writes one file at a time."""
 
     def __init__(self, location: str):
         self.file_system, self.path = resolve(location)
         self._created: set[str] = set()
+        self._draft_name = f".{uuid.uuid4().hex}.tmp"
 
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist yet."""
@@ -47,14 +48,14 @@ class Folder:
     def writer(self, name: str) -> Iterator[pa.NativeFile]:
         """Write to a hidden draft that takes the place of `name` once it is complete.
 
-        Each attempt has its own draft, so retried and speculative tasks do not interfere.
+        Each `Folder` has its own draft, so retried and speculative tasks do not interfere.
         """
         target = self._child(name)
         parent = posixpath.dirname(target)
         if parent not in self._created:
             self.file_system.create_dir(parent)
             self._created.add(parent)
-        draft = f"{parent}/.{uuid.uuid4().hex}.tmp"
+        draft = f"{parent}/{self._draft_name}"
         stream = self.file_system.open_output_stream(draft, compression=None)
         try:
             with stream:

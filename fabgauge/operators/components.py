@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize
 from fabgauge.operators.reduce import attach_summary
-from fabgauge.session import materialize
 
 LOCAL_LINKS = 2_000_000
 

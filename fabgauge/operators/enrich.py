@@ -5,6 +5,7 @@ while its measured size allows, and otherwise splits the partition of a hot lot.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,6 @@ from fabgauge.functions.columns import ColumnOrName, column, first_match
 from fabgauge.functions.text import is_empty, regex_literal
 from fabgauge.operators.records import reject
 from fabgauge.settings import PLACEHOLDER_PART
-from fabgauge.sources.settings import Rule
 
 PRODUCT_COLUMNS = ("part_number", "chip_part", "cob_part")
 UNKNOWN_TOOL = "UNKNOWN"
@@ -66,6 +66,17 @@ def without_lot(df: DataFrame, lots: DataFrame) -> DataFrame:
     return df.join(lots, "serial_no", "left_anti")
 
 
+@dataclass(frozen=True)
+class Rule:
+    """Text that contains `match_text` gets this outcome, unless an earlier rule matches."""
+
+    rule_id: int
+    match_text: str
+    outcome: str
+    chip_part: str | None = None
+    cob_part: str | None = None
+
+
 def rule_matches(col: ColumnOrName, rule: Rule, match: str = "contains") -> Column:
     """Whether the text `contains` or `equals` the rule's, or contains it in `any_case`."""
     text = column(col)

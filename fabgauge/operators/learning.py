@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fabgauge.session import materialize
+from fabgauge.execution import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349

@@ -11,12 +11,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize
 from fabgauge.functions.columns import ColumnOrName
 from fabgauge.functions.times import epoch_seconds
 from fabgauge.operators.reduce import attach_summary, keep_best, union_batches
-from fabgauge.session import materialize
 
-BLOCK_ROWS = 2**16
+BLOCK_ROWS = 2**13
 
 
 def position_block(position: str) -> Column:

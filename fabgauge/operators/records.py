@@ -12,6 +12,7 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fabgauge.execution import with_computed
 from fabgauge.functions.columns import ColumnOrName, all_of, any_of, column
 from fabgauge.functions.numbers import parse_flag, parse_integer, parse_number
 from fabgauge.functions.text import is_blank
@@ -65,22 +66,6 @@ def adjacent_fields(first_column: str, names: Iterable[str], dtype: str = "str")
     return [Field(name, position, dtype) for position, name in numbered]
 
 
-def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
-    """`withColumns` for costly expressions that later filters refer to.
-
-    Catalyst pushes a filter through a projection by copying the projected expression into
-    it, so a parsed value would be parsed again for every mention. It cannot push a filter
-    through a generator, hence the one-element array.
-    """
-    if not columns:
-        return df
-    computed = df.withColumns(columns)
-    names = computed.columns
-    fence = "inline(array(struct({})))".format(", ".join(f"`{name}`" for name in columns))
-    others = [f"`{name}`" for name in names if name not in columns]
-    return computed.selectExpr(*others, fence).selectExpr(*(f"`{name}`" for name in names))
-
-
 def map_fields(df: DataFrame, fields: Sequence[Field], cells: str = "cells") -> DataFrame:
     """Replace a map of position to text by one named text column per field."""
     picks = [f"`{cells}`[{field.position}] AS `{field.name}`" for field in fields]

@@ -6,21 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fabgauge.execution import with_computed
 from fabgauge.functions.columns import ColumnOrName, first_match
 from fabgauge.functions.text import is_blank
 from fabgauge.functions.times import parse_time, time_bucket
-from fabgauge.operators.records import require_fields, with_computed
+from fabgauge.operators.records import require_fields
 
 LINEAGE = ("file_id", "row_no")
-BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast if a narrow, materialized table counts at most `max_rows` rows.
-
-    Adaptive execution would find that out too, but only after shuffling the other side.
-    """
-    return F.broadcast(summary) if summary.count() <= max_rows else summary
 
 
 def attach_summary(

@@ -9,12 +9,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fabgauge.execution import fills_cluster
 from fabgauge.functions.columns import ColumnOrName, any_of, first_match
 from fabgauge.functions.text import SPACE, ascii_upper, clean_text, regex_literal, trim
 from fabgauge.operators.ordered import dense_positions
 from fabgauge.operators.ranges import UNBOUNDED, CellRange
 from fabgauge.operators.records import Field, map_fields, reject
-from fabgauge.operators.reduce import attach_summary, keep_best
+from fabgauge.operators.reduce import LINEAGE, attach_summary, keep_best
 
 SHEET = ("file_id", "sheet_name")
 SHEET_MATCHES = ("exact", "normalized", "contains", "first")
@@ -38,6 +39,15 @@ def gather(
     return cells.groupBy(*keys).agg(F.map_from_entries(entries).alias("cells"))
 
 
+def by_record(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare a scan of one kind of sheet for `gather`.
+
+    In a small table those cells lie in a split or two, so they are shuffled first and gathered
+    by all cores. In a large one they are gathered first, which shrinks the shuffle.
+    """
+    return cells if fills_cluster(cells) else cells.repartition(*keys)
+
+
 def sheet_table(cells: DataFrame, area: str, sheet: str | None = None) -> DataFrame:
     """One record per sheet row with a cell in `area`: `cell_values` by position, `filled_count`."""
     bounds = CellRange.parse(area)
@@ -60,7 +70,7 @@ def read_rows(cells: DataFrame, sheet: str, first_row: int, fields: Sequence[Fie
     Only the declared columns are scanned, so a row with none of them gives no record.
     """
     wanted = _declared(select_cells(cells, sheet, f"{first_row}:"), "col_no", fields)
-    return map_fields(gather(wanted, ["file_id", "row_no"], "col_no"), fields)
+    return map_fields(gather(by_record(wanted, LINEAGE), LINEAGE, "col_no"), fields)
 
 
 def transpose_block(

@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fabgauge.execution import broadcast_if_small, materialize
 from fabgauge.operators.ordered import carry_forward, number_rows, position_block
-from fabgauge.operators.reduce import attach_summary, broadcast_if_small, union_batches
-from fabgauge.session import materialize
+from fabgauge.operators.reduce import attach_summary, union_batches
 
 MAX_TASK_VALUES = 100_000
 LIMITS_TYPE = "kept_count bigint, trim_rounds int, centre_line double, sigma double"

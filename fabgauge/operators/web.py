@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fabgauge.execution import with_computed
 from fabgauge.functions.columns import any_of
 from fabgauge.functions.html import attribute, decode_entities, element_texts, meta_tags
 from fabgauge.functions.json import is_valid_json
 from fabgauge.functions.text import empty_to_null, extract_url, is_blank, is_empty, trim
 from fabgauge.operators.ordered import carry_forward, position_block
-from fabgauge.operators.records import reject, with_computed
+from fabgauge.operators.records import reject
 
 # Meta tags that can hold a page's date, the most trusted first.
 DATE_KEYS = ("article:published_time", "pubdate", "publish-date")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize, spread
 from fabgauge.functions.codes import composite_serial
 from fabgauge.functions.numbers import parse_number
 from fabgauge.functions.times import parse_time
@@ -19,7 +20,7 @@ from fabgauge.operators.cursors import next_rows
 from fabgauge.operators.enrich import LotPolicy, check_lots
 from fabgauge.operators.records import Field, check_fields, map_fields, retain_recent
 from fabgauge.operators.sheets import gather
-from fabgauge.session import job_folder, materialize
+from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, Station
 from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.cursors import RowCursors
@@ -27,7 +28,7 @@ from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests, leading_columns
 from fabgauge.sinks.tables import VersionedTable
 from fabgauge.sources.files import delivered_files
-from fabgauge.sources.tables import read_tables, spread
+from fabgauge.sources.tables import read_tables
 from fabgauge.sources.workbooks import scan_workbooks
 
 OPERATION = "Facet_Thk"

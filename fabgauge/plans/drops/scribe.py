@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize, spread, with_computed
 from fabgauge.functions.codes import machine_number, short_lot
 from fabgauge.functions.names import batch_name
 from fabgauge.functions.times import combine_date_time, excel_day, format_time, time_literal
@@ -18,19 +19,18 @@ from fabgauge.operators.records import (
     check_fields,
     require_fields,
     retain_recent,
-    with_computed,
 )
 from fabgauge.operators.reduce import attach_summary
 from fabgauge.operators.reshape import Item, text_item
-from fabgauge.session import job_folder, materialize
-from fabgauge.settings import AS_OF, WEEK_BEFORE, Station
+from fabgauge.session import job_folder
+from fabgauge.settings import AS_OF, Station
 from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.cursors import TimeCursors
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Documents, Manifests
 from fabgauge.sinks.xml import Header, Step, result_xml, sorting_step
 from fabgauge.sources.files import delivered_files
-from fabgauge.sources.tables import read_table, read_tables, spread
+from fabgauge.sources.tables import read_table, read_tables
 from fabgauge.sources.text import scan_csv
 
 OPERATION = "BE_Scriber_Cleaving"
@@ -246,9 +246,9 @@ def score_checks(checks: DataFrame, train_until: datetime, prior_checks: int = 2
 
 
 def scribe_defect_model(
-    spark: SparkSession, data_dir: str, train_until: datetime = WEEK_BEFORE
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 7
 ) -> DataFrame:
-    """Score recent checks for the risk of unseparated chips, from their settings and needle."""
+    """Score the checks of the last `days` for unseparated chips, from settings and needle."""
     checks = scan_checks(read_table(spark, data_dir, "file_drops"))
     labelled = with_numbers(checks, "scribe_length", "scribe_force", "unseparate").selectExpr(
         "drop_id",
@@ -259,5 +259,5 @@ def scribe_defect_model(
         "scribe_force",
         "needle_maker",
     )
-    scored = score_checks(labelled, train_until)
+    scored = score_checks(labelled, as_of - timedelta(days=days))
     return scored.select("drop_id", "row_no", "check_time", "has_defect", "defect_probability")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import no_rows, spread
 from fabgauge.filesystem import Folder
 from fabgauge.functions.times import time_literal
 from fabgauge.operators.catalog import LOCK_FILES, FileSearch, find_files, in_files, search_catalog
@@ -18,10 +19,10 @@ from fabgauge.plans.drops.scribe import CHECK_FILES
 from fabgauge.plans.particles.exports import DATA_COLUMNS, data_sheets
 from fabgauge.plans.particles.readings import COUNTER_FILES, COUNTER_HEADERS
 from fabgauge.plans.web.bibliography import CITATION_LISTS
-from fabgauge.session import no_rows, qualified_path
+from fabgauge.session import qualified_path
 from fabgauge.sources.files import list_files, read_drops
 from fabgauge.sources.lots import LotDatabase, scan_lots
-from fabgauge.sources.tables import SCHEMAS, read_table, read_tables, spread, table_path
+from fabgauge.sources.tables import SCHEMAS, read_table, read_tables, table_path
 from fabgauge.sources.workbooks import scan_workbooks
 
 WORKBOOKS = [FileSearch(f"*.{suffix}", skip=[LOCK_FILES]) for suffix in ("xls", "xlsx", "xlsm")]

@@ -5,11 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize
 from fabgauge.functions.times import time_literal
 from fabgauge.operators.cursors import next_rows, since_row_cursor, since_time_cursor
 from fabgauge.plans.logs.rows import ROW_KEY, TEXT_FIELDS, current_rows, with_typed
-from fabgauge.session import job_folder, materialize
-from fabgauge.settings import WEEK_BEFORE
+from fabgauge.session import job_folder
+from fabgauge.settings import AS_OF
 from fabgauge.sinks.cursors import RowCursors, TimeCursors
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
 from fabgauge.sources.tables import read_table, read_tables
@@ -43,10 +44,15 @@ def time_cursor_resume(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    first_run: datetime = WEEK_BEFORE,
+    as_of: datetime = AS_OF,
     days: int = 30,
+    pause_days: int = 7,
 ) -> DataFrame:
-    """Publish what had been saved by `first_run`, then catch up from the stored cursors."""
+    """Publish what had been saved `pause_days` ago, then catch up from the stored cursors.
+
+    A log sheet without a cursor starts `days` before the first of these two runs.
+    """
+    first_run = as_of - timedelta(days=pause_days)
     rows, inherited = read_tables(spark, data_dir, "measurement_rows", "job_cursors")
     folder, since = job_folder(spark, out_dir, "time_cursor"), first_run - timedelta(days=days)
     saved_by_then = rows.where(F.col("saved_at") <= time_literal(first_run))
@@ -129,12 +135,13 @@ def measurement_upsert(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    loaded_at: datetime = WEEK_BEFORE,
+    as_of: datetime = AS_OF,
+    days: int = 7,
 ) -> DataFrame:
-    """Load the saves up to `loaded_at` into a stored table, and merge the later ones into it."""
+    """Merge the saves of the last `days` into a stored table that starts from the older ones."""
     rows = read_table(spark, data_dir, "measurement_rows")
     table = MeasurementTable(spark, job_folder(spark, out_dir, "current_measurements"))
-    is_later = F.col("saved_at") > time_literal(loaded_at)
+    is_later = F.col("saved_at") > time_literal(as_of - timedelta(days=days))
     table.load(rows.where(~is_later))
     table.merge(rows.where(is_later))
     return with_typed(table.read()).select(

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize
 from fabgauge.functions.text import is_blank
 from fabgauge.functions.times import epoch_seconds, time_literal
 from fabgauge.operators.enrich import LotPolicy, enrich_lots
@@ -13,12 +14,9 @@ from fabgauge.operators.records import exclude_values, require_fields, retain_re
 from fabgauge.operators.reduce import attach_summary
 from fabgauge.operators.statistics import run_lengths, trimmed_limits
 from fabgauge.plans.logs.rows import ROW_KEY, read_current, with_typed
-from fabgauge.session import materialize
 from fabgauge.settings import AS_OF, PASS_VERDICT, PLACEHOLDER_PART, UNKNOWN_PART
 from fabgauge.sources.tables import read_table
 
-FORTNIGHT_BEFORE = AS_OF - timedelta(days=14)
-
 
 def lot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot's route: its visits to the operations in order, with waits, failures and repeats."""
@@ -94,16 +92,17 @@ def _timed_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def control_chart_signals(
     spark: SparkSession,
     data_dir: str,
-    baseline_end: datetime = FORTNIGHT_BEFORE,
+    as_of: datetime = AS_OF,
+    days: int = 14,
     sigmas: float = 3.0,
     min_run: int = 9,
 ) -> DataFrame:
     """Recent points beyond their operation's limits, or in a long run on one side of its mean.
 
-    Centre line and deviation come from the results before `baseline_end`.
+    The chart starts `days` before `as_of`; centre line and deviation come from earlier results.
     """
     results = materialize(_timed_results(spark, data_dir))
-    in_baseline = F.col("start_time") < time_literal(baseline_end)
+    in_baseline = F.col("start_time") < time_literal(as_of - timedelta(days=days))
     limits = (
         results.where(in_baseline)
         .groupBy("operation_name")

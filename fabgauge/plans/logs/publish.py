@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize
 from fabgauge.functions.codes import recode_verdict
 from fabgauge.functions.names import batch_name
 from fabgauge.functions.text import trim
@@ -12,7 +13,7 @@ from fabgauge.operators.enrich import LotPolicy, enrich_lots
 from fabgauge.operators.records import require_fields
 from fabgauge.operators.reshape import Item
 from fabgauge.plans.logs.rows import ROW_KEY, current_rows, read_current, with_typed
-from fabgauge.session import job_folder, materialize
+from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, Station
 from fabgauge.sinks.csv import CsvLayout, write_csv_batch
 from fabgauge.sinks.files import FileSplit
@@ -41,6 +42,14 @@ CSV_COLUMNS = {
     "Judgement": "verdict",
 }
 
+# The parts of a result document that are read back.
+READ_BACK_TYPE = """struct<
+    _startDateTime: string, _Result: string,
+    Header: struct<
+        _SerialNumber: string, _PartNumber: string, _Operation: string, _Operator: string>,
+    TestStep: array<struct<Data: array<struct<_Value: string>>>>
+>"""
+
 
 def publishable_records(rows: DataFrame, lots: DataFrame) -> DataFrame:
     """The current rows with a time, a numeric result and a lot of a real part."""
@@ -187,5 +196,5 @@ def result_xml_publish(
     if as_files:
         target = f"{folder}/{DOCUMENTS}"
         write_document_folders(documents, "document_xml", target, documents.count())
-    parsed = documents.withColumn("result", read_result_xml("document_xml"))
+    parsed = documents.withColumn("result", read_result_xml("document_xml", READ_BACK_TYPE))
     return parsed.select(*ROW_KEY, *_read_back(F.col("result")), "document_xml")

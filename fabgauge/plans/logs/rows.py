@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import with_computed
 from fabgauge.functions.numbers import parse_number
 from fabgauge.functions.text import is_blank
 from fabgauge.functions.times import parse_time
-from fabgauge.operators.records import reject, with_computed
+from fabgauge.operators.records import reject
 from fabgauge.operators.reduce import keep_best
 from fabgauge.sources.tables import read_table
 

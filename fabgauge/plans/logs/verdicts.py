@@ -1,17 +1,17 @@
 """Learning from the inspectors which results fail."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize
 from fabgauge.functions.times import time_literal
 from fabgauge.operators.learning import failure_probability, robust_scale, standardized
 from fabgauge.operators.records import require_fields
 from fabgauge.operators.reduce import attach_summary
 from fabgauge.plans.logs.rows import ROW_KEY, read_current
-from fabgauge.session import materialize
-from fabgauge.settings import FAIL_VERDICT, PASS_VERDICT, WEEK_BEFORE
+from fabgauge.settings import AS_OF, FAIL_VERDICT, PASS_VERDICT
 
 
 def score_results(results: DataFrame, train_until: datetime) -> DataFrame:
@@ -40,9 +40,10 @@ def score_results(results: DataFrame, train_until: datetime) -> DataFrame:
 
 
 def verdict_model(
-    spark: SparkSession, data_dir: str, train_until: datetime = WEEK_BEFORE
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 7
 ) -> DataFrame:
-    """Score recent measurements, inspected or not, with a model of the earlier verdicts."""
+    """Score the measurements of the last `days`, inspected or not, from the earlier verdicts."""
+    train_until = as_of - timedelta(days=days)
     rows = read_current(spark, data_dir, "operation_name", "start_time", "result_value", "verdict")
     scored = score_results(require_fields(rows, ["start_time", "result_value"]), train_until)
     return scored.select(

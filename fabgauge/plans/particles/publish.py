@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize
 from fabgauge.functions.codes import dated_serial
 from fabgauge.functions.numbers import parse_number
 from fabgauge.functions.text import clean_text, to_half_width
@@ -32,7 +33,7 @@ from fabgauge.plans.particles.readings import (
     point_name,
     timed,
 )
-from fabgauge.session import job_folder, materialize
+from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, NOT_AVAILABLE, Station
 from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.outbox import Outbox

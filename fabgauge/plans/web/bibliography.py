@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize, spread
 from fabgauge.functions.names import safe_path
 from fabgauge.functions.text import empty_to_null, extract_url
 from fabgauge.operators.catalog import FileSearch, find_files
 from fabgauge.operators.web import enrich_citations, tagged_records
-from fabgauge.session import job_folder, materialize
+from fabgauge.session import job_folder
 from fabgauge.sinks.files import FileSplit, write_documents, write_ordered_files
 from fabgauge.sinks.tables import VersionedTable
-from fabgauge.sources.tables import read_table, read_tables, spread
+from fabgauge.sources.tables import read_table, read_tables
 from fabgauge.sources.text import UNREADABLE, scan_text_lines
 
 CITATION_LISTS = FileSearch("*.txt")
@@ -78,7 +79,8 @@ def bibliography_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     named = cited.join(_report_names(drops), "drop_id")
     split = FileSplit(["report_path"], "report_path", ["line_no"])
     write_ordered_files(named, split, citation_block(), f"{folder}/reports")
-    unreadable = lines.where(F.col("file_encoding") == UNREADABLE).select("drop_id")
+    failures = lines.where(F.col("file_encoding") == UNREADABLE)
+    unreadable = drops.drop("file_bytes").join(failures, "drop_id", "left_semi")
     VersionedTable(spark, f"{folder}/unreadable").replace(unreadable)
     return cited
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize, spread
 from fabgauge.functions.text import strip_fences
 from fabgauge.operators.records import accepted
 from fabgauge.operators.web import (
@@ -12,11 +13,11 @@ from fabgauge.operators.web import (
     first_valid_response,
     search_results,
 )
-from fabgauge.session import job_folder, materialize
+from fabgauge.session import job_folder
 from fabgauge.sinks.files import write_documents
 from fabgauge.sinks.outbox import ACCEPTED, store_checked
 from fabgauge.sinks.tables import VersionedTable
-from fabgauge.sources.tables import read_table, read_tables, spread
+from fabgauge.sources.tables import read_table, read_tables
 
 PREAMBLE = "# News digest"
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import spread
 from fabgauge.operators.records import accepted
 from fabgauge.operators.web import (
     cited_url,
@@ -12,7 +13,7 @@ from fabgauge.operators.web import (
     with_metadata,
 )
 from fabgauge.plans.web.bibliography import QUIET_TAGS, list_lines
-from fabgauge.sources.tables import read_table, read_tables, spread
+from fabgauge.sources.tables import read_table, read_tables
 
 
 def article_text(spark: SparkSession, data_dir: str, min_chars: int = 50) -> DataFrame:

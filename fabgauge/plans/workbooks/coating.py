@@ -6,13 +6,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize
 from fabgauge.functions.columns import any_of, first_match
 from fabgauge.functions.text import clean_text, matches_glob
 from fabgauge.functions.times import excel_day, parse_time
 from fabgauge.operators.catalog import ANY_DOLLAR, FileSearch, find_files, in_files
 from fabgauge.operators.components import connected_components
 from fabgauge.operators.cursors import since_time_cursor
-from fabgauge.operators.enrich import PRODUCT_COLUMNS, classify_by_rules, rule_coverage
+from fabgauge.operators.enrich import PRODUCT_COLUMNS, Rule, classify_by_rules, rule_coverage
 from fabgauge.operators.ordered import as_of_join
 from fabgauge.operators.records import (
     Field,
@@ -27,14 +28,14 @@ from fabgauge.operators.records import (
 from fabgauge.operators.reshape import explode_serials, logged_item, serial_list
 from fabgauge.operators.sheets import read_rows, select_cells
 from fabgauge.plans.logs.rows import read_current
-from fabgauge.session import job_folder, materialize
+from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, Station
 from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.cursors import TimeCursors
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Documents, Manifests
 from fabgauge.sinks.xml import Header, Step, result_xml, sorting_step
-from fabgauge.sources.settings import Rule, load_rules
+from fabgauge.sources.settings import load_rules
 from fabgauge.sources.tables import read_tables
 
 OPERATION = "Facet_Coating"

@@ -12,22 +12,23 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize
 from fabgauge.functions.columns import all_of, any_of, first_match
 from fabgauge.functions.numbers import parse_flag, parse_integer, parse_number
 from fabgauge.functions.times import parse_time, sort_key, time_literal
 from fabgauge.operators.catalog import LOCK_FILES, FileSearch, latest_file
 from fabgauge.operators.cursors import next_rows
-from fabgauge.operators.enrich import LotPolicy, check_lots, tool_from_filename
+from fabgauge.operators.enrich import LotPolicy, Rule, check_lots, tool_from_filename
 from fabgauge.operators.records import LEADING_COLUMNS, Field, accepted, check_fields, retain_since
 from fabgauge.operators.reduce import attach_summary
-from fabgauge.operators.sheets import SHEET, gather, list_sheets
-from fabgauge.session import job_folder, materialize
+from fabgauge.operators.sheets import SHEET, by_record, gather, list_sheets
+from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, Station
 from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.cursors import RowCursors
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests, leading_columns
-from fabgauge.sources.settings import JobSpec, Rule, load_rules, load_specs
+from fabgauge.sources.settings import JobSpec, load_rules, load_specs
 from fabgauge.sources.tables import SCHEMAS, read_tables
 
 STATION = Station("Metrology")
@@ -79,7 +80,8 @@ def spec_rows(cells: DataFrame, workbooks: DataFrame, specs: Sequence[JobSpec])
         F.col("row_no") >= min((s.first_row for s in specs), default=1)
     )
     declared = F.col("col_no").isin(sorted({n for s in specs for n in s.row_columns}))
-    rows = gather(body, [*SHEET, "row_no"], "col_no", F.when(declared, cell))
+    record = [*SHEET, "row_no"]
+    rows = gather(by_record(body, record), record, "col_no", F.when(declared, cell))
 
     def field_cell(field: Column) -> Column:
         on_side = F.col("side_cells")[side_key(field["side_row"], field["col_no"])]

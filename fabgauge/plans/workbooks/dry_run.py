@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import no_rows
 from fabgauge.operators.reduce import union_batches
 from fabgauge.plans.workbooks.afm import afm_records
 from fabgauge.plans.workbooks.bar_thickness import bar_thickness_records
@@ -12,7 +13,6 @@ from fabgauge.plans.workbooks.cvd import cvd_records
 from fabgauge.plans.workbooks.photoluminescence import FURNACES, photoluminescence_records
 from fabgauge.plans.workbooks.probe import probe_records, recent_workbooks
 from fabgauge.plans.workbooks.step_height import step_height_records
-from fabgauge.session import no_rows
 from fabgauge.settings import AS_OF
 from fabgauge.sources.tables import read_tables
 

@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import with_computed
 from fabgauge.functions.codes import parse_device_label
 from fabgauge.functions.numbers import larger_reading, parse_number
 from fabgauge.functions.text import before_delimiter
 from fabgauge.functions.times import excel_day
 from fabgauge.operators.catalog import FileSearch, find_files, recent_files
 from fabgauge.operators.enrich import LotPolicy, check_lots
-from fabgauge.operators.records import accepted, is_accepted, reject, with_computed
+from fabgauge.operators.records import accepted, is_accepted, reject
 from fabgauge.operators.reduce import keep_best, nest_readings, union_batches
 from fabgauge.operators.reshape import Item, text_item
 from fabgauge.operators.sheets import attach_cells, missing_sheets, select_cells, unstack_groups

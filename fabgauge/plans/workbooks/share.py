@@ -1,7 +1,7 @@
 """Taking stock of the file share: which files there are, and which are still to be processed."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +28,6 @@ BACKFILL_SEARCHES = (
     FileSearch("*bar_thk*", skip=[LOCK_FILES]),
 )
 PROBE_WORKBOOKS = FileSearch("*.xlsx", under="probe/", skip=["$*", LOCK_FILES])
-PREVIOUS_DAY = AS_OF.date() - timedelta(days=1)
 
 
 def file_catalog(
@@ -41,11 +40,15 @@ def file_catalog(
 
 
 def closest_dated_file(
-    spark: SparkSession, data_dir: str, day: date = PREVIOUS_DAY, search: FileSearch = COUNTER_FILES
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    days: int = 1,
+    search: FileSearch = COUNTER_FILES,
 ) -> DataFrame:
-    """In each folder, the daily file that is named for the date nearest to `day`."""
+    """In each folder, the daily file named for the date nearest to `days` before `as_of`."""
     files = find_files(read_table(spark, data_dir, "share_files"), search)
-    nearest = closest_date(files, day)
+    nearest = closest_date(files, as_of.date() - timedelta(days=days))
     return nearest.select("folder", "file_id", "file_name", "file_date", "distance_days")
 
 

@@ -6,9 +6,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -79,20 +77,3 @@ def job_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """A job's folder under `out_dir`; without one, a new folder in shared storage."""
     root = out_dir or f"{shared_folder(spark)}/fabgauge-{uuid.uuid4().hex}"
     return qualified_path(spark, f"{root}/{job}")
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into shared storage, where it survives the loss of any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, unlike one from `createDataFrame`."""
-    layout = f"struct<{schema}>" if isinstance(schema, str) else schema
-    return spark.range(1).limit(0).select(F.lit(None).cast(layout).alias("row")).select("row.*")
-
-
-def run(df: DataFrame) -> None:
-    """Compute every row of `df` for its side effects, and keep none."""
-    df.write.format("noop").mode("append").save()

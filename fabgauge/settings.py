@@ -1,11 +1,10 @@
 """Plant-wide defaults. Jobs take these as arguments and never read the wall clock."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
-# The moment that stands for "now" where a caller names none, and the week that ends with it.
+# The moment that stands for "now" where a caller names none.
 AS_OF = datetime(2025, 3, 31, 12)
-WEEK_BEFORE = AS_OF - timedelta(days=7)
 
 # Codes that the lot database, the inspectors and the process-control loader agree on.
 SITE = "350"

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import no_rows
 from fabgauge.functions.times import parse_time
 from fabgauge.operators.cursors import file_ledger
 from fabgauge.operators.reduce import union_batches
-from fabgauge.session import no_rows
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
 
 

@@ -17,9 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize, run
 from fabgauge.filesystem import Folder, staging_folder
 from fabgauge.functions.columns import ColumnOrName, column
-from fabgauge.session import materialize, qualified_path, run
+from fabgauge.session import qualified_path
 
 COPY_BYTES = 8 * 2**20
 SEGMENT_COLUMNS = "start bigint, length bigint, line_count bigint, part bigint, staged string"

@@ -148,7 +148,7 @@ def manifest_xml(header: Header, table_item: Column, csv_path: Column) -> Column
     return result_xml(header, [Step(column(header.operation), [pointer])])
 
 
-def read_result_xml(col: ColumnOrName) -> Column:
-    """Parse a document back into `RESULT_TYPE`. A malformed one is an error."""
+def read_result_xml(col: ColumnOrName, result_type: str = RESULT_TYPE) -> Column:
+    """Parse a document back into `RESULT_TYPE`, or a part of it. A malformed one is an error."""
     options = {"mode": "FAILFAST", "ignoreSurroundingSpaces": "false"}
-    return F.from_xml(col, f"Result {RESULT_TYPE}", options)["Result"]
+    return F.from_xml(col, f"Result {result_type}", options)["Result"]

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fabgauge.session import materialize
+from fabgauge.execution import materialize
 from fabgauge.sources.tables import SCHEMAS
 
 

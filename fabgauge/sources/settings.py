@@ -9,18 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_SETTINGS_ROWS = 2000
-
+from fabgauge.operators.enrich import Rule
 
-@dataclass(frozen=True)
-class Rule:
-    """Text that contains `match_text` gets this outcome, unless an earlier rule matches."""
-
-    rule_id: int
-    match_text: str
-    outcome: str
-    chip_part: str | None = None
-    cob_part: str | None = None
+MAX_SETTINGS_ROWS = 2000
 
 
 @dataclass(frozen=True)

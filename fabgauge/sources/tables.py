@@ -4,9 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHANNELS = range(1, 7)
 
-# Below this much per core, a table has too few splits or row groups to keep all cores busy.
-MIN_CORE_BYTES = 16 * 2**20
-
 SCHEMAS = {
     "share_files": (
         "file_id bigint, folder string, file_name string, mtime timestamp_ntz, size_bytes bigint"
@@ -61,20 +58,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def input_bytes(scan: DataFrame) -> int:
-    """The size of the files behind a plan that reads one table, as Spark has listed them."""
-    return scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan or a stream before costly work on each row.
-
-    Rows are dealt by their first column, the table's key. A scan that is large enough to fill
-    the cluster by itself is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if not scan.isStreaming and input_bytes(scan) >= cores * MIN_CORE_BYTES:
-        return scan
-    return scan.repartition(cores, scan.columns[0])

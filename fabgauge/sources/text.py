@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from fabgauge.execution import with_computed
 from fabgauge.functions.text import BYTE_ORDER_MARK, trim
-from fabgauge.operators.records import with_computed
 
 UNREADABLE = "unreadable"
 LINE_BREAK = r"\r\n|\r|\n"

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fabgauge.operators.catalog import find_files
+from fabgauge.execution import materialize, spread
+from fabgauge.operators.catalog import FileSearch, find_files
 from fabgauge.operators.reduce import union_batches
 from fabgauge.plans.drops.facet import (
     FACET_WORKBOOKS,
@@ -17,24 +18,29 @@ from fabgauge.plans.drops.facet import (
     facet_rows,
 )
 from fabgauge.plans.drops.scribe import CHECK_FILES, distinct_checks, scan_checks, with_numbers
-from fabgauge.session import job_folder, materialize
+from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
 from fabgauge.sources.files import stream_drops
-from fabgauge.sources.tables import read_table, spread
+from fabgauge.sources.tables import read_table
 from fabgauge.streaming.runner import CATCH_UP, replay_table, start_stream, start_upserts
 
 
 def _arriving(
-    spark: SparkSession, data_dir: str, share: str | None, glob: str, folder: str, batches: int
+    spark: SparkSession,
+    data_dir: str,
+    share: str | None,
+    search: FileSearch,
+    folder: str,
+    batches: int,
 ) -> DataFrame:
     """The files that arrive below `share`; without a share, the landed `file_drops` replayed."""
     if share is not None:
-        return stream_drops(spark, share, glob)
+        return stream_drops(spark, share, search.glob)
 
     def when_saved(drops: DataFrame) -> DataFrame:
-        return drops.withColumn("arrival", F.col("mtime"))
+        return find_files(drops, search).withColumn("arrival", F.col("mtime"))
 
     return replay_table(spark, data_dir, "file_drops", when_saved, folder, batches)
 
@@ -90,7 +96,7 @@ def stream_workbook_ingest(
 ) -> DataFrame:
     """Ingest the workbooks not seen yet, landed or below `share`; return each file's outcome."""
     folder = job_folder(spark, out_dir, "workbook_stream")
-    drops = _arriving(spark, data_dir, share, FACET_WORKBOOKS.glob, folder, batches)
+    drops = _arriving(spark, data_dir, share, FACET_WORKBOOKS, folder, batches)
     outbox = Outbox(spark, folder, facet_batches(STATION))
     outcomes = VersionedTable(spark, f"{folder}/file_outcomes")
     lots = read_table(spark, data_dir, "lots")
@@ -121,7 +127,7 @@ def stream_scribe_checks(
 ) -> DataFrame:
     """Add the check files not seen yet, landed or below `share`, to the daily defect totals."""
     folder = job_folder(spark, out_dir, "scribe_stream")
-    drops = _arriving(spark, data_dir, share, CHECK_FILES.glob, folder, batches)
+    drops = _arriving(spark, data_dir, share, CHECK_FILES, folder, batches)
     table = KeyedTable(spark, f"{folder}/totals", ["folder", "check_day"])
     start_scribe_checks(drops, table).awaitTermination()
     return table.read()

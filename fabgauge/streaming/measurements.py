@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fabgauge.execution import run
 from fabgauge.functions.text import is_blank
 from fabgauge.operators.enrich import LotPolicy, check_lots
 from fabgauge.operators.records import is_accepted
 from fabgauge.plans.logs.publish import STATION
 from fabgauge.plans.logs.rows import ROW_KEY, check_measurements, with_typed
-from fabgauge.session import job_folder, run
+from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, Station
 from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.outbox import Outbox
@@ -26,7 +27,8 @@ IDENTITY = (*ROW_KEY, "operation_name", "serial_no", "start_time", "result_value
 
 def _replay_reads(spark: SparkSession, data_dir: str, folder: str, batches: int) -> DataFrame:
     def when_saved(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("arrival", F.col("saved_at"))
+        used = rows.drop("operator_code", "location_code", "address_code", "verdict")
+        return used.withColumn("arrival", F.col("saved_at"))
 
     return replay_table(spark, data_dir, "measurement_rows", when_saved, folder, batches)
 

@@ -77,7 +77,8 @@ def stream_particle_peak(
     files = read_table(spark, data_dir, "share_files")
 
     def when_saved(readings: DataFrame) -> DataFrame:
-        return readings.join(files.selectExpr("file_id", "mtime AS arrival"), "file_id", "left")
+        used = readings.select(*LINEAGE, "pt_name", "res_time", "ch1_count")
+        return used.join(files.selectExpr("file_id", "mtime AS arrival"), "file_id", "left")
 
     readings = replay_table(spark, data_dir, "particle_readings", when_saved, folder, batches)
     start_particle_peak(readings, files, folder).awaitTermination()

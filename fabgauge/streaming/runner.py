@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fabgauge.execution import no_rows, run
 from fabgauge.functions.times import epoch_seconds
-from fabgauge.session import no_rows, run, temporary_settings
+from fabgauge.session import temporary_settings
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
 from fabgauge.sources.tables import SCHEMAS, read_table, table_path
 
@@ -101,7 +102,7 @@ def replay_table(
 
     A table of many files is streamed where it lies, in the order in which they landed. One of
     fewer files than `batches` is first cut into files in the job's `folder`, once, along the
-    `arrival` time that `with_arrival` adds.
+    `arrival` time that `with_arrival` adds. It may also leave out what the stream does not read.
     """
     history, source = read_table(spark, data_dir, table), table_path(data_dir, table)
     files = len(history.inputFiles())

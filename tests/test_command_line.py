@@ -125,6 +125,8 @@ def test_any_job_can_be_listed_and_run(spark, plant, tmp_path, capsys):
     assert_same_rows(saved, [("latin-1", "José")])
     with pytest.raises(SystemExit, match="takes no days"):
         cli.main([*scan, "--set=days=3"])
+    with pytest.raises(SystemExit, match="needs --as-of"):
+        cli.main(["run", "daily_yield", f"--data={tmp_path}"])
 
 
 def test_a_later_landing_decodes_only_changed_workbooks(spark, tmp_path):

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fabgauge.cli import available_jobs
+from fabgauge.execution import broadcast_if_small
 from fabgauge.operators.enrich import LotPolicy, check_lots
-from fabgauge.operators.reduce import broadcast_if_small, keep_best, stamp_latest
+from fabgauge.operators.reduce import keep_best, stamp_latest
 from fabgauge.plans.logs import process_control, quality
 from fabgauge.plans.workbooks import bar_thickness, coating, configured, grids, probe
 from fabgauge.session import job_folder, shared_folder, temporary_settings
