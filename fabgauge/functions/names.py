@@ -62,8 +62,8 @@ def _last_dot(name: ColumnOrName) -> Column:
 
 
 def stem(name: ColumnOrName) -> Column:
-    """A file name without its extension."""
-    return F.left(name, _last_dot(name) - 1)
+    """A file name without its folders and extension."""
+    return F.substring_index(F.left(name, _last_dot(name) - 1), "/", -1)
 
 
 def with_suffix(name: ColumnOrName, suffix: ColumnOrName) -> Column:
@@ -77,6 +77,16 @@ def fit_name(name: ColumnOrName) -> Column:
     return F.when(F.octet_length(name) > MAX_NAME_BYTES, short).otherwise(column(name))
 
 
+def in_subfolder(name: ColumnOrName, subfolders: int) -> Column:
+    """A file's path in one of several numbered folders, always the same for the same name.
+
+    File systems limit the entries of one folder, and make its writers wait for each other.
+    """
+    if subfolders <= 1:
+        return column(name)
+    return F.concat_ws("/", F.pmod(F.xxhash64(name), F.lit(subfolders)), name)
+
+
 def safe_path(path: ColumnOrName) -> Column:
     """A relative path that stays inside its folder. Altered segments get a digest."""
 

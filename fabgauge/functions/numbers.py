@@ -10,6 +10,9 @@ from fabgauge.functions.text import SPACE, trim
 
 NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
+# Enough decimal places for the smallest double.
+MAX_DECIMALS = 340
+
 
 def parse_number(col: ColumnOrName) -> Column:
     """A finite double from decimal or scientific notation; null for anything else.
@@ -43,15 +46,13 @@ def parse_flag(text: ColumnOrName, kind: ColumnOrName | None = None) -> Column:
     return F.when(text.isNotNull(), ~(is_false | is_zero))
 
 
-def number_text(col: ColumnOrName) -> Column:
-    """A number as text, without an exponent from 1e-4 to 1e16; Spark alone prints `1.0E7`."""
-    value = column(col)
-    text = value.cast("string")
-    padded = value.try_cast("decimal(38,21)").cast("string")
-    return F.when(
-        text.contains("E") & F.abs(value).between(1e-4, 1e16),
-        F.regexp_replace(padded, r"(?<=[0-9])0+\z", ""),
-    ).otherwise(text)
+def number_text(col: ColumnOrName, decimals: int = 1) -> Column:
+    """A number as text that reads back equal, with at least `decimals` places and no exponent.
+
+    A bare cast would print `1.0E7`.
+    """
+    pattern = "0." + ("0" * decimals).ljust(MAX_DECIMALS, "#")
+    return F.call_function("format_number", column(col).cast("double"), F.lit(pattern))
 
 
 def larger_reading(first: ColumnOrName, second: ColumnOrName) -> Column:

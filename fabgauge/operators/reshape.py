@@ -20,6 +20,7 @@ class Item:
     data_type: str = "Numeric"
     units: str | None = ""
     comparison: str | None = None
+    decimals: int = 1
 
     @property
     def is_numeric(self) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fabgauge.execution import materialize
 from fabgauge.functions.codes import recode_verdict
-from fabgauge.functions.names import batch_name
+from fabgauge.functions.names import batch_name, fit_name
 from fabgauge.functions.text import trim
 from fabgauge.operators.enrich import LotPolicy, enrich_lots
 from fabgauge.operators.records import require_fields
@@ -16,15 +16,9 @@ from fabgauge.plans.logs.rows import ROW_KEY, current_rows, read_current, with_t
 from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, Station
 from fabgauge.sinks.csv import CsvLayout, write_csv_batch
-from fabgauge.sinks.files import FileSplit
+from fabgauge.sinks.files import FileSplit, write_documents
 from fabgauge.sinks.outbox import Outbox, Shipment
-from fabgauge.sinks.outputs import (
-    BATCHES,
-    DOCUMENTS,
-    Manifests,
-    unique_names,
-    write_document_folders,
-)
+from fabgauge.sinks.outputs import BATCHES, DOCUMENTS, Manifests, unique_names
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
 from fabgauge.sinks.xml import Header, Step, read_result_xml, result_xml, sorting_step
 from fabgauge.sources.tables import read_table, read_tables
@@ -178,6 +172,7 @@ def result_xml_publish(
     out_dir: str | None = None,
     station: Station = STATION,
     as_files: bool = False,
+    subfolders: int = 256,
 ) -> DataFrame:
     """Store a result document per measurement, and return what the stored documents say.
 
@@ -195,6 +190,6 @@ def result_xml_publish(
     documents = table.replace(named.select(*ROW_KEY, "file_name", body))
     if as_files:
         target = f"{folder}/{DOCUMENTS}"
-        write_document_folders(documents, "document_xml", target, documents.count())
+        write_documents(documents, fit_name("file_name"), "document_xml", target, subfolders)
     parsed = documents.withColumn("result", read_result_xml("document_xml", READ_BACK_TYPE))
     return parsed.select(*ROW_KEY, *_read_back(F.col("result")), "document_xml")

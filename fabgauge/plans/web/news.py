@@ -20,6 +20,7 @@ from fabgauge.sinks.tables import VersionedTable
 from fabgauge.sources.tables import read_table, read_tables
 
 PREAMBLE = "# News digest"
+SUBFOLDERS = 64
 
 
 def search_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,7 +32,11 @@ def search_articles(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def news_digest_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, preamble: str = PREAMBLE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    preamble: str = PREAMBLE,
+    subfolders: int = SUBFOLDERS,
 ) -> DataFrame:
     """Write a digest per search, with the stored pages' text in place of the snippets."""
     responses, pages = read_tables(spark, data_dir, "api_responses", "stored_pages")
@@ -39,11 +44,13 @@ def news_digest_job(
     digests = materialize(article_digest(articles))
     name = F.format_string("digest_%d.md", "response_id")
     body = F.concat(F.lit(f"{preamble}\n\n"), "digest")
-    write_documents(digests, name, body, job_folder(spark, out_dir, "news_digests"))
+    write_documents(digests, name, body, job_folder(spark, out_dir, "news_digests"), subfolders)
     return digests
 
 
-def news_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def news_report_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, subfolders: int = SUBFOLDERS
+) -> DataFrame:
     """Write each request's best reply as an HTML file, without its code fences."""
     attempts = completion_text(read_table(spark, data_dir, "api_responses"))
     reports = materialize(
@@ -57,5 +64,5 @@ def news_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
     name = F.format_string("report_%d.html", "request_id")
     folder = job_folder(spark, out_dir, "news_reports")
-    write_documents(reports.where("NOT failed"), name, "report_html", folder)
+    write_documents(reports.where("NOT failed"), name, "report_html", folder, subfolders)
     return reports

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fabgauge.execution import materialize, run
 from fabgauge.filesystem import Folder, staging_folder
 from fabgauge.functions.columns import ColumnOrName, column
+from fabgauge.functions.names import in_subfolder
 from fabgauge.session import qualified_path
 
 COPY_BYTES = 8 * 2**20
@@ -38,8 +39,10 @@ class FileSplit:
     order: Sequence[str]
 
 
-def write_documents(df: DataFrame, name: ColumnOrName, body: ColumnOrName, folder: str) -> None:
-    """Write one UTF-8 file per row. Writing a name again replaces the file."""
+def write_documents(
+    df: DataFrame, name: ColumnOrName, body: ColumnOrName, folder: str, subfolders: int = 1
+) -> None:
+    """Write one UTF-8 file per row, spread over `subfolders`. Writing a name again replaces it."""
     location = qualified_path(df.sparkSession, folder)
 
     def write_rows(batches: Batches) -> Batches:
@@ -50,6 +53,7 @@ def write_documents(df: DataFrame, name: ColumnOrName, body: ColumnOrName, folde
             yield pa.record_batch({"files": [batch.num_rows]})
 
     files = df.select(column(name).alias("name"), column(body).cast("binary").alias("body"))
+    files = files.withColumn("name", in_subfolder("name", subfolders))
     run(files.mapInArrow(write_rows, "files bigint"))
 
 

@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fabgauge.functions.columns import ColumnOrName, column
-from fabgauge.functions.names import MANIFEST_KEYS, batch_name, fit_name, stem, with_suffix
+from fabgauge.functions.names import (
+    MANIFEST_KEYS,
+    batch_name,
+    fit_name,
+    in_subfolder,
+    stem,
+    with_suffix,
+)
 from fabgauge.functions.text import ascii_upper
 from fabgauge.functions.times import time_literal
 from fabgauge.operators.records import LEADING_COLUMNS
@@ -23,7 +30,10 @@ DOCUMENTS = "documents"
 BATCHES = "batches"
 MANIFESTS = "manifests"
 
-FILES_PER_TASK = 50_000
+# A large shipment is spread over subfolders, each for this many records.
+DOCUMENTS_PER_FOLDER = 1000
+BATCHED_RECORDS_PER_FOLDER = 50_000
+FOLDERS_PER_TASK = 50
 
 
 def unique_names(df: DataFrame, suffix: ColumnOrName, taken: DataFrame | None = None) -> DataFrame:
@@ -47,17 +57,10 @@ def unique_names(df: DataFrame, suffix: ColumnOrName, taken: DataFrame | None =
     )
 
 
-def write_document_folders(
-    named: DataFrame, body: ColumnOrName, folder: str, size: int, folder_files: int = 1000
-) -> None:
-    """Write `size` documents under their `file_name`, about `folder_files` to a subfolder.
-
-    File systems limit the entries of one folder, and make its writers wait for each other.
-    """
-    subfolder = F.pmod(F.xxhash64("file_name"), F.lit(max(1, ceil(size / folder_files))))
-    tasks = max(named.sparkSession.sparkContext.defaultParallelism, size // FILES_PER_TASK)
-    path = F.concat_ws("/", subfolder, fit_name("file_name"))
-    write_documents(named.repartition(tasks, "file_name"), path, body, folder)
+def _deal_out(files: DataFrame, subfolders: int) -> DataFrame:
+    """Size tasks by the files they create, which costs far more than their rows' bytes suggest."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, subfolders // FOLDERS_PER_TASK), "file_name")
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,9 @@ class Documents:
             taken = taken.where(start >= time_literal(earliest.replace(microsecond=0))).select(name)
         named = unique_names(shipment.records.select("*", name), "record_id", taken)
         folder = f"{shipment.folder}/{DOCUMENTS}/{shipment.label}"
-        write_document_folders(named, self.body, folder, shipment.size)
+        subfolders = ceil(shipment.size / DOCUMENTS_PER_FOLDER)
+        files = _deal_out(named, subfolders)
+        write_documents(files, fit_name("file_name"), self.body, folder, subfolders)
 
 
 @dataclass(frozen=True)
@@ -102,12 +107,12 @@ class Manifests:
         sources = {"serial_no": self.serial, "operator_code": self.operator}
         firsts = {name: source for name, source in sources.items() if source}
         operator = "operator_code" if self.operator else F.lit(None)
-        return batch_summary(records, split.keys, self.time, split.order, firsts).withColumns(
+        batches = batch_summary(records, split.keys, self.time, split.order, firsts)
+        return batches.withColumn("file_name", column(split.name)).withColumns(
             {
-                "serial_no": F.col("serial_no") if self.serial else stem(split.name),
+                "serial_no": F.col("serial_no") if self.serial else stem("file_name"),
                 "operator_code": F.coalesce(operator, F.lit(NOT_AVAILABLE)),
                 "table_item": F.concat(F.lit("tbl_"), ascii_upper(self.table)),
-                "file_name": column(split.name),
             }
         )
 
@@ -119,11 +124,20 @@ class Manifests:
         folder = f"{job_folder}/{BATCHES}/".removeprefix("file:")
         return manifest_xml(header, F.col("table_item"), F.concat(F.lit(folder), "file_name"))
 
-    def write(self, batches: DataFrame, job_folder: str, date: ColumnOrName = "first_time") -> None:
+    def write(
+        self,
+        batches: DataFrame,
+        job_folder: str,
+        date: ColumnOrName = "first_time",
+        subfolders: int = 1,
+    ) -> None:
         """Write the manifests of summarized batches, each named after its CSV and `date`."""
         header = Header(self.station, part=F.lit(self.part), serial=stem("file_name"), start=date)
-        name = fit_name(header.file_name(MANIFEST_KEYS))
-        write_documents(batches, name, self.body(job_folder), f"{job_folder}/{MANIFESTS}")
+        named = batches.withColumn("manifest_name", header.file_name(MANIFEST_KEYS))
+        if subfolders > 1:
+            named = _deal_out(named, subfolders)
+        folder = f"{job_folder}/{MANIFESTS}"
+        write_documents(named, fit_name("manifest_name"), self.body(job_folder), folder, subfolders)
 
 
 def leading_columns(station: Station) -> dict[str, ColumnOrName]:
@@ -154,9 +168,11 @@ class CsvBatches:
         if shipment.size > self.volume_rows:
             records = self._with_volumes(records, keys)
             keys, name_parts = [*keys, "volume"], [*name_parts, "volume"]
-        split = FileSplit(keys, batch_name(*name_parts), self.order)
+        subfolders = ceil(shipment.size / BATCHED_RECORDS_PER_FOLDER) if self.per else 1
+        split = FileSplit(keys, in_subfolder(batch_name(*name_parts), subfolders), self.order)
         write_csv_batch(records, split, self.layout, f"{shipment.folder}/{BATCHES}")
-        self.manifests.write(self.manifests.summarize(records, split), shipment.folder)
+        batches = self.manifests.summarize(records, split)
+        self.manifests.write(batches, shipment.folder, subfolders=subfolders)
 
     def _with_volumes(self, records: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Deal oversized batches onto a numbered `volume`, which is null for the others."""

@@ -75,9 +75,9 @@ def sorting_step(position: ColumnOrName | None, *extra: Item) -> Step:
 
     `extra` items take the place of the two lot numbers.
     """
-    items = [Item("STARTTIME_SORTED", excel_day("start_time"))]
+    items = [Item("STARTTIME_SORTED", excel_day("start_time"), decimals=0)]
     if position is not None:
-        items.append(Item("SORTNUMBER", position))
+        items.append(Item("SORTNUMBER", position, decimals=0))
     lot = (logged_item("LotNumber_5", "serial_no"), logged_item("LotNumber_9", "lot9"))
     return Step("SORTED_DATA", [*items, *(extra or lot)])
 
@@ -91,7 +91,7 @@ def _data_element(item: Item) -> Markup:
         "DataType": item.data_type,
         "Name": _label(item.name),
         "Units": item.units,
-        "Value": number_text(item.value) if item.is_numeric else escape(item.value),
+        "Value": number_text(item.value, item.decimals) if item.is_numeric else escape(item.value),
         "CompOperation": item.comparison,
     }
     return element(3, "Data", attributes)

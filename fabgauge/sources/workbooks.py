@@ -155,7 +155,9 @@ class _LegacyWorkbook:
         return "text", value
 
 
-def _decode(file_id: int, content: bytes, sheet: str | None, area: CellRange) -> list[tuple]:
+def decode_workbook(
+    file_id: int, content: bytes, sheet: str | None, area: CellRange
+) -> list[tuple]:
     """All wanted cells of one workbook, or a single row that says why there are none."""
     try:
         legacy = content.startswith(LEGACY_SIGNATURE)
@@ -195,7 +197,7 @@ def scan_workbooks(drops: DataFrame, sheet: str | None = None, area: str = "A1:"
         rows = []
         for batch in batches:
             for file_id, content in zip(*batch.columns):
-                rows += _decode(file_id.as_py(), content.as_py(), sheet, bounds)
+                rows += decode_workbook(file_id.as_py(), content.as_py(), sheet, bounds)
                 if len(rows) >= BATCH_CELLS:
                     yield from _batches(rows)
                     rows = []

@@ -101,6 +101,13 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected)
 
 
+def by_name(files: dict[str, bytes]) -> dict[str, bytes]:
+    """Files by their name alone, which must be unique across the folders."""
+    named = {Path(path).name: content for path, content in files.items()}
+    assert len(named) == len(files)
+    return named
+
+
 def files_in(folder: Path) -> dict[str, bytes]:
     """The content of every file below a folder, by relative path."""
     paths = (path for path in Path(folder).rglob("*") if path.is_file())

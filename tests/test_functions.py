@@ -90,7 +90,7 @@ TEXT_CASES = {
     "recode_verdict": (codes.recode_verdict, {"合格": "Passed", "不合格": "Fail", None: "Fail"}),
     "safe_name": (names.safe_name, {" a/b:c\n": "a_b_c", "??": "NA", "_ _": "NA", None: "NA"}),
     "with_suffix": (lambda col: names.with_suffix(col, F.lit("7")), {"a.1.xml": "a.1_7.xml"}),
-    "stem": (names.stem, {"a.1.csv": "a.1"}),
+    "stem": (names.stem, {"a.1.csv": "a.1", "7/a.csv": "a"}),
     "is_valid_json": (
         is_valid_json,
         {'{"a": [1]}': True, '{"a": [1]': False, "{} x": False, "{'a': 1}": False, None: False},
@@ -150,9 +150,13 @@ def test_times_are_read_strictly(spark):
     assert applied(spark, times.parse_time, texts) == {t: slow.time(t) for t in texts}
 
 
-def test_numbers_are_written_without_needless_exponents(spark):
+def test_numbers_are_written_plainly_and_read_back_equal(spark):
     values = [0.0, -1.5, 1e7, 12345678.25, 0.0005, 1e15]
     assert applied(spark, numbers.number_text, values, "double") == {v: repr(v) for v in values}
+    random = Random(3)
+    extremes = [5e-324, *(random.uniform(-1, 1) * 10.0**power for power in range(-308, 309))]
+    for value, written in applied(spark, numbers.number_text, extremes, "double").items():
+        assert "E" not in written and float(written) == value
 
 
 def test_buckets_align_with_the_epoch(spark):

@@ -21,8 +21,10 @@ from fabgauge.settings import AS_OF
 from fabgauge.sinks.cursors import RowCursors, TimeCursors
 from fabgauge.sinks.outputs import Documents, Manifests
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
+from fabgauge.sources.tables import read_table, table_path
 from fabgauge.streaming import drops, measurements, particles
 from fabgauge.streaming.runner import start_stream
+from fabgauge.streaming.sql import LOG_PROGRESS_SQL
 from tests.support import assert_same_rows, at, files_in, frame, run_sql, table_rows, write_tables
 
 PUBLISHED = ("/documents/", "/batches/", "/manifests/")
@@ -158,6 +160,16 @@ def test_streams_do_not_depend_on_batches_or_restarts(spark, small_dir, tmp_path
     assert kinds.count("csv") == kinds.count("xml")
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, small_dir, tmp_path):
+    rows, growing = read_table(spark, small_dir, "measurement_rows"), str(tmp_path / "data")
+    for condition in ("row_no % 2 = 0", "row_no % 2 = 1"):
+        arriving = rows.where(condition).repartition(4)
+        arriving.write.mode("append").parquet(table_path(growing, "measurement_rows"))
+        progress = measurements.stream_log_progress(spark, growing, str(tmp_path), batches=2)
+    assert_same_rows(progress, run_sql(small_dir, LOG_PROGRESS_SQL)[1])
+    assert not (tmp_path / "log_progress/arrivals").exists()
+
+
 def test_closed_windows_equal_the_batch_peaks(spark, tmp_path):
     schema = "file_id bigint, row_no int, point string, time timestamp_ntz, count double"
     days = [

@@ -20,11 +20,11 @@ from fabgauge.sinks.csv import CsvLayout, write_csv_batch
 from fabgauge.sinks.cursors import FileLedger, RowCursors, TimeCursors
 from fabgauge.sinks.files import FileSplit, write_documents
 from fabgauge.sinks.outbox import Outbox
-from fabgauge.sinks.outputs import CsvBatches, Documents, Manifests, write_document_folders
+from fabgauge.sinks.outputs import CsvBatches, Documents, Manifests
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
 from fabgauge.sinks.xml import Header, Step, StepForEach, read_result_xml, result_xml
 from tests.odd_tables import ODD_TEXTS
-from tests.support import assert_same_rows, at, files_in, frame
+from tests.support import assert_same_rows, at, by_name, files_in, frame
 
 STATION = Station('Bench "A" & <B>')
 RECORD = (
@@ -75,12 +75,12 @@ def test_writing_a_name_again_replaces_the_document(spark, tmp_path):
     assert files_in(tmp_path) == {"a.txt": "二番目".encode()}
 
 
-def test_many_documents_are_spread_over_subfolders(spark, tmp_path):
-    named = spark.range(200).selectExpr("id || '.xml' AS file_name")
-    write_document_folders(named, "file_name", str(tmp_path), size=200, folder_files=50)
+def test_documents_keep_their_subfolder_when_more_are_added(spark, tmp_path):
+    for count in (50, 200):
+        named = spark.range(count).selectExpr("id || '.xml' AS name")
+        write_documents(named, "name", "name", str(tmp_path), subfolders=4)
     assert sorted(path.name for path in tmp_path.iterdir()) == ["0", "1", "2", "3"]
-    written = {Path(path).name: body for path, body in files_in(tmp_path).items()}
-    assert written == {f"{n}.xml": f"{n}.xml".encode() for n in range(200)}
+    assert by_name(files_in(tmp_path)) == {f"{n}.xml": f"{n}.xml".encode() for n in range(200)}
 
 
 def test_a_csv_that_many_tasks_write_has_exact_bytes(spark, tmp_path):
@@ -199,12 +199,13 @@ def test_nothing_is_published_for_an_empty_batch(spark, tmp_path):
     assert not (tmp_path / "batches").exists() and not (tmp_path / "manifests").exists()
 
 
-def test_an_oversized_batch_goes_out_in_volumes_with_a_manifest_each(spark, tmp_path):
+def test_a_large_shipment_goes_out_in_volumes_and_subfolders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fabgauge.sinks.outputs.BATCHED_RECORDS_PER_FOLDER", 10)
     records = checked(spark, *((n, "A", []) for n in range(90)))
-    batch_outbox(spark, tmp_path, volume_rows=30).publish(records, AS_OF)
+    batch_outbox(spark, tmp_path, per=["serial_no"], volume_rows=30).publish(records, AS_OF)
     manifests = map(ElementTree.fromstring, files_in(tmp_path / "manifests").values())
     volumes = [Path(manifest.find(".//Data").get("Value")) for manifest in manifests]
-    assert len(volumes) == 3 and sorted(volumes) == sorted((tmp_path / "batches").iterdir())
+    assert len(volumes) == 3 and sorted(volumes) == sorted(tmp_path.glob("batches/*/*"))
     rows = (row for path in volumes for row in csv.DictReader(path.read_text().splitlines()))
     assert sorted(int(row["Row"]) for row in rows) == list(range(90))
 
@@ -214,7 +215,7 @@ def test_documents_with_equal_headers_get_distinct_names_across_runs(spark, tmp_
     outbox = Outbox(spark, str(tmp_path), Documents(header, result_xml(header, [])))
     outbox.publish(checked(spark, (1, "A", []), (2, "B", []), (3, "B", [])), AS_OF)
     outbox.publish(checked(spark, (4, "A", []), (5, "C", [])), AS_OF + timedelta(days=1))
-    names = {Path(path).name for path in files_in(tmp_path / "documents")}
+    names = by_name(files_in(tmp_path / "documents"))
     plain = (
         "Site=350,ProductFamily=FAB,Operation=Etch,PartNumber=P1,SerialNumber={},"
         "Testdate=2025-03-30T08.00.00.xml"

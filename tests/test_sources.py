@@ -1,15 +1,18 @@
 """Reading workbooks, CSV files, text and folders. Damaged inputs are made up for the tests."""
 
+import sys
 from random import Random
+from unittest.mock import Mock
 
 import duckdb
 import pytest
 
+from fabgauge.operators.ranges import CellRange
 from fabgauge.sources import settings
 from fabgauge.sources.files import list_files, read_drops
 from fabgauge.sources.lots import LotDatabase
 from fabgauge.sources.text import scan_csv, scan_text_lines
-from fabgauge.sources.workbooks import LEGACY_SIGNATURE, scan_workbooks
+from fabgauge.sources.workbooks import LEGACY_SIGNATURE, decode_workbook, scan_workbooks
 from tests import brute_force as slow
 from tests.support import assert_same_rows, frame
 from tests.xlsx import workbook
@@ -73,6 +76,24 @@ def test_a_damaged_workbook_is_one_row_and_spares_the_others(spark):
     )
 
 
+def test_legacy_workbooks_are_read_through_xlrd_where_it_is_installed(monkeypatch):
+    xlrd = Mock(XL_CELL_NUMBER=2, XL_CELL_DATE=3, XL_CELL_BOOLEAN=4, XL_CELL_ERROR=5)
+    xlrd.error_text_from_code = {42: "#N/A"}
+    stored = enumerate(["", "text", 7.0, 45747.5, 1, 42])
+    book = xlrd.open_workbook.return_value
+    book.datemode = 0
+    book.sheet_names.return_value = ["S"]
+    book.sheet_by_name("S").get_rows.return_value = [[Mock(ctype=t, value=v) for t, v in stored]]
+    monkeypatch.setitem(sys.modules, "xlrd", xlrd)
+    assert [cell[4:] for cell in decode_workbook(1, LEGACY_SIGNATURE, None, CellRange())] == [
+        (2, "text", "text"),
+        (3, "number", "7"),
+        (4, "time", "2025-03-31 12:00:00"),
+        (5, "bool", "TRUE"),
+        (6, "error", "#N/A"),
+    ]
+
+
 def test_csv_records_equal_those_of_the_standard_library(spark):
     pieces = [b"a", b" ", b",", b",", b'"', b'""', b"\n", b"\r\n", "é".encode()]
     files = random_files(1, pieces) + random_files(2, [*pieces, b"\xe9"])

@@ -8,7 +8,7 @@ from fabgauge.plans.web import bibliography, news
 from fabgauge.plans.web.pages import article_text, missing_pages, page_metadata
 from fabgauge.sinks.tables import VersionedTable
 from tests import brute_force as slow
-from tests.support import assert_same_rows, files_in, table_rows
+from tests.support import assert_same_rows, by_name, files_in, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -109,13 +109,13 @@ def test_news_digest_job(spark, data_dir, pages, tmp_path):
     ]
     assert_same_rows(news.news_digest_job(spark, data_dir, str(tmp_path), "Today"), expected)
     files = {f"digest_{row[0]}.md": f"Today\n\n{row[-1]}".encode() for row in expected}
-    assert files_in(tmp_path / "news_digests") == files
+    assert by_name(files_in(tmp_path / "news_digests")) == files
 
 
 def test_only_successful_requests_get_a_report_file(spark, small_dir, tmp_path):
     reports = news.news_report_job(spark, small_dir, str(tmp_path)).where("NOT failed").collect()
     expected = {f"report_{row.request_id}.html": row.report_html.encode() for row in reports}
-    assert files_in(tmp_path / "news_reports") == expected
+    assert by_name(files_in(tmp_path / "news_reports")) == expected
 
 
 def test_missing_pages(spark, data_dir, lists, pages):
