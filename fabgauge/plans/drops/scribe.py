@@ -193,7 +193,8 @@ def scribe_table_job(
     )
     outbox = Outbox(spark, job_folder(spark, out_dir, "scribe_table"), output)
     name = batch_name("operation_name", "saved").alias("batch_name")
-    published = outbox.publish(records, as_of, ["drop_id", "row_no", *CSV_COLUMNS.values()])
+    identity = ["drop_id", "row_no", *CSV_COLUMNS.values()]
+    published = outbox.publish(records, as_of, identity, time="date_time")
     return published.select("drop_id", "row_no", name, *CSV_COLUMNS.values())
 
 

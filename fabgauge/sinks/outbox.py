@@ -16,6 +16,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize
 from fabgauge.filesystem import Folder
 from fabgauge.functions.columns import fingerprint
 from fabgauge.functions.times import time_literal
@@ -58,6 +59,13 @@ class Output(Protocol):
         """Write the shipment's files. Doing so twice must leave the same files."""
 
 
+def _unknown(records: DataFrame, known: DataFrame, time: str) -> DataFrame:
+    """The records that are not `known`. History older than all of them is skipped in the scan."""
+    (earliest,) = records.agg(F.min(time)).first()
+    recent = known.where(F.isnull(time) | (F.col(time) >= time_literal(earliest or datetime.max)))
+    return records.join(recent.select("record_id"), "record_id", "left_anti")
+
+
 class Outbox:
     """One job's folder: its ledger of records and the files published from it."""
 
@@ -67,19 +75,23 @@ class Outbox:
         self._receipts = Folder(f"{folder}/_delivered")
 
     def publish(
-        self, checked: DataFrame, as_of: datetime, identity: Sequence[str] | None = None
+        self,
+        checked: DataFrame,
+        as_of: datetime,
+        identity: Sequence[str] | None = None,
+        time: str = "start_time",
     ) -> DataFrame:
         """Publish or quarantine the records that the ledger does not hold yet.
 
         Records are the same if they agree in `identity`, by default in every column, so a
-        corrected row counts as new. Returns everything published for `as_of`, by this run
-        or an earlier attempt at it.
+        corrected row counts as new. `time` is one of those columns. Returns everything
+        published for `as_of`, by this run or an earlier attempt at it.
         """
         identity = identity or [name for name in checked.columns if name != "raw_text"]
         records = checked.withColumn("record_id", fingerprint(*identity))
         known = self.ledger.read()
         if known is not None:
-            records = records.join(known.select("record_id"), "record_id", "left_anti")
+            records = _unknown(materialize(records), known, time)
         tag = f"{as_of:%Y%m%d%H%M%S}"
         self.stage(records.select(*checked.columns, "record_id"), as_of, tag)
         self.deliver()

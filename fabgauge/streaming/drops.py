@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fabgauge.execution import materialize, spread
+from fabgauge.execution import materialize, no_rows, spread
 from fabgauge.operators.catalog import FileSearch, find_files
 from fabgauge.operators.reduce import union_batches
 from fabgauge.plans.drops.facet import (
@@ -26,6 +26,15 @@ from fabgauge.sources.files import stream_drops
 from fabgauge.sources.tables import read_table
 from fabgauge.streaming.runner import CATCH_UP, replay_table, start_stream, start_upserts
 
+OUTCOME_COLUMNS = (
+    "drop_id bigint, file_state string, rows_read bigint, rows_published bigint,"
+    " last_time timestamp_ntz"
+)
+TOTAL_COLUMNS = (
+    "folder string, check_day date, check_count bigint, defective_checks bigint,"
+    " unseparate_total double, peeling_total double"
+)
+
 
 def _arriving(
     spark: SparkSession,
@@ -101,7 +110,7 @@ def stream_workbook_ingest(
     outcomes = VersionedTable(spark, f"{folder}/file_outcomes")
     lots = read_table(spark, data_dir, "lots")
     start_workbook_ingest(drops, lots, outbox, outcomes, as_of).awaitTermination()
-    return outcomes.read().drop("version")
+    return (outcomes.read() or no_rows(spark, OUTCOME_COLUMNS)).drop("version")
 
 
 def start_scribe_checks(
@@ -130,4 +139,4 @@ def stream_scribe_checks(
     drops = _arriving(spark, data_dir, share, CHECK_FILES, folder, batches)
     table = KeyedTable(spark, f"{folder}/totals", ["folder", "check_day"])
     start_scribe_checks(drops, table).awaitTermination()
-    return table.read()
+    return table.read() or no_rows(spark, TOTAL_COLUMNS)

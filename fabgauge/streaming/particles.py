@@ -70,9 +70,16 @@ def start_particle_peak(
 
 
 def stream_particle_peak(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batches: int = 3,
+    backfill: bool = False,
 ) -> DataFrame:
-    """Fold the readings not seen yet into the peaks per point and period, and return those."""
+    """Fold the readings not seen yet into the peaks per point and period, and return those.
+
+    With `backfill`, the readings that were set aside as late then compete for the peaks too.
+    """
     folder = job_folder(spark, out_dir, "particle_stream")
     files = read_table(spark, data_dir, "share_files")
 
@@ -82,8 +89,10 @@ def stream_particle_peak(
 
     readings = replay_table(spark, data_dir, "particle_readings", when_saved, folder, batches)
     start_particle_peak(readings, files, folder).awaitTermination()
-    peaks = peak_table(spark, folder).read()
-    return peaks.selectExpr(
+    peaks = peak_table(spark, folder)
+    if backfill:
+        peaks.upsert(combine_peaks(late_readings(spark, folder).read()))
+    return peaks.read().selectExpr(
         "pt_name",
         "bucket_start AS window_start",
         "on_time_count AS reading_count",

@@ -148,6 +148,9 @@ def test_a_later_landing_decodes_only_changed_workbooks(spark, tmp_path):
 
 def test_streams_pick_up_files_that_arrive_between_runs(spark, plant, tmp_path):
     share, arguments = tmp_path / "share", (spark, f"{plant}/data", str(tmp_path))
+    share.mkdir()
+    assert stream_workbook_ingest(*arguments, share=str(share)).isEmpty()
+    assert stream_scribe_checks(*arguments, share=str(share)).isEmpty()
     for number, content in enumerate([facet_workbook(), b"torn"]):
         put(share, f"line/{number}_facet_thk.xlsx", content)
         put(share, f"line/dailycheck{number}.csv", CHECKS.encode())

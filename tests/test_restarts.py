@@ -76,6 +76,17 @@ def test_the_daily_run_isolates_failures_and_resumes(spark, small_dir, tmp_path)
     assert published(tmp_path / "broken") == published(tmp_path / "unbroken")
 
 
+def test_the_next_run_publishes_and_quarantines_nothing_again(spark, small_dir, tmp_path):
+    def quarantine():
+        return {path for path in files_in(tmp_path) if "/status=quarantined/" in path}
+
+    daily.run_jobs(spark, small_dir, str(tmp_path), AS_OF)
+    before = published(tmp_path), quarantine()
+    later = daily.run_jobs(spark, small_dir, str(tmp_path), at("03-31 18:00")).collect()
+    assert {(entry.state, entry.rows_published) for entry in later} == {(daily.FINISHED, 0)}
+    assert all(before) and (published(tmp_path), quarantine()) == before
+
+
 def test_the_daily_summary_counts_what_each_job_returned(spark, tmp_path):
     rows = [(1, at("03-01")), (1, at("03-03")), (2, at("03-02"))]
     jobs = {
@@ -170,6 +181,14 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, small_dir, tmp_p
     assert not (tmp_path / "log_progress/arrivals").exists()
 
 
+def test_a_backfill_brings_in_the_readings_that_were_set_aside(spark, small_dir):
+    peaks = particles.stream_particle_peak(spark, small_dir, batches=2, backfill=True)
+    expected = run_sql(small_dir, PARTICLE_LATE_MERGE_SQL)[1]
+    assert {row[-1] for row in expected} != {"unchanged"}
+    columns = ["pt_name", "window_start", "peak_time", "peak_count", "file_id", "row_no"]
+    assert_same_rows(peaks.select(columns), [row[:-1] for row in expected])
+
+
 def test_closed_windows_equal_the_batch_peaks(spark, tmp_path):
     schema = "file_id bigint, row_no int, point string, time timestamp_ntz, count double"
     days = [
