@@ -5,9 +5,12 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass, replace
 from datetime import datetime
+from functools import partial
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -34,6 +37,23 @@ def _is_job(member: object) -> bool:
     return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
 
 
+def _override(default: object, value: object) -> object:
+    """`value`, or for a dataclass `default` a copy with the fields that `value` names."""
+    if not is_dataclass(default):
+        return value
+    fields = {name: _override(getattr(default, name), field) for name, field in value.items()}
+    return replace(default, **fields)
+
+
+def _configured(job: Callable, arguments: Mapping[str, object]) -> Callable:
+    """The job with some of its defaults overridden."""
+    parameters = inspect.signature(job).parameters
+    if unknown := arguments.keys() - parameters.keys():
+        raise SystemExit(f"{job.__name__} takes no {' or '.join(sorted(unknown))}")
+    values = {name: _override(parameters[name].default, value) for name, value in arguments.items()}
+    return partial(job, **values)
+
+
 def _setting(text: str) -> tuple[str, object]:
     """Read `name=value`; a value that is not JSON is taken as text."""
     name, value = text.split("=", 1)
@@ -44,8 +64,8 @@ def _setting(text: str) -> tuple[str, object]:
 
 
 def _list(options: argparse.Namespace) -> int:
-    for name, job in available_jobs().items():
-        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+    jobs = available_jobs().items()
+    print("\n".join(f"{name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs))
     return 0
 
 
@@ -60,7 +80,10 @@ def _land(options: argparse.Namespace) -> int:
 
 
 def _daily(options: argparse.Namespace) -> int:
-    jobs = {name: DAILY_JOBS[name] for name in options.jobs}
+    per_job = json.loads(options.options.read_text("utf-8")) if options.options else {}
+    if unknown := per_job.keys() - DAILY_JOBS.keys():
+        raise SystemExit(f"the daily run has no {' or '.join(sorted(unknown))}")
+    jobs = {name: _configured(DAILY_JOBS[name], per_job.get(name, {})) for name in options.jobs}
     log = run_jobs(build_session(options.master), options.data, options.out, options.as_of, jobs)
     log.show(len(jobs), truncate=60)
     return 0 if log.where(log.state == FAILED).isEmpty() else 1
@@ -68,14 +91,11 @@ def _daily(options: argparse.Namespace) -> int:
 
 def _run(options: argparse.Namespace) -> int:
     job = available_jobs()[options.job]
-    accepted = inspect.signature(job).parameters.keys()
-    given = {"out_dir": options.out, "as_of": options.as_of, **dict(options.set)}
-    arguments = {name: value for name, value in given.items() if value is not None}
-    if unknown := arguments.keys() - accepted:
-        raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unknown))}")
-    if "as_of" in accepted and options.as_of is None:
+    if "as_of" in inspect.signature(job).parameters and options.as_of is None:
         raise SystemExit(f"{options.job} needs --as-of")
-    result = job(build_session(options.master), options.data, **arguments)
+    given = {"out_dir": options.out, "as_of": options.as_of, **dict(options.set)}
+    job = _configured(job, {name: value for name, value in given.items() if value is not None})
+    result = job(build_session(options.master), options.data)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -107,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--out", required=True, help="folder for published files and state")
     daily.add_argument("--as-of", required=True, **moment)
     daily.add_argument("--jobs", nargs="+", choices=DAILY_JOBS, default=list(DAILY_JOBS))
+    daily.add_argument("--options", type=Path, help="JSON file of further arguments, by job")
 
     run = command("run", _run, "run one job or report")
     run.add_argument("job", choices=available_jobs(), metavar="JOB")

@@ -84,11 +84,6 @@ def before_delimiter(col: ColumnOrName, delimiter: str, default: str | None = No
     return head if default is None else F.coalesce(head, F.lit(default))
 
 
-def first_token(col: ColumnOrName) -> Column:
-    """The first run of characters other than white space; empty for blank text."""
-    return F.regexp_extract(col, f"{NON_SPACE}+", 0)
-
-
 def split_fields(col: ColumnOrName, separator: str, names: Sequence[str]) -> dict[str, Column]:
     """Name the leading pieces of a packed cell, for `withColumns`; missing pieces are null."""
     pieces = F.split(col, regex_literal(separator))

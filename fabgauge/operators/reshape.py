@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fabgauge.functions.columns import ColumnOrName, column
-from fabgauge.functions.text import before_delimiter, first_token, regex_literal, trim
+from fabgauge.functions.text import NON_SPACE, SPACE, before_delimiter, regex_literal, trim
 from fabgauge.operators.records import is_accepted
 
 
@@ -99,7 +99,9 @@ def explode_items(
 
 def serial_list(col: ColumnOrName, separator: str = "/") -> Column:
     """The first word of each piece of a list of serials; empty for a blank piece."""
-    return F.transform(F.split(col, regex_literal(separator)), lambda piece: first_token(piece))
+    cut = regex_literal(separator)
+    first_word = rf"{cut}(?:(?!{cut}){SPACE})*+((?:(?!{cut}){NON_SPACE})*+)"
+    return F.regexp_extract_all(F.concat(F.lit(separator), col), F.lit(first_word), 1)
 
 
 def explode_serials(df: DataFrame, col: str, separator: str = "/") -> DataFrame:

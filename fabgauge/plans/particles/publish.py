@@ -93,11 +93,17 @@ def particle_peak_job(
     as_of: datetime = AS_OF,
     hours: float = BUCKET_HOURS,
     dates: int = 2,
+    today_only: bool = False,
     monitor: Monitor = MONITOR,
 ) -> DataFrame:
-    """Publish each point's peak reading per period, from the files of the latest `dates`."""
+    """Publish each point's peak reading per period, from the files of the latest `dates`.
+
+    With `today_only`, only readings taken on the date of `as_of` compete.
+    """
     readings, files = read_tables(spark, data_dir, "particle_readings", "share_files")
     latest = timed(in_files(readings, latest_dates(find_files(files, COUNTER_FILES), dates)))
+    if today_only:
+        latest = on_day(latest, "start_time", as_of)
     ranked = latest.withColumn("first_count", parse_number("ch1_count"))
     peaks = peak_per_bucket(ranked, ["pt_name"], "start_time", hours, by="first_count")
     serial = dated_serial(monitor.serial_prefix, "start_time", as_of)

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize
+from fabgauge.execution import materialize, with_computed
 from fabgauge.functions.columns import any_of, first_match
 from fabgauge.functions.text import clean_text, matches_glob
 from fabgauge.functions.times import excel_day, parse_time
@@ -182,7 +182,7 @@ def coating_lot_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     serials = F.array_distinct(F.array_remove(serial_list("cell_text"), ""))
     # Linking each serial to its run's smallest connects the run without pairing all of them.
     links = materialize(
-        runs.select(serials.alias("serials"))
+        with_computed(runs, serials=serials)
         .withColumn("anchor", F.array_min("serials"))
         .select("anchor", F.explode("serials").alias("node"))
     )

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabgauge.execution import materialize
-from fabgauge.functions.columns import all_of, any_of, first_match
-from fabgauge.functions.numbers import parse_flag, parse_integer, parse_number
+from fabgauge.functions.columns import ColumnOrName, all_of, any_of, column, first_match
+from fabgauge.functions.numbers import number_text, parse_flag, parse_integer, parse_number
 from fabgauge.functions.times import parse_time, sort_key, time_literal
 from fabgauge.operators.catalog import LOCK_FILES, FileSearch, latest_file
 from fabgauge.operators.cursors import next_rows
@@ -34,10 +34,10 @@ from fabgauge.sources.tables import SCHEMAS, read_tables
 STATION = Station("Metrology")
 
 
-def _spec(specs: Sequence[JobSpec]) -> Column:
+def _spec(specs: Sequence[JobSpec], spec_no: ColumnOrName = "spec_no") -> Column:
     """The spec that a row's `spec_no` stands for, as a struct."""
     encoded = F.lit(json.dumps([asdict(spec) for spec in specs]))
-    return F.from_json(encoded, f"array<struct<{SCHEMAS['job_specs']}>>")[F.col("spec_no")]
+    return F.from_json(encoded, f"array<struct<{SCHEMAS['job_specs']}>>")[column(spec_no)]
 
 
 def spec_files(files: DataFrame, specs: Sequence[JobSpec]) -> DataFrame:
@@ -131,15 +131,30 @@ def configured_records(
     return check_lots(checked.drop("spec_no"), lots, LotPolicy.REAL_PART)
 
 
+def _derived_fields() -> dict[str, Column]:
+    """What a field without a column publishes, by the field's name."""
+    return {
+        "LotNumber_9": F.col("lot9"),
+        "Tool_name": F.col("tool_name"),
+        "STARTTIME_SORTED": number_text(sort_key("start_time", "row_no")),
+        "SORTNUMBER": F.col("row_no").cast("string"),
+    }
+
+
 def _layout(specs: Sequence[JobSpec], station: Station) -> CsvLayout:
     """The leading columns, then each operation's own fields."""
+    operations = F.lit([spec.operation_name for spec in specs]).cast("array<string>")
+    spec_no = F.array_position(operations, F.col("operation_name")) - 1
+    fields = _spec(specs, spec_no)["field_list"]
 
-    def headers(spec: JobSpec) -> Column:
-        return F.lit([*LEADING_COLUMNS, *(field.field_name for field in spec.field_list)])
+    def published(field: Column, text: Column) -> Column:
+        derived = ((field["field_name"] == name, col) for name, col in _derived_fields().items())
+        return F.when(field["col_no"].isNull(), first_match(derived)).otherwise(text)
 
-    by_operation = ((F.col("operation_name") == s.operation_name, headers(s)) for s in specs)
-    header = first_match(by_operation, F.lit(list(LEADING_COLUMNS)))
-    return CsvLayout({**leading_columns(station), "fields": "field_values"}, header)
+    return CsvLayout(
+        {**leading_columns(station), "fields": F.zip_with(fields, "field_values", published)},
+        header=F.concat(F.lit(list(LEADING_COLUMNS)), fields["field_name"]),
+    )
 
 
 def configured_measurement_job(

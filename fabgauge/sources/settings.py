@@ -16,7 +16,10 @@ MAX_SETTINGS_ROWS = 2000
 
 @dataclass(frozen=True)
 class SpecField:
-    """A cell in column `col_no`: in the record's row, or in `side_row` of the side sheet."""
+    """A cell in column `col_no`: in the record's row, or in `side_row` of the side sheet.
+
+    A field without a column stands for a value that the job derives, such as the tool's name.
+    """
 
     field_name: str | None = None
     col_no: int | None = None

@@ -75,7 +75,7 @@ def plant(tmp_path_factory, one_session):
 
 def test_the_daily_run_publishes_a_landed_share(plant, tmp_path):
     arguments = [f"--data={plant}/data", f"--out={tmp_path}", "--as-of=2025-03-31T12:00"]
-    assert cli.main(["daily", *arguments]) == 0
+    assert cli.main(["daily", *arguments, f"--options={SETTINGS}/job_options.json"]) == 0
 
     def only_file(folder):
         (content,) = files_in(tmp_path / folder).values()
@@ -83,15 +83,16 @@ def test_the_daily_run_publishes_a_landed_share(plant, tmp_path):
 
     assert only_file("configured_measurement/batches").splitlines() == [
         "Serial_Number,Part_Number,Start_Date_Time,Operation,TestStation,Site,"
-        "Operator,Width,Stage_X",
-        'ZZ001,PN-1,2025-03-30 08:15:00,Ridge_Width,Metrology,350,"OP,1",1.25,40',
+        "Operator,Width,Stage_X,Tool_name,STARTTIME_SORTED",
+        "ZZ001,PN-1,2025-03-30 08:15:00,Ridge_Width,Metrology,350,"
+        '"OP,1",1.25,40,SEM #2,45746.000003',
     ]
     assert only_file("facet_thickness/batches").splitlines()[1:] == [
         "ZZ001_B3,PN-1,2025-03-30 08:15:00,Facet_Thk,Facet,350,25A1ZZ001,OP1,B3,CE,98.5,合格"
     ]
     assert only_file("particle_peak/batches").splitlines()[1:] == [
         "PM250330,DUMMY,2025-03-30 09:10:00,PARTICLE_MONITOR,PARTICLE_MONITOR,350,"
-        f"4,0,1,PC,2,A12,3,Load,{'0,9.0,' * 6}PARTICLE_COUNTER,NA"
+        f"4,0,1,PC,2,A12,3,Load,{'0,9.0,' * 6}COUNTER_7,NA"
     ]
     bar = ElementTree.fromstring(only_file("bar_thickness/documents"))
     assert bar.find(".//Header").get("Operator") == "O&P"
