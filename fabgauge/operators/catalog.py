@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fabgauge.execution import broadcast_if_small, fills_cluster, materialize
 from fabgauge.functions.columns import any_of
 from fabgauge.functions.text import matches_glob, regex_literal
 from fabgauge.functions.times import leading_date, time_literal
@@ -14,6 +15,7 @@ from fabgauge.operators.reduce import keep_best, union_batches
 
 LOCK_FILES = "~$*"
 ANY_DOLLAR = "*$*"
+BROADCAST_FILE_IDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,16 @@ def in_files(df: DataFrame, files: DataFrame) -> DataFrame:
     return df.join(files.select("file_id"), "file_id", "left_semi")
 
 
+def narrow_to_files(scan: DataFrame, files: DataFrame) -> DataFrame:
+    """`in_files` for a whole input table, which should be shuffled only if it has to be.
+
+    Spark cannot tell how few files a search finds, so for a large table they are counted.
+    """
+    if fills_cluster(scan):
+        files = broadcast_if_small(materialize(files.select("file_id")), BROADCAST_FILE_IDS)
+    return in_files(scan, files)
+
+
 def search_catalog(files: DataFrame, searches: Sequence[FileSearch]) -> DataFrame:
     """Each file that any search finds, once, with its number of `search_hits`; no shuffle."""
     found = [search.condition() for search in searches]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabgauge.execution import materialize
-from fabgauge.operators.catalog import FileSearch, find_files, in_files
+from fabgauge.operators.catalog import FileSearch, find_files, narrow_to_files
 from fabgauge.operators.records import Field, cast_fields
 from fabgauge.operators.reduce import LINEAGE, attach_summary
 from fabgauge.operators.sheets import (
@@ -27,7 +27,7 @@ FIELDS = [Field("res_time", dtype="datetime"), Field("pt_name"), Field("sen_name
 def _export_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports' cells, set aside once: no sheet name could narrow the scans that follow."""
     cells, files = read_tables(spark, data_dir, "sheet_cells", "share_files")
-    return materialize(by_record(in_files(cells, find_files(files, EXPORTS)), LINEAGE))
+    return materialize(by_record(narrow_to_files(cells, find_files(files, EXPORTS)), LINEAGE))
 
 
 def data_sheets(cells: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from fabgauge.functions.codes import dated_serial
 from fabgauge.functions.numbers import parse_number
 from fabgauge.functions.text import clean_text, to_half_width
 from fabgauge.functions.times import format_time
-from fabgauge.operators.catalog import find_files, in_files, latest_dates
+from fabgauge.operators.catalog import find_files, latest_dates, narrow_to_files
 from fabgauge.operators.records import (
     cast_fields,
     check_fields,
@@ -101,7 +101,7 @@ def particle_peak_job(
     With `today_only`, only readings taken on the date of `as_of` compete.
     """
     readings, files = read_tables(spark, data_dir, "particle_readings", "share_files")
-    latest = timed(in_files(readings, latest_dates(find_files(files, COUNTER_FILES), dates)))
+    latest = timed(narrow_to_files(readings, latest_dates(find_files(files, COUNTER_FILES), dates)))
     if today_only:
         latest = on_day(latest, "start_time", as_of)
     ranked = latest.withColumn("first_count", parse_number("ch1_count"))
@@ -120,7 +120,7 @@ def particle_backfill_job(
 ) -> DataFrame:
     """Publish the whole history, thinned to each point's first reading per period."""
     readings, files = read_tables(spark, data_dir, "particle_readings", "share_files")
-    history = timed(in_files(readings, find_files(files, COUNTER_FILES)))
+    history = timed(narrow_to_files(readings, find_files(files, COUNTER_FILES)))
     firsts = first_per_bucket(history, ["pt_name"], "start_time", hours)
     serial = dated_serial(monitor.serial_prefix, None, as_of)
     return _publish(firsts, serial, job_folder(spark, out_dir, "particle_backfill"), as_of, monitor)

@@ -16,7 +16,7 @@ from fabgauge.execution import materialize
 from fabgauge.functions.columns import ColumnOrName, all_of, any_of, column, first_match
 from fabgauge.functions.numbers import number_text, parse_flag, parse_integer, parse_number
 from fabgauge.functions.times import parse_time, sort_key, time_literal
-from fabgauge.operators.catalog import LOCK_FILES, FileSearch, latest_file
+from fabgauge.operators.catalog import LOCK_FILES, FileSearch, latest_file, narrow_to_files
 from fabgauge.operators.cursors import next_rows
 from fabgauge.operators.enrich import LotPolicy, Rule, check_lots, tool_from_filename
 from fabgauge.operators.records import LEADING_COLUMNS, Field, accepted, check_fields, retain_since
@@ -170,7 +170,7 @@ def configured_measurement_job(
     )
     specs = load_specs(spec_table)
     workbooks = materialize(newest_workbooks(files, specs, load_rules(rules, "tool")))
-    records = configured_records(cells, workbooks, lots, specs, as_of)
+    records = configured_records(narrow_to_files(cells, workbooks), workbooks, lots, specs, as_of)
 
     folder = job_folder(spark, out_dir, "configured_measurement")
     output = CsvBatches(Manifests(station), _layout(specs, station), order=["file_id", "row_no"])

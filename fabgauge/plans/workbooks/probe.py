@@ -11,7 +11,7 @@ from fabgauge.functions.codes import parse_device_label
 from fabgauge.functions.numbers import larger_reading, parse_number
 from fabgauge.functions.text import before_delimiter
 from fabgauge.functions.times import excel_day
-from fabgauge.operators.catalog import FileSearch, find_files, recent_files
+from fabgauge.operators.catalog import FileSearch, find_files, narrow_to_files, recent_files
 from fabgauge.operators.enrich import LotPolicy, check_lots
 from fabgauge.operators.records import accepted, is_accepted, reject
 from fabgauge.operators.reduce import keep_best, nest_readings, union_batches
@@ -45,9 +45,9 @@ def probe_records(cells: DataFrame, workbooks: DataFrame, lots: DataFrame) -> Da
     Devices that cannot be read are rejected one by one and do not compete.
     """
     sheet = select_cells(cells, SHEET)
-    values = F.col("values")
+    recent, values = narrow_to_files(sheet, workbooks), F.col("values")
     devices = with_computed(
-        unstack_groups(sheet, DEVICE_COLUMNS, LABEL_ROW, VALUE_ROW, width=4),
+        unstack_groups(recent, DEVICE_COLUMNS, LABEL_ROW, VALUE_ROW, width=4),
         device=parse_device_label("label"),
         voltage=parse_number(values[0]),
         current_ua=larger_reading(values[1], values[3]),

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from fabgauge.cli import available_jobs
 from fabgauge.execution import broadcast_if_small
+from fabgauge.operators.catalog import narrow_to_files
 from fabgauge.operators.enrich import LotPolicy, check_lots
 from fabgauge.operators.reduce import keep_best, stamp_latest
 from fabgauge.plans.logs import process_control, quality
+from fabgauge.plans.particles import exports
 from fabgauge.plans.workbooks import bar_thickness, coating, configured, grids, probe
 from fabgauge.session import job_folder, shared_folder, temporary_settings
+from fabgauge.sources.tables import read_tables
 from fabgauge.streaming.runner import start_stream
-from tests.support import write_tables
+from tests.support import assert_same_rows, write_tables
 
 # Thresholds at which a few thousand rows count as a large, skewed table.
 AS_IF_LARGE = {
@@ -66,11 +69,32 @@ def test_sheet_and_range_reach_the_scan(spark, small_dir):
     ids=lambda job: job.__name__,
 )
 def test_large_inputs_give_the_same_rows_without_a_bottleneck(spark, small_dir, job):
-    expected = job(spark, small_dir).count()
+    expected = job(spark, small_dir).collect()
     with temporary_settings(spark, AS_IF_LARGE):
         result = job(spark, small_dir)
         assert not re.search("Broadcast|Cartesian|SinglePartition|Python", final_plan(result))
-        assert len(result.collect()) == expected
+        assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [bar_thickness.bar_average_check, exports.particle_sheet_import, probe.wafer_address_map],
+    ids=lambda job: job.__name__,
+)
+def test_a_table_that_fills_the_cluster_gives_the_same_rows(spark, small_dir, monkeypatch, job):
+    expected = job(spark, small_dir).collect()
+    monkeypatch.setattr("fabgauge.execution.MIN_CORE_BYTES", 0)
+    with temporary_settings(spark, AS_IF_LARGE):
+        assert_same_rows(job(spark, small_dir), expected)
+
+
+def test_a_large_table_is_shuffled_only_for_too_many_files(spark, small_dir, monkeypatch):
+    cells, files = read_tables(spark, small_dir, "sheet_cells", "share_files")
+    monkeypatch.setattr("fabgauge.execution.MIN_CORE_BYTES", 0)
+    with temporary_settings(spark, AS_IF_LARGE):
+        assert "hashpartitioning" not in final_plan(narrow_to_files(cells, files))
+        monkeypatch.setattr("fabgauge.operators.catalog.BROADCAST_FILE_IDS", 3)
+        assert "Broadcast" not in final_plan(narrow_to_files(cells, files))
 
 
 def test_a_pick_is_reduced_before_the_shuffle(spark):
