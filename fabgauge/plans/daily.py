@@ -102,6 +102,9 @@ def daily_run_all_jobs(
     as_of: datetime = AS_OF,
     jobs: Mapping[str, Job] = DAILY_JOBS,
 ) -> DataFrame:
-    """Do the daily run, and return how much each job published, from where and for when."""
+    """Do the daily run, and return how much each job published, from where and for when.
+
+    A job that failed shows no rows here; `run_jobs` also returns its state and error.
+    """
     out_dir = out_dir or job_folder(spark, None, "daily_run")
     return run_jobs(spark, data_dir, out_dir, as_of, jobs).drop("state", "error")

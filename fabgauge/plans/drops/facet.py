@@ -90,7 +90,12 @@ def facet_thickness_job(
     days: int = 30,
     station: Station = STATION,
 ) -> DataFrame:
-    """Publish the recent rows of each folder's newest workbook; older ones are never decoded."""
+    """Publish the recent rows of each folder's newest workbook; older ones are never decoded.
+
+    A row needs a start time within `days` and a lot of a real part; a result that is no number
+    goes out empty. A workbook that is damaged or lacks the sheet is quarantined, and no older one
+    stands in for it. Afterwards each workbook's next row is stored.
+    """
     drops, lots = read_tables(spark, data_dir, "file_drops", "lots")
     newest = latest_file(find_files(drops, FACET_WORKBOOKS), file_id="drop_id")
     rows = materialize(facet_rows(spread(newest)))

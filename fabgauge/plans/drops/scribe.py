@@ -5,14 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize, spread, with_computed
+from fabgauge.execution import spread, with_computed
 from fabgauge.functions.codes import machine_number, short_lot
 from fabgauge.functions.names import batch_name
-from fabgauge.functions.times import combine_date_time, excel_day, format_time, time_literal
+from fabgauge.functions.times import combine_date_time, excel_day, format_time
 from fabgauge.operators.catalog import ANY_DOLLAR, FileSearch, find_files
 from fabgauge.operators.cursors import since_time_cursor
 from fabgauge.operators.enrich import LotPolicy, check_lots
-from fabgauge.operators.learning import failure_probability, robust_scale, standardized
 from fabgauge.operators.records import (
     Field,
     cast_fields,
@@ -20,7 +19,6 @@ from fabgauge.operators.records import (
     require_fields,
     retain_recent,
 )
-from fabgauge.operators.reduce import attach_summary
 from fabgauge.operators.reshape import Item, text_item
 from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, Station
@@ -130,7 +128,12 @@ def scribe_documents_job(
     days: int = 15,
     station: Station = STATION,
 ) -> DataFrame:
-    """Publish an XML document for each recent check, naming both machines."""
+    """Publish an XML document for each recent check, naming both machines.
+
+    A check is recent from its file's time cursor on, or within `days` where there is none. Its
+    serial is cut out of the long lot id. Checks with a bad number or an incomplete lot are
+    quarantined; one that several files repeat is published for each.
+    """
     drops, lots = read_tables(spark, data_dir, "file_drops", "lots")
     folder = job_folder(spark, out_dir, "scribe_documents")
     cursors = TimeCursors(spark, folder, "drop_id")
@@ -168,7 +171,11 @@ def scribe_table_job(
     months: int = 1,
     station: Station = STATION,
 ) -> DataFrame:
-    """Publish each file's complete checks of the last `months` as a typed CSV."""
+    """Publish each file's complete checks of the last `months` as a typed CSV.
+
+    Machine names are reduced to their numbers, and a value that is no number goes out empty. No
+    lot is looked up. Each CSV's manifest spans its checks' times and names its first operator.
+    """
     checks = require_fields(scan_checks(read_table(spark, data_dir, "file_drops")))
     recent = retain_recent(checks, ["check_time"], as_of, months=months)
     numbers = [Field(name, dtype="float") for name in ("needle_no", *MEASURES)]
@@ -196,69 +203,3 @@ def scribe_table_job(
     identity = ["drop_id", "row_no", *CSV_COLUMNS.values()]
     published = outbox.publish(records, as_of, identity, time="date_time")
     return published.select("drop_id", "row_no", name, *CSV_COLUMNS.values())
-
-
-def needle_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scribing needle's service life, mean force, defects and number of machines."""
-    checks = distinct_checks(scan_checks(read_table(spark, data_dir, "file_drops")))
-    usable = with_numbers(checks, "needle_no", "scribe_force", "unseparate", "peeling")
-    return (
-        require_fields(usable, ["needle_maker"])
-        .groupBy("needle_maker", "needle_no")
-        .agg(
-            F.count("*").alias("check_count"),
-            F.min("check_time").alias("first_time"),
-            F.max("check_time").alias("last_time"),
-            F.avg("scribe_force").alias("mean_force"),
-            F.sum(F.col("unseparate") + F.col("peeling")).alias("defect_total"),
-            F.count_distinct(machine_number("scriber")).alias("scriber_count"),
-        )
-    )
-
-
-def score_checks(checks: DataFrame, train_until: datetime, prior_checks: int = 20) -> DataFrame:
-    """Add `defect_probability` to the checks from `train_until` on.
-
-    Force and length enter with their squares, since too much can harm as well as too little.
-    A needle maker enters as its defect rate, drawn toward the overall rate by `prior_checks`
-    imagined checks, so that rare and unseen makers count as average.
-    """
-    checks = materialize(checks)
-    is_past = F.col("check_time") < time_literal(train_until)
-    past, defects = checks.where(is_past), F.count_if("has_defect")
-    settings = ("scribe_force", "scribe_length")
-    overall_rate, *scales = past.agg(
-        (defects + 1) / (F.count("*") + 2), *map(robust_scale, settings)
-    ).first()
-    maker_rate = (defects + prior_checks * overall_rate) / (F.count("*") + prior_checks)
-    makers = past.groupBy("needle_maker").agg(maker_rate.alias("maker_rate"))
-    training, recent = (
-        attach_summary(rows, makers, ["needle_maker"], "left")
-        for rows in (past, checks.where(~is_past))
-    )
-    force, length = (
-        standardized(name, F.lit(scale).cast("array<double>"))
-        for name, scale in zip(settings, scales)
-    )
-    maker = F.log(F.coalesce("maker_rate", F.lit(overall_rate)))
-    features = [force, force * force, length, length * length, maker]
-    probability = failure_probability(training, features, "has_defect")
-    return recent.withColumn("defect_probability", probability).drop("maker_rate")
-
-
-def scribe_defect_model(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 7
-) -> DataFrame:
-    """Score the checks of the last `days` for unseparated chips, from settings and needle."""
-    checks = scan_checks(read_table(spark, data_dir, "file_drops"))
-    labelled = with_numbers(checks, "scribe_length", "scribe_force", "unseparate").selectExpr(
-        "drop_id",
-        "row_no",
-        "check_time",
-        "unseparate > 0 AS has_defect",
-        "scribe_length",
-        "scribe_force",
-        "needle_maker",
-    )
-    scored = score_checks(labelled, as_of - timedelta(days=days))
-    return scored.select("drop_id", "row_no", "check_time", "has_defect", "defect_probability")

@@ -19,7 +19,11 @@ from fabgauge.sources.tables import read_table
 
 
 def lot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lot's route: its visits to the operations in order, with waits, failures and repeats."""
+    """Each lot's route: its visits to the operations in order, with waits, failures and repeats.
+
+    A visit is all of a lot's rows with one start time and operation. A monitor lot has very many
+    visits, so routes are put in order a day at a time.
+    """
     rows = read_current(
         spark, data_dir, "serial_no", "operation_name", "start_time", "result_value", "verdict"
     )
@@ -61,7 +65,11 @@ def lot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_yield(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30
 ) -> DataFrame:
-    """The pass rate, and the number of failing lots, per operation, part and recent day."""
+    """The pass rate, and the number of failing lots, per operation, part and recent day.
+
+    Any verdict but an exact pass counts as a failure. Rows of unknown lots count under the
+    unknown part, and those of the placeholder part are left out.
+    """
     rows = read_current(spark, data_dir, "operation_name", "serial_no", "start_time", "verdict")
     passed = F.count_if(F.col("verdict") == PASS_VERDICT)
     per_serial = (
@@ -124,7 +132,11 @@ def control_chart_signals(
 
 
 def trimmed_control_limits(spark: SparkSession, data_dir: str, sigmas: float = 3.0) -> DataFrame:
-    """Control limits per operation and part that outliers have not widened."""
+    """Control limits per operation and part that outliers have not widened.
+
+    Results more than `sigmas` deviations from the mean are removed until none is left, and
+    `trim_rounds` says how often that took something out.
+    """
     rows = read_current(spark, data_dir, "operation_name", "serial_no", "result_value")
     results = enrich_lots(rows, read_table(spark, data_dir, "lots"), LotPolicy.REAL_PART)
     keys = ["operation_name", "part_number"]
@@ -138,7 +150,10 @@ def trimmed_control_limits(spark: SparkSession, data_dir: str, sigmas: float = 3
 
 
 def measurement_drift_fit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """A least-squares trend line through each log sheet's results up to `as_of`."""
+    """A least-squares trend line through each log sheet's results up to `as_of`.
+
+    A sheet belongs to one tool, so a steep `slope_per_day` points to a tool that is drifting.
+    """
     days = (F.col("start_time") - time_literal(as_of)).cast("bigint") / 86400
     return (
         _timed_results(spark, data_dir)

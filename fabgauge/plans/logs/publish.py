@@ -111,7 +111,11 @@ def csv_batch_publish(
     as_of: datetime = AS_OF,
     station: Station = STATION,
 ) -> DataFrame:
-    """Bring the daily CSV batches up to date, and return each file's size and checksum."""
+    """Bring the daily CSV batches up to date, and return each file's size and checksum.
+
+    There is one file per operation and day. A record needs a time, a numeric result and a lot of
+    a real part. Later runs append only new and corrected records.
+    """
     batches = _publish_daily(spark, data_dir, out_dir, as_of, station)
     return batches.index.read().select(*BATCH_KEY, "record_count", "byte_count", "sha256")
 
@@ -123,7 +127,10 @@ def manifest_publish(
     as_of: datetime = AS_OF,
     station: Station = STATION,
 ) -> DataFrame:
-    """Bring the daily CSV batches up to date, and return each one's summary and manifest."""
+    """Bring the daily CSV batches up to date, and return each one's summary and manifest.
+
+    The loader finds a CSV only through its manifest, which is written once the CSV is complete.
+    """
     batches = _publish_daily(spark, data_dir, out_dir, as_of, station)
     return batches.index.read().select(
         *BATCH_KEY,
@@ -143,7 +150,11 @@ def _named(records: DataFrame, station: Station) -> DataFrame:
 
 
 def document_names(spark: SparkSession, data_dir: str, station: Station = STATION) -> DataFrame:
-    """A safe, stable and unique document name for every current row with a time."""
+    """A safe, stable and unique document name for every current row with a time.
+
+    Several measurements can share an operation, lot and time, and would overwrite each other.
+    Those alone get their file and row as a suffix.
+    """
     current = read_current(spark, data_dir, "operation_name", "serial_no", "start_time")
     lots = read_table(spark, data_dir, "lots").drop("lot9")
     records = require_fields(current, ["start_time"]).join(lots, "serial_no", "left")

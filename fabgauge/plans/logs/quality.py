@@ -30,7 +30,10 @@ from fabgauge.sources.tables import read_table, read_tables, table_path
 def measurement_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the current rows as a typed table and a quarantine; return the verdict on each."""
+    """Store the current rows as a typed table and a quarantine; return the verdict on each.
+
+    A rejected row keeps its raw text and lists every reason, so it can be repaired in one go.
+    """
     checked = check_measurements(current_rows(read_table(spark, data_dir, "measurement_rows")))
     raw_if_rejected = {
         name: F.when(~is_accepted(), F.col(name)) for name in ("start_text", "result_text")
@@ -45,7 +48,11 @@ def measurement_validation(
 def stage_counts(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30
 ) -> DataFrame:
-    """Per log sheet, how many rows were read and how many each filter of a job would drop."""
+    """Per log sheet, how many rows were read and how many each filter of a job would drop.
+
+    Each row counts once, under the first filter that drops it, so the counts add up to
+    `rows_read`.
+    """
     rows, lots = read_tables(spark, data_dir, "measurement_rows", "lots")
     current = rows.groupBy(*ROW_KEY).agg(
         F.count("*").alias("reads"),
@@ -70,13 +77,19 @@ def stage_counts(
 def lot_lookup(
     spark: SparkSession, data_dir: str, lots: str | LotDatabase | None = None
 ) -> DataFrame:
-    """Resolve every serial ever logged in one join, against a lot table or a database."""
+    """Resolve every serial ever logged in one join, against a lot table or a database.
+
+    `lookup_state` tells unknown serials from placeholder, incomplete and complete lots.
+    """
     serials = distinct_keys(read_table(spark, data_dir, "measurement_rows"), ["serial_no"])
     return lookup_lots(serials, scan_lots(spark, lots or table_path(data_dir, "lots")))
 
 
 def unmatched_lots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serials that no lot has, how much they hold back, and the lot that was probably meant."""
+    """Serials that no lot has, how much they hold back, and the lot that was probably meant.
+
+    `likely_serial` is given where trimming and upper-casing the serial finds a lot.
+    """
     lots = read_table(spark, data_dir, "lots")
     per_file = (
         read_current(spark, data_dir, "serial_no", "start_time")
@@ -101,7 +114,10 @@ def unmatched_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field that was edited between two saves of a sheet row, with old and new text."""
+    """Every field that was edited between two saves of a sheet row, with old and new text.
+
+    A measurement that changes after it was read may already be on a chart.
+    """
     saves = (
         read_table(spark, data_dir, "measurement_rows")
         .select(*ROW_KEY, "saved_at", *TEXT_FIELDS)

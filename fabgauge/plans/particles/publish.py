@@ -98,7 +98,9 @@ def particle_peak_job(
 ) -> DataFrame:
     """Publish each point's peak reading per period, from the files of the latest `dates`.
 
-    With `today_only`, only readings taken on the date of `as_of` compete.
+    The counters report far more often than a chart can show, and the peak of channel 1 keeps
+    the excursions. A peak that lacks another channel is quarantined, not replaced. With
+    `today_only`, only readings taken on the date of `as_of` compete.
     """
     readings, files = read_tables(spark, data_dir, "particle_readings", "share_files")
     latest = timed(narrow_to_files(readings, latest_dates(find_files(files, COUNTER_FILES), dates)))
@@ -118,7 +120,11 @@ def particle_backfill_job(
     hours: float = BUCKET_HOURS,
     monitor: Monitor = MONITOR,
 ) -> DataFrame:
-    """Publish the whole history, thinned to each point's first reading per period."""
+    """Publish the whole history, thinned to each point's first reading per period.
+
+    This fills the charts of a newly connected room. All rows share one serial, dated `as_of`,
+    which marks them as one upload. An incomplete first reading is quarantined, not replaced.
+    """
     readings, files = read_tables(spark, data_dir, "particle_readings", "share_files")
     history = timed(narrow_to_files(readings, find_files(files, COUNTER_FILES)))
     firsts = first_per_bucket(history, ["pt_name"], "start_time", hours)

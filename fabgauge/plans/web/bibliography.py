@@ -71,7 +71,11 @@ def _report_names(drops: DataFrame) -> DataFrame:
 
 
 def bibliography_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a detail report per citation list, note the unreadable lists, return the citations."""
+    """Write a detail report per citation list, note the unreadable lists, return the citations.
+
+    Every line with a URL is a citation, and has the tag values last seen in its list. A stored
+    page's title, author and description take precedence over those.
+    """
     drops, pages = read_tables(spark, data_dir, "file_drops", "stored_pages")
     folder = job_folder(spark, out_dir, "bibliography")
     lines = materialize(list_lines(drops))

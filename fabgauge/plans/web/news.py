@@ -38,7 +38,11 @@ def news_digest_job(
     preamble: str = PREAMBLE,
     subfolders: int = SUBFOLDERS,
 ) -> DataFrame:
-    """Write a digest per search, with the stored pages' text in place of the snippets."""
+    """Write a digest per search, with the stored pages' text in place of the snippets.
+
+    The digests are what a report writer works from. An article whose page was not fetched keeps
+    its snippet and counts in `page_errors`, so one dead link never costs the whole digest.
+    """
     responses, pages = read_tables(spark, data_dir, "api_responses", "stored_pages")
     articles = enrich_articles(accepted(search_results(responses)), spread(pages))
     digests = materialize(article_digest(articles))
@@ -51,7 +55,11 @@ def news_digest_job(
 def news_report_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, subfolders: int = SUBFOLDERS
 ) -> DataFrame:
-    """Write each request's best reply as an HTML file, without its code fences."""
+    """Write each request's best reply as an HTML file, without its code fences.
+
+    The best reply is the first that holds an HTML document, or else the last that did not fail. A
+    request with no usable reply is marked `failed` and gets no file.
+    """
     attempts = completion_text(read_table(spark, data_dir, "api_responses"))
     reports = materialize(
         first_valid_response(attempts).select(

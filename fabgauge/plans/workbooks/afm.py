@@ -61,7 +61,12 @@ def afm_step_height_job(
     days: int = 10,
     station: Station = STATION,
 ) -> DataFrame:
-    """Publish an XML document with the twelve measures of each newly scanned lot."""
+    """Publish an XML document with the twelve measures of each newly scanned lot.
+
+    Both the scan and the start must be at or after the workbook's time cursor, or within `days`
+    where there is none, so a fresh scan of an old lot stays off the charts. Rows with a bad
+    measure or an incomplete lot are quarantined. The sheet's own verdict plays no part.
+    """
     cells, files, lots, inherited = read_tables(
         spark, data_dir, "sheet_cells", "share_files", "lots", "job_cursors"
     )

@@ -73,7 +73,12 @@ def bar_thickness_job(
     days: int = 30,
     station: Station = STATION,
 ) -> DataFrame:
-    """Publish an XML document for each new measurement, and return the published rows."""
+    """Publish an XML document for each new measurement, and return the published rows.
+
+    A row is new from its workbook's time cursor on, or within `days` where there is none. It
+    needs six readable numbers and a lot with a part number, and is quarantined otherwise. The
+    average is published as the sheet has it; `bar_average_check` finds wrong ones.
+    """
     cells, files, lots, inherited = read_tables(
         spark, data_dir, "sheet_cells", "share_files", "lots", "job_cursors"
     )

@@ -6,18 +6,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize, with_computed
 from fabgauge.functions.columns import any_of, first_match
 from fabgauge.functions.text import clean_text, matches_glob
 from fabgauge.functions.times import excel_day, parse_time
-from fabgauge.operators.catalog import ANY_DOLLAR, FileSearch, find_files, in_files
-from fabgauge.operators.components import connected_components
+from fabgauge.operators.catalog import ANY_DOLLAR, FileSearch, find_files
 from fabgauge.operators.cursors import since_time_cursor
-from fabgauge.operators.enrich import PRODUCT_COLUMNS, Rule, classify_by_rules, rule_coverage
-from fabgauge.operators.ordered import as_of_join
+from fabgauge.operators.enrich import PRODUCT_COLUMNS, Rule, classify_by_rules
 from fabgauge.operators.records import (
     Field,
-    cast_fields,
     check_fields,
     keep_prefixes,
     reject,
@@ -25,9 +21,8 @@ from fabgauge.operators.records import (
     retain_recent,
     source_row_number,
 )
-from fabgauge.operators.reshape import explode_serials, logged_item, serial_list
-from fabgauge.operators.sheets import read_rows, select_cells
-from fabgauge.plans.logs.rows import read_current
+from fabgauge.operators.reshape import explode_serials, logged_item
+from fabgauge.operators.sheets import read_rows
 from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, Station
 from fabgauge.sinks.csv import CsvLayout
@@ -107,7 +102,11 @@ def coating_reflectivity_job(
     days: int = 30,
     station: Station = STATION,
 ) -> DataFrame:
-    """Publish each work log's recent, completely filled runs as a CSV with a row per serial."""
+    """Publish each work log's recent, completely filled runs as a CSV with a row per serial.
+
+    A run coats several serials at once. Their part numbers come from the first `material` rule
+    that matches the run's material, not from the lots; without one they are quarantined.
+    """
     cells, files, rules = read_tables(spark, data_dir, "sheet_cells", "share_files", "match_rules")
     complete = require_fields(coating_runs(cells, files))
     recent = retain_recent(complete, [parse_time("start_time")], as_of, days, keep_unreadable=True)
@@ -129,7 +128,11 @@ def coating_documents_job(
     station: Station = STATION,
     series: Sequence[str] = DOCUMENTED_SERIES,
 ) -> DataFrame:
-    """Publish an XML document per coated serial of `series`, its item named after the coating."""
+    """Publish an XML document per coated serial of `series`, its item named after the coating.
+
+    A run needs a readable reflectivity and a matching `material` rule. Each work log resumes from
+    the end of its last published run, or from `days` ago.
+    """
     cells, files, rules = read_tables(spark, data_dir, "sheet_cells", "share_files", "match_rules")
     folder = job_folder(spark, out_dir, "coating_documents")
     cursors = TimeCursors(spark, folder)
@@ -165,58 +168,3 @@ def coating_documents_job(
         "tool_id",
         excel_day("start_time").alias("starttime_sorted"),
     )
-
-
-def material_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each material rule matches, wins or is hidden, to find rules that never apply."""
-    cells, files, rules = read_tables(spark, data_dir, "sheet_cells", "share_files", "match_rules")
-    every_log = find_files(files, FileSearch(WORK_LOGS.glob))
-    materials = in_files(select_cells(cells, SHEET, f"Q{FIRST_ROW}:Q"), every_log)
-    return rule_coverage(materials, "cell_text", load_rules(rules, "material"))
-
-
-def coating_lot_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serials linked through shared runs, however indirectly: the scope of a contamination hold."""
-    cells, files = read_tables(spark, data_dir, "sheet_cells", "share_files")
-    runs = in_files(select_cells(cells, SHEET, f"R{FIRST_ROW}:R"), find_files(files, WORK_LOGS))
-    serials = F.array_distinct(F.array_remove(serial_list("cell_text"), ""))
-    # Linking each serial to its run's smallest connects the run without pairing all of them.
-    links = materialize(
-        with_computed(runs, serials=serials)
-        .withColumn("anchor", F.array_min("serials"))
-        .select("anchor", F.explode("serials").alias("node"))
-    )
-    members = (
-        links.groupBy("node")
-        .agg(F.count("*").alias("run_count"))
-        .join(connected_components(links, "node", "anchor"), "node", "left")
-    )
-    return members.selectExpr(
-        "node AS serial_no",
-        "coalesce(component, node) AS group_serial",
-        "coalesce(component_size, 1) AS group_size",
-        "run_count",
-    )
-
-
-def coating_run_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged measurement with the last coating run that its lot went through before it."""
-    cells, files = read_tables(spark, data_dir, "sheet_cells", "share_files")
-    fields = [
-        Field("coating_time", "C", "datetime"),
-        Field("coating_type", "M"),
-        Field("serials", "R"),
-    ]
-    runs = in_files(read_rows(cells, SHEET, FIRST_ROW, fields), find_files(files, WORK_LOGS))
-    coated_lots = explode_serials(cast_fields(runs, fields), "serials").selectExpr(
-        "right(serial_no, 5) AS serial_no",
-        "file_id AS coating_file_id",
-        "row_no AS coating_row_no",
-        "coating_time",
-        "coating_type",
-    )
-    measurements = require_fields(read_current(spark, data_dir, "serial_no", "start_time"))
-    last_logged = [F.desc("coating_file_id"), F.desc("coating_row_no")]
-    return as_of_join(
-        measurements, coated_lots, ["serial_no"], "start_time", "coating_time", last_logged
-    )

@@ -1,27 +1,21 @@
-"""The general job: any number of row-wise operations, described by specs instead of code.
+"""The general job: any number of row-wise operations, described by specs instead of code."""
 
-All specs are served by the same scans and shuffles. A row carries only the number of its
-spec, and looks the rest up in a constant.
-"""
-
-import json
 from collections.abc import Sequence
-from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabgauge.execution import materialize
-from fabgauge.functions.columns import ColumnOrName, all_of, any_of, column, first_match
-from fabgauge.functions.numbers import number_text, parse_flag, parse_integer, parse_number
+from fabgauge.functions.columns import first_match
+from fabgauge.functions.numbers import number_text
 from fabgauge.functions.times import parse_time, sort_key, time_literal
-from fabgauge.operators.catalog import LOCK_FILES, FileSearch, latest_file, narrow_to_files
+from fabgauge.operators.catalog import latest_file, narrow_to_files
 from fabgauge.operators.cursors import next_rows
 from fabgauge.operators.enrich import LotPolicy, Rule, check_lots, tool_from_filename
-from fabgauge.operators.records import LEADING_COLUMNS, Field, accepted, check_fields, retain_since
-from fabgauge.operators.reduce import attach_summary
-from fabgauge.operators.sheets import SHEET, by_record, gather, list_sheets
+from fabgauge.operators.records import LEADING_COLUMNS, Field, check_fields, retain_since
+from fabgauge.operators.sheets import SHEET, list_sheets
+from fabgauge.plans.workbooks.specs import on_sheets, spec_files, spec_of, spec_rows
 from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, Station
 from fabgauge.sinks.csv import CsvLayout
@@ -29,73 +23,11 @@ from fabgauge.sinks.cursors import RowCursors
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests, leading_columns
 from fabgauge.sources.settings import JobSpec, load_rules, load_specs
-from fabgauge.sources.tables import SCHEMAS, read_tables
+from fabgauge.sources.tables import read_tables
 
 STATION = Station("Metrology")
 
 
-def _spec(specs: Sequence[JobSpec], spec_no: ColumnOrName = "spec_no") -> Column:
-    """The spec that a row's `spec_no` stands for, as a struct."""
-    encoded = F.lit(json.dumps([asdict(spec) for spec in specs]))
-    return F.from_json(encoded, f"array<struct<{SCHEMAS['job_specs']}>>")[column(spec_no)]
-
-
-def spec_files(files: DataFrame, specs: Sequence[JobSpec]) -> DataFrame:
-    """One row per spec and file that it applies to, with `spec_no` and the spec's sheet."""
-    searches = [FileSearch(spec.file_glob, skip=[LOCK_FILES]).condition() for spec in specs]
-    numbers = F.array(*(F.when(found, n) for n, found in enumerate(searches))).cast("array<int>")
-    return (
-        files.where(any_of(searches))
-        .withColumn("spec_no", F.explode(F.array_compact(numbers)))
-        .withColumn("sheet_name", _spec(specs)["sheet_name"])
-    )
-
-
-def _on_sheets(cells: DataFrame, names: Sequence[str | None]) -> DataFrame:
-    return cells.where(F.col("sheet_name").isin(sorted(set(names) - {None})))
-
-
-def spec_rows(cells: DataFrame, workbooks: DataFrame, specs: Sequence[JobSpec]) -> DataFrame:
-    """The filled rows of `workbooks`, which come from `spec_files`.
-
-    Each has its own `cells` by column, and `field_cells`: per declared field the cell's kind
-    and text, or null. Side cells are gathered once per workbook.
-    """
-    spec, cell = _spec(specs), F.struct("cell_kind", "cell_text")
-
-    def side_key(row_no: Column, col_no: Column) -> Column:
-        return row_no.cast("bigint") * 2**32 + col_no
-
-    side_fields = [f for s in specs for f in s.field_list if None not in (f.side_row, f.col_no)]
-    side_cells = _on_sheets(cells, [s.side_sheet for s in specs]).where(
-        F.col("row_no").isin(sorted({field.side_row for field in side_fields}))
-        & F.col("col_no").isin(sorted({field.col_no for field in side_fields}))
-    )
-    sides = gather(side_cells, SHEET, side_key(F.col("row_no"), F.col("col_no")), cell)
-    workbooks = workbooks.withColumn("side_sheet", spec["side_sheet"]).join(
-        sides.toDF("file_id", "side_sheet", "side_cells"), ["file_id", "side_sheet"], "left"
-    )
-
-    body = _on_sheets(cells, [s.sheet_name for s in specs]).where(
-        F.col("row_no") >= min((s.first_row for s in specs), default=1)
-    )
-    declared = F.col("col_no").isin(sorted({n for s in specs for n in s.row_columns}))
-    record = [*SHEET, "row_no"]
-    rows = gather(by_record(body, record), record, "col_no", F.when(declared, cell))
-
-    def field_cell(field: Column) -> Column:
-        on_side = F.col("side_cells")[side_key(field["side_row"], field["col_no"])]
-        in_row = F.col("cells")[field["col_no"]]
-        return F.when(field["side_row"].isNull(), in_row).otherwise(on_side)
-
-    return (
-        attach_summary(rows, workbooks, SHEET)
-        .where(F.col("row_no") >= spec["first_row"])
-        .withColumn("field_cells", F.transform(spec["field_list"], field_cell))
-        .drop("side_sheet", "side_cells")
-    )
-
-
 def newest_workbooks(
     files: DataFrame, specs: Sequence[JobSpec], rules: Sequence[Rule]
 ) -> DataFrame:
@@ -115,7 +47,7 @@ def configured_records(
 
     Further columns of `workbooks` are copied onto their rows.
     """
-    spec = _spec(specs)
+    spec = spec_of(specs)
     rows = spec_rows(cells, workbooks, specs).select(
         spec["operation_name"].alias("operation_name"),
         "file_id",
@@ -145,7 +77,7 @@ def _layout(specs: Sequence[JobSpec], station: Station) -> CsvLayout:
     """The leading columns, then each operation's own fields."""
     operations = F.lit([spec.operation_name for spec in specs]).cast("array<string>")
     spec_no = F.array_position(operations, F.col("operation_name")) - 1
-    fields = _spec(specs, spec_no)["field_list"]
+    fields = spec_of(specs, spec_no)["field_list"]
 
     def published(field: Column, text: Column) -> Column:
         derived = ((field["field_name"] == name, col) for name, col in _derived_fields().items())
@@ -164,7 +96,12 @@ def configured_measurement_job(
     as_of: datetime = AS_OF,
     station: Station = STATION,
 ) -> DataFrame:
-    """Publish one CSV per operation in `job_specs`, from the newest workbook of each folder."""
+    """Publish one CSV per operation in `job_specs`, from the newest workbook of each folder.
+
+    A row needs a start time within its spec's `keep_days` and a lot of a real part. Its fields go
+    out as the sheet has them, with side cells from the same workbook. Afterwards each workbook's
+    next row is stored.
+    """
     cells, files, lots, spec_table, rules = read_tables(
         spark, data_dir, "sheet_cells", "share_files", "lots", "job_specs", "match_rules"
     )
@@ -175,7 +112,7 @@ def configured_measurement_job(
     folder = job_folder(spark, out_dir, "configured_measurement")
     output = CsvBatches(Manifests(station), _layout(specs, station), order=["file_id", "row_no"])
     published = Outbox(spark, folder, output).publish(records, as_of)
-    sheets = list_sheets(_on_sheets(cells, [spec.sheet_name for spec in specs]))
+    sheets = list_sheets(on_sheets(cells, [spec.sheet_name for spec in specs]))
     ends = sheets.join(workbooks, list(SHEET), "left_semi").withColumnRenamed("last_row", "row_no")
     RowCursors(spark, folder).store(next_rows(ends))
     return published.select(
@@ -190,105 +127,3 @@ def configured_measurement_job(
         "tool_name",
         "field_values",
     )
-
-
-def stranded_records(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Publishable rows that the general job misses, because only an older workbook holds them.
-
-    The job reads each folder's newest workbook alone. A row counts as carried over if that
-    workbook has a row with the same serial and start time.
-    """
-    cells, files, lots, table = read_tables(
-        spark, data_dir, "sheet_cells", "share_files", "lots", "job_specs"
-    )
-    specs = load_specs(table)
-    workbooks, folder = spec_files(files, specs), ["spec_no", "folder"]
-    newest = latest_file(workbooks, folder).selectExpr(*folder, "file_id AS newest_file_id")
-    versions = attach_summary(workbooks, newest, folder).select(*SHEET, "spec_no", "newest_file_id")
-    measurement = ["operation_name", "newest_file_id", "serial_no", "start_time"]
-    records = accepted(configured_records(cells, versions, lots, specs, as_of))
-    records = materialize(records.select(*measurement, "file_id", "row_no"))
-    carried_over = records.where("file_id = newest_file_id").select(*measurement).distinct()
-    older = records.where("file_id <> newest_file_id")
-    return attach_summary(older, carried_over, measurement, "left_anti")
-
-
-def typed_field_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every filled field of all the specs' workbooks in its declared type, failures marked."""
-    cells, files, table = read_tables(spark, data_dir, "sheet_cells", "share_files", "job_specs")
-    specs = load_specs(table)
-    spec, text = _spec(specs), F.col("cell.cell_text")
-    field = spec["field_list"][F.col("position")]
-    conversions = {
-        "text_value": ("str", text),
-        "float_value": ("float", parse_number(text)),
-        "int_value": ("int", parse_integer(text)),
-        "time_value": ("datetime", parse_time(text)),
-        "bool_value": ("bool", parse_flag(text, "cell.cell_kind")),
-    }
-    rows = spec_rows(cells, spec_files(files, specs).select(*SHEET, "spec_no"), specs)
-    numbered = F.posexplode("field_cells").alias("position", "cell")
-    values = {
-        name: F.when(F.col("dtype") == dtype, value) for name, (dtype, value) in conversions.items()
-    }
-    return (
-        rows.select("spec_no", "file_id", "row_no", numbered)
-        .where("cell IS NOT NULL")
-        .select(
-            spec["operation_name"].alias("operation_name"),
-            "file_id",
-            "row_no",
-            (F.col("position") + 1).alias("field_no"),
-            field["field_name"].alias("field_name"),
-            field["dtype"].alias("dtype"),
-            "cell",
-        )
-        .withColumns(values)
-        .withColumn("failed", all_of(map(F.isnull, values)))
-        .drop("cell")
-    )
-
-
-def sheet_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each workbook has the sheets and columns that its spec needs, and if not, why."""
-    cells, files, table = read_tables(spark, data_dir, "sheet_cells", "share_files", "job_specs")
-    specs = load_specs(table)
-    spec, workbooks = _spec(specs), spec_files(files, specs).select("spec_no", "file_id")
-    both_sheets = F.array_distinct(F.array(spec["sheet_name"], spec["side_sheet"]))
-    rows = (
-        _on_sheets(cells, [name for s in specs for name in (s.sheet_name, s.side_sheet)])
-        .groupBy(*SHEET, "row_no")
-        .agg(F.max("col_no").alias("last_col"))
-    )
-    on_main = F.col("sheet_name") == spec["sheet_name"]
-    is_record = on_main & (F.col("row_no") >= spec["first_row"])
-    extents = (
-        attach_summary(rows, workbooks.withColumn("sheet_name", F.explode(both_sheets)), SHEET)
-        .groupBy("spec_no", "file_id")
-        .agg(
-            F.max(F.when(is_record, F.col("last_col"))).alias("last_col"),
-            F.count_if(is_record).alias("record_count"),
-            F.count_if(on_main).alias("main_rows"),
-            F.count_if(F.col("sheet_name") == spec["side_sheet"]).alias("side_rows"),
-        )
-    )
-    needed_col = F.lit([max(s.row_columns) for s in specs]).cast("array<int>")[F.col("spec_no")]
-    state = (
-        F.when(F.col("main_rows") == 0, "no_sheet")
-        .when(F.col("record_count") == 0, "no_records")
-        .when(F.col("last_col") < needed_col, "too_narrow")
-        .when(spec["side_sheet"].isNotNull() & (F.col("side_rows") == 0), "no_side_sheet")
-        .otherwise("ok")
-    )
-    return (
-        workbooks.join(extents, ["spec_no", "file_id"], "left")
-        .fillna(0)
-        .select(
-            spec["operation_name"].alias("operation_name"),
-            "file_id",
-            needed_col.alias("needed_col"),
-            "last_col",
-            "record_count",
-            state.alias("shape_state"),
-        )
-    )

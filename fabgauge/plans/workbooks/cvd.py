@@ -136,7 +136,11 @@ def cvd_thickness_job(
     days: int = 30,
     station: Station = STATION,
 ) -> DataFrame:
-    """Publish a CSV of recent thickness records for each work log and film."""
+    """Publish a CSV of recent thickness records for each work log and film.
+
+    A sheet may have numbered copies, of which only the one with the highest number is current and
+    read. Missing and cut-off sheets are quarantined, as are columns with unreadable measures.
+    """
     cells, files = read_tables(spark, data_dir, "sheet_cells", "share_files")
     outbox = Outbox(spark, job_folder(spark, out_dir, "cvd_thickness"), _batches(station))
     return outbox.publish(cvd_records(cells, files, as_of, days), as_of).select(

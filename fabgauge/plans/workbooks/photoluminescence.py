@@ -99,7 +99,12 @@ def photoluminescence_job(
     furnaces: Mapping[str, tuple[str, int]] = FURNACES,
     station: Station = STATION,
 ) -> DataFrame:
-    """Publish each workbook's recent batches as a CSV with a row per wafer slot."""
+    """Publish each workbook's recent batches as a CSV with a row per wafer slot.
+
+    The part number is cut out of the recipe's name, and retention counts whole days per furnace.
+    A batch without a part code or with any unreadable number, even that of an empty slot, is
+    quarantined and counted in the `dropped_rows` table.
+    """
     cells, files = read_tables(spark, data_dir, "sheet_cells", "share_files")
     folder = job_folder(spark, out_dir, "photoluminescence")
     layout = CsvLayout(CSV_COLUMNS, time_style="slashed")

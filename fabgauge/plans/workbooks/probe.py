@@ -110,7 +110,12 @@ def iv_probe_job(
     station: Station = STATION,
     operation: str = OPERATION,
 ) -> DataFrame:
-    """Publish an XML document per wafer address of each recent workbook."""
+    """Publish an XML document per wafer address of each recent workbook.
+
+    Of the devices probed at one address, the one with the highest current stands for it. Sheets
+    hold no time, so the file's is used. Unreadable devices, incomplete lots and workbooks without
+    the sheet are quarantined, and each workbook version goes into the file ledger.
+    """
     cells, workbooks, lots = _inputs(spark, data_dir, as_of, days)
     skipped = missing_sheets(workbooks, select_cells(cells, SHEET))
     records = union_batches([probe_records(cells, workbooks, lots), skipped])
@@ -142,7 +147,10 @@ def iv_probe_by_serial_job(
     station: Station = STATION,
     operation: str = OPERATION,
 ) -> DataFrame:
-    """Publish one XML document per wafer and workbook, listing the readings of all addresses."""
+    """Publish one XML document per wafer and workbook, listing the readings of all addresses.
+
+    The readings are those of `iv_probe_job`, sorted by address, in far fewer files.
+    """
     wafers = nest_readings(
         accepted(probe_records(*_inputs(spark, data_dir, as_of, days))),
         ["file_id", "serial_no", "part_number", "lot9", "tool_id"],
@@ -168,7 +176,11 @@ def iv_probe_by_serial_job(
 def wafer_address_map(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = MAX_AGE_DAYS
 ) -> DataFrame:
-    """Median and worst leakage per part and wafer address, from each wafer's latest probing."""
+    """Median and worst leakage per part and wafer address, from each wafer's latest probing.
+
+    Leakage is the absolute current. An address that leaks on many wafers points to the process
+    rather than to a lot.
+    """
     readings = accepted(probe_records(*_inputs(spark, data_dir, as_of, days)))
     place = ["part_number", "address_code"]
     wafers = (

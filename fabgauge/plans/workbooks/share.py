@@ -61,7 +61,11 @@ def file_ledger_update(
     search: FileSearch = PROBE_WORKBOOKS,
     skip_folders: Sequence[str] = ("archive",),
 ) -> DataFrame:
-    """Enter the recent workbook versions not seen before in the ledger, and return them."""
+    """Enter the recent workbook versions not seen before in the ledger, and return them.
+
+    A version is a file at one mtime. Its `reason` is new for an unknown file and changed for any
+    other time, even an earlier one, since a restored backup has to be read again too.
+    """
     files, inherited = read_tables(spark, data_dir, "share_files", "job_cursors")
     candidates = recent_files(find_files(files, search), as_of, days, skip_folders)
     ledger = FileLedger(spark, job_folder(spark, out_dir, "share_walk"))

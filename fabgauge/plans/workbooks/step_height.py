@@ -76,7 +76,12 @@ def step_height_job(
     days: int = 31,
     station: Station = STATION,
 ) -> DataFrame:
-    """Publish an XML document per lot and operation, with the inspector's verdict."""
+    """Publish an XML document per lot and operation, with the inspector's verdict.
+
+    Each sheet column of the last `days` holds the modulator (EA) and laser (LD) sides of one lot,
+    which the loader charts as two operations. Both are quarantined unless all eight measures are
+    readable and the lot has a part number.
+    """
     cells, files, lots = read_tables(spark, data_dir, "sheet_cells", "share_files", "lots")
     records = step_height_records(cells, files, lots, as_of, days)
 

@@ -8,8 +8,9 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
+from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -155,32 +156,35 @@ class _LegacyWorkbook:
         return "text", value
 
 
+def _batches(rows: Iterable[tuple]) -> list[pa.RecordBatch]:
+    chunks = batched(rows, BATCH_CELLS)
+    return [pa.record_batch(list(zip(*chunk)), schema=ARROW_CELLS) for chunk in chunks]
+
+
 def decode_workbook(
     file_id: int, content: bytes, sheet: str | None, area: CellRange
-) -> list[tuple]:
-    """All wanted cells of one workbook, or a single row that says why there are none."""
+) -> list[pa.RecordBatch]:
+    """All wanted cells of one workbook, or a single row that says why there are none.
+
+    Damage may show only at the end, so cells are held back until then, in Arrow's compact form.
+    """
     try:
         legacy = content.startswith(LEGACY_SIGNATURE)
         book = _LegacyWorkbook(content) if legacy else _OpenXmlWorkbook(content)
         if sheet is not None and sheet not in book.sheets:
-            return [(file_id, None, 0, 0, 0, NO_SHEET, sheet)]
-        return [
+            return _batches([(file_id, None, 0, 0, 0, NO_SHEET, sheet)])
+        return _batches(
             (file_id, name, sheet_idx, row_no, col_no, kind, text)
             for sheet_idx, name in enumerate(book.sheets, start=1)
             if sheet in (None, name)
             for row_no, col_no, kind, text in book.cells(name)
             if text and area.holds(row_no, col_no)
-        ]
+        )
     except MemoryError:
         raise
     except Exception as error:
         # Damage surfaces as errors of the zip, zlib, XML and number parsers alike.
-        return [(file_id, None, 0, 0, 0, UNREADABLE, repr(error))]
-
-
-def _batches(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-    for start in range(0, len(rows), BATCH_CELLS):
-        yield pa.record_batch(list(zip(*rows[start : start + BATCH_CELLS])), schema=ARROW_CELLS)
+        return _batches([(file_id, None, 0, 0, 0, UNREADABLE, repr(error))])
 
 
 def scan_workbooks(drops: DataFrame, sheet: str | None = None, area: str = "A1:") -> DataFrame:
@@ -194,13 +198,8 @@ def scan_workbooks(drops: DataFrame, sheet: str | None = None, area: str = "A1:"
     bounds = CellRange.parse(area)
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
         for batch in batches:
             for file_id, content in zip(*batch.columns):
-                rows += decode_workbook(file_id.as_py(), content.as_py(), sheet, bounds)
-                if len(rows) >= BATCH_CELLS:
-                    yield from _batches(rows)
-                    rows = []
-        yield from _batches(rows)
+                yield from decode_workbook(file_id.as_py(), content.as_py(), sheet, bounds)
 
     return drops.select("drop_id", "file_bytes").mapInArrow(decode_files, SCHEMAS["sheet_cells"])

@@ -103,7 +103,11 @@ def stream_workbook_ingest(
     batches: int = 3,
     share: str | None = None,
 ) -> DataFrame:
-    """Ingest the workbooks not seen yet, landed or below `share`; return each file's outcome."""
+    """Ingest the workbooks not seen yet, landed or below `share`; return each file's outcome.
+
+    Every version is decoded and its recent rows are published as in `facet_thickness_job`. A
+    damaged workbook is noted as unreadable and never stops the stream.
+    """
     folder = job_folder(spark, out_dir, "workbook_stream")
     drops = _arriving(spark, data_dir, share, FACET_WORKBOOKS, folder, batches)
     outbox = Outbox(spark, folder, facet_batches(STATION))

@@ -6,7 +6,7 @@ from statistics import mean
 
 import pytest
 
-from fabgauge.plans.drops import facet, scribe
+from fabgauge.plans.drops import facet, scribe, scribe_reports
 from fabgauge.settings import AS_OF
 from fabgauge.streaming.drops import stream_scribe_checks, stream_workbook_ingest
 from tests import brute_force as slow
@@ -102,7 +102,7 @@ def test_needle_usage(spark, data_dir, checks):
         for needle, uses in grouped(usable, lambda c: (c["maker"], number(c["needle"]))).items()
         if needle[0]
     ]
-    assert_same_rows(scribe.needle_usage(spark, data_dir), expected)
+    assert_same_rows(scribe_reports.needle_usage(spark, data_dir), expected)
 
 
 def test_stream_scribe_checks(spark, data_dir, checks):
@@ -116,7 +116,7 @@ def test_stream_scribe_checks(spark, data_dir, checks):
 
 
 def test_scribe_defect_model_ranks_held_out_checks(spark, data_dir, checks):
-    scored = scribe.scribe_defect_model(spark, data_dir).collect()
+    scored = scribe_reports.scribe_defect_model(spark, data_dir).collect()
     expected = [
         (c["drop_id"], c["row_no"], c["at"], number(c["unseparate"]) > 0)
         for c in checks

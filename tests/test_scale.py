@@ -14,7 +14,7 @@ from fabgauge.operators.enrich import LotPolicy, check_lots
 from fabgauge.operators.reduce import keep_best, stamp_latest
 from fabgauge.plans.logs import process_control, quality
 from fabgauge.plans.particles import exports
-from fabgauge.plans.workbooks import bar_thickness, coating, configured, grids, probe
+from fabgauge.plans.workbooks import bar_thickness, coating_reports, grids, probe, spec_reports
 from fabgauge.session import job_folder, shared_folder, temporary_settings
 from fabgauge.sources.tables import read_tables
 from fabgauge.streaming.runner import start_stream
@@ -58,8 +58,8 @@ def test_sheet_and_range_reach_the_scan(spark, small_dir):
 @pytest.mark.parametrize(
     "job",
     [
-        coating.coating_run_trace,
-        configured.typed_field_cast,
+        coating_reports.coating_run_trace,
+        spec_reports.typed_field_cast,
         grids.compact_sheet_grid,
         probe.wafer_address_map,
         process_control.control_chart_signals,

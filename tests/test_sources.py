@@ -85,7 +85,8 @@ def test_legacy_workbooks_are_read_through_xlrd_where_it_is_installed(monkeypatc
     book.sheet_names.return_value = ["S"]
     book.sheet_by_name("S").get_rows.return_value = [[Mock(ctype=t, value=v) for t, v in stored]]
     monkeypatch.setitem(sys.modules, "xlrd", xlrd)
-    assert [cell[4:] for cell in decode_workbook(1, LEGACY_SIGNATURE, None, CellRange())] == [
+    (cells,) = decode_workbook(1, LEGACY_SIGNATURE, None, CellRange())
+    assert [tuple(cell.values())[4:] for cell in cells.to_pylist()] == [
         (2, "text", "text"),
         (3, "number", "7"),
         (4, "time", "2025-03-31 12:00:00"),
