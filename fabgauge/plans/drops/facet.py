@@ -46,6 +46,8 @@ FIELDS = [
     Field("result_value", "G", "float", required=False),
     Field("verdict", "H"),
 ]
+
+# The loader's CSV headers after the leading ones, in order, with the column behind each.
 CSV_COLUMNS = {
     "LotNumber_9": "lot9",
     "Operator": "operator_code",

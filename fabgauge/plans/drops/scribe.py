@@ -36,6 +36,8 @@ STATION = Station("Daily_monitor")
 CHECK_FILES = FileSearch("dailycheck*.csv")
 
 MEASURES = ("scribe_length", "scribe_force", "unseparate", "peeling")
+
+# The fields of a check file, by position.
 CHECK_FIELDS = (
     "date_text",
     "time_text",
@@ -59,6 +61,8 @@ ITEMS = [
     Item("unseparate_No", "unseparate"),
     Item("peeling_No", "peeling"),
 ]
+
+# The loader's CSV headers, in order, with the column behind each.
 CSV_COLUMNS = {
     "date_time": "date_time",
     "operator": "operator_code",

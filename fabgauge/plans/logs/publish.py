@@ -26,6 +26,7 @@ from fabgauge.sources.tables import read_table, read_tables
 STATION = Station("Metrology")
 BATCH_KEY = ("operation_name", "batch_day")
 
+# The loader's CSV headers, in order, with the column behind each.
 CSV_COLUMNS = {
     "Serial_Number": "serial_no",
     "Part_Number": "part_number",

@@ -25,6 +25,7 @@ STATION = Station(OPERATION)
 WORKBOOKS = FileSearch("*afm_shape*.xlsx", skip=[ANY_DOLLAR])
 SHEET, FIRST_ROW = "形状測定", 101
 
+# The loader's item names: three measures, each at two spots on the left and two on the right.
 ITEM_NAMES = [f"{kind}_{spot}" for kind in ("Ah", "Da", "Dh") for spot in ("L1", "L2", "R1", "R2")]
 MEASURES = [name.lower() for name in ITEM_NAMES]
 FIELDS = [

@@ -52,6 +52,7 @@ FIELDS = [
     Field("serials", "R"),
 ]
 
+# The loader's CSV headers, in order, with the column behind each.
 CSV_COLUMNS = {
     "Start_Date_Time": "start_time",
     "End_Date_Time": "end_time",

@@ -47,6 +47,7 @@ FIELDS = [
     *adjacent_fields("T", [rate for _, rate in SLOTS.values()], "float"),
 ]
 
+# The loader's CSV headers, in order, with the column behind each.
 CSV_COLUMNS = {
     "Start_Date_Time": "start_time",
     "Operator": "operator_code",

@@ -54,6 +54,8 @@ def start_measurement_publish(
     raw_text = F.when(~is_accepted(), F.to_json(F.struct("start_text", "result_text")))
     first_seen = (
         check_measurements(reads)
+        # The state store compares bytes, in which -0.0 would differ from 0.0.
+        .withColumn("result_value", F.col("result_value") + 0.0)
         .select(*IDENTITY, "reasons", raw_text.alias("raw_text"))
         .dropDuplicates([*IDENTITY, "raw_text"])
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fabgauge.execution import materialize
 from fabgauge.functions.times import epoch_seconds, time_bucket
 from fabgauge.operators.records import require_fields
 from fabgauge.operators.reduce import LINEAGE
@@ -16,6 +17,8 @@ from fabgauge.sinks.tables import VersionedTable
 from fabgauge.sources.tables import read_table
 from fabgauge.streaming.runner import CATCH_UP, replay_table, start_stream
 
+USED_COLUMNS = [*LINEAGE, "pt_name", "res_time", "ch1_count"]
+
 
 def stream_peak(
     readings: DataFrame, keys: Sequence[str], time: str, hours: float, by: str, delay: str
@@ -57,16 +60,14 @@ def start_particle_peak(
     spark = files.sparkSession
     peaks, late = peak_table(spark, folder), late_readings(spark, folder)
 
-    def fold_in(candidates: DataFrame, tag: str) -> None:
-        candidates.persist()
-        try:
-            peaks.upsert(combine_peaks(candidates.where("NOT is_late")), tag)
-            if not late.has(tag):
-                late.append(candidates.where("is_late"), tag)
-        finally:
-            candidates.unpersist()
+    def fold_in(batch: DataFrame, tag: str) -> None:
+        each_late_reading = F.when(F.col("is_late"), F.struct(*LINEAGE))
+        reduced = materialize(combine_peaks(peak_candidates(batch, files), each_late_reading))
+        peaks.upsert(reduced.where("NOT is_late"), tag)
+        if not late.has(tag):
+            late.append(reduced.where("is_late"), tag)
 
-    return start_stream(peak_candidates(readings, files), folder, fold_in, trigger=trigger)
+    return start_stream(readings.select(USED_COLUMNS), folder, fold_in, trigger=trigger)
 
 
 def stream_particle_peak(
@@ -84,8 +85,8 @@ def stream_particle_peak(
     files = read_table(spark, data_dir, "share_files")
 
     def when_saved(readings: DataFrame) -> DataFrame:
-        used = readings.select(*LINEAGE, "pt_name", "res_time", "ch1_count")
-        return used.join(files.selectExpr("file_id", "mtime AS arrival"), "file_id", "left")
+        saves = files.selectExpr("file_id", "mtime AS arrival")
+        return readings.select(USED_COLUMNS).join(saves, "file_id", "left")
 
     readings = replay_table(spark, data_dir, "particle_readings", when_saved, folder, batches)
     start_particle_peak(readings, files, folder).awaitTermination()

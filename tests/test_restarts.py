@@ -171,6 +171,20 @@ def test_streams_do_not_depend_on_batches_or_restarts(spark, small_dir, tmp_path
     assert kinds.count("csv") == kinds.count("xml")
 
 
+def test_a_respelt_row_is_published_once_and_a_corrected_one_again(spark, tmp_path):
+    reads = [("2025-03-01", "0"), (" 2025/3/1 0:00", "-0.00"), ("2025-03-01", "2"), ("junk", "2")]
+    row = {"file_id": 1, "row_no": 5, "operation_name": "Etch", "serial_no": "A"}
+    rows = [
+        row | {"saved_at": at(f"03-1{n}"), "start_text": start, "result_text": result}
+        for n, (start, result) in enumerate(reads)
+    ]
+    data_dir = write_tables(tmp_path / "data", measurement_rows=rows * 2, lots=[("A", "P", "L")])
+    result = measurements.stream_measurement_publish(spark, data_dir, str(tmp_path), batches=2)
+    assert sorted(row.result_value for row in result.collect()) == [0.0, 2.0]
+    outbox = measurements.measurement_outbox(spark, f"{tmp_path}/measurement_stream")
+    assert_same_rows(outbox.quarantined().select("reasons"), [(["start_invalid"],)])
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, small_dir, tmp_path):
     rows, growing = read_table(spark, small_dir, "measurement_rows"), str(tmp_path / "data")
     for condition in ("row_no % 2 = 0", "row_no % 2 = 1"):

@@ -17,8 +17,10 @@ from fabgauge.plans.particles import exports
 from fabgauge.plans.workbooks import bar_thickness, coating_reports, grids, probe, spec_reports
 from fabgauge.session import job_folder, shared_folder, temporary_settings
 from fabgauge.sources.tables import read_tables
+from fabgauge.streaming.particles import stream_particle_peak
 from fabgauge.streaming.runner import start_stream
-from tests.support import assert_same_rows, write_tables
+from fabgauge.streaming.sql import ON_TIME_PEAKS_SQL
+from tests.support import assert_same_rows, run_sql, write_tables
 
 # Thresholds at which a few thousand rows count as a large, skewed table.
 AS_IF_LARGE = {
@@ -122,6 +124,15 @@ def test_a_hot_lot_is_split_inside_a_stateful_stream(spark, tmp_path):
     assert "skew=true" in plans[0]
 
 
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_the_particle_stream_joins_a_listing_that_is_too_large_to_broadcast(
+    spark, small_dir, adaptive
+):
+    with temporary_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": adaptive}):
+        peaks = stream_particle_peak(spark, small_dir, batches=2)
+    assert_same_rows(peaks, run_sql(small_dir, ON_TIME_PEAKS_SQL)[1])
+
+
 def test_only_a_counted_small_table_is_hinted_for_broadcast(spark):
     with temporary_settings(spark, AS_IF_LARGE):
         for rows, is_small in ((10, True), (11, False)):
