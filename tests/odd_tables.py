@@ -61,7 +61,29 @@ JSON_BODIES = [
 # Text columns that are keys or hold other content, and those that may not become null.
 KEPT = {"folder", "file_name", "sheet_name", "cell_kind", "call_kind", "page_url"}
 FILLED = {"cell_text", "operation_name"}
-SETTINGS = {"job_specs", "match_rules"}
+
+FIELDS = [
+    {"field_name": "same", "col_no": 3, "dtype": "int"},
+    {"field_name": "same", "col_no": 3, "dtype": "bool"},
+    {"field_name": "far", "col_no": 9000, "dtype": "str"},
+    {"field_name": "side", "col_no": 2, "side_row": 22, "dtype": "datetime"},
+    {"field_name": "untyped", "col_no": 4},
+    {"dtype": "decimal"},
+    None,
+]
+EXTRA_SETTINGS = {
+    "job_specs": [
+        ("a/b,'c", "*mesa*", "Data", -1, 400, 2, 4, "Data", FIELDS),
+        ("", "**.xlsm", "レート", 25, 9, 2, 5, None, FIELDS),
+        ("No fields", "*etch_rate*", "レート", 1, 0, 2, 5, "Absent", []),
+        ("No files", "%_\\[*", "Data", 1, 30, 1, 1, None, FIELDS),
+    ],
+    "match_rules": [
+        (-1, "material", "'%\\", "odd", "", None),
+        (98, "material", "", "any", "chip", "cob"),
+        (99, "tool", ".XLSM", "", None, None),
+    ],
+}
 
 
 def _odd_value(random: Random, row: dict, name: str) -> object:
@@ -79,16 +101,18 @@ def _odd_value(random: Random, row: dict, name: str) -> object:
 
 
 def write_odd_tables(source_dir: str, target: Path, seed: int = 1) -> str:
-    """Write the tables of `source_dir` with odd values among them, in shuffled order."""
+    """Write the tables of `source_dir` shuffled, with odd values among them and rows missing."""
     random = Random(seed)
     for name in SCHEMAS:
         table = pq.read_table(table_path(source_dir, name))
         rows = table.to_pylist()
         if name == "measurement_rows":
             rows = list({(r["file_id"], r["row_no"], r["saved_at"]): r for r in rows}.values())
-        if name not in SETTINGS:
-            free = table.column_names[1:]
-            rows = [row | {col: _odd_value(random, row, col) for col in free} for row in rows]
+        if name in EXTRA_SETTINGS:
+            rows += [dict(zip(table.column_names, row)) for row in EXTRA_SETTINGS[name]]
+        else:
+            free, kept = table.column_names[1:], (row for row in rows if random.random() > 0.02)
+            rows = [row | {col: _odd_value(random, row, col) for col in free} for row in kept]
         if name == "measurement_rows":
             rows += random.sample(rows, 20) * (len(rows) // 40)
         random.shuffle(rows)
