@@ -165,11 +165,11 @@ def retain_recent(
     return retain_since(df, cols, time_literal(cutoff), keep_unreadable)
 
 
-def on_day(df: DataFrame, col: str, as_of: datetime) -> DataFrame:
+def on_day(df: DataFrame, col: ColumnOrName, as_of: datetime) -> DataFrame:
     """Keep rows timed on the date of `as_of`."""
     midnight = datetime.combine(as_of, time.min)
     start, end = time_literal(midnight), time_literal(midnight + timedelta(days=1))
-    return df.where((F.col(col) >= start) & (F.col(col) < end))
+    return df.where((column(col) >= start) & (column(col) < end))
 
 
 def exclude_values(df: DataFrame, col: str, values: Sequence[object]) -> DataFrame:

@@ -11,7 +11,7 @@ from fabgauge.execution import materialize
 from fabgauge.functions.codes import dated_serial
 from fabgauge.functions.numbers import parse_number
 from fabgauge.functions.text import clean_text, to_half_width
-from fabgauge.functions.times import format_time
+from fabgauge.functions.times import format_time, parse_time
 from fabgauge.operators.catalog import find_files, latest_dates, narrow_to_files
 from fabgauge.operators.records import (
     cast_fields,
@@ -136,7 +136,8 @@ def particle_today_readings(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, monitor: Monitor = MONITOR
 ) -> DataFrame:
     """Today's complete readings, unthinned, whichever file they came in."""
-    today = on_day(timed(read_table(spark, data_dir, "particle_readings")), "start_time", as_of)
+    readings = read_table(spark, data_dir, "particle_readings")
+    today = timed(on_day(readings, parse_time("res_time"), as_of))
     complete = require_fields(cast_fields(today, COUNT_FIELDS), COUNTS)
     return with_constants(complete, {**monitor.constants(), "site": monitor.station.site}).select(
         *LINEAGE,

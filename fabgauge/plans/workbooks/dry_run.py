@@ -38,17 +38,12 @@ def rejection_summary(
         "step_height_job": step_height_records(cells, files, lots, as_of, days),
     }
     reason = F.coalesce(F.get("reasons", 0), F.lit("accepted")).alias("reason")
-    verdicts = union_batches(
-        records.select(F.lit(job).alias("job_name"), reason, "file_id")
+    per_file = union_batches(
+        records.groupBy(F.lit(job).alias("job_name"), reason, "file_id").count()
         for job, records in checked.items()
     )
-    return (
-        verdicts.groupBy("job_name", "reason", "file_id")
-        .agg(F.count("*").alias("records"))
-        .groupBy("job_name", "reason")
-        .agg(
-            F.sum("records").alias("record_count"),
-            F.count("*").alias("file_count"),
-            F.min_by("file_id", F.struct(-F.col("records"), "file_id")).alias("worst_file_id"),
-        )
+    return per_file.groupBy("job_name", "reason").agg(
+        F.sum("count").alias("record_count"),
+        F.count("*").alias("file_count"),
+        F.min_by("file_id", F.struct(-F.col("count"), "file_id")).alias("worst_file_id"),
     )
