@@ -17,6 +17,12 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
 
 
+def is_file(location: str) -> bool:
+    """Whether a location is one plain file, rather than a folder."""
+    file_system, path = resolve(location)
+    return file_system.get_file_info(path).is_file
+
+
 class Folder:
     """A folder whose files become visible whole or not at all. It writes one file at a time."""
 

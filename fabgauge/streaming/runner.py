@@ -3,14 +3,16 @@
 from collections.abc import Callable, Mapping
 from itertools import pairwise
 from math import ceil, inf
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fabgauge.execution import no_rows, run
+from fabgauge.filesystem import Folder, is_file
 from fabgauge.functions.times import epoch_seconds
-from fabgauge.session import temporary_settings
+from fabgauge.session import qualified_path, temporary_settings
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
 from fabgauge.sources.tables import SCHEMAS, read_table, table_path
 
@@ -25,6 +27,7 @@ STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def start_stream(
@@ -54,8 +57,8 @@ def start_stream(
         .trigger(**trigger)
     )
     stores = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    # A query copies the session's settings when it starts.
-    with temporary_settings(spark, STATE_SETTINGS | stores):
+    # A query copies the session's settings when it starts, so queries start one at a time.
+    with _STARTING, temporary_settings(spark, STATE_SETTINGS | stores):
         return writer.start()
 
 
@@ -90,6 +93,15 @@ def _write_periods(timed: DataFrame, periods: VersionedTable, count: int) -> Non
         periods.append(period.drop("arrival"), snapshot=number == 0)
 
 
+def _keep_to_source(folder: str, source: str) -> None:
+    """Progress is stored by file name, so another copy of a table would be counted again."""
+    state = Folder(folder)
+    if "_source" not in state.names():
+        state.write("_source", source.encode())
+    elif (followed := state.read("_source").decode()) != source:
+        raise ValueError(f"the stream in {folder} follows {followed}, not {source}")
+
+
 def replay_table(
     spark: SparkSession,
     data_dir: str,
@@ -100,15 +112,17 @@ def replay_table(
 ) -> DataFrame:
     """A stored table as a stream of about `batches` micro-batches.
 
-    A table of many files is streamed where it lies, in the order in which they landed. One of
-    fewer files than `batches` is first cut into files in the job's `folder`, once, along the
-    `arrival` time that `with_arrival` adds. It may also leave out what the stream does not read.
+    A folder of files is streamed where it lies, in the order in which they land, and may keep
+    growing. A table that is one plain file is first cut into files in the job's `folder`, once,
+    along the `arrival` time that `with_arrival` adds. That function may also leave out what the
+    stream does not read.
     """
-    history, source = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files = len(history.inputFiles())
-    if files < batches:
+    history = read_table(spark, data_dir, table)
+    source = qualified_path(spark, table_path(data_dir, table))
+    _keep_to_source(folder, source)
+    if is_file(source):
         periods = VersionedTable(spark, f"{folder}/arrivals")
         if len(periods.live_versions()) < batches:
             _write_periods(with_arrival(history), periods, batches)
-        source, files = periods.glob(), len(periods.read().inputFiles())
-    return read_arrivals(spark, source, table, ceil(files / batches))
+        history, source = periods.read(), periods.glob()
+    return read_arrivals(spark, source, table, max(1, ceil(len(history.inputFiles()) / batches)))

@@ -185,14 +185,16 @@ def test_a_respelt_row_is_published_once_and_a_corrected_one_again(spark, tmp_pa
     assert_same_rows(outbox.quarantined().select("reasons"), [(["start_invalid"],)])
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, small_dir, tmp_path):
+def test_a_growing_folder_is_streamed_where_it_lies(spark, small_dir, tmp_path):
     rows, growing = read_table(spark, small_dir, "measurement_rows"), str(tmp_path / "data")
-    for condition in ("row_no % 2 = 0", "row_no % 2 = 1"):
-        arriving = rows.where(condition).repartition(4)
+    for condition, files in (("row_no % 2 = 0", 1), ("row_no % 2 = 1", 4)):
+        arriving = rows.where(condition).repartition(files)
         arriving.write.mode("append").parquet(table_path(growing, "measurement_rows"))
         progress = measurements.stream_log_progress(spark, growing, str(tmp_path), batches=2)
     assert_same_rows(progress, run_sql(small_dir, LOG_PROGRESS_SQL)[1])
     assert not (tmp_path / "log_progress/arrivals").exists()
+    with pytest.raises(ValueError, match="follows"):
+        measurements.stream_log_progress(spark, small_dir, str(tmp_path))
 
 
 def test_a_backfill_brings_in_the_readings_that_were_set_aside(spark, small_dir):
