@@ -41,7 +41,8 @@ URL_RULES = (
 def token_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the documents as entropy-coded token ids, and report what the files give back."""
     path = job_folder(spark, out_dir, "token_store")
-    write_token_store(read_corpus(spark, data_dir, "documents"), path, Vocabulary(), STORE_END_ID)
+    docs = read_corpus(spark, data_dir, "documents")
+    write_token_store(docs, path, Vocabulary(spark), STORE_END_ID)
     return read_token_store(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
@@ -57,7 +58,7 @@ def url_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into training sequences, and report where each piece lies."""
     docs = read_corpus(spark, data_dir, "documents")
-    pieces = cut_pieces(docs, Vocabulary(), SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    pieces = cut_pieces(docs, Vocabulary(spark), SEQUENCE_END_ID, SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

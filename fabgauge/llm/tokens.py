@@ -5,13 +5,15 @@ In tables, a run of ids is a binary value of little-endian unsigned 32-bit integ
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fabgauge.llm.arrays import (
@@ -29,10 +31,16 @@ ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _CHUNK_BYTES = 2**22
-_CALL_BYTES = 2**13
-_REMEMBERED_FRAGMENTS = 1_000_000
+_CALL_BYTES = 2**9
+_REMEMBERED_BYTES = 2**25
 # Bytes with which no white space starts in UTF-8, and no added token either.
 _SOLID_START = r"[^\x00-\x20<\xC2\xE1-\xE3]"
+# What pre-tokenization leaves whole: Latin, Greek or Cyrillic letters after at most one space.
+_ONE_WORD = r"^ ?[^\PL\x{500}-\x{10FFFF}]+$"
+# No UTF-8 text holds this byte, so no merge reaches across it.
+_FENCE = 0xFF
+
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def default_vocabulary() -> str:
@@ -40,55 +48,63 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
-def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Mark the spaces and line feeds that stand right before a word of the same text.
-
-    Byte-level pre-tokenization always splits there, whatever comes before.
-    """
-    marks = np.zeros(len(data) + 1, bool)
-    marks[:-2] = bytes_matching(data[:-1], r"[ \n]") & bytes_matching(data[1:], _SOLID_START)
-    marks[bounds - 1] = False
-    return marks
+def _byte_stand_ins() -> dict[int, int]:
+    """Byte-level vocabularies spell a byte as in Latin-1, and the invisible ones from U+0100 on."""
+    invisible = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    return {byte: 256 + number for number, byte in enumerate(invisible)}
 
 
 def _fragment_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Places that no token spans: text bounds, word starts, and punctuation after a letter."""
-    cuts = _word_starts(data, bounds)
+    """Places where byte-level pre-tokenization always splits, whatever stands around them.
+
+    They lie before the space and around the line feed that precede a word, and between a letter
+    and punctuation.
+    """
+    cuts, is_solid = np.zeros(len(data) + 1, bool), bytes_matching(data[1:], _SOLID_START)
+    cuts[:-2] = bytes_matching(data[:-1], r"[ \n]") & is_solid
+    cuts[bounds - 1] = False
+    cuts[1:-1] |= (data[:-1] == ord("\n")) & is_solid
     cuts[1:-1] |= bytes_matching(data[:-1], "[A-Za-z]") & bytes_matching(data[1:], "[.,;:!?]")
     cuts[bounds] = True
     return np.flatnonzero(cuts)
 
 
 def _splits_into_fragments(definition: dict) -> bool:
-    """Whether a tokenizer is plain byte-level BPE, for which `_fragment_bounds` holds."""
+    """Whether a tokenizer is plain byte-level BPE, for which `_FragmentEncoder` is exact."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    extras = ("continuing_subword_prefix", "end_of_word_suffix", "dropout", "ignore_merges")
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
-        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and not any(map(model.get, extras))
+        and [token for token in model["vocab"] if chr(_FENCE) in token] == [chr(_FENCE)]
         and all(
             token["content"].startswith("<")
             and not set(token["content"]) & set(" \n.,;:!?")
-            and token["content"].isascii()
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )
     )
 
 
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
+    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+    return ids, bounds_of([len(encoding) for encoding in encodings])
+
+
 class _FragmentEncoder:
-    """Encodes each distinct word of a task once, which spares the library most of the text."""
+    """Has the library encode each distinct word once, and remembers a bounded number of them."""
 
-    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray):
+    def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._token_bytes = token_bytes
         self._known = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> Encoded:
         data, bounds = from_bytes(texts)
         cuts = _fragment_bounds(data, bounds)
         fragments = to_strings(data, cuts).dictionary_encode()
@@ -98,47 +114,49 @@ class _FragmentEncoder:
         return ids[ranges(id_bounds[entries], sizes)], bounds_of(sizes)[cuts.searchsorted(bounds)]
 
     def _look_up(self, fragments: pa.Array) -> pa.ListArray:
-        places = pc.index_in(fragments, self._known).fill_null(-1).to_numpy().copy()
-        data, bounds = from_bytes(fragments)
-        is_word = _word_starts(data, bounds)[bounds[:-1]]
-        words, others = (np.flatnonzero((places < 0) & kind) for kind in (is_word, ~is_word))
-        new = np.concatenate([words, others])
-        places[new] = len(self._known) + np.arange(len(new))
-        ids = pa.concat_arrays(
-            [
-                self._known_ids,
-                *self._encode_joined(fragments.take(words)),
-                to_lists(*_encode_each(self._tokenizer, fragments.take(others))),
-            ]
-        )
-        if len(ids) <= _REMEMBERED_FRAGMENTS:
-            self._known, self._known_ids = pa.concat_arrays([self._known, fragments.take(new)]), ids
+        # Asked this way round, the hash table is built on the smaller side.
+        wanted = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
+        places = np.full(len(fragments), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = np.flatnonzero(places < 0)
+        is_word = np.asarray(pc.match_substring_regex(fragments.take(new), _ONE_WORD), bool)
+        words, others = fragments.take(new[is_word]), fragments.take(new[~is_word])
+        places[np.append(new[is_word], new[~is_word])] = len(self._known) + np.arange(len(new))
+        encoded = (self._encode_words(words), _encode_each(self._tokenizer, others))
+        ids = pa.concat_arrays([self._known_ids, *(to_lists(*lists) for lists in encoded)])
+        if ids.nbytes + self._known.nbytes + fragments.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, words, others]), ids
         return ids.take(places)
 
-    def _encode_joined(self, words: pa.Array) -> Iterator[pa.ListArray]:
-        """Encode many words as one text, and part the ids again by the bytes they stand for."""
-        for rows in bounded_slices(pc.binary_length(words).to_numpy(), _CALL_BYTES):
-            data, bounds = from_bytes(words[rows])
-            ids, _ = _encode_each(self._tokenizer, to_strings(data, bounds[[0, -1]]))
-            yield to_lists(ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds))
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        """Words need no pre-tokenizing, so they go straight to the model, many in each call."""
+        data, bounds = from_bytes(words)
+        fenced = np.insert(data, bounds[1:], _FENCE).tobytes()
+        text, model = fenced.decode("latin-1").translate(_byte_stand_ins()), self._tokenizer.model
+        bounds = bounds + np.arange(len(bounds))
+        calls = bounded_slices(np.diff(bounds), _CALL_BYTES)
+        tokens = (model.tokenize(text[bounds[call.start] : bounds[call.stop]]) for call in calls)
+        ids = np.array([token.id for some in tokens for token in some], ID_TYPE)
+        fences = np.flatnonzero(ids == model.token_to_id(chr(_FENCE)))
+        return np.delete(ids, fences), np.append(0, fences - np.arange(len(fences)))
 
 
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
-    return ids, bounds_of([len(encoding) for encoding in encodings])
+def _load_encoder(definition: str, by_fragment: bool) -> Callable[[pa.Array], Encoded]:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return _FragmentEncoder(tokenizer) if by_fragment else partial(_encode_each, tokenizer)
 
 
 class Vocabulary:
-    """A tokenizer file. It is read where the application starts and travels with the tasks."""
+    """A tokenizer file. It is read where the application starts and broadcast from there."""
 
-    def __init__(self, path: str | None = None):
-        self._definition = Path(path or default_vocabulary()).read_text(encoding="utf-8")
-        self._token_bytes = None
-        if _splits_into_fragments(json.loads(self._definition)):
-            entries = Tokenizer.from_str(self._definition).get_vocab()
-            self._token_bytes = np.zeros(max(entries.values()) + 1, np.uint16)
-            self._token_bytes[list(entries.values())] = [len(token) for token in entries]
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        definition = Path(path or default_vocabulary()).read_text(encoding="utf-8")
+        self._by_fragment = _splits_into_fragments(json.loads(definition))
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(
         self, batches: Iterable[pa.RecordBatch], end_id: int
@@ -147,16 +165,11 @@ class Vocabulary:
 
         No special token is added but `end_id`, after each text.
         """
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        by_fragment = _FragmentEncoder(tokenizer, self._token_bytes)
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            if self._token_bytes is None:
-                ids, bounds = _encode_each(tokenizer, chunk["text"])
-            else:
-                ids, bounds = by_fragment.encode(chunk["text"])
+            # A worker keeps a broadcast value between tasks, and the loaded encoder with it.
+            kept = self._shared.value
+            if "encoder" not in kept:
+                kept["encoder"] = _load_encoder(kept["definition"], self._by_fragment)
+            ids, bounds = kept["encoder"](chunk["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield chunk["doc_id"].to_numpy().copy(), ended, bounds + np.arange(len(bounds))

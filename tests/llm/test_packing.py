@@ -70,7 +70,7 @@ def test_the_plan_does_not_grow_with_the_number_of_items():
 def test_sequences_hold_every_token_once_with_little_padding(spark):
     rng = random.Random(5)
     rows, texts = with_odd_rows(" ".join(words(rng, rng.randrange(60))) for _ in range(150))
-    placed = pack_pieces(cut_pieces(documents(spark, rows), Vocabulary(), 2, 64), 64)
+    placed = pack_pieces(cut_pieces(documents(spark, rows), Vocabulary(spark), 2, 64), 64)
     sequences = {
         row.sequence_id: np.frombuffer(row.ids, "<u4").tolist()
         for row in assemble_sequences(placed).collect()
@@ -96,4 +96,4 @@ def test_repeated_pieces_get_places_of_their_own_and_keep_their_columns(spark):
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert pack_pieces(cut_pieces(documents(spark, []), Vocabulary(), 2, 64), 64).isEmpty()
+    assert pack_pieces(cut_pieces(documents(spark, []), Vocabulary(spark), 2, 64), 64).isEmpty()

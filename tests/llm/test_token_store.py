@@ -16,15 +16,15 @@ from tests.llm.plain import token_ids
 from tests.support import assert_same_rows
 
 # Pieces of text at which pre-tokenization is easy to get wrong.
-TRICKY = [*" \n\t\r.,!'<a1é漢🙂 \u0085 　\x1c\x00", "  ", "'s", "word", "<|endoftext|>"]
+TRICKY = [*" \n\t\r.,!'<a1éàíж漢🙂 \u0085 　\x1c\x00", "  ", "'s", "word", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_equal_those_of_the_library_for_whole_texts(name):
+def test_ids_equal_those_of_the_library_for_whole_texts(spark, name):
     rng, path = random.Random(1), os.path.join(os.environ["TOKENIZER_DIR"], name)
     texts = ["".join(rng.choices(TRICKY, k=rng.randrange(14))) for _ in range(6000)] + ["", ""]
     table = pa.table({"doc_id": range(len(texts)), "text": texts})
-    encoded = Vocabulary(path).encode(table.to_batches(1000), end_id=7)
+    encoded = Vocabulary(spark, path).encode(table.to_batches(1000), end_id=7)
     found = [part.tolist() for _, ids, bounds in encoded for part in np.split(ids, bounds[1:-1])]
     assert found == [[*token_ids(text, path), 7] for text in texts]
 
@@ -49,7 +49,7 @@ def test_the_code_is_close_to_the_entropy():
 def store(spark, tmp_path_factory):
     rng, path = random.Random(2), tmp_path_factory.mktemp("store")
     rows, texts = with_odd_rows(" ".join(words(rng, rng.randrange(400))) for _ in range(60))
-    write_token_store(documents(spark, rows), str(path), Vocabulary(), 0, 3000, 500)
+    write_token_store(documents(spark, rows), str(path), Vocabulary(spark), 0, 3000, 500)
     return path, {doc_id: [*token_ids(texts[doc_id]), 0] for doc_id in sorted(texts)}
 
 
@@ -78,5 +78,5 @@ def test_damage_is_noticed_and_spares_the_other_blocks(store):
 
 
 def test_no_documents_give_an_empty_store(spark, tmp_path):
-    assert write_token_store(documents(spark, []), str(tmp_path), Vocabulary(), 0).isEmpty()
+    assert write_token_store(documents(spark, []), str(tmp_path), Vocabulary(spark), 0).isEmpty()
     assert read_token_store(spark, str(tmp_path)).isEmpty()
