@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fabgauge.execution import materialize
 from fabgauge.operators.reduce import attach_summary
 
+TASK_LINKS = 250_000
 LOCAL_LINKS = 2_000_000
 
 
@@ -73,10 +74,21 @@ def _only_stars(links: DataFrame) -> bool:
     return load.where("load > 1").isEmpty()
 
 
-def _members(stars: DataFrame) -> DataFrame:
-    sizes = stars.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
-    centres = sizes.withColumn("node", F.col("component"))
-    return attach_summary(stars, sizes, ["component"]).unionByName(centres)
+def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Each `node` that is linked to a smaller one, with the smallest it reaches as `component`.
+
+    `edges` is read twice, so materialize it if it is costly.
+    """
+    links = edges.where(F.col(left) != F.col(right)).select(
+        F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
+    )
+    # The more links a task sees, the fewer passes are needed, so tasks are filled to their bound.
+    tasks = links.count() // TASK_LINKS + 1
+    while True:
+        links = materialize(links.coalesce(tasks).mapInArrow(_shorten_locally, links.schema))
+        if _only_stars(links):
+            return links.withColumnRenamed("parent", "component")
+        links = _small_star(_large_star(links))
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -84,13 +96,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     A node that is linked to nothing but itself gets no row.
     """
-    links = (
-        edges.where(F.col(left) != F.col(right))
-        .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
-        .distinct()
-    )
-    while True:
-        links = materialize(links.mapInArrow(_shorten_locally, links.schema))
-        if _only_stars(links):
-            return _members(links.withColumnRenamed("parent", "component"))
-        links = _small_star(_large_star(links))
+    stars = component_roots(edges, left, right)
+    sizes = stars.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
+    centres = sizes.withColumn("node", F.col("component"))
+    return attach_summary(stars, sizes, ["component"]).unionByName(centres)
