@@ -31,7 +31,7 @@ from fabgauge.execution import materialize
 from fabgauge.llm.arrays import bounds_of, from_lists, ranges, row_numbers, sorted_set, to_lists
 from fabgauge.llm.corpus import one_per_id, only_ids, texts_of, without_ids
 from fabgauge.llm.words import SPACED_WORD, mix, run_fingerprints, split_words, text_chunks
-from fabgauge.operators.components import connected_components
+from fabgauge.operators.components import component_roots
 from fabgauge.operators.reduce import attach_summary
 
 # A document weighs its shingles plus a fixed part, so a block holds at most 512 of them.
@@ -235,7 +235,7 @@ def _components(suspects: DataFrame, similarity: Similarity, block_weight: int)
 
     members = materialize(_bundle_members(suspects, block_weight))
     links = links_in(_tiles_within_blocks(members))
-    components = materialize(connected_components(links, "doc_id", "other_id"))
+    components = component_roots(links, "doc_id", "other_id")
     heavy = members.where("blocks > 1")
     if heavy.isEmpty():
         return components
@@ -243,8 +243,7 @@ def _components(suspects: DataFrame, similarity: Similarity, block_weight: int)
     further = links_in(_tiles_across_blocks(heavy, block_weight))
     if further.isEmpty():
         return components
-    links = further.union(components.select("node", "component"))
-    return connected_components(links, "doc_id", "other_id")
+    return component_roots(further.union(components), "doc_id", "other_id")
 
 
 def near_duplicate_groups(
