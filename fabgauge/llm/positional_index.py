@@ -80,7 +80,7 @@ def document_lengths(index: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Phrases:
-    """The windows of some items, as rows of numbers into `terms`, padded with `_NO_TERM`."""
+    """The distinct windows of each item, as rows of `terms` numbers, padded with `_NO_TERM`."""
 
     terms: pa.Array
     windows: np.ndarray
@@ -98,7 +98,9 @@ def _phrases(items: pa.Table, window_words: int) -> _Phrases:
     windows = np.full((len(owners), window_words), _NO_TERM, np.int32)
     for offset in range(window_words):
         windows[lengths > offset, offset] = numbers[starts[lengths > offset] + offset]
-    return _Phrases(terms, windows, lengths, owners, items["item_id"].combine_chunks())
+    _, once = np.unique(np.column_stack([owners, windows]), axis=0, return_index=True)
+    item_ids = items["item_id"].combine_chunks()
+    return _Phrases(terms, windows[once], lengths[once], owners[once], item_ids)
 
 
 class _Postings:
