@@ -81,7 +81,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     row_id = F.monotonically_increasing_id().alias("row_id")
     rows = materialize(pieces.select(row_id, F.struct("*").alias("row")))
-    keys = rows.select("row_id", "row.length", "row.doc_id", "row.piece")
+    keys = materialize(rows.select("row_id", "row.length", "row.doc_id", "row.piece"))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(keys.groupBy(valid_length).count().collect())
     if None in counts:
