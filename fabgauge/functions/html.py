@@ -1,10 +1,11 @@
 """Paragraphs, titles and meta tags of raw, often malformed web pages.
 
 Markup is found by regular expressions inside the JVM. Only the extracted text that holds an
-ampersand goes to Python, which knows the HTML5 character entities.
+ampersand goes to a worker, whose standard library knows the HTML5 character entities.
 """
 
-from html import unescape
+import re
+from html import entities, unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -57,18 +58,31 @@ def attribute(tag: ColumnOrName, name: str) -> Column:
     return F.regexp_extract(tag, rf"(?i)\A[a-z]++(?:(?!{wanted}){_ATTRIBUTE})*+{wanted}{value}", 1)
 
 
-def _unescape_lists(lists: pa.Array) -> pa.Array:
-    decoded = [
-        texts and [text and "".join(map(unescape, text.split(_GAP))) for text in texts]
-        for texts in lists.to_pylist()
-    ]
-    return pa.array(decoded, pa.list_(pa.string()))
+def _unescape_text(text: str) -> str:
+    return "".join(map(unescape, text.split(_GAP)))
 
 
-def decode_entities(texts: ColumnOrName) -> Column:
-    """Decode the character entities in an array of extracted texts, as HTML5 does."""
+def _unescape_attribute(text: str) -> str:
+    """In an attribute, a name without `;` stays as it is before `=`, a letter or a digit."""
+
+    def decoded(reference: re.Match) -> str:
+        name = reference["name"]
+        return unescape(reference[0]) if name is None or name in entities.html5 else reference[0]
+
+    return re.sub(r"&#[xX]?[0-9A-Fa-f]+;?|&(?P<name>[0-9A-Za-z]+[;=]?)", decoded, text)
+
+
+def decode_entities(texts: ColumnOrName, in_attribute: bool = False) -> Column:
+    """Decode the character entities in an array of extracted texts or values, as HTML5 does."""
+    decode = _unescape_attribute if in_attribute else _unescape_text
+
+    @F.arrow_udf(ArrayType(StringType()))
+    def decode_lists(lists: pa.Array) -> pa.Array:
+        decoded = [each and [text and decode(text) for text in each] for each in lists.to_pylist()]
+        return pa.array(decoded, pa.list_(pa.string()))
+
+    def merged(text: Column, decoded: Column) -> Column:
+        return F.coalesce(decoded, text if in_attribute else F.replace(text, F.lit(_GAP)))
+
     escaped = F.transform(texts, lambda text: F.when(text.contains("&"), text))
-    decoded = F.arrow_udf(_unescape_lists, ArrayType(StringType()))(escaped)
-    return F.zip_with(
-        column(texts), decoded, lambda text, plain: F.coalesce(plain, F.replace(text, F.lit(_GAP)))
-    )
+    return F.zip_with(column(texts), decode_lists(escaped), merged)

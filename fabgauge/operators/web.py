@@ -78,7 +78,7 @@ def with_metadata(pages: DataFrame, html: str = "page_html") -> DataFrame:
     return (
         pages.withColumn("_tags", meta_tags(html))
         .withColumns(raw)
-        .withColumns({name: decode_entities(name) for name in raw})
+        .withColumns({name: decode_entities(name, in_attribute=name != "_titles") for name in raw})
         .withColumns(facts)
         .drop("_tags", *raw)
     )

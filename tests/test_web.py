@@ -129,3 +129,11 @@ def test_tags_carry_over_to_later_papers_of_the_same_list(spark):
             ("http://c", None, None, None),
         ],
     )
+
+
+def test_an_attribute_keeps_names_that_only_look_like_references(spark):
+    content = "/x?a=1&region=eu&copy=2 &copy 3 &amp;lt; &#65;b &notit; <x>"
+    page = f'<title>&copy=2</title><meta name="description" content="{content}">'
+    found = web.with_metadata(frame(spark, "page_html string", [(page,)])).first()
+    assert found.title == "©=2"
+    assert found.description == "/x?a=1&region=eu&copy=2 © 3 &lt; Ab &notit; <x>"
