@@ -13,6 +13,8 @@ from fabgauge.settings import NOT_AVAILABLE, UNKNOWN_PART, Station
 # Characters that Windows shares refuse in a file name.
 RESERVED = r'<>:"/\\|?*\x00-\x1F'
 MAX_NAME_BYTES = 255
+MAX_NAME_FIELDS = 10
+DIGEST_LENGTH = 16
 
 # The keys in the loader's file names; manifests spell two of them differently.
 DOCUMENT_KEYS = ("Operation", "PartNumber", "SerialNumber", "Testdate")
@@ -46,15 +48,25 @@ def document_name(
     return F.concat(*pieces, F.lit(".xml"))
 
 
+def _shortened(text: Column, max_bytes: Column) -> Column:
+    """The text if it fits, else its beginning and a digest of the whole."""
+    digest = F.concat(F.lit("~"), F.substring(F.md5(text), 1, DIGEST_LENGTH))
+    head = F.substring(text.cast("binary"), 1, max_bytes - DIGEST_LENGTH - 1).cast("string")
+    whole_characters = F.regexp_replace(F.make_valid_utf8(head), r"\x{FFFD}+\z", "")
+    too_long = F.octet_length(text) > max_bytes
+    return F.when(too_long, F.concat(whole_characters, digest)).otherwise(text)
+
+
 def batch_name(prefix: ColumnOrName, *keys: ColumnOrName) -> Column:
     """`prefix_key_key.csv`, for keys such as ids, dates and time stamps.
 
-    A prefix that had to be made safe or short gets a digest, so two batches never share a name.
+    A prefix that had to be made safe gets a digest, so two batches never share a name. It is
+    shortened only if the name would not fit a file system.
     """
-    prefix = column(prefix)
-    safe = F.substring(safe_name(prefix), 1, 40)
-    digest = F.when(safe != prefix, F.substring(F.md5(prefix), 1, 16))
-    return F.concat(F.concat_ws("_", safe, digest, *keys), F.lit(".csv"))
+    prefix, safe = column(prefix), safe_name(prefix)
+    digest = F.when(safe != prefix, F.substring(F.md5(prefix), 1, DIGEST_LENGTH))
+    rest = F.concat(F.concat_ws("_", F.lit(""), digest, *keys), F.lit(".csv"))
+    return F.concat(_shortened(safe, MAX_NAME_BYTES - F.octet_length(rest)), rest)
 
 
 def _last_dot(name: ColumnOrName) -> Column:
@@ -72,16 +84,24 @@ def with_suffix(name: ColumnOrName, suffix: ColumnOrName) -> Column:
 
 
 def fit_name(name: ColumnOrName) -> Column:
-    """Keep a name within the file-system limit by replacing its middle with a digest."""
-    short = F.concat_ws("~", F.substring(name, 1, 45), F.md5(name), F.substring(name, -10, 10))
-    return F.when(F.octet_length(name) > MAX_NAME_BYTES, short).otherwise(column(name))
+    """Keep a name within the file-system limit by shortening only its longest fields."""
+    extension = F.regexp_extract(name, r"\.\w{1,5}\z", 0)
+    body = F.left(name, F.length(name) - F.length(extension))
+    fields = F.split(body, r",(?=\w+=)", MAX_NAME_FIELDS)
+    room = MAX_NAME_BYTES - F.length(extension) - (F.size(fields) - 1)
 
+    def fits(limit: Column) -> Column:
+        sizes = F.transform(fields, lambda field: F.least(F.octet_length(field), limit))
+        return F.aggregate(sizes, F.lit(0), lambda total, size: total + size) <= room
 
-def in_subfolder(name: ColumnOrName, subfolders: int) -> Column:
-    """A file's path in one of several numbered folders, always the same for the same name.
+    limit = F.array_max(F.filter(F.sequence(F.lit(1), F.lit(MAX_NAME_BYTES)), fits))
+    short = F.array_join(F.transform(fields, lambda field: _shortened(field, limit)), ",")
+    too_long = F.octet_length(name) > MAX_NAME_BYTES
+    return F.when(too_long, F.concat(short, extension)).otherwise(column(name))
 
-    File systems limit the entries of one folder, and make its writers wait for each other.
-    """
+
+def in_subfolder(name: ColumnOrName, subfolders: int) -> Column:
+    """A file's path in one of several numbered folders, always the same for the same name."""
     if subfolders <= 1:
         return column(name)
     return F.concat_ws("/", F.pmod(F.xxhash64(name), F.lit(subfolders)), name)

@@ -179,6 +179,15 @@ def test_names_stay_distinct_when_made_safe_or_short(spark):
     assert all(len(name.encode()) <= 255 and name.endswith(".xml") for name in fitted)
 
 
+def test_only_what_does_not_fit_is_shortened(spark):
+    fitting, overlong = applied(spark, names.batch_name, ["x" * 251, "é" * 126]).values()
+    assert fitting == "x" * 251 + ".csv"
+    assert overlong.startswith("é" * 117 + "~") and len(overlong.encode()) == 255
+    start, end = "Site=350,Operation=", ",PartNumber=P,SerialNumber=S,Testdate=2025.xml"
+    (fitted,) = applied(spark, names.fit_name, [start + "o" * 300 + end]).values()
+    assert fitted.startswith(start + "o" * 150) and fitted.endswith(end) and len(fitted) == 255
+
+
 def test_paths_cannot_leave_their_folder(spark):
     paths = applied(spark, names.safe_path, ["a/b.txt", "../b", "/b", "a/./b", "a\\..\\b"])
     assert paths["a/b.txt"] == "a/b.txt"
