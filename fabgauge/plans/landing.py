@@ -4,15 +4,21 @@ Each landing goes into a new data folder, so jobs that are reading an earlier on
 disturbed.
 """
 
-from collections.abc import Sequence
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.execution import no_rows, spread
+from fabgauge.execution import materialize, no_rows
 from fabgauge.filesystem import Folder
-from fabgauge.functions.times import time_literal
-from fabgauge.operators.catalog import LOCK_FILES, FileSearch, find_files, in_files, search_catalog
+from fabgauge.operators.catalog import (
+    LOCK_FILES,
+    FileSearch,
+    find_files,
+    in_files,
+    narrow_to_files,
+    search_catalog,
+)
 from fabgauge.operators.sheets import read_by_header
 from fabgauge.plans.drops.facet import FACET_WORKBOOKS
 from fabgauge.plans.drops.scribe import CHECK_FILES
@@ -23,7 +29,9 @@ from fabgauge.session import qualified_path
 from fabgauge.sources.files import list_files, read_drops
 from fabgauge.sources.lots import LotDatabase, scan_lots
 from fabgauge.sources.tables import SCHEMAS, read_table, read_tables, table_path
-from fabgauge.sources.workbooks import scan_workbooks
+from fabgauge.sources.workbooks import NO_DECODER, scan_workbooks
+
+logger = logging.getLogger(__name__)
 
 WORKBOOKS = [FileSearch(f"*.{suffix}", skip=[LOCK_FILES]) for suffix in ("xls", "xlsx", "xlsm")]
 DROPS = [FACET_WORKBOOKS, CHECK_FILES, CITATION_LISTS]
@@ -36,43 +44,33 @@ def _land(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     return read_table(rows.sparkSession, data_dir, name)
 
 
-def _read_matching(spark: SparkSession, share: str, searches: Sequence[FileSearch]) -> DataFrame:
-    # The reader's own pattern keeps it from opening files that no search could find.
-    candidates = read_drops(spark, share, "{" + ",".join(s.glob for s in searches) + "}")
-    return search_catalog(candidates, searches).drop("search_hits")
-
+def _decode(workbooks: DataFrame, share: str) -> DataFrame:
+    return scan_workbooks(read_drops(workbooks, share)).fillna({"sheet_name": ""})
 
-def _decode(workbooks: DataFrame) -> DataFrame:
-    return scan_workbooks(spread(workbooks)).fillna({"sheet_name": ""})
 
-
-def _decode_changed(workbooks: DataFrame, files: DataFrame, previous_dir: str) -> DataFrame:
-    """The cells of all workbooks, of which only those changed since a landing are decoded."""
-    known, cells = read_tables(files.sparkSession, previous_dir, "share_files", "sheet_cells")
-    unchanged = in_files(cells, files.join(known, FILE_VERSION, "left_semi"))
-    changed = search_catalog(files, WORKBOOKS).join(known, FILE_VERSION, "left_anti")
-    (oldest,) = changed.agg(F.min("mtime")).first()
-    if oldest is None:
-        return unchanged
-    # The time reaches the file reader, which then leaves older files unopened.
-    recent = workbooks.where(F.col("mtime") >= time_literal(oldest))
-    return unchanged.union(_decode(recent.join(changed, F.expr("drop_id = file_id"), "left_semi")))
+def _decode_changed(workbooks: DataFrame, share: str, previous_dir: str) -> DataFrame:
+    """The cells of all workbooks, taken over from a landing where it decoded the same version."""
+    known, cells = read_tables(workbooks.sparkSession, previous_dir, "share_files", "sheet_cells")
+    decoded = known.join(cells.where("row_no = 0"), "file_id", "left_anti")
+    unchanged = materialize(workbooks.join(decoded, FILE_VERSION, "left_semi"))
+    changed = workbooks.join(unchanged, "file_id", "left_anti")
+    return narrow_to_files(cells, unchanged).union(_decode(changed, share))
 
 
 def land_share(
     spark: SparkSession, share: str, data_dir: str, previous_dir: str | None = None
-) -> None:
+) -> int:
     """Write `share_files`, `sheet_cells`, `file_drops` and `particle_readings` for a share.
 
-    Workbooks that are unchanged since the landing in `previous_dir` are not decoded again. One
-    that cannot be decoded has a single cell of the kind `unreadable`, at position 0 on a sheet
-    without a name, which says what went wrong.
+    Workbooks that are unchanged since the landing in `previous_dir` are not opened again, unless
+    they could not be decoded then. Such a workbook has a single cell, at position 0 on a sheet
+    without a name, which says what went wrong. Returns how many lacked a decoder.
     """
     files = _land(list_files(spark, share), data_dir, "share_files")
-    _land(_read_matching(spark, share, DROPS), data_dir, "file_drops")
+    _land(read_drops(search_catalog(files, DROPS), share), data_dir, "file_drops")
 
-    workbooks = _read_matching(spark, share, WORKBOOKS)
-    cells = _decode_changed(workbooks, files, previous_dir) if previous_dir else _decode(workbooks)
+    books = search_catalog(files, WORKBOOKS)
+    cells = _decode_changed(books, share, previous_dir) if previous_dir else _decode(books, share)
     # Every job reads one sheet name; this order lets its scan skip the other row groups.
     cells = _land(cells.sortWithinPartitions("sheet_name", "file_id"), data_dir, "sheet_cells")
 
@@ -80,6 +78,11 @@ def land_share(
     readings = read_by_header(counters, data_sheets(counters), DATA_COLUMNS, COUNTER_HEADERS)
     _land(readings.drop("sheet_name"), data_dir, "particle_readings")
 
+    undecoded = cells.where((F.col("row_no") == 0) & (F.col("cell_kind") == NO_DECODER)).count()
+    if undecoded:
+        logger.error("%d binary workbooks were not read; install xlrd on the executors", undecoded)
+    return undecoded
+
 
 def land_lots(spark: SparkSession, source: str | LotDatabase, data_dir: str) -> None:
     """Write `lots` from a Parquet path or a database, so that all jobs see one state of it."""

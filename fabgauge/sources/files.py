@@ -1,63 +1,133 @@
 """Folders of files as tables: a listing without content, or drops with their bytes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize, spread
+from fabgauge.filesystem import resolve
+from fabgauge.functions.columns import ColumnOrName
+from fabgauge.operators.catalog import FileSearch, search_catalog
+from fabgauge.operators.reduce import union_batches
 from fabgauge.session import qualified_path
-from fabgauge.sources.tables import read_table
-
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from fabgauge.sources.tables import SCHEMAS, read_table
+
+TASK_BYTES = 2**26
+FOLDERS_PER_TASK = 1000
+# By default a stream ignores a new file that is a week older than the newest it has seen.
+NEVER_TOO_OLD = {"maxFileAge": "1000000d"}
+
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRIES = "path string, is_folder boolean, millis bigint, length bigint"
+
+
+def _identified(path: Column, saved: Column, id_name: str) -> list[Column]:
+    """The id, folder, name and time of a file, from its path within the share."""
+    return [
+        F.xxhash64(path).alias(id_name),
+        F.regexp_replace(path, r"/?[^/]*\z", "").alias("folder"),
+        F.substring_index(path, "/", -1).alias("file_name"),
+        saved.cast("timestamp_ntz").alias("mtime"),
+    ]
+
+
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, top = resolve(root)
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        entries = [
+            {
+                "path": f"{folder}/{info.base_name}",
+                "is_folder": not info.is_file,
+                "millis": (info.mtime_ns or 0) // 10**6,
+                "length": info.size or 0,
+            }
+            for info in file_system.get_file_info(fs.FileSelector(top + folder))
+            if info.type in (fs.FileType.File, fs.FileType.Directory)
+        ]
+        if entries:
+            yield pa.RecordBatch.from_pylist(entries)
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """List every file below `root` in the layout of `share_files`, without opening any.
+
+    The executors walk the tree level by level; Spark's own listing would leave out empty files
+    and names led by `_` or `.`. `file_id` is a hash of the relative path, so cursors follow a file
+    from run to run. Times are on the session's clock.
+    """
+    list_folders = partial(_list_folders, qualified_path(spark, root))
+    folders, count, levels = spark.range(1).selectExpr("'' AS path"), 1, []
+    while count:
+        tasks = max(min(count, spark.sparkContext.defaultParallelism), count // FOLDERS_PER_TASK)
+        levels.append(materialize(folders.repartition(tasks).mapInArrow(list_folders, _ENTRIES)))
+        folders = levels[-1].where("is_folder").select("path")
+        count = folders.count()
+    file = _identified(F.substr("path", F.lit(2)), F.timestamp_millis("millis"), "file_id")
+    files = union_batches(levels).where("NOT is_folder")
+    return files.select(*file, F.col("length").alias("size_bytes"))
 
 
-def _describe(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
-    relative = F.substr("path", F.lit(len(qualified_path(spark, root)) + 2))
-    return files.select(
-        F.xxhash64(relative).alias("file_id"),
-        F.regexp_replace(relative, r"/?[^/]*\z", "").alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("mtime"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
-    )
+def _read_file(location: str) -> bytes | None:
+    file_system, path = resolve(location)
+    try:
+        with file_system.open_input_file(path) as source:
+            return source.read()
+    except FileNotFoundError:
+        return None
 
 
-def _as_drops(files: DataFrame) -> DataFrame:
-    return files.withColumnRenamed("file_id", "drop_id").drop("size_bytes")
+def file_content(location: ColumnOrName) -> Column:
+    """The bytes of a small file; null if it is gone."""
 
+    @F.arrow_udf("binary")
+    def read_all(locations: pa.Array) -> pa.Array:
+        return pa.array(map(_read_file, locations.to_pylist()), pa.binary())
 
-def _read(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob)
-    return _describe(spark, reader.load(root), root)
+    return read_all(location)
 
 
-def list_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """List the files below `root` in the layout of `share_files`, without opening them.
+def _add_bytes(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, file in enumerate(batch.to_pylist()):
+            content = _read_file("/".join(filter(None, [root, file["folder"], file["file_name"]])))
+            yield batch.slice(row, 1).append_column("file_bytes", pa.array([content or b""]))
 
-    `file_id` is a hash of the relative path, so cursors follow a file from run to run. Times
-    are on the session's clock. Spark leaves out empty files and names led by `_` or `.`.
-    """
-    return _read(spark, root, glob).drop("file_bytes")
 
+def read_drops(listed: DataFrame, root: str) -> DataFrame:
+    """Read some of the files listed below `root`, in the layout of `file_drops`.
 
-def read_drops(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """Read the files below `root` in the layout of `file_drops`, with ids as in `list_files`."""
-    return _as_drops(_read(spark, root, glob))
+    A file that has gone since it was listed is read as empty.
+    """
+    spark = listed.sparkSession
+    (total,) = listed.agg(F.zeroifnull(F.sum("size_bytes"))).first()
+    return (
+        listed.selectExpr("file_id AS drop_id", "folder", "file_name", "mtime")
+        .repartition(max(spark.sparkContext.defaultParallelism, total // TASK_BYTES), "drop_id")
+        .mapInArrow(partial(_add_bytes, qualified_path(spark, root)), SCHEMAS["file_drops"])
+    )
 
 
-def delivered_files(spark: SparkSession, data_dir: str, share: str | None, glob: str) -> DataFrame:
-    """The files below `share` that match `glob`; without a share, the landed `file_drops`."""
+def delivered_files(
+    spark: SparkSession, data_dir: str, share: str | None, searches: Sequence[FileSearch]
+) -> DataFrame:
+    """The files that the searches find below `share`; without one, in the landed `file_drops`."""
     if share is None:
-        return read_table(spark, data_dir, "file_drops")
-    return read_drops(spark, share, glob)
+        return spread(search_catalog(read_table(spark, data_dir, "file_drops"), searches))
+    return read_drops(search_catalog(list_files(spark, share), searches), share)
 
 
-def stream_drops(
-    spark: SparkSession, root: str, glob: str = "*", files_per_batch: int = 10_000
-) -> DataFrame:
-    """`read_drops` as a stream of the files that arrive below `root`."""
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, pathGlobFilter=glob, maxFilesPerTrigger=files_per_batch)
-    )
-    return _as_drops(_describe(spark, reader.load(root), root))
+def stream_drops(spark: SparkSession, root: str, glob: str, batch_bytes: int) -> DataFrame:
+    """The files that arrive below `root` as a stream, in the layout of `file_drops`.
+
+    Spark's stream of files does not see empty ones, nor names led by `_` or `.`.
+    """
+    options = {"recursiveFileLookup": True, "pathGlobFilter": glob, **NEVER_TOO_OLD}
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(**options)
+    files = reader.option("maxBytesPerTrigger", batch_bytes).load(root)
+    path = F.substr("path", F.lit(len(qualified_path(spark, root)) + 2))
+    file = _identified(path, F.col("modificationTime"), "drop_id")
+    return files.select(*file, F.col("content").alias("file_bytes"))

@@ -70,7 +70,7 @@ def scan_csv(drops: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _decode_with(encoding: str, content: Column) -> Column:
-    """Decode in Python, for encodings that Spark's `decode` refuses; null if invalid."""
+    """Decode in a worker, for encodings that Spark's `decode` refuses; null if invalid."""
 
     def decode_one(data: bytes | None) -> str | None:
         try:

@@ -1,6 +1,6 @@
 """Workbook bytes to the long cell table, one workbook at a time on the executors.
 
-Unpacking is all that happens in Python. Typing, reshaping and checking the cells is Spark's
+The workers only unpack. Typing, reshaping and checking the cells is Spark's
 work, and is the same as for cells that were landed earlier.
 """
 
@@ -21,6 +21,7 @@ from fabgauge.sources.tables import SCHEMAS
 
 UNREADABLE = "unreadable"
 NO_SHEET = "no_sheet"
+NO_DECODER = "no_decoder"
 
 # Built-in number formats that show a date or time, and day zero of the two date systems.
 DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
@@ -182,6 +183,8 @@ def decode_workbook(
         )
     except MemoryError:
         raise
+    except ImportError as error:
+        return _batches([(file_id, None, 0, 0, 0, NO_DECODER, str(error))])
     except Exception as error:
         # Damage surfaces as errors of the zip, zlib, XML and number parsers alike.
         return _batches([(file_id, None, 0, 0, 0, UNREADABLE, repr(error))])
@@ -191,9 +194,10 @@ def scan_workbooks(drops: DataFrame, sheet: str | None = None, area: str = "A1:"
     """Decode workbooks into the layout of `sheet_cells`, with each drop's id as `file_id`.
 
     Formulas give their cached values, and date-styled numbers become times. `sheet` and
-    `area` are applied while decoding, because Catalyst cannot push filters into Python.
+    `area` are applied while decoding, because Catalyst cannot push filters into a worker.
     A file that is damaged or lacks `sheet` gives one row at position 0 instead of failing
-    its task: `cell_kind` is `unreadable` or `no_sheet`, and `cell_text` has the details.
+    its task: `cell_kind` is `unreadable` or `no_sheet`, and `cell_text` has the details. A binary
+    workbook that meets no `xlrd` on its executor is not damaged, and is marked `no_decoder`.
     """
     bounds = CellRange.parse(area)
 

@@ -137,14 +137,17 @@ def test_a_later_landing_decodes_only_changed_workbooks(spark, tmp_path):
 
     save("same", "old", 1_700_000_000)
     save("edited", "old", 1_700_000_000)
+    put(tmp_path, "share/mended.xlsx", bytes(len(workbook({"S": {"A1": "fix"}}))))
+    os.utime(tmp_path / "share/mended.xlsx", (1_700_000_000, 1_700_000_000))
     land_share(spark, f"{tmp_path}/share", f"{tmp_path}/first")
     # With its time and size unchanged, this edit shows whether the file is decoded again.
     save("same", "new", 1_700_000_000)
     save("edited", "now", 1_700_000_060)
     save("added", "add", 1_600_000_000)
+    save("mended", "fix", 1_700_000_000)
     land_share(spark, f"{tmp_path}/share", f"{tmp_path}/second", f"{tmp_path}/first")
     cells = read_table(spark, f"{tmp_path}/second", "sheet_cells")
-    assert_same_rows(cells.select("cell_text"), [("old",), ("now",), ("add",)])
+    assert_same_rows(cells.select("cell_text"), [("old",), ("now",), ("add",), ("fix",)])
 
 
 def test_streams_pick_up_files_that_arrive_between_runs(spark, plant, tmp_path):
@@ -154,8 +157,11 @@ def test_streams_pick_up_files_that_arrive_between_runs(spark, plant, tmp_path):
     assert stream_scribe_checks(*arguments, share=str(share)).isEmpty()
     for number, content in enumerate([facet_workbook(), b"torn"]):
         put(share, f"line/{number}_facet_thk.xlsx", content)
-        put(share, f"line/dailycheck{number}.csv", CHECKS.encode())
+        put(share, f"line/dailycheck{number}.csv", CHECKS.replace("15", f"1{number}").encode())
+        # The second files are copies that kept their times of long ago.
+        for path in share.glob("line/*1*"):
+            os.utime(path, (1_600_000_000, 1_600_000_000))
         outcomes = stream_workbook_ingest(*arguments, share=str(share))
         totals = stream_scribe_checks(*arguments, share=str(share))
     assert_same_rows(outcomes.drop("drop_id"), [("ok", 1, 1, START), ("unreadable", 0, 0, None)])
-    assert_same_rows(totals, [("line", START.date(), 1, 1, 0.0, 1.0)])
+    assert_same_rows(totals, [("line", START.date(), 2, 2, 0.0, 2.0)])

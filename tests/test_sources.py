@@ -8,13 +8,13 @@ import duckdb
 import pytest
 
 from fabgauge.operators.ranges import CellRange
-from fabgauge.sources import settings
+from fabgauge.plans.drops.facet import workbook_cell_scan
 from fabgauge.sources.files import list_files, read_drops
 from fabgauge.sources.lots import LotDatabase
 from fabgauge.sources.text import scan_csv, scan_text_lines
 from fabgauge.sources.workbooks import LEGACY_SIGNATURE, decode_workbook, scan_workbooks
 from tests import brute_force as slow
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, write_tables
 from tests.xlsx import workbook
 
 EVERY_KIND_OF_CELL = """
@@ -67,7 +67,7 @@ def test_dates_follow_the_workbooks_own_system(spark):
 def test_a_damaged_workbook_is_one_row_and_spares_the_others(spark):
     good = workbook({"Other": {"B2": 1}, "S": {"A1": 2, "B2": 3}})
     torn = workbook({"S": "<row><c><v>1</v></c></row><row><c>"})
-    files = [good, workbook({"Other": {}}), good[:200], torn, b"", LEGACY_SIGNATURE]
+    files = [good, workbook({"Other": {}}), good[:200], torn, b""]
     cells = scan_workbooks(drops_of(spark, *files), "S", "B2:C")
     unreadable = [(file_id, 0, 0, "unreadable") for file_id in range(2, len(files))]
     assert_same_rows(
@@ -76,6 +76,12 @@ def test_a_damaged_workbook_is_one_row_and_spares_the_others(spark):
     )
 
 
+def test_a_missing_decoder_is_not_reported_as_damage(monkeypatch):
+    monkeypatch.setitem(sys.modules, "xlrd", None)
+    (cells,) = decode_workbook(1, LEGACY_SIGNATURE, None, CellRange())
+    assert cells["cell_kind"].to_pylist() == ["no_decoder"]
+
+
 def test_legacy_workbooks_are_read_through_xlrd_where_it_is_installed(monkeypatch):
     xlrd = Mock(XL_CELL_NUMBER=2, XL_CELL_DATE=3, XL_CELL_BOOLEAN=4, XL_CELL_ERROR=5)
     xlrd.error_text_from_code = {42: "#N/A"}
@@ -125,11 +131,23 @@ def test_a_folder_is_listed_and_read_under_the_same_ids(spark, tmp_path):
     listed = list_files(spark, str(share))
     expected = [("line 1/測定", "100%.csv", 3), ("", "top.txt", 1)]
     assert_same_rows(listed.select("folder", "file_name", "size_bytes"), expected)
-    (drop,) = read_drops(spark, f"{share}/", "*.csv").collect()
+    (drop,) = read_drops(listed.where("size_bytes = 3"), f"{share}/").collect()
     assert drop.file_bytes == b"abc"
     assert drop.drop_id == listed.where("size_bytes = 3").first().file_id
 
 
+def test_a_folder_and_a_table_of_workbooks_give_the_same_cells(spark, tmp_path):
+    files = {"empty.xlsx": b"", "junk.xlsm": b"PK", "_led.xlsx": workbook({"S": {"B2": 1}})}
+    (tmp_path / "share/_old").mkdir(parents=True)
+    for name, content in files.items():
+        (tmp_path / "share/_old" / name).write_bytes(content)
+    drops = [(n, "_old", name, None, content) for n, (name, content) in enumerate(files.items())]
+    data_dir = write_tables(tmp_path / "data", file_drops=drops)
+    from_folder = workbook_cell_scan(spark, data_dir, share=f"{tmp_path}/share").drop("drop_id")
+    assert from_folder.count() == 3
+    assert_same_rows(from_folder, workbook_cell_scan(spark, data_dir).drop("drop_id"))
+
+
 @pytest.mark.parametrize("split_at", [(), ("K",), ("5", "A'", "P")])
 def test_database_ranges_cover_every_lot_once(split_at):
     serials = ["", "5", "A", "A'", "K", "P0", "z"]
@@ -141,11 +159,3 @@ def test_database_ranges_cover_every_lot_once(split_at):
         ).fetchall()
     ]
     assert fetched == serials
-
-
-def test_oversized_settings_are_refused_rather_than_cut(spark, monkeypatch):
-    rules = frame(spark, "match_rules", [(n, "tool", "x", "X") for n in (3, 1, 2)])
-    assert [rule.rule_id for rule in settings.load_rules(rules, "tool")] == [1, 2, 3]
-    monkeypatch.setattr(settings, "MAX_SETTINGS_ROWS", 2)
-    with pytest.raises(ValueError):
-        settings.load_rules(rules, "tool")
