@@ -6,7 +6,6 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import is_dataclass, replace
 from datetime import datetime
 from functools import partial
 from importlib import import_module
@@ -18,6 +17,7 @@ from fabgauge import plans, streaming
 from fabgauge.plans.daily import DAILY_JOBS, FAILED, run_jobs
 from fabgauge.plans.landing import land_lots, land_settings, land_share
 from fabgauge.session import build_session
+from fabgauge.settings import overridden
 from fabgauge.sources.lots import LotDatabase
 
 
@@ -37,20 +37,12 @@ def _is_job(member: object) -> bool:
     return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
 
 
-def _override(default: object, value: object) -> object:
-    """`value`, or for a dataclass `default` a copy with the fields that `value` names."""
-    if not is_dataclass(default):
-        return value
-    fields = {name: _override(getattr(default, name), field) for name, field in value.items()}
-    return replace(default, **fields)
-
-
 def _configured(job: Callable, arguments: Mapping[str, object]) -> Callable:
     """The job with some of its defaults overridden."""
     parameters = inspect.signature(job).parameters
     if unknown := arguments.keys() - parameters.keys():
         raise SystemExit(f"{job.__name__} takes no {' or '.join(sorted(unknown))}")
-    values = {name: _override(parameters[name].default, value) for name, value in arguments.items()}
+    values = {name: overridden(parameters[name].default, new) for name, new in arguments.items()}
     return partial(job, **values)
 
 
@@ -75,8 +67,8 @@ def _land(options: argparse.Namespace) -> int:
         lots = LotDatabase(lots, options.lot_table)
     land_settings(spark, options.settings, options.data)
     land_lots(spark, lots, options.data)
-    land_share(spark, options.share, options.data, options.previous)
-    return 0
+    undecoded = land_share(spark, options.share, options.data, options.previous)
+    return 1 if undecoded else 0
 
 
 def _daily(options: argparse.Namespace) -> int:

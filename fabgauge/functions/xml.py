@@ -36,6 +36,16 @@ def escape(col: ColumnOrName) -> Column:
     return text
 
 
+def _opening(depth: int, tag: str, attributes: Mapping[str, str | Column | None]) -> Markup:
+    opening: Markup = [f"{'  ' * depth}<{tag}"]
+    for name, value in attributes.items():
+        if isinstance(value, str):
+            value = value.translate(str.maketrans(ENTITIES))
+        if value is not None:
+            opening += [f' {name}="', value, '"']
+    return opening
+
+
 def element(
     depth: int, tag: str, attributes: Mapping[str, str | Column | None], *children: Markup
 ) -> Markup:
@@ -44,16 +54,16 @@ def element(
     A string is a constant and is escaped here; a column has to be escaped already. An
     attribute whose value is None is left out.
     """
-    indent = "  " * depth
-    opening: Markup = [f"{indent}<{tag}"]
-    for name, value in attributes.items():
-        if isinstance(value, str):
-            value = value.translate(str.maketrans(ENTITIES))
-        if value is not None:
-            opening += [f' {name}="', value, '"']
+    opening = _opening(depth, tag, attributes)
     if not children:
         return [*opening, "/>\n"]
-    return [*opening, ">\n", *chain.from_iterable(children), f"{indent}</{tag}>\n"]
+    return [*opening, ">\n", *chain.from_iterable(children), f"{'  ' * depth}</{tag}>\n"]
+
+
+def text_element(depth: int, tag: str, attributes: Mapping[str, str], text: ColumnOrName) -> Markup:
+    """An element that holds exactly `text`, which is escaped here."""
+    content = F.replace(escape(text), F.lit(">"), F.lit("&gt;"))
+    return [*_opening(depth, tag, attributes), ">", content, f"</{tag}>\n"]
 
 
 def render(markup: Markup) -> Column:

@@ -1,6 +1,6 @@
 """Choosing input files from a listing with `folder`, `file_name` and `mtime`."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -11,7 +11,7 @@ from fabgauge.execution import broadcast_if_small, fills_cluster, materialize
 from fabgauge.functions.columns import any_of
 from fabgauge.functions.text import matches_glob, regex_literal
 from fabgauge.functions.times import leading_date, time_literal
-from fabgauge.operators.reduce import keep_best, union_batches
+from fabgauge.operators.reduce import keep_best
 
 LOCK_FILES = "~$*"
 ANY_DOLLAR = "*$*"
@@ -46,19 +46,19 @@ def find_files(files: DataFrame, search: FileSearch) -> DataFrame:
     return files.where(search.condition())
 
 
-def in_files(df: DataFrame, files: DataFrame) -> DataFrame:
+def in_files(df: DataFrame, files: DataFrame, key: str = "file_id") -> DataFrame:
     """The rows that come from one of `files`."""
-    return df.join(files.select("file_id"), "file_id", "left_semi")
+    return df.join(files.select(key), key, "left_semi")
 
 
-def narrow_to_files(scan: DataFrame, files: DataFrame) -> DataFrame:
+def narrow_to_files(scan: DataFrame, files: DataFrame, key: str = "file_id") -> DataFrame:
     """`in_files` for a whole input table, which should be shuffled only if it has to be.
 
     Spark cannot tell how few files a search finds, so for a large table they are counted.
     """
     if fills_cluster(scan):
-        files = broadcast_if_small(materialize(files.select("file_id")), BROADCAST_FILE_IDS)
-    return in_files(scan, files)
+        files = broadcast_if_small(materialize(files.select(key)), BROADCAST_FILE_IDS)
+    return in_files(scan, files, key)
 
 
 def search_catalog(files: DataFrame, searches: Sequence[FileSearch]) -> DataFrame:
@@ -68,11 +68,6 @@ def search_catalog(files: DataFrame, searches: Sequence[FileSearch]) -> DataFram
     return files.where(any_of(found)).withColumn("search_hits", hits)
 
 
-def union_catalogs(catalogs: Iterable[DataFrame]) -> DataFrame:
-    """Merge overlapping listings, keeping the newest entry for each path."""
-    return keep_best(union_batches(catalogs), ["folder", "file_name"], [F.desc("mtime")])
-
-
 def recent_files(
     files: DataFrame, as_of: datetime, days: int, skip_folders: Sequence[str] = ()
 ) -> DataFrame:

@@ -4,16 +4,17 @@ The lot table grows with the plant, so it is never hinted for broadcast. Spark b
 while its measured size allows, and otherwise splits the partition of a hot lot.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fabgauge.functions.columns import ColumnOrName, column, first_match
-from fabgauge.functions.text import is_empty, regex_literal
+from fabgauge.execution import materialize
+from fabgauge.functions.text import ascii_upper, is_empty
+from fabgauge.operators.patterns import join_containing
 from fabgauge.operators.records import reject
+from fabgauge.operators.reduce import attach_summary
 from fabgauge.settings import PLACEHOLDER_PART
 
 PRODUCT_COLUMNS = ("part_number", "chip_part", "cob_part")
@@ -66,64 +67,61 @@ def without_lot(df: DataFrame, lots: DataFrame) -> DataFrame:
     return df.join(lots, "serial_no", "left_anti")
 
 
-@dataclass(frozen=True)
-class Rule:
-    """Text that contains `match_text` gets this outcome, unless an earlier rule matches."""
-
-    rule_id: int
-    match_text: str
-    outcome: str
-    chip_part: str | None = None
-    cob_part: str | None = None
-
-
-def rule_matches(col: ColumnOrName, rule: Rule, match: str = "contains") -> Column:
-    """Whether the text `contains` or `equals` the rule's, or contains it in `any_case`."""
-    text = column(col)
+def _matching_rules(texts: DataFrame, rules: DataFrame, match: str = "contains") -> DataFrame:
+    """Each `text` with the rules whose text it `contains`, `equals` or has in `any_case`."""
     if match == "contains":
-        return text.contains(rule.match_text)
+        return join_containing(texts, "text", rules, "match_text")
     if match == "equals":
-        return text == rule.match_text
+        return texts.join(rules, F.col("text") == F.col("match_text"))
     if match == "any_case":
-        return text.rlike("(?i)" + regex_literal(rule.match_text))
+        return join_containing(texts, ascii_upper("text"), rules, ascii_upper("match_text"))
     raise ValueError(f"unknown kind of match {match!r}")
 
 
+def _with_first_rule(
+    df: DataFrame, col: str, rules: DataFrame, match: str, outputs: Mapping[str, str]
+) -> DataFrame:
+    """Add columns of the matching rule with the lowest id. Each distinct text is matched once."""
+    matches = _matching_rules(df.select(F.col(col).alias("text")).distinct(), rules, match)
+    winners = matches.groupBy(F.col("text").alias(col)).agg(
+        *(F.min_by(source, "rule_id").alias(name) for name, source in outputs.items())
+    )
+    return attach_summary(df, winners, [col], "left")
+
+
 def classify_by_rules(
-    df: DataFrame, col: str, rules: Sequence[Rule], match: str = "contains"
+    df: DataFrame, col: str, rules: DataFrame, match: str = "contains"
 ) -> DataFrame:
     """Add the `PRODUCT_COLUMNS` of the first rule that matches; they are null without one."""
-    product = first_match(
-        (rule_matches(col, rule, match), F.lit([rule.outcome, rule.chip_part, rule.cob_part]))
-        for rule in rules
-    ).cast("array<string>")
-    return df.withColumns({name: product[n] for n, name in enumerate(PRODUCT_COLUMNS)})
+    outputs = dict(zip(PRODUCT_COLUMNS, ("outcome", "chip_part", "cob_part")))
+    return _with_first_rule(df, col, rules, match, outputs)
 
 
 def tool_from_filename(
-    df: DataFrame, rules: Sequence[Rule], default: str = UNKNOWN_TOOL
+    df: DataFrame, rules: DataFrame, default: Column | str = UNKNOWN_TOOL
 ) -> DataFrame:
     """Add `tool_name` from the first rule whose keyword is in `file_name`, in any case."""
-    cases = ((rule_matches("file_name", rule, "any_case"), rule.outcome) for rule in rules)
-    return df.withColumn("tool_name", first_match(cases, default))
-
-
-def rule_coverage(df: DataFrame, col: str, rules: Sequence[Rule]) -> DataFrame:
-    """Per rule: how many texts it matches, wins and loses to an earlier rule, in one pass."""
-    matches = [rule_matches(col, rule) for rule in rules]
-    ranked = df.withColumn("winner", first_match(zip(matches, range(len(rules))), -1))
-    winner = F.col("winner")
-    layout = "struct<rule_id:bigint,match_text:string,match_count:bigint,win_count:bigint>"
-    tallies = [
-        F.struct(
-            F.lit(rule.rule_id), F.lit(rule.match_text), F.count_if(hit), F.count_if(winner == n)
-        ).cast(layout)
-        for n, (rule, hit) in enumerate(zip(rules, matches))
-    ]
-    totals = ranked.agg(
-        F.array(*tallies).cast(f"array<{layout}>").alias("tallies"),
-        F.count_if(winner == -1).alias("unmatched_total"),
+    named = _with_first_rule(df, "file_name", rules, "any_case", {"tool_name": "outcome"})
+    return named.withColumn("tool_name", F.coalesce("tool_name", F.lit(default)))
+
+
+def rule_coverage(df: DataFrame, col: str, rules: DataFrame) -> DataFrame:
+    """Per rule: how many texts it matches, wins and loses to an earlier rule."""
+    texts = materialize(df.groupBy(F.col(col).alias("text")).count())
+    matches = _matching_rules(texts, rules).withColumn(
+        "wins", F.col("rule_id") == F.min("rule_id").over(Window.partitionBy("text"))
+    )
+    tallies = materialize(
+        matches.groupBy("rule_id").agg(
+            F.sum("count").alias("match_count"), F.expr("sum(if(wins, count, 0)) AS win_count")
+        )
     )
-    return totals.selectExpr("inline(tallies)", "unmatched_total").selectExpr(
-        "* EXCEPT (unmatched_total)", "match_count - win_count AS hidden_count", "unmatched_total"
+    balance = texts.select("count").union(tallies.select(-F.col("win_count")))
+    (unmatched,) = balance.agg(F.zeroifnull(F.sum("count"))).first()
+    return (
+        rules.select("rule_id", "match_text")
+        .join(tallies, "rule_id", "left")
+        .fillna(0)
+        .withColumn("hidden_count", F.col("match_count") - F.col("win_count"))
+        .withColumn("unmatched_total", F.lit(unmatched).cast("bigint"))
     )

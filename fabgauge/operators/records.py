@@ -116,12 +116,6 @@ def check_fields(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return checked.withColumn("raw_text", F.when(~is_accepted(), F.to_json("raw_text")))
 
 
-def validate_rows(df: DataFrame, fields: Sequence[Field]) -> tuple[DataFrame, DataFrame]:
-    """Split records into typed valid ones, and rejected ones with `reasons` and `raw_text`."""
-    checked = check_fields(df, fields)
-    return accepted(checked), checked.where(~is_accepted())
-
-
 def require_fields(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null in any of `cols`, or in any column at all."""
     return df.where(all_of(F.isnotnull(name) for name in (df.columns if cols is None else cols)))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fabgauge.execution import with_computed
-from fabgauge.functions.columns import ColumnOrName, first_match
+from fabgauge.functions.columns import ColumnOrName, fingerprint, first_match
 from fabgauge.functions.text import is_blank
 from fabgauge.functions.times import parse_time, time_bucket
 from fabgauge.operators.records import require_fields
@@ -93,6 +93,7 @@ def batch_summary(
     time: str,
     order: Sequence[str],
     firsts: Mapping[str, ColumnOrName],
+    *extras: Column,
 ) -> DataFrame:
     """Per batch: `record_count`, `first_time`, `last_time`, and `firsts` of its first record."""
     position = F.struct(*order)
@@ -101,6 +102,7 @@ def batch_summary(
         F.min(time).alias("first_time"),
         F.max(time).alias("last_time"),
         *(F.min_by(value, position).alias(name) for name, value in firsts.items()),
+        *extras,
     )
 
 
@@ -145,6 +147,12 @@ def distinct_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return require_fields(df.select(*cols)).distinct()
 
 
+def distinct_by_digest(df: DataFrame) -> DataFrame:
+    """`distinct`, for which a stream remembers 16 bytes per row rather than the row."""
+    digests = df.withColumn("_digest", F.unhex(fingerprint(*df.columns)))
+    return digests.dropDuplicates(["_digest"]).drop("_digest") if df.isStreaming else df.distinct()
+
+
 def ordered_preview(
     df: DataFrame, order: Sequence[ColumnOrName], limit: int | None = None
 ) -> DataFrame:

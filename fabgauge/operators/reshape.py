@@ -57,15 +57,15 @@ def fan_out_operations(df: DataFrame, variants: Mapping[str, Mapping[str, str]])
     return fan_out(df, "operation_name", variants).drop(*consumed)
 
 
-def unpivot_slots(df: DataFrame, slots: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """One row per occupied wafer `slot`, from pairs of serial and rate columns.
+def unpivot_slots(df: DataFrame, slots: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row per occupied wafer `slot`, from its serial column and, if it has one, rate column.
 
     `serial_no` loses any bracketed note; a slot whose serial is then blank is unoccupied. A
     record that was rejected stays one row, so that the quarantine counts it once.
     """
     variants = {
-        slot: {"serial_no": trim(before_delimiter(serial, "(")), "assign_rate": rate}
-        for slot, (serial, rate) in slots.items()
+        slot: dict(zip(("serial_no", "assign_rate"), (trim(before_delimiter(serial, "(")), *rate)))
+        for slot, (serial, *rate) in slots.items()
     }
     consumed = [name for pair in slots.values() for name in pair]
     kept = F.col("serial_no") != ""

@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import no_rows
 from fabgauge.operators.reduce import union_batches
 from fabgauge.plans.drops.facet import facet_thickness_job
 from fabgauge.plans.drops.scribe import scribe_documents_job
@@ -23,6 +24,7 @@ from fabgauge.plans.workbooks.probe import iv_probe_job
 from fabgauge.plans.workbooks.step_height import step_height_job
 from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF
+from fabgauge.sinks.outbox import run_tag
 from fabgauge.sinks.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -50,7 +52,7 @@ DAILY_JOBS: dict[str, Job] = {
 }
 
 
-def _log_entry(name: str, published: DataFrame, state: str, error: str | None) -> DataFrame:
+def _finished(name: str, published: DataFrame) -> DataFrame:
     source = "drop_id" if "drop_id" in published.columns else "file_id"
     return published.agg(
         F.lit(name).alias("job_name"),
@@ -58,11 +60,18 @@ def _log_entry(name: str, published: DataFrame, state: str, error: str | None) -
         F.count_distinct(source).alias("source_files"),
         F.min("start_time").alias("first_time"),
         F.max("start_time").alias("last_time"),
-        F.lit(state).alias("state"),
-        F.lit(error).cast("string").alias("error"),
+        F.lit(FINISHED).alias("state"),
+        F.lit(None).cast("string").alias("error"),
     )
 
 
+def _failed(spark: SparkSession, name: str, error: Exception) -> DataFrame:
+    """What a failed job published is unknown, which must not read as nothing."""
+    entry = _finished(name, no_rows(spark, "file_id bigint, start_time timestamp_ntz"))
+    unknown = dict.fromkeys(["rows_published", "source_files"], F.lit(None).cast("bigint"))
+    return entry.withColumns({**unknown, "state": F.lit(FAILED), "error": F.lit(str(error))})
+
+
 def run_jobs(
     spark: SparkSession,
     data_dir: str,
@@ -76,18 +85,17 @@ def run_jobs(
     A job that fails is logged with its `error` and does not stop the others; the next call
     tries it again. Jobs share no output, so several are submitted `at_once`.
     """
-    log_folder = job_folder(spark, out_dir, f"run_log/{as_of:%Y%m%d%H%M%S}")
+    log_folder = job_folder(spark, out_dir, f"run_log/{run_tag(as_of)}")
 
     def run(name: str) -> DataFrame:
         log = VersionedTable(spark, f"{log_folder}/{name}")
         if not log.has(FINISHED):
             try:
                 published = jobs[name](spark, data_dir, out_dir, as_of)
-                log.append(_log_entry(name, published, FINISHED, None), FINISHED, snapshot=True)
+                log.append(_finished(name, published), FINISHED, snapshot=True)
             except Exception as error:
                 logger.exception("%s failed for %s", name, as_of)
-                nothing = spark.createDataFrame([], "file_id bigint, start_time timestamp_ntz")
-                log.append(_log_entry(name, nothing, FAILED, str(error)), FAILED, snapshot=True)
+                log.append(_failed(spark, name, error), FAILED, snapshot=True)
         return log.read().drop("version")
 
     with ThreadPoolExecutor(at_once) as pool:
@@ -104,7 +112,7 @@ def daily_run_all_jobs(
 ) -> DataFrame:
     """Do the daily run, and return how much each job published, from where and for when.
 
-    A job that failed shows no rows here; `run_jobs` also returns its state and error.
+    A job that failed has null counts; `run_jobs` also returns its state and error.
     """
     out_dir = out_dir or job_folder(spark, None, "daily_run")
     return run_jobs(spark, data_dir, out_dir, as_of, jobs).drop("state", "error")

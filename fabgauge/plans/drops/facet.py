@@ -14,17 +14,17 @@ from fabgauge.operators.catalog import (
     FileSearch,
     find_files,
     latest_file,
-    search_catalog,
+    narrow_to_files,
 )
 from fabgauge.operators.cursors import next_rows
 from fabgauge.operators.enrich import LotPolicy, check_lots
 from fabgauge.operators.records import Field, check_fields, map_fields, retain_recent
 from fabgauge.operators.sheets import gather
 from fabgauge.session import job_folder
-from fabgauge.settings import AS_OF, Station
+from fabgauge.settings import AS_OF, Destination, Station
 from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.cursors import RowCursors
-from fabgauge.sinks.outbox import Outbox
+from fabgauge.sinks.outbox import Identity, Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests, leading_columns
 from fabgauge.sinks.tables import VersionedTable
 from fabgauge.sources.files import delivered_files
@@ -36,6 +36,8 @@ STATION = Station("Facet")
 FACET_WORKBOOKS = FileSearch("*facet_thk.xlsx", skip=[LOCK_FILES])
 ALL_WORKBOOKS = [FileSearch(glob, skip=[LOCK_FILES]) for glob in ("*.xlsx", "*.xlsm")]
 SHEET, AREA = "4inchEML", "B21:H"
+DAYS = 30
+IDENTITY = Identity(["drop_id", "row_no"])
 
 FIELDS = [
     Field("start_time", "B", "datetime"),
@@ -66,7 +68,14 @@ def facet_rows(workbooks: DataFrame) -> DataFrame:
     return map_fields(rows, [*FIELDS, Field("problem", 0)])
 
 
-def facet_records(rows: DataFrame, lots: DataFrame, as_of: datetime, days: int) -> DataFrame:
+def newest_facet_workbooks(drops: DataFrame) -> DataFrame:
+    """Each folder's newest workbook, picked without reading or moving any file's bytes."""
+    found = find_files(drops, FACET_WORKBOOKS)
+    newest = latest_file(found.drop("file_bytes"), file_id="drop_id")
+    return spread(narrow_to_files(found, newest, "drop_id"))
+
+
+def facet_records(rows: DataFrame, lots: DataFrame, as_of: datetime, days: int = DAYS) -> DataFrame:
     """The checked recent rows. The address joins the serial only after the lot is looked up."""
     recent = retain_recent(rows, [parse_time("start_time")], as_of, days, keep_unreadable=True)
     checked = check_lots(check_fields(recent, FIELDS), lots, LotPolicy.REAL_PART)
@@ -78,10 +87,10 @@ def facet_records(rows: DataFrame, lots: DataFrame, as_of: datetime, days: int)
     return checked.withColumns(completed).drop("problem")
 
 
-def facet_batches(station: Station) -> CsvBatches:
+def facet_batches(station: Station, destination: Destination) -> CsvBatches:
     """The CSV layout of facet thickness records."""
     layout = CsvLayout(leading_columns(station) | CSV_COLUMNS)
-    return CsvBatches(Manifests(station), layout, order=["drop_id", "row_no"])
+    return CsvBatches(Manifests(station), layout, IDENTITY.key, destination=destination)
 
 
 def facet_thickness_job(
@@ -89,8 +98,9 @@ def facet_thickness_job(
     data_dir: str,
     out_dir: str | None = None,
     as_of: datetime = AS_OF,
-    days: int = 30,
+    days: int = DAYS,
     station: Station = STATION,
+    destination: Destination = Destination(),
 ) -> DataFrame:
     """Publish the recent rows of each folder's newest workbook; older ones are never decoded.
 
@@ -99,12 +109,11 @@ def facet_thickness_job(
     stands in for it. Afterwards each workbook's next row is stored.
     """
     drops, lots = read_tables(spark, data_dir, "file_drops", "lots")
-    newest = latest_file(find_files(drops, FACET_WORKBOOKS), file_id="drop_id")
-    rows = materialize(facet_rows(spread(newest)))
+    rows = materialize(facet_rows(newest_facet_workbooks(drops)))
 
     folder = job_folder(spark, out_dir, "facet_thickness")
-    outbox = Outbox(spark, folder, facet_batches(station))
-    published = outbox.publish(facet_records(rows, lots, as_of, days), as_of)
+    outbox = Outbox(spark, folder, facet_batches(station, destination))
+    published = outbox.publish(facet_records(rows, lots, as_of, days), as_of, IDENTITY)
     RowCursors(spark, folder, "drop_id").store(next_rows(rows.where("row_no > 0"), "drop_id"))
     return published.select(
         "drop_id", "row_no", "serial_no", "part_number", "start_time", *CSV_COLUMNS.values()
@@ -118,9 +127,9 @@ def workbook_cell_scan(
 
     With `share`, the workbooks are those below that folder rather than those in `file_drops`.
     """
-    drops = delivered_files(spark, data_dir, share, "*.xls[xm]")
+    drops = delivered_files(spark, data_dir, share, ALL_WORKBOOKS)
     kind = F.col("cell_kind")
-    cells = scan_workbooks(spread(search_catalog(drops, ALL_WORKBOOKS))).select(
+    cells = scan_workbooks(drops).select(
         F.col("file_id").alias("drop_id"),
         "sheet_idx",
         "row_no",

@@ -19,12 +19,13 @@ from fabgauge.operators.records import (
     require_fields,
     retain_recent,
 )
+from fabgauge.operators.reduce import distinct_by_digest
 from fabgauge.operators.reshape import Item, text_item
 from fabgauge.session import job_folder
-from fabgauge.settings import AS_OF, Station
+from fabgauge.settings import AS_OF, Destination, Station
 from fabgauge.sinks.csv import CsvLayout
-from fabgauge.sinks.cursors import TimeCursors
-from fabgauge.sinks.outbox import Outbox
+from fabgauge.sinks.cursors import TimeCursors, resume_points
+from fabgauge.sinks.outbox import Identity, Outbox
 from fabgauge.sinks.outputs import CsvBatches, Documents, Manifests
 from fabgauge.sinks.xml import Header, Step, result_xml, sorting_step
 from fabgauge.sources.files import delivered_files
@@ -34,6 +35,8 @@ from fabgauge.sources.text import scan_csv
 OPERATION = "BE_Scriber_Cleaving"
 STATION = Station("Daily_monitor")
 CHECK_FILES = FileSearch("dailycheck*.csv")
+FOLDER, DAYS = "scribe_documents", 15
+IDENTITY = Identity(["drop_id", "row_no"])
 
 MEASURES = ("scribe_length", "scribe_force", "unseparate", "peeling")
 
@@ -90,7 +93,7 @@ def with_numbers(checks: DataFrame, *names: str) -> DataFrame:
 def distinct_checks(checks: DataFrame) -> DataFrame:
     """Each timed check once, however many of its folder's files repeat it."""
     timed = require_fields(checks, ["check_time"])
-    return timed.select("folder", "check_time", *CHECK_FIELDS).distinct()
+    return distinct_by_digest(timed.select("folder", "check_time", *CHECK_FIELDS))
 
 
 def scribe_csv_scan(spark: SparkSession, data_dir: str, share: str | None = None) -> DataFrame:
@@ -98,15 +101,18 @@ def scribe_csv_scan(spark: SparkSession, data_dir: str, share: str | None = None
 
     With `share`, the files are those below that folder rather than those in `file_drops`.
     """
-    drops = delivered_files(spark, data_dir, share, CHECK_FILES.glob)
-    records = scan_csv(spread(find_files(drops, CHECK_FILES)), CHECK_FIELDS)
+    records = scan_csv(delivered_files(spark, data_dir, share, [CHECK_FILES]), CHECK_FIELDS)
     return records.select("drop_id", "row_no", "mtime", "file_encoding", *CHECK_FIELDS)
 
 
 def scribe_records(
-    checks: DataFrame, lots: DataFrame, cursors: DataFrame, since: datetime
+    spark: SparkSession, data_dir: str, folder: str, as_of: datetime, days: int = DAYS
 ) -> DataFrame:
-    """The checked records from each file's cursor on, or from `since` without one."""
+    """The checked records from each file's cursor on, or within `days` without one."""
+    drops, lots = read_tables(spark, data_dir, "file_drops", "lots")
+    checks = scan_checks(drops, FileSearch(CHECK_FILES.glob, skip=[ANY_DOLLAR]))
+    since = as_of - timedelta(days=days)
+    cursors = resume_points(spark, folder, lots, LotPolicy.COMPLETE, since, key="drop_id")
     new_checks = since_time_cursor(checks, cursors, ["check_time"], since, keep_unreadable=True)
     records = new_checks.select(
         "drop_id",
@@ -129,8 +135,9 @@ def scribe_documents_job(
     data_dir: str,
     out_dir: str | None = None,
     as_of: datetime = AS_OF,
-    days: int = 15,
+    days: int = DAYS,
     station: Station = STATION,
+    destination: Destination = Destination(),
 ) -> DataFrame:
     """Publish an XML document for each recent check, naming both machines.
 
@@ -138,18 +145,16 @@ def scribe_documents_job(
     serial is cut out of the long lot id. Checks with a bad number or an incomplete lot are
     quarantined; one that several files repeat is published for each.
     """
-    drops, lots = read_tables(spark, data_dir, "file_drops", "lots")
-    folder = job_folder(spark, out_dir, "scribe_documents")
-    cursors = TimeCursors(spark, folder, "drop_id")
-    checks = scan_checks(drops, FileSearch(CHECK_FILES.glob, skip=[ANY_DOLLAR]))
-    records = scribe_records(checks, lots, cursors.read(), as_of - timedelta(days=days))
+    folder = job_folder(spark, out_dir, FOLDER)
+    records = scribe_records(spark, data_dir, folder, as_of, days)
 
     header = Header(station, operation=F.lit(OPERATION))
     steps = [Step(OPERATION, ITEMS), sorting_step("row_no")]
     machines = {"Scriber": "scriber", "Cleaving": "cleaving"}
     body = result_xml(header, steps, description=OPERATION, equipment=machines)
-    published = Outbox(spark, folder, Documents(header, body)).publish(records, as_of)
-    cursors.advance(published, "start_time")
+    outbox = Outbox(spark, folder, Documents(header, body, destination))
+    published = outbox.publish(records, as_of, IDENTITY)
+    TimeCursors(spark, folder, "drop_id").advance(published, "start_time")
     return published.select(
         "drop_id",
         "row_no",
@@ -174,6 +179,7 @@ def scribe_table_job(
     as_of: datetime = AS_OF,
     months: int = 1,
     station: Station = STATION,
+    destination: Destination = Destination(),
 ) -> DataFrame:
     """Publish each file's complete checks of the last `months` as a typed CSV.
 
@@ -201,9 +207,9 @@ def scribe_table_job(
         CsvLayout(CSV_COLUMNS, time_style="slashed", bom=False),
         order=["row_no"],
         per=["saved", "drop_id"],
+        destination=destination,
     )
     outbox = Outbox(spark, job_folder(spark, out_dir, "scribe_table"), output)
     name = batch_name("operation_name", "saved").alias("batch_name")
-    identity = ["drop_id", "row_no", *CSV_COLUMNS.values()]
-    published = outbox.publish(records, as_of, identity, time="date_time")
+    published = outbox.publish(records, as_of, Identity(IDENTITY.key, ["saved"], "date_time"))
     return published.select("drop_id", "row_no", name, *CSV_COLUMNS.values())

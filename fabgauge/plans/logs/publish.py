@@ -1,29 +1,28 @@
 """Publishing logged measurements: daily CSV batches with manifests, or a document for each."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize
+from fabgauge.execution import broadcast_if_small, materialize
 from fabgauge.functions.codes import recode_verdict
-from fabgauge.functions.names import batch_name, fit_name
+from fabgauge.functions.names import batch_name, fit_name, in_subfolder
 from fabgauge.functions.text import trim
 from fabgauge.operators.enrich import LotPolicy, enrich_lots
 from fabgauge.operators.records import require_fields
+from fabgauge.operators.reduce import attach_summary, union_batches
 from fabgauge.operators.reshape import Item
 from fabgauge.plans.logs.rows import ROW_KEY, current_rows, read_current, with_typed
 from fabgauge.session import job_folder
-from fabgauge.settings import AS_OF, Station
+from fabgauge.settings import Destination, Station
 from fabgauge.sinks.csv import CsvLayout, write_csv_batch
 from fabgauge.sinks.files import FileSplit, write_documents
-from fabgauge.sinks.outbox import Outbox, Shipment
-from fabgauge.sinks.outputs import BATCHES, DOCUMENTS, Manifests, unique_names
+from fabgauge.sinks.outputs import DOCUMENTS, Manifests, batch_folders, unique_names
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
 from fabgauge.sinks.xml import Header, Step, read_result_xml, result_xml, sorting_step
 from fabgauge.sources.tables import read_table, read_tables
 
 STATION = Station("Metrology")
+FOLDER = "daily_batches"
 BATCH_KEY = ("operation_name", "batch_day")
 
 # The loader's CSV headers, in order, with the column behind each.
@@ -52,88 +51,111 @@ def publishable_records(rows: DataFrame, lots: DataFrame) -> DataFrame:
     return enrich_lots(readable, lots, LotPolicy.REAL_PART)
 
 
+def _signature(included: Column | bool = True) -> Column:
+    """An aggregate that changes with the content of any included record, but not with order."""
+    digest = F.xxhash64(F.to_json(F.struct(*ROW_KEY, *CSV_COLUMNS.values())))
+    return F.sum(F.when(F.lit(included), digest.cast("decimal(28,0)")))
+
+
 class DailyBatches:
-    """One CSV per operation and day, which later runs append to, and its manifest.
+    """One CSV per operation and day, always holding its current records, and its manifest.
 
-    `index` holds each file's summary, length and checksum as last published, so a run
-    continues a file without reading its earlier records.
+    `index` has each file's summary, length and checksum as last published, with a signature of
+    its records. A file whose signature stands is left alone. One that only gained records at its
+    end is appended to, and any other is rebuilt. The index is written last, so a stopped run is
+    simply done again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, station: Station):
-        self.folder = folder
-        self.index = KeyedTable(spark, f"{folder}/index", ["file_name"])
+    def __init__(self, spark: SparkSession, folder: str, station: Station, to: Destination):
+        self.folders = batch_folders(spark, folder, to)
+        self.index = KeyedTable(spark, f"{folder}/index", BATCH_KEY)
         self.manifests = Manifests(station, "start_time", "serial_no", "operator_code")
+        self._layout = CsvLayout(CSV_COLUMNS)
+        name = in_subfolder(batch_name(*BATCH_KEY), to.subfolders)
+        self._split = FileSplit(BATCH_KEY, name, ROW_KEY)
 
-    def deliver(self, shipment: Shipment) -> None:
-        if not self.index.has(shipment.label):
-            appended = self._append(shipment.records).withColumn("label", F.lit(shipment.label))
-            self.index.upsert(appended, shipment.label)
-        grown = self.index.read().where(F.col("label") == shipment.label)
-        # Named for the day, a manifest replaces that of the shorter file it follows.
-        self.manifests.write(grown, self.folder, date=F.col("batch_day").cast("timestamp_ntz"))
-
-    def _append(self, records: DataFrame) -> DataFrame:
-        """Add the records to their files, and return those files' new index entries."""
-        split, known = FileSplit(BATCH_KEY, batch_name(*BATCH_KEY), ROW_KEY), self.index.read()
-        receipts = write_csv_batch(
-            records, split, CsvLayout(CSV_COLUMNS), f"{self.folder}/{BATCHES}", append_to=known
-        )
-        entries = self.manifests.summarize(records, split).join(receipts, "file_name")
+    def update(self, records: DataFrame) -> DataFrame:
+        """Bring the files up to date with all current `records`, and return their index."""
+        known = self.index.read()
         if known is None:
-            return entries
-        before = known.select("file_name", F.struct("*").alias("before"))
-        whole_file = {
-            "record_count": F.col("line_count"),
-            "first_time": F.least("before.first_time", "first_time"),
-            "last_time": F.greatest("before.last_time", "last_time"),
-            "serial_no": F.coalesce("before.serial_no", "serial_no"),
-            "operator_code": F.coalesce("before.operator_code", "operator_code"),
-        }
-        return entries.join(before, "file_name", "left").withColumns(whole_file).drop("before")
-
-
-def _publish_daily(
-    spark: SparkSession, data_dir: str, out_dir: str | None, as_of: datetime, station: Station
-) -> DailyBatches:
-    records = (
+            records = materialize(records)
+            self.index.upsert(self._publish(records, records, None))
+        else:
+            self._revise(records, known)
+        return self.index.read().where("record_count > 0")
+
+    def _revise(self, records: DataFrame, known: DataFrame) -> None:
+        is_new = F.struct(*ROW_KEY) > F.col("last_key")
+        now = (
+            attach_summary(records, known.select(*BATCH_KEY, "last_key"), BATCH_KEY, "left")
+            .groupBy(*BATCH_KEY)
+            .agg(_signature().alias("whole"), _signature(~is_new).alias("beginning"))
+        )
+        compared = now.join(known, list(BATCH_KEY), "full").where("NOT whole <=> signature")
+        changed = materialize(compared.withColumn("grown", F.expr("beginning = signature")))
+        if changed.isEmpty():
+            return
+        # Until they are done, these files may hold anything. No signature equals this mark.
+        rebuilt = changed.where("grown IS NOT TRUE AND file_name IS NOT NULL").select(known.columns)
+        self.index.upsert(rebuilt.withColumn("signature", F.lit(0).cast("decimal(38,0)")))
+
+        marks = broadcast_if_small(changed.select(*BATCH_KEY, "last_key", "grown"))
+        touched = materialize(attach_summary(records, marks, BATCH_KEY))
+        unwritten = touched.where(F.expr("grown IS NOT TRUE") | is_new)
+        entries = self._publish(touched, unwritten, changed.where("grown"))
+        emptied = changed.where("whole IS NULL").select(*BATCH_KEY, "file_name")
+        write_documents(emptied, "file_name", self._layout.preamble(), self.folders.csv_dir)
+        self.index.upsert(union_batches([entries, emptied]))
+
+    def _publish(self, records: DataFrame, lines: DataFrame, grown: DataFrame | None) -> DataFrame:
+        """Write `lines`, then the manifests, and return the index entries for `records`."""
+        receipts = write_csv_batch(lines, self._split, self._layout, self.folders.csv_dir, grown)
+        extras = _signature().alias("signature"), F.max(F.struct(*ROW_KEY)).alias("last_key")
+        summaries = self.manifests.summarize(records, self._split, *extras)
+        entries = materialize(summaries.join(receipts, "file_name"))
+        # Named for the day, a manifest replaces that of the file's earlier content.
+        self.manifests.write(entries, self.folders, F.col("batch_day").cast("timestamp_ntz"))
+        return entries
+
+
+def _daily_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (
         publishable_records(*read_tables(spark, data_dir, "measurement_rows", "lots"))
         .select(*ROW_KEY, *CSV_COLUMNS.values())
         .withColumns({"result_text": trim("result_text"), "batch_day": F.to_date("start_time")})
     )
-    batches = DailyBatches(spark, job_folder(spark, out_dir, "daily_batches"), station)
-    Outbox(spark, batches.folder, batches).publish(records, as_of)
-    return batches
 
 
 def csv_batch_publish(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    as_of: datetime = AS_OF,
     station: Station = STATION,
+    destination: Destination = Destination(),
 ) -> DataFrame:
     """Bring the daily CSV batches up to date, and return each file's size and checksum.
 
     There is one file per operation and day. A record needs a time, a numeric result and a lot of
-    a real part. Later runs append only new and corrected records.
+    a real part. A file that corrections leave without records keeps just its header.
     """
-    batches = _publish_daily(spark, data_dir, out_dir, as_of, station)
-    return batches.index.read().select(*BATCH_KEY, "record_count", "byte_count", "sha256")
+    batches = DailyBatches(spark, job_folder(spark, out_dir, FOLDER), station, destination)
+    index = batches.update(_daily_records(spark, data_dir))
+    return index.select(*BATCH_KEY, "record_count", "byte_count", "sha256")
 
 
 def manifest_publish(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    as_of: datetime = AS_OF,
     station: Station = STATION,
+    destination: Destination = Destination(),
 ) -> DataFrame:
     """Bring the daily CSV batches up to date, and return each one's summary and manifest.
 
     The loader finds a CSV only through its manifest, which is written once the CSV is complete.
     """
-    batches = _publish_daily(spark, data_dir, out_dir, as_of, station)
-    return batches.index.read().select(
+    batches = DailyBatches(spark, job_folder(spark, out_dir, FOLDER), station, destination)
+    return batches.update(_daily_records(spark, data_dir)).select(
         *BATCH_KEY,
         "record_count",
         "first_time",
@@ -141,7 +163,7 @@ def manifest_publish(
         "serial_no",
         "operator_code",
         "table_item",
-        batches.manifests.body(batches.folder).alias("manifest_xml"),
+        batches.manifests.body(batches.folders).alias("manifest_xml"),
     )
 
 

@@ -34,9 +34,9 @@ from fabgauge.plans.particles.readings import (
     timed,
 )
 from fabgauge.session import job_folder
-from fabgauge.settings import AS_OF, NOT_AVAILABLE, Station
+from fabgauge.settings import AS_OF, NOT_AVAILABLE, Destination, Station
 from fabgauge.sinks.csv import CsvLayout
-from fabgauge.sinks.outbox import Outbox
+from fabgauge.sinks.outbox import Identity, Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests, leading_columns
 from fabgauge.sinks.tables import KeyedTable
 from fabgauge.sources.tables import read_table, read_tables
@@ -54,6 +54,7 @@ class Monitor:
     part_number: str = "DUMMY"
     tool: str = "PARTICLE_COUNTER"
     extras: Mapping[str, str] = field(default_factory=lambda: {"Shift": NOT_AVAILABLE})
+    destination: Destination = Destination()
 
     def constants(self) -> dict[str, str]:
         """The part and operation, as columns of a record."""
@@ -77,11 +78,12 @@ def _publish(
         **{header: F.lit(value) for header, value in trailing.items()},
     }
     manifests = Manifests(monitor.station, serial="serial_no", part=monitor.part_number)
-    output = CsvBatches(manifests, CsvLayout(columns), order=["pt_name", "start_time", *LINEAGE])
+    order = ["pt_name", "start_time", *LINEAGE]
+    output = CsvBatches(manifests, CsvLayout(columns), order, destination=monitor.destination)
     published = Outbox(picks.sparkSession, folder, output).publish(
         with_constants(cleaned, monitor.constants()),
         as_of,
-        identity=[*LINEAGE, "start_time", *READING_COLUMNS],
+        Identity(LINEAGE, looked_up=["serial_no", *monitor.constants()]),
     )
     return published.select(*LINEAGE, "serial_no", "part_number", "start_time", *READING_COLUMNS)
 

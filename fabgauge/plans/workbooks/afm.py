@@ -13,9 +13,9 @@ from fabgauge.operators.records import Field, adjacent_fields, check_fields, sou
 from fabgauge.operators.reshape import Item
 from fabgauge.operators.sheets import read_rows
 from fabgauge.session import job_folder
-from fabgauge.settings import AS_OF, Station
-from fabgauge.sinks.cursors import TimeCursors
-from fabgauge.sinks.outbox import Outbox
+from fabgauge.settings import AS_OF, Destination, Station
+from fabgauge.sinks.cursors import TimeCursors, resume_points
+from fabgauge.sinks.outbox import Identity, Outbox
 from fabgauge.sinks.outputs import Documents
 from fabgauge.sinks.xml import Header, Step, result_xml, sorting_step
 from fabgauge.sources.tables import read_tables
@@ -24,6 +24,8 @@ OPERATION = "AFM_Step_Height"
 STATION = Station(OPERATION)
 WORKBOOKS = FileSearch("*afm_shape*.xlsx", skip=[ANY_DOLLAR])
 SHEET, FIRST_ROW = "形状測定", 101
+FOLDER, DAYS = "afm_step_height", 10
+IDENTITY = Identity(["file_id", "row_no"])
 
 # The loader's item names: three measures, each at two spots on the left and two on the right.
 ITEM_NAMES = [f"{kind}_{spot}" for kind in ("Ah", "Da", "Dh") for spot in ("L1", "L2", "R1", "R2")]
@@ -39,12 +41,16 @@ FIELDS = [
 
 
 def afm_records(
-    cells: DataFrame, files: DataFrame, lots: DataFrame, cursors: DataFrame, since: datetime
+    spark: SparkSession, data_dir: str, folder: str, as_of: datetime, days: int = DAYS
 ) -> DataFrame:
-    """The checked rows with both dates at or after the workbook's cursor, or else `since`."""
+    """The checked rows with both dates at or after the workbook's cursor, or within `days`."""
+    cells, files, lots, inherited = read_tables(
+        spark, data_dir, "sheet_cells", "share_files", "lots", "job_cursors"
+    )
+    since, earlier = as_of - timedelta(days=days), F.least("start_time", "scan_time")
     new_rows = since_time_cursor(
         read_rows(cells, SHEET, FIRST_ROW, FIELDS),
-        cursors,
+        resume_points(spark, folder, lots, LotPolicy.COMPLETE, since, inherited, time=earlier),
         [parse_time("start_time"), parse_time("scan_time")],
         since,
         find_files(files, WORKBOOKS),
@@ -59,8 +65,9 @@ def afm_step_height_job(
     data_dir: str,
     out_dir: str | None = None,
     as_of: datetime = AS_OF,
-    days: int = 10,
+    days: int = DAYS,
     station: Station = STATION,
+    destination: Destination = Destination(),
 ) -> DataFrame:
     """Publish an XML document with the twelve measures of each newly scanned lot.
 
@@ -68,19 +75,16 @@ def afm_step_height_job(
     where there is none, so a fresh scan of an old lot stays off the charts. Rows with a bad
     measure or an incomplete lot are quarantined. The sheet's own verdict plays no part.
     """
-    cells, files, lots, inherited = read_tables(
-        spark, data_dir, "sheet_cells", "share_files", "lots", "job_cursors"
-    )
-    folder = job_folder(spark, out_dir, "afm_step_height")
-    cursors = TimeCursors(spark, folder)
-    records = afm_records(cells, files, lots, cursors.read(inherited), as_of - timedelta(days=days))
+    folder = job_folder(spark, out_dir, FOLDER)
+    records = afm_records(spark, data_dir, folder, as_of, days)
 
     header = Header(station, operation=F.lit(OPERATION))
     items = [Item(name, name.lower(), units="um") for name in ITEM_NAMES]
     steps = [Step(OPERATION, items), sorting_step("sort_number")]
     body = result_xml(header, steps, description=OPERATION, equipment={"MOCVD": "equipment"})
-    published = Outbox(spark, folder, Documents(header, body)).publish(records, as_of)
-    cursors.advance(published, "start_time")
+    outbox = Outbox(spark, folder, Documents(header, body, destination))
+    published = outbox.publish(records, as_of, IDENTITY)
+    TimeCursors(spark, folder).advance(published, "start_time")
     return published.select(
         "file_id",
         "row_no",

@@ -21,9 +21,9 @@ from fabgauge.operators.records import (
 from fabgauge.operators.reshape import Item, explode_items, text_item
 from fabgauge.operators.sheets import read_rows
 from fabgauge.session import job_folder
-from fabgauge.settings import AS_OF, Station
-from fabgauge.sinks.cursors import TimeCursors
-from fabgauge.sinks.outbox import Outbox
+from fabgauge.settings import AS_OF, Destination, Station
+from fabgauge.sinks.cursors import TimeCursors, resume_points
+from fabgauge.sinks.outbox import Identity, Outbox
 from fabgauge.sinks.outputs import Documents
 from fabgauge.sinks.xml import Header, Step, result_xml, sorting_step
 from fabgauge.sources.tables import read_tables
@@ -32,6 +32,8 @@ OPERATION = "Chip_Thickness_Facet_Coating"
 STATION = Station("SPUT_Coating")
 WORKBOOKS = FileSearch("*bar_thk*.xlsx", skip=[ANY_DOLLAR])
 SHEET, FIRST_ROW = "EML", 101
+FOLDER, DAYS = "bar_thickness", 30
+IDENTITY = Identity(["file_id", "row_no"])
 
 ADDRESSES = [f"address_{n}" for n in range(1, 6)]
 READINGS = ["tr_thk", "tl_thk", "bl_thk", "ce_thk", "br_thk"]
@@ -50,13 +52,17 @@ THICKNESS_ITEMS = [
 
 
 def bar_thickness_records(
-    cells: DataFrame, files: DataFrame, lots: DataFrame, cursors: DataFrame, since: datetime
+    spark: SparkSession, data_dir: str, folder: str, as_of: datetime, days: int = DAYS
 ) -> DataFrame:
-    """The checked sheet rows from each workbook's cursor on, or from `since` without one."""
+    """The checked sheet rows from each workbook's cursor on, or within `days` without one."""
+    cells, files, lots, inherited = read_tables(
+        spark, data_dir, "sheet_cells", "share_files", "lots", "job_cursors"
+    )
+    since = as_of - timedelta(days=days)
     fields = [START, OPERATOR, SERIAL, *ADDRESS_FIELDS, *MEASURE_FIELDS]
     new_rows = since_time_cursor(
         read_rows(cells, SHEET, FIRST_ROW, fields),
-        cursors,
+        resume_points(spark, folder, lots, LotPolicy.HAS_PART, since, inherited),
         [parse_time("start_time")],
         since,
         find_files(files, WORKBOOKS),
@@ -71,8 +77,9 @@ def bar_thickness_job(
     data_dir: str,
     out_dir: str | None = None,
     as_of: datetime = AS_OF,
-    days: int = 30,
+    days: int = DAYS,
     station: Station = STATION,
+    destination: Destination = Destination(),
 ) -> DataFrame:
     """Publish an XML document for each new measurement, and return the published rows.
 
@@ -80,19 +87,14 @@ def bar_thickness_job(
     needs six readable numbers and a lot with a part number, and is quarantined otherwise. The
     average is published as the sheet has it; `bar_average_check` finds wrong ones.
     """
-    cells, files, lots, inherited = read_tables(
-        spark, data_dir, "sheet_cells", "share_files", "lots", "job_cursors"
-    )
-    folder = job_folder(spark, out_dir, "bar_thickness")
-    cursors = TimeCursors(spark, folder)
-    since = as_of - timedelta(days=days)
-    records = bar_thickness_records(cells, files, lots, cursors.read(inherited), since)
+    folder = job_folder(spark, out_dir, FOLDER)
+    records = bar_thickness_records(spark, data_dir, folder, as_of, days)
 
     header = Header(station, operation=F.lit(OPERATION))
     steps = [Step("THK_DEP", THICKNESS_ITEMS), sorting_step("sort_number")]
-    output = Documents(header, result_xml(header, steps, description="Facet Coating"))
-    published = Outbox(spark, folder, output).publish(records, as_of)
-    cursors.advance(published, "start_time")
+    output = Documents(header, result_xml(header, steps, description="Facet Coating"), destination)
+    published = Outbox(spark, folder, output).publish(records, as_of, IDENTITY)
+    TimeCursors(spark, folder).advance(published, "start_time")
     return published.select(
         "file_id",
         "row_no",

@@ -1,17 +1,17 @@
 """Facet coating: the coaters' work logs, a sheet row per run with a list of serials."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize
 from fabgauge.functions.columns import any_of, first_match
 from fabgauge.functions.text import clean_text, matches_glob
 from fabgauge.functions.times import excel_day, parse_time
 from fabgauge.operators.catalog import ANY_DOLLAR, FileSearch, find_files
-from fabgauge.operators.cursors import since_time_cursor
-from fabgauge.operators.enrich import PRODUCT_COLUMNS, Rule, classify_by_rules
+from fabgauge.operators.enrich import PRODUCT_COLUMNS, classify_by_rules
 from fabgauge.operators.records import (
     Field,
     check_fields,
@@ -24,20 +24,21 @@ from fabgauge.operators.records import (
 from fabgauge.operators.reshape import explode_serials, logged_item
 from fabgauge.operators.sheets import read_rows
 from fabgauge.session import job_folder
-from fabgauge.settings import AS_OF, Station
+from fabgauge.settings import AS_OF, Destination, Station
 from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.cursors import TimeCursors
-from fabgauge.sinks.outbox import Outbox
+from fabgauge.sinks.outbox import Identity, Outbox
 from fabgauge.sinks.outputs import CsvBatches, Documents, Manifests
 from fabgauge.sinks.xml import Header, Step, result_xml, sorting_step
-from fabgauge.sources.settings import load_rules
-from fabgauge.sources.tables import read_tables
+from fabgauge.sources.tables import read_rules, read_tables
 
 OPERATION = "Facet_Coating"
 STATION = Station("Reflectivity")
 WORK_LOGS = FileSearch("coater*.xlsm", skip=[ANY_DOLLAR])
 SHEET, FIRST_ROW = "作業記録", 1001
 DOCUMENTED_SERIES = ("150", "115")
+DAYS = 30
+IDENTITY = Identity(["file_id", "row_no", "piece_no"], looked_up=PRODUCT_COLUMNS)
 
 # Each coater's log files, and the column in which it notes the reflectivity.
 COATERS = {"#1": ("coater1_*", "AG"), "#2": ("coater2_*", "AL")}
@@ -70,54 +71,62 @@ CSV_COLUMNS = {
 }
 
 
-def coating_runs(cells: DataFrame, files: DataFrame) -> DataFrame:
+def _recent_runs(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> DataFrame:
     """The known coaters' runs as text, with `tool_id` and that tool's `reflectivity`."""
+    cells, files = read_tables(spark, data_dir, "sheet_cells", "share_files")
     candidates = [Field(letters, letters) for _, letters in COATERS.values()]
     tool_id = first_match((matches_glob("file_name", glob), t) for t, (glob, _) in COATERS.items())
     reflectivity = first_match(
         (F.col("tool_id") == tool, F.col(letters)) for tool, (_, letters) in COATERS.items()
     )
     logs = require_fields(find_files(files, WORK_LOGS).select("file_id", tool_id.alias("tool_id")))
-    return (
+    runs = (
         read_rows(cells, SHEET, FIRST_ROW, [*FIELDS, *candidates])
         .join(logs, "file_id")
         .withColumns({"reflectivity": reflectivity, "operation_name": F.lit(OPERATION)})
         .drop(*(field.name for field in candidates))
     )
+    return retain_recent(runs, [parse_time("start_time")], as_of, days, keep_unreadable=True)
 
 
-def coated_serials(runs: DataFrame, rules: Sequence[Rule], needs_reflectivity: bool) -> DataFrame:
+def coated_serials(runs: DataFrame, rules: DataFrame, needs_reflectivity: bool) -> DataFrame:
     """One checked record per serial of each run, with the part numbers of its material."""
     reflectivity = Field("reflectivity", dtype="float", required=needs_reflectivity)
-    classified = classify_by_rules(check_fields(runs, [*FIELDS, reflectivity]), "material", rules)
+    typed = materialize(check_fields(runs, [*FIELDS, reflectivity]))
+    classified = classify_by_rules(typed, "material", rules)
     checked = reject(classified, product_unknown=any_of(map(F.isnull, PRODUCT_COLUMNS)))
     tidy = checked.withColumn("material", clean_text("material", "single_line"))
     return explode_serials(source_row_number(tidy, offset=-1), "serials")
 
 
+def reflectivity_records(
+    spark: SparkSession, data_dir: str, as_of: datetime, days: int = DAYS
+) -> DataFrame:
+    """The checked serials of the recent runs whose cells are all filled."""
+    complete = require_fields(_recent_runs(spark, data_dir, as_of, days))
+    rules = read_rules(spark, data_dir, "material")
+    return coated_serials(complete, rules, needs_reflectivity=False)
+
+
 def coating_reflectivity_job(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     as_of: datetime = AS_OF,
-    days: int = 30,
+    days: int = DAYS,
     station: Station = STATION,
+    destination: Destination = Destination(),
 ) -> DataFrame:
     """Publish each work log's recent, completely filled runs as a CSV with a row per serial.
 
     A run coats several serials at once. Their part numbers come from the first `material` rule
     that matches the run's material, not from the lots; without one they are quarantined.
     """
-    cells, files, rules = read_tables(spark, data_dir, "sheet_cells", "share_files", "match_rules")
-    complete = require_fields(coating_runs(cells, files))
-    recent = retain_recent(complete, [parse_time("start_time")], as_of, days, keep_unreadable=True)
-    records = coated_serials(recent, load_rules(rules, "material"), needs_reflectivity=False)
-
-    order = ["row_no", "piece_no"]
     layout = CsvLayout(CSV_COLUMNS, time_style="slashed")
-    output = CsvBatches(Manifests(station), layout, order, per=["file_id"])
+    output = CsvBatches(Manifests(station), layout, IDENTITY.key[1:], ["file_id"], destination)
     outbox = Outbox(spark, job_folder(spark, out_dir, "coating_reflectivity"), output)
-    return outbox.publish(records, as_of).select("file_id", *order, *CSV_COLUMNS.values())
+    published = outbox.publish(reflectivity_records(spark, data_dir, as_of, days), as_of, IDENTITY)
+    return published.select(*IDENTITY.key, *CSV_COLUMNS.values())
 
 
 def coating_documents_job(
@@ -125,26 +134,19 @@ def coating_documents_job(
     data_dir: str,
     out_dir: str | None = None,
     as_of: datetime = AS_OF,
-    days: int = 30,
+    days: int = DAYS,
     station: Station = STATION,
+    destination: Destination = Destination(),
     series: Sequence[str] = DOCUMENTED_SERIES,
 ) -> DataFrame:
     """Publish an XML document per coated serial of `series`, its item named after the coating.
 
-    A run needs a readable reflectivity and a matching `material` rule. Each work log resumes from
-    the end of its last published run, or from `days` ago.
+    A run needs a start within `days`, a readable reflectivity and a matching `material` rule. The
+    latest end published from each work log is stored, but never resumed from: runs overlap, so a
+    new one may well start before it.
     """
-    cells, files, rules = read_tables(spark, data_dir, "sheet_cells", "share_files", "match_rules")
-    folder = job_folder(spark, out_dir, "coating_documents")
-    cursors = TimeCursors(spark, folder)
-    new_runs = since_time_cursor(
-        coating_runs(cells, files),
-        cursors.read(),
-        [parse_time("start_time")],
-        as_of - timedelta(days=days),
-        keep_unreadable=True,
-    ).drop("cursor_used")
-    serials = coated_serials(new_runs, load_rules(rules, "material"), needs_reflectivity=True)
+    runs = _recent_runs(spark, data_dir, as_of, days)
+    serials = coated_serials(runs, read_rules(spark, data_dir, "material"), needs_reflectivity=True)
 
     header = Header(station)
     parts = logged_item("Chip_Part_Number", "chip_part"), logged_item("COB_Part_Number", "cob_part")
@@ -153,13 +155,14 @@ def coating_documents_job(
         sorting_step("sort_number", *parts),
     ]
     body = result_xml(header, steps, description=OPERATION, equipment={"CVD": "tool_id"})
-    outbox = Outbox(spark, folder, Documents(header, body))
-    published = outbox.publish(keep_prefixes(serials, "serial_no", series), as_of)
-    cursors.advance(published, "end_time")
+    folder = job_folder(spark, out_dir, "coating_documents")
+    outbox = Outbox(spark, folder, Documents(header, body, destination))
+    # No document shows these cells, which are often filled in later.
+    identity = Identity(IDENTITY.key, [*PRODUCT_COLUMNS, "end_time", "second_operator"])
+    published = outbox.publish(keep_prefixes(serials, "serial_no", series), as_of, identity)
+    TimeCursors(spark, folder).advance(published, "end_time")
     return published.select(
-        "file_id",
-        "row_no",
-        "piece_no",
+        *IDENTITY.key,
         "serial_no",
         *PRODUCT_COLUMNS,
         "start_time",

@@ -13,16 +13,15 @@ from fabgauge.operators.reshape import explode_serials, serial_list
 from fabgauge.operators.sheets import read_rows, select_cells
 from fabgauge.plans.logs.rows import read_current
 from fabgauge.plans.workbooks.coating import FIRST_ROW, SHEET, WORK_LOGS
-from fabgauge.sources.settings import load_rules
-from fabgauge.sources.tables import read_tables
+from fabgauge.sources.tables import read_rules, read_tables
 
 
 def material_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each material rule matches, wins or is hidden, to find rules that never apply."""
-    cells, files, rules = read_tables(spark, data_dir, "sheet_cells", "share_files", "match_rules")
+    cells, files = read_tables(spark, data_dir, "sheet_cells", "share_files")
     every_log = find_files(files, FileSearch(WORK_LOGS.glob))
     materials = in_files(select_cells(cells, SHEET, f"Q{FIRST_ROW}:Q"), every_log)
-    return rule_coverage(materials, "cell_text", load_rules(rules, "material"))
+    return rule_coverage(materials, "cell_text", read_rules(spark, data_dir, "material"))
 
 
 def coating_lot_groups(spark: SparkSession, data_dir: str) -> DataFrame:

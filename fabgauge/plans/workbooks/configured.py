@@ -1,92 +1,94 @@
 """The general job: any number of row-wise operations, described by specs instead of code."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabgauge.execution import materialize
-from fabgauge.functions.columns import first_match
+from fabgauge.functions.columns import ColumnOrName, first_match
 from fabgauge.functions.numbers import number_text
 from fabgauge.functions.times import parse_time, sort_key, time_literal
 from fabgauge.operators.catalog import latest_file, narrow_to_files
 from fabgauge.operators.cursors import next_rows
-from fabgauge.operators.enrich import LotPolicy, Rule, check_lots, tool_from_filename
-from fabgauge.operators.records import LEADING_COLUMNS, Field, check_fields, retain_since
-from fabgauge.operators.sheets import SHEET, list_sheets
-from fabgauge.plans.workbooks.specs import on_sheets, spec_files, spec_of, spec_rows
+from fabgauge.operators.enrich import LotPolicy, check_lots, tool_from_filename
+from fabgauge.operators.records import Field, check_fields, retain_since
+from fabgauge.plans.workbooks.specs import Footprint, spec_files, spec_rows
 from fabgauge.session import job_folder
-from fabgauge.settings import AS_OF, Station
+from fabgauge.settings import AS_OF, Destination, Station
 from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.cursors import RowCursors
-from fabgauge.sinks.outbox import Outbox
+from fabgauge.sinks.outbox import Identity, Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests, leading_columns
-from fabgauge.sources.settings import JobSpec, load_rules, load_specs
-from fabgauge.sources.tables import read_tables
+from fabgauge.sources.tables import read_rules, read_tables
 
 STATION = Station("Metrology")
+IDENTITY = Identity(
+    ["operation_name", "file_id", "row_no"], ["part_number", "lot9", "tool_name", "fields_json"]
+)
+_FIELD_LIST = "array<struct<field_name:string,col_no:int,side_row:int,dtype:string>>"
 
 
-def newest_workbooks(
-    files: DataFrame, specs: Sequence[JobSpec], rules: Sequence[Rule]
-) -> DataFrame:
-    """Each spec's newest workbook in every folder, with the `tool_name` its file name gives."""
-    newest = latest_file(spec_files(files, specs), ["spec_no", "folder"])
-    return tool_from_filename(newest, rules).select(*SHEET, "spec_no", "tool_name")
+def newest_workbooks(found: DataFrame) -> DataFrame:
+    """Of the result of `spec_files`, each operation's newest workbook in every folder."""
+    return materialize(latest_file(found, ["operation_name", "folder"]))
 
 
-def configured_records(
-    cells: DataFrame,
-    workbooks: DataFrame,
-    lots: DataFrame,
-    specs: Sequence[JobSpec],
-    as_of: datetime,
+def configured_rows(
+    cells: DataFrame, workbooks: DataFrame, specs: DataFrame, *carried: str
 ) -> DataFrame:
-    """The checked rows within each spec's retention, with their `field_values` as text.
+    """The filled rows of `workbooks` as text, with the `carried` columns of their workbook.
 
-    Further columns of `workbooks` are copied onto their rows.
+    A row keeps its spec's fields as `fields_json`, so that it can be published as it was read.
     """
-    spec = spec_of(specs)
-    rows = spec_rows(cells, workbooks, specs).select(
-        spec["operation_name"].alias("operation_name"),
-        "file_id",
-        "row_no",
-        *(name for name in workbooks.columns if name not in SHEET),
-        F.col("cells")[spec["start_col"]]["cell_text"].alias("start_time"),
-        F.col("cells")[spec["serial_col"]]["cell_text"].alias("serial_no"),
-        F.col("field_cells.cell_text").alias("field_values"),
+    rows = spec_rows(narrow_to_files(cells, workbooks), workbooks, Footprint.of(specs))
+    return rows.selectExpr(
+        *IDENTITY.key,
+        *carried,
+        "keep_days",
+        "cells[start_col].cell_text AS start_time",
+        "cells[serial_col].cell_text AS serial_no",
+        "field_cells.cell_text AS field_values",
+        "to_json(field_list) AS fields_json",
     )
-    cutoff = time_literal(as_of) - F.make_dt_interval(spec["keep_days"])
+
+
+def configured_records(rows: DataFrame, lots: DataFrame, as_of: datetime) -> DataFrame:
+    """The checked rows within each spec's retention."""
+    cutoff = time_literal(as_of) - F.make_dt_interval("keep_days")
     recent = retain_since(rows, [parse_time("start_time")], cutoff, keep_unreadable=True)
-    checked = check_fields(recent, [Field("start_time", dtype="datetime")])
-    return check_lots(checked.drop("spec_no"), lots, LotPolicy.REAL_PART)
+    checked = check_fields(recent.drop("keep_days"), [Field("start_time", dtype="datetime")])
+    return check_lots(checked, lots, LotPolicy.REAL_PART)
+
+
+def record_fields() -> Column:
+    """The fields that a record's `field_values` stand for."""
+    return F.from_json("fields_json", _FIELD_LIST)
 
 
-def _derived_fields() -> dict[str, Column]:
-    """What a field without a column publishes, by the field's name."""
-    return {
+def _published_field(field: Column, text: Column) -> Column:
+    """A field without a column publishes what the job derives under its name."""
+    derived = {
         "LotNumber_9": F.col("lot9"),
         "Tool_name": F.col("tool_name"),
         "STARTTIME_SORTED": number_text(sort_key("start_time", "row_no")),
         "SORTNUMBER": F.col("row_no").cast("string"),
     }
-
-
-def _layout(specs: Sequence[JobSpec], station: Station) -> CsvLayout:
-    """The leading columns, then each operation's own fields."""
-    operations = F.lit([spec.operation_name for spec in specs]).cast("array<string>")
-    spec_no = F.array_position(operations, F.col("operation_name")) - 1
-    fields = spec_of(specs, spec_no)["field_list"]
-
-    def published(field: Column, text: Column) -> Column:
-        derived = ((field["field_name"] == name, col) for name, col in _derived_fields().items())
-        return F.when(field["col_no"].isNull(), first_match(derived)).otherwise(text)
-
-    return CsvLayout(
-        {**leading_columns(station), "fields": F.zip_with(fields, "field_values", published)},
-        header=F.concat(F.lit(list(LEADING_COLUMNS)), fields["field_name"]),
+    by_name = first_match((field["field_name"] == name, value) for name, value in derived.items())
+    return F.when(field["col_no"].isNull(), by_name).otherwise(text)
+
+
+def operation_batches(
+    manifests: Manifests, destination: Destination, **columns: ColumnOrName
+) -> CsvBatches:
+    """A CSV per operation: the leading columns, as changed or extended, then its own fields."""
+    leading = leading_columns(manifests.station) | columns
+    layout = CsvLayout(
+        {**leading, "fields": F.zip_with(record_fields(), "field_values", _published_field)},
+        header=F.concat(F.lit(list(leading)), record_fields()["field_name"]),
     )
+    order = ["file_id", "row_no"]
+    return CsvBatches(manifests, layout, order, destination=destination, details=["fields_json"])
 
 
 def configured_measurement_job(
@@ -95,6 +97,7 @@ def configured_measurement_job(
     out_dir: str | None = None,
     as_of: datetime = AS_OF,
     station: Station = STATION,
+    destination: Destination = Destination(),
 ) -> DataFrame:
     """Publish one CSV per operation in `job_specs`, from the newest workbook of each folder.
 
@@ -102,23 +105,19 @@ def configured_measurement_job(
     out as the sheet has them, with side cells from the same workbook. Afterwards each workbook's
     next row is stored.
     """
-    cells, files, lots, spec_table, rules = read_tables(
-        spark, data_dir, "sheet_cells", "share_files", "lots", "job_specs", "match_rules"
+    cells, files, lots, specs = read_tables(
+        spark, data_dir, "sheet_cells", "share_files", "lots", "job_specs"
     )
-    specs = load_specs(spec_table)
-    workbooks = materialize(newest_workbooks(files, specs, load_rules(rules, "tool")))
-    records = configured_records(narrow_to_files(cells, workbooks), workbooks, lots, specs, as_of)
+    newest = newest_workbooks(spec_files(files, specs))
+    workbooks = tool_from_filename(newest, read_rules(spark, data_dir, "tool"))
+    rows = materialize(configured_rows(cells, workbooks, specs, "tool_name"))
 
     folder = job_folder(spark, out_dir, "configured_measurement")
-    output = CsvBatches(Manifests(station), _layout(specs, station), order=["file_id", "row_no"])
-    published = Outbox(spark, folder, output).publish(records, as_of)
-    sheets = list_sheets(on_sheets(cells, [spec.sheet_name for spec in specs]))
-    ends = sheets.join(workbooks, list(SHEET), "left_semi").withColumnRenamed("last_row", "row_no")
-    RowCursors(spark, folder).store(next_rows(ends))
+    outbox = Outbox(spark, folder, operation_batches(Manifests(station), destination))
+    published = outbox.publish(configured_records(rows, lots, as_of), as_of, IDENTITY)
+    RowCursors(spark, folder).store(next_rows(rows))
     return published.select(
-        "operation_name",
-        "file_id",
-        "row_no",
+        *IDENTITY.key,
         "serial_no",
         "part_number",
         "lot9",

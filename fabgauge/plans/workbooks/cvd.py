@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize
 from fabgauge.functions.codes import prefix_when
 from fabgauge.functions.columns import any_of, first_match
 from fabgauge.functions.numbers import number_text
@@ -31,15 +32,18 @@ from fabgauge.operators.sheets import (
     validate_shape,
 )
 from fabgauge.session import job_folder
-from fabgauge.settings import AS_OF, Station
+from fabgauge.settings import AS_OF, Destination, Station
 from fabgauge.sinks.csv import CsvLayout
-from fabgauge.sinks.outbox import Outbox
+from fabgauge.sinks.outbox import Identity, Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests
 from fabgauge.sources.tables import read_tables
 
 STATION = Station("CVD")
 WORK_LOGS = FileSearch("worklog-*.xlsx")
 PREFIXED_PARTS = "QJ-70410"
+FOLDER, DAYS = "cvd_thickness", 30
+# A new copy of a sheet repeats the columns of the old one under another name.
+IDENTITY = Identity(["file_id", "operation_name", "col_no"], looked_up=["sheet_name"])
 
 
 @dataclass(frozen=True)
@@ -85,10 +89,11 @@ def film_sheets(cells: DataFrame, files: DataFrame) -> DataFrame:
     return checked.select(*SHEET, "operation_name", "reasons")
 
 
-def cvd_records(cells: DataFrame, files: DataFrame, as_of: datetime, days: int) -> DataFrame:
+def cvd_records(spark: SparkSession, data_dir: str, as_of: datetime, days: int = DAYS) -> DataFrame:
     """The checked recent columns of the newest film sheets, and a record per rejected sheet."""
+    cells, files = read_tables(spark, data_dir, "sheet_cells", "share_files")
     cells = cells.where(any_of(F.col("sheet_name").contains(film.base_name) for film in FILMS))
-    sheets = film_sheets(cells, files)
+    sheets = materialize(film_sheets(cells, files))
     has_index = _per_film(lambda film: "refractive_index" in film.measures)
     film_values = {
         "refractive_index": F.when(has_index, F.col("row_25")),
@@ -106,7 +111,7 @@ def cvd_records(cells: DataFrame, files: DataFrame, as_of: datetime, days: int)
     return union_batches([records, sheets.where(~is_accepted())])
 
 
-def _batches(station: Station) -> CsvBatches:
+def _batches(station: Station, destination: Destination) -> CsvBatches:
     leading = {
         "start_date_time": "start_time",
         "part_number": "part_number",
@@ -125,6 +130,7 @@ def _batches(station: Station) -> CsvBatches:
         CsvLayout({**leading, "measures": measures, **trailing}, header),
         order=["col_no"],
         per=["file_id"],
+        destination=destination,
     )
 
 
@@ -133,20 +139,18 @@ def cvd_thickness_job(
     data_dir: str,
     out_dir: str | None = None,
     as_of: datetime = AS_OF,
-    days: int = 30,
+    days: int = DAYS,
     station: Station = STATION,
+    destination: Destination = Destination(),
 ) -> DataFrame:
     """Publish a CSV of recent thickness records for each work log and film.
 
     A sheet may have numbered copies, of which only the one with the highest number is current and
     read. Missing and cut-off sheets are quarantined, as are columns with unreadable measures.
     """
-    cells, files = read_tables(spark, data_dir, "sheet_cells", "share_files")
-    outbox = Outbox(spark, job_folder(spark, out_dir, "cvd_thickness"), _batches(station))
-    return outbox.publish(cvd_records(cells, files, as_of, days), as_of).select(
-        "file_id",
-        "operation_name",
-        "col_no",
+    outbox = Outbox(spark, job_folder(spark, out_dir, FOLDER), _batches(station, destination))
+    return outbox.publish(cvd_records(spark, data_dir, as_of, days), as_of, IDENTITY).select(
+        *IDENTITY.key,
         "sheet_name",
         "start_time",
         "part_number",

@@ -1,49 +1,52 @@
-"""What the workbook jobs would publish and reject, without writing anything."""
+"""What the workbook jobs would publish and reject, without publishing anything."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.execution import no_rows
 from fabgauge.operators.reduce import union_batches
-from fabgauge.plans.workbooks.afm import afm_records
-from fabgauge.plans.workbooks.bar_thickness import bar_thickness_records
-from fabgauge.plans.workbooks.cvd import cvd_records
-from fabgauge.plans.workbooks.photoluminescence import FURNACES, photoluminescence_records
-from fabgauge.plans.workbooks.probe import probe_records, recent_workbooks
-from fabgauge.plans.workbooks.step_height import step_height_records
+from fabgauge.plans.workbooks import afm, bar_thickness, cvd, photoluminescence, probe, step_height
+from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF
-from fabgauge.sources.tables import read_tables
+from fabgauge.sinks.outbox import Ledger
 
 
 def rejection_summary(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Per workbook job, how many records of the last `days` pass, and why the others do not.
+    """Per workbook job, how many records its next run would publish, and why it would not others.
 
-    A record counts once, under its first reason or as `accepted`. Cursors play no part.
-    `worst_file_id` is the workbook with the most such records, the first one to repair.
+    Each job uses its own retention and cursors, and what it has stored in `out_dir`, which is only
+    read. A record counts once, under its first reason or as `accepted`. `worst_file_id` is the
+    workbook with the most such records, the first one to repair.
     """
-    cells, files, lots = read_tables(spark, data_dir, "sheet_cells", "share_files", "lots")
-    since = as_of - timedelta(days=days)
-    no_cursors = no_rows(spark, "file_id bigint, time_cursor timestamp_ntz")
-    furnaces = {tool: (glob, days) for tool, (glob, _) in FURNACES.items()}
-    checked = {
-        "afm_step_height_job": afm_records(cells, files, lots, no_cursors, since),
-        "bar_thickness_job": bar_thickness_records(cells, files, lots, no_cursors, since),
-        "cvd_thickness_job": cvd_records(cells, files, as_of, days),
-        "iv_probe_job": probe_records(cells, recent_workbooks(files, as_of, days), lots),
-        "photoluminescence_job": photoluminescence_records(cells, files, as_of, furnaces),
-        "step_height_job": step_height_records(cells, files, lots, as_of, days),
+    source, root = (spark, data_dir), job_folder(spark, out_dir, "")
+    jobs = {
+        "afm_step_height_job": (afm, afm.afm_records(*source, f"{root}/{afm.FOLDER}", as_of)),
+        "bar_thickness_job": (
+            bar_thickness,
+            bar_thickness.bar_thickness_records(*source, f"{root}/{bar_thickness.FOLDER}", as_of),
+        ),
+        "cvd_thickness_job": (cvd, cvd.cvd_records(*source, as_of)),
+        "iv_probe_job": (probe, probe.iv_probe_records(*source, as_of)),
+        "photoluminescence_job": (
+            photoluminescence,
+            photoluminescence.photoluminescence_records(*source, as_of),
+        ),
+        "step_height_job": (step_height, step_height.step_height_records(*source, as_of)),
     }
-    reason = F.coalesce(F.get("reasons", 0), F.lit("accepted")).alias("reason")
-    per_file = union_batches(
-        records.groupBy(F.lit(job).alias("job_name"), reason, "file_id").count()
-        for job, records in checked.items()
-    )
-    return per_file.groupBy("job_name", "reason").agg(
-        F.sum("count").alias("record_count"),
-        F.count("*").alias("file_count"),
-        F.min_by("file_id", F.struct(-F.col("count"), "file_id")).alias("worst_file_id"),
+    reason, per_file = F.coalesce(F.get("reasons", 0), F.lit("accepted")).alias("reason"), []
+    for name, (job, records) in jobs.items():
+        identified = records.withColumn("record_id", job.IDENTITY.record_id(records))
+        new = Ledger(spark, f"{root}/{job.FOLDER}").unseen(identified, job.IDENTITY.time)
+        per_file.append(new.groupBy(F.lit(name).alias("job_name"), reason, "file_id").count())
+    return (
+        union_batches(per_file)
+        .groupBy("job_name", "reason")
+        .agg(
+            F.sum("count").alias("record_count"),
+            F.count("*").alias("file_count"),
+            F.min_by("file_id", F.struct(-F.col("count"), "file_id")).alias("worst_file_id"),
+        )
     )

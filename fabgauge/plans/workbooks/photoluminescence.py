@@ -10,6 +10,7 @@ from fabgauge.functions.codes import extract_part_code
 from fabgauge.functions.columns import first_match
 from fabgauge.functions.text import matches_glob
 from fabgauge.functions.times import parse_time, time_literal
+from fabgauge.operators.catalog import narrow_to_files
 from fabgauge.operators.records import (
     Field,
     adjacent_fields,
@@ -22,9 +23,9 @@ from fabgauge.operators.reduce import count_stages
 from fabgauge.operators.reshape import unpivot_slots
 from fabgauge.operators.sheets import read_rows
 from fabgauge.session import job_folder
-from fabgauge.settings import AS_OF, Station
+from fabgauge.settings import AS_OF, Destination, Station
 from fabgauge.sinks.csv import CsvLayout
-from fabgauge.sinks.outbox import Outbox
+from fabgauge.sinks.outbox import Identity, Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests
 from fabgauge.sinks.tables import VersionedTable
 from fabgauge.sources.tables import read_tables
@@ -32,6 +33,8 @@ from fabgauge.sources.tables import read_tables
 OPERATION = "PLX"
 STATION = Station("PL")
 SHEET, FIRST_ROW = "Sheet1", 7
+FOLDER = "photoluminescence"
+IDENTITY = Identity(["file_id", "row_no", "slot"], looked_up=[])
 
 # Each furnace's workbooks, and for how many days its batches are published.
 FURNACES = {"#8": ("furnace8_*.xlsx", 60), "#9": ("furnace9_*.xlsx", 10)}
@@ -64,9 +67,13 @@ CSV_COLUMNS = {
 
 
 def photoluminescence_records(
-    cells: DataFrame, files: DataFrame, as_of: datetime, furnaces: Mapping[str, tuple[str, int]]
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime,
+    furnaces: Mapping[str, tuple[str, int]] = FURNACES,
 ) -> DataFrame:
     """A record per wafer of each good, recent batch, and one for each rejected batch."""
+    cells, files = read_tables(spark, data_dir, "sheet_cells", "share_files")
     midnight = datetime.combine(as_of, datetime.min.time())
     tool_id = first_match((matches_glob("file_name", glob), t) for t, (glob, _) in furnaces.items())
     cutoff = first_match(
@@ -74,6 +81,8 @@ def photoluminescence_records(
         for tool, (_, days) in furnaces.items()
     )
     workbooks = require_fields(files.select("file_id", tool_id.alias("tool_id")))
+    # The sheet has the default name, which says nothing about the workbook it is in.
+    cells = narrow_to_files(cells, workbooks)
     rows = read_rows(cells, SHEET, FIRST_ROW, FIELDS).join(workbooks, "file_id")
     recent = retain_since(rows, [parse_time("start_time")], cutoff, keep_unreadable=True)
     coded = check_fields(recent, FIELDS).withColumns(
@@ -99,6 +108,7 @@ def photoluminescence_job(
     as_of: datetime = AS_OF,
     furnaces: Mapping[str, tuple[str, int]] = FURNACES,
     station: Station = STATION,
+    destination: Destination = Destination(),
 ) -> DataFrame:
     """Publish each workbook's recent batches as a CSV with a row per wafer slot.
 
@@ -106,12 +116,12 @@ def photoluminescence_job(
     A batch without a part code or with any unreadable number, even that of an empty slot, is
     quarantined and counted in the `dropped_rows` table.
     """
-    cells, files = read_tables(spark, data_dir, "sheet_cells", "share_files")
-    folder = job_folder(spark, out_dir, "photoluminescence")
+    folder = job_folder(spark, out_dir, FOLDER)
+    records = photoluminescence_records(spark, data_dir, as_of, furnaces)
     layout = CsvLayout(CSV_COLUMNS, time_style="slashed")
-    output = CsvBatches(Manifests(station), layout, order=["row_no", "slot"], per=["file_id"])
+    output = CsvBatches(Manifests(station), layout, ["row_no", "slot"], ["file_id"], destination)
     outbox = Outbox(spark, folder, output)
-    published = outbox.publish(photoluminescence_records(cells, files, as_of, furnaces), as_of)
+    published = outbox.publish(records, as_of, IDENTITY)
     VersionedTable(spark, f"{folder}/dropped_rows").replace(dropped_batches(outbox.quarantined()))
     return published.select(
         "file_id",

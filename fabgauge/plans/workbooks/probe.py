@@ -19,19 +19,20 @@ from fabgauge.operators.reshape import Item, text_item
 from fabgauge.operators.sheets import attach_cells, missing_sheets, select_cells, unstack_groups
 from fabgauge.operators.statistics import exact_median
 from fabgauge.session import job_folder
-from fabgauge.settings import AS_OF, Station
+from fabgauge.settings import AS_OF, Destination, Station
 from fabgauge.sinks.cursors import FileLedger
-from fabgauge.sinks.outbox import Outbox
+from fabgauge.sinks.outbox import Identity, Outbox
 from fabgauge.sinks.outputs import Documents
 from fabgauge.sinks.xml import Header, Step, StepForEach, result_xml, sorting_step
-from fabgauge.sources.tables import read_tables
+from fabgauge.sources.tables import read_table, read_tables
 
 OPERATION = "IV_Probe"
 STATION = Station(OPERATION)
 WORKBOOKS = FileSearch("*.xlsx", under="probe/", skip=["$*"])
 SHEET, DEVICE_COLUMNS, LABEL_ROW, VALUE_ROW, TOOL_CELL = "macro", "C:EI", 11, 214, "E4"
 NO_TOOL = "No_Tool_data"
-MAX_AGE_DAYS = 10
+FOLDER, MAX_AGE_DAYS = "iv_probe", 10
+IDENTITY = Identity(["file_id", "serial_no", "address_code"])
 
 
 def recent_workbooks(files: DataFrame, as_of: datetime, days: int) -> DataFrame:
@@ -84,6 +85,15 @@ def _inputs(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> l
     return [cells, recent_workbooks(files, as_of, days), lots]
 
 
+def iv_probe_records(
+    spark: SparkSession, data_dir: str, as_of: datetime, days: int = MAX_AGE_DAYS
+) -> DataFrame:
+    """The checked records of the recent workbooks, and one for each that lacks the sheet."""
+    cells, workbooks, lots = _inputs(spark, data_dir, as_of, days)
+    skipped = missing_sheets(workbooks, select_cells(cells, SHEET))
+    return union_batches([probe_records(cells, workbooks, lots), skipped])
+
+
 def _reading_step(operation: str, reading: Column) -> Step:
     items = [
         text_item("Banchi_ID", reading["address_code"]),
@@ -94,11 +104,13 @@ def _reading_step(operation: str, reading: Column) -> Step:
     return Step(operation, items)
 
 
-def _documents(measured: Step | StepForEach, operation: str, station: Station) -> Documents:
+def _documents(
+    measured: Step | StepForEach, operation: str, station: Station, destination: Destination
+) -> Documents:
     header = Header(station, operation=F.lit(operation), operator=F.lit("Unknown"))
     steps = [measured, sorting_step(None)]
     body = result_xml(header, steps, description=operation, equipment={"MOCVD": "tool_id"})
-    return Documents(header, body)
+    return Documents(header, body, destination)
 
 
 def iv_probe_job(
@@ -108,6 +120,7 @@ def iv_probe_job(
     as_of: datetime = AS_OF,
     days: int = MAX_AGE_DAYS,
     station: Station = STATION,
+    destination: Destination = Destination(),
     operation: str = OPERATION,
 ) -> DataFrame:
     """Publish an XML document per wafer address of each recent workbook.
@@ -116,15 +129,12 @@ def iv_probe_job(
     hold no time, so the file's is used. Unreadable devices, incomplete lots and workbooks without
     the sheet are quarantined, and each workbook version goes into the file ledger.
     """
-    cells, workbooks, lots = _inputs(spark, data_dir, as_of, days)
-    skipped = missing_sheets(workbooks, select_cells(cells, SHEET))
-    records = union_batches([probe_records(cells, workbooks, lots), skipped])
-
-    folder = job_folder(spark, out_dir, "iv_probe")
+    folder = job_folder(spark, out_dir, FOLDER)
     step = _reading_step(operation, F.struct("address_code", "voltage", "current_ua"))
-    outbox = Outbox(spark, folder, _documents(step, operation, station))
-    published = outbox.publish(records, as_of)
-    FileLedger(spark, folder).record(workbooks)
+    outbox = Outbox(spark, folder, _documents(step, operation, station, destination))
+    published = outbox.publish(iv_probe_records(spark, data_dir, as_of, days), as_of, IDENTITY)
+    files = read_table(spark, data_dir, "share_files")
+    FileLedger(spark, folder).record(recent_workbooks(files, as_of, days))
     return published.select(
         "file_id",
         "serial_no",
@@ -145,6 +155,7 @@ def iv_probe_by_serial_job(
     as_of: datetime = AS_OF,
     days: int = MAX_AGE_DAYS,
     station: Station = STATION,
+    destination: Destination = Destination(),
     operation: str = OPERATION,
 ) -> DataFrame:
     """Publish one XML document per wafer and workbook, listing the readings of all addresses.
@@ -159,8 +170,8 @@ def iv_probe_by_serial_job(
     )
     folder = job_folder(spark, out_dir, "iv_probe_by_serial")
     steps = StepForEach("readings", partial(_reading_step, operation))
-    outbox = Outbox(spark, folder, _documents(steps, operation, station))
-    return outbox.publish(wafers, as_of).select(
+    outbox = Outbox(spark, folder, _documents(steps, operation, station, destination))
+    return outbox.publish(wafers, as_of, Identity(["file_id", "serial_no"])).select(
         "file_id",
         "serial_no",
         "part_number",

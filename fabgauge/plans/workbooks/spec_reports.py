@@ -12,11 +12,9 @@ from fabgauge.functions.times import parse_time
 from fabgauge.operators.catalog import latest_file
 from fabgauge.operators.records import accepted
 from fabgauge.operators.reduce import attach_summary
-from fabgauge.operators.sheets import SHEET
-from fabgauge.plans.workbooks.configured import configured_records
-from fabgauge.plans.workbooks.specs import on_sheets, spec_files, spec_of, spec_rows
+from fabgauge.plans.workbooks.configured import configured_records, configured_rows
+from fabgauge.plans.workbooks.specs import Footprint, own_columns, spec_files, spec_rows
 from fabgauge.settings import AS_OF
-from fabgauge.sources.settings import load_specs
 from fabgauge.sources.tables import read_tables
 
 
@@ -26,15 +24,15 @@ def stranded_records(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     The job reads each folder's newest workbook alone. A row counts as carried over if that
     workbook has a row with the same serial and start time.
     """
-    cells, files, lots, table = read_tables(
+    cells, files, lots, specs = read_tables(
         spark, data_dir, "sheet_cells", "share_files", "lots", "job_specs"
     )
-    specs = load_specs(table)
-    workbooks, folder = spec_files(files, specs), ["spec_no", "folder"]
+    workbooks, folder = materialize(spec_files(files, specs)), ["operation_name", "folder"]
     newest = latest_file(workbooks, folder).selectExpr(*folder, "file_id AS newest_file_id")
-    versions = attach_summary(workbooks, newest, folder).select(*SHEET, "spec_no", "newest_file_id")
+    versions = attach_summary(workbooks, newest, folder)
+    rows = configured_rows(cells, versions, specs, "newest_file_id")
     measurement = ["operation_name", "newest_file_id", "serial_no", "start_time"]
-    records = accepted(configured_records(cells, versions, lots, specs, as_of))
+    records = accepted(configured_records(rows, lots, as_of))
     records = materialize(records.select(*measurement, "file_id", "row_no"))
     carried_over = records.where("file_id = newest_file_id").select(*measurement).distinct()
     older = records.where("file_id <> newest_file_id")
@@ -46,10 +44,8 @@ def typed_field_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     There is one row per record and field, in which only the column of the field's type is set.
     """
-    cells, files, table = read_tables(spark, data_dir, "sheet_cells", "share_files", "job_specs")
-    specs = load_specs(table)
-    spec, text = spec_of(specs), F.col("cell.cell_text")
-    field = spec["field_list"][F.col("position")]
+    cells, files, specs = read_tables(spark, data_dir, "sheet_cells", "share_files", "job_specs")
+    field, text = F.col("field_list")[F.col("position")], F.col("cell.cell_text")
     conversions = {
         "text_value": ("str", text),
         "float_value": ("float", parse_number(text)),
@@ -57,16 +53,16 @@ def typed_field_cast(spark: SparkSession, data_dir: str) -> DataFrame:
         "time_value": ("datetime", parse_time(text)),
         "bool_value": ("bool", parse_flag(text, "cell.cell_kind")),
     }
-    rows = spec_rows(cells, spec_files(files, specs).select(*SHEET, "spec_no"), specs)
+    rows = spec_rows(cells, spec_files(files, specs), Footprint.of(specs), any_cell=True)
     numbered = F.posexplode("field_cells").alias("position", "cell")
     values = {
         name: F.when(F.col("dtype") == dtype, value) for name, (dtype, value) in conversions.items()
     }
     return (
-        rows.select("spec_no", "file_id", "row_no", numbered)
+        rows.select("operation_name", "field_list", "file_id", "row_no", numbered)
         .where("cell IS NOT NULL")
         .select(
-            spec["operation_name"].alias("operation_name"),
+            "operation_name",
             "file_id",
             "row_no",
             (F.col("position") + 1).alias("field_no"),
@@ -86,44 +82,38 @@ def sheet_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Older workbooks are checked too. A sheet that was renamed or narrowed gives no error in the
     job itself, only fewer records.
     """
-    cells, files, table = read_tables(spark, data_dir, "sheet_cells", "share_files", "job_specs")
-    specs = load_specs(table)
-    spec, workbooks = spec_of(specs), spec_files(files, specs).select("spec_no", "file_id")
-    both_sheets = F.array_distinct(F.array(spec["sheet_name"], spec["side_sheet"]))
+    cells, files, specs = read_tables(spark, data_dir, "sheet_cells", "share_files", "job_specs")
+    footprint, workbooks = Footprint.of(specs), materialize(spec_files(files, specs))
     rows = (
-        on_sheets(cells, [name for s in specs for name in (s.sheet_name, s.side_sheet)])
-        .groupBy(*SHEET, "row_no")
+        cells.where(F.col("sheet_name").isin([*footprint.sheets, *footprint.side_sheets]))
+        .groupBy("file_id", F.col("sheet_name").alias("found_sheet"), "row_no")
         .agg(F.max("col_no").alias("last_col"))
     )
-    on_main = F.col("sheet_name") == spec["sheet_name"]
-    is_record = on_main & (F.col("row_no") >= spec["first_row"])
+    both_sheets = F.explode(F.array_distinct(F.array("sheet_name", "side_sheet")))
+    sheets = workbooks.withColumn("found_sheet", both_sheets)
+    workbook = ["operation_name", "file_id"]
+    on_main = F.col("found_sheet") == F.col("sheet_name")
+    is_record = on_main & (F.col("row_no") >= F.col("first_row"))
     extents = (
-        attach_summary(rows, workbooks.withColumn("sheet_name", F.explode(both_sheets)), SHEET)
-        .groupBy("spec_no", "file_id")
+        attach_summary(rows, sheets, ["file_id", "found_sheet"])
+        .groupBy(*workbook)
         .agg(
             F.max(F.when(is_record, F.col("last_col"))).alias("last_col"),
             F.count_if(is_record).alias("record_count"),
             F.count_if(on_main).alias("main_rows"),
-            F.count_if(F.col("sheet_name") == spec["side_sheet"]).alias("side_rows"),
+            F.count_if(F.col("found_sheet") == F.col("side_sheet")).alias("side_rows"),
         )
     )
-    needed_col = F.lit([max(s.row_columns) for s in specs]).cast("array<int>")[F.col("spec_no")]
     state = (
         F.when(F.col("main_rows") == 0, "no_sheet")
         .when(F.col("record_count") == 0, "no_records")
-        .when(F.col("last_col") < needed_col, "too_narrow")
-        .when(spec["side_sheet"].isNotNull() & (F.col("side_rows") == 0), "no_side_sheet")
+        .when(F.col("last_col") < F.col("needed_col"), "too_narrow")
+        .when(F.isnotnull("side_sheet") & (F.col("side_rows") == 0), "no_side_sheet")
         .otherwise("ok")
     )
     return (
-        workbooks.join(extents, ["spec_no", "file_id"], "left")
+        workbooks.withColumn("needed_col", F.array_max(own_columns()))
+        .join(extents, workbook, "left")
         .fillna(0)
-        .select(
-            spec["operation_name"].alias("operation_name"),
-            "file_id",
-            needed_col.alias("needed_col"),
-            "last_col",
-            "record_count",
-            state.alias("shape_state"),
-        )
+        .select(*workbook, "needed_col", "last_col", "record_count", state.alias("shape_state"))
     )

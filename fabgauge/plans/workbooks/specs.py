@@ -1,82 +1,99 @@
-"""Reading sheets by job specs.
+"""Reading sheets by the specs in `job_specs`.
 
-All specs are served by the same scans and shuffles. A row carries only the number of its
-spec, and looks the rest up in a constant.
+A spec names an operation's workbooks, sheet and fields. A field is a cell in column `col_no`: in
+the record's own row, or in `side_row` of the side sheet. One without a column stands for a value
+that the job derives, such as the tool's name.
+
+The specs stay a table, joined to the file list, and all are served by the same scans and shuffles.
 """
 
-import json
-from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fabgauge.functions.columns import ColumnOrName, any_of, column
-from fabgauge.operators.catalog import LOCK_FILES, FileSearch
+from fabgauge.functions.text import matches_glob
+from fabgauge.operators.catalog import LOCK_FILES
+from fabgauge.operators.patterns import join_matching
 from fabgauge.operators.reduce import attach_summary
 from fabgauge.operators.sheets import SHEET, by_record, gather
-from fabgauge.sources.settings import JobSpec
-from fabgauge.sources.tables import SCHEMAS
 
 
-def spec_of(specs: Sequence[JobSpec], spec_no: ColumnOrName = "spec_no") -> Column:
-    """The spec that a row's `spec_no` stands for, as a struct."""
-    encoded = F.lit(json.dumps([asdict(spec) for spec in specs]))
-    return F.from_json(encoded, f"array<struct<{SCHEMAS['job_specs']}>>")[column(spec_no)]
+def own_columns() -> Column:
+    """The columns that a spec reads from a record's own row."""
+    own = "filter(field_list, field -> field.side_row IS NULL).col_no"
+    return F.expr(f"array_compact(array(start_col, serial_col) || {own})")
 
 
-def spec_files(files: DataFrame, specs: Sequence[JobSpec]) -> DataFrame:
-    """One row per spec and file that it applies to, with `spec_no` and the spec's sheet."""
-    searches = [FileSearch(spec.file_glob, skip=[LOCK_FILES]).condition() for spec in specs]
-    numbers = F.array(*(F.when(found, n) for n, found in enumerate(searches))).cast("array<int>")
-    return (
-        files.where(any_of(searches))
-        .withColumn("spec_no", F.explode(F.array_compact(numbers)))
-        .withColumn("sheet_name", spec_of(specs)["sheet_name"])
-    )
+@dataclass(frozen=True)
+class Footprint:
+    """The distinct sheets, rows and columns that any spec reads, as constants for the scan."""
 
+    sheets: list[str]
+    first_rows: list[int]
+    columns: list[int]
+    side_sheets: list[str]
+    side_rows: list[int]
+    side_columns: list[int]
 
-def on_sheets(cells: DataFrame, names: Sequence[str | None]) -> DataFrame:
-    """The cells on any of the named sheets."""
-    return cells.where(F.col("sheet_name").isin(sorted(set(names) - {None})))
+    @classmethod
+    def of(cls, specs: DataFrame) -> "Footprint":
+        """Gather them in one pass over the specs."""
+        found = specs.select("*", F.inline_outer("field_list")).selectExpr(
+            "collect_set(sheet_name)",
+            "collect_set(first_row)",
+            "collect_set(start_col) || collect_set(serial_col)"
+            " || collect_set(if(side_row IS NULL, col_no, NULL))",
+            "collect_set(side_sheet)",
+            "collect_set(side_row)",
+            "collect_set(if(side_row IS NULL, NULL, col_no))",
+        )
+        return cls(*(sorted(set(values)) for values in found.first()))
 
 
-def spec_rows(cells: DataFrame, workbooks: DataFrame, specs: Sequence[JobSpec]) -> DataFrame:
-    """The filled rows of `workbooks`, which come from `spec_files`.
+def spec_files(files: DataFrame, specs: DataFrame) -> DataFrame:
+    """One row per spec and file that it applies to, with the columns of both."""
+    saved = files.where(~matches_glob("file_name", LOCK_FILES))
+    return join_matching(saved, "file_name", specs, "file_glob")
 
-    Each has its own `cells` by column, and `field_cells`: per declared field the cell's kind
-    and text, or null. Side cells are gathered once per workbook.
-    """
-    spec, cell = spec_of(specs), F.struct("cell_kind", "cell_text")
 
-    def side_key(row_no: Column, col_no: Column) -> Column:
-        return row_no.cast("bigint") * 2**32 + col_no
+def _side_key(row_no: Column, col_no: Column) -> Column:
+    return row_no.cast("bigint") * 2**32 + col_no
 
-    side_fields = [f for s in specs for f in s.field_list if None not in (f.side_row, f.col_no)]
-    side_cells = on_sheets(cells, [s.side_sheet for s in specs]).where(
-        F.col("row_no").isin(sorted({field.side_row for field in side_fields}))
-        & F.col("col_no").isin(sorted({field.col_no for field in side_fields}))
+
+def spec_rows(
+    cells: DataFrame, workbooks: DataFrame, footprint: Footprint, any_cell: bool = False
+) -> DataFrame:
+    """The rows of `workbooks`, which come from `spec_files`, that have a declared cell.
+
+    With `any_cell`, a cell in any column makes a row. Each row has its own `cells` by column,
+    and `field_cells`: per declared field the cell's kind and text, or null. Side cells are
+    gathered once per workbook.
+    """
+    sheet, row_no, col_no = F.col("sheet_name"), F.col("row_no"), F.col("col_no")
+    cell, declared = F.struct("cell_kind", "cell_text"), col_no.isin(footprint.columns)
+    side_cells = cells.where(
+        sheet.isin(footprint.side_sheets)
+        & row_no.isin(footprint.side_rows)
+        & col_no.isin(footprint.side_columns)
     )
-    sides = gather(side_cells, SHEET, side_key(F.col("row_no"), F.col("col_no")), cell)
-    workbooks = workbooks.withColumn("side_sheet", spec["side_sheet"]).join(
+    sides = gather(side_cells, SHEET, _side_key(row_no, col_no), cell)
+    workbooks = workbooks.join(
         sides.toDF("file_id", "side_sheet", "side_cells"), ["file_id", "side_sheet"], "left"
     )
 
-    body = on_sheets(cells, [s.sheet_name for s in specs]).where(
-        F.col("row_no") >= min((s.first_row for s in specs), default=1)
-    )
-    declared = F.col("col_no").isin(sorted({n for s in specs for n in s.row_columns}))
-    record = [*SHEET, "row_no"]
+    first_row, record = min(footprint.first_rows, default=1), [*SHEET, "row_no"]
+    body = cells.where(sheet.isin(footprint.sheets) & (row_no >= first_row) & (declared | any_cell))
     rows = gather(by_record(body, record), record, "col_no", F.when(declared, cell))
 
     def field_cell(field: Column) -> Column:
-        on_side = F.col("side_cells")[side_key(field["side_row"], field["col_no"])]
+        on_side = F.col("side_cells")[_side_key(field["side_row"], field["col_no"])]
         in_row = F.col("cells")[field["col_no"]]
         return F.when(field["side_row"].isNull(), in_row).otherwise(on_side)
 
+    is_filled = F.arrays_overlap(F.map_keys("cells"), own_columns()) | any_cell
     return (
         attach_summary(rows, workbooks, SHEET)
-        .where(F.col("row_no") >= spec["first_row"])
-        .withColumn("field_cells", F.transform(spec["field_list"], field_cell))
-        .drop("side_sheet", "side_cells")
+        .where((row_no >= F.col("first_row")) & is_filled)
+        .withColumn("field_cells", F.transform("field_list", field_cell))
     )

@@ -14,8 +14,8 @@ from fabgauge.operators.records import Field, check_fields, retain_recent
 from fabgauge.operators.reshape import Item, fan_out_operations
 from fabgauge.operators.sheets import compact_grid, select_cells, transpose_block
 from fabgauge.session import job_folder
-from fabgauge.settings import AS_OF, Station
-from fabgauge.sinks.outbox import Outbox
+from fabgauge.settings import AS_OF, Destination, Station
+from fabgauge.sinks.outbox import Identity, Outbox
 from fabgauge.sinks.outputs import Documents
 from fabgauge.sinks.xml import Header, Step, result_xml, sorting_step
 from fabgauge.sources.tables import read_tables
@@ -23,6 +23,8 @@ from fabgauge.sources.tables import read_tables
 STATION = Station("WG_Step_Height")
 WORKBOOKS = FileSearch("*wg_step*.xlsx", skip=[ANY_DOLLAR])
 SHEET, HEADING_ROW = "段差推移図", 2
+FOLDER, DAYS = "step_height", 31
+IDENTITY = Identity(["file_id", "col_no", "operation_name"])
 
 # Positions count filled rows only, from the heading; spacer rows differ from file to file.
 HEADING = Field("heading", 1)
@@ -45,9 +47,10 @@ MEASURES = {"aa": "Aa", "ah": "Ah", "dh": "Dh", "v_max": "V_Max"}
 
 
 def step_height_records(
-    cells: DataFrame, files: DataFrame, lots: DataFrame, as_of: datetime, days: int
+    spark: SparkSession, data_dir: str, as_of: datetime, days: int = DAYS
 ) -> DataFrame:
     """Two checked records per recent sheet column; a bad measure on either side rejects both."""
+    cells, files, lots = read_tables(spark, data_dir, "sheet_cells", "share_files", "lots")
     block = select_cells(cells, SHEET, f"C{HEADING_ROW}:")
     grid = compact_grid(block, HEADING_ROW, columns=False)
     # In a sheet without a heading row, the first filled row must not pass for one.
@@ -73,8 +76,9 @@ def step_height_job(
     data_dir: str,
     out_dir: str | None = None,
     as_of: datetime = AS_OF,
-    days: int = 31,
+    days: int = DAYS,
     station: Station = STATION,
+    destination: Destination = Destination(),
 ) -> DataFrame:
     """Publish an XML document per lot and operation, with the inspector's verdict.
 
@@ -82,18 +86,15 @@ def step_height_job(
     which the loader charts as two operations. Both are quarantined unless all eight measures are
     readable and the lot has a part number.
     """
-    cells, files, lots = read_tables(spark, data_dir, "sheet_cells", "share_files", "lots")
-    records = step_height_records(cells, files, lots, as_of, days)
+    records = step_height_records(spark, data_dir, as_of, days)
 
     header = Header(station, operator=F.lit(""))
     items = [Item(label, name, units="um") for name, label in MEASURES.items()]
     steps = [Step(F.col("operation_name"), items), sorting_step("col_no")]
-    output = Documents(header, result_xml(header, steps, F.col("outcome"), "Facet Coating"))
-    outbox = Outbox(spark, job_folder(spark, out_dir, "step_height"), output)
-    return outbox.publish(records, as_of).select(
-        "file_id",
-        "col_no",
-        "operation_name",
+    body = result_xml(header, steps, F.col("outcome"), "Facet Coating")
+    outbox = Outbox(spark, job_folder(spark, out_dir, FOLDER), Documents(header, body, destination))
+    return outbox.publish(records, as_of, IDENTITY).select(
+        *IDENTITY.key,
         "serial_no",
         "part_number",
         "lot9",

@@ -1,6 +1,7 @@
 """Plant-wide defaults. Jobs take these as arguments and never read the wall clock."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, is_dataclass, replace
 from datetime import datetime
 
 # The moment that stands for "now" where a caller names none.
@@ -23,3 +24,24 @@ class Station:
     name: str
     site: str = SITE
     product_family: str = PRODUCT_FAMILY
+
+
+@dataclass(frozen=True)
+class Destination:
+    """Where the loader picks up a job's files; by default, in the job's own folder.
+
+    The layout never depends on how much is published. File systems limit the entries of one
+    folder and make its writers wait for each other, so a large plant should set `subfolders`.
+    """
+
+    csv_dir: str | None = None
+    xml_dir: str | None = None
+    subfolders: int = 1
+
+
+def overridden(default: object, value: object) -> object:
+    """`value`, or for a dataclass `default` and a mapping, a copy with those fields changed."""
+    if not (is_dataclass(default) and isinstance(value, Mapping)):
+        return value
+    fields = {name: overridden(getattr(default, name), field) for name, field in value.items()}
+    return replace(default, **fields)

@@ -1,12 +1,17 @@
 """What a job remembers about its input files. Jobs store it after their output is complete."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabgauge.execution import no_rows
-from fabgauge.functions.times import parse_time
+from fabgauge.functions.columns import ColumnOrName
+from fabgauge.functions.times import parse_time, time_literal
 from fabgauge.operators.cursors import file_ledger
+from fabgauge.operators.enrich import LotPolicy
 from fabgauge.operators.reduce import union_batches
+from fabgauge.sinks.outbox import Ledger
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
 
 
@@ -35,6 +40,29 @@ class TimeCursors:
         self.table.upsert(self._latest(rows, time))
 
 
+def resume_points(
+    spark: SparkSession,
+    job_folder: str,
+    lots: DataFrame,
+    policy: LotPolicy,
+    since: datetime,
+    inherited: DataFrame | None = None,
+    key: str = "file_id",
+    time: ColumnOrName = "start_time",
+) -> DataFrame:
+    """A job's time cursors, set back for this run to the records whose lot has since appeared.
+
+    The ledger keeps the records that are read again on the way from being published twice.
+    """
+    cursors = TimeCursors(spark, job_folder, key).read(inherited)
+    released = Ledger(spark, job_folder).released(lots, policy)
+    if released is None:
+        return cursors
+    earliest = released.groupBy(key).agg(F.min(time).alias("earliest"))
+    start = F.least(F.coalesce("time_cursor", time_literal(since)), "earliest")
+    return cursors.join(earliest, key, "full").select(key, start.alias("time_cursor"))
+
+
 class RowCursors:
     """The next row to read in each file."""
 

@@ -21,7 +21,7 @@ from fabgauge.execution import materialize, run
 from fabgauge.filesystem import Folder, staging_folder
 from fabgauge.functions.columns import ColumnOrName, column
 from fabgauge.functions.names import in_subfolder
-from fabgauge.session import qualified_path
+from fabgauge.session import qualified_path, shared_folder
 
 COPY_BYTES = 8 * 2**20
 SEGMENT_COLUMNS = "start bigint, length bigint, line_count bigint, part bigint, staged string"
@@ -146,7 +146,7 @@ def write_ordered_files(
         .select(*keys, line.cast("binary").alias("line"))
     )
     key_columns = "".join(f"`{name}` {dtype}, " for name, dtype in lines.dtypes if name in keys)
-    with staging_folder(location) as staging:
+    with staging_folder(qualified_path(spark, shared_folder(spark))) as staging:
         segments = lines.mapInArrow(
             lambda batches: _stage_segments(batches, keys, staging), key_columns + SEGMENT_COLUMNS
         ).withColumns({"file_name": column(split.name), "preamble": F.lit(preamble).cast("binary")})

@@ -13,14 +13,16 @@ from datetime import datetime
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabgauge.execution import materialize
 from fabgauge.filesystem import Folder
 from fabgauge.functions.columns import fingerprint
 from fabgauge.functions.times import time_literal
+from fabgauge.operators.enrich import LotPolicy
 from fabgauge.operators.records import is_accepted
+from fabgauge.operators.reduce import keep_best
 from fabgauge.sinks.tables import Version, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -29,6 +31,11 @@ ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 
+def run_tag(as_of: datetime) -> str:
+    """How the runs for one `as_of` are marked in ledgers, logs and file names."""
+    return f"{as_of:%Y%m%d%H%M%S}"
+
+
 def store_checked(
     table: VersionedTable, checked: DataFrame, tag: str = "", snapshot: bool = False
 ) -> Version:
@@ -52,6 +59,10 @@ class Shipment:
     earlier: Callable[[], DataFrame | None]
 
 
+class Incomplete(Exception):
+    """Part of a shipment could not be delivered and is left for the next run."""
+
+
 class Output(Protocol):
     """A way of turning records into files."""
 
@@ -59,74 +70,120 @@ class Output(Protocol):
         """Write the shipment's files. Doing so twice must leave the same files."""
 
 
-def _unknown(records: DataFrame, known: DataFrame, time: str) -> DataFrame:
-    """The records that are not `known`. History older than all of them is skipped in the scan."""
-    (earliest,) = records.agg(F.min(time)).first()
-    recent = known.where(F.isnull(time) | (F.col(time) >= time_literal(earliest or datetime.max)))
-    return records.join(recent.select("record_id"), "record_id", "left_anti")
+@dataclass(frozen=True)
+class Identity:
+    """What makes a job's record the same in two runs: its `key` and its source's own values.
+
+    Those are all its columns but the `looked_up` ones, so a corrected cell is published again
+    and an edited lot is not. `time` is one of the own values.
+    """
+
+    key: Sequence[str]
+    looked_up: Sequence[str] = ("part_number", "lot9")
+    time: str = "start_time"
+
+    def record_id(self, records: DataFrame) -> Column:
+        """A digest that is equal for records that are the same."""
+        foreign = {*self.looked_up, "reasons", "raw_text"}
+        return fingerprint(*sorted(set(records.columns) - foreign))
+
+
+class Ledger:
+    """What a job has published and quarantined so far."""
+
+    def __init__(self, spark: SparkSession, job_folder: str):
+        self.table = VersionedTable(spark, f"{job_folder}/ledger")
+
+    def has(self, tag: str) -> bool:
+        """Whether records were staged under this tag."""
+        return self.table.has(tag)
+
+    def unseen(self, records: DataFrame, time: str) -> DataFrame:
+        """The records, by `record_id`, that were neither published nor quarantined alike before.
+
+        History older than all of them is skipped in the scan.
+        """
+        known = self.table.read()
+        if known is None:
+            return records
+        (earliest,) = records.agg(F.min(time)).first()
+        is_recent = F.isnull(time) | (F.col(time) >= time_literal(earliest or datetime.max))
+        reasons = "reasons" if "reasons" in records.columns else "array()"
+        known = known.where(is_recent).selectExpr("record_id AS _id", f"{reasons} AS _reasons")
+        seen = F.expr(f"record_id = _id AND (size(_reasons) = 0 OR _reasons = {reasons})")
+        return records.join(known, seen, "left_anti")
+
+    def read(self, status: str, versions: Sequence[Version] | None = None) -> DataFrame | None:
+        """The accepted or quarantined records of some writes, or all; None if there are none."""
+        rows = self.table.read(versions)
+        return rows and rows.where(F.col("status") == status).drop("status")
+
+    def released(self, lots: DataFrame, policy: LotPolicy) -> DataFrame | None:
+        """Unpublished records that were held back only for a lot which now meets `policy`."""
+        held = self.read(QUARANTINED)
+        return held and (
+            held.where("size(reasons) = 1 AND startswith(get(reasons, 0), 'lot_')")
+            .join(lots.where(policy.is_met()), "serial_no", "left_semi")
+            .join(self.read(ACCEPTED), "record_id", "left_anti")
+        )
 
 
 class Outbox:
     """One job's folder: its ledger of records and the files published from it."""
 
     def __init__(self, spark: SparkSession, folder: str, output: Output):
-        self.folder, self.output = folder, output
-        self.ledger = VersionedTable(spark, f"{folder}/ledger")
+        self.folder, self.output, self.ledger = folder, output, Ledger(spark, folder)
         self._receipts = Folder(f"{folder}/_delivered")
 
-    def publish(
-        self,
-        checked: DataFrame,
-        as_of: datetime,
-        identity: Sequence[str] | None = None,
-        time: str = "start_time",
-    ) -> DataFrame:
+    def publish(self, checked: DataFrame, as_of: datetime, identity: Identity) -> DataFrame:
         """Publish or quarantine the records that the ledger does not hold yet.
 
-        Records are the same if they agree in `identity`, by default in every column, so a
-        corrected row counts as new. `time` is one of those columns. Returns everything
-        published for `as_of`, by this run or an earlier attempt at it.
+        Returns what was published for `as_of`, by this run or an earlier attempt at it, with one
+        row per key: the record's present form if that went out, else the last that did.
         """
-        identity = identity or [name for name in checked.columns if name != "raw_text"]
-        records = checked.withColumn("record_id", fingerprint(*identity))
-        known = self.ledger.read()
-        if known is not None:
-            records = _unknown(materialize(records), known, time)
-        tag = f"{as_of:%Y%m%d%H%M%S}"
-        self.stage(records.select(*checked.columns, "record_id"), as_of, tag)
+        records, tag = checked.withColumn("record_id", identity.record_id(checked)), run_tag(as_of)
+        is_rerun = self.ledger.has(tag)
+        if self.ledger.table.versions():
+            records = materialize(records)
+        self.stage(self.ledger.unseen(records, identity.time), as_of, tag)
         self.deliver()
-        return self.published(tag)
+        published = self.published(tag)
+        if not is_rerun:
+            return published
+        present = records.selectExpr("record_id", "true AS _present")
+        forms = published.join(present, "record_id", "left")
+        order = [F.desc("_present"), F.desc("version")]
+        return keep_best(forms, identity.key, order).drop("_present")
 
     def stage(self, checked: DataFrame, as_of: datetime, tag: str) -> None:
         """Commit records that are known to be new; `deliver` then publishes them."""
-        store_checked(self.ledger, checked.withColumn("as_of", time_literal(as_of)), tag)
+        store_checked(self.ledger.table, checked.withColumn("as_of", time_literal(as_of)), tag)
 
     def deliver(self) -> None:
         """Write the files of every ledger write that has not been delivered completely."""
-        delivered, versions = set(self._receipts.names()), self.ledger.versions()
+        delivered, versions = set(self._receipts.names()), self.ledger.table.versions()
         uses = Counter()
         for position, version in enumerate(versions):
             uses[version.tag] += 1
             label = version.tag if uses[version.tag] == 1 else f"{version.tag}-{uses[version.tag]}"
             if label in delivered:
                 continue
-            records = self._read(ACCEPTED, [version])
-            earlier = partial(self._read, ACCEPTED, versions[:position])
+            records = self.ledger.read(ACCEPTED, [version])
+            earlier = partial(self.ledger.read, ACCEPTED, versions[:position])
             shipment = Shipment(self.folder, label, records, records.count(), earlier)
-            self.output.deliver(shipment)
-            self._receipts.write(label, b"")
-            logger.info("published %d records as %s in %s", shipment.size, label, self.folder)
+            try:
+                self.output.deliver(shipment)
+            except Incomplete as problem:
+                logger.error("%s in %s is incomplete: %s", label, self.folder, problem)
+            else:
+                self._receipts.write(label, b"")
+                logger.info("published %d records as %s in %s", shipment.size, label, self.folder)
 
     def published(self, tag: str | None = None) -> DataFrame | None:
         """The accepted records staged under `tag`, or all of them; None before the first run."""
-        return self._read(ACCEPTED, [v for v in self.ledger.versions() if tag in (None, v.tag)])
+        versions = self.ledger.table.versions()
+        return self.ledger.read(ACCEPTED, [v for v in versions if tag in (None, v.tag)])
 
     def quarantined(self) -> DataFrame | None:
         """All rejected records so far, with their `reasons`; None before the first run."""
-        return self._read(QUARANTINED, self.ledger.versions())
-
-    def _read(self, status: str, versions: Sequence[Version]) -> DataFrame | None:
-        rows = self.ledger.read(versions)
-        if rows is None:
-            return None
-        return rows.where(f"status = '{status}'").drop("status", "version")
+        return self.ledger.read(QUARANTINED)

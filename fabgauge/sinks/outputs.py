@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabgauge.functions.columns import ColumnOrName, column
@@ -20,7 +19,8 @@ from fabgauge.functions.text import ascii_upper
 from fabgauge.functions.times import time_literal
 from fabgauge.operators.records import LEADING_COLUMNS
 from fabgauge.operators.reduce import attach_summary, batch_summary
-from fabgauge.settings import NOT_AVAILABLE, UNKNOWN_PART, Station
+from fabgauge.session import qualified_path
+from fabgauge.settings import NOT_AVAILABLE, UNKNOWN_PART, Destination, Station
 from fabgauge.sinks.csv import CsvLayout, write_csv_batch
 from fabgauge.sinks.files import FileSplit, write_documents
 from fabgauge.sinks.outbox import Shipment
@@ -30,10 +30,7 @@ DOCUMENTS = "documents"
 BATCHES = "batches"
 MANIFESTS = "manifests"
 
-# A large shipment is spread over subfolders, each for this many records.
-DOCUMENTS_PER_FOLDER = 1000
-BATCHED_RECORDS_PER_FOLDER = 50_000
-FOLDERS_PER_TASK = 50
+FILES_PER_TASK = 50_000
 
 
 def unique_names(df: DataFrame, suffix: ColumnOrName, taken: DataFrame | None = None) -> DataFrame:
@@ -57,18 +54,22 @@ def unique_names(df: DataFrame, suffix: ColumnOrName, taken: DataFrame | None =
     )
 
 
-def _deal_out(files: DataFrame, subfolders: int) -> DataFrame:
+def _deal_out(files: DataFrame, most_files: int) -> DataFrame:
     """Size tasks by the files they create, which costs far more than their rows' bytes suggest."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, subfolders // FOLDERS_PER_TASK), "file_name")
+    return files.repartition(max(cores, most_files // FILES_PER_TASK), "file_name")
 
 
 @dataclass(frozen=True)
 class Documents:
-    """One XML file per record, named after its header, in a folder for each shipment."""
+    """One XML file per record, named after its header.
+
+    Unless the destination names a folder, each shipment gets one within the job's.
+    """
 
     header: Header
     body: Column
+    destination: Destination = Destination()
 
     def deliver(self, shipment: Shipment) -> None:
         if not shipment.size:
@@ -80,12 +81,20 @@ class Documents:
             (earliest,) = shipment.records.agg(F.min(start)).first()
             taken = taken.where(start >= time_literal(earliest.replace(microsecond=0))).select(name)
         named = unique_names(shipment.records.select("*", name), "record_id", taken)
-        folder = f"{shipment.folder}/{DOCUMENTS}/{shipment.label}"
-        subfolders = ceil(shipment.size / DOCUMENTS_PER_FOLDER)
-        files = _deal_out(named, subfolders)
+        folder = self.destination.xml_dir or f"{shipment.folder}/{DOCUMENTS}/{shipment.label}"
+        files, subfolders = _deal_out(named, shipment.size), self.destination.subfolders
         write_documents(files, fit_name("file_name"), self.body, folder, subfolders)
 
 
+def batch_folders(spark: SparkSession, job_folder: str, destination: Destination) -> Destination:
+    """A destination with both folders spelt out, as manifests must name them."""
+    return Destination(
+        qualified_path(spark, destination.csv_dir or f"{job_folder}/{BATCHES}"),
+        qualified_path(spark, destination.xml_dir or f"{job_folder}/{MANIFESTS}"),
+        destination.subfolders,
+    )
+
+
 @dataclass(frozen=True)
 class Manifests:
     """How CSV batches are announced.
@@ -101,13 +110,15 @@ class Manifests:
     operator: str | None = None
     part: str = UNKNOWN_PART
     table: ColumnOrName = "operation_name"
+    result: str = "Passed"
+    step_status: str = "Passed"
 
-    def summarize(self, records: DataFrame, split: FileSplit) -> DataFrame:
-        """One row per batch, with its keys, its `file_name` and what its manifest states."""
+    def summarize(self, records: DataFrame, split: FileSplit, *extras: Column) -> DataFrame:
+        """Per batch: its keys, its `file_name`, what its manifest states, and `extras`."""
         sources = {"serial_no": self.serial, "operator_code": self.operator}
         firsts = {name: source for name, source in sources.items() if source}
         operator = "operator_code" if self.operator else F.lit(None)
-        batches = batch_summary(records, split.keys, self.time, split.order, firsts)
+        batches = batch_summary(records, split.keys, self.time, split.order, firsts, *extras)
         return batches.withColumn("file_name", column(split.name)).withColumns(
             {
                 "serial_no": F.col("serial_no") if self.serial else stem("file_name"),
@@ -116,28 +127,35 @@ class Manifests:
             }
         )
 
-    def body(self, job_folder: str) -> Column:
+    def body(self, folders: Destination) -> Column:
         """The manifest of a summarized batch."""
         header = Header(
             self.station, part=F.lit(self.part), lot=F.lit(""), start="first_time", end="last_time"
         )
-        folder = f"{job_folder}/{BATCHES}/".removeprefix("file:")
-        return manifest_xml(header, F.col("table_item"), F.concat(F.lit(folder), "file_name"))
+        path = F.concat(F.lit(f"{folders.csv_dir}/".removeprefix("file:")), "file_name")
+        return manifest_xml(header, F.col("table_item"), path, self.result, self.step_status)
 
     def write(
         self,
         batches: DataFrame,
-        job_folder: str,
+        folders: Destination,
         date: ColumnOrName = "first_time",
-        subfolders: int = 1,
-    ) -> None:
-        """Write the manifests of summarized batches, each named after its CSV and `date`."""
+        most_files: int = 0,
+    ) -> DataFrame:
+        """Write the manifests of summarized batches, each named after its CSV and `date`.
+
+        Returns the batches with their `manifest_name` within the XML folder.
+        """
         header = Header(self.station, part=F.lit(self.part), serial=stem("file_name"), start=date)
-        named = batches.withColumn("manifest_name", header.file_name(MANIFEST_KEYS))
-        if subfolders > 1:
-            named = _deal_out(named, subfolders)
-        folder = f"{job_folder}/{MANIFESTS}"
-        write_documents(named, fit_name("manifest_name"), self.body(job_folder), folder, subfolders)
+        if most_files > FILES_PER_TASK:
+            batches = _deal_out(batches, most_files)
+        named = (
+            batches.withColumn("manifest_name", header.file_name(MANIFEST_KEYS))
+            .withColumn("manifest_name", fit_name("manifest_name"))
+            .withColumn("manifest_name", in_subfolder("manifest_name", folders.subfolders))
+        )
+        write_documents(named, "manifest_name", self.body(folders), folders.xml_dir)
+        return named
 
 
 def leading_columns(station: Station) -> dict[str, ColumnOrName]:
@@ -150,36 +168,26 @@ def leading_columns(station: Station) -> dict[str, ColumnOrName]:
 class CsvBatches:
     """One CSV file per operation and `per` key, then one manifest for each.
 
-    A batch of more than `volume_rows` records goes out as several complete volumes, so that
-    neither a task nor the loader has to handle a file of unbounded size.
+    `details` are further columns that a whole batch agrees in and its header may depend on.
     """
 
     manifests: Manifests
     layout: CsvLayout
     order: Sequence[str]
     per: Sequence[str] = ()
-    volume_rows: int = 5_000_000
+    destination: Destination = Destination()
+    details: Sequence[str] = ()
 
     def deliver(self, shipment: Shipment) -> None:
-        if not shipment.size:
-            return
+        if shipment.size:
+            self.write(shipment)
+
+    def write(self, shipment: Shipment) -> DataFrame:
+        """Write the files, and return a summary of each batch with its `manifest_name`."""
         records, keys = shipment.records, ["operation_name", *self.per]
-        name_parts = [*keys, F.lit(shipment.label)]
-        if shipment.size > self.volume_rows:
-            records = self._with_volumes(records, keys)
-            keys, name_parts = [*keys, "volume"], [*name_parts, "volume"]
-        subfolders = ceil(shipment.size / BATCHED_RECORDS_PER_FOLDER) if self.per else 1
-        split = FileSplit(keys, in_subfolder(batch_name(*name_parts), subfolders), self.order)
-        write_csv_batch(records, split, self.layout, f"{shipment.folder}/{BATCHES}")
+        folders = batch_folders(records.sparkSession, shipment.folder, self.destination)
+        name = in_subfolder(batch_name(*keys, F.lit(shipment.label)), folders.subfolders)
+        split = FileSplit([*keys, *self.details], name, self.order)
+        write_csv_batch(records, split, self.layout, folders.csv_dir)
         batches = self.manifests.summarize(records, split)
-        self.manifests.write(batches, shipment.folder, subfolders=subfolders)
-
-    def _with_volumes(self, records: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Deal oversized batches onto a numbered `volume`, which is null for the others."""
-        oversized = (
-            records.groupBy(*keys)
-            .agg(F.ceil(F.count("*") / self.volume_rows).alias("volumes"))
-            .where("volumes > 1")
-        )
-        volume = F.concat(F.lit("vol"), F.pmod(F.xxhash64(*self.order), "volumes") + 1)
-        return attach_summary(records, oversized, keys, "left").withColumn("volume", volume)
+        return self.manifests.write(batches, folders, most_files=shipment.size if self.per else 0)

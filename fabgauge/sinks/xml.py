@@ -10,7 +10,7 @@ from fabgauge.functions.columns import ColumnOrName, column
 from fabgauge.functions.names import DOCUMENT_KEYS, document_name
 from fabgauge.functions.numbers import number_text
 from fabgauge.functions.times import excel_day, format_time
-from fabgauge.functions.xml import Markup, element, escape, render
+from fabgauge.functions.xml import Markup, element, escape, render, text_element
 from fabgauge.operators.reshape import Item, logged_item
 from fabgauge.settings import Station
 
@@ -25,8 +25,9 @@ RESULT_TYPE = """struct<
     _startDateTime: string, _endDateTime: string, _Result: string,
     Header: struct<
         _SerialNumber: string, _PartNumber: string, _Operation: string, _TestStation: string,
-        _Operator: string, _StartTime: string, _Site: string, _LotNumber: string>,
-    HeaderMisc: struct<Item: struct<_Description: string>>,
+        _Operator: string, _StartTime: string, _Site: string, _BatchNumber: string,
+        _LotNumber: string, _Quantity: string>,
+    HeaderMisc: struct<Item: array<struct<_Description: string, _VALUE: string>>>,
     TestStep: array<struct<
         _Name: string, _startDateTime: string, _endDateTime: string, _Status: string,
         Data: array<struct<
@@ -48,6 +49,8 @@ class Header:
     lot: ColumnOrName = "serial_no"
     start: ColumnOrName = "start_time"
     end: ColumnOrName | None = None
+    batch: ColumnOrName | None = None
+    quantity: ColumnOrName | None = None
 
     def file_name(self, keys: Sequence[str] = DOCUMENT_KEYS) -> Column:
         """The document's name, before anything is done about collisions."""
@@ -111,8 +114,14 @@ def result_xml(
     outcome: str | Column = "Passed",
     description: str | None = None,
     equipment: Mapping[str, ColumnOrName] | None = None,
+    notes: Mapping[str, ColumnOrName] | None = None,
+    step_status: str | None = None,
 ) -> Column:
-    """One escaped result document per record. A value that is null is written empty."""
+    """One escaped result document per record. A value that is null is written empty.
+
+    `description` and the texts of `notes` follow the header. The steps have the status `outcome`
+    unless `step_status` gives another.
+    """
     start, status = format_time(header.start, "xml"), _label(outcome)
     span = {
         "startDateTime": start,
@@ -126,12 +135,17 @@ def result_xml(
         "Operator": escape(header.operator),
         "StartTime": start,
         "Site": header.station.site,
+        "BatchNumber": None if header.batch is None else escape(header.batch),
         "LotNumber": escape(header.lot),
+        "Quantity": None if header.quantity is None else escape(header.quantity),
     }
     parts = [element(2, "Header", subject)]
-    if description is not None:
-        parts.append(element(2, "HeaderMisc", {}, element(3, "Item", {"Description": description})))
-    parts += [_step_element(step, {**span, "Status": status}) for step in steps]
+    remarks = [] if description is None else [element(3, "Item", {"Description": description})]
+    for name, text in (notes or {}).items():
+        remarks.append(text_element(3, "Item", {"Description": name}, text))
+    if remarks:
+        parts.append(element(2, "HeaderMisc", {}, *remarks))
+    parts += [_step_element(step, {**span, "Status": step_status or status}) for step in steps]
     if equipment:
         devices = [
             element(3, "Item", {"DeviceName": name, "DeviceSerialNumber": escape(serial)})
@@ -142,10 +156,12 @@ def result_xml(
     return render([DECLARATION, *element(0, "Results", NAMESPACES, result)])
 
 
-def manifest_xml(header: Header, table_item: Column, csv_path: Column) -> Column:
+def manifest_xml(
+    header: Header, table_item: Column, csv_path: Column, result: str, step_status: str
+) -> Column:
     """A result document whose only item tells the loader where a CSV batch lies."""
-    pointer = logged_item(table_item, csv_path, "Table")
-    return result_xml(header, [Step(column(header.operation), [pointer])])
+    step = Step(column(header.operation), [logged_item(table_item, csv_path, "Table")])
+    return result_xml(header, [step], result, step_status=step_status)
 
 
 def read_result_xml(col: ColumnOrName, result_type: str = RESULT_TYPE) -> Column:

@@ -58,3 +58,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_rules(spark: SparkSession, data_dir: str, rule_set: str) -> DataFrame:
+    """The substring rules of one set: `material` or `tool`."""
+    rules = read_table(spark, data_dir, "match_rules")
+    return rules.where(rules["rule_set"] == rule_set)

@@ -9,7 +9,7 @@ from fabgauge.operators.catalog import LOCK_FILES, FileSearch
 from fabgauge.operators.ranges import UNBOUNDED, CellRange
 from fabgauge.operators.records import Field
 from fabgauge.settings import AS_OF
-from tests.support import assert_same_rows, at, frame, sheet
+from tests.support import assert_same_rows, frame, sheet
 
 
 def listing(spark, *paths, mtimes=()):
@@ -43,13 +43,6 @@ def test_overlapping_searches_list_a_file_once(spark):
     assert_same_rows(found.select("file_id", "search_hits"), [(0, 2), (2, 1)])
 
 
-def test_merged_listings_keep_the_newest_entry_of_a_path(spark):
-    earlier = listing(spark, "a/1.xls", "a/2.xls", mtimes=[at("03-01"), at("03-01")])
-    merged = catalog.union_catalogs([earlier, listing(spark, "a/1.xls").drop("size_bytes")])
-    expected = [("1.xls", AS_OF), ("2.xls", at("03-01"))]
-    assert_same_rows(merged.select("file_name", "mtime"), expected)
-
-
 def test_file_age_counts_whole_days(spark):
     ages = [timedelta(days=10, hours=23), timedelta(days=11), timedelta(hours=-1)]
     files = listing(spark, "p/a", "p/b", "p/c", mtimes=[AS_OF - age for age in ages])

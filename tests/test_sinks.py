@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from fabgauge.filesystem import Folder
 from fabgauge.operators.reshape import Item, logged_item
 from fabgauge.session import temporary_settings
-from fabgauge.settings import AS_OF, Station
+from fabgauge.settings import AS_OF, Destination, Station
 from fabgauge.sinks.csv import CsvLayout, write_csv_batch
 from fabgauge.sinks.cursors import FileLedger, RowCursors, TimeCursors
 from fabgauge.sinks.files import FileSplit, write_documents
-from fabgauge.sinks.outbox import Outbox
+from fabgauge.sinks.outbox import Identity, Outbox
 from fabgauge.sinks.outputs import CsvBatches, Documents, Manifests
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
 from fabgauge.sinks.xml import Header, Step, StepForEach, read_result_xml, result_xml
@@ -31,6 +31,8 @@ RECORD = (
     "row_no int, serial_no string, reasons array<string>, operation_name string,"
     " part_number string, operator_code string, start_time timestamp_ntz"
 )
+IDENTITY = Identity(["row_no"])
+NEXT_DAY = AS_OF + timedelta(days=1)
 LINES = "batch string, n int, text string"
 
 
@@ -116,18 +118,20 @@ def test_appending_gives_the_same_bytes_even_if_it_is_repeated(spark, tmp_path):
 
 
 def test_any_text_survives_in_a_document(spark):
-    header = Header(STATION, "text", "text", "text", "text", "text")
+    header = Header(STATION, "text", "text", "text", "text", "text", batch="text")
     steps = [
         Step(F.col("text"), [logged_item(F.col("text"), "text"), Item("None", F.lit(None))]),
         StepForEach(F.lit([1e7, -0.5]), lambda value: Step("Each", [Item("N", value, units="um")])),
     ]
-    body = result_xml(header, steps, description="<", equipment={"Tool": "text"})
+    body = result_xml(header, steps, "Passed", "<", {"Tool": "text"}, notes={"Note": "text"})
     texts = [*ODD_TEXTS, "&amp; ]]> '\x85\u2028", "a\uffffb", None]
     rows = frame(spark, "text string, start_time timestamp_ntz", [(text, AS_OF) for text in texts])
     for text, document, parsed in rows.select("text", body, read_result_xml(body)).collect():
         kept = (text or "").replace("\x01", "").replace("\uffff", "")
         (result,) = ElementTree.fromstring(document)
         assert result.find("Header").get("Operator") == parsed["Header"]["_Operator"] == kept
+        assert result.find("Header").get("BatchNumber") == kept
+        assert result.findtext("HeaderMisc/Item[@Description='Note']") == kept
         assert result.find("Header").get("TestStation") == STATION.name
         assert result.find("TestEquipment/Item").get("DeviceSerialNumber") == kept
         assert [step.get("Name") for step in result.findall("TestStep")] == [kept, "Each", "Each"]
@@ -182,9 +186,9 @@ def test_only_new_and_corrected_records_are_published(spark, tmp_path):
     outbox = batch_outbox(spark, tmp_path)
     first = checked(spark, (1, "A", []), (2, "B", []), (3, "?", ["lot_unknown"]))
     for _ in range(2):
-        assert_same_rows(outbox.publish(first, AS_OF).select("row_no"), [(1,), (2,)])
+        assert_same_rows(outbox.publish(first, AS_OF, IDENTITY).select("row_no"), [(1,), (2,)])
     second = checked(spark, (1, "A", []), (2, "b", []), (3, "C", []))
-    outbox.publish(second, AS_OF + timedelta(days=1))
+    outbox.publish(second, NEXT_DAY, IDENTITY)
     assert files_in(tmp_path / "batches") == {
         "Etch_20250331120000.csv": b"Row,Serial\r\n1,A\r\n2,B\r\n",
         "Etch_20250401120000.csv": b"Row,Serial\r\n2,b\r\n3,C\r\n",
@@ -195,26 +199,46 @@ def test_only_new_and_corrected_records_are_published(spark, tmp_path):
 
 def test_nothing_is_published_for_an_empty_batch(spark, tmp_path):
     rejected = checked(spark, (1, "?", ["lot_unknown"]))
-    assert batch_outbox(spark, tmp_path).publish(rejected, AS_OF).isEmpty()
+    assert batch_outbox(spark, tmp_path).publish(rejected, AS_OF, IDENTITY).isEmpty()
     assert not (tmp_path / "batches").exists() and not (tmp_path / "manifests").exists()
 
 
-def test_a_large_shipment_goes_out_in_volumes_and_subfolders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("fabgauge.sinks.outputs.BATCHED_RECORDS_PER_FOLDER", 10)
-    records = checked(spark, *((n, "A", []) for n in range(90)))
-    batch_outbox(spark, tmp_path, per=["serial_no"], volume_rows=30).publish(records, AS_OF)
-    manifests = map(ElementTree.fromstring, files_in(tmp_path / "manifests").values())
-    volumes = [Path(manifest.find(".//Data").get("Value")) for manifest in manifests]
-    assert len(volumes) == 3 and sorted(volumes) == sorted(tmp_path.glob("batches/*/*"))
-    rows = (row for path in volumes for row in csv.DictReader(path.read_text().splitlines()))
-    assert sorted(int(row["Row"]) for row in rows) == list(range(90))
+def test_a_rerun_returns_one_row_per_key_and_ignores_edited_lots(spark, tmp_path):
+    outbox = batch_outbox(spark, tmp_path)
+    first = checked(spark, (1, "A", []), (2, "B", []), (3, "C", ["lot_unknown"]))
+    second = checked(spark, (1, "A", ["lot_unknown"]), (2, "b", []), (3, "C", []))
+    for records, serials in (
+        (first, "AB"),
+        (first.withColumn("part_number", F.lit("P2")), "AB"),
+        (second, "AbC"),
+        (first, "ABC"),
+    ):
+        published = outbox.publish(records, AS_OF, IDENTITY)
+        assert_same_rows(published.select("row_no", "serial_no"), enumerate(serials, start=1))
+    assert files_in(tmp_path / "batches") == {
+        "Etch_20250331120000.csv": b"Row,Serial\r\n1,A\r\n2,B\r\n",
+        "Etch_20250331120000-3.csv": b"Row,Serial\r\n2,b\r\n3,C\r\n",
+    }
+
+
+@pytest.mark.parametrize("size, subfolders, pattern", [(1, 4, "*/*"), (60_000, 1, "*")])
+def test_only_the_destination_decides_where_files_go(spark, tmp_path, size, subfolders, pattern):
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(size)))
+    records = checked(spark, (0, "A", [])).withColumn("row_no", numbers)
+    destination = Destination(f"{tmp_path}/csv", f"{tmp_path}/xml", subfolders)
+    outbox = batch_outbox(spark, tmp_path / "job", per=["serial_no"], destination=destination)
+    outbox.publish(records, AS_OF, IDENTITY)
+    (manifest,), (batch,) = tmp_path.glob(f"xml/{pattern}"), tmp_path.glob(f"csv/{pattern}")
+    assert Path(ElementTree.parse(manifest).find(".//Data").get("Value")) == batch
+    rows = csv.DictReader(batch.read_text().splitlines())
+    assert [int(row["Row"]) for row in rows] == list(range(1, size + 1))
 
 
 def test_documents_with_equal_headers_get_distinct_names_across_runs(spark, tmp_path):
     header = Header(STATION)
     outbox = Outbox(spark, str(tmp_path), Documents(header, result_xml(header, [])))
-    outbox.publish(checked(spark, (1, "A", []), (2, "B", []), (3, "B", [])), AS_OF)
-    outbox.publish(checked(spark, (4, "A", []), (5, "C", [])), AS_OF + timedelta(days=1))
+    outbox.publish(checked(spark, (1, "A", []), (2, "B", []), (3, "B", [])), AS_OF, IDENTITY)
+    outbox.publish(checked(spark, (4, "A", []), (5, "C", [])), NEXT_DAY, IDENTITY)
     names = by_name(files_in(tmp_path / "documents"))
     plain = (
         "Site=350,ProductFamily=FAB,Operation=Etch,PartNumber=P1,SerialNumber={},"
