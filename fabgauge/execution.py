@@ -44,11 +44,15 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     return computed.selectExpr(*others, fence).selectExpr(*(f"`{name}`" for name in names))
 
 
+def table_bytes(scan: DataFrame) -> int:
+    """The stored size of the table that a plan starts from."""
+    return scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+
+
 def fills_cluster(scan: DataFrame) -> bool:
     """Whether the table that a plan starts from is large enough to keep every core reading."""
-    table = scan._jdf.queryExecution().analyzed().collectLeaves().head()
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return not scan.isStreaming and table.stats().sizeInBytes() >= cores * MIN_CORE_BYTES
+    return not scan.isStreaming and table_bytes(scan) >= cores * MIN_CORE_BYTES
 
 
 def spread(scan: DataFrame) -> DataFrame:

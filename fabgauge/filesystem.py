@@ -1,4 +1,4 @@
-"""Access to local, HDFS and object-store folders that also works inside Python tasks."""
+"""Access to local, HDFS and object-store folders that also works inside tasks."""
 
 import posixpath
 import re
@@ -23,6 +23,13 @@ def is_file(location: str) -> bool:
     return file_system.get_file_info(path).is_file
 
 
+def file_version(location: str) -> str:
+    """A text that changes whenever a plain file is written."""
+    file_system, path = resolve(location)
+    info = file_system.get_file_info(path)
+    return f"{info.size}-{info.mtime_ns}"
+
+
 class Folder:
     """A folder whose files become visible whole or not at all. It writes one file at a time."""
 

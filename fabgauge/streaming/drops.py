@@ -1,6 +1,5 @@
 """Streams over files that are dropped as bytes: facet workbooks and scribe checks."""
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +18,12 @@ from fabgauge.plans.drops.facet import (
 )
 from fabgauge.plans.drops.scribe import CHECK_FILES, distinct_checks, scan_checks, with_numbers
 from fabgauge.session import job_folder
-from fabgauge.settings import AS_OF
+from fabgauge.settings import AS_OF, Destination, Station
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
 from fabgauge.sources.files import stream_drops
 from fabgauge.sources.tables import read_table
-from fabgauge.streaming.runner import CATCH_UP, replay_table, start_stream, start_upserts
+from fabgauge.streaming.runner import Pace, Replay, start_stream, start_upserts
 
 OUTCOME_COLUMNS = (
     "drop_id bigint, file_state string, rows_read bigint, rows_published bigint,"
@@ -42,16 +41,17 @@ def _arriving(
     share: str | None,
     search: FileSearch,
     folder: str,
-    batches: int,
+    pace: Pace,
 ) -> DataFrame:
     """The files that arrive below `share`; without a share, the landed `file_drops` replayed."""
     if share is not None:
-        return stream_drops(spark, share, search.glob)
-
-    def when_saved(drops: DataFrame) -> DataFrame:
-        return find_files(drops, search).withColumn("arrival", F.col("mtime"))
-
-    return replay_table(spark, data_dir, "file_drops", when_saved, folder, batches)
+        return stream_drops(spark, share, search.glob, pace.batch_bytes)
+    landed = Replay(
+        "file_drops",
+        used=lambda drops: find_files(drops, search),
+        with_arrival=lambda drops: drops.withColumn("arrival", F.col("mtime")),
+    )
+    return landed.stream(spark, data_dir, folder, pace)
 
 
 def file_outcomes(workbooks: DataFrame, rows: DataFrame, published: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def start_workbook_ingest(
     outcomes: VersionedTable,
     as_of: datetime,
     days: int = 30,
-    trigger: Mapping[str, object] = CATCH_UP,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Decode each arriving workbook once, publish its rows, then note it in `outcomes`."""
 
@@ -92,7 +92,7 @@ def start_workbook_ingest(
         outcomes.append(file_outcomes(workbooks, rows, outbox.published(tag)), tag)
 
     arriving = spread(find_files(drops, FACET_WORKBOOKS))
-    return start_stream(arriving, outbox.folder, ingest, trigger=trigger)
+    return start_stream(arriving, outbox.folder, ingest, pace=pace)
 
 
 def stream_workbook_ingest(
@@ -100,8 +100,10 @@ def stream_workbook_ingest(
     data_dir: str,
     out_dir: str | None = None,
     as_of: datetime = AS_OF,
-    batches: int = 3,
+    pace: Pace = Pace(),
     share: str | None = None,
+    station: Station = STATION,
+    destination: Destination = Destination(),
 ) -> DataFrame:
     """Ingest the workbooks not seen yet, landed or below `share`; return each file's outcome.
 
@@ -109,17 +111,15 @@ def stream_workbook_ingest(
     damaged workbook is noted as unreadable and never stops the stream.
     """
     folder = job_folder(spark, out_dir, "workbook_stream")
-    drops = _arriving(spark, data_dir, share, FACET_WORKBOOKS, folder, batches)
-    outbox = Outbox(spark, folder, facet_batches(STATION))
+    drops = _arriving(spark, data_dir, share, FACET_WORKBOOKS, folder, pace)
+    outbox = Outbox(spark, folder, facet_batches(station, destination))
     outcomes = VersionedTable(spark, f"{folder}/file_outcomes")
     lots = read_table(spark, data_dir, "lots")
-    start_workbook_ingest(drops, lots, outbox, outcomes, as_of).awaitTermination()
+    start_workbook_ingest(drops, lots, outbox, outcomes, as_of, pace=pace).awaitTermination()
     return (outcomes.read() or no_rows(spark, OUTCOME_COLUMNS)).drop("version")
 
 
-def start_scribe_checks(
-    drops: DataFrame, table: KeyedTable, trigger: Mapping[str, object] = CATCH_UP
-) -> StreamingQuery:
+def start_scribe_checks(drops: DataFrame, table: KeyedTable, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the defect totals per line and day up to date in `table`, counting each check once."""
     checks = with_numbers(distinct_checks(scan_checks(drops)), "unseparate", "peeling")
     totals = checks.groupBy("folder", F.to_date("check_time").alias("check_day")).agg(
@@ -128,19 +128,19 @@ def start_scribe_checks(
         F.sum("unseparate").alias("unseparate_total"),
         F.sum("peeling").alias("peeling_total"),
     )
-    return start_upserts(totals, table, trigger)
+    return start_upserts(totals, table, pace)
 
 
 def stream_scribe_checks(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    batches: int = 3,
+    pace: Pace = Pace(),
     share: str | None = None,
 ) -> DataFrame:
     """Add the check files not seen yet, landed or below `share`, to the daily defect totals."""
     folder = job_folder(spark, out_dir, "scribe_stream")
-    drops = _arriving(spark, data_dir, share, CHECK_FILES, folder, batches)
+    drops = _arriving(spark, data_dir, share, CHECK_FILES, folder, pace)
     table = KeyedTable(spark, f"{folder}/totals", ["folder", "check_day"])
-    start_scribe_checks(drops, table).awaitTermination()
+    start_scribe_checks(drops, table, pace).awaitTermination()
     return table.read() or no_rows(spark, TOTAL_COLUMNS)

@@ -1,6 +1,5 @@
 """Streams over the overlapping reads of the log sheets."""
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,32 +10,36 @@ from fabgauge.execution import run
 from fabgauge.functions.text import is_blank
 from fabgauge.operators.enrich import LotPolicy, check_lots
 from fabgauge.operators.records import is_accepted
+from fabgauge.operators.reduce import distinct_by_digest
 from fabgauge.plans.logs.publish import STATION
 from fabgauge.plans.logs.rows import ROW_KEY, check_measurements, with_typed
 from fabgauge.session import job_folder
-from fabgauge.settings import AS_OF, Station
+from fabgauge.settings import AS_OF, Destination, Station
 from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests, leading_columns
 from fabgauge.sinks.tables import KeyedTable
 from fabgauge.sources.tables import read_table
-from fabgauge.streaming.runner import CATCH_UP, replay_table, start_stream, start_upserts
+from fabgauge.streaming.runner import Pace, Replay, start_stream, start_upserts
 
 IDENTITY = (*ROW_KEY, "operation_name", "serial_no", "start_time", "result_value")
+READS = Replay(
+    "measurement_rows",
+    used=lambda rows: rows.drop("operator_code", "location_code", "address_code", "verdict"),
+    with_arrival=lambda rows: rows.withColumn("arrival", F.col("saved_at")),
+)
 
 
-def _replay_reads(spark: SparkSession, data_dir: str, folder: str, batches: int) -> DataFrame:
-    def when_saved(rows: DataFrame) -> DataFrame:
-        used = rows.drop("operator_code", "location_code", "address_code", "verdict")
-        return used.withColumn("arrival", F.col("saved_at"))
-
-    return replay_table(spark, data_dir, "measurement_rows", when_saved, folder, batches)
-
-
-def measurement_outbox(spark: SparkSession, folder: str, station: Station = STATION) -> Outbox:
+def measurement_outbox(
+    spark: SparkSession,
+    folder: str,
+    station: Station = STATION,
+    destination: Destination = Destination(),
+) -> Outbox:
     """Where the stream publishes: a CSV and a manifest per micro-batch and operation."""
     layout = CsvLayout(leading_columns(station) | {"LotNumber_9": "lot9", "Result": "result_value"})
-    return Outbox(spark, folder, CsvBatches(Manifests(station, "start_time"), layout, IDENTITY))
+    manifests = Manifests(station, "start_time")
+    return Outbox(spark, folder, CsvBatches(manifests, layout, IDENTITY, destination=destination))
 
 
 def start_measurement_publish(
@@ -44,7 +47,7 @@ def start_measurement_publish(
     lots: DataFrame,
     outbox: Outbox,
     as_of: datetime,
-    trigger: Mapping[str, object] = CATCH_UP,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Publish each valid measurement once and quarantine the rest, as the reads arrive.
 
@@ -52,12 +55,11 @@ def start_measurement_publish(
     and a corrected row is not. Only rows that are seen for the first time look up their lot.
     """
     raw_text = F.when(~is_accepted(), F.to_json(F.struct("start_text", "result_text")))
-    first_seen = (
+    first_seen = distinct_by_digest(
         check_measurements(reads)
-        # The state store compares bytes, in which -0.0 would differ from 0.0.
+        # In a digest, -0.0 would differ from 0.0.
         .withColumn("result_value", F.col("result_value") + 0.0)
         .select(*IDENTITY, "reasons", raw_text.alias("raw_text"))
-        .dropDuplicates([*IDENTITY, "raw_text"])
     )
 
     def publish(batch: DataFrame, tag: str) -> None:
@@ -68,7 +70,7 @@ def start_measurement_publish(
             outbox.stage(check_lots(batch, lots, LotPolicy.REAL_PART), as_of, tag)
         outbox.deliver()
 
-    return start_stream(first_seen, outbox.folder, publish, trigger=trigger)
+    return start_stream(first_seen, outbox.folder, publish, pace=pace)
 
 
 def stream_measurement_publish(
@@ -76,19 +78,20 @@ def stream_measurement_publish(
     data_dir: str,
     out_dir: str | None = None,
     as_of: datetime = AS_OF,
-    batches: int = 3,
+    pace: Pace = Pace(),
+    station: Station = STATION,
+    destination: Destination = Destination(),
 ) -> DataFrame:
     """Publish each new or corrected measurement in the reads not seen yet; return all so far."""
     folder = job_folder(spark, out_dir, "measurement_stream")
-    reads = _replay_reads(spark, data_dir, folder, batches)
-    outbox, lots = measurement_outbox(spark, folder), read_table(spark, data_dir, "lots")
-    start_measurement_publish(reads, lots, outbox, as_of).awaitTermination()
+    reads = READS.stream(spark, data_dir, folder, pace)
+    outbox = measurement_outbox(spark, folder, station, destination)
+    lots = read_table(spark, data_dir, "lots")
+    start_measurement_publish(reads, lots, outbox, as_of, pace).awaitTermination()
     return outbox.published().select(*IDENTITY, "part_number", "lot9")
 
 
-def start_log_progress(
-    reads: DataFrame, table: KeyedTable, trigger: Mapping[str, object] = CATCH_UP
-) -> StreamingQuery:
+def start_log_progress(reads: DataFrame, table: KeyedTable, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each log sheet's row counts and cursors up to date in `table`.
 
     A start time after its own save is a typing error, and does not move the time cursor.
@@ -106,15 +109,15 @@ def start_log_progress(
             F.max(F.when(start <= F.col("saved_at"), start)).alias("time_cursor"),
         )
     )
-    return start_upserts(progress, table, trigger)
+    return start_upserts(progress, table, pace)
 
 
 def stream_log_progress(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Add the reads not seen yet to each log sheet's row counts and cursors, and return those."""
     folder = job_folder(spark, out_dir, "log_progress")
-    reads = _replay_reads(spark, data_dir, folder, batches)
+    reads = READS.stream(spark, data_dir, folder, pace)
     table = KeyedTable(spark, f"{folder}/progress", ["file_id"])
-    start_log_progress(reads, table).awaitTermination()
+    start_log_progress(reads, table, pace).awaitTermination()
     return table.read()

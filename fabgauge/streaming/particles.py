@@ -1,45 +1,29 @@
 """The particle peaks, kept up to date as counter files arrive."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fabgauge.execution import materialize
-from fabgauge.functions.times import epoch_seconds, time_bucket
-from fabgauge.operators.records import require_fields
 from fabgauge.operators.reduce import LINEAGE
 from fabgauge.plans.particles.publish import peak_table
 from fabgauge.plans.particles.readings import combine_peaks, peak_candidates
 from fabgauge.session import job_folder
 from fabgauge.sinks.tables import VersionedTable
 from fabgauge.sources.tables import read_table
-from fabgauge.streaming.runner import CATCH_UP, replay_table, start_stream
+from fabgauge.streaming.runner import Pace, Replay, start_stream
 
 USED_COLUMNS = [*LINEAGE, "pt_name", "res_time", "ch1_count"]
 
 
-def stream_peak(
-    readings: DataFrame, keys: Sequence[str], time: str, hours: float, by: str, delay: str
-) -> DataFrame:
-    """`peak_per_bucket` as a stream for consumers that cannot take updates.
-
-    In append mode each bucket's peak comes once, when a reading `delay` past the bucket's end
-    has been seen. What arrives for it after that is left to a backfill, so times in the future
-    have to be filtered out beforehand.
-    """
-    # Watermarks need an instant. This one ticks with the plant's clock in any session zone.
-    instant = F.timestamp_seconds(epoch_seconds(time))
-    rank = F.struct(F.isnull(by), -F.col(by), time, *LINEAGE)
-    return (
-        require_fields(readings, [*keys, time])
-        .withColumn("_instant", instant)
-        .withWatermark("_instant", delay)
-        .groupBy(*keys, F.window("_instant", f"{int(hours * 60)} minutes"))
-        .agg(F.min_by(F.struct(*readings.columns), rank).alias("peak"))
-        .select("peak.*")
-        .withColumn("bucket_start", time_bucket(time, hours))
+def arriving_readings(files: DataFrame, in_order: bool = False) -> Replay:
+    """The particle readings, each of which arrives when its file is saved."""
+    saves = files.selectExpr("file_id", "mtime AS arrival")
+    return Replay(
+        "particle_readings",
+        used=lambda readings: readings.select(USED_COLUMNS),
+        with_arrival=lambda readings: readings.join(saves, "file_id", "left"),
+        in_order=in_order,
     )
 
 
@@ -49,7 +33,7 @@ def late_readings(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def start_particle_peak(
-    readings: DataFrame, files: DataFrame, folder: str, trigger: Mapping[str, object] = CATCH_UP
+    readings: DataFrame, files: DataFrame, folder: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Fold on-time readings into the peak table, and set late ones aside for a backfill.
 
@@ -67,14 +51,14 @@ def start_particle_peak(
         if not late.has(tag):
             late.append(reduced.where("is_late"), tag)
 
-    return start_stream(readings.select(USED_COLUMNS), folder, fold_in, trigger=trigger)
+    return start_stream(readings.select(USED_COLUMNS), folder, fold_in, pace=pace)
 
 
 def stream_particle_peak(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    batches: int = 3,
+    pace: Pace = Pace(),
     backfill: bool = False,
 ) -> DataFrame:
     """Fold the readings not seen yet into the peaks per point and period, and return those.
@@ -83,13 +67,8 @@ def stream_particle_peak(
     """
     folder = job_folder(spark, out_dir, "particle_stream")
     files = read_table(spark, data_dir, "share_files")
-
-    def when_saved(readings: DataFrame) -> DataFrame:
-        saves = files.selectExpr("file_id", "mtime AS arrival")
-        return readings.select(USED_COLUMNS).join(saves, "file_id", "left")
-
-    readings = replay_table(spark, data_dir, "particle_readings", when_saved, folder, batches)
-    start_particle_peak(readings, files, folder).awaitTermination()
+    readings = arriving_readings(files).stream(spark, data_dir, folder, pace)
+    start_particle_peak(readings, files, folder, pace).awaitTermination()
     peaks = peak_table(spark, folder)
     if backfill:
         peaks.upsert(combine_peaks(late_readings(spark, folder).read()))

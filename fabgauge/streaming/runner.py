@@ -1,23 +1,21 @@
 """Starting streams that are safe to restart, and feeding them a stored table's history."""
 
 from collections.abc import Callable, Mapping
-from itertools import pairwise
-from math import ceil, inf
+from dataclasses import dataclass, field
+from math import ceil
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fabgauge.execution import no_rows, run
-from fabgauge.filesystem import Folder, is_file
-from fabgauge.functions.times import epoch_seconds
+from fabgauge.execution import materialize, no_rows, run, table_bytes
+from fabgauge.filesystem import Folder, file_version, is_file
 from fabgauge.session import qualified_path, temporary_settings
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
+from fabgauge.sources.files import NEVER_TOO_OLD
 from fabgauge.sources.tables import SCHEMAS, read_table, table_path
 
-CATCH_UP = {"availableNow": True}
-
 # A stream that may not lose a late record never expires its state, which has to live on disk.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
@@ -28,6 +26,25 @@ STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = Lock()
+_STORES = "spark.sql.shuffle.partitions"
+MIN_STATE_STORES = 8
+COPY_BYTES = 2**27
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream works through its input.
+
+    A micro-batch reads at most `batch_bytes`, and a table smaller than that is still taken in about
+    `batches` steps. `state_stores` is fixed for good at a stream's first start. It defaults to the
+    session's shuffle partitions where those are set, and else to its cores, because every store
+    has a fixed cost per batch. By default a stream catches up and stops.
+    """
+
+    batch_bytes: int = 2**33
+    batches: int = 3
+    state_stores: int | None = None
+    trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
 
 
 def start_stream(
@@ -35,12 +52,11 @@ def start_stream(
     folder: str,
     handle: Callable[[DataFrame, str], None],
     output_mode: str = "append",
-    trigger: Mapping[str, object] = CATCH_UP,
+    pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Pass each micro-batch to `handle`, with a tag that is the same if the batch is replayed.
 
-    Progress is stored in `folder`. State is kept in `spark.default.parallelism` stores, because
-    each store has a fixed cost per batch and adaptive execution cannot merge them.
+    Progress and state are stored in `folder`.
     """
     spark = rows.sparkSession
     # A stateful stream's own session runs without adaptive execution. The union moves a batch
@@ -54,17 +70,17 @@ def start_stream(
         rows.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/_progress")
-        .trigger(**trigger)
+        .trigger(**pace.trigger)
     )
-    stores = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    cores = max(spark.sparkContext.defaultParallelism, MIN_STATE_STORES)
     # A query copies the session's settings when it starts, so queries start one at a time.
-    with _STARTING, temporary_settings(spark, STATE_SETTINGS | stores):
-        return writer.start()
+    with _STARTING:
+        stores = pace.state_stores or spark.conf.get(_STORES, None) or cores
+        with temporary_settings(spark, STATE_SETTINGS | {_STORES: stores}):
+            return writer.start()
 
 
-def start_upserts(
-    totals: DataFrame, table: KeyedTable, trigger: Mapping[str, object] = CATCH_UP
-) -> StreamingQuery:
+def start_upserts(totals: DataFrame, table: KeyedTable, pace: Pace = Pace()) -> StreamingQuery:
     """Upsert the rows of a streaming aggregate that each micro-batch changes into `table`."""
 
     def upsert(changed: DataFrame, tag: str) -> None:
@@ -74,25 +90,15 @@ def start_upserts(
         else:
             table.upsert(changed, tag)
 
-    return start_stream(totals, table.storage.location, upsert, "update", trigger)
+    return start_stream(totals, table.storage.location, upsert, "update", pace)
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in `folder`, with the declared schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+def _read_arrivals(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
+    """The Parquet files that arrive in `folder`, however old, with the schema of `table`."""
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**NEVER_TOO_OLD, **options)
     return reader.parquet(folder)
 
 
-def _write_periods(timed: DataFrame, periods: VersionedTable, count: int) -> None:
-    """Write the rows as `count` versions of similar size, in the order of their `arrival`."""
-    rows = timed.withColumn("arrival", F.coalesce(epoch_seconds("arrival"), F.lit(0)))
-    cuts = rows.approxQuantile("arrival", [n / count for n in range(1, count)], 0.01)
-    bounds = [-inf, *(cuts or [0] * (count - 1)), inf]
-    for number, (start, end) in enumerate(pairwise(bounds)):
-        period = rows.where((F.col("arrival") > start) & (F.col("arrival") <= end))
-        periods.append(period.drop("arrival"), snapshot=number == 0)
-
-
 def _keep_to_source(folder: str, source: str) -> None:
     """Progress is stored by file name, so another copy of a table would be counted again."""
     state = Folder(folder)
@@ -102,27 +108,61 @@ def _keep_to_source(folder: str, source: str) -> None:
         raise ValueError(f"the stream in {folder} follows {followed}, not {source}")
 
 
-def replay_table(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    with_arrival: Callable[[DataFrame], DataFrame],
-    folder: str,
-    batches: int,
-) -> DataFrame:
-    """A stored table as a stream of about `batches` micro-batches.
-
-    A folder of files is streamed where it lies, in the order in which they land, and may keep
-    growing. A table that is one plain file is first cut into files in the job's `folder`, once,
-    along the `arrival` time that `with_arrival` adds. That function may also leave out what the
-    stream does not read.
+def _added_rows(now: DataFrame, before: DataFrame, source: str) -> DataFrame:
+    """The rows that a rewritten file has gained. A stream cannot take any back."""
+    if not before.exceptAll(now).isEmpty():
+        raise ValueError(f"rows of {source} that were streamed have been changed or removed")
+    return now.exceptAll(before)
+
+
+def _date_in_order(spark: SparkSession, files: list[str]) -> None:
+    """A stream takes files by their time, so give them times in the order of their names."""
+    for number, name in enumerate(sorted(files, key=lambda name: (len(name), name)), start=1):
+        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(name))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).setTimes(path, 1000 * number, -1)
+
+
+@dataclass(frozen=True)
+class Replay:
+    """How a stored table is streamed: what is `used` of it, and when each row arrived.
+
+    A folder of files is streamed where it lies, in the order in which they land. A table that is
+    one plain file, and any table if the stream needs its rows `in_order`, is first copied into
+    files of the job's own that follow the `arrival` column. Later runs copy only the new rows.
     """
-    history = read_table(spark, data_dir, table)
-    source = qualified_path(spark, table_path(data_dir, table))
-    _keep_to_source(folder, source)
-    if is_file(source):
-        periods = VersionedTable(spark, f"{folder}/arrivals")
-        if len(periods.live_versions()) < batches:
-            _write_periods(with_arrival(history), periods, batches)
-        history, source = periods.read(), periods.glob()
-    return read_arrivals(spark, source, table, max(1, ceil(len(history.inputFiles()) / batches)))
+
+    table: str
+    used: Callable[[DataFrame], DataFrame]
+    with_arrival: Callable[[DataFrame], DataFrame]
+    in_order: bool = False
+
+    def stream(self, spark: SparkSession, data_dir: str, folder: str, pace: Pace) -> DataFrame:
+        """The table as a stream, for the job that keeps its state in `folder`."""
+        history = read_table(spark, data_dir, self.table)
+        source = qualified_path(spark, table_path(data_dir, self.table))
+        _keep_to_source(folder, source)
+        if self.in_order or is_file(source):
+            copies = VersionedTable(spark, f"{folder}/arrivals")
+            files = ceil(table_bytes(history) / min(pace.batch_bytes, COPY_BYTES))
+            self._copy_new_rows(history, source, copies, max(files, pace.batches))
+            if copies.versions():
+                history, source = copies.read(), copies.glob()
+                _date_in_order(spark, history.inputFiles())
+        batch_bytes = min(pace.batch_bytes, table_bytes(history) // pace.batches + 1)
+        return self.used(_read_arrivals(spark, source, self.table, maxBytesPerTrigger=batch_bytes))
+
+    def _copy_new_rows(
+        self, history: DataFrame, source: str, copies: VersionedTable, files: int
+    ) -> None:
+        def copy(rows: DataFrame, tag: str) -> None:
+            if not copies.has(tag):
+                timed = materialize(self.with_arrival(rows))
+                ordered = timed.repartitionByRange(files, "arrival", F.xxhash64(*rows.columns))
+                copies.append(ordered.select(rows.columns), tag)
+
+        if not is_file(source):
+            landed = self.used(_read_arrivals(history.sparkSession, source, self.table))
+            start_stream(landed, copies.location, copy).awaitTermination()
+        elif not copies.has(version := file_version(source)):
+            rows, copied = self.used(history), copies.read()
+            copy(_added_rows(rows, copied.drop("version"), source) if copied else rows, version)

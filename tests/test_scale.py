@@ -2,7 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,13 +12,16 @@ from fabgauge.execution import broadcast_if_small
 from fabgauge.operators.catalog import narrow_to_files
 from fabgauge.operators.enrich import LotPolicy, check_lots
 from fabgauge.operators.reduce import keep_best, stamp_latest
+from fabgauge.plans.drops.facet import newest_facet_workbooks
 from fabgauge.plans.logs import process_control, quality
 from fabgauge.plans.particles import exports
 from fabgauge.plans.workbooks import bar_thickness, coating_reports, grids, probe, spec_reports
+from fabgauge.plans.workbooks.configured import configured_measurement_job
 from fabgauge.session import job_folder, shared_folder, temporary_settings
+from fabgauge.sinks.cursors import RowCursors
 from fabgauge.sources.tables import read_tables
 from fabgauge.streaming.particles import stream_particle_peak
-from fabgauge.streaming.runner import start_stream
+from fabgauge.streaming.runner import Pace, start_stream
 from fabgauge.streaming.sql import ON_TIME_PEAKS_SQL
 from tests.support import assert_same_rows, run_sql, write_tables
 
@@ -99,6 +102,18 @@ def test_a_large_table_is_shuffled_only_for_too_many_files(spark, small_dir, mon
         assert "Broadcast" not in final_plan(narrow_to_files(cells, files))
 
 
+def test_the_newest_workbook_is_picked_without_its_bytes(spark, small_dir):
+    plan = final_plan(newest_facet_workbooks(*read_tables(spark, small_dir, "file_drops")))
+    below_the_pick = plan.split("== Initial Plan ==")[0].partition("Window")[2]
+    assert "FileScan" in below_the_pick and "file_bytes" not in below_the_pick
+
+
+def test_row_cursors_need_no_further_scan(spark, small_dir):
+    with patch.object(RowCursors, "store") as store:
+        configured_measurement_job(spark, small_dir)
+    assert "FileScan" not in final_plan(*store.call_args.args)
+
+
 def test_a_pick_is_reduced_before_the_shuffle(spark):
     plan = final_plan(keep_best(hot_rows(spark), ["serial_no"], ["payload"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
@@ -120,8 +135,9 @@ def test_a_hot_lot_is_split_inside_a_stateful_stream(spark, tmp_path):
         plans.append(final_plan(check_lots(batch, many_lots(spark), LotPolicy.COMPLETE)))
 
     with temporary_settings(spark, AS_IF_LARGE):
-        start_stream(stream, str(tmp_path), look_up).awaitTermination()
+        start_stream(stream, str(tmp_path), look_up, pace=Pace(state_stores=5)).awaitTermination()
     assert "skew=true" in plans[0]
+    assert len(list(tmp_path.glob("_progress/state/0/[0-9]*"))) == 5
 
 
 @pytest.mark.parametrize("adaptive", [True, False])
@@ -129,7 +145,7 @@ def test_the_particle_stream_joins_a_listing_that_is_too_large_to_broadcast(
     spark, small_dir, adaptive
 ):
     with temporary_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": adaptive}):
-        peaks = stream_particle_peak(spark, small_dir, batches=2)
+        peaks = stream_particle_peak(spark, small_dir, pace=Pace(batches=2))
     assert_same_rows(peaks, run_sql(small_dir, ON_TIME_PEAKS_SQL)[1])
 
 
