@@ -311,14 +311,16 @@ SPEC_FIELDS = f"""(
         AND s.row_no = coalesce(field.side_row, f.row_no)
 )"""
 
-CONFIGURED_MEASUREMENTS_SQL = f"""
+
+def _configured(under: str) -> str:
+    return f"""
 WITH newest AS (
     SELECT *, coalesce((
         SELECT arg_min(outcome, rule_id) FROM match_rules
         WHERE rule_set = 'tool'
             AND contains({ascii_upper("file_name")}, {ascii_upper("match_text")})
     ), 'UNKNOWN') AS tool_name
-    FROM {SPEC_FILES} QUALIFY row_number() OVER (
+    FROM {SPEC_FILES} WHERE starts_with(folder, '{under}') QUALIFY row_number() OVER (
         PARTITION BY operation_name, folder ORDER BY mtime DESC, file_id DESC
     ) = 1
 ), records AS (
@@ -337,6 +339,41 @@ FROM records JOIN lots USING (serial_no) LEFT JOIN fields USING (operation_name,
 WHERE start_time >= {days_back("keep_days")} AND {REAL_PART}
 """
 
+
+CONFIGURED_MEASUREMENTS_SQL = _configured("")
+
+OPERATION_DELIVERIES_SQL = f"""
+WITH records AS (
+    SELECT operation_name AS op,
+        CASE WHEN op = 'Resin_Thk' THEN 'THK_Measurement'
+            WHEN op = 'Etch_Rate' AND tool_name = 'UNKNOWN' THEN 'RIE #1'
+            ELSE tool_name END AS tool,
+        list_position([field.field_name FOR field IN field_list], 'Shots') AS shots,
+        concat_ws('_', serial_no, if(op = 'Grating_Duty', field_values[shots], NULL)) AS serial
+    FROM ({_configured("etch/")}) JOIN job_specs USING (operation_name)
+)
+SELECT op AS operation_name, tool AS tool_name, count(*) AS record_count,
+    count(DISTINCT serial) AS serial_count, min(serial) AS first_serial,
+    if(op = 'Mesa_Width', '360', '350') AS site,
+    if(op = 'Mesa_Width', 'PILOT', 'FAB') AS product_family,
+    if(op = 'Etch_Rate', 'ETCH', 'GENERAL') AS test_station,
+    if(op = 'Resin_Thk', 'Done', 'Passed') AS manifest_result,
+    if(op = 'Grating_Duty', 'Logged', 'Passed') AS step_status
+FROM records GROUP BY op, tool
+"""
+
+GROWN_WAFERS_SQL = f"""
+SELECT file_id, row_no, slot, serial_no, part_number, start_time, coalesce(c[2], '') AS batch_code,
+    coalesce(c[3], '') AS recipe_name, folder AS recipe_folder,
+    {_numbers(15, ["wavelength", "strain"])}
+FROM (
+    SELECT *, {time("c[1]")} AS start_time, unnest(['A', 'B', 'C']) AS slot,
+        unnest([c[17], c[18], c[19]]) AS noted
+    FROM {_rows("file_name GLOB 'furnace[89]_*.xlsx'", "Sheet1", 7)}
+) JOIN share_files USING (file_id) JOIN lots ON serial_no = {trimmed("split_part(noted, '(', 1)")}
+WHERE start_time IS NOT NULL AND part_number IS NOT NULL
+"""
+
 STRANDED_RECORDS_SQL = f"""
 WITH workbooks AS (
     SELECT *, first(file_id) OVER (

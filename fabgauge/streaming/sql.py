@@ -25,3 +25,12 @@ SELECT pt_name, bucket_start AS window_start, count(*) OVER bucket AS reading_co
 FROM {LISTED_READINGS} WHERE NOT is_late WINDOW bucket AS (PARTITION BY pt_name, bucket_start)
 QUALIFY row_number() OVER (bucket ORDER BY ch1_count DESC, start_time, file_id, row_no) = 1
 """
+
+CLOSED_WINDOW_PEAKS_SQL = f"""
+SELECT pt_name, bucket_start AS window_start, count(*) OVER bucket AS reading_count,
+    ch1_count AS peak_count, start_time AS peak_time, file_id, row_no
+FROM {LISTED_READINGS} WHERE NOT is_late AND start_time <= mtime
+WINDOW bucket AS (PARTITION BY pt_name, bucket_start)
+QUALIFY row_number() OVER (bucket ORDER BY ch1_count DESC, start_time, file_id, row_no) = 1
+    AND bucket_start + INTERVAL 2 HOUR <= max(start_time) OVER () - INTERVAL 48 HOUR
+"""

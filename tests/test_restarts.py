@@ -1,13 +1,14 @@
 """Jobs and streams that are stopped midway end up where an unbroken run does."""
 
+import os
 from contextlib import contextmanager
 from itertools import count
+from operator import itemgetter
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fabgauge.operators.reduce import peak_per_bucket
 from fabgauge.plans import daily
 from fabgauge.plans.logs import incremental, publish
 from fabgauge.plans.logs.sql import (
@@ -22,12 +23,13 @@ from fabgauge.sinks.cursors import RowCursors, TimeCursors
 from fabgauge.sinks.outputs import Documents, Manifests
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
 from fabgauge.sources.tables import read_table, table_path
-from fabgauge.streaming import drops, measurements, particles
-from fabgauge.streaming.runner import start_stream
-from fabgauge.streaming.sql import LOG_PROGRESS_SQL
+from fabgauge.streaming import closed_windows, drops, measurements, particles
+from fabgauge.streaming.runner import Pace
+from fabgauge.streaming.sql import CLOSED_WINDOW_PEAKS_SQL, LOG_PROGRESS_SQL
 from tests.support import assert_same_rows, at, files_in, frame, run_sql, table_rows, write_tables
 
 PUBLISHED = ("/documents/", "/batches/", "/manifests/")
+ONE, TWO = Pace(batches=1, state_stores=2), Pace(batches=2, state_stores=2)
 
 
 @contextmanager
@@ -53,6 +55,11 @@ def published(out_dir):
     return {path: body.replace(bytes(out_dir), b"") for path, body in visible.items()}
 
 
+def csv_lines(out_dir):
+    batches = (body for path, body in published(out_dir).items() if path.endswith(".csv"))
+    return sorted(line for body in batches for line in body.split(b"\r\n")[1:-1])
+
+
 def test_the_daily_run_isolates_failures_and_resumes(spark, small_dir, tmp_path):
     def run(out_dir, jobs=daily.DAILY_JOBS):
         return daily.run_jobs(spark, small_dir, str(tmp_path / out_dir), AS_OF, jobs).collect()
@@ -92,10 +99,15 @@ def test_the_daily_summary_counts_what_each_job_returned(spark, tmp_path):
     jobs = {
         "busy": lambda *_: frame(spark, "drop_id bigint, start_time timestamp_ntz", rows),
         "idle": lambda *_: frame(spark, "file_id bigint, start_time timestamp_ntz", []),
+        "crashed": daily.DAILY_JOBS["facet_thickness_job"],
     }
     assert_same_rows(
         daily.daily_run_all_jobs(spark, str(tmp_path), jobs=jobs),
-        [("busy", 3, 2, at("03-01"), at("03-03")), ("idle", 0, 0, None, None)],
+        [
+            ("busy", 3, 2, at("03-01"), at("03-03")),
+            ("idle", 0, 0, None, None),
+            ("crashed", None, None, None, None),
+        ],
     )
 
 
@@ -128,21 +140,44 @@ def test_an_older_save_never_overwrites_a_newer_one(spark, tmp_path):
     assert_same_rows(table.read().select("verdict", "merge_action"), [(None, "updated")])
 
 
-def test_daily_batches_grow_to_the_bytes_of_a_single_run(spark, small_dir, tmp_path):
-    rows, lots = table_rows(small_dir, "measurement_rows"), table_rows(small_dir, "lots")
-    middle = sorted((row["file_id"], row["row_no"]) for row in rows)[len(rows) // 2]
-    head = [row for row in rows if (row["file_id"], row["row_no"]) < middle]
+@pytest.mark.parametrize("split", [("file_id", "row_no"), ("saved_at",)], ids="-".join)
+def test_daily_batches_grow_to_the_bytes_of_a_single_run(spark, plant_dir, tmp_path, split):
+    rows, lots = table_rows(plant_dir, "measurement_rows"), table_rows(plant_dir, "lots")
+    middle = sorted(map(itemgetter(*split), rows))[len(rows) // 2]
+    head = [row for row in rows if itemgetter(*split)(row) < middle]
     early_dir = write_tables(tmp_path / "early", measurement_rows=head, lots=lots)
     grown, single = tmp_path / "grown", tmp_path / "single"
 
-    publish.manifest_publish(spark, early_dir, str(grown), at("03-30"))
-    with stopping(KeyedTable, "upsert"), pytest.raises(InterruptedError):
-        publish.manifest_publish(spark, small_dir, str(grown))
+    publish.manifest_publish(spark, early_dir, str(grown))
+    with stopping(Manifests, "write"), pytest.raises(InterruptedError):
+        publish.manifest_publish(spark, plant_dir, str(grown))
     assert_same_rows(
-        publish.manifest_publish(spark, small_dir, str(grown)).drop("manifest_xml"),
-        publish.manifest_publish(spark, small_dir, str(single)).drop("manifest_xml"),
+        publish.manifest_publish(spark, plant_dir, str(grown)).drop("manifest_xml"),
+        publish.manifest_publish(spark, plant_dir, str(single)).drop("manifest_xml"),
     )
-    assert published(grown) == published(single)
+    assert published(grown).items() >= published(single).items()
+    # A day that corrections have emptied keeps its files, but no record in them.
+    assert csv_lines(grown) == csv_lines(single)
+
+
+def test_a_corrected_row_leaves_its_day_and_other_days_are_not_rewritten(spark, tmp_path):
+    def run(*saves):
+        fixed = {"file_id": 1, "operation_name": "Etch", "serial_no": "A", "result_text": "1"}
+        rows = [
+            fixed | {"row_no": row_no, "saved_at": at(saved), "start_text": f"2025-3-{day}"}
+            for row_no, saved, day in saves
+        ]
+        data_dir = write_tables(tmp_path / "data", measurement_rows=rows, lots=[("A", "P", "L")])
+        return publish.csv_batch_publish(spark, data_dir, str(tmp_path))
+
+    saves, folder = [(1, "03-10", 1), (2, "03-10", 2)], tmp_path / "daily_batches/batches"
+    run(*saves)
+    written = (folder / "Etch_2025-03-01.csv").stat().st_mtime_ns
+    for _ in range(2):
+        batches = run(*saves, (2, "03-11", 3)).selectExpr("day(batch_day)", "record_count")
+        assert_same_rows(batches, [(1, 1), (3, 1)])
+    assert (folder / "Etch_2025-03-01.csv").stat().st_mtime_ns == written
+    assert len((folder / "Etch_2025-03-02.csv").read_text().splitlines()) == 1
 
 
 @pytest.mark.parametrize(
@@ -153,19 +188,16 @@ def test_daily_batches_grow_to_the_bytes_of_a_single_run(spark, small_dir, tmp_p
         (particles.stream_particle_peak, (KeyedTable, "upsert", 2, True)),
         (drops.stream_scribe_checks, (KeyedTable, "upsert", 2, True)),
         (drops.stream_workbook_ingest, (Manifests, "write", 1)),
+        (closed_windows.stream_particle_closed_windows, (Manifests, "write", 2, True)),
     ],
-    ids=["measurements", "progress", "peaks", "scribe_checks", "workbooks"],
+    ids=["measurements", "progress", "peaks", "scribe_checks", "workbooks", "closed_windows"],
 )
 def test_streams_do_not_depend_on_batches_or_restarts(spark, small_dir, tmp_path, job, stop):
-    def csv_lines(out_dir):
-        batches = (body for path, body in published(out_dir).items() if path.endswith(".csv"))
-        return sorted(line for body in batches for line in body.split(b"\r\n")[1:-1])
-
     broken, whole = tmp_path / "broken", tmp_path / "whole"
     with stopping(*stop), pytest.raises(StreamingQueryException, match="stopped by the test"):
-        job(spark, small_dir, str(broken), batches=3)
-    resumed = job(spark, small_dir, str(broken), batches=3)
-    assert_same_rows(resumed, job(spark, small_dir, str(whole), batches=2))
+        job(spark, small_dir, str(broken))
+    resumed = job(spark, small_dir, str(broken))
+    assert_same_rows(resumed, job(spark, small_dir, str(whole), pace=TWO))
     assert csv_lines(broken) == csv_lines(whole)
     kinds = [path.rsplit(".")[-1] for path in published(broken)]
     assert kinds.count("csv") == kinds.count("xml")
@@ -179,7 +211,7 @@ def test_a_respelt_row_is_published_once_and_a_corrected_one_again(spark, tmp_pa
         for n, (start, result) in enumerate(reads)
     ]
     data_dir = write_tables(tmp_path / "data", measurement_rows=rows * 2, lots=[("A", "P", "L")])
-    result = measurements.stream_measurement_publish(spark, data_dir, str(tmp_path), batches=2)
+    result = measurements.stream_measurement_publish(spark, data_dir, str(tmp_path), pace=TWO)
     assert sorted(row.result_value for row in result.collect()) == [0.0, 2.0]
     outbox = measurements.measurement_outbox(spark, f"{tmp_path}/measurement_stream")
     assert_same_rows(outbox.quarantined().select("reasons"), [(["start_invalid"],)])
@@ -187,36 +219,67 @@ def test_a_respelt_row_is_published_once_and_a_corrected_one_again(spark, tmp_pa
 
 def test_a_growing_folder_is_streamed_where_it_lies(spark, small_dir, tmp_path):
     rows, growing = read_table(spark, small_dir, "measurement_rows"), str(tmp_path / "data")
-    for condition, files in (("row_no % 2 = 0", 1), ("row_no % 2 = 1", 4)):
+    for condition, files, saved in (("row_no % 2 = 0", 1, 2e9), ("row_no % 2 = 1", 4, 1e9)):
         arriving = rows.where(condition).repartition(files)
         arriving.write.mode("append").parquet(table_path(growing, "measurement_rows"))
-        progress = measurements.stream_log_progress(spark, growing, str(tmp_path), batches=2)
+        # The later files are copies that kept their times of long ago.
+        for path in tmp_path.glob("data/*/part-*"):
+            os.utime(path, (saved, saved))
+        progress = measurements.stream_log_progress(spark, growing, str(tmp_path), pace=TWO)
     assert_same_rows(progress, run_sql(small_dir, LOG_PROGRESS_SQL)[1])
     assert not (tmp_path / "log_progress/arrivals").exists()
     with pytest.raises(ValueError, match="follows"):
         measurements.stream_log_progress(spark, small_dir, str(tmp_path))
 
 
+def test_a_single_file_that_changes_is_never_ignored(spark, small_dir, tmp_path):
+    def run(rows):
+        data_dir = write_tables(tmp_path / "data", measurement_rows=rows)
+        return measurements.stream_log_progress(spark, data_dir, str(tmp_path), pace=ONE)
+
+    rows = table_rows(small_dir, "measurement_rows")
+    run(rows[::2])
+    assert_same_rows(run(rows), run_sql(small_dir, LOG_PROGRESS_SQL)[1])
+    with pytest.raises(ValueError, match="changed or removed"):
+        run(rows[1:])
+
+
 def test_a_backfill_brings_in_the_readings_that_were_set_aside(spark, small_dir):
-    peaks = particles.stream_particle_peak(spark, small_dir, batches=2, backfill=True)
+    peaks = particles.stream_particle_peak(spark, small_dir, pace=TWO, backfill=True)
     expected = run_sql(small_dir, PARTICLE_LATE_MERGE_SQL)[1]
     assert {row[-1] for row in expected} != {"unchanged"}
     columns = ["pt_name", "window_start", "peak_time", "peak_count", "file_id", "row_no"]
     assert_same_rows(peaks.select(columns), [row[:-1] for row in expected])
 
 
-def test_closed_windows_equal_the_batch_peaks(spark, tmp_path):
-    schema = "file_id bigint, row_no int, point string, time timestamp_ntz, count double"
-    days = [
-        [(day, hour, "p", at(f"03-0{day} {hour:02d}:30"), hour % 3 or None) for hour in range(8)]
-        for day in (1, 2, 5)
+def test_a_closed_window_stays_as_it_was_published(spark, tmp_path):
+    saves = {1: "03-01 12:00", 2: "03-03 10:00", 3: "03-01 13:00"}
+    files = [(file_id, "particle", "day.xls", at(saved), 1) for file_id, saved in saves.items()]
+    taken = [(1, "3-1 9:00", 5), (1, "3-1 10:00", 6), (1, "3-9 0:00", 7), (2, "3-1 9:30", 8)]
+    taken += [(2, "3-3 10:00", 1), (3, "3-1 8:00", 9), (3, "3-1 11:00", 9)]
+    readings = [
+        {"file_id": f, "row_no": n, "pt_name": "p", "res_time": f"2025-{t}", "ch1_count": str(c)}
+        for n, (f, t, c) in enumerate(taken)
+    ]
+    for size in (5, 7):
+        data = write_tables(tmp_path / "in", share_files=files, particle_readings=readings[:size])
+        peaks = closed_windows.stream_particle_closed_windows(spark, data, str(tmp_path), pace=ONE)
+    assert_same_rows(peaks, [("p", at("03-01 08:00"), 1, 5.0, at("03-01 09:00"), 1, 0)])
+    assert csv_lines(tmp_path) == [
+        b"PM250301,DUMMY,2025-03-01 09:00:00,PARTICLE_MONITOR,PARTICLE_MONITOR,350,p,5.0,"
+        b"2025-03-01 08:00:00,1"
     ]
-    closed = VersionedTable(spark, f"{tmp_path}/closed")
-    for readings in days:
-        frame(spark, schema, readings).write.mode("append").parquet(f"{tmp_path}/in")
-        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/in")
-        peaks = particles.stream_peak(stream, ["point"], "time", 2, "count", delay="2 days")
-        start_stream(peaks, closed.location, closed.append).awaitTermination()
-    old_readings = frame(spark, schema, days[0] + days[1])
-    expected = peak_per_bucket(old_readings, ["point"], "time", 2, "count")
-    assert_same_rows(closed.read().drop("version"), expected)
+    aside, still_open = (
+        VersionedTable(spark, f"{tmp_path}/particle_windows/{name}").read()
+        for name in ("set_aside", "open_windows")
+    )
+    reasons = [(2, "after_its_file"), (3, "late"), (5, "window_closed")]
+    assert_same_rows(aside.select("row_no", "reason"), reasons)
+    assert_same_rows(still_open.select("row_no", "reading_count"), [(6, 2), (4, 1)])
+
+
+def test_windows_close_alike_when_a_folder_holds_the_readings_unordered(spark, small_dir, tmp_path):
+    for name in ("share_files", "particle_readings"):
+        read_table(spark, small_dir, name).repartition(4).write.parquet(table_path(tmp_path, name))
+    peaks = closed_windows.stream_particle_closed_windows(spark, str(tmp_path))
+    assert_same_rows(peaks, run_sql(small_dir, CLOSED_WINDOW_PEAKS_SQL)[1])
