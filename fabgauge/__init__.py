@@ -6,6 +6,6 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few helpers that run in Python workers travel with their tasks, so executors need
+# The few helpers that run in worker processes travel with their tasks, so executors need
 # PyArrow but no installation of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,8 @@
 """Session defaults, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -53,7 +55,8 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out. It gets a temporary folder, which
+    is removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -61,13 +64,14 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="fabgauge-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
-    """`path` with its file system spelt out, so that Spark and Python tasks agree on it."""
+    """`path` with its file system spelt out, so that the JVM and the workers agree on it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system.makeQualified(location).toString()

@@ -1,4 +1,4 @@
-"""Slow, plain-Python readings of the inputs, against which the Spark jobs are checked."""
+"""Slow, row-by-row readings of the inputs, against which the Spark jobs are checked."""
 
 import csv
 import io

@@ -1,4 +1,4 @@
-"""The jobs over delivered bytes, against plain-Python readings of the same files."""
+"""The jobs over delivered bytes, against row-by-row readings of the same files."""
 
 from datetime import datetime, timedelta
 from re import search

@@ -1,4 +1,4 @@
-"""The per-group operators against plain Python, on random rows of which one key has half."""
+"""The per-group operators against simple loops, on random rows of which one key has half."""
 
 import statistics
 from datetime import timedelta
@@ -156,7 +156,8 @@ def test_trimmed_limits_do_not_depend_on_where_a_group_is_finished(spark, max_ta
     assert_same_rows(limits, expected)
 
 
-def test_components_follow_chains_of_any_length(spark):
+def test_components_follow_chains_of_any_length(spark, monkeypatch):
+    monkeypatch.setattr(components, "TASK_LINKS", 400)
     random = Random(10)
     nodes = [f"{n:04d}" for n in random.sample(range(10_000), 1500)]
     chain, star, pair = nodes[:1000], nodes[1000:1498], nodes[1498:]
