@@ -17,13 +17,12 @@ import math
 import re
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fabgauge.execution import materialize, with_computed
+from fabgauge.functions.columns import all_of
 from fabgauge.llm.corpus import literal_table, lower_ascii, texts_of
 from fabgauge.llm.license_texts import PHRASES, TEMPLATES
 from fabgauge.llm.words import PLAIN_WORD
@@ -50,10 +49,11 @@ def _tokenized(wordings: Wordings) -> _Tokenized:
 
 def _phrase_places(words: Column, label: str, phrase: list[str]) -> Column:
     def place(word: Column, at: Column) -> Column:
-        stands_here = (word == phrase[0]) & (F.slice(words, at + 1, len(phrase)) == F.lit(phrase))
+        following = (F.get(words, at + n) == phrase[n] for n in range(1, len(phrase)))
+        stands_here = all_of([word == phrase[0], *following])
         return F.when(stands_here, F.struct(at.alias("start"), F.lit(label).alias("label")))
 
-    has_all = reduce(and_, (F.array_contains(words, word) for word in phrase))
+    has_all = all_of(F.array_contains(words, word) for word in phrase)
     return F.when(has_all, F.array_compact(F.transform(words, place))).otherwise(F.array())
 
 
