@@ -6,7 +6,7 @@ import re
 from datetime import datetime
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException
 
 from fabgauge.llm.warc import coalesce_ranges, read_pages, read_records, write_archive
 from tests.llm.corpora import ODD_TEXTS, with_clashes, words
@@ -79,7 +79,7 @@ def test_a_damaged_record_raises(spark, tmp_path):
     index = write_archive(pages(spark, [(1, "http://a.test/", "text")]), str(tmp_path), CAPTURED)
     (file,) = (tmp_path / "records").iterdir()
     file.write_bytes(file.read_bytes()[:-8] + bytes(8))
-    with pytest.raises(PythonException, match="CRC"):
+    with pytest.raises(PySparkException, match="CRC"):
         read_records(index, str(tmp_path)).collect()
 
 
