@@ -8,6 +8,8 @@ near-duplicate stage, where rows that share an id also become one. Extra columns
 to packing, and no documents give no pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from fabgauge.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, toxicity_mode
 from fabgauge.llm.repeats import cut_repeats, find_repeats
 from fabgauge.llm.tokens import Vocabulary
 from fabgauge.llm.toxicity import drop_toxic
-from fabgauge.session import job_folder
+from fabgauge.session import build_session, job_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the stages from the command line, as `spark-submit` does."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--out", required=True, help="folder for the result of every stage")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.out)
+
+
+if __name__ == "__main__":
+    main()
