@@ -114,7 +114,7 @@ class _FragmentEncoder:
         return ids[ranges(id_bounds[entries], sizes)], bounds_of(sizes)[cuts.searchsorted(bounds)]
 
     def _look_up(self, fragments: pa.Array) -> pa.ListArray:
-        # Asked this way round, the hash table is built on the smaller side.
+        # Looking the known words up among the new builds the hash table on the smaller side.
         wanted = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
         places = np.full(len(fragments), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
