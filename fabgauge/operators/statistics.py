@@ -93,6 +93,9 @@ def _trim_across_tasks(
     for passes in count():
         if intervals.isEmpty():
             return
+        if not passes:
+            values = attach_summary(values, broadcast_if_small(groups), keys, "left_semi")
+            values = materialize(values)
         limits = materialize(
             attach_summary(values, broadcast_if_small(intervals), keys)
             .where(value.between(lowest, highest))

@@ -118,8 +118,8 @@ class MeasurementTable:
         self.table.merge(self._as_changes(current_rows(saves), True), tag="first load")
 
     def merge(self, saves: DataFrame) -> None:
-        """Merge further saves into the loaded table. The latest save of a row wins."""
-        self.table.merge(self._as_changes(saves, False))
+        """Add further saves to the loaded table without rewriting it. A row's latest save wins."""
+        self.table.upsert(self._as_changes(saves, False))
 
     def read(self) -> DataFrame:
         """The current rows, with the `merge_action` that sets them apart from the first load."""

@@ -117,7 +117,7 @@ def test_the_daily_summary_counts_what_each_job_returned(spark, tmp_path):
         (incremental.time_cursor_resume, TIME_CURSOR_RESUME_SQL, (TimeCursors, "advance", 1)),
         (incremental.time_cursor_resume, TIME_CURSOR_RESUME_SQL, (TimeCursors, "advance", 2)),
         (incremental.row_cursor_resume, ROW_CURSOR_RESUME_SQL, (RowCursors, "store")),
-        (incremental.measurement_upsert, MEASUREMENT_UPSERT_SQL, (KeyedTable, "merge", 2, True)),
+        (incremental.measurement_upsert, MEASUREMENT_UPSERT_SQL, (KeyedTable, "upsert", 1, True)),
         (particle_late_merge, PARTICLE_LATE_MERGE_SQL, (KeyedTable, "merge", 2, True)),
     ],
     ids=["first_time_cursor", "second_time_cursor", "row_cursor", "upsert", "late_merge"],
