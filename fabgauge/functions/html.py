@@ -65,9 +65,9 @@ def _unescape_text(text: str) -> str:
 def _unescape_attribute(text: str) -> str:
     """In an attribute, a name without `;` stays as it is before `=`, a letter or a digit."""
 
-    def decoded(reference: re.Match) -> str:
-        name = reference["name"]
-        return unescape(reference[0]) if name is None or name in entities.html5 else reference[0]
+    def decoded(entity: re.Match) -> str:
+        name = entity["name"]
+        return unescape(entity[0]) if name is None or name in entities.html5 else entity[0]
 
     return re.sub(r"&#[xX]?[0-9A-Fa-f]+;?|&(?P<name>[0-9A-Za-z]+[;=]?)", decoded, text)
 

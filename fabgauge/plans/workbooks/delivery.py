@@ -120,7 +120,7 @@ class Deliveries:
             ]
         if not attempts:
             return
-        version = self.table.append(union_batches(done.result() for done in attempts))
+        version = self.table.append(union_batches(future.result() for future in attempts))
         if failed := self.table.read([version]).where("error IS NOT NULL").count():
             raise Incomplete(f"{failed} operations failed; see {self.table.location}")
 

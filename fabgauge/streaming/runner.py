@@ -116,10 +116,13 @@ def _added_rows(now: DataFrame, before: DataFrame, source: str) -> DataFrame:
 
 
 def _date_in_order(spark: SparkSession, files: list[str]) -> None:
-    """A stream takes files by their time, so give them times in the order of their names."""
-    for number, name in enumerate(sorted(files, key=lambda name: (len(name), name)), start=1):
+    """A stream takes files by their time, so date each a second after the one named before it."""
+    millis = None
+    for name in sorted(files, key=lambda name: (len(name), name)):
         path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(name))
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).setTimes(path, 1000 * number, -1)
+        file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        millis = millis + 1000 if millis else file_system.getFileStatus(path).getModificationTime()
+        file_system.setTimes(path, millis, -1)
 
 
 @dataclass(frozen=True)
