@@ -142,10 +142,14 @@ def _occurrences(postings: _Postings, phrases: _Phrases, slop: int) -> Iterator[
         anchors = postings.positions[ranges(postings.bounds[rarest[part]], sizes)]
         docs = postings.doc_bounds.searchsorted(anchors, "right") - 1
         starts = anchors - by_rarity[rows, 0]
-        for offsets in by_rarity.T[1:]:
+        if slop:
+            shifted = [[rows, docs, starts + shift] for shift in range(-slop, slop + 1)]
+            rows, docs, starts = np.unique(np.concatenate(shifted, axis=1), axis=1)
+        for offsets in by_rarity.T[0 if slop else 1 :]:
             terms, expected = phrases.windows[possible[rows], offsets[rows]], starts + offsets[rows]
-            lowest = np.maximum(expected - slop, postings.doc_bounds[docs])
-            highest = np.minimum(expected + slop, postings.doc_bounds[docs + 1] - 1)
+            leeway = slop * (offsets[rows] > 0)
+            lowest = np.maximum(expected - leeway, postings.doc_bounds[docs])
+            highest = np.minimum(expected + leeway, postings.doc_bounds[docs + 1] - 1)
             found = (terms == _NO_TERM) | postings.occurs(terms, lowest, highest)
             rows, docs, starts = rows[found], docs[found], starts[found]
         yield possible[rows], docs, starts
@@ -158,7 +162,6 @@ def _search(items: pa.Table, window_words: int, slop: int, batches: Iterator) ->
         for windows, docs, starts in _occurrences(postings, phrases, slop):
             first, end = postings.doc_bounds[docs], postings.doc_bounds[docs + 1]
             ends = np.minimum(starts + phrases.lengths[windows], end)
-            starts = np.maximum(starts, first)
             columns = {
                 "doc_id": segment["doc_ids"].flatten().take(docs),
                 "item_id": phrases.item_ids.take(phrases.items[windows]),
@@ -179,8 +182,8 @@ def find_windows(
 
     Returns `doc_id`, `item_id` as text, and `start` and `length` in words. A shorter item is one
     window, and one without words has none. Repeated items count once. With `slop` this is a
-    proximity search: each word may stand up to so many places from where the window's rarest
-    word in the segment puts it, and the span returned is the one so expected.
+    proximity search: a match starts at the window's first word, and each other word may stand up
+    to so many places from where the window has it. The span is as long as the window.
     """
     texts = items.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct()
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -32,6 +32,22 @@ def test_proximity_search_allows_slop_but_stays_within_a_document(spark):
         assert {row.doc_id for row in find_windows(index, items, 13, slop).collect()} == expected
 
 
+def test_proximity_matches_do_not_depend_on_which_word_is_rarest(spark):
+    rng = random.Random(20)
+    texts, item = [words(rng, 30, 6) for _ in range(40)], ["w0", "w1", "w2", "w3"]
+    expected = [
+        (doc_id, start)
+        for doc_id, text in enumerate(texts)
+        for start in range(len(text))
+        if text[start] == item[0]
+        and all(item[n] in text[start + n - 1 : start + n + 2] for n in range(1, len(item)))
+    ]
+    index = build_index(documents(spark, enumerate(map(" ".join, texts))), segment_bytes=200)
+    found = find_windows(index, benchmark(spark, [(1, " ".join(item))]), 13, slop=1)
+    assert expected
+    assert_same_rows(found.select("doc_id", "start"), expected)
+
+
 def test_a_twentieth_of_the_words_makes_a_document_contaminated(spark):
     passage = " ".join(f"p{n}" for n in range(15))
     rows = [(1, passage + " x" * 285), (2, passage + " x" * 286), (3, None), (4, "solo")]
