@@ -14,6 +14,18 @@ from fabgauge.sources.tables import table_path
 # Tables of ids or spans are broadcast up to this many rows, some tens of megabytes, and
 # shuffled beyond it.
 BROADCAST_IDS = 500_000
+BATCH_BYTES = 2**22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to the workers in small batches, unless the session has chosen a size.
+
+    A batch is held several times outside the JVM's heap, which at Spark's default size comes to
+    hundreds of megabytes per core. The setting stays, since plans run after they are returned.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,6 +80,7 @@ def one_per_id(df: DataFrame, key: str, *values: str) -> DataFrame:
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`, one row per id, with a null text read as empty."""
+    bound_batches(docs.sparkSession)
     rows = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
     return spread(rows.withColumn("text", F.coalesce("text", F.lit(""))))
 

@@ -21,7 +21,7 @@ from fabgauge.llm.arrays import bounded_slices, bounds_of, ranges, row_numbers,
 from fabgauge.llm.corpus import texts_of
 from fabgauge.llm.words import PLAIN_WORD, split_words, text_chunks
 
-SEGMENT_BYTES = 2**22
+SEGMENT_BYTES = 2**21
 # Search texts reach the tasks in blocks of about this size, each in a pass of its own.
 QUERY_BLOCK_BYTES = 2**22
 

@@ -30,9 +30,8 @@ from fabgauge.llm.words import bytes_matching, text_chunks
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_CHUNK_BYTES = 2**22
 _CALL_BYTES = 2**9
-_REMEMBERED_BYTES = 2**25
+_REMEMBERED_BYTES = 2**24
 # Bytes with which no white space starts in UTF-8, and no added token either.
 _SOLID_START = r"[^\x00-\x20<\xC2\xE1-\xE3]"
 # What pre-tokenization leaves whole: Latin, Greek or Cyrillic letters after at most one space.
@@ -165,7 +164,7 @@ class Vocabulary:
 
         No special token is added but `end_id`, after each text.
         """
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             # A worker keeps a broadcast value between tasks, and the loaded encoder with it.
             kept = self._shared.value
             if "encoder" not in kept:

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from fabgauge.execution import materialize, spread
 from fabgauge.llm.arrays import from_lists, to_lists
-from fabgauge.llm.corpus import texts_of
+from fabgauge.llm.corpus import bound_batches, texts_of
 from fabgauge.llm.subword_model import CLASSES, Shares, SubwordBags, SubwordModel
 from fabgauge.llm.words import text_chunks
 
 THRESHOLD = 0.5
-_CHUNK_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
 
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
+    for chunk in text_chunks(batches):
         buckets, counts = SubwordBags(chunk["text"]).class_counts(chunk["label"].to_numpy())
         yield pa.record_batch([buckets, *counts], ["bucket", "clean", "toxic"])
 
@@ -94,7 +93,7 @@ def _telling_subwords(sample: DataFrame, training: Training) -> tuple[np.ndarray
 
 
 def _examples(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
+    for chunk in text_chunks(batches):
         found = SubwordBags(chunk["text"]).shares(buckets)
         yield (
             chunk.select(["doc_id", "label"])
@@ -138,7 +137,7 @@ def toxicity_score(model: SubwordModel, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        chunks = text_chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
+        chunks = text_chunks([pa.record_batch({"text": texts})])
         scores = (model.probabilities(chunk["text"])[:, 1] for chunk in chunks)
         return pa.array(np.concatenate([np.empty(0), *scores]))
 
@@ -147,4 +146,5 @@ def toxicity_score(model: SubwordModel, text: Column) -> Column:
 
 def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows whose `text` scores below `threshold`, with all their columns, repeated ones too."""
+    bound_batches(docs.sparkSession)
     return spread(docs).where(toxicity_score(model, F.col("text")) < threshold)

@@ -31,6 +31,8 @@ def text_chunks(
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+    # The worker lives on, and Arrow's pool would keep what this task has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def bytes_matching(data: np.ndarray, pattern: str) -> np.ndarray:
