@@ -9,11 +9,12 @@ to packing, and no documents give no pieces.
 """
 
 import argparse
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.filesystem import is_file
+from fabgauge.filesystem import Folder, is_file
 from fabgauge.llm.contamination import drop_contaminated
 from fabgauge.llm.corpus import read_corpus
 from fabgauge.llm.near_duplicates import drop_near_duplicates
@@ -60,15 +61,24 @@ STAGES = [
 ]
 
 
+def _stage_folder(folder: str, name: str) -> str:
+    """Where a stage's result lies or is to go. What stopped attempts left is passed over."""
+    used = Folder(folder).names()
+    for attempt in chain([name], (f"{name}-{number}" for number in count(2))):
+        if attempt not in used or is_file(f"{folder}/{attempt}/_SUCCESS"):
+            return f"{folder}/{attempt}"
+
+
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to a data folder's `documents`, and return the packed pieces.
 
     An `out_dir` belongs to one input. Without one, the run starts afresh in the shared folder.
+    A stage that stopped while writing is done again into `NAME-2`, then `NAME-3` and so on.
     """
     folder = job_folder(spark, out_dir, "corpus_pipeline")
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = f"{folder}/{name}"
+        path = _stage_folder(folder, name)
         if not is_file(f"{path}/_SUCCESS"):
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
