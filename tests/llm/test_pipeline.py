@@ -46,3 +46,23 @@ def test_each_stage_takes_effect_and_a_second_run_repeats_none(spark, tmp_path,
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).isEmpty()
+
+
+def test_a_run_carries_on_after_a_stage_that_stopped_while_writing(spark, tmp_path, monkeypatch):
+    data = write_folder(spark, tmp_path / "data", [(1, "one"), (2, "two")], [], [])
+
+    def run(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run(spark, data, str(tmp_path))
+
+    def keep(spark, docs, data_dir):
+        return docs
+
+    def stop(spark, docs, data_dir):
+        return docs.where("assert_true(doc_id = 1, 'stopped') IS NULL")
+
+    for first in (keep, pytest.fail):
+        with pytest.raises(Exception, match="stopped"):
+            run(first, stop)
+    assert sorted(row.doc_id for row in run(pytest.fail, keep).collect()) == [1, 2]
+    assert run(pytest.fail, pytest.fail).count() == 2
