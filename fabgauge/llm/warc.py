@@ -2,12 +2,14 @@
 
 An archive is a folder with `records/*.warc.gz`, in which each record is a gzip member of its own,
 and a Parquet `index` with the file, offset, length, URL and payload digest of every record.
-Readers filter the index with Spark and fetch only the bytes it points to.
+Readers filter the index with Spark and fetch only the bytes it points to. For files that other
+tools wrote, `fabgauge.llm.warc_scan` builds the index.
 """
 
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime
@@ -17,6 +19,7 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -36,6 +39,8 @@ _TASK_SPAN_BYTES = 2**22
 _ROWS_AT_ONCE = 256
 _GZIP_LEVEL = 4
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_EMPTY_LINE = re.compile(rb"\n\r?\n")
+_SHA1_LABEL = re.compile("sha1:([A-Z2-7]{32})")
 
 _COMMON_FIELDS = [
     ("page_id", pa.int64()),
@@ -44,7 +49,7 @@ _COMMON_FIELDS = [
     ("refers_to", pa.int64()),
     ("payload_digest", pa.string()),
 ]
-_INDEX = pa.schema(
+INDEX = pa.schema(
     [*_COMMON_FIELDS, ("file_name", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
 )
 _RECORDS = pa.schema([*_COMMON_FIELDS, ("payload_bytes", pa.int64()), ("payload", pa.binary())])
@@ -123,11 +128,11 @@ def _write_files(path: str, date: str, file_bytes: int, batches: Iterator) -> It
                 entries.append(entry | {"file_name": name, "offset": offset, "length": len(member)})
                 offset += target.write(member)
                 if len(entries) == _ROWS_AT_ONCE:
-                    yield pa.RecordBatch.from_pylist(entries, _INDEX)
+                    yield pa.RecordBatch.from_pylist(entries, INDEX)
                     entries = []
                 if offset >= file_bytes:
                     break
-        yield pa.RecordBatch.from_pylist(entries, _INDEX)
+        yield pa.RecordBatch.from_pylist(entries, INDEX)
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -160,7 +165,7 @@ def write_archive(
     pages = spread(one_per_id(pages, "page_id", "payload", "url"))
     revisits = broadcast_if_small(materialize(_revisits(pages, min_revisit_bytes)))
     write = partial(_write_files, path, date, file_bytes)
-    index = pages.join(revisits, "page_id", "left").mapInArrow(write, from_arrow_schema(_INDEX))
+    index = pages.join(revisits, "page_id", "left").mapInArrow(write, from_arrow_schema(INDEX))
     index.write.parquet(f"{path}/index")
     return read_index(spark, path)
 
@@ -189,46 +194,65 @@ def coalesce_ranges(
 
 
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = message.partition(b"\r\n\r\n")
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
-
-
-def _parse_record(member: bytes) -> dict:
-    fields, rest = _split_head(gzip.decompress(member))
-    http_fields, payload = _split_head(rest[: int(fields["Content-Length"])])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    is_response = fields["WARC-Type"] == "response"
-    if is_response and _digest(payload) != digest:
-        raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
-    return {
-        "page_id": int(fields["WARC-Page-ID"]),
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "refers_to": None if is_response else int(fields["WARC-Refers-To-Page-ID"]),
-        "payload_digest": digest,
-        "payload_bytes": len(payload) if is_response else int(http_fields["Content-Length"]),
-        "payload": payload if is_response else None,
-    }
-
-
-def _fetch(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folder = Folder(f"{path}/records")
+    """The fields of a WARC or HTTP message by their lower-cased names, and what follows them."""
+    head, *rest = _EMPTY_LINE.split(message, 1)
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, b"".join(rest)
+
+
+def _page_id(fields: dict[str, str], own: str, standard: str) -> int | None:
+    """The id that `write_archive` stored, or else a hash of the record id that any writer gives."""
+    if own in fields:
+        return int(fields[own])
+    return xxhash.xxh3_64_intdigest(fields[standard].encode()) >> 1 if standard in fields else None
+
+
+def parse_record(record: bytes) -> dict | None:
+    """What a response or revisit says; None for any other record. Damage raises `ValueError`."""
+    fields, rest = _split_head(record)
+    page_id = _page_id(fields, "warc-page-id", "warc-record-id")
+    kind, size = fields.get("warc-type"), int(fields.get("content-length", -1))
+    if page_id is None or kind is None or not 0 <= size <= len(rest):
+        raise ValueError("not a complete WARC record")
+    if kind not in ("response", "revisit"):
+        return None
+    block = rest[:size]
+    http_fields, payload = _split_head(block) if block.startswith(b"HTTP/") else ({}, block)
+    declared = _SHA1_LABEL.fullmatch(fields.get("warc-payload-digest", ""))
+    page = {"page_id": page_id, "url": fields.get("warc-target-uri"), "record_type": kind}
+    if kind == "revisit":
+        length = http_fields.get("content-length", "")
+        return page | {
+            "refers_to": _page_id(fields, "warc-refers-to-page-id", "warc-refers-to"),
+            "payload_digest": declared and declared[1],
+            "payload_bytes": int(length) if re.fullmatch("[0-9]{1,18}", length) else None,
+        }
+    digest = _digest(payload)
+    # Writers disagree on whether the digest of a body sent in chunks covers their framing.
+    if declared and declared[1] != digest and "transfer-encoding" not in http_fields:
+        raise ValueError(f"the payload of page {page_id} does not match its digest")
+    return page | {"payload_digest": digest, "payload_bytes": len(payload), "payload": payload}
+
+
+def _fetch(files_dir: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder = Folder(files_dir)
     for request in coalesce_ranges(_rows(batches)):
         start, last = request[0]["offset"], request[-1]
         with folder.open(last["file_name"]) as source:
             data = source.read_at(last["offset"] + last["length"] - start, start)
         spans = ((entry["offset"] - start, entry["length"]) for entry in request)
-        records = [_parse_record(data[at : at + length]) for at, length in spans]
+        records = [parse_record(gzip.decompress(data[at : at + length])) for at, length in spans]
         yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
 
-def read_records(selected: DataFrame, path: str) -> DataFrame:
+def read_records(selected: DataFrame, path: str, files_dir: str | None = None) -> DataFrame:
     """Read the records that some rows of an archive's index point to; damage raises an error.
 
     Returns what the records say: `page_id`, `url`, `record_type`, `refers_to`, the
     `payload_digest` and `payload_bytes` of the full payload, and for a response the `payload`.
+    `files_dir` names the folder of the files if they lie outside the archive.
     """
-    fetch = partial(_fetch, qualified_path(selected.sparkSession, path))
+    fetch = partial(_fetch, qualified_path(selected.sparkSession, files_dir or f"{path}/records"))
     entries = selected.select("file_name", "offset", "length")
     # Index rows are tiny, so the number of tasks follows the bytes that they point to.
     spans = (entries.agg(F.sum("length")).first()[0] or 0) // _TASK_SPAN_BYTES
@@ -240,14 +264,17 @@ def read_records(selected: DataFrame, path: str) -> DataFrame:
     )
 
 
-def read_pages(selected: DataFrame, path: str) -> DataFrame:
+def read_pages(selected: DataFrame, path: str, files_dir: str | None = None) -> DataFrame:
     """`page_id`, `url` and `html` for some rows of the index, with revisits resolved.
 
-    Each payload is read once, however many of the selected pages have it.
+    Each payload is read once, however many of the selected pages have it. Bytes that are not
+    UTF-8 become U+FFFD. A revisit whose response is not in the index has a null html.
     """
     wanted = selected.select("page_id", "url", F.coalesce("refers_to", "page_id").alias("holder"))
     holders = wanted.select(F.col("holder").alias("page_id")).distinct()
     responses = read_index(selected.sparkSession, path).join(holders, "page_id", "left_semi")
-    html = read_records(responses, path).selectExpr("page_id AS holder", "string(payload) AS html")
+    html = read_records(responses, path, files_dir).selectExpr(
+        "page_id AS holder", "make_valid_utf8(string(payload)) AS html"
+    )
     # The planner sees only the size of the index here, which says nothing of the payloads.
-    return wanted.join(html.hint("merge"), "holder").drop("holder")
+    return wanted.join(html.hint("merge"), "holder", "left").drop("holder")
