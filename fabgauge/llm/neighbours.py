@@ -14,12 +14,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fabgauge.execution import materialize, no_rows
 from fabgauge.llm.corpus import one_per_id
 from fabgauge.llm.hamming import CODE_BITS, MultiIndex, Quantizer
+from fabgauge.llm.model_files import read_arrays, write_arrays
 
 # The codes are learned from at most so many numbers, and a shard or block holds about as many.
 SAMPLE_VALUES = 2**19
@@ -98,6 +99,23 @@ def build_vector_index(
     return VectorIndex(coded, size, dimensions, quantizer, shard_values)
 
 
+def save_vector_index(index: VectorIndex, path: str) -> None:
+    """Store an index in a new folder, for searches by later applications."""
+    index.vectors.write.parquet(f"{path}/vectors")
+    shape = {"shape": np.array([index.size, index.dimensions, index.shard_values])}
+    learned = vars(index.quantizer) if index.quantizer else {}
+    write_arrays(index.vectors.sparkSession, f"{path}/quantizer.npz", shape | learned)
+
+
+def load_vector_index(spark: SparkSession, path: str) -> VectorIndex:
+    """The index that `save_vector_index` stored."""
+    learned = read_arrays(spark, f"{path}/quantizer.npz")
+    size, dimensions, shard_values = learned.pop("shape").tolist()
+    vectors = spark.read.parquet(f"{path}/vectors")
+    quantizer = Quantizer(**learned) if learned else None
+    return VectorIndex(vectors, size, dimensions, quantizer, shard_values)
+
+
 def _sample(rows: DataFrame, size: int, wanted: int) -> DataFrame:
     """A fixed pseudo-random choice of rows, thinned out first so that few meet in one task."""
     order = F.xxhash64("vec_id")

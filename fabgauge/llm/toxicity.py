@@ -6,12 +6,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fabgauge.execution import materialize, spread
 from fabgauge.llm.arrays import from_lists, to_lists
 from fabgauge.llm.corpus import bound_batches, texts_of
+from fabgauge.llm.model_files import read_arrays, write_arrays
 from fabgauge.llm.subword_model import CLASSES, Shares, SubwordBags, SubwordModel
 from fabgauge.llm.words import text_chunks
 
@@ -129,6 +130,16 @@ def train_toxicity(
     return model
 
 
+def save_toxicity_model(spark: SparkSession, model: SubwordModel, file: str) -> None:
+    """Store a model, so that later corpora are judged alike and need no labels."""
+    write_arrays(spark, file, vars(model))
+
+
+def load_toxicity_model(spark: SparkSession, file: str) -> SubwordModel:
+    """The model that `save_toxicity_model` stored."""
+    return SubwordModel(**read_arrays(spark, file))
+
+
 def toxicity_score(model: SubwordModel, text: Column) -> Column:
     """The probability that a whole text, however long, is toxic.
 

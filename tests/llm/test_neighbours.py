@@ -4,7 +4,12 @@ import numpy as np
 import pytest
 
 from fabgauge.llm.hamming import MultiIndex, Quantizer
-from fabgauge.llm.neighbours import build_vector_index, find_neighbours
+from fabgauge.llm.neighbours import (
+    build_vector_index,
+    find_neighbours,
+    load_vector_index,
+    save_vector_index,
+)
 from tests.llm.corpora import with_clashes
 from tests.llm.plain import cosine, nearest
 from tests.support import assert_same_rows, frame
@@ -67,3 +72,15 @@ def test_ties_odd_vectors_and_queries_with_too_few_rows_in_reach(spark):
 def test_without_other_vectors_nothing_is_found(spark, rows):
     table = embeddings(spark, rows)
     assert find_neighbours(build_vector_index(table), table, 5).isEmpty()
+
+
+@pytest.mark.parametrize("count", [0, 60])
+def test_a_stored_index_finds_the_same_neighbours(spark, tmp_path, count):
+    table = embeddings(spark, enumerate(np.random.default_rng(22).normal(size=(count, 4)).tolist()))
+    built = build_vector_index(table)
+    save_vector_index(built, str(tmp_path))
+    before, after = (
+        sorted(find_neighbours(index, table, 2, radius=20).collect())
+        for index in (built, load_vector_index(spark, str(tmp_path)))
+    )
+    assert before == after and len(after) == 2 * count

@@ -4,7 +4,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fabgauge.llm.toxicity import Training, drop_toxic, toxicity_score, train_toxicity
+from fabgauge.llm.toxicity import (
+    Training,
+    drop_toxic,
+    load_toxicity_model,
+    save_toxicity_model,
+    toxicity_score,
+    train_toxicity,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, with_odd_rows, words
 from tests.support import frame
 
@@ -53,3 +60,10 @@ def test_without_toxic_examples_everything_is_clean(spark, labels):
     docs = documents(spark, [(1, "some words")])
     model = train_toxicity(docs, frame(spark, LABELS, labels), Training(max_documents=1))
     assert drop_toxic(docs, model).count() == 1
+
+
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    file, texts = str(tmp_path / "toxicity.npz"), pa.array([*INSULTS, "pleasant", ""])
+    save_toxicity_model(spark, model, file)
+    scores = load_toxicity_model(spark, file).probabilities(texts)
+    assert scores.tolist() == model.probabilities(texts).tolist()
