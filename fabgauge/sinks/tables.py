@@ -6,7 +6,7 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,23 +36,30 @@ class VersionedTable:
         self._folder = Folder(location)
         self._known: dict[str, Version] = {}
 
-    def versions(self) -> list[Version]:
-        """The completed writes, oldest first."""
+    def _newest_first(self) -> Iterator[Version]:
+        """The completed writes. A marker is read only when it is reached, and only once."""
         markers = [name for name in self._folder.names() if re.fullmatch(r"_\d+\.json", name)]
-        for name in markers:
+        for name in reversed(markers):
             if name not in self._known:
                 self._known[name] = Version(**json.loads(self._folder.read(name)))
-        return [self._known[name] for name in markers]
+            yield self._known[name]
+
+    def versions(self) -> list[Version]:
+        """The completed writes, oldest first."""
+        return list(self._newest_first())[::-1]
 
     def live_versions(self) -> list[Version]:
         """The latest snapshot and all writes after it. Older folders may be expired."""
-        versions = self.versions()
-        start = max((n for n, version in enumerate(versions) if version.snapshot), default=0)
-        return versions[start:]
+        live = []
+        for version in self._newest_first():
+            live.append(version)
+            if version.snapshot:
+                break
+        return live[::-1]
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag was completed."""
-        return any(version.tag == tag for version in self.versions())
+        return any(version.tag == tag for version in self._newest_first())
 
     def path(self, version: Version) -> str:
         """The folder that holds one write."""

@@ -246,3 +246,13 @@ def test_documents_with_equal_headers_get_distinct_names_across_runs(spark, tmp_
     )
     assert len(names) == 5
     assert [serial for serial in "ABC" if plain.format(serial) in names] == ["A", "C"]
+
+
+def test_reading_a_table_opens_no_marker_before_its_latest_snapshot(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    for number in range(3):
+        table.append(spark.range(number, number + 1), snapshot=number == 1)
+    # Deliberately corrupted for the test: opening this marker would raise.
+    min(tmp_path.glob("_*.json")).write_text("not JSON")
+    rows = VersionedTable(spark, str(tmp_path)).read().collect()
+    assert sorted(row.id for row in rows) == [1, 2]
