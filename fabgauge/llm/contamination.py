@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fabgauge.execution import materialize
-from fabgauge.llm.corpus import one_per_id, with_new_words, without_ids
+from fabgauge.llm.corpus import one_per_id, with_new_words
+from fabgauge.llm.id_lists import without_ids
 from fabgauge.llm.positional_index import build_index, document_lengths, find_windows
 
 

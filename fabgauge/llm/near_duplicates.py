@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from fabgauge.execution import materialize
 from fabgauge.llm.arrays import bounds_of, from_lists, ranges, row_numbers, sorted_set, to_lists
-from fabgauge.llm.corpus import one_per_id, only_ids, texts_of, without_ids
+from fabgauge.llm.corpus import one_per_id, texts_of
+from fabgauge.llm.id_lists import only_ids, without_ids
 from fabgauge.llm.words import SPACED_WORD, mix, run_fingerprints, split_words, text_chunks
 from fabgauge.operators.components import component_roots
 from fabgauge.operators.reduce import attach_summary

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fabgauge.execution import broadcast_if_small, materialize
+from fabgauge.execution import materialize
 from fabgauge.llm.arrays import (
     bounds_of,
     from_bytes,
@@ -30,7 +30,8 @@ from fabgauge.llm.arrays import (
     to_lists,
     to_strings,
 )
-from fabgauge.llm.corpus import BROADCAST_IDS, join_by_id, one_per_id, texts_of, unused_name
+from fabgauge.llm.corpus import one_per_id, texts_of, unused_name
+from fabgauge.llm.id_lists import attach_values
 from fabgauge.llm.suffix_trees import GROUP_SUFFIXES, maximal_repeats
 from fabgauge.llm.words import (
     SPACED_WORD,
@@ -108,13 +109,6 @@ def _shared_runs(texts: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _attach_lists(docs: DataFrame, lists: DataFrame, name: str, how: str) -> DataFrame:
-    """Join a materialized list per document; broadcast if all lists together are short."""
-    entries = lists.agg(F.sum(F.size(name))).first()[0] or 0
-    small = broadcast_if_small(lists, BROADCAST_IDS) if entries <= 8 * BROADCAST_IDS else lists
-    return join_by_id(docs, small, how)
-
-
 def find_repeats(
     docs: DataFrame, min_words: int = MIN_WORDS, group_suffixes: int = GROUP_SUFFIXES
 ) -> DataFrame:
@@ -125,7 +119,8 @@ def find_repeats(
     `doc_id` are left out, a repeated id counts once, and other columns are ignored.
     """
     texts = texts_of(docs)
-    suspects = _attach_lists(texts, materialize(_shared_runs(texts, min_words)), "shared", "inner")
+    shared = materialize(_shared_runs(texts, min_words))
+    suspects = attach_values(texts, shared, "shared").where("shared IS NOT NULL")
     layout = "doc_id long, start long, words array<long>"
     stretches = materialize(suspects.mapInArrow(partial(_stretches, min_words), layout))
     return maximal_repeats(stretches, min_words, group_suffixes)
@@ -159,7 +154,7 @@ def cut_repeats(docs: DataFrame, repeats: DataFrame, drop_emptied: bool = False)
     """
     spans, rest = unused_name(docs, "spans"), unused_name(docs, "rest")
     lists = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias(spans))
-    joined = _attach_lists(one_per_id(docs, "doc_id", "text"), materialize(lists), spans, "left")
+    joined = attach_values(one_per_id(docs, "doc_id", "text"), materialize(lists), spans)
     is_cut = F.col(spans).isNotNull()
     # Marked so that the planner does not copy it into the filter below and run it twice.
     cut = F.arrow_udf(_cut, "string").asNondeterministic()

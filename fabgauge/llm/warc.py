@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fabgauge.execution import broadcast_if_small, materialize, spread
+from fabgauge.execution import materialize, spread
 from fabgauge.filesystem import Folder
 from fabgauge.llm.corpus import one_per_id
+from fabgauge.llm.id_lists import attach_values
 from fabgauge.operators.reduce import attach_summary
 from fabgauge.session import qualified_path
 
@@ -163,10 +164,10 @@ def write_archive(
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     pages = pages.select(F.col("page_id").cast("long"), "url", payload)
     pages = spread(one_per_id(pages, "page_id", "payload", "url"))
-    revisits = broadcast_if_small(materialize(_revisits(pages, min_revisit_bytes)))
+    revisits = materialize(_revisits(pages, min_revisit_bytes))
+    pages = attach_values(pages, revisits, "refers_to", "page_id")
     write = partial(_write_files, path, date, file_bytes)
-    index = pages.join(revisits, "page_id", "left").mapInArrow(write, from_arrow_schema(INDEX))
-    index.write.parquet(f"{path}/index")
+    pages.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{path}/index")
     return read_index(spark, path)
 
 

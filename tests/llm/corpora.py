@@ -12,6 +12,7 @@ from tests.support import frame
 CLASHING = (
     "rank count row key keys words spans rest shared start length ids label score component host"
     " original blocks matches payload code joined_id n_words position a.b"
+    " is_listed block id value _metadata"
 ).split()
 
 ODD_TEXTS = (

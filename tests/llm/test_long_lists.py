@@ -1,9 +1,17 @@
-"""Lists of ids and spans that are too long to broadcast are joined by a shuffle instead."""
+"""Lists of ids and spans that are too long to broadcast reach the texts all the same."""
+
+from datetime import datetime
 
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from fabgauge.llm import corpus, repeats
+from fabgauge.execution import materialize
+from fabgauge.llm import id_lists
 from fabgauge.llm.contamination import drop_contaminated
+from fabgauge.llm.near_duplicates import Similarity, drop_near_duplicates
+from fabgauge.llm.repeats import cut_repeats, find_repeats
+from fabgauge.llm.warc import write_archive
 from fabgauge.session import temporary_settings
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows, frame
@@ -12,25 +20,72 @@ ROWS = [(1, "a b c"), (2, "x a b c y"), (3, "a b c"), (4, None), (5, "p q r")]
 
 
 @pytest.fixture(autouse=True)
-def no_broadcasts(spark, monkeypatch):
-    for module in (corpus, repeats):
-        monkeypatch.setattr(module, "BROADCAST_IDS", 0)
+def as_if_large(spark, monkeypatch):
+    monkeypatch.setattr(id_lists, "BROADCAST_IDS", 0)
+    monkeypatch.setattr(id_lists, "BLOCK_ROWS", 7)
+    monkeypatch.setattr("fabgauge.execution.MIN_CORE_BYTES", 0)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 
-def assert_shuffled_to(kept, expected, capsys):
+def stored(docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/docs")
+    return docs.sparkSession.read.parquet(f"{tmp_path}/docs")
+
+
+@pytest.fixture(params=["computed", "stored"])
+def docs(request, spark, tmp_path):
+    rows = documents(spark, ROWS)
+    return stored(rows, tmp_path) if request.param == "stored" else rows
+
+
+def assert_kept(docs, kept, expected, capsys):
     kept.explain()
-    assert "Broadcast" not in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan and ("Exchange" in plan) == (not docs.inputFiles())
+    assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
-def test_repeats_are_cut(spark, capsys):
-    docs = documents(spark, ROWS)
-    kept = repeats.cut_repeats(docs, repeats.find_repeats(docs, 3), drop_emptied=True)
-    assert_shuffled_to(kept, [ROWS[0], (2, "x y"), *ROWS[3:]], capsys)
+def test_repeats_are_cut(docs, capsys):
+    kept = cut_repeats(docs, find_repeats(docs, 3), drop_emptied=True)
+    assert_kept(docs, kept, [ROWS[0], (2, "x y"), *ROWS[3:]], capsys)
 
 
-def test_contaminated_documents_go(spark, capsys):
+def test_contaminated_documents_go(spark, docs, capsys):
     benchmark = frame(spark, "item_id long, text string", [(1, "A b c")])
-    assert_shuffled_to(drop_contaminated(documents(spark, ROWS), benchmark), ROWS[3:], capsys)
+    assert_kept(docs, drop_contaminated(docs, benchmark), ROWS[3:], capsys)
+
+
+def test_near_duplicates_go(spark, tmp_path, capsys):
+    docs = stored(documents(spark, ROWS), tmp_path)
+    kept = drop_near_duplicates(docs, Similarity(shingle_words=1, threshold=0.6))
+    assert_kept(docs, kept, [ROWS[0], *ROWS[3:]], capsys)
+
+
+def test_revisits_find_their_response(spark, tmp_path):
+    pages = frame(spark, "page_id long, html string", ROWS).withColumn("url", F.lit("about:blank"))
+    index = write_archive(stored(pages, tmp_path), f"{tmp_path}/archive", datetime(2025, 1, 2))
+    assert_same_rows(index.select("page_id", "refers_to").dropna(), [(3, 1)])
+
+
+def test_side_files_give_what_a_join_gives_however_the_scan_is_split(spark, tmp_path):
+    rows = [(n % 150 if n % 11 else None, f"text {n}") for n in range(200)]
+    docs = stored(frame(spark, "doc_id int, text string", rows).repartition(3), tmp_path)
+    docs = docs.where("text != 'text 3'")
+    ids = spark.range(-9, 60, 3).toDF("doc_id")
+    listed = materialize(ids.withColumn("spans", F.array(F.struct("doc_id"))))
+    attached = id_lists.attach_values(docs, listed, "spans")
+    tiny = {
+        "spark.sql.files.maxPartitionBytes": 300,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 5,
+    }
+    with temporary_settings(spark, tiny):
+        assert_same_rows(attached, docs.join(listed, "doc_id", "left").collect())
+
+
+def test_a_missing_side_file_fails_the_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_lists, "run", lambda writes: None)
+    docs = stored(documents(spark, ROWS), tmp_path)
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        id_lists.without_ids(docs, spark.range(2).toDF("doc_id")).collect()

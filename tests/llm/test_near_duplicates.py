@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from fabgauge.llm import corpus
+from fabgauge.llm import id_lists
 from fabgauge.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import documents, with_odd_rows, words
 from tests.llm.plain import duplicate_groups
@@ -38,7 +38,7 @@ def test_groups_equal_those_from_all_pairs(spark, copies, block_weight):
 
 
 def test_one_row_of_each_group_stays_also_without_broadcasts(spark, copies, monkeypatch):
-    monkeypatch.setattr(corpus, "BROADCAST_IDS", 0)
+    monkeypatch.setattr(id_lists, "BROADCAST_IDS", 0)
     rows, texts = copies
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
