@@ -101,39 +101,58 @@ def number_rows(
     )
 
 
-def dense_positions(
+def position_masks(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """The integer positions taken in each group, as a `_mask` of 64 bits per `_word`."""
+    return df.groupBy(*keys, F.shiftright(position, 6).alias("_word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, `{position}` & 63)) AS _mask")
+    )
+
+
+def masks_with(masks: DataFrame, position: int | None) -> DataFrame:
+    """Those of `position_masks` in which one position is taken."""
+    word, bit = divmod(position, 64) if position is not None else (None, 0)
+    return masks.where((F.col("_word") == word) & (F.getbit("_mask", F.lit(bit)) == 1))
+
+
+def rank_in_masks(
     df: DataFrame,
+    masks: DataFrame,
     keys: Sequence[str],
     position: str,
     name: str,
-    among: DataFrame | None = None,
     bring: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the rank, from 1 and without gaps, of an integer position within its group.
+    """Add the rank of a position among those in the `position_masks` of its group or subgroups.
 
-    The positions taken `among` the rows (by default of `df` itself) are folded into 64-bit
-    masks before the shuffle. A rank is then the number of bits set up to the row's own, and
-    the only window runs over masks: 16,384 of them for a sheet of a million rows. Columns of
-    `among` that are constant within a group come along if they are named in `bring`.
+    A rank is the number of bits set up to the row's own, so the only window runs over masks:
+    16,384 of them for a sheet of a million rows. Columns of `masks` that are constant within a
+    group come along if they are named in `bring`.
     """
-    word, bit = F.expr(f"shiftright(`{position}`, 6)"), f"(`{position}` & 63)"
-    masks = (
-        (df if among is None else among)
-        .groupBy(*keys, *bring, word.alias("_word"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _mask"))
-    )
+    merged = masks.groupBy(*keys, *bring, "_word").agg(F.bit_or("_mask").alias("_mask"))
     taken = F.bit_count("_mask")
-    index = masks.withColumn(
+    index = merged.withColumn(
         "_before", F.sum(taken).over(Window.partitionBy(*keys).orderBy("_word")) - taken
     )
-    rank = F.expr(f"int(_before + bit_count(shiftleft(_mask, 63 - {bit})))")
+    rank = F.expr(f"int(_before + bit_count(shiftleft(_mask, 63 - (`{position}` & 63))))")
     return (
-        attach_summary(df.withColumn("_word", word), index, [*keys, "_word"])
+        attach_summary(df.withColumn("_word", F.shiftright(position, 6)), index, [*keys, "_word"])
         .withColumn(name, rank)
         .drop("_word", "_mask", "_before")
     )
 
 
+def dense_positions(
+    df: DataFrame, keys: Sequence[str], position: str, name: str, among: DataFrame | None = None
+) -> DataFrame:
+    """Add the rank, from 1 and without gaps, of an integer position within its group.
+
+    The positions taken `among` the rows (by default of `df` itself) are folded into masks before
+    the shuffle.
+    """
+    masks = position_masks(df if among is None else among, keys, position)
+    return rank_in_masks(df, masks, keys, position, name)
+
+
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,

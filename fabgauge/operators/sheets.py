@@ -9,10 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fabgauge.execution import fills_cluster
+from fabgauge.execution import fills_cluster, materialize
 from fabgauge.functions.columns import ColumnOrName, any_of, first_match
 from fabgauge.functions.text import SPACE, ascii_upper, clean_text, regex_literal, trim
-from fabgauge.operators.ordered import dense_positions
+from fabgauge.operators.ordered import dense_positions, masks_with, position_masks, rank_in_masks
 from fabgauge.operators.ranges import UNBOUNDED, CellRange
 from fabgauge.operators.records import Field, map_fields, reject
 from fabgauge.operators.reduce import LINEAGE, attach_summary, keep_best
@@ -88,19 +88,16 @@ def compact_grid(cells: DataFrame, bound_row: int | None = None, columns: bool =
     """Add `new_row` and `new_col`: positions once each sheet's empty rows and columns are gone.
 
     In a sheet that has `bound_row`, what lies right of that row's last cell is discarded first.
-    The cut is worked out on one summary per row, and reaches the cells with their new row.
+    One scan reduces the cells to a bitmap of each column. The cut and both numberings are worked
+    out on that, and a second scan applies them.
     """
-    ends = (
-        cells.where(F.col("row_no") == F.lit(bound_row))
-        .groupBy(*SHEET)
-        .agg(F.max("col_no").alias("_last_col"))
-    )
+    filled = materialize(position_masks(cells, [*SHEET, "col_no"], "row_no"))
+    ends = masks_with(filled, bound_row).groupBy(*SHEET).agg(F.max("col_no").alias("_last_col"))
     inside = "_last_col IS NULL OR col_no <= _last_col"
-    row_starts = cells.groupBy(*SHEET, "row_no").agg(F.min("col_no").alias("col_no"))
-    rows = attach_summary(row_starts, ends, SHEET, "left").where(inside)
-    grid = dense_positions(cells, SHEET, "row_no", "new_row", among=rows, bring=["_last_col"])
+    kept = attach_summary(filled, ends, SHEET, "left").where(inside)
+    grid = rank_in_masks(cells, kept, SHEET, "row_no", "new_row", bring=["_last_col"])
     grid = grid.where(inside).drop("_last_col")
-    return dense_positions(grid, SHEET, "col_no", "new_col", among=cells) if columns else grid
+    return dense_positions(grid, SHEET, "col_no", "new_col", among=filled) if columns else grid
 
 
 def unstack_groups(
