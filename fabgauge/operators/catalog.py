@@ -61,6 +61,19 @@ def narrow_to_files(scan: DataFrame, files: DataFrame, key: str = "file_id") ->
     return in_files(scan, files, key)
 
 
+def listing_of(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Enough of the listing to join with `rows`, such as a micro-batch, by `file_id`.
+
+    A large listing is scanned only within their range of ids and cut down to their files, so that
+    neither side of the join is shuffled unless those files are too many.
+    """
+    if not fills_cluster(files):
+        return files
+    ids = materialize(rows.select("file_id").distinct())
+    in_range = F.col("file_id").between(*ids.agg(F.min("file_id"), F.max("file_id")).first())
+    return broadcast_if_small(materialize(in_files(files.where(in_range), broadcast_if_small(ids))))
+
+
 def search_catalog(files: DataFrame, searches: Sequence[FileSearch]) -> DataFrame:
     """Each file that any search finds, once, with its number of `search_hits`; no shuffle."""
     found = [search.condition() for search in searches]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fabgauge.cli import available_jobs
 from fabgauge.execution import broadcast_if_small
-from fabgauge.operators.catalog import narrow_to_files
+from fabgauge.operators.catalog import listing_of, narrow_to_files
 from fabgauge.operators.enrich import LotPolicy, check_lots
 from fabgauge.operators.reduce import keep_best, stamp_latest
 from fabgauge.plans.drops.facet import newest_facet_workbooks
@@ -17,7 +17,9 @@ from fabgauge.plans.logs import process_control, quality
 from fabgauge.plans.particles import exports
 from fabgauge.plans.workbooks import bar_thickness, coating_reports, grids, probe, spec_reports
 from fabgauge.plans.workbooks.configured import configured_measurement_job
+from fabgauge.plans.workbooks.step_height import step_height_records
 from fabgauge.session import job_folder, shared_folder, temporary_settings
+from fabgauge.settings import AS_OF
 from fabgauge.sinks.cursors import RowCursors
 from fabgauge.sources.tables import read_tables
 from fabgauge.streaming.particles import stream_particle_peak
@@ -114,6 +116,27 @@ def test_row_cursors_need_no_further_scan(spark, small_dir):
     assert "FileScan" not in final_plan(*store.call_args.args)
 
 
+def test_a_compacted_grid_scans_the_cells_once_after_its_bitmap(spark, small_dir):
+    grid = grids.compact_sheet_grid(spark, small_dir)
+    for result in (grid, step_height_records(spark, small_dir, AS_OF)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"FileScan.*col_no", plan)) == 1
+
+
+def test_a_batch_meets_only_its_own_part_of_a_large_listing(spark, small_dir, monkeypatch):
+    (files,) = read_tables(spark, small_dir, "share_files")
+    first, _, third = files.orderBy("file_id").take(3)
+    batch = files.where(F.col("file_id").isin(first.file_id, third.file_id)).select("file_id")
+    monkeypatch.setattr("fabgauge.execution.MIN_CORE_BYTES", 0)
+    with temporary_settings(spark, AS_IF_LARGE):
+        listing = listing_of(batch.union(batch), files)
+        assert_same_rows(listing, [first, third])
+        assert "hashpartitioning" not in final_plan(batch.join(listing, "file_id"))
+        assert listing_of(batch.limit(0), files).isEmpty()
+        peaks = stream_particle_peak(spark, small_dir, pace=Pace(batches=2))
+    assert_same_rows(peaks, run_sql(small_dir, ON_TIME_PEAKS_SQL)[1])
+
+
 def test_a_pick_is_reduced_before_the_shuffle(spark):
     plan = final_plan(keep_best(hot_rows(spark), ["serial_no"], ["payload"]))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
