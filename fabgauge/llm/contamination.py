@@ -29,7 +29,7 @@ def measure_contamination(
     contaminated. An item without an id still hits words but is not listed, and items that share
     an id are listed once. An empty benchmark hits nothing.
     """
-    matches = find_windows(index, benchmark, rule.window_words, rule.slop)
+    matches = find_windows(index, benchmark, rule.window_words, rule.slop, merge=True)
     hits = (
         with_new_words(matches)
         .groupBy("doc_id")

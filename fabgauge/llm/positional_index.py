@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fabgauge.execution import materialize
-from fabgauge.llm.arrays import bounded_slices, bounds_of, ranges, row_numbers, to_lists
+from fabgauge.llm.arrays import bounded_slices, bounds_of, ranges, row_numbers, run_bounds, to_lists
 from fabgauge.llm.corpus import texts_of
 from fabgauge.llm.words import PLAIN_WORD, split_words, text_chunks
 
@@ -155,17 +155,29 @@ def _occurrences(postings: _Postings, phrases: _Phrases, slop: int) -> Iterator[
         yield possible[rows], docs, starts
 
 
-def _search(items: pa.Table, window_words: int, slop: int, batches: Iterator) -> Iterator:
+def _passages(items: np.ndarray, docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+    """Join the matches of an item that overlap. They are equally long, so they end in order."""
+    order = np.lexsort((starts, items))
+    items, docs, starts, ends = (column[order] for column in (items, docs, starts, ends))
+    runs = run_bounds(items, np.cumsum(starts >= np.roll(ends, 1)))
+    return items[runs[:-1]], docs[runs[:-1]], starts[runs[:-1]], ends[runs[1:] - 1]
+
+
+def _search(
+    items: pa.Table, window_words: int, slop: int, merge: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     phrases = _phrases(items, window_words)
     for segment in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
         postings = _Postings(segment, phrases.terms)
         for windows, docs, starts in _occurrences(postings, phrases, slop):
-            first, end = postings.doc_bounds[docs], postings.doc_bounds[docs + 1]
-            ends = np.minimum(starts + phrases.lengths[windows], end)
+            owners = phrases.items[windows]
+            ends = np.minimum(starts + phrases.lengths[windows], postings.doc_bounds[docs + 1])
+            if merge:
+                owners, docs, starts, ends = _passages(owners, docs, starts, ends)
             columns = {
                 "doc_id": segment["doc_ids"].flatten().take(docs),
-                "item_id": phrases.item_ids.take(phrases.items[windows]),
-                "start": starts - first,
+                "item_id": phrases.item_ids.take(owners),
+                "start": starts - postings.doc_bounds[docs],
                 "length": ends - starts,
             }
             yield pa.record_batch(columns)
@@ -177,6 +189,7 @@ def find_windows(
     window_words: int,
     slop: int = 0,
     block_bytes: int = QUERY_BLOCK_BYTES,
+    merge: bool = False,
 ) -> DataFrame:
     """Every place where `window_words` consecutive words of an item (`item_id`, `text`) occur.
 
@@ -184,6 +197,9 @@ def find_windows(
     window, and one without words has none. Repeated items count once. With `slop` this is a
     proximity search: a match starts at the window's first word, and each other word may stand up
     to so many places from where the window has it. The span is as long as the window.
+
+    With `merge`, overlapping matches of an item are joined as they are found. The spans cover the
+    same words, but a quoted passage is about one row rather than one per word.
     """
     texts = items.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct()
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -191,7 +207,7 @@ def find_windows(
 
     def search_block(number: int) -> DataFrame:
         block = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        search = partial(_search, block.toArrow(), window_words, slop)
+        search = partial(_search, block.toArrow(), window_words, slop, merge)
         return materialize(index.mapInArrow(search, _MATCHES))
 
     return reduce(DataFrame.union, map(search_block, range(blocks)))

@@ -48,6 +48,21 @@ def test_proximity_matches_do_not_depend_on_which_word_is_rarest(spark):
     assert_same_rows(found.select("doc_id", "start"), expected)
 
 
+def test_merged_matches_cover_the_same_words_in_fewer_rows(spark):
+    rng = random.Random(21)
+    quoted = [f"p{n}" for n in range(40)]
+    texts = [quoted, quoted, *(words(rng, 30, 3) for _ in range(30))]
+    index = build_index(documents(spark, enumerate(map(" ".join, texts))))
+    items = benchmark(spark, [(n, " ".join(texts[n])) for n in range(1, 5)] + [(9, "w1")])
+    each, merged = (find_windows(index, items, 4, merge=merge).collect() for merge in (False, True))
+
+    def covered(spans):
+        return {(doc, item, start + n) for doc, item, start, length in spans for n in range(length)}
+
+    assert covered(merged) == covered(each)
+    assert sorted(row for row in merged if row.doc_id < 2) == [(0, "1", 0, 40), (1, "1", 0, 40)]
+
+
 def test_a_twentieth_of_the_words_makes_a_document_contaminated(spark):
     passage = " ".join(f"p{n}" for n in range(15))
     rows = [(1, passage + " x" * 285), (2, passage + " x" * 286), (3, None), (4, "solo")]
