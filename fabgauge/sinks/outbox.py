@@ -6,6 +6,7 @@ one under the same names and with the same bytes.
 """
 
 import logging
+import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -22,13 +23,14 @@ from fabgauge.functions.columns import fingerprint
 from fabgauge.functions.times import time_literal
 from fabgauge.operators.enrich import LotPolicy
 from fabgauge.operators.records import is_accepted
-from fabgauge.operators.reduce import keep_best
+from fabgauge.operators.reduce import keep_best, union_batches
 from fabgauge.sinks.tables import Version, VersionedTable
 
 logger = logging.getLogger(__name__)
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
+PACK_WRITES = 64
 
 
 def run_tag(as_of: datetime) -> str:
@@ -89,10 +91,35 @@ class Identity:
 
 
 class Ledger:
-    """What a job has published and quarantined so far."""
+    """What a job has published and quarantined so far.
+
+    Every run or micro-batch adds a small write. Older writes are copied into packs, so that a look
+    at the whole history opens a few large files instead.
+    """
 
     def __init__(self, spark: SparkSession, job_folder: str):
         self.table = VersionedTable(spark, f"{job_folder}/ledger")
+        self._packs = VersionedTable(spark, f"{job_folder}/ledger_packs")
+
+    def _layout(self, before: float = math.inf) -> tuple[list[Version], list[Version]]:
+        """The packs, each tagged with its last write, and the other writes below a number."""
+        packs = [pack for pack in self._packs.versions() if int(pack.tag) < before]
+        packed = int(packs[-1].tag) if packs else 0
+        return packs, [write for write in self.table.versions() if packed < write.number < before]
+
+    def _history(self, before: float = math.inf) -> DataFrame | None:
+        packs, loose = self._layout(before)
+        if not packs:
+            return self.table.read(loose)
+        packed = self._packs.read(packs).drop("version").withColumnRenamed("_write", "version")
+        return union_batches([self.table.read(loose), packed]) if loose else packed
+
+    def compact(self) -> None:
+        """Pack the latest writes once `PACK_WRITES` have piled up. The writes themselves stay."""
+        _, loose = self._layout()
+        if len(loose) >= PACK_WRITES:
+            rows = self.table.read(loose).withColumnRenamed("version", "_write").hint("rebalance")
+            self._packs.append(rows, str(loose[-1].number), partition_by=["status"])
 
     def has(self, tag: str) -> bool:
         """Whether records were staged under this tag."""
@@ -103,7 +130,7 @@ class Ledger:
 
         History older than all of them is skipped in the scan.
         """
-        known = self.table.read()
+        known = self._history()
         if known is None:
             return records
         (earliest,) = records.agg(F.min(time)).first()
@@ -113,9 +140,11 @@ class Ledger:
         seen = F.expr(f"record_id = _id AND (size(_reasons) = 0 OR _reasons = {reasons})")
         return records.join(known, seen, "left_anti")
 
-    def read(self, status: str, versions: Sequence[Version] | None = None) -> DataFrame | None:
-        """The accepted or quarantined records of some writes, or all; None if there are none."""
-        rows = self.table.read(versions)
+    def read(
+        self, status: str, versions: Sequence[Version] | None = None, before: float = math.inf
+    ) -> DataFrame | None:
+        """The records with a status, of some writes or of all `before` one; None if no write is."""
+        rows = self._history(before) if versions is None else self.table.read(versions)
         return rows and rows.where(F.col("status") == status).drop("status")
 
     def released(self, lots: DataFrame, policy: LotPolicy) -> DataFrame | None:
@@ -163,13 +192,13 @@ class Outbox:
         """Write the files of every ledger write that has not been delivered completely."""
         delivered, versions = set(self._receipts.names()), self.ledger.table.versions()
         uses = Counter()
-        for position, version in enumerate(versions):
+        for version in versions:
             uses[version.tag] += 1
             label = version.tag if uses[version.tag] == 1 else f"{version.tag}-{uses[version.tag]}"
             if label in delivered:
                 continue
             records = self.ledger.read(ACCEPTED, [version])
-            earlier = partial(self.ledger.read, ACCEPTED, versions[:position])
+            earlier = partial(self.ledger.read, ACCEPTED, before=version.number)
             shipment = Shipment(self.folder, label, records, records.count(), earlier)
             try:
                 self.output.deliver(shipment)
@@ -178,11 +207,13 @@ class Outbox:
             else:
                 self._receipts.write(label, b"")
                 logger.info("published %d records as %s in %s", shipment.size, label, self.folder)
+        self.ledger.compact()
 
     def published(self, tag: str | None = None) -> DataFrame | None:
         """The accepted records staged under `tag`, or all of them; None before the first run."""
-        versions = self.ledger.table.versions()
-        return self.ledger.read(ACCEPTED, [v for v in versions if tag in (None, v.tag)])
+        if tag is None:
+            return self.ledger.read(ACCEPTED)
+        return self.ledger.read(ACCEPTED, [v for v in self.ledger.table.versions() if v.tag == tag])
 
     def quarantined(self) -> DataFrame | None:
         """All rejected records so far, with their `reasons`; None before the first run."""

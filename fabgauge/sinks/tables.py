@@ -8,6 +8,7 @@ import json
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql.types import StructType
 from fabgauge.filesystem import Folder
 from fabgauge.operators.reduce import keep_best
 
+# One marker in so many repeats those before it, so that a long history takes few reads.
+SUMMARY_EVERY = 64
+
 
 @dataclass(frozen=True)
 class Version:
@@ -27,6 +31,10 @@ class Version:
     schema: dict
 
 
+def _marker_name(number: int) -> str:
+    return f"_{number:010d}.json"
+
+
 class VersionedTable:
     """A table that grows by whole writes. Its rows carry the `version` that wrote them."""
 
@@ -41,7 +49,9 @@ class VersionedTable:
         markers = [name for name in self._folder.names() if re.fullmatch(r"_\d+\.json", name)]
         for name in reversed(markers):
             if name not in self._known:
-                self._known[name] = Version(**json.loads(self._folder.read(name)))
+                marker = json.loads(self._folder.read(name))
+                for fields in (*marker.pop("earlier", ()), marker):
+                    self._known[_marker_name(fields["number"])] = Version(**fields)
             yield self._known[name]
 
     def versions(self) -> list[Version]:
@@ -78,7 +88,9 @@ class VersionedTable:
         number = 1 + max((int(found[1]) for found in folders if found), default=0)
         version = Version(number, tag, snapshot, df.schema.jsonValue())
         df.write.partitionBy(*partition_by).parquet(self.path(version))
-        self._folder.write(f"_{number:010d}.json", json.dumps(vars(version)).encode())
+        earlier = islice(self._newest_first(), 0 if number % SUMMARY_EVERY else SUMMARY_EVERY - 1)
+        marker = vars(version) | {"earlier": list(map(vars, earlier))}
+        self._folder.write(_marker_name(number), json.dumps(marker).encode())
         return version
 
     def replace(self, df: DataFrame) -> DataFrame:

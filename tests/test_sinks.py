@@ -6,6 +6,7 @@ import io
 from datetime import timedelta
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 from xml.etree import ElementTree
 
 import pytest
@@ -256,3 +257,30 @@ def test_reading_a_table_opens_no_marker_before_its_latest_snapshot(spark, tmp_p
     min(tmp_path.glob("_*.json")).write_text("not JSON")
     rows = VersionedTable(spark, str(tmp_path)).read().collect()
     assert sorted(row.id for row in rows) == [1, 2]
+
+
+def test_a_long_history_is_known_from_a_few_markers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fabgauge.sinks.tables.SUMMARY_EVERY", 4)
+    rows = spark.range(1, numPartitions=1)
+    written = [VersionedTable(spark, str(tmp_path)).append(rows, f"tag{n}") for n in range(9)]
+    opened, read = [], Folder.read
+    monkeypatch.setattr(Folder, "read", lambda self, name: opened.append(name) or read(self, name))
+    assert VersionedTable(spark, str(tmp_path)).versions() == written
+    assert len(opened) == 3
+
+
+def test_a_packed_ledger_still_publishes_each_record_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fabgauge.sinks.outbox.PACK_WRITES", 2)
+    rows = [(1, "A", []), (2, "B", ["bad"]), (3, "C", []), (4, "D", [])]
+    output = Mock()
+    outbox = Outbox(spark, str(tmp_path), output)
+    for day in (2, 3, 4):
+        latest = outbox.publish(checked(spark, *rows[:day]), AS_OF + timedelta(days=day), IDENTITY)
+    shipments = [call.args[0] for call in output.deliver.call_args_list]
+    assert [shipment.size for shipment in shipments] == [1, 1, 1]
+    assert [shipment.earlier().count() for shipment in shipments[1:]] == [1, 2]
+    assert_same_rows(latest.select("row_no"), [(4,)])
+    assert_same_rows(outbox.published().select("row_no", "version"), [(1, 1), (3, 2), (4, 3)])
+    assert_same_rows(outbox.quarantined().select("row_no"), [(2,)])
+    folders = {"/".join(file.split("/")[-4:-2]) for file in outbox.published().inputFiles()}
+    assert folders == {"ledger_packs/version=1", "ledger/version=3"}
