@@ -9,6 +9,7 @@ from fabgauge.session import shared_folder
 # Below this much per core, a table has too few splits or row groups to keep all cores busy.
 MIN_CORE_BYTES = 16 * 2**20
 BROADCAST_ROWS = 100_000
+BROADCAST_TEXT_BYTES = 2**25
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -65,8 +66,12 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast if a narrow, materialized table counts at most `max_rows` rows.
+    """Hint a broadcast if a flat, materialized table has few rows and little text in them.
 
     Adaptive execution would find that out too, but only after shuffling the other side.
     """
-    return F.broadcast(summary) if summary.count() <= max_rows else summary
+    texts = (name for name, dtype in summary.dtypes if dtype in ("string", "binary"))
+    sizes = (F.zeroifnull(F.sum(F.octet_length(f"`{name}`"))) for name in texts)
+    rows, *text_bytes = summary.agg(F.count("*"), *sizes).first()
+    is_small = rows <= max_rows and sum(text_bytes) <= BROADCAST_TEXT_BYTES
+    return F.broadcast(summary) if is_small else summary

@@ -25,20 +25,7 @@ from fabgauge.sources.tables import read_tables
 from fabgauge.streaming.particles import stream_particle_peak
 from fabgauge.streaming.runner import Pace, start_stream
 from fabgauge.streaming.sql import ON_TIME_PEAKS_SQL
-from tests.support import assert_same_rows, run_sql, write_tables
-
-# Thresholds at which a few thousand rows count as a large, skewed table.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
-}
-
-
-def final_plan(df) -> str:
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
+from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, run_sql, write_tables
 
 
 def hot_rows(spark):
