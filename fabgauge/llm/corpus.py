@@ -65,13 +65,15 @@ def unnest_row(df: DataFrame, *added: str) -> DataFrame:
 def one_per_id(df: DataFrame, key: str, *values: str) -> DataFrame:
     """One row per id. Rows without an id go; of those sharing one, the greatest `values` stay.
 
-    Only the ids are shuffled unless one of them really repeats.
+    If those are equal too, the row that is greatest as JSON stays. Only the ids are shuffled
+    unless one of them really repeats.
     """
     rows = df.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
     rank = unused_name(rows, "rank")
-    order = Window.partitionBy(key).orderBy(*map(F.desc_nulls_last, values))
+    whole_row = F.to_json(F.struct("*")).desc()
+    order = Window.partitionBy(key).orderBy(*map(F.desc_nulls_last, values), whole_row)
     return rows.withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).drop(rank)
 
 

@@ -3,8 +3,10 @@
 import math
 import re
 from collections import defaultdict
+from fractions import Fraction
 from functools import cache
-from itertools import combinations
+from itertools import batched, combinations
+from os.path import commonprefix
 
 from tokenizers import Tokenizer
 
@@ -84,3 +86,66 @@ def cosine(a: list[float], b: list[float]) -> float:
 def nearest(vectors: dict[int, list[float]], query_id: int, k: int) -> list[int]:
     others = (vec_id for vec_id in vectors if vec_id != query_id)
     return sorted(others, key=lambda other: (-cosine(vectors[query_id], vectors[other]), other))[:k]
+
+
+def mix_targets(sizes: dict, weights: dict, share: float = 1, repeats: int = 3) -> dict:
+    """Each source's target, by handing on every excess until there is none."""
+    targets, rest = dict.fromkeys(sizes, Fraction(0)), Fraction(share) * sum(sizes.values())
+    takers = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
+    while rest and takers:
+        for source, weight in takers.items():
+            targets[source] += rest * weight / sum(takers.values())
+        rest = sum(max(targets[source] - repeats * sizes[source], 0) for source in takers)
+        targets = {source: min(targets[source], repeats * sizes[source]) for source in sizes}
+        takers = {s: weight for s, weight in takers.items() if targets[s] < repeats * sizes[s]}
+    return {source: float(target) for source, target in targets.items()}
+
+
+def product_codes(vectors: dict, parts: int, entries: int, passes: int) -> tuple[list, dict]:
+    """Codebooks on a grid of 4096, and each vector's indexes and error, from all distances."""
+    cut = {
+        vec_id: list(batched((math.floor(4096 * x) for x in vector), len(vector) // parts))
+        for vec_id, vector in sorted(vectors.items())
+    }
+    books = [list(pieces[:entries]) for pieces in zip(*cut.values())]
+
+    def closest(book: list, piece: tuple) -> tuple[int, int]:
+        squares = (sum((a - b) ** 2 for a, b in zip(entry, piece)) for entry in book)
+        return min((square, index) for index, square in enumerate(squares))
+
+    for book, pieces in zip(books, zip(*cut.values())):
+        for _ in range(passes):
+            members = defaultdict(list)
+            for piece in pieces:
+                members[closest(book, piece)[1]].append(piece)
+            for index, own in members.items():
+                book[index] = tuple(sum(values) // len(own) for values in zip(*own))
+    found = {vec_id: list(zip(*map(closest, books, pieces))) for vec_id, pieces in cut.items()}
+    return books, {vec_id: (bytes(code), sum(errors)) for vec_id, (errors, code) in found.items()}
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    a, b = sorted([a, b], key=len)
+    same = len(commonprefix([a, b]))
+    return a != b and a[same + (len(a) == len(b)) :] == b[same + 1 :]
+
+
+def spelling_groups(counts: dict[str, int]) -> list[tuple]:
+    """Word, form, root, count, neighbours and the form's count, from all pairs of words."""
+    near, forms = {word: [] for word in counts}, {}
+    for a, b in combinations(counts, 2):
+        if abs(len(a) - len(b)) <= 1 and one_edit_apart(a, b):
+            near[a].append(b)
+            near[b].append(a)
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=word)
+        if counts[best] >= 5 * counts[word]:
+            forms[word] = best
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]
