@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize, with_computed
+from fabgauge.execution import broadcast_if_small, materialize, with_computed
 from fabgauge.llm.contamination import measure_contamination
 from fabgauge.llm.corpus import literal_table, read_corpus, texts_of, with_new_words
 from fabgauge.llm.licenses import scan_licenses
+from fabgauge.llm.mixing import document_sizes, plan_mix, repeat_documents, weights_in_turn
 from fabgauge.llm.near_duplicates import Similarity, near_duplicate_groups
 from fabgauge.llm.neighbours import build_vector_index, find_neighbours
 from fabgauge.llm.packing import cut_pieces, pack_pieces
@@ -19,14 +20,17 @@ from fabgauge.llm.token_store import read_token_store, write_token_store
 from fabgauge.llm.tokens import Vocabulary
 from fabgauge.llm.toxicity import THRESHOLD, toxicity_score, train_toxicity
 from fabgauge.llm.url_filter import judge_urls, open_rule_index, write_rule_index
+from fabgauge.llm.vector_codes import encode_vectors, train_codebooks
 from fabgauge.llm.warc import read_records, write_archive
 from fabgauge.llm.words import SPACED_WORD
+from fabgauge.operators.reduce import attach_summary
 from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF
 
 SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID = 2
 STORE_END_ID = 0
+SOURCE_WEIGHTS = (5, 2, 1)
 
 # Host, path and verdict.
 URL_RULES = (
@@ -156,3 +160,30 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources to their weights, and report how many words of each document are taken."""
+    sizes = document_sizes(read_corpus(spark, data_dir, "documents"))
+    plan = plan_mix(sizes, weights_in_turn(SOURCE_WEIGHTS))
+    taken = repeat_documents(sizes, plan).groupBy("doc_id").agg(F.sum("size").alias("taken"))
+    return (
+        attach_summary(sizes, broadcast_if_small(plan), ["source"])
+        .join(taken, "doc_id", "left")
+        .select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"))
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to eight codebook indexes, and report the loss, also per label."""
+    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = train_codebooks(vectors)
+    coded = materialize(encode_vectors(vectors, codebooks))
+    losses = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return attach_summary(coded, broadcast_if_small(losses), ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )

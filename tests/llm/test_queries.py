@@ -1,8 +1,10 @@
 """The whole-table queries against SQL or brute force."""
 
+import base64
+import hashlib
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import numpy as np
 import pytest
@@ -92,7 +94,43 @@ def test_nearest_neighbours(spark, small_dir):
     assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
 
 
-def test_warc_round_trip(spark, small_dir):
-    sizes = [(row["page_id"], len(row["html"].encode())) for row in table_rows(small_dir, "pages")]
-    result = queries.warc_round_trip(spark, small_dir)
-    assert_same_rows(result.select("page_id", "payload_bytes"), sizes)
+def test_warc_round_trip(spark, plant_dir):
+    first, expected = {}, []
+    for page in sorted(table_rows(plant_dir, "pages"), key=lambda page: page["page_id"]):
+        payload, page_id = page["html"].encode(), page["page_id"]
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        original = first.setdefault(payload, page_id)
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        expected.append((page_id, len(payload), digest, *kind))
+    assert_same_rows(queries.warc_round_trip(spark, plant_dir), expected)
+
+
+def test_source_mix(spark, plant_dir):
+    docs = {row["doc_id"]: row for row in table_rows(plant_dir, "documents")}
+    sizes, taken = Counter(), Counter()
+    for doc in docs.values():
+        doc["size"] = len(plain.spaced_words(doc["text"]))
+        sizes[doc["source"]] += doc["size"]
+    targets = plain.mix_targets(sizes, dict(zip(sorted(sizes), cycle([5, 2, 1]))))
+    rows = queries.source_mix(spark, plant_dir).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(docs)
+    for row in rows:
+        source = docs[row.doc_id]["source"]
+        assert row[1:4] == (docs[row.doc_id]["size"], sizes[source], pytest.approx(targets[source]))
+        whole = targets[source] // sizes[source]
+        assert row.taken in (whole * row.size, min(whole + 1, 3) * row.size)
+        taken[source] += row.taken
+    assert taken == pytest.approx(targets, rel=0.15)
+
+
+def test_vector_codes(spark, small_dir):
+    rows = table_rows(small_dir, "embeddings")
+    books, coded = plain.product_codes({row["vec_id"]: row["embedding"] for row in rows}, 8, 16, 6)
+    digest = hashlib.sha256(",".join(map(str, np.ravel(books))).encode()).hexdigest()
+    labels, losses = {row["vec_id"]: row["label"] for row in rows}, Counter()
+    for vec_id, (_, error) in coded.items():
+        losses[labels[vec_id]] += error
+    assert_same_rows(
+        queries.vector_codes(spark, small_dir),
+        [(n, code.hex(), error, losses[labels[n]], digest) for n, (code, error) in coded.items()],
+    )
