@@ -1,8 +1,12 @@
 """Helpers that change where and how often rows are computed, but never the rows themselves."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from fabgauge.session import shared_folder
 
@@ -10,6 +14,7 @@ from fabgauge.session import shared_folder
 MIN_CORE_BYTES = 16 * 2**20
 BROADCAST_ROWS = 100_000
 BROADCAST_TEXT_BYTES = 2**25
+INLINED_ROWS = 32
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -23,6 +28,37 @@ def run(df: DataFrame) -> None:
     df.write.format("noop").mode("append").save()
 
 
+def observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """`df`, and aggregates of it that the next action gathers on its way, without another pass."""
+    observation = Observation()
+    named = (metric.alias(name) for name, metric in metrics.items())
+    return df.observe(observation, *named), observation
+
+
+def together[T](spark: SparkSession, *actions: Callable[[], T], at_once: int = 6) -> list[T]:
+    """The results of independent actions, whose Spark jobs run side by side.
+
+    An error is raised only after all of them have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [result.result() for result in results]
+
+
+def few_rows(df: DataFrame, most: int) -> list[Row] | None:
+    """All rows of `df` if it has at `most` so many, else None. No more than that is fetched."""
+    rows = df.take(most + 1)
+    return rows if len(rows) <= most else None
+
+
+def inlined(settings: DataFrame) -> Column | None:
+    """A table of at most `INLINED_ROWS` as a constant array, which needs no join; else None."""
+    rows = few_rows(settings.select(F.to_json(F.struct("*"))), INLINED_ROWS)
+    if rows is None:
+        return None
+    return F.from_json(F.lit(f"[{','.join(text for (text,) in rows)}]"), ArrayType(settings.schema))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, unlike one from `createDataFrame`."""
     layout = f"struct<{schema}>" if isinstance(schema, str) else schema

@@ -2,14 +2,13 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.execution import no_rows
+from fabgauge.execution import no_rows, together
 from fabgauge.operators.reduce import union_batches
 from fabgauge.plans.drops.facet import facet_thickness_job
 from fabgauge.plans.drops.scribe import scribe_documents_job
@@ -98,9 +97,7 @@ def run_jobs(
                 log.append(_failed(spark, name, error), FAILED, snapshot=True)
         return log.read().drop("version")
 
-    with ThreadPoolExecutor(at_once) as pool:
-        entries = [pool.submit(inheritable_thread_target(spark)(run), name) for name in jobs]
-    return union_batches(entry.result() for entry in entries)
+    return union_batches(together(spark, *(partial(run, name) for name in jobs), at_once=at_once))
 
 
 def daily_run_all_jobs(

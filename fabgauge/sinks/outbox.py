@@ -31,6 +31,8 @@ logger = logging.getLogger(__name__)
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 PACK_WRITES = 64
+# Reasons are named in code, a few per field, so this many are always counted exactly.
+MAX_REASONS = 1000
 
 
 def run_tag(as_of: datetime) -> str:
@@ -41,10 +43,17 @@ def run_tag(as_of: datetime) -> str:
 def store_checked(
     table: VersionedTable, checked: DataFrame, tag: str = "", snapshot: bool = False
 ) -> Version:
-    """Write accepted and quarantined records in one pass, each `status` to its own folder."""
-    passed = is_accepted() if "reasons" in checked.columns else F.lit(True)
-    marked = checked.withColumn("status", F.when(passed, ACCEPTED).otherwise(QUARANTINED))
-    return table.append(marked, tag, snapshot, partition_by=["status"])
+    """Write accepted and quarantined records in one pass, each `status` to its own folder.
+
+    The same pass counts them: the version's metrics have the number of each status, and as
+    `dropped_by` the quarantined records per first reason.
+    """
+    reason = F.get("reasons", 0) if "reasons" in checked.columns else F.lit(None).cast("string")
+    marked = checked.withColumn("status", F.when(reason.isNull(), ACCEPTED).otherwise(QUARANTINED))
+    counts = {status: F.count_if(F.col("status") == status) for status in (ACCEPTED, QUARANTINED)}
+    tally = F.call_function("approx_top_k", F.coalesce(reason, "status"), F.lit(MAX_REASONS))
+    dropped = F.map_from_entries(F.filter(tally, lambda entry: entry["item"] != ACCEPTED))
+    return table.append(marked, tag, snapshot, ["status"], counts | {"dropped_by": dropped})
 
 
 @dataclass(frozen=True)
@@ -186,7 +195,9 @@ class Outbox:
 
     def stage(self, checked: DataFrame, as_of: datetime, tag: str) -> None:
         """Commit records that are known to be new; `deliver` then publishes them."""
-        store_checked(self.ledger.table, checked.withColumn("as_of", time_literal(as_of)), tag)
+        dated = checked.withColumn("as_of", time_literal(as_of))
+        counts = store_checked(self.ledger.table, dated, tag).metrics
+        logger.info("staged %s in %s: %s", tag, self.folder, counts)
 
     def deliver(self) -> None:
         """Write the files of every ledger write that has not been delivered completely."""
@@ -199,7 +210,7 @@ class Outbox:
                 continue
             records = self.ledger.read(ACCEPTED, [version])
             earlier = partial(self.ledger.read, ACCEPTED, before=version.number)
-            shipment = Shipment(self.folder, label, records, records.count(), earlier)
+            shipment = Shipment(self.folder, label, records, version.metrics[ACCEPTED], earlier)
             try:
                 self.output.deliver(shipment)
             except Incomplete as problem:
@@ -213,7 +224,7 @@ class Outbox:
         """The accepted records staged under `tag`, or all of them; None before the first run."""
         if tag is None:
             return self.ledger.read(ACCEPTED)
-        return self.ledger.read(ACCEPTED, [v for v in self.ledger.table.versions() if v.tag == tag])
+        return self.ledger.read(ACCEPTED, self.ledger.table.tagged(tag))
 
     def quarantined(self) -> DataFrame | None:
         """All rejected records so far, with their `reasons`; None before the first run."""

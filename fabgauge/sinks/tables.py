@@ -6,14 +6,15 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fabgauge.execution import observed
 from fabgauge.filesystem import Folder
 from fabgauge.operators.reduce import keep_best
 
@@ -29,6 +30,11 @@ class Version:
     tag: str
     snapshot: bool
     schema: dict
+    metrics: dict = field(default_factory=dict)
+
+    def layout(self) -> StructType:
+        """The columns of its rows as they are read."""
+        return StructType.fromJson(self.schema).add("version", "long")
 
 
 def _marker_name(number: int) -> str:
@@ -44,7 +50,7 @@ class VersionedTable:
         self._folder = Folder(location)
         self._known: dict[str, Version] = {}
 
-    def _newest_first(self) -> Iterator[Version]:
+    def newest_first(self) -> Iterator[Version]:
         """The completed writes. A marker is read only when it is reached, and only once."""
         markers = [name for name in self._folder.names() if re.fullmatch(r"_\d+\.json", name)]
         for name in reversed(markers):
@@ -56,12 +62,20 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """The completed writes, oldest first."""
-        return list(self._newest_first())[::-1]
+        return list(self.newest_first())[::-1]
+
+    def latest(self) -> Version | None:
+        """The last completed write, if there is one."""
+        return next(self.newest_first(), None)
+
+    def tagged(self, tag: str) -> list[Version]:
+        """The completed writes with this tag, oldest first."""
+        return [version for version in self.versions() if version.tag == tag]
 
     def live_versions(self) -> list[Version]:
         """The latest snapshot and all writes after it. Older folders may be expired."""
         live = []
-        for version in self._newest_first():
+        for version in self.newest_first():
             live.append(version)
             if version.snapshot:
                 break
@@ -69,7 +83,7 @@ class VersionedTable:
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag was completed."""
-        return any(version.tag == tag for version in self._newest_first())
+        return any(version.tag == tag for version in self.newest_first())
 
     def path(self, version: Version) -> str:
         """The folder that holds one write."""
@@ -81,14 +95,28 @@ class VersionedTable:
         return f"{self.location}/version={{{numbers}}}"
 
     def append(
-        self, df: DataFrame, tag: str = "", snapshot: bool = False, partition_by: Sequence[str] = ()
+        self,
+        df: DataFrame,
+        tag: str = "",
+        snapshot: bool = False,
+        partition_by: Sequence[str] = (),
+        metrics: Mapping[str, object] | None = None,
+        options: Mapping[str, object] | None = None,
     ) -> Version:
-        """Write `df` as the next version. The folder of an unfinished write is passed over."""
+        """Write `df` as the next version. The folder of an unfinished write is passed over.
+
+        `metrics` are committed with the rows. They are constants, or aggregates that the write
+        itself gathers, so they describe exactly what was stored.
+        """
         folders = (re.fullmatch(r"version=(\d+)", name) for name in self._folder.names())
         number = 1 + max((int(found[1]) for found in folders if found), default=0)
-        version = Version(number, tag, snapshot, df.schema.jsonValue())
-        df.write.partitionBy(*partition_by).parquet(self.path(version))
-        earlier = islice(self._newest_first(), 0 if number % SUMMARY_EVERY else SUMMARY_EVERY - 1)
+        version = Version(number, tag, snapshot, df.schema.jsonValue(), dict(metrics or {}))
+        aggregates = {name: m for name, m in version.metrics.items() if isinstance(m, Column)}
+        rows, observation = observed(df, **aggregates) if aggregates else (df, None)
+        rows.write.options(**options or {}).partitionBy(*partition_by).parquet(self.path(version))
+        if observation:
+            version.metrics.update(observation.get)
+        earlier = islice(self.newest_first(), 0 if number % SUMMARY_EVERY else SUMMARY_EVERY - 1)
         marker = vars(version) | {"earlier": list(map(vars, earlier))}
         self._folder.write(_marker_name(number), json.dumps(marker).encode())
         return version
@@ -103,11 +131,16 @@ class VersionedTable:
         The result is tied to those versions, so later writes do not change it.
         """
         versions = self.live_versions() if versions is None else versions
-        if not versions:
-            return None
-        schema = StructType.fromJson(versions[-1].schema).add("version", "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.location)
-        return reader.parquet(*map(self.path, versions))
+        return self._read_paths(list(map(self.path, versions)), versions[-1]) if versions else None
+
+    def read_partitions(self, name: str, wanted: Iterable[tuple[int, str]]) -> DataFrame | None:
+        """The rows of some pairs of version number and partition value. No other is listed."""
+        paths = [f"{self.location}/version={number}/{name}={value}" for number, value in wanted]
+        return self._read_paths(paths, self.latest()) if paths else None
+
+    def _read_paths(self, paths: list[str], like: Version) -> DataFrame:
+        reader = self.spark.read.schema(like.layout()).option("basePath", self.location)
+        return reader.parquet(*paths)
 
 
 class KeyedTable:

@@ -33,6 +33,11 @@ def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session", params=["plain", "odd"])
 def data_dir(request, plant_dir, tmp_path_factory) -> str:
     """The plant's tables as they are, and again with odd values among them."""

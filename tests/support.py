@@ -1,9 +1,13 @@
 """Building small inputs, and comparing results."""
 
 import math
+import os
 from collections.abc import Callable, Iterable
-from datetime import datetime
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +19,7 @@ from pyspark.sql.types import StructType
 from fabgauge.operators.ranges import CellRange
 from fabgauge.sources.tables import SCHEMAS, table_path
 
+PUBLISHED = ("/documents/", "/batches/", "/manifests/")
 # Thresholds at which a few thousand rows count as a large, skewed table.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -125,3 +130,39 @@ def files_in(folder: Path) -> dict[str, bytes]:
     """The content of every file below a folder, by relative path."""
     paths = (path for path in Path(folder).rglob("*") if path.is_file())
     return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
+
+
+def save(path: Path, content: bytes, saved: datetime | None = None) -> None:
+    """Write a file with its folders, and date it in UTC."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    if saved:
+        os.utime(path, (saved.replace(tzinfo=UTC).timestamp(),) * 2)
+
+
+@contextmanager
+def stopping(owner, method, call=1, after=False):
+    """Make one call of a method fail, before or `after` it has done its work."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopped(*arguments, **options):
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise InterruptedError("stopped by the test")
+
+    with patch.object(owner, method, stopped):
+        yield
+
+
+def published(out_dir):
+    """The files that the loader sees, without the output folder's own name in them."""
+    files = files_in(out_dir).items()
+    visible = {path: body for path, body in files if any(part in path for part in PUBLISHED)}
+    return {path: body.replace(bytes(out_dir), b"") for path, body in visible.items()}
+
+
+def csv_lines(out_dir):
+    batches = (body for path, body in published(out_dir).items() if path.endswith(".csv"))
+    return sorted(line for body in batches for line in body.split(b"\r\n")[1:-1])
