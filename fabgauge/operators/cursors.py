@@ -58,7 +58,8 @@ def since_row_cursor(
 
 def file_ledger(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The file versions that `ledger` does not hold, with the `reason`: new or changed."""
-    entries = ledger.where("seen_mtime IS NOT NULL").selectExpr("file_id", "seen_mtime AS mtime")
-    known = entries.select("file_id").distinct().withColumn("reason", F.lit("changed"))
-    unseen = files.join(entries, ["file_id", "mtime"], "left_anti")
-    return unseen.join(known, "file_id", "left").fillna({"reason": "new"})
+    entries = ledger.where("seen_mtime IS NOT NULL").select("file_id", "seen_mtime")
+    is_seen = F.bool_or(F.col("seen_mtime") == F.col("mtime"))
+    reason = F.when(is_seen.isNull(), "new").when(~is_seen, "changed").alias("reason")
+    compared = files.join(entries, "file_id", "left").groupBy(*files.columns).agg(reason)
+    return compared.where("reason IS NOT NULL")

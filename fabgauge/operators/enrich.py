@@ -1,7 +1,8 @@
 """Lookups: lots by equi-join, products and tools by ordered substring rules.
 
 The lot table grows with the plant, so it is never hinted for broadcast. Spark broadcasts it
-while its measured size allows, and otherwise splits the partition of a hot lot.
+while its measured size allows, and otherwise splits the partition of a hot lot. Streams first cut
+it down to the lots of their batch.
 """
 
 from collections.abc import Mapping
@@ -10,8 +11,9 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize
+from fabgauge.execution import broadcast_if_small, inlined, materialize, with_computed
 from fabgauge.functions.text import ascii_upper, is_empty
+from fabgauge.operators.key_filters import BROADCAST_KEYS, narrow_to_keys
 from fabgauge.operators.patterns import join_containing
 from fabgauge.operators.records import reject
 from fabgauge.operators.reduce import attach_summary
@@ -37,6 +39,14 @@ class LotPolicy(Enum):
         return F.isnotnull("part_number")
 
 
+def lots_of(batch: DataFrame, lots: DataFrame) -> DataFrame:
+    """Just the lots that a materialized batch names, to be joined with it in place of them all.
+
+    The lot table is filtered where it is read, and what is left is broadcast if it is small.
+    """
+    return broadcast_if_small(materialize(narrow_to_keys(lots, batch, "serial_no")), BROADCAST_KEYS)
+
+
 def enrich_lots(df: DataFrame, lots: DataFrame, policy: LotPolicy) -> DataFrame:
     """Add `part_number` and `lot9`, dropping rows without a lot that meets `policy`."""
     return df.join(lots.where(policy.is_met()), "serial_no")
@@ -67,21 +77,35 @@ def without_lot(df: DataFrame, lots: DataFrame) -> DataFrame:
     return df.join(lots, "serial_no", "left_anti")
 
 
+def _compared(text: Column, match: str) -> Column:
+    """A text as it is compared by a rule that it `contains`, `equals` or has in `any_case`."""
+    if match not in ("contains", "equals", "any_case"):
+        raise ValueError(f"unknown kind of match {match!r}")
+    return ascii_upper(text) if match == "any_case" else text
+
+
 def _matching_rules(texts: DataFrame, rules: DataFrame, match: str = "contains") -> DataFrame:
-    """Each `text` with the rules whose text it `contains`, `equals` or has in `any_case`."""
-    if match == "contains":
-        return join_containing(texts, "text", rules, "match_text")
+    """Each `text` with the rules that it matches."""
+    text, part = (_compared(F.col(name), match) for name in ("text", "match_text"))
     if match == "equals":
-        return texts.join(rules, F.col("text") == F.col("match_text"))
-    if match == "any_case":
-        return join_containing(texts, ascii_upper("text"), rules, ascii_upper("match_text"))
-    raise ValueError(f"unknown kind of match {match!r}")
+        return texts.join(rules, text == part)
+    return join_containing(texts, text, rules, part)
 
 
 def _with_first_rule(
     df: DataFrame, col: str, rules: DataFrame, match: str, outputs: Mapping[str, str]
 ) -> DataFrame:
-    """Add columns of the matching rule with the lowest id. Each distinct text is matched once."""
+    """Add columns of the matching rule with the lowest id.
+
+    A handful of rules are tried on each row. More are joined with the distinct texts.
+    """
+    part = _compared(F.col("match_text"), match).alias("part")
+    if (few := inlined(rules.select("rule_id", part, *outputs.values()))) is not None:
+        text = _compared(F.col(col), match)
+        fits = text.eqNullSafe if match == "equals" else text.contains
+        first = F.array_min(F.filter(few, lambda rule: fits(rule["part"])))
+        values = {name: F.col("_rule")[source] for name, source in outputs.items()}
+        return with_computed(df, _rule=first).withColumns(values).drop("_rule")
     matches = _matching_rules(df.select(F.col(col).alias("text")).distinct(), rules, match)
     winners = matches.groupBy(F.col("text").alias(col)).agg(
         *(F.min_by(source, "rule_id").alias(name) for name, source in outputs.items())

@@ -3,27 +3,53 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fabgauge.execution import inlined
 from fabgauge.functions.columns import ColumnOrName, column
+from fabgauge.operators.reduce import attach_summary
 
-KEY_LENGTH = 4
+GRAM_LENGTH = 4
+
+
+def _runs(text: ColumnOrName) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{GRAM_LENGTH}}}))"), 1)
+
+
+def _rarest_grams(parts: DataFrame) -> DataFrame:
+    """Each distinct `_part` with the `_gram` of it that the fewest parts have.
+
+    The grams of a part that is too short for a run are its characters, or the empty text.
+    """
+    characters = F.regexp_extract_all("_part", F.lit(r"(?s).|\A\z"), 0)
+    grams = F.when(F.length("_part") >= GRAM_LENGTH, _runs("_part")).otherwise(characters)
+    distinct = parts.select("_part").distinct()
+    postings = distinct.withColumn("_gram", F.explode(F.array_distinct(grams)))
+    counted = attach_summary(postings, postings.groupBy("_gram").count(), ["_gram"])
+    return counted.groupBy("_part").agg(F.min(F.struct("count", "_gram"))["_gram"].alias("_gram"))
+
+
+def gram_candidates(texts: DataFrame, text: ColumnOrName, parts: DataFrame) -> DataFrame:
+    """Pairs of rows in which `text` has the rarest gram of `_part`, and so may contain it.
+
+    What many parts have in common, such as a prefix, is thus never what they are looked up by.
+    """
+    # The last match of this pattern is empty, which is the gram of an empty part.
+    characters = F.regexp_extract_all(text, F.lit("(?s).?"), 0)
+    keyed = texts.withColumn("_gram", F.explode(F.array_union(_runs(text), characters)))
+    return keyed.join(parts.join(_rarest_grams(parts), "_part"), "_gram").drop("_gram")
 
 
 def join_containing(
     texts: DataFrame, text: ColumnOrName, parts: DataFrame, part: ColumnOrName
 ) -> DataFrame:
-    """Every pair of rows in which `text` contains `part`.
+    """Every pair of rows in which `text` contains `part`. Both sides can be of any size.
 
-    A part is keyed by its first four characters, or its first if it has fewer, and a text by all
-    such keys that occur in it. Both sides can therefore be of any size.
+    A handful of parts are simply tried on each text where it lies.
     """
-    runs = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{KEY_LENGTH}}}))"), 1)
-    # The last match of this pattern is empty, which is the key of an empty part.
-    characters = F.regexp_extract_all(text, F.lit("(?s).?"), 0)
-    keyed_texts = texts.withColumn("_key", F.explode(F.array_union(runs, characters)))
-    width = F.when(F.length(part) >= KEY_LENGTH, KEY_LENGTH).otherwise(1)
-    keyed_parts = parts.withColumns({"_part": column(part), "_key": F.left(part, width)})
-    pairs = keyed_texts.join(keyed_parts, "_key")
-    return pairs.where(F.contains(text, "_part")).drop("_key", "_part")
+    parts = parts.withColumn("_part", column(part))
+    if (few := inlined(parts)) is not None:
+        contained = F.filter(few, lambda row: F.contains(text, row["_part"]))
+        return texts.select("*", F.inline(contained)).drop("_part")
+    return gram_candidates(texts, text, parts).where(F.contains(text, "_part")).drop("_part")
 
 
 def _longest_literal(glob: ColumnOrName) -> Column:

@@ -12,7 +12,8 @@ from fabgauge.operators.cursors import file_ledger
 from fabgauge.operators.enrich import LotPolicy
 from fabgauge.operators.reduce import union_batches
 from fabgauge.sinks.outbox import Ledger
-from fabgauge.sinks.tables import KeyedTable, VersionedTable
+from fabgauge.sinks.shards import SHARDS, ShardedTable
+from fabgauge.sinks.tables import KeyedTable
 
 
 class TimeCursors:
@@ -85,21 +86,22 @@ class RowCursors:
 class FileLedger:
     """Every file version that has been processed, as `file_id` and `seen_mtime`."""
 
-    def __init__(self, spark: SparkSession, job_folder: str):
-        self.table = VersionedTable(spark, f"{job_folder}/file_ledger")
+    def __init__(self, spark: SparkSession, job_folder: str, shards: int = SHARDS):
+        self.table = ShardedTable(spark, f"{job_folder}/file_ledger", "file_id", shards)
 
     def record(self, files: DataFrame, inherited: DataFrame | None = None) -> DataFrame:
         """Enter the versions among `files` that the ledger lacks, and return just those.
 
-        The first write also takes over the entries `inherited` from `job_cursors`.
+        Only the parts of the ledger that can hold these files are read. The first write also takes
+        over the entries `inherited` from `job_cursors`.
         """
-        ledger, entries = self.table.read(), []
+        ledger, entries = self.table.about(files), []
         if ledger is None and inherited is None:
-            ledger = no_rows(self.table.spark, "file_id bigint, seen_mtime timestamp_ntz")
+            ledger = no_rows(files.sparkSession, "file_id bigint, seen_mtime timestamp_ntz")
         elif ledger is None:
             ledger = inherited.select("file_id", "seen_mtime")
             entries.append(ledger)
         unseen = file_ledger(files, ledger)
         entries.append(unseen.selectExpr("file_id", "mtime AS seen_mtime"))
-        self.table.append(union_batches(entries))
+        self.table.add(union_batches(entries))
         return unseen
