@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fabgauge.execution import broadcast_if_small, fills_cluster, materialize
-from fabgauge.functions.columns import any_of
-from fabgauge.functions.text import matches_glob, regex_literal
+from fabgauge.functions.columns import any_of, first_match
+from fabgauge.functions.text import empty_to_null, matches_glob
 from fabgauge.functions.times import leading_date, time_literal
 from fabgauge.operators.reduce import keep_best
 
 LOCK_FILES = "~$*"
 ANY_DOLLAR = "*$*"
 BROADCAST_FILE_IDS = 2_000_000
+ENTERED = "entered"
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,34 @@ class FileSearch:
             found &= ~matches_glob("file_name", glob)
         return found
 
+    def reaches_folder(self) -> Column:
+        """True for a `folder` in or below which the search may find files."""
+        leads_there = F.lit(self.under).startswith(F.concat("folder", F.lit("/")))
+        return leads_there | F.col("folder").startswith(self.under)
+
+
+@dataclass(frozen=True)
+class FolderRules:
+    """Folders that are skipped with all below them: by name, and if they are `digit_led`."""
+
+    excluded: Sequence[str] = ()
+    digit_led: bool = False
+
+    def state(self, name: Column) -> Column:
+        """Whether a folder of this name is `entered`, or skipped as `digit_led` or `excluded`."""
+        is_digit_led = name.rlike(r"\A[0-9]") & self.digit_led
+        cases = [(is_digit_led, "digit_led"), (name.isin(list(self.excluded)), "excluded")]
+        return first_match(cases, ENTERED)
+
+    def first_skipped(self, folder: Column) -> Column:
+        """The place, from 1, of the first skipped segment of a path; 0 if all are entered."""
+        skipped = F.transform(F.split(folder, "/"), lambda name: self.state(name) != ENTERED)
+        return F.array_position(skipped, True).cast("int")
+
 
 def file_path() -> Column:
     """A listed file's path, relative to the share."""
-    return F.concat_ws("/", "folder", "file_name")
+    return F.concat_ws("/", empty_to_null("folder"), "file_name")
 
 
 def find_files(files: DataFrame, search: FileSearch) -> DataFrame:
@@ -81,6 +106,11 @@ def search_catalog(files: DataFrame, searches: Sequence[FileSearch]) -> DataFram
     return files.where(any_of(found)).withColumn("search_hits", hits)
 
 
+def age_limit(as_of: datetime, days: int) -> datetime:
+    """The moment after which a file must have been saved to be at most `days` whole days old."""
+    return as_of - timedelta(days=days + 1)
+
+
 def recent_files(
     files: DataFrame, as_of: datetime, days: int, skip_folders: Sequence[str] = ()
 ) -> DataFrame:
@@ -88,11 +118,10 @@ def recent_files(
 
     Nothing is taken from below a folder that starts with a digit or is in `skip_folders`.
     """
-    skipped = ["[0-9]", *(rf"{regex_literal(name)}(?:/|\z)" for name in skip_folders)]
     age_seconds = (time_literal(as_of) - F.col("mtime")).cast("decimal(24,6)")
     return (
-        files.where(F.col("mtime") > time_literal(as_of - timedelta(days=days + 1)))
-        .where(~F.col("folder").rlike(rf"(?:\A|/)(?:{'|'.join(skipped)})"))
+        files.where(F.col("mtime") > time_literal(age_limit(as_of, days)))
+        .where(FolderRules(skip_folders, digit_led=True).first_skipped(F.col("folder")) == 0)
         .withColumn("age_days", F.floor(age_seconds / 86400).cast("int"))
     )
 

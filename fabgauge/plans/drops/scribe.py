@@ -19,18 +19,19 @@ from fabgauge.operators.records import (
     require_fields,
     retain_recent,
 )
-from fabgauge.operators.reduce import distinct_by_digest
 from fabgauge.operators.reshape import Item, text_item
-from fabgauge.session import job_folder
+from fabgauge.session import job_folder, qualified_path
 from fabgauge.settings import AS_OF, Destination, Station
 from fabgauge.sinks.csv import CsvLayout
 from fabgauge.sinks.cursors import TimeCursors, resume_points
 from fabgauge.sinks.outbox import Identity, Outbox
 from fabgauge.sinks.outputs import CsvBatches, Documents, Manifests
 from fabgauge.sinks.xml import Header, Step, result_xml, sorting_step
-from fabgauge.sources.files import delivered_files
+from fabgauge.sources.csv_files import SPLIT_BYTES, scan_csv_files
+from fabgauge.sources.files import file_location
 from fabgauge.sources.tables import read_table, read_tables
-from fabgauge.sources.text import scan_csv
+from fabgauge.sources.text import named_fields, scan_csv
+from fabgauge.sources.walk import list_files
 
 OPERATION = "BE_Scriber_Cleaving"
 STATION = Station("Daily_monitor")
@@ -93,16 +94,25 @@ def with_numbers(checks: DataFrame, *names: str) -> DataFrame:
 def distinct_checks(checks: DataFrame) -> DataFrame:
     """Each timed check once, however many of its folder's files repeat it."""
     timed = require_fields(checks, ["check_time"])
-    return distinct_by_digest(timed.select("folder", "check_time", *CHECK_FIELDS))
+    return timed.select("folder", "check_time", *CHECK_FIELDS).distinct()
 
 
-def scribe_csv_scan(spark: SparkSession, data_dir: str, share: str | None = None) -> DataFrame:
+def scribe_csv_scan(
+    spark: SparkSession, data_dir: str, share: str | None = None, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """Every record of every check file, as text, with its position, file time and encoding.
 
-    With `share`, the files are those below that folder rather than those in `file_drops`.
+    With `share`, the files are those below that folder rather than those in `file_drops`. They may
+    then be of any size, and a task reads about `split_bytes` of one.
     """
-    records = scan_csv(delivered_files(spark, data_dir, share, [CHECK_FILES]), CHECK_FIELDS)
-    return records.select("drop_id", "row_no", "mtime", "file_encoding", *CHECK_FIELDS)
+    leading = ["drop_id", F.col("row_no").cast("int"), "mtime", "file_encoding"]
+    if share is None:
+        checks = scan_checks(read_table(spark, data_dir, "file_drops"))
+        return checks.select(*leading, *CHECK_FIELDS)
+    files = list_files(spark, share, [CHECK_FILES]).withColumnRenamed("file_id", "drop_id")
+    located = files.withColumn("location", file_location(qualified_path(spark, share)))
+    records = scan_csv_files(located, split_bytes).where("row_no > 1")
+    return records.select(*leading, *named_fields(CHECK_FIELDS))
 
 
 def scribe_records(

@@ -14,6 +14,7 @@ from fabgauge.filesystem import Folder
 from fabgauge.operators.catalog import (
     LOCK_FILES,
     FileSearch,
+    FolderRules,
     find_files,
     in_files,
     narrow_to_files,
@@ -26,9 +27,10 @@ from fabgauge.plans.particles.exports import DATA_COLUMNS, data_sheets
 from fabgauge.plans.particles.readings import COUNTER_FILES, COUNTER_HEADERS
 from fabgauge.plans.web.bibliography import CITATION_LISTS
 from fabgauge.session import qualified_path
-from fabgauge.sources.files import list_files, read_drops
+from fabgauge.sources.files import read_drops
 from fabgauge.sources.lots import LotDatabase, scan_lots
 from fabgauge.sources.tables import SCHEMAS, read_table, read_tables, table_path
+from fabgauge.sources.walk import list_files
 from fabgauge.sources.workbooks import NO_DECODER, scan_workbooks
 
 logger = logging.getLogger(__name__)
@@ -58,15 +60,20 @@ def _decode_changed(workbooks: DataFrame, share: str, previous_dir: str) -> Data
 
 
 def land_share(
-    spark: SparkSession, share: str, data_dir: str, previous_dir: str | None = None
+    spark: SparkSession,
+    share: str,
+    data_dir: str,
+    previous_dir: str | None = None,
+    rules: FolderRules = FolderRules(),
 ) -> int:
     """Write `share_files`, `sheet_cells`, `file_drops` and `particle_readings` for a share.
 
     Workbooks that are unchanged since the landing in `previous_dir` are not opened again, unless
     they could not be decoded then. Such a workbook has a single cell, at position 0 on a sheet
-    without a name, which says what went wrong. Returns how many lacked a decoder.
+    without a name, which says what went wrong. Folders that the `rules` skip are not entered.
+    Returns how many workbooks lacked a decoder.
     """
-    files = _land(list_files(spark, share), data_dir, "share_files")
+    files = _land(list_files(spark, share, rules=rules), data_dir, "share_files")
     _land(read_drops(search_catalog(files, DROPS), share), data_dir, "file_drops")
 
     books = search_catalog(files, WORKBOOKS)

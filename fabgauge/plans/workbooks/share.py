@@ -1,24 +1,36 @@
 """Taking stock of the file share: which files there are, and which are still to be processed."""
 
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fabgauge.functions.times import time_literal
 from fabgauge.operators.catalog import (
+    ENTERED,
     LOCK_FILES,
     FileSearch,
+    FolderRules,
+    age_limit,
     closest_date,
     file_path,
     find_files,
     recent_files,
     search_catalog,
 )
+from fabgauge.operators.reduce import union_batches
 from fabgauge.plans.particles.readings import COUNTER_FILES
 from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF
 from fabgauge.sinks.cursors import FileLedger
-from fabgauge.sources.tables import read_table, read_tables
+from fabgauge.sinks.tables import VersionedTable
+from fabgauge.sources.tables import read_table
+from fabgauge.sources.walk import list_files, walk_share
+
+logger = logging.getLogger(__name__)
 
 BACKFILL_SEARCHES = (
     FileSearch("*.xlsx", under="sputter/", skip=[LOCK_FILES]),
@@ -27,7 +39,9 @@ BACKFILL_SEARCHES = (
     FileSearch("*.xls*", skip=[LOCK_FILES]),
     FileSearch("*bar_thk*", skip=[LOCK_FILES]),
 )
-PROBE_WORKBOOKS = FileSearch("*.xlsx", under="probe/", skip=["$*", LOCK_FILES])
+SAVED_WORKBOOKS = FileSearch("*.xlsx", skip=["$*", LOCK_FILES])
+PROBE_WORKBOOKS = replace(SAVED_WORKBOOKS, under="probe/")
+UNLISTABLE = "unlistable"
 
 
 def file_catalog(
@@ -60,14 +74,94 @@ def file_ledger_update(
     days: int = 10,
     search: FileSearch = PROBE_WORKBOOKS,
     skip_folders: Sequence[str] = ("archive",),
+    share: str | None = None,
 ) -> DataFrame:
     """Enter the recent workbook versions not seen before in the ledger, and return them.
 
     A version is a file at one mtime. Its `reason` is new for an unknown file and changed for any
-    other time, even an earlier one, since a restored backup has to be read again too.
+    other time, even an earlier one, since a restored backup has to be read again too. With
+    `share`, that folder tree is walked, leaving out the skipped folders and the old files.
     """
-    files, inherited = read_tables(spark, data_dir, "share_files", "job_cursors")
+    inherited = read_table(spark, data_dir, "job_cursors")
+    if share is None:
+        files = read_table(spark, data_dir, "share_files")
+    else:
+        rules = FolderRules(skip_folders, digit_led=True)
+        files = list_files(spark, share, [search], rules, age_limit(as_of, days))
     candidates = recent_files(find_files(files, search), as_of, days, skip_folders)
     ledger = FileLedger(spark, job_folder(spark, out_dir, "share_walk"))
     picked = ledger.record(candidates, inherited)
     return picked.select("file_id", file_path().alias("file_path"), "mtime", "age_days", "reason")
+
+
+def _branch_totals(own: DataFrame, rules: FolderRules) -> DataFrame:
+    """Add up what each `folder` holds itself for all folders on the way to it.
+
+    The way ends at the first skipped folder, and what lies there or below counts nowhere.
+    """
+    names, stop, depth = F.split("folder", "/"), F.col("stop"), F.col("depth")
+    on_the_way = (
+        own.where("folder != ''")
+        .withColumn("stop", rules.first_skipped(F.col("folder")))
+        .withColumn("last", F.when(stop > 0, stop).otherwise(F.size(names)))
+        .withColumn("depth", F.explode(F.sequence(F.lit(1), "last")))
+        .withColumn("folder_path", F.array_join(F.slice(names, 1, depth), "/"))
+    )
+    state = rules.state(F.substring_index("folder_path", "/", -1))
+    has_failed = F.bool_or(F.col("failed") & (F.col("folder") == F.col("folder_path")))
+
+    def total(name: str) -> Column:
+        below = F.zeroifnull(F.sum(F.when(stop == 0, F.col(name))))
+        return F.when(state == ENTERED, below).alias(name)
+
+    return on_the_way.groupBy("folder_path").agg(
+        F.when(has_failed, UNLISTABLE).otherwise(state).alias("walk_state"),
+        total("file_count"),
+        total("total_bytes"),
+        F.max(F.when(stop == 0, F.col("last_mtime"))).alias("last_mtime"),
+        total("match_count"),
+        total("recent_count"),
+    )
+
+
+def share_folder_walk(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    days: int = 10,
+    search: FileSearch = SAVED_WORKBOOKS,
+    rules: FolderRules = FolderRules(("archive",), digit_led=True),
+    share: str | None = None,
+) -> DataFrame:
+    """Per branch of the share: what it holds, how many recent workbooks wait, or why it is skipped.
+
+    The share is the landed listing, or the folder tree `share`, of which a skipped folder is never
+    listed. The matches that are at most `days` whole days old are stored as the table `work_list`.
+    A folder that cannot be listed is reported as such, with its error in the table `failures`.
+    """
+    folder, seen = job_folder(spark, out_dir, "share_walk"), []
+    if share is None:
+        files = read_table(spark, data_dir, "share_files")
+    else:
+        walk = walk_share(spark, share, rules=rules)
+        failures = VersionedTable(spark, f"{folder}/failures").replace(walk.failures)
+        files, seen = walk.files, [walk.folders, failures.selectExpr("folder", "true AS failed")]
+        if walk.first_error:
+            logger.error("%s could not be listed in full: %s", share, walk.first_error)
+
+    is_match = search.condition()
+    is_recent = is_match & (F.col("mtime") > time_literal(age_limit(as_of, days)))
+    waiting = files.where(is_recent & (rules.first_skipped(F.col("folder")) == 0))
+    work_list = waiting.select("file_id", file_path().alias("file_path"), "mtime", "size_bytes")
+    VersionedTable(spark, f"{folder}/work_list").append(work_list, snapshot=True)
+
+    own = files.groupBy("folder").agg(
+        F.count("*").alias("file_count"),
+        F.sum("size_bytes").alias("total_bytes"),
+        F.max("mtime").alias("last_mtime"),
+        F.count_if(is_match).alias("match_count"),
+        F.count_if(is_recent).alias("recent_count"),
+        F.lit(False).alias("failed"),
+    )
+    return _branch_totals(union_batches([own, *seen]), rules)

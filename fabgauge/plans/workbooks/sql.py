@@ -465,6 +465,26 @@ WHERE {RECENT_PROBE_FILES} AND {NOT_LOCKED} AND seen_mtime IS DISTINCT FROM mtim
     AND NOT list_contains(string_split(folder, '/'), 'archive')
 """
 
+FOLDER_TOTALS_SQL = f"""
+WITH files AS (
+    SELECT *, string_split(folder, '/') AS names,
+        NOT regexp_matches(folder || '/', '(^|/)([0-9]|archive/)') AS is_reached,
+        file_name LIKE '%.xlsx' AND file_name NOT LIKE '$%' AND {NOT_LOCKED} AS is_match
+    FROM share_files WHERE folder <> ''
+), below AS (
+    SELECT *, array_to_string(names[:depth], '/') AS folder_path, CASE
+        WHEN regexp_matches(names[depth], '^[0-9]') THEN 'digit_led'
+        WHEN names[depth] = 'archive' THEN 'excluded' ELSE 'entered' END AS walk_state
+    FROM (SELECT *, generate_subscripts(names, 1) AS depth FROM files)
+    WHERE NOT regexp_matches(folder_path, '(^|/)([0-9][^/]*|archive)/')
+), weighed AS (SELECT *, if(walk_state = 'entered', is_reached::INT, NULL) AS weight FROM below)
+SELECT folder_path, walk_state, sum(weight)::BIGINT AS file_count,
+    sum(weight * size_bytes)::BIGINT AS total_bytes, max(mtime) FILTER (is_reached) AS last_mtime,
+    sum(weight * is_match::INT)::BIGINT AS match_count,
+    sum(weight * (is_match AND mtime > {days_back(11)})::INT)::BIGINT AS recent_count
+FROM weighed GROUP BY folder_path, walk_state
+"""
+
 SHEET_RANGE_TABLE_SQL = f"""
 SELECT file_id, sheet_name, row_no,
     CAST(row_number() OVER (PARTITION BY file_id, sheet_name ORDER BY row_no) AS INTEGER)

@@ -1,74 +1,27 @@
-"""Folders of files as tables: a listing without content, or drops with their bytes."""
+"""The bytes of listed files, read on the executors."""
 
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize, spread
+from fabgauge.execution import spread
 from fabgauge.filesystem import resolve
 from fabgauge.functions.columns import ColumnOrName
+from fabgauge.functions.text import empty_to_null
 from fabgauge.operators.catalog import FileSearch, search_catalog
-from fabgauge.operators.reduce import union_batches
 from fabgauge.session import qualified_path
 from fabgauge.sources.tables import SCHEMAS, read_table
+from fabgauge.sources.walk import list_files
 
 TASK_BYTES = 2**26
-FOLDERS_PER_TASK = 1000
-# By default a stream ignores a new file that is a week older than the newest it has seen.
-NEVER_TOO_OLD = {"maxFileAge": "1000000d"}
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_ENTRIES = "path string, is_folder boolean, millis bigint, length bigint"
-
-
-def _identified(path: Column, saved: Column, id_name: str) -> list[Column]:
-    """The id, folder, name and time of a file, from its path within the share."""
-    return [
-        F.xxhash64(path).alias(id_name),
-        F.regexp_replace(path, r"/?[^/]*\z", "").alias("folder"),
-        F.substring_index(path, "/", -1).alias("file_name"),
-        saved.cast("timestamp_ntz").alias("mtime"),
-    ]
-
-
-def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, top = resolve(root)
-    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-        entries = [
-            {
-                "path": f"{folder}/{info.base_name}",
-                "is_folder": not info.is_file,
-                "millis": (info.mtime_ns or 0) // 10**6,
-                "length": info.size or 0,
-            }
-            for info in file_system.get_file_info(fs.FileSelector(top + folder))
-            if info.type in (fs.FileType.File, fs.FileType.Directory)
-        ]
-        if entries:
-            yield pa.RecordBatch.from_pylist(entries)
-
-
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """List every file below `root` in the layout of `share_files`, without opening any.
-
-    The executors walk the tree level by level; Spark's own listing would leave out empty files
-    and names led by `_` or `.`. `file_id` is a hash of the relative path, so cursors follow a file
-    from run to run. Times are on the session's clock.
-    """
-    list_folders = partial(_list_folders, qualified_path(spark, root))
-    folders, count, levels = spark.range(1).selectExpr("'' AS path"), 1, []
-    while count:
-        tasks = max(min(count, spark.sparkContext.defaultParallelism), count // FOLDERS_PER_TASK)
-        levels.append(materialize(folders.repartition(tasks).mapInArrow(list_folders, _ENTRIES)))
-        folders = levels[-1].where("is_folder").select("path")
-        count = folders.count()
-    file = _identified(F.substr("path", F.lit(2)), F.timestamp_millis("millis"), "file_id")
-    files = union_batches(levels).where("NOT is_folder")
-    return files.select(*file, F.col("length").alias("size_bytes"))
+
+
+def file_location(root: str) -> Column:
+    """Where a file lies that was listed below a qualified `root`."""
+    return F.concat_ws("/", F.lit(root), empty_to_null("folder"), "file_name")
 
 
 def _read_file(location: str) -> bytes | None:
@@ -90,10 +43,30 @@ def file_content(location: ColumnOrName) -> Column:
     return read_all(location)
 
 
-def _add_bytes(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _size_of(location: str | None) -> int | None:
+    try:
+        file_system, path = resolve(location or "")
+        info = file_system.get_file_info(path)
+    except (OSError, ValueError):
+        return None
+    return info.size if info.is_file else None
+
+
+def file_size(location: ColumnOrName) -> Column:
+    """The length of a file; null if the text names none that can be reached."""
+
+    @F.arrow_udf("bigint")
+    def sizes(locations: pa.Array) -> pa.Array:
+        return pa.array(map(_size_of, locations.to_pylist()), pa.int64())
+
+    return sizes(location)
+
+
+def with_file_bytes(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add `file_bytes` to each `folder` and `file_name`, holding one file at a time."""
     for batch in batches:
-        for row, file in enumerate(batch.to_pylist()):
-            content = _read_file("/".join(filter(None, [root, file["folder"], file["file_name"]])))
+        for row, file in enumerate(batch.select(["folder", "file_name"]).to_pylist()):
+            content = _read_file("/".join(filter(None, [root, *file.values()])))
             yield batch.slice(row, 1).append_column("file_bytes", pa.array([content or b""]))
 
 
@@ -107,7 +80,7 @@ def read_drops(listed: DataFrame, root: str) -> DataFrame:
     return (
         listed.selectExpr("file_id AS drop_id", "folder", "file_name", "mtime")
         .repartition(max(spark.sparkContext.defaultParallelism, total // TASK_BYTES), "drop_id")
-        .mapInArrow(partial(_add_bytes, qualified_path(spark, root)), SCHEMAS["file_drops"])
+        .mapInArrow(partial(with_file_bytes, qualified_path(spark, root)), SCHEMAS["file_drops"])
     )
 
 
@@ -117,17 +90,4 @@ def delivered_files(
     """The files that the searches find below `share`; without one, in the landed `file_drops`."""
     if share is None:
         return spread(search_catalog(read_table(spark, data_dir, "file_drops"), searches))
-    return read_drops(search_catalog(list_files(spark, share), searches), share)
-
-
-def stream_drops(spark: SparkSession, root: str, glob: str, batch_bytes: int) -> DataFrame:
-    """The files that arrive below `root` as a stream, in the layout of `file_drops`.
-
-    Spark's stream of files does not see empty ones, nor names led by `_` or `.`.
-    """
-    options = {"recursiveFileLookup": True, "pathGlobFilter": glob, **NEVER_TOO_OLD}
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(**options)
-    files = reader.option("maxBytesPerTrigger", batch_bytes).load(root)
-    path = F.substr("path", F.lit(len(qualified_path(spark, root)) + 2))
-    file = _identified(path, F.col("modificationTime"), "drop_id")
-    return files.select(*file, F.col("content").alias("file_bytes"))
+    return read_drops(list_files(spark, share, searches), share)

@@ -15,6 +15,10 @@ SCHEMAS = {
     "file_drops": (
         "drop_id bigint, folder string, file_name string, mtime timestamp_ntz, file_bytes binary"
     ),
+    "share_scans": (
+        "file_id bigint, scan_no int, folder string, file_name string, mtime timestamp_ntz,"
+        " file_bytes binary"
+    ),
     "particle_readings": (
         "file_id bigint, row_no int, rec_no string, t_no string, res_time string, sen_id string,"
         " sen_name string, pt_no string, pt_name string, grp_no string, grp_name string, "

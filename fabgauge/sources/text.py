@@ -23,7 +23,7 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def _utf8_text(content: Column) -> Column:
+def utf8_text(content: Column) -> Column:
     """The bytes as text without a byte order mark; null unless they are valid UTF-8."""
     text = content.cast("string")
     unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
@@ -36,13 +36,25 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(quoted, rest)).otherwise(field)
 
 
-def _split_record(record: Column) -> Column:
+def csv_records(text: Column) -> Column:
+    """The records of a text that begins outside quotes, without line ends and empty lines."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def csv_fields(record: Column) -> Column:
+    """The fields of a record, without their quoting."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(
         F.split(record, ",")
     )
 
 
+def named_fields(names: Sequence[str]) -> list[Column]:
+    """A record's `fields` by position. Empty and missing ones are null, surplus ones ignored."""
+    values = (F.get("fields", position) for position in range(len(names)))
+    return [F.when(value != "", value).alias(name) for name, value in zip(names, values)]
+
+
 def scan_csv(drops: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per record of each headered CSV file, with its fields named by position.
 
@@ -51,22 +63,17 @@ def scan_csv(drops: DataFrame, names: Sequence[str]) -> DataFrame:
     null and surplus ones are ignored. The drop's other columns are kept.
     """
     kept = [name for name in drops.columns if name != "file_bytes"]
-    utf8, fields = F.col("utf8"), F.col("fields")
-    decoded = drops.withColumn("utf8", _utf8_text(F.col("file_bytes"))).select(
+    utf8 = F.col("utf8")
+    decoded = drops.withColumn("utf8", utf8_text(F.col("file_bytes"))).select(
         *kept,
         F.when(utf8.isNull(), "latin-1").otherwise("utf-8").alias("file_encoding"),
         F.coalesce(utf8, F.decode("file_bytes", "ISO-8859-1")).alias("text"),
     )
-    numbered = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0))
+    numbered = F.posexplode(csv_records(F.col("text")))
     records = decoded.select(*kept, "file_encoding", numbered.alias("position", "record"))
-    records = with_computed(records.where("position > 0"), fields=_split_record(F.col("record")))
-    values = [F.get(fields, position) for position in range(len(names))]
-    return records.select(
-        *kept,
-        "file_encoding",
-        (F.col("position") + 1).alias("row_no"),
-        *(F.when(value != "", value).alias(name) for name, value in zip(names, values)),
-    )
+    records = with_computed(records.where("position > 0"), fields=csv_fields(F.col("record")))
+    row_no = (F.col("position") + 1).alias("row_no")
+    return records.select(*kept, "file_encoding", row_no, *named_fields(names))
 
 
 def _decode_with(encoding: str, content: Column) -> Column:
@@ -94,7 +101,7 @@ def scan_text_lines(drops: DataFrame, fallback: str = "gbk") -> DataFrame:
     content, utf8, text = F.col("file_bytes"), F.col("utf8"), F.col("text")
     encoding = F.when(utf8.isNotNull(), "utf-8").when(F.isnotnull("other"), fallback)
     decoded = (
-        drops.withColumn("utf8", _utf8_text(content))
+        drops.withColumn("utf8", utf8_text(content))
         .withColumn("other", _decode_with(fallback, F.when(utf8.isNull(), content)))
         .select(
             *kept,

@@ -22,6 +22,7 @@ from fabgauge.sources.tables import SCHEMAS
 UNREADABLE = "unreadable"
 NO_SHEET = "no_sheet"
 NO_DECODER = "no_decoder"
+TAB = "tab"
 
 # Built-in number formats that show a date or time, and day zero of the two date systems.
 DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
@@ -43,6 +44,8 @@ ARROW_CELLS = pa.schema(
 )
 
 Cell = tuple[int, int, str, str]
+# One sheet that must be there, several that may be, or all.
+Sheets = str | frozenset[str] | None
 
 
 def _time_cell(serial: str | float, epoch: datetime) -> tuple[str, str]:
@@ -163,7 +166,7 @@ def _batches(rows: Iterable[tuple]) -> list[pa.RecordBatch]:
 
 
 def decode_workbook(
-    file_id: int, content: bytes, sheet: str | None, area: CellRange
+    file_id: int, content: bytes, sheet: Sheets, area: CellRange
 ) -> list[pa.RecordBatch]:
     """All wanted cells of one workbook, or a single row that says why there are none.
 
@@ -172,12 +175,15 @@ def decode_workbook(
     try:
         legacy = content.startswith(LEGACY_SIGNATURE)
         book = _LegacyWorkbook(content) if legacy else _OpenXmlWorkbook(content)
-        if sheet is not None and sheet not in book.sheets:
+        if isinstance(sheet, str) and sheet not in book.sheets:
             return _batches([(file_id, None, 0, 0, 0, NO_SHEET, sheet)])
-        return _batches(
+        optional = sheet if isinstance(sheet, frozenset) else ()
+        tabs = list(enumerate(book.sheets, start=1))
+        found = [(file_id, name, place, 0, 0, TAB, "") for place, name in tabs if name in optional]
+        return _batches(found) + _batches(
             (file_id, name, sheet_idx, row_no, col_no, kind, text)
-            for sheet_idx, name in enumerate(book.sheets, start=1)
-            if sheet in (None, name)
+            for sheet_idx, name in tabs
+            if sheet in (None, name) or name in optional
             for row_no, col_no, kind, text in book.cells(name)
             if text and area.holds(row_no, col_no)
         )
@@ -190,7 +196,7 @@ def decode_workbook(
         return _batches([(file_id, None, 0, 0, 0, UNREADABLE, repr(error))])
 
 
-def scan_workbooks(drops: DataFrame, sheet: str | None = None, area: str = "A1:") -> DataFrame:
+def scan_workbooks(drops: DataFrame, sheet: Sheets = None, area: str = "A1:") -> DataFrame:
     """Decode workbooks into the layout of `sheet_cells`, with each drop's id as `file_id`.
 
     Formulas give their cached values, and date-styled numbers become times. `sheet` and
@@ -198,6 +204,7 @@ def scan_workbooks(drops: DataFrame, sheet: str | None = None, area: str = "A1:"
     A file that is damaged or lacks `sheet` gives one row at position 0 instead of failing
     its task: `cell_kind` is `unreadable` or `no_sheet`, and `cell_text` has the details. A binary
     workbook that meets no `xlrd` on its executor is not damaged, and is marked `no_decoder`.
+    Of a set of sheets, each that exists gets a `tab` row at position 0, even if it is empty.
     """
     bounds = CellRange.parse(area)
 

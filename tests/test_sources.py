@@ -9,12 +9,15 @@ import pytest
 
 from fabgauge.operators.ranges import CellRange
 from fabgauge.plans.drops.facet import workbook_cell_scan
-from fabgauge.sources.files import list_files, read_drops
+from fabgauge.plans.drops.scribe import scribe_csv_scan
+from fabgauge.sources.csv_files import scan_csv_files
+from fabgauge.sources.files import read_drops
 from fabgauge.sources.lots import LotDatabase
-from fabgauge.sources.text import scan_csv, scan_text_lines
+from fabgauge.sources.text import named_fields, scan_csv, scan_text_lines
+from fabgauge.sources.walk import list_files
 from fabgauge.sources.workbooks import LEGACY_SIGNATURE, decode_workbook, scan_workbooks
 from tests import brute_force as slow
-from tests.support import assert_same_rows, frame, write_tables
+from tests.support import assert_same_rows, frame, save, write_tables
 from tests.xlsx import workbook
 
 EVERY_KIND_OF_CELL = """
@@ -112,6 +115,33 @@ def test_csv_records_equal_those_of_the_standard_library(spark):
     assert_same_rows(scan_csv(drops_of(spark, *files), ["x", "y", "z"]), expected)
 
 
+@pytest.mark.parametrize("split_bytes", [1, 7, 25])
+def test_a_file_that_is_read_in_splits_gives_the_same_records(spark, tmp_path, split_bytes):
+    pieces = [b"x", b",", b",", b'"', b'"', b'""', b"\n", b"\n", b"\r\n", b"\r", "é".encode()]
+    files = random_files(5, pieces)[:100] + random_files(6, [*pieces, b"\xe9"])[:100]
+    files += [b"\xef\xbb\xbf" + content for content in files[::2]]
+    for number, content in enumerate(files):
+        save(tmp_path / str(number), content)
+    listed = [(n, f"{tmp_path}/{n}", len(content)) for n, content in enumerate(files)]
+    listed = frame(spark, "drop_id long, location string, size_bytes long", listed)
+    records = scan_csv_files(listed, split_bytes).where("row_no > 1")
+    assert_same_rows(
+        records.select("drop_id", "file_encoding", "row_no", *named_fields("wxyz")),
+        scan_csv(drops_of(spark, *files), "wxyz"),
+    )
+
+
+def test_many_tasks_share_a_large_file_and_its_last_byte_decides_the_encoding(spark, tmp_path):
+    lines = (f'{n},"é\n{n}"\r\n'.encode() for n in range(2, 20_000))
+    save(tmp_path / "dailycheck.csv", b"".join([b"header\n", *lines, b"20000,\xe9"]))
+    records = scribe_csv_scan(spark, "unused", str(tmp_path), split_bytes=10_000)
+    rows = records.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in rows}) > 1
+    assert sorted((row.row_no, int(row.date_text), row.file_encoding) for row in rows) == [
+        (n, n, "latin-1") for n in range(2, 20_001)
+    ]
+
+
 def test_lines_equal_those_of_the_standard_library(spark):
     pieces = [b"a", b" ", b"\n", b"\r", b"\r\n", b"\x0c", *(c.encode() for c in "作\u2028\ufeff")]
     files = random_files(3, pieces) + random_files(4, [*pieces[:5], "作者".encode("gbk")])
