@@ -1,9 +1,10 @@
 """Access to local, HDFS and object-store folders that also works inside tasks."""
 
+import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -31,11 +32,16 @@ def file_version(location: str) -> str:
 
 
 class Folder:
-    """A folder whose files become visible whole or not at all. It writes one file at a time."""
+    """A folder whose files become visible whole or not at all. It writes one file at a time.
 
-    def __init__(self, location: str):
+    Files are drafted in `draft_dir` if they can be renamed from there, so that not even a killed
+    task leaves anything unfinished here. Otherwise a draft is a hidden file beside its target.
+    """
+
+    def __init__(self, location: str, draft_dir: str | None = None):
         self.file_system, self.path = resolve(location)
-        self._created: set[str] = set()
+        self._drafts = draft_dir and resolve(draft_dir)
+        self._draft_paths: dict[str, str] = {}
         self._draft_name = f".{uuid.uuid4().hex}.tmp"
 
     def names(self) -> list[str]:
@@ -59,16 +65,16 @@ class Folder:
 
     @contextmanager
     def writer(self, name: str) -> Iterator[pa.NativeFile]:
-        """Write to a hidden draft that takes the place of `name` once it is complete.
+        """Write to a draft that takes the place of `name` once it is complete.
 
         Each `Folder` has its own draft, so retried and speculative tasks do not interfere.
         """
         target = self._child(name)
         parent = posixpath.dirname(target)
-        if parent not in self._created:
+        if parent not in self._draft_paths:
             self.file_system.create_dir(parent)
-            self._created.add(parent)
-        draft = f"{parent}/{self._draft_name}"
+            self._draft_paths[parent] = f"{self._draft_folder(parent)}/{self._draft_name}"
+        draft = self._draft_paths[parent]
         stream = self.file_system.open_output_stream(draft, compression=None)
         try:
             with stream:
@@ -78,12 +84,52 @@ class Folder:
             self.file_system.delete_file(draft)
             raise
 
+    def extend(self, name: str, offset: int, chunks: Iterable[bytes]) -> bool:
+        """Continue a file in place after its first `offset` bytes; False if the store cannot.
+
+        A mounted file is written at that position, so a repeated attempt changes nothing. Other
+        stores can at best add to the end, which is right only if the file still ends there.
+        """
+        path = self._child(name)
+        if isinstance(self.file_system, fs.LocalFileSystem):
+            with open(path, "r+b") as target:
+                target.seek(offset)
+                target.writelines(chunks)
+                target.truncate()
+            return True
+        if self.file_system.get_file_info(path).size != offset:
+            return False
+        try:
+            stream = self.file_system.open_append_stream(path, compression=None)
+        except NotImplementedError:
+            return False
+        with stream:
+            stream.writelines(chunks)
+        return True
+
+    def _draft_folder(self, parent: str) -> str:
+        if not self._drafts or not self.file_system.equals(self._drafts[0]):
+            return parent
+        drafts = self._drafts[1]
+        self.file_system.create_dir(drafts)
+        is_mounted = isinstance(self.file_system, fs.LocalFileSystem)
+        return parent if is_mounted and os.stat(drafts).st_dev != os.stat(parent).st_dev else drafts
+
     def _child(self, name: str) -> str:
         if any(segment in ("", ".", "..") for segment in name.split("/")):
             raise ValueError(f"{name!r} does not name a file inside {self.path}")
         return f"{self.path}/{name}"
 
 
+def keep_to_source(folder: str, source: str) -> None:
+    """Tie a job's folder to one input, since the progress stored there is right for no other."""
+    state = Folder(folder)
+    if "_source" not in state.names():
+        state.write("_source", source.encode())
+    elif (followed := state.read("_source").decode()) != source:
+        raise ValueError(f"the job in {folder} follows {followed}, not {source}")
+
+
 @contextmanager
 def staging_folder(parent: str) -> Iterator[str]:
     """Make a uniquely named folder for work in progress, and remove that folder afterwards."""

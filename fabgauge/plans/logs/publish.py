@@ -1,40 +1,29 @@
 """Publishing logged measurements: daily CSV batches with manifests, or a document for each."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.execution import broadcast_if_small, materialize
+from fabgauge.execution import materialize
 from fabgauge.functions.codes import recode_verdict
-from fabgauge.functions.names import batch_name, fit_name, in_subfolder
-from fabgauge.functions.text import trim
+from fabgauge.functions.names import fit_name
+from fabgauge.functions.times import time_literal
 from fabgauge.operators.enrich import LotPolicy, enrich_lots
 from fabgauge.operators.records import require_fields
-from fabgauge.operators.reduce import attach_summary, union_batches
 from fabgauge.operators.reshape import Item
+from fabgauge.plans.logs.batches import BATCH_KEY, CHANGES, DailyBatches
 from fabgauge.plans.logs.rows import ROW_KEY, current_rows, read_current, with_typed
 from fabgauge.session import job_folder
-from fabgauge.settings import Destination, Station
-from fabgauge.sinks.csv import CsvLayout, write_csv_batch
-from fabgauge.sinks.files import FileSplit, write_documents
-from fabgauge.sinks.outputs import DOCUMENTS, Manifests, batch_folders, unique_names
-from fabgauge.sinks.tables import KeyedTable, VersionedTable
+from fabgauge.settings import AS_OF, Destination, Station
+from fabgauge.sinks.files import write_documents
+from fabgauge.sinks.outputs import DOCUMENTS, unique_names
+from fabgauge.sinks.tables import VersionedTable
 from fabgauge.sinks.xml import Header, Step, read_result_xml, result_xml, sorting_step
 from fabgauge.sources.tables import read_table, read_tables
 
 STATION = Station("Metrology")
 FOLDER = "daily_batches"
-BATCH_KEY = ("operation_name", "batch_day")
-
-# The loader's CSV headers, in order, with the column behind each.
-CSV_COLUMNS = {
-    "Serial_Number": "serial_no",
-    "Part_Number": "part_number",
-    "Start_Date_Time": "start_time",
-    "Operation": "operation_name",
-    "Operator": "operator_code",
-    "Result": "result_text",
-    "Judgement": "verdict",
-}
 
 # The parts of a result document that are read back.
 READ_BACK_TYPE = """struct<
@@ -51,79 +40,8 @@ def publishable_records(rows: DataFrame, lots: DataFrame) -> DataFrame:
     return enrich_lots(readable, lots, LotPolicy.REAL_PART)
 
 
-def _signature(included: Column | bool = True) -> Column:
-    """An aggregate that changes with the content of any included record, but not with order."""
-    digest = F.xxhash64(F.to_json(F.struct(*ROW_KEY, *CSV_COLUMNS.values())))
-    return F.sum(F.when(F.lit(included), digest.cast("decimal(28,0)")))
-
-
-class DailyBatches:
-    """One CSV per operation and day, always holding its current records, and its manifest.
-
-    `index` has each file's summary, length and checksum as last published, with a signature of
-    its records. A file whose signature stands is left alone. One that only gained records at its
-    end is appended to, and any other is rebuilt. The index is written last, so a stopped run is
-    simply done again.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, station: Station, to: Destination):
-        self.folders = batch_folders(spark, folder, to)
-        self.index = KeyedTable(spark, f"{folder}/index", BATCH_KEY)
-        self.manifests = Manifests(station, "start_time", "serial_no", "operator_code")
-        self._layout = CsvLayout(CSV_COLUMNS)
-        name = in_subfolder(batch_name(*BATCH_KEY), to.subfolders)
-        self._split = FileSplit(BATCH_KEY, name, ROW_KEY)
-
-    def update(self, records: DataFrame) -> DataFrame:
-        """Bring the files up to date with all current `records`, and return their index."""
-        known = self.index.read()
-        if known is None:
-            records = materialize(records)
-            self.index.upsert(self._publish(records, records, None))
-        else:
-            self._revise(records, known)
-        return self.index.read().where("record_count > 0")
-
-    def _revise(self, records: DataFrame, known: DataFrame) -> None:
-        is_new = F.struct(*ROW_KEY) > F.col("last_key")
-        now = (
-            attach_summary(records, known.select(*BATCH_KEY, "last_key"), BATCH_KEY, "left")
-            .groupBy(*BATCH_KEY)
-            .agg(_signature().alias("whole"), _signature(~is_new).alias("beginning"))
-        )
-        compared = now.join(known, list(BATCH_KEY), "full").where("NOT whole <=> signature")
-        changed = materialize(compared.withColumn("grown", F.expr("beginning = signature")))
-        if changed.isEmpty():
-            return
-        # Until they are done, these files may hold anything. No signature equals this mark.
-        rebuilt = changed.where("grown IS NOT TRUE AND file_name IS NOT NULL").select(known.columns)
-        self.index.upsert(rebuilt.withColumn("signature", F.lit(0).cast("decimal(38,0)")))
-
-        marks = broadcast_if_small(changed.select(*BATCH_KEY, "last_key", "grown"))
-        touched = materialize(attach_summary(records, marks, BATCH_KEY))
-        unwritten = touched.where(F.expr("grown IS NOT TRUE") | is_new)
-        entries = self._publish(touched, unwritten, changed.where("grown"))
-        emptied = changed.where("whole IS NULL").select(*BATCH_KEY, "file_name")
-        write_documents(emptied, "file_name", self._layout.preamble(), self.folders.csv_dir)
-        self.index.upsert(union_batches([entries, emptied]))
-
-    def _publish(self, records: DataFrame, lines: DataFrame, grown: DataFrame | None) -> DataFrame:
-        """Write `lines`, then the manifests, and return the index entries for `records`."""
-        receipts = write_csv_batch(lines, self._split, self._layout, self.folders.csv_dir, grown)
-        extras = _signature().alias("signature"), F.max(F.struct(*ROW_KEY)).alias("last_key")
-        summaries = self.manifests.summarize(records, self._split, *extras)
-        entries = materialize(summaries.join(receipts, "file_name"))
-        # Named for the day, a manifest replaces that of the file's earlier content.
-        self.manifests.write(entries, self.folders, F.col("batch_day").cast("timestamp_ntz"))
-        return entries
-
-
-def _daily_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (
-        publishable_records(*read_tables(spark, data_dir, "measurement_rows", "lots"))
-        .select(*ROW_KEY, *CSV_COLUMNS.values())
-        .withColumns({"result_text": trim("result_text"), "batch_day": F.to_date("start_time")})
-    )
+def _saves_and_lots(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "measurement_rows", "lots")
 
 
 def csv_batch_publish(
@@ -136,10 +54,11 @@ def csv_batch_publish(
     """Bring the daily CSV batches up to date, and return each file's size and checksum.
 
     There is one file per operation and day. A record needs a time, a numeric result and a lot of
-    a real part. A file that corrections leave without records keeps just its header.
+    a real part. A file that corrections leave without records keeps just its header. A rerun
+    works only on the batches that new saves or edited lots affect, and files change by rename.
     """
     batches = DailyBatches(spark, job_folder(spark, out_dir, FOLDER), station, destination)
-    index = batches.update(_daily_records(spark, data_dir))
+    index = batches.update(*_saves_and_lots(spark, data_dir)).where("record_count > 0")
     return index.select(*BATCH_KEY, "record_count", "byte_count", "sha256")
 
 
@@ -155,7 +74,8 @@ def manifest_publish(
     The loader finds a CSV only through its manifest, which is written once the CSV is complete.
     """
     batches = DailyBatches(spark, job_folder(spark, out_dir, FOLDER), station, destination)
-    return batches.update(_daily_records(spark, data_dir)).select(
+    index = batches.update(*_saves_and_lots(spark, data_dir)).where("record_count > 0")
+    return index.select(
         *BATCH_KEY,
         "record_count",
         "first_time",
@@ -167,6 +87,33 @@ def manifest_publish(
     )
 
 
+def published_batch_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    days: int = 7,
+    station: Station = STATION,
+    destination: Destination = Destination(),
+) -> DataFrame:
+    """Carry new saves and edited lots into the daily CSV batches, and say what changed in each.
+
+    Where nothing is published yet, the saves that are at least `days` old go out first, and the
+    result describes what the later ones changed. A file that only grows is continued in place, so
+    the loader should wait for its new manifest.
+    """
+    saves, lots = _saves_and_lots(spark, data_dir)
+    folder = job_folder(spark, out_dir, FOLDER)
+    batches = DailyBatches(spark, folder, station, destination, append_in_place=True)
+    if batches.is_new():
+        is_recent = F.col("saved_at") > time_literal(as_of - timedelta(days=days))
+        batches.update(saves.where(~is_recent), lots)
+        saves = saves.where(is_recent)
+    counts = (f"{change}_count" for change in CHANGES)
+    report = batches.update(saves, lots)
+    return report.select(*BATCH_KEY, "upkeep_action", *counts, "record_count", "sha256")
+
+
 def _named(records: DataFrame, station: Station) -> DataFrame:
     named = materialize(records.withColumn("base_name", Header(station).file_name()))
     return unique_names(named, F.concat_ws("-", *ROW_KEY))
@@ -212,7 +159,7 @@ def result_xml_publish(
 
     The documents go into a table of name and body, and `as_files` also into a file each.
     """
-    records = publishable_records(*read_tables(spark, data_dir, "measurement_rows", "lots"))
+    records = publishable_records(*_saves_and_lots(spark, data_dir))
     unused = ["saved_at", "start_text", "result_text", "location_code", "address_code"]
     named = _named(records.drop(*unused), station)
     measured = Step(F.col("operation_name"), [Item("Result", "result_value")])

@@ -124,25 +124,51 @@ SELECT file_id, row_no, b.saved_at, b.operation_name, b.serial_no, b.start_time,
 FROM {CURRENT} b LEFT JOIN {WEEK_OLD} a USING (file_id, row_no)
 """
 
-DAILY_CSV_CHECKSUMS_SQL = f"""
-WITH lines AS (
+
+def _csv_lines(rows: str) -> str:
+    return f"""(
     SELECT operation_name, CAST(start_time AS DATE) AS batch_day, file_id, row_no, concat_ws(
         ',', {_csv_field("serial_no")}, {_csv_field("part_number")},
         strftime(start_time, '%Y-%m-%d %H:%M:%S'), {_csv_field("operation_name")},
         {_csv_field("operator_code")}, {trimmed("result_text")}, {_csv_field("verdict")}
     ) || chr(13) || chr(10) AS line
-    FROM {CURRENT} JOIN lots USING (serial_no)
-    WHERE start_time IS NOT NULL AND result_value IS NOT NULL AND {REAL_PART}
-), files AS (
-    SELECT operation_name, batch_day, count(*) AS record_count,
-        chr(65279) || 'Serial_Number,Part_Number,Start_Date_Time,Operation,Operator,Result,'
-        || 'Judgement' || chr(13) || chr(10)
-        || string_agg(line, '' ORDER BY file_id, row_no) AS body
-    FROM lines GROUP BY operation_name, batch_day
+    FROM {rows} JOIN lots USING (serial_no)
+    WHERE start_time IS NOT NULL AND result_value IS NOT NULL AND {REAL_PART})"""
+
+
+def _csv_body(line: str) -> str:
+    header = "Serial_Number,Part_Number,Start_Date_Time,Operation,Operator,Result,Judgement"
+    lines = f"string_agg({line}, '' ORDER BY file_id, row_no)"
+    return f"chr(65279) || '{header}' || chr(13) || chr(10) || {lines}"
+
+
+DAILY_CSV_CHECKSUMS_SQL = f"""
+WITH files AS (
+    SELECT operation_name, batch_day, count(*) AS record_count, {_csv_body("line")} AS body
+    FROM {_csv_lines(CURRENT)} GROUP BY operation_name, batch_day
 )
 SELECT * EXCLUDE (body), strlen(body) AS byte_count, sha256(body) AS sha256 FROM files
 """
 
+BATCH_CHANGES_SQL = f"""
+WITH files AS (
+    SELECT operation_name, batch_day,
+        count(*) FILTER (a.line IS NULL) AS added_count,
+        count(*) FILTER (a.line <> b.line) AS corrected_count,
+        count(*) FILTER (b.line IS NULL) AS withdrawn_count, count(b.line) AS record_count,
+        {_csv_body("a.line")} AS earlier, {_csv_body("b.line")} AS body
+    FROM {_csv_lines(WEEK_OLD)} a
+    FULL JOIN {_csv_lines(CURRENT)} b USING (operation_name, batch_day, file_id, row_no)
+    GROUP BY operation_name, batch_day
+)
+SELECT operation_name, batch_day, CASE
+        WHEN earlier IS NULL THEN 'created' WHEN body IS NULL THEN 'emptied'
+        WHEN body = earlier THEN 'untouched' WHEN starts_with(body, earlier) THEN 'appended'
+        ELSE 'rewritten' END AS upkeep_action,
+    added_count, corrected_count, withdrawn_count, record_count, sha256(body) AS sha256
+FROM files
+"""
+
 LOT_HISTORY_SQL = f"""
 SELECT serial_no, CAST(row_number() OVER route AS INTEGER) AS visit_no, part_number,
     operation_name, start_time, count(*) AS row_count,

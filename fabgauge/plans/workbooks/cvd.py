@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize
+from fabgauge.execution import broadcast_if_small, materialize
 from fabgauge.functions.codes import prefix_when
 from fabgauge.functions.columns import any_of, first_match
 from fabgauge.functions.numbers import number_text
@@ -100,9 +100,11 @@ def cvd_records(spark: SparkSession, data_dir: str, as_of: datetime, days: int =
         "operator_code": _per_film(lambda film: F.col(f"row_{film.operator_row}")),
         "part_number": prefix_when("part_number", PREFIXED_PARTS, "X"),
     }
-    columns = transpose_block(select_cells(cells, area="G20:"), [*FIELDS, *FILM_ROWS])
+    current = broadcast_if_small(accepted(sheets))
+    block = select_cells(cells, area="G20:").join(current, list(SHEET), "left_semi")
+    columns = transpose_block(block, [*FIELDS, *FILM_ROWS])
     recent = retain_recent(columns, [parse_time("start_time")], as_of, days, keep_unreadable=True)
-    chosen = attach_summary(recent, accepted(sheets), SHEET).withColumns(film_values)
+    chosen = attach_summary(recent, current, SHEET).withColumns(film_values)
     checked = check_fields(
         chosen.drop(*(field.name for field in FILM_ROWS)),
         [*FIELDS, Field("refractive_index", dtype="float", required=False)],

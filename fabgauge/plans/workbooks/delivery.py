@@ -1,21 +1,18 @@
 """The general job for a plant whose operations each have their own station, tool and folders."""
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize, no_rows
+from fabgauge.execution import materialize
 from fabgauge.functions.codes import composite_serial
 from fabgauge.functions.columns import any_of, first_match
 from fabgauge.operators.cursors import next_rows
 from fabgauge.operators.enrich import UNKNOWN_TOOL, tool_from_filename
-from fabgauge.operators.reduce import keep_best, union_batches
+from fabgauge.operators.reduce import keep_best
 from fabgauge.plans.workbooks.configured import (
     IDENTITY,
     configured_records,
@@ -28,18 +25,13 @@ from fabgauge.plans.workbooks.specs import spec_files
 from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, Destination, Station, overridden
 from fabgauge.sinks.cursors import RowCursors
-from fabgauge.sinks.outbox import Incomplete, Outbox, Shipment, run_tag
-from fabgauge.sinks.outputs import CsvBatches, Manifests, batch_folders
-from fabgauge.sinks.tables import VersionedTable
+from fabgauge.sinks.deliveries import Deliveries
+from fabgauge.sinks.outbox import Outbox, run_tag
+from fabgauge.sinks.outputs import CsvBatches, Manifests
 from fabgauge.sinks.xml import read_result_xml
 from fabgauge.sources.files import file_content
 from fabgauge.sources.tables import read_rules, read_tables
 
-logger = logging.getLogger(__name__)
-
-_RECEIPTS = "operation_name string, label string, manifest_path string, error string, version long"
-_AT_ONCE = 6
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -80,64 +72,6 @@ OPERATIONS = {
 }
 
 
-class Deliveries:
-    """Delivers each operation of a shipment under its own settings, and keeps a receipt for it.
-
-    Operations that use the defaults go out together. A receipt names the manifest or the error,
-    and only operations without a manifest are tried again.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, defaults: Delivery, own: Mapping[str, Delivery]
-    ):
-        self.spark, self.defaults, self.own = spark, defaults, own
-        self.table = VersionedTable(spark, f"{folder}/receipts")
-
-    def per_operation(self, value: Callable[[Delivery], object]) -> Column:
-        """A constant or column that depends on the settings of each row's operation."""
-        name = F.col("operation_name")
-        cases = ((name == operation, value(own)) for operation, own in self.own.items())
-        return first_match(cases, value(self.defaults))
-
-    def receipts(self) -> DataFrame:
-        """A row per attempt to deliver an operation of a shipment."""
-        return self.table.read() or no_rows(self.spark, _RECEIPTS)
-
-    def deliver(self, shipment: Shipment) -> None:
-        done = self.receipts().where((F.col("label") == shipment.label) & F.isnull("error"))
-        waiting = shipment.records.join(done, "operation_name", "left_anti")
-        name = F.col("operation_name")
-        group = F.when(name.isin(list(self.own)), name)
-
-        def attempt(operation: str | None) -> DataFrame:
-            part = replace(shipment, records=waiting.where(group.eqNullSafe(operation)))
-            return self._attempt(part, self.own.get(operation, self.defaults))
-
-        with ThreadPoolExecutor(_AT_ONCE) as pool:
-            attempts = [
-                pool.submit(inheritable_thread_target(self.spark)(attempt), operation)
-                for (operation,) in waiting.select(group).distinct().collect()
-            ]
-        if not attempts:
-            return
-        version = self.table.append(union_batches(future.result() for future in attempts))
-        if failed := self.table.read([version]).where("error IS NOT NULL").count():
-            raise Incomplete(f"{failed} operations failed; see {self.table.location}")
-
-    def _attempt(self, part: Shipment, settings: Delivery) -> DataFrame:
-        try:
-            folder = batch_folders(self.spark, part.folder, settings.destination).xml_dir
-            operations = settings.batches().write(part)
-            path, error = F.concat(F.lit(f"{folder}/"), "manifest_name"), None
-        except Exception as problem:
-            logger.exception("a delivery of %s failed", part.label)
-            operations = part.records.select("operation_name").distinct()
-            path, error = None, str(problem)
-        values = {"label": part.label, "manifest_path": path, "error": error}
-        columns = (F.lit(value).cast("string").alias(name) for name, value in values.items())
-        return operations.select("operation_name", *columns)
-
-
 def _stated_in_manifests(receipts: DataFrame) -> DataFrame:
     """What the latest manifest of each operation says, read from its file."""
     latest = keep_best(receipts.where("error IS NULL"), ["operation_name"], [F.desc("version")])
@@ -172,8 +106,12 @@ def operation_delivery_job(
     )
     folder = job_folder(spark, out_dir, "operation_delivery")
     changed = {name: overridden(defaults, changes) for name, changes in operations.items()}
-    deliveries = Deliveries(spark, folder, defaults, changed)
-    setting = deliveries.per_operation
+    own_batches = {name: own.batches() for name, own in changed.items()}
+    deliveries = Deliveries(spark, folder, defaults.batches(), own_batches)
+
+    def setting(value: Callable[[Delivery], object]) -> Column:
+        cases = ((F.col("operation_name") == name, value(own)) for name, own in changed.items())
+        return first_match(cases, value(defaults))
 
     is_input = setting(lambda own: any_of(map(F.col("folder").startswith, own.under)))
     newest = newest_workbooks(spec_files(files, specs).where(is_input))

@@ -32,11 +32,14 @@ class Destination:
 
     The layout never depends on how much is published. File systems limit the entries of one
     folder and make its writers wait for each other, so a large plant should set `subfolders`.
+    Batches and manifests are drafted in `draft_dir`, by default within the job's folder, provided
+    that it lies on the same volume.
     """
 
     csv_dir: str | None = None
     xml_dir: str | None = None
     subfolders: int = 1
+    draft_dir: str | None = None
 
 
 def overridden(default: object, value: object) -> object:

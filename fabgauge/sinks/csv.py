@@ -10,7 +10,7 @@ from fabgauge.functions.columns import ColumnOrName, column
 from fabgauge.functions.numbers import number_text
 from fabgauge.functions.text import BYTE_ORDER_MARK
 from fabgauge.functions.times import format_time
-from fabgauge.sinks.files import FileSplit, write_ordered_files
+from fabgauge.sinks.files import FileSplit, WritePolicy, write_ordered_files
 
 LINE_END = "\r\n"
 
@@ -63,11 +63,13 @@ def write_csv_batch(
     split: FileSplit,
     layout: CsvLayout,
     folder: str,
-    append_to: DataFrame | None = None,
+    earlier: DataFrame | None = None,
+    policy: WritePolicy = WritePolicy(),
 ) -> DataFrame:
     """Write the records to named UTF-8 CSV files, and return the files' receipts.
 
     Byte order mark and header are written once per file, also when appending; see
     `write_ordered_files`.
     """
-    return write_ordered_files(df, split, layout.line(df), folder, layout.preamble(), append_to)
+    line, preamble = layout.line(df), layout.preamble()
+    return write_ordered_files(df, split, line, folder, preamble, earlier, policy)

@@ -8,6 +8,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -16,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fabgauge.execution import materialize, run
 from fabgauge.filesystem import Folder, staging_folder
@@ -25,7 +28,11 @@ from fabgauge.session import qualified_path, shared_folder
 
 COPY_BYTES = 8 * 2**20
 SEGMENT_COLUMNS = "start bigint, length bigint, line_count bigint, part bigint, staged string"
-RECEIPT_COLUMNS = "file_name string, line_count bigint, byte_count bigint, sha256 string"
+RECEIPT_COLUMNS = (
+    "file_name string, line_count bigint, byte_count bigint, sha256 string, action string,"
+    " error string"
+)
+CREATED, UNTOUCHED, APPENDED, REWRITTEN = "created", "untouched", "appended", "rewritten"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -39,22 +46,53 @@ class FileSplit:
     order: Sequence[str]
 
 
+@dataclass(frozen=True)
+class WritePolicy:
+    """How files reach their folder.
+
+    With `keep_going`, a file that cannot be written gets an error in its receipt and stops no
+    other. `append_in_place` spares a growing file the copy of its earlier bytes, at the price that
+    a reader who does not wait for its manifest may meet half a line.
+    """
+
+    keep_going: bool = False
+    append_in_place: bool = False
+    draft_dir: str | None = None
+
+
+def written_documents(files: DataFrame, location: str, policy: WritePolicy) -> DataFrame:
+    """Rows that, when computed, write their `body` under their `name`, unless they have an `error`.
+
+    They lose those two columns, and gain the error of a write that failed.
+    """
+
+    def write_rows(batches: Batches) -> Batches:
+        target = Folder(location, policy.draft_dir)
+        for batch in batches:
+            names, bodies, errors = batch.select(["name", "body", "error"]).to_pydict().values()
+            for row in (row for row, error in enumerate(errors) if error is None):
+                try:
+                    target.write(names[row], bodies[row])
+                except OSError as error:
+                    if not policy.keep_going:
+                        raise
+                    errors[row] = str(error)
+            rest = batch.drop_columns(["name", "body", "error"])
+            yield rest.append_column("error", pa.array(errors, pa.string()))
+
+    others = [field for field in files.schema if field.name not in ("name", "body", "error")]
+    encoded = files.withColumn("body", F.col("body").cast("binary"))
+    return encoded.mapInArrow(write_rows, StructType(others).add("error", "string"))
+
+
 def write_documents(
     df: DataFrame, name: ColumnOrName, body: ColumnOrName, folder: str, subfolders: int = 1
 ) -> None:
     """Write one UTF-8 file per row, spread over `subfolders`. Writing a name again replaces it."""
     location = qualified_path(df.sparkSession, folder)
-
-    def write_rows(batches: Batches) -> Batches:
-        target = Folder(location)
-        for batch in batches:
-            for file_name, content in zip(batch["name"].to_pylist(), batch["body"].to_pylist()):
-                target.write(file_name, content)
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    files = df.select(column(name).alias("name"), column(body).cast("binary").alias("body"))
-    files = files.withColumn("name", in_subfolder("name", subfolders))
-    run(files.mapInArrow(write_rows, "files bigint"))
+    files = df.select(column(name).alias("name"), column(body).alias("body"))
+    placed = {"name": in_subfolder("name", subfolders), "error": F.lit(None).cast("string")}
+    run(written_documents(files.withColumns(placed), location, WritePolicy()))
 
 
 def _stage_segments(batches: Batches, keys: list[str], staging: str) -> Batches:
@@ -84,41 +122,92 @@ def _read_range(folder: Folder, name: str, start: int, length: int) -> Iterator[
             yield source.read_at(min(COPY_BYTES, length - offset), start + offset)
 
 
-def _assemble(segments: list[dict], staging: Folder, target: Folder) -> dict:
-    """Join one file's staged segments, after its preamble or its earlier content."""
-    head, digest = segments[0], hashlib.sha256()
-    with target.writer(head["file_name"]) as output:
+def _between(chunks: Iterable[bytes], start: int, stop: int) -> Iterator[bytes]:
+    offset = 0
+    for chunk in chunks:
+        yield chunk[max(start - offset, 0) : stop - offset]
+        if (offset := offset + len(chunk)) >= stop:
+            return
 
-        def copy(chunks: Iterable[bytes]) -> None:
-            for chunk in chunks:
+
+@dataclass(frozen=True)
+class _StagedFile:
+    """One file's staged `segments`, after its `preamble` or the `earlier` bytes they continue."""
+
+    name: str
+    preamble: bytes
+    earlier: dict | None
+    segments: list[dict]
+    staging: Folder
+    target: Folder
+
+    @property
+    def continues(self) -> bool:
+        return bool(self.earlier and self.earlier["continues"])
+
+    def total(self, of_segments: str, of_earlier: str, of_preamble: int) -> int:
+        first = self.earlier[of_earlier] if self.continues else of_preamble
+        return first + sum(segment[of_segments] for segment in self.segments)
+
+    def published(self) -> Iterator[bytes]:
+        return _read_range(self.target, self.name, 0, self.earlier["byte_count"])
+
+    def content(self) -> Iterator[bytes]:
+        yield from self.published() if self.continues else [self.preamble]
+        for part in self.segments:
+            yield from _read_range(self.staging, part["staged"], part["start"], part["length"])
+
+    def starts_as_earlier(self, chunks: Iterable[bytes]) -> bool:
+        digest = hashlib.sha256()
+        for chunk in _between(chunks, 0, self.earlier["byte_count"]):
+            digest.update(chunk)
+        return digest.hexdigest() == self.earlier["sha256"]
+
+    def action(self, size: int) -> str:
+        if self.earlier is None:
+            return CREATED
+        if not self.continues and not self.starts_as_earlier(self.content()):
+            return REWRITTEN
+        if size == self.earlier["byte_count"]:
+            return UNTOUCHED
+        if not self.starts_as_earlier(self.published()):
+            raise OSError(f"{self.name} was changed since it was published")
+        return APPENDED
+
+    def write(self, in_place: bool) -> dict:
+        size, digest = self.total("length", "byte_count", len(self.preamble)), hashlib.sha256()
+        action, lines = self.action(size), self.total("line_count", "line_count", 0)
+        receipt = {"line_count": lines, "byte_count": size, "action": action}
+        if action == UNTOUCHED:
+            return receipt | {"sha256": self.earlier["sha256"]}
+
+        def hashed() -> Iterator[bytes]:
+            for chunk in self.content():
                 digest.update(chunk)
-                output.write(chunk)
-
-        if head.get("earlier_bytes") is None:
-            copy([head["preamble"]])
-        else:
-            copy(_read_range(target, head["file_name"], 0, head["earlier_bytes"]))
-            if digest.hexdigest() != head["earlier_sha256"]:
-                raise OSError(f"{head['file_name']} was changed since it was published")
-        for segment in segments:
-            copy(_read_range(staging, segment["staged"], segment["start"], segment["length"]))
-        byte_count = output.tell()
-    new_lines = sum(segment["line_count"] for segment in segments)
-    return {
-        "file_name": head["file_name"],
-        "line_count": (head.get("earlier_lines") or 0) + new_lines,
-        "byte_count": byte_count,
-        "sha256": digest.hexdigest(),
-    }
-
-
-def _assemble_files(batches: Batches, staging: str, location: str) -> Batches:
-    source, target = Folder(staging), Folder(location)
+                yield chunk
+
+        kept = self.earlier["byte_count"] if in_place and action == APPENDED else None
+        if kept is None or not self.target.extend(self.name, kept, _between(hashed(), kept, size)):
+            with self.target.writer(self.name) as output:
+                output.writelines(hashed())
+        return receipt | {"sha256": digest.hexdigest()}
+
+
+def _assemble_files(
+    staging: str, location: str, policy: WritePolicy, layout: pa.Schema, batches: Batches
+) -> Batches:
+    folders, receipts = (Folder(staging), Folder(location, policy.draft_dir)), []
     segments = chain.from_iterable(batch.to_pylist() for batch in batches)
-    files = groupby(segments, itemgetter("file_name"))
-    receipts = [_assemble(list(parts), source, target) for _, parts in files]
+    for name, (head, *rest) in groupby(segments, itemgetter("file_name")):
+        file = _StagedFile(name, head["preamble"], head.get("earlier"), [head, *rest], *folders)
+        try:
+            receipts.append(head | file.write(policy.append_in_place))
+        except OSError as error:
+            if not policy.keep_going:
+                raise
+            receipts.append(head | {"line_count": None, "error": str(error)})
     if receipts:
-        yield pa.RecordBatch.from_pylist(receipts)
+        yield pa.RecordBatch.from_pylist(receipts, layout)
 
 
 def write_ordered_files(
@@ -127,16 +216,18 @@ def write_ordered_files(
     line: Column,
     folder: str,
     preamble: Column | str = "",
-    append_to: DataFrame | None = None,
+    earlier: DataFrame | None = None,
+    policy: WritePolicy = WritePolicy(),
 ) -> DataFrame:
     """Write each row's `line` to its file, after a `preamble` that may depend on the keys.
 
     Lines are rendered, sorted and staged by all tasks at once, however unevenly they fall on
     the files. What remains per file is to copy the staged bytes together in a bounded buffer.
 
-    Returns a receipt per file: `file_name`, `line_count`, `byte_count` and `sha256`. A file
-    with a receipt in `append_to` is continued from the length given there, so an append that
-    is repeated adds nothing twice.
+    Returns each file's keys and `RECEIPT_COLUMNS`. A file with a receipt in `earlier` is continued
+    from the length given there, so an append that is repeated adds nothing twice. If that receipt
+    has `continues` false, the rows are the file's whole content instead, and its bytes decide
+    whether the file is left alone, appended to or rewritten.
     """
     spark, keys = df.sparkSession, list(split.keys)
     location = qualified_path(spark, folder)
@@ -150,17 +241,13 @@ def write_ordered_files(
         segments = lines.mapInArrow(
             lambda batches: _stage_segments(batches, keys, staging), key_columns + SEGMENT_COLUMNS
         ).withColumns({"file_name": column(split.name), "preamble": F.lit(preamble).cast("binary")})
-        if append_to is not None:
-            earlier = append_to.selectExpr(
-                "file_name",
-                "line_count AS earlier_lines",
-                "byte_count AS earlier_bytes",
-                "sha256 AS earlier_sha256",
-            )
-            segments = segments.join(earlier, "file_name", "left")
+        if earlier is not None:
+            continues = "continues" if "continues" in earlier.columns else "true AS continues"
+            receipt = f"struct(line_count, byte_count, sha256, {continues}) AS earlier"
+            segments = segments.join(earlier.selectExpr("file_name", receipt), "file_name", "left")
         # These rows are tiny but stand for much copying, so they must not be coalesced.
         by_file = segments.repartition(spark.sparkContext.defaultParallelism, "file_name")
-        receipts = by_file.sortWithinPartitions("file_name", "part", "start").mapInArrow(
-            lambda batches: _assemble_files(batches, staging, location), RECEIPT_COLUMNS
-        )
-        return materialize(receipts)
+        layout = StructType.fromDDL(key_columns + RECEIPT_COLUMNS)
+        assemble = partial(_assemble_files, staging, location, policy, to_arrow_schema(layout))
+        in_order = by_file.sortWithinPartitions("file_name", "part", "start")
+        return materialize(in_order.mapInArrow(assemble, layout))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize, observed, run
 from fabgauge.functions.columns import ColumnOrName, column
 from fabgauge.functions.names import (
     MANIFEST_KEYS,
@@ -22,13 +23,14 @@ from fabgauge.operators.reduce import attach_summary, batch_summary
 from fabgauge.session import qualified_path
 from fabgauge.settings import NOT_AVAILABLE, UNKNOWN_PART, Destination, Station
 from fabgauge.sinks.csv import CsvLayout, write_csv_batch
-from fabgauge.sinks.files import FileSplit, write_documents
+from fabgauge.sinks.files import FileSplit, WritePolicy, write_documents, written_documents
 from fabgauge.sinks.outbox import Shipment
 from fabgauge.sinks.xml import Header, manifest_xml
 
 DOCUMENTS = "documents"
 BATCHES = "batches"
 MANIFESTS = "manifests"
+DRAFTS = "_drafts"
 
 FILES_PER_TASK = 50_000
 
@@ -87,11 +89,12 @@ class Documents:
 
 
 def batch_folders(spark: SparkSession, job_folder: str, destination: Destination) -> Destination:
-    """A destination with both folders spelt out, as manifests must name them."""
+    """A destination with all folders spelt out, as manifests must name them."""
     return Destination(
         qualified_path(spark, destination.csv_dir or f"{job_folder}/{BATCHES}"),
         qualified_path(spark, destination.xml_dir or f"{job_folder}/{MANIFESTS}"),
         destination.subfolders,
+        qualified_path(spark, destination.draft_dir or f"{job_folder}/{DRAFTS}"),
     )
 
 
@@ -113,13 +116,26 @@ class Manifests:
     result: str = "Passed"
     step_status: str = "Passed"
 
-    def summarize(self, records: DataFrame, split: FileSplit, *extras: Column) -> DataFrame:
-        """Per batch: its keys, its `file_name`, what its manifest states, and `extras`."""
+    @property
+    def needs_records(self) -> bool:
+        """Whether a manifest states more than the keys of its batch and the time of the run."""
+        return bool(self.time != "as_of" or self.serial or self.operator)
+
+    def summarize(self, records: DataFrame, split: FileSplit) -> DataFrame:
+        """Per batch: its keys, its `file_name`, and what its manifest states."""
         sources = {"serial_no": self.serial, "operator_code": self.operator}
         firsts = {name: source for name, source in sources.items() if source}
+        batches = batch_summary(records, split.keys, self.time, split.order, firsts)
+        return self._completed(batches.withColumn("file_name", column(split.name)))
+
+    def from_receipts(self, receipts: DataFrame) -> DataFrame:
+        """`summarize` without another look at the records, for manifests that need none."""
+        span = dict.fromkeys(["first_time", "last_time"], F.col(self.time))
+        return self._completed(receipts.withColumns(span))
+
+    def _completed(self, batches: DataFrame) -> DataFrame:
         operator = "operator_code" if self.operator else F.lit(None)
-        batches = batch_summary(records, split.keys, self.time, split.order, firsts, *extras)
-        return batches.withColumn("file_name", column(split.name)).withColumns(
+        return batches.withColumns(
             {
                 "serial_no": F.col("serial_no") if self.serial else stem("file_name"),
                 "operator_code": F.coalesce(operator, F.lit(NOT_AVAILABLE)),
@@ -135,27 +151,33 @@ class Manifests:
         path = F.concat(F.lit(f"{folders.csv_dir}/".removeprefix("file:")), "file_name")
         return manifest_xml(header, F.col("table_item"), path, self.result, self.step_status)
 
-    def write(
-        self,
-        batches: DataFrame,
-        folders: Destination,
-        date: ColumnOrName = "first_time",
-        most_files: int = 0,
+    def written(
+        self, batches: DataFrame, folders: Destination, date: ColumnOrName = "first_time"
     ) -> DataFrame:
-        """Write the manifests of summarized batches, each named after its CSV and `date`.
+        """Summarized batches that, when computed, write a manifest if their CSV has no `error`.
 
-        Returns the batches with their `manifest_name` within the XML folder.
+        Each manifest is named after its CSV and `date`. What is left of a batch is its
+        `operation_name`, its `manifest_path`, and the `error` of either file.
         """
         header = Header(self.station, part=F.lit(self.part), serial=stem("file_name"), start=date)
-        if most_files > FILES_PER_TASK:
-            batches = _deal_out(batches, most_files)
         named = (
-            batches.withColumn("manifest_name", header.file_name(MANIFEST_KEYS))
-            .withColumn("manifest_name", fit_name("manifest_name"))
-            .withColumn("manifest_name", in_subfolder("manifest_name", folders.subfolders))
+            batches.withColumn("name", header.file_name(MANIFEST_KEYS))
+            .withColumn("body", self.body(folders))
+            .select("operation_name", "error", "body", fit_name("name").alias("name"))
+            .withColumn("name", in_subfolder("name", folders.subfolders))
+            .withColumn("manifest_path", F.concat(F.lit(f"{folders.xml_dir}/"), "name"))
         )
-        write_documents(named, "manifest_name", self.body(folders), folders.xml_dir)
-        return named
+        policy = WritePolicy(keep_going=True, draft_dir=folders.draft_dir)
+        return written_documents(named, folders.xml_dir, policy)
+
+    def write(
+        self, batches: DataFrame, folders: Destination, date: ColumnOrName = "first_time"
+    ) -> None:
+        """Write every manifest that can be written, and then fail if any batch has an error."""
+        written, failed = observed(self.written(batches, folders, date), error=F.min("error"))
+        run(written)
+        if error := failed.get["error"]:
+            raise OSError(f"a batch could not be published: {error}")
 
 
 def leading_columns(station: Station) -> dict[str, ColumnOrName]:
@@ -168,6 +190,7 @@ def leading_columns(station: Station) -> dict[str, ColumnOrName]:
 class CsvBatches:
     """One CSV file per operation and `per` key, then one manifest for each.
 
+    A file that cannot be written holds back no other.
     `details` are further columns that a whole batch agrees in and its header may depend on.
     """
 
@@ -180,14 +203,23 @@ class CsvBatches:
 
     def deliver(self, shipment: Shipment) -> None:
         if shipment.size:
-            self.write(shipment)
+            self.manifests.write(*self._write_batches(shipment))
 
     def write(self, shipment: Shipment) -> DataFrame:
-        """Write the files, and return a summary of each batch with its `manifest_name`."""
+        """Write the files, and return each batch with its `manifest_path` or `error`."""
+        return materialize(self.manifests.written(*self._write_batches(shipment)))
+
+    def _write_batches(self, shipment: Shipment) -> tuple[DataFrame, Destination]:
         records, keys = shipment.records, ["operation_name", *self.per]
         folders = batch_folders(records.sparkSession, shipment.folder, self.destination)
         name = in_subfolder(batch_name(*keys, F.lit(shipment.label)), folders.subfolders)
-        split = FileSplit([*keys, *self.details], name, self.order)
-        write_csv_batch(records, split, self.layout, folders.csv_dir)
-        batches = self.manifests.summarize(records, split)
-        return self.manifests.write(batches, folders, most_files=shipment.size if self.per else 0)
+        split = FileSplit([*keys, *self.details, "as_of"], name, self.order)
+        policy = WritePolicy(keep_going=True, draft_dir=folders.draft_dir)
+        receipts = write_csv_batch(records, split, self.layout, folders.csv_dir, policy=policy)
+        if not self.manifests.needs_records:
+            return self.manifests.from_receipts(receipts), folders
+        outcomes = receipts.select("file_name", "error")
+        batches = self.manifests.summarize(records, split).join(outcomes, "file_name")
+        if self.per and shipment.size > FILES_PER_TASK:
+            batches = _deal_out(batches, shipment.size)
+        return batches, folders
