@@ -37,11 +37,16 @@ def newest_workbooks(found: DataFrame) -> DataFrame:
 def configured_rows(
     cells: DataFrame, workbooks: DataFrame, specs: DataFrame, *carried: str
 ) -> DataFrame:
-    """The filled rows of `workbooks` as text, with the `carried` columns of their workbook.
+    """The filled rows of `workbooks` as text, with the `carried` columns of their workbook."""
+    rows = spec_rows(narrow_to_files(cells, workbooks), workbooks, Footprint.of(specs))
+    return row_texts(rows, *carried)
+
+
+def row_texts(rows: DataFrame, *carried: str) -> DataFrame:
+    """The texts of `spec_rows`.
 
     A row keeps its spec's fields as `fields_json`, so that it can be published as it was read.
     """
-    rows = spec_rows(narrow_to_files(cells, workbooks), workbooks, Footprint.of(specs))
     return rows.selectExpr(
         *IDENTITY.key,
         *carried,

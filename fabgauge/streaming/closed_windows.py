@@ -1,18 +1,19 @@
 """Particle peaks for a loader that cannot take updates: each is published once, when final.
 
-The watermark lies `LATE_HOURS` behind the latest reading that counted, and closes every window
-that ends by then. Spark's own watermark would drop a reading for a closed window unseen, so the
-open windows are kept in a table instead, and such readings are set aside with their reason.
+The watermark lies `LATE_HOURS` behind the latest reading that counted. Spark keeps the open
+windows as state, emits each when the watermark reaches its end, and then forgets it. Readings that
+cannot count pass by on a branch of their own, and are set aside with their reason.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from fabgauge.execution import materialize, no_rows
+from fabgauge.execution import no_rows
 from fabgauge.functions.codes import dated_serial
-from fabgauge.functions.times import time_literal
+from fabgauge.functions.times import from_epoch_seconds
 from fabgauge.operators.records import with_constants
 from fabgauge.operators.reduce import LINEAGE
 from fabgauge.plans.particles.publish import MONITOR, Monitor
@@ -20,7 +21,7 @@ from fabgauge.plans.particles.readings import (
     BUCKET_HOURS,
     COUNTER_HEADERS,
     LATE_HOURS,
-    peak_candidates,
+    saved_candidates,
 )
 from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF
@@ -29,92 +30,68 @@ from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests, leading_columns
 from fabgauge.sinks.tables import VersionedTable
 from fabgauge.sources.tables import read_table
-from fabgauge.streaming.particles import arriving_readings
+from fabgauge.streaming.particles import WINDOW_PEAKS, arriving_readings
 from fabgauge.streaming.runner import Pace, start_stream
+from fabgauge.streaming.watermarks import Watermark
 
 WINDOW = ("pt_name", "window_start")
 PEAK = ("peak_count", "peak_time", *LINEAGE)
-_CLOSED = (
-    "pt_name string, window_start timestamp_ntz, reading_count bigint, peak_count double,"
-    " peak_time timestamp_ntz, file_id bigint, row_no int"
-)
-
 
-def _is_closed(latest: datetime | None) -> Column:
-    """Whether a window is closed once a reading of that time has counted."""
-    if latest is None:
-        return F.lit(False)
-    last_closed = latest - timedelta(hours=LATE_HOURS + BUCKET_HOURS)
-    return F.col("window_start") <= time_literal(last_closed)
 
-
-def _combined(windows: DataFrame) -> DataFrame:
-    """One row per window, and one for each reading that has a `reason` not to count."""
+def _window_peaks(counted: DataFrame) -> DataFrame:
     ranked = F.struct((-F.col("peak_count")).alias("rank"), *PEAK)
+    start = from_epoch_seconds(F.unix_seconds("window.start")).alias("window_start")
     return (
-        windows.groupBy(*WINDOW, "reason", F.when(F.isnotnull("reason"), F.struct(*LINEAGE)))
-        .agg(
-            F.sum("reading_count").alias("reading_count"),
-            F.min(ranked).alias("best"),
-            F.max("last_time").alias("last_time"),
-        )
-        .select(*WINDOW, "reading_count", *(f"best.{name}" for name in PEAK), "last_time", "reason")
+        counted.groupBy("pt_name", F.window("event_time", f"{BUCKET_HOURS} hours"))
+        .agg(F.count("*").alias("reading_count"), F.min(ranked).alias("best"))
+        .select("pt_name", start, "reading_count", *(f"best.{name}" for name in PEAK))
     )
 
 
-def _peak_batches(monitor: Monitor) -> CsvBatches:
+def peak_outbox(spark: SparkSession, folder: str, monitor: Monitor = MONITOR) -> Outbox:
+    """Where closed windows are published: a CSV and a manifest per micro-batch that closes any."""
     peak = {COUNTER_HEADERS["pt_name"]: "pt_name", COUNTER_HEADERS["ch1_count"]: "peak_count"}
     window = {"Window_Start": "window_start", "Readings": "reading_count"}
     columns = leading_columns(monitor.station) | {"Start_Date_Time": "peak_time"} | peak | window
     manifests = Manifests(monitor.station, "peak_time", "serial_no", part=monitor.part_number)
-    return CsvBatches(manifests, CsvLayout(columns), WINDOW, destination=monitor.destination)
+    batches = CsvBatches(manifests, CsvLayout(columns), WINDOW, destination=monitor.destination)
+    return Outbox(spark, folder, batches)
 
 
-class WindowCloser:
-    """Folds micro-batches of readings into the open windows, and publishes those that close.
+def start_closed_windows(
+    readings: DataFrame,
+    folder: str,
+    as_of: datetime,
+    monitor: Monitor = MONITOR,
+    pace: Pace = Pace(),
+) -> StreamingQuery:
+    """Publish windows as they close. Readings come in the order of their `arrival`."""
+    spark, watermark = readings.sparkSession, Watermark(folder, timedelta(hours=LATE_HOURS))
+    outbox = peak_outbox(spark, folder, monitor)
+    aside = VersionedTable(spark, f"{folder}/set_aside")
+    reason = F.when(F.col("is_late"), "late").when(F.expr("peak_time > mtime"), "after_its_file")
+    judged = saved_candidates(readings.withColumnRenamed("arrival", "mtime"))
+    forked = watermark.fork(
+        judged.withColumn("reason", reason),
+        _window_peaks,
+        time=F.when(F.isnull("reason"), F.col("peak_time")),
+        expiry=F.expr(f"bucket_start + INTERVAL {BUCKET_HOURS} HOURS"),
+    )
 
-    The latest reading always lies in an open window, so the watermark needs no state of its own.
-    """
+    def publish(batch: DataFrame, tag: str) -> None:
+        if parts := watermark.split(batch, tag):
+            closed, uncounted = parts
+            if not aside.has(tag):
+                why = "coalesce(reason, 'window_closed') AS reason"
+                rows = uncounted.selectExpr("pt_name", "bucket_start AS window_start", *PEAK, why)
+                aside.append(rows, tag)
+            if not outbox.ledger.has(tag):
+                serial = dated_serial(monitor.serial_prefix, "peak_time", as_of)
+                records = with_constants(closed, monitor.constants())
+                outbox.stage(records.withColumn("serial_no", serial), as_of, tag)
+        outbox.deliver()
 
-    def __init__(self, files: DataFrame, folder: str, as_of: datetime, monitor: Monitor):
-        spark = files.sparkSession
-        self.files, self.as_of, self.monitor = files, as_of, monitor
-        self.open_windows = VersionedTable(spark, f"{folder}/open_windows")
-        self.set_aside = VersionedTable(spark, f"{folder}/set_aside")
-        self.outbox = Outbox(spark, folder, _peak_batches(monitor))
-
-    def fold_in(self, readings: DataFrame, tag: str) -> None:
-        """Take one batch. The open windows are stored last, so a replay starts from the same."""
-        if self.open_windows.has(tag):
-            return
-        windows = materialize(_combined(self._with_open_windows(readings)))
-        counted = windows.where("reason IS NULL")
-        is_closed = _is_closed(counted.agg(F.max("last_time")).first()[0])
-        if not self.set_aside.has(tag):
-            aside = windows.where("reason IS NOT NULL").select(*WINDOW, *PEAK, "reason")
-            self.set_aside.append(aside, tag)
-        if not self.outbox.ledger.has(tag):
-            serial = dated_serial(self.monitor.serial_prefix, "peak_time", self.as_of)
-            closed = counted.where(is_closed).withColumn("serial_no", serial)
-            self.outbox.stage(with_constants(closed, self.monitor.constants()), self.as_of, tag)
-        self.outbox.deliver()
-        self.open_windows.append(counted.where(~is_closed), tag, snapshot=True)
-
-    def _with_open_windows(self, readings: DataFrame) -> DataFrame:
-        still_open = self.open_windows.read()
-        latest = still_open and still_open.agg(F.max("last_time")).first()[0]
-        reason = (
-            F.when(F.col("is_late"), "late")
-            .when(F.col("peak_time") > F.col("mtime"), "after_its_file")
-            .when(_is_closed(latest), "window_closed")
-        )
-        names = {"bucket_start": "window_start", "on_time_count": "reading_count"}
-        single = (
-            peak_candidates(readings, self.files)
-            .withColumnsRenamed(names)
-            .withColumns({"last_time": F.col("peak_time"), "reason": reason})
-        )
-        return single.unionByName(still_open, allowMissingColumns=True) if still_open else single
+    return start_stream(forked, folder, publish, pace=pace)
 
 
 def stream_particle_closed_windows(
@@ -131,9 +108,8 @@ def stream_particle_closed_windows(
     last two days' windows stay open for the next run.
     """
     folder = job_folder(spark, out_dir, "particle_windows")
-    files = read_table(spark, data_dir, "share_files")
-    readings = arriving_readings(files, in_order=True).stream(spark, data_dir, folder, pace)
-    closer = WindowCloser(files, folder, as_of, monitor)
-    start_stream(readings, folder, closer.fold_in, pace=pace).awaitTermination()
-    published = closer.outbox.published() or no_rows(spark, _CLOSED)
+    readings = arriving_readings(read_table(spark, data_dir, "share_files"), in_order=True)
+    feed = readings.feed(spark, data_dir, folder, pace)
+    feed.follow(start_closed_windows, folder, as_of, monitor)
+    published = peak_outbox(spark, folder, monitor).published() or no_rows(spark, WINDOW_PEAKS)
     return published.select(*WINDOW, "reading_count", *PEAK)

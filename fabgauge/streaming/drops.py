@@ -1,6 +1,6 @@
 """Streams over files that are dropped as bytes: facet workbooks and scribe checks."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fabgauge.execution import materialize, no_rows, spread
 from fabgauge.operators.catalog import FileSearch, find_files
+from fabgauge.operators.enrich import lots_of
+from fabgauge.operators.records import require_fields
 from fabgauge.operators.reduce import union_batches
 from fabgauge.plans.drops.facet import (
     FACET_WORKBOOKS,
@@ -16,14 +18,15 @@ from fabgauge.plans.drops.facet import (
     facet_records,
     facet_rows,
 )
-from fabgauge.plans.drops.scribe import CHECK_FILES, distinct_checks, scan_checks, with_numbers
+from fabgauge.plans.drops.scribe import CHECK_FIELDS, CHECK_FILES, scan_checks, with_numbers
 from fabgauge.session import job_folder
 from fabgauge.settings import AS_OF, Destination, Station
 from fabgauge.sinks.outbox import Outbox
-from fabgauge.sinks.tables import KeyedTable, VersionedTable
-from fabgauge.sources.files import stream_drops
+from fabgauge.sinks.tables import KeyedTable
 from fabgauge.sources.tables import read_table
-from fabgauge.streaming.runner import Pace, Replay, start_stream, start_upserts
+from fabgauge.streaming.feeds import Feed, Replay, Watch
+from fabgauge.streaming.runner import Pace, start_stream
+from fabgauge.streaming.watermarks import FirstSeen
 
 OUTCOME_COLUMNS = (
     "drop_id bigint, file_state string, rows_read bigint, rows_published bigint,"
@@ -33,6 +36,9 @@ TOTAL_COLUMNS = (
     "folder string, check_day date, check_count bigint, defective_checks bigint,"
     " unseparate_total double, peeling_total double"
 )
+LINE_DAY = ["folder", "check_day"]
+# A check that is repeated later than this is looked up in the ledger instead of the state.
+OVERLAP_WITHIN = timedelta(days=7)
 
 
 def _arriving(
@@ -42,16 +48,16 @@ def _arriving(
     search: FileSearch,
     folder: str,
     pace: Pace,
-) -> DataFrame:
+) -> Feed:
     """The files that arrive below `share`; without a share, the landed `file_drops` replayed."""
     if share is not None:
-        return stream_drops(spark, share, search.glob, pace.batch_bytes)
+        return Watch([search]).share(spark, share, folder, pace)
     landed = Replay(
         "file_drops",
         used=lambda drops: find_files(drops, search),
         with_arrival=lambda drops: drops.withColumn("arrival", F.col("mtime")),
     )
-    return landed.stream(spark, data_dir, folder, pace)
+    return landed.feed(spark, data_dir, folder, pace)
 
 
 def file_outcomes(workbooks: DataFrame, rows: DataFrame, published: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def start_workbook_ingest(
     drops: DataFrame,
     lots: DataFrame,
     outbox: Outbox,
-    outcomes: VersionedTable,
+    outcomes: KeyedTable,
     as_of: datetime,
     days: int = 30,
     pace: Pace = Pace(),
@@ -87,9 +93,9 @@ def start_workbook_ingest(
             return
         rows = materialize(facet_rows(workbooks))
         if not outbox.ledger.has(tag):
-            outbox.stage(facet_records(rows, lots, as_of, days), as_of, tag)
+            outbox.stage(facet_records(rows, lots_of(rows, lots), as_of, days), as_of, tag)
         outbox.deliver()
-        outcomes.append(file_outcomes(workbooks, rows, outbox.published(tag)), tag)
+        outcomes.upsert(file_outcomes(workbooks, rows, outbox.published(tag)), tag)
 
     arriving = spread(find_files(drops, FACET_WORKBOOKS))
     return start_stream(arriving, outbox.folder, ingest, pace=pace)
@@ -108,27 +114,48 @@ def stream_workbook_ingest(
     """Ingest the workbooks not seen yet, landed or below `share`; return each file's outcome.
 
     Every version is decoded and its recent rows are published as in `facet_thickness_job`. A
-    damaged workbook is noted as unreadable and never stops the stream.
+    damaged workbook is noted as unreadable and never stops the stream. A file on the share that
+    changes, as one does that was caught half-copied, is a new delivery and has its latest outcome.
     """
     folder = job_folder(spark, out_dir, "workbook_stream")
     drops = _arriving(spark, data_dir, share, FACET_WORKBOOKS, folder, pace)
     outbox = Outbox(spark, folder, facet_batches(station, destination))
-    outcomes = VersionedTable(spark, f"{folder}/file_outcomes")
+    outcomes = KeyedTable(spark, f"{folder}/file_outcomes", ["drop_id"])
     lots = read_table(spark, data_dir, "lots")
-    start_workbook_ingest(drops, lots, outbox, outcomes, as_of, pace=pace).awaitTermination()
-    return (outcomes.read() or no_rows(spark, OUTCOME_COLUMNS)).drop("version")
-
-
-def start_scribe_checks(drops: DataFrame, table: KeyedTable, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep the defect totals per line and day up to date in `table`, counting each check once."""
-    checks = with_numbers(distinct_checks(scan_checks(drops)), "unseparate", "peeling")
-    totals = checks.groupBy("folder", F.to_date("check_time").alias("check_day")).agg(
-        F.count("*").alias("check_count"),
-        F.expr("count_if(unseparate > 0 OR peeling > 0) AS defective_checks"),
-        F.sum("unseparate").alias("unseparate_total"),
-        F.sum("peeling").alias("peeling_total"),
-    )
-    return start_upserts(totals, table, pace)
+    drops.follow(start_workbook_ingest, lots, outbox, outcomes, as_of)
+    return outcomes.read() or no_rows(spark, OUTCOME_COLUMNS)
+
+
+def _summed(totals: DataFrame) -> DataFrame:
+    amounts = totals.drop(*LINE_DAY, "version").columns
+    return totals.groupBy(LINE_DAY).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
+def defect_totals(spark: SparkSession, folder: str) -> KeyedTable:
+    """The totals per line and day, to which each micro-batch adds its own."""
+    return KeyedTable(spark, f"{folder}/totals", LINE_DAY, _summed)
+
+
+def start_scribe_checks(drops: DataFrame, folder: str, pace: Pace = Pace()) -> StreamingQuery:
+    """Keep the `defect_totals` in `folder` up to date, counting each check once."""
+    spark, checks = drops.sparkSession, require_fields(scan_checks(drops), ["check_time"])
+    first_seen = FirstSeen(spark, folder, "folder", OVERLAP_WITHIN)
+    totals = defect_totals(spark, folder)
+
+    def add_up(batch: DataFrame, tag: str) -> None:
+        if rows := first_seen.new_rows(batch, tag):
+            each = with_numbers(rows, "unseparate", "peeling").selectExpr(
+                "folder",
+                "to_date(check_time) AS check_day",
+                "1 AS check_count",
+                "if(unseparate > 0 OR peeling > 0, 1, 0) AS defective_checks",
+                "unseparate AS unseparate_total",
+                "peeling AS peeling_total",
+            )
+            totals.upsert(_summed(each), tag)
+
+    arriving = checks.selectExpr("folder", "check_time", *CHECK_FIELDS, "mtime AS arrival")
+    return start_stream(first_seen.thinned(arriving), folder, add_up, pace=pace)
 
 
 def stream_scribe_checks(
@@ -141,6 +168,5 @@ def stream_scribe_checks(
     """Add the check files not seen yet, landed or below `share`, to the daily defect totals."""
     folder = job_folder(spark, out_dir, "scribe_stream")
     drops = _arriving(spark, data_dir, share, CHECK_FILES, folder, pace)
-    table = KeyedTable(spark, f"{folder}/totals", ["folder", "check_day"])
-    start_scribe_checks(drops, table, pace).awaitTermination()
-    return table.read() or no_rows(spark, TOTAL_COLUMNS)
+    drops.follow(start_scribe_checks, folder)
+    return defect_totals(spark, folder).read() or no_rows(spark, TOTAL_COLUMNS)

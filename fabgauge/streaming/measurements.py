@@ -1,16 +1,15 @@
 """Streams over the overlapping reads of the log sheets."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fabgauge.execution import run
+from fabgauge.execution import no_rows
 from fabgauge.functions.text import is_blank
-from fabgauge.operators.enrich import LotPolicy, check_lots
+from fabgauge.operators.enrich import LotPolicy, check_lots, lots_of
 from fabgauge.operators.records import is_accepted
-from fabgauge.operators.reduce import distinct_by_digest
 from fabgauge.plans.logs.publish import STATION
 from fabgauge.plans.logs.rows import ROW_KEY, check_measurements, with_typed
 from fabgauge.session import job_folder
@@ -20,9 +19,21 @@ from fabgauge.sinks.outbox import Outbox
 from fabgauge.sinks.outputs import CsvBatches, Manifests, leading_columns
 from fabgauge.sinks.tables import KeyedTable
 from fabgauge.sources.tables import read_table
-from fabgauge.streaming.runner import Pace, Replay, start_stream, start_upserts
+from fabgauge.streaming.feeds import Replay
+from fabgauge.streaming.runner import Pace, start_stream, start_upserts
+from fabgauge.streaming.watermarks import FirstSeen
 
 IDENTITY = (*ROW_KEY, "operation_name", "serial_no", "start_time", "result_value")
+# A sheet that is saved less often than this has its rows looked up in the ledger again.
+REREAD_WITHIN = timedelta(days=7)
+_PUBLISHED = (
+    "file_id bigint, row_no int, operation_name string, serial_no string, start_time timestamp_ntz,"
+    " result_value double, part_number string, lot9 string"
+)
+_PROGRESS = (
+    "file_id bigint, rows_seen bigint, bad_rows bigint, last_saved_at timestamp_ntz, next_row int,"
+    " time_cursor timestamp_ntz"
+)
 READS = Replay(
     "measurement_rows",
     used=lambda rows: rows.drop("operator_code", "location_code", "address_code", "verdict"),
@@ -55,22 +66,22 @@ def start_measurement_publish(
     and a corrected row is not. Only rows that are seen for the first time look up their lot.
     """
     raw_text = F.when(~is_accepted(), F.to_json(F.struct("start_text", "result_text")))
-    first_seen = distinct_by_digest(
+    checked = (
         check_measurements(reads)
         # In a digest, -0.0 would differ from 0.0.
         .withColumn("result_value", F.col("result_value") + 0.0)
-        .select(*IDENTITY, "reasons", raw_text.alias("raw_text"))
+        .select(*IDENTITY, "reasons", raw_text.alias("raw_text"), "saved_at")
+        .withColumnRenamed("saved_at", "arrival")
     )
+    first_seen = FirstSeen(reads.sparkSession, outbox.folder, "file_id", REREAD_WITHIN)
 
     def publish(batch: DataFrame, tag: str) -> None:
-        if outbox.ledger.has(tag):
-            # The rows are staged, but the stream's state is committed only by computing them.
-            run(batch)
-        else:
-            outbox.stage(check_lots(batch, lots, LotPolicy.REAL_PART), as_of, tag)
+        rows = first_seen.new_rows(batch, tag)
+        if rows and not outbox.ledger.has(tag):
+            outbox.stage(check_lots(rows, lots_of(rows, lots), LotPolicy.REAL_PART), as_of, tag)
         outbox.deliver()
 
-    return start_stream(first_seen, outbox.folder, publish, pace=pace)
+    return start_stream(first_seen.thinned(checked), outbox.folder, publish, pace=pace)
 
 
 def stream_measurement_publish(
@@ -84,11 +95,11 @@ def stream_measurement_publish(
 ) -> DataFrame:
     """Publish each new or corrected measurement in the reads not seen yet; return all so far."""
     folder = job_folder(spark, out_dir, "measurement_stream")
-    reads = READS.stream(spark, data_dir, folder, pace)
     outbox = measurement_outbox(spark, folder, station, destination)
     lots = read_table(spark, data_dir, "lots")
-    start_measurement_publish(reads, lots, outbox, as_of, pace).awaitTermination()
-    return outbox.published().select(*IDENTITY, "part_number", "lot9")
+    READS.feed(spark, data_dir, folder, pace).follow(start_measurement_publish, lots, outbox, as_of)
+    published = outbox.published() or no_rows(spark, _PUBLISHED)
+    return published.select(*IDENTITY, "part_number", "lot9")
 
 
 def start_log_progress(reads: DataFrame, table: KeyedTable, pace: Pace = Pace()) -> StreamingQuery:
@@ -117,7 +128,6 @@ def stream_log_progress(
 ) -> DataFrame:
     """Add the reads not seen yet to each log sheet's row counts and cursors, and return those."""
     folder = job_folder(spark, out_dir, "log_progress")
-    reads = READS.stream(spark, data_dir, folder, pace)
     table = KeyedTable(spark, f"{folder}/progress", ["file_id"])
-    start_log_progress(reads, table, pace).awaitTermination()
-    return table.read()
+    READS.feed(spark, data_dir, folder, pace).follow(start_log_progress, table)
+    return table.read() or no_rows(spark, _PROGRESS)

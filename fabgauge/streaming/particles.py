@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fabgauge.execution import materialize
+from fabgauge.execution import materialize, no_rows
 from fabgauge.operators.reduce import LINEAGE
 from fabgauge.plans.particles.publish import peak_table
 from fabgauge.plans.particles.readings import combine_peaks, peak_candidates
 from fabgauge.session import job_folder
 from fabgauge.sinks.tables import VersionedTable
 from fabgauge.sources.tables import read_table
-from fabgauge.streaming.runner import Pace, Replay, start_stream
+from fabgauge.streaming.feeds import Replay
+from fabgauge.streaming.runner import Pace, start_stream
 
 USED_COLUMNS = [*LINEAGE, "pt_name", "res_time", "ch1_count"]
+WINDOW_PEAKS = (
+    "pt_name string, window_start timestamp_ntz, reading_count bigint, peak_count double,"
+    " peak_time timestamp_ntz, file_id bigint, row_no int"
+)
 
 
 def arriving_readings(files: DataFrame, in_order: bool = False) -> Replay:
@@ -67,9 +72,11 @@ def stream_particle_peak(
     """
     folder = job_folder(spark, out_dir, "particle_stream")
     files = read_table(spark, data_dir, "share_files")
-    readings = arriving_readings(files).stream(spark, data_dir, folder, pace)
-    start_particle_peak(readings, files, folder, pace).awaitTermination()
+    feed = arriving_readings(files).feed(spark, data_dir, folder, pace)
+    feed.follow(start_particle_peak, files, folder)
     peaks = peak_table(spark, folder)
+    if peaks.storage.latest() is None:
+        return no_rows(spark, WINDOW_PEAKS)
     if backfill:
         peaks.upsert(combine_peaks(late_readings(spark, folder).read()))
     return peaks.read().selectExpr(

@@ -1,50 +1,48 @@
-"""Starting streams that are safe to restart, and feeding them a stored table's history."""
+"""Starting streams that are safe to restart."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from math import ceil
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fabgauge.execution import materialize, no_rows, run, table_bytes
-from fabgauge.filesystem import Folder, file_version, is_file
-from fabgauge.session import qualified_path, temporary_settings
-from fabgauge.sinks.tables import KeyedTable, VersionedTable
-from fabgauge.sources.files import NEVER_TOO_OLD
-from fabgauge.sources.tables import SCHEMAS, read_table, table_path
+from fabgauge.execution import no_rows, run
+from fabgauge.session import temporary_settings
+from fabgauge.sinks.tables import KeyedTable
+from fabgauge.streaming.arrivals import PROGRESS
 
-# A stream that may not lose a late record never expires its state, which has to live on disk.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # One watermark then decides both what is late and what expires, as `Watermark` expects.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
 }
 _STARTING = Lock()
 _STORES = "spark.sql.shuffle.partitions"
 MIN_STATE_STORES = 8
-COPY_BYTES = 2**27
 
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream works through its input.
 
-    A micro-batch reads at most `batch_bytes`, and a table smaller than that is still taken in about
-    `batches` steps. `state_stores` is fixed for good at a stream's first start. It defaults to the
-    session's shuffle partitions where those are set, and else to its cores, because every store
-    has a fixed cost per batch. By default a stream catches up and stops.
+    A micro-batch reads about `batch_bytes` at most, and less input than that is still taken in
+    about `batches` steps. `state_stores` is fixed for good at a stream's first start. It defaults
+    to the session's shuffle partitions where those are set, and else to its cores, because every
+    store has a fixed cost per batch. By default a stream catches up and stops. With another
+    `trigger` it keeps running, and a share or table file is looked at every `look_seconds`.
     """
 
     batch_bytes: int = 2**33
     batches: int = 3
     state_stores: int | None = None
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
+    look_seconds: float = 60
 
 
 def start_stream(
@@ -69,7 +67,7 @@ def start_stream(
     writer = (
         rows.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{folder}/_progress")
+        .option("checkpointLocation", f"{folder}/{PROGRESS}")
         .trigger(**pace.trigger)
     )
     cores = max(spark.sparkContext.defaultParallelism, MIN_STATE_STORES)
@@ -91,81 +89,3 @@ def start_upserts(totals: DataFrame, table: KeyedTable, pace: Pace = Pace()) ->
             table.upsert(changed, tag)
 
     return start_stream(totals, table.storage.location, upsert, "update", pace)
-
-
-def _read_arrivals(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
-    """The Parquet files that arrive in `folder`, however old, with the schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**NEVER_TOO_OLD, **options)
-    return reader.parquet(folder)
-
-
-def _keep_to_source(folder: str, source: str) -> None:
-    """Progress is stored by file name, so another copy of a table would be counted again."""
-    state = Folder(folder)
-    if "_source" not in state.names():
-        state.write("_source", source.encode())
-    elif (followed := state.read("_source").decode()) != source:
-        raise ValueError(f"the stream in {folder} follows {followed}, not {source}")
-
-
-def _added_rows(now: DataFrame, before: DataFrame, source: str) -> DataFrame:
-    """The rows that a rewritten file has gained. A stream cannot take any back."""
-    if not before.exceptAll(now).isEmpty():
-        raise ValueError(f"rows of {source} that were streamed have been changed or removed")
-    return now.exceptAll(before)
-
-
-def _date_in_order(spark: SparkSession, files: list[str]) -> None:
-    """A stream takes files by their time, so date each a second after the one named before it."""
-    millis = None
-    for name in sorted(files, key=lambda name: (len(name), name)):
-        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(name))
-        file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        millis = millis + 1000 if millis else file_system.getFileStatus(path).getModificationTime()
-        file_system.setTimes(path, millis, -1)
-
-
-@dataclass(frozen=True)
-class Replay:
-    """How a stored table is streamed: what is `used` of it, and when each row arrived.
-
-    A folder of files is streamed where it lies, in the order in which they land. A table that is
-    one plain file, and any table if the stream needs its rows `in_order`, is first copied into
-    files of the job's own that follow the `arrival` column. Later runs copy only the new rows.
-    """
-
-    table: str
-    used: Callable[[DataFrame], DataFrame]
-    with_arrival: Callable[[DataFrame], DataFrame]
-    in_order: bool = False
-
-    def stream(self, spark: SparkSession, data_dir: str, folder: str, pace: Pace) -> DataFrame:
-        """The table as a stream, for the job that keeps its state in `folder`."""
-        history = read_table(spark, data_dir, self.table)
-        source = qualified_path(spark, table_path(data_dir, self.table))
-        _keep_to_source(folder, source)
-        if self.in_order or is_file(source):
-            copies = VersionedTable(spark, f"{folder}/arrivals")
-            files = ceil(table_bytes(history) / min(pace.batch_bytes, COPY_BYTES))
-            self._copy_new_rows(history, source, copies, max(files, pace.batches))
-            if copies.versions():
-                history, source = copies.read(), copies.glob()
-                _date_in_order(spark, history.inputFiles())
-        batch_bytes = min(pace.batch_bytes, table_bytes(history) // pace.batches + 1)
-        return self.used(_read_arrivals(spark, source, self.table, maxBytesPerTrigger=batch_bytes))
-
-    def _copy_new_rows(
-        self, history: DataFrame, source: str, copies: VersionedTable, files: int
-    ) -> None:
-        def copy(rows: DataFrame, tag: str) -> None:
-            if not copies.has(tag):
-                timed = materialize(self.with_arrival(rows))
-                ordered = timed.repartitionByRange(files, "arrival", F.xxhash64(*rows.columns))
-                copies.append(ordered.select(rows.columns), tag)
-
-        if not is_file(source):
-            landed = self.used(_read_arrivals(history.sparkSession, source, self.table))
-            start_stream(landed, copies.location, copy).awaitTermination()
-        elif not copies.has(version := file_version(source)):
-            rows, copied = self.used(history), copies.read()
-            copy(_added_rows(rows, copied.drop("version"), source) if copied else rows, version)

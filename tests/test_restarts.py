@@ -1,10 +1,7 @@
 """Jobs and streams that are stopped midway end up where an unbroken run does."""
 
 import os
-from contextlib import contextmanager
-from itertools import count
 from operator import itemgetter
-from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -26,40 +23,22 @@ from fabgauge.sources.tables import read_table, table_path
 from fabgauge.streaming import closed_windows, drops, measurements, particles
 from fabgauge.streaming.runner import Pace
 from fabgauge.streaming.sql import CLOSED_WINDOW_PEAKS_SQL, LOG_PROGRESS_SQL
-from tests.support import assert_same_rows, at, files_in, frame, run_sql, table_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    csv_lines,
+    files_in,
+    frame,
+    published,
+    run_sql,
+    stopping,
+    table_rows,
+    write_tables,
+)
 
-PUBLISHED = ("/documents/", "/batches/", "/manifests/")
 ONE, TWO = Pace(batches=1, state_stores=2), Pace(batches=2, state_stores=2)
 
 
-@contextmanager
-def stopping(owner, method, call=1, after=False):
-    """Make one call of a method fail, before or `after` it has done its work."""
-    original, calls = getattr(owner, method), count(1)
-
-    def stopped(*arguments, **options):
-        if next(calls) != call:
-            return original(*arguments, **options)
-        if after:
-            original(*arguments, **options)
-        raise InterruptedError("stopped by the test")
-
-    with patch.object(owner, method, stopped):
-        yield
-
-
-def published(out_dir):
-    """The files that the loader sees, without the output folder's own name in them."""
-    files = files_in(out_dir).items()
-    visible = {path: body for path, body in files if any(part in path for part in PUBLISHED)}
-    return {path: body.replace(bytes(out_dir), b"") for path, body in visible.items()}
-
-
-def csv_lines(out_dir):
-    batches = (body for path, body in published(out_dir).items() if path.endswith(".csv"))
-    return sorted(line for body in batches for line in body.split(b"\r\n")[1:-1])
-
-
 def test_the_daily_run_isolates_failures_and_resumes(spark, small_dir, tmp_path):
     def run(out_dir, jobs=daily.DAILY_JOBS):
         return daily.run_jobs(spark, small_dir, str(tmp_path / out_dir), AS_OF, jobs).collect()
@@ -253,29 +232,29 @@ def test_a_backfill_brings_in_the_readings_that_were_set_aside(spark, small_dir)
 
 
 def test_a_closed_window_stays_as_it_was_published(spark, tmp_path):
-    saves = {1: "03-01 12:00", 2: "03-03 10:00", 3: "03-01 13:00"}
+    saves = {1: "03-01 12:00", 2: "03-03 10:00", 3: "03-01 13:00", 4: "03-09 00:00"}
     files = [(file_id, "particle", "day.xls", at(saved), 1) for file_id, saved in saves.items()]
     taken = [(1, "3-1 9:00", 5), (1, "3-1 10:00", 6), (1, "3-9 0:00", 7), (2, "3-1 9:30", 8)]
-    taken += [(2, "3-3 10:00", 1), (3, "3-1 8:00", 9), (3, "3-1 11:00", 9)]
+    taken += [(2, "3-3 10:00", 1), (3, "3-1 8:00", 9), (3, "3-1 11:00", 9), (4, "3-9 0:00", 1)]
     readings = [
         {"file_id": f, "row_no": n, "pt_name": "p", "res_time": f"2025-{t}", "ch1_count": str(c)}
         for n, (f, t, c) in enumerate(taken)
     ]
-    for size in (5, 7):
+
+    def run(size):
         data = write_tables(tmp_path / "in", share_files=files, particle_readings=readings[:size])
-        peaks = closed_windows.stream_particle_closed_windows(spark, data, str(tmp_path), pace=ONE)
-    assert_same_rows(peaks, [("p", at("03-01 08:00"), 1, 5.0, at("03-01 09:00"), 1, 0)])
+        return closed_windows.stream_particle_closed_windows(spark, data, str(tmp_path), pace=ONE)
+
+    run(5)
+    assert_same_rows(run(7), [("p", at("03-01 08:00"), 1, 5.0, at("03-01 09:00"), 1, 0)])
     assert csv_lines(tmp_path) == [
         b"PM250301,DUMMY,2025-03-01 09:00:00,PARTICLE_MONITOR,PARTICLE_MONITOR,350,p,5.0,"
         b"2025-03-01 08:00:00,1"
     ]
-    aside, still_open = (
-        VersionedTable(spark, f"{tmp_path}/particle_windows/{name}").read()
-        for name in ("set_aside", "open_windows")
-    )
+    aside = VersionedTable(spark, f"{tmp_path}/particle_windows/set_aside").read()
     reasons = [(2, "after_its_file"), (3, "late"), (5, "window_closed")]
     assert_same_rows(aside.select("row_no", "reason"), reasons)
-    assert_same_rows(still_open.select("row_no", "reading_count"), [(6, 2), (4, 1)])
+    assert_same_rows(run(8).select("row_no", "reading_count"), [(0, 1), (6, 2), (4, 1)])
 
 
 def test_windows_close_alike_when_a_folder_holds_the_readings_unordered(spark, small_dir, tmp_path):
