@@ -34,7 +34,7 @@ class SlicedCodebook:
         self.initial_radius = int(np.median(gaps[:, min(1, count - 1)]))
 
     def within(self, points: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """Per point, the mask of the entries that differ by at most its radius in each dimension."""
+        """Per point, the mask of the entries that lie within its radius in each dimension."""
         masks = np.tile(self._prefixes[0, -1], (len(points), 1))
         for values, coordinates, prefixes in zip(points.T, self._coordinates, self._prefixes):
             first = coordinates.searchsorted(values - radii, "left")

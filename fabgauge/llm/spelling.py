@@ -138,5 +138,5 @@ def group_spellings(
         .join(words.toDF("form", "form_n", "form_id"), "form_id")
         .join(words.toDF("root", "root_n", "root_id"), "root_id")
     )
-    root = F.coalesce("root", "word").alias("root")
-    return judged.join(spelt, "word_id", "left").select("word", "form", root, "n", "n_near", "form_n")
+    grouped = judged.join(spelt, "word_id", "left").withColumn("root", F.coalesce("root", "word"))
+    return grouped.select("word", "form", "root", "n", "n_near", "form_n")

@@ -154,7 +154,8 @@ def decoded_vector(code: Column, codebooks: Codebooks) -> Column:
     def decode(codes: pa.Array) -> pa.Array:
         chosen = from_bytes(codes.fill_null(bytes(parts)))[0].reshape(-1, parts)
         values = (codebooks.entries[np.arange(parts), chosen] + 0.5) / codebooks.scale
-        return to_lists(values.astype(np.float32).ravel(), np.arange(len(codes) + 1) * parts * width)
+        bounds = np.arange(len(codes) + 1) * parts * width
+        return to_lists(values.astype(np.float32).ravel(), bounds)
 
     return F.when(code.isNotNull(), decode(code))
 

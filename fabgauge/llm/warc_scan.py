@@ -22,7 +22,8 @@ from fabgauge.llm.corpus import one_per_id
 from fabgauge.llm.warc import INDEX, REQUEST_BYTES, parse_record, read_index
 from fabgauge.operators.reduce import attach_summary
 from fabgauge.session import qualified_path
-from fabgauge.sources.files import TASK_BYTES, list_files
+from fabgauge.sources.files import TASK_BYTES
+from fabgauge.sources.walk import list_files
 
 logger = logging.getLogger(__name__)
 
