@@ -1,4 +1,4 @@
-"""The command line: land a file share as tables, do the daily run, or run any one job."""
+"""The command line: land a share, do the daily run, run any one job, or import an inbox."""
 
 import argparse
 import inspect
@@ -14,10 +14,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from fabgauge import plans, streaming
+from fabgauge.filesystem import Folder
+from fabgauge.operators.catalog import FolderRules
 from fabgauge.plans.daily import DAILY_JOBS, FAILED, run_jobs
+from fabgauge.plans.inbox import import_deliveries, inbox_documents
 from fabgauge.plans.landing import land_lots, land_settings, land_share
-from fabgauge.session import build_session
+from fabgauge.session import build_session, qualified_path
 from fabgauge.settings import overridden
+from fabgauge.sinks.outbox import Ledger, run_tag
 from fabgauge.sources.lots import LotDatabase
 
 
@@ -67,7 +71,8 @@ def _land(options: argparse.Namespace) -> int:
         lots = LotDatabase(lots, options.lot_table)
     land_settings(spark, options.settings, options.data)
     land_lots(spark, lots, options.data)
-    undecoded = land_share(spark, options.share, options.data, options.previous)
+    rules = FolderRules(options.skip, options.skip_digit_led)
+    undecoded = land_share(spark, options.share, options.data, options.previous, rules)
     return 1 if undecoded else 0
 
 
@@ -95,6 +100,22 @@ def _run(options: argparse.Namespace) -> int:
     return 0
 
 
+def _import(options: argparse.Namespace) -> int:
+    documents = inbox_documents(build_session(options.master), options.inbox)
+    import_deliveries(documents, options.out, options.csv_dir).show(truncate=40)
+    return 0
+
+
+def _counts(options: argparse.Namespace) -> int:
+    spark = build_session(options.master)
+    out_dir, tag = qualified_path(spark, options.out), options.as_of and run_tag(options.as_of)
+    for job in Folder(out_dir).names():
+        for write in Ledger(spark, f"{out_dir}/{job}").table.versions():
+            if tag in (None, write.tag):
+                print(json.dumps({"job": job, "run": write.tag, **write.metrics}))
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fabgauge", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -103,7 +124,6 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, handler: Callable, summary: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary)
         options.set_defaults(handler=handler)
-        options.add_argument("--data", required=True, help="folder of the input tables")
         options.add_argument("--master", help="Spark master, unless spark-submit sets it")
         return options
 
@@ -113,6 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--lots", required=True, help="Parquet path or JDBC URL of the lots")
     land.add_argument("--lot-table", default="lots", help="table or subquery in the database")
     land.add_argument("--previous", help="earlier data folder whose unchanged cells are reused")
+    land.add_argument("--skip", nargs="+", default=[], metavar="NAME", help="folders not to enter")
+    land.add_argument("--skip-digit-led", action="store_true", help="nor those led by a digit")
 
     moment = {"type": datetime.fromisoformat, "help": "the plant's time, as 2025-03-31T12:00"}
     daily = command("daily", _daily, "run the publishing jobs, resuming an unfinished run")
@@ -134,6 +156,17 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a further argument of the job, such as days=10",
     )
+    for reads_tables in (land, daily, run):
+        reads_tables.add_argument("--data", required=True, help="folder of the input tables")
+
+    inbox = command("import", _import, "load delivered documents and batches as a table of items")
+    inbox.add_argument("--inbox", required=True, help="root folder of the XML files")
+    inbox.add_argument("--out", required=True, help="folder for the items and the problems")
+    inbox.add_argument("--csv-dir", help="where the batches lie, if not where their manifests say")
+
+    counts = command("counts", _counts, "show what each run published, and each filter dropped")
+    counts.add_argument("--out", required=True, help="folder of the jobs' files and state")
+    counts.add_argument("--as-of", **moment)
     return parser
 
 

@@ -6,8 +6,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize
 from fabgauge.functions.columns import ColumnOrName, column
 from fabgauge.functions.numbers import parse_number
+from fabgauge.operators.correlations import lower_medians, pairwise_correlations
 from fabgauge.operators.records import accepted
 from fabgauge.operators.reduce import union_batches
 from fabgauge.plans.drops import facet, scribe
@@ -27,6 +29,8 @@ from fabgauge.settings import AS_OF
 from fabgauge.sinks.tables import VersionedTable
 from fabgauge.sources.tables import read_tables
 
+FOLDER = "plant_measurements"
+
 
 def _measure(name: Column, value: Column) -> Column:
     return F.struct(name.alias("measure_name"), value.alias("measure_value"))
@@ -112,4 +116,31 @@ def plant_measurement_table(
         .select(*record, F.inline("measures"))
         .where("measure_value IS NOT NULL")
     )
-    return VersionedTable(spark, job_folder(spark, out_dir, "plant_measurements")).replace(measures)
+    return VersionedTable(spark, job_folder(spark, out_dir, FOLDER)).replace(measures)
+
+
+def plant_measure_correlations(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    stored_in: str | None = None,
+    min_lots: int = 3,
+) -> DataFrame:
+    """Correlate every two of the plant's measures over the lots that have both.
+
+    A measure is named by job, operation and column. Each known lot counts once, with its lower
+    median, however often it was measured. Ranks are taken among a pair's own lots. `stored_in`
+    names the `out_dir` of an earlier `plant_measurement_table`, which spares reading the inputs.
+    """
+    if stored_in is None:
+        rows = plant_measurement_table(spark, data_dir, as_of=as_of)
+    elif (rows := VersionedTable(spark, job_folder(spark, stored_in, FOLDER)).read()) is None:
+        raise FileNotFoundError(f"no plant measurements are stored in {stored_in}")
+    values = rows.where("lot_part IS NOT NULL").selectExpr(
+        "lot_serial",
+        "concat_ws('/', job_name, coalesce(operation_name, ''), measure_name) AS measure",
+        "measure_value + 0D AS value",
+    )
+    medians = materialize(lower_medians(values, ["lot_serial", "measure"], "value"))
+    correlated = pairwise_correlations(medians, "lot_serial", min_lots)
+    return correlated.withColumnRenamed("subjects", "lot_count")

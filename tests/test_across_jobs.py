@@ -1,11 +1,13 @@
 """The reports that restate what the publishing jobs do, against those jobs themselves."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import combinations
+from statistics import correlation, median_low
 
 import pytest
 
 from fabgauge.plans.daily import DAILY_JOBS
-from fabgauge.plans.warehouse import plant_measurement_table
+from fabgauge.plans.warehouse import plant_measure_correlations, plant_measurement_table
 from fabgauge.plans.workbooks.dry_run import rejection_summary
 from fabgauge.plans.workbooks.growth import growth_documents_job
 from fabgauge.plans.workbooks.sql import GROWN_WAFERS_SQL
@@ -64,3 +66,24 @@ def test_growth_documents_say_what_the_sheets_do(spark, plant_dir):
     columns, expected = run_sql(plant_dir, GROWN_WAFERS_SQL)
     assert wafers.columns == columns and expected
     assert_same_rows(wafers, expected)
+
+
+def test_correlations_equal_those_of_the_standard_library(spark, small_dir, tmp_path):
+    rows = plant_measurement_table(spark, small_dir, str(tmp_path)).where("lot_part IS NOT NULL")
+    measures = slow.grouped(rows.collect(), lambda row: f"{row[0]}/{row[2] or ''}/{row[6]}")
+    medians = {
+        measure: {
+            lot: median_low(row.measure_value for row in own)
+            for lot, own in slow.grouped(measured, lambda row: row.lot_serial).items()
+        }
+        for measure, measured in measures.items()
+    }
+    expected = []
+    for a, b in combinations(sorted(medians), 2):
+        if len(lots := medians[a].keys() & medians[b].keys()) >= 3:
+            x, y = ([medians[measure][lot] for lot in lots] for measure in (a, b))
+            varies = len(set(x)) > 1 and len(set(y)) > 1
+            both = (correlation(x, y, method=m) if varies else None for m in ("linear", "ranked"))
+            expected.append((a, b, len(lots), *both))
+    assert len(expected) > 100
+    assert_same_rows(plant_measure_correlations(spark, "unused", stored_in=str(tmp_path)), expected)

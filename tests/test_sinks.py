@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import io
+import json
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -13,13 +14,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fabgauge import cli
 from fabgauge.filesystem import Folder
 from fabgauge.operators.reshape import Item, logged_item
 from fabgauge.session import temporary_settings
 from fabgauge.settings import AS_OF, Destination, Station
 from fabgauge.sinks.csv import CsvLayout, write_csv_batch
 from fabgauge.sinks.cursors import FileLedger, RowCursors, TimeCursors
-from fabgauge.sinks.files import FileSplit, write_documents
+from fabgauge.sinks.deliveries import Deliveries
+from fabgauge.sinks.files import FileSplit, WritePolicy, write_documents
 from fabgauge.sinks.outbox import Identity, Outbox
 from fabgauge.sinks.outputs import CsvBatches, Documents, Manifests
 from fabgauge.sinks.tables import KeyedTable, VersionedTable
@@ -42,10 +45,10 @@ def checked(spark, *rows):
     return frame(spark, RECORD, [(*row, "Etch", "P1", "OP1", at("03-30 08:00")) for row in rows])
 
 
-def write_lines(spark, rows, folder, append_to=None):
+def write_lines(spark, rows, folder, *options):
     split = FileSplit(["batch"], F.concat("batch", F.lit(".csv")), ["n"])
     layout = CsvLayout({"No": "n", 'Text, "raw"': "text"})
-    return write_csv_batch(frame(spark, LINES, rows), split, layout, str(folder), append_to)
+    return write_csv_batch(frame(spark, LINES, rows), split, layout, str(folder), *options)
 
 
 def expected_csv(rows, batch):
@@ -71,6 +74,19 @@ def test_a_file_appears_whole_or_not_at_all(tmp_path):
         folder.write("../outside", b"")
 
 
+def test_a_destination_never_holds_a_draft(tmp_path):
+    with Folder(f"{tmp_path}/inbox", f"{tmp_path}/drafts").writer("file") as target:
+        target.write(b"whole")
+        assert files_in(tmp_path / "inbox") == {}
+    assert files_in(tmp_path) == {"inbox/file": b"whole"}
+
+
+def test_an_append_that_was_cut_off_is_completed_in_place(tmp_path):
+    (tmp_path / "file").write_bytes(b"first,sec")
+    assert Folder(str(tmp_path)).extend("file", 6, [b"sec", b"ond"])
+    assert files_in(tmp_path) == {"file": b"first,second"}
+
+
 def test_writing_a_name_again_replaces_the_document(spark, tmp_path):
     for body in ("first and longer", "二番目"):
         rows = frame(spark, "name string, body string", [("a.txt", body)])
@@ -100,22 +116,23 @@ def test_a_csv_that_many_tasks_write_has_exact_bytes(spark, tmp_path):
     expected = {f"{batch}.csv": expected_csv(rows, batch) for batch in "ab"}
     assert files_in(tmp_path) == expected
     assert_same_rows(
-        receipts.drop("line_count"),
+        receipts.select("file_name", "byte_count", "sha256"),
         [(name, len(body), hashlib.sha256(body).hexdigest()) for name, body in expected.items()],
     )
 
 
-def test_appending_gives_the_same_bytes_even_if_it_is_repeated(spark, tmp_path):
+@pytest.mark.parametrize("policy", [WritePolicy(), WritePolicy(append_in_place=True)])
+def test_appending_gives_the_same_bytes_even_if_it_is_repeated(spark, tmp_path, policy):
     rows = [("a", 1, "x"), ("a", 2, "y"), ("a", 3, "z"), ("b", 4, "new")]
     first = write_lines(spark, rows[:2], tmp_path)
     for _ in range(2):
-        receipts = write_lines(spark, rows[2:], tmp_path, append_to=first)
+        receipts = write_lines(spark, rows[2:], tmp_path, first, policy)
         assert files_in(tmp_path) == {f"{batch}.csv": expected_csv(rows, batch) for batch in "ab"}
     assert_same_rows(receipts.select("file_name", "line_count"), [("a.csv", 3), ("b.csv", 1)])
 
     (tmp_path / "a.csv").write_bytes(b"edited by hand" * 9)
     with pytest.raises(PySparkException, match="was changed since"):
-        write_lines(spark, rows[2:3], tmp_path, append_to=first)
+        write_lines(spark, rows[2:3], tmp_path, first, policy)
 
 
 def test_any_text_survives_in_a_document(spark):
@@ -198,6 +215,51 @@ def test_only_new_and_corrected_records_are_published(spark, tmp_path):
     assert_same_rows(outbox.quarantined().select("row_no", "reasons"), [(3, ["lot_unknown"])])
 
 
+def test_counts_come_from_the_write_itself(spark, tmp_path, capsys):
+    rows = [(1, "A", []), (2, "B", []), (3, "", ["no_time", "no_lot"]), (4, "", ["no_time"])]
+    outbox, tracker = Outbox(spark, f"{tmp_path}/job", Mock()), spark.sparkContext.statusTracker()
+    records, jobs = checked(spark, *rows, (5, "", ["no_lot"])), set(tracker.getJobIdsForGroup())
+    outbox.stage(records, AS_OF, "20250331120000")
+    outbox.deliver()
+    assert len(set(tracker.getJobIdsForGroup()) - jobs) <= 1
+    outbox.stage(records.limit(0), NEXT_DAY, "empty")
+    assert outbox.ledger.table.latest().metrics["accepted"] == 0
+    assert cli.main(["counts", f"--out={tmp_path}", "--as-of=2025-03-31T12:00"]) == 0
+    assert json.loads(capsys.readouterr().out) == {
+        "job": "job",
+        "run": "20250331120000",
+        "accepted": 2,
+        "quarantined": 3,
+        "dropped_by": {"no_time": 2, "no_lot": 1},
+    }
+
+
+@pytest.mark.parametrize("kind", ["csv", "xml"])
+def test_one_blocked_operation_of_four_fails_alone_and_is_delivered_later(spark, tmp_path, kind):
+    records = checked(spark, *((n, name, []) for n, name in enumerate("ABCD")))
+    records = records.withColumn("operation_name", F.col("serial_no"))
+
+    def publish(job, inbox):
+        destination = Destination(f"{tmp_path}/{inbox}", f"{tmp_path}/{inbox}")
+        batches = batch_outbox(spark, tmp_path, destination=destination).output
+        folder = f"{tmp_path}/{job}"
+        Outbox(spark, folder, Deliveries(spark, folder, batches)).publish(records, AS_OF, IDENTITY)
+        return sorted(path.name for path in tmp_path.glob(f"{inbox}/*.xml") if path.is_file())
+
+    manifests = publish("unhindered", "all")
+    (tmp_path / "first" / min(tmp_path.glob(f"all/*.{kind}")).name).mkdir(parents=True)
+    assert publish("job", "first") == manifests[1:] and len(manifests) == 4
+    assert publish("job", "second") == manifests[:1] and len(files_in(tmp_path / "second")) == 2
+
+
+def test_a_job_fails_for_a_blocked_batch_only_after_announcing_the_others(spark, tmp_path):
+    (tmp_path / "batches/Etch_A_20250331120000.csv").mkdir(parents=True)
+    outbox = batch_outbox(spark, tmp_path, per=["serial_no"])
+    with pytest.raises(OSError, match="could not be published"):
+        outbox.publish(checked(spark, (1, "A", []), (2, "B", [])), AS_OF, IDENTITY)
+    assert ["Etch_B" in name for name in files_in(tmp_path / "manifests")] == [True]
+
+
 def test_nothing_is_published_for_an_empty_batch(spark, tmp_path):
     rejected = checked(spark, (1, "?", ["lot_unknown"]))
     assert batch_outbox(spark, tmp_path).publish(rejected, AS_OF, IDENTITY).isEmpty()
