@@ -1,20 +1,21 @@
 """A text classifier on bags of subwords (Joulin et al., 2016; Bojanowski et al., 2017).
 
 A word's subwords are its character n-grams, with `<` and `>` marking its ends, and the whole word.
-Each is hashed to a bucket, and a bucket has a row in an embedding table. A text is the mean of all
-its subwords' rows, and a linear softmax turns that into class probabilities. A misspelling that
-was never seen still shares n-grams, and so their vectors, with the word it stands for.
+Each is hashed to a row of an embedding table of fixed size. A text is the mean of all its subwords'
+rows, and a linear softmax turns that into class probabilities. A misspelling that was never seen
+still shares n-grams, and so their vectors, with the word it stands for.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from fabgauge.llm.arrays import (
+    bounded_slices,
     bounds_of,
-    find_sorted,
     from_bytes,
     ranges,
     row_numbers,
@@ -25,122 +26,159 @@ from fabgauge.llm.words import PLAIN_WORD, run_fingerprints, split_words, window
 
 CLASSES = 2
 NGRAM_LENGTHS = (3, 4, 5)
-BUCKET_BITS = 31
 
 # Adam's decay rates for the first and second moment.
 _MOMENTUM, _SPREAD_DECAY = 0.9, 0.99
-
-
-def _subwords_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of each word's subwords, and their bounds."""
-    marked = pc.binary_join_element_wise("<", words, ">", "")
-    utf32 = from_bytes(marked)[0].tobytes().decode().encode("utf-32-le")
-    characters = np.frombuffer(utf32, "<u4").astype(np.uint64)
-    word_bounds = bounds_of(pc.utf8_length(marked).to_numpy())
-    kinds = [(split_words(words, PLAIN_WORD).fingerprints(), np.ones(len(words), int))]
-    for length in NGRAM_LENGTHS:
-        places, counts = window_places(word_bounds, length)
-        kinds.append((run_fingerprints(characters, length)[-1][places], counts))
-    bounds = bounds_of(sum(counts for _, counts in kinds))
-    buckets, filled = np.empty(bounds[-1], np.int32), bounds[:-1]
-    for fingerprints, counts in kinds:
-        buckets[ranges(filled, counts)] = fingerprints >> (64 - BUCKET_BITS)
-        filled = filled + counts
-    return buckets, bounds
+_ENTRIES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
-class Shares:
-    """A sparse matrix: for each text, some `rows` of the table and their share of its subwords."""
+class Counts:
+    """A sparse matrix. Row `i` has the `columns` from `bounds[i]`, each `repeats` times or once."""
 
-    rows: np.ndarray
-    shares: np.ndarray
+    columns: np.ndarray
     bounds: np.ndarray
+    repeats: np.ndarray | None = None
+
+    def _portions(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray | int]]:
+        for rows in bounded_slices(np.diff(self.bounds), _ENTRIES_AT_ONCE):
+            bounds = self.bounds[rows.start : rows.stop + 1]
+            entries = slice(bounds[0], bounds[-1])
+            repeats = 1 if self.repeats is None else self.repeats[entries]
+            yield rows, bounds - bounds[0], self.columns[entries], repeats
+
+    def compacted(self) -> tuple[np.ndarray, "Counts"]:
+        """The columns that occur, and the matrix of just those."""
+        numbers = np.zeros(self.columns.max(initial=-1) + 1, np.int32)
+        numbers[self.columns] = 1
+        used = np.flatnonzero(numbers)
+        numbers[used] = np.arange(len(used))
+        return used, replace(self, columns=numbers[self.columns])
+
+    def times(self, per_column: np.ndarray) -> np.ndarray:
+        """The product with a vector."""
+        sums = np.zeros(len(self.bounds) - 1)
+        for rows, bounds, columns, repeats in self._portions():
+            sums[rows] = row_sums(per_column.take(columns) * repeats, bounds)
+        return sums
+
+    def transposed_times(self, per_row: np.ndarray, width: int) -> np.ndarray:
+        """The product of the transposed matrix, which has `width` rows, with a vector."""
+        sums = np.zeros(width)
+        for rows, bounds, columns, repeats in self._portions():
+            np.add.at(sums, columns, per_row[rows].repeat(np.diff(bounds)) * repeats)
+        return sums
+
+
+def count_words(texts: pa.Array) -> tuple[pa.Array, Counts]:
+    """The distinct lower-cased words of some texts, and how often each text has each."""
+    words = split_words(pc.utf8_lower(texts), PLAIN_WORD)
+    encoded = words.strings().dictionary_encode()
+    pairs = np.sort(row_numbers(np.diff(words.bounds)) << 32 | encoded.indices.to_numpy())
+    runs = run_bounds(pairs)
+    columns, repeats = pairs[runs[:-1]].astype(np.int32), np.diff(runs).astype(np.int32)
+    return encoded.dictionary, Counts(columns, runs.searchsorted(words.bounds), repeats)
+
+
+def subword_rows(words: pa.Array, table_rows: int) -> Counts:
+    """For each word, the rows of the table that its subwords are hashed to."""
+    lengths = pc.utf8_length(words).to_numpy() + 2
+    bounds = bounds_of(1 + sum(np.maximum(lengths - n + 1, 0) for n in NGRAM_LENGTHS))
+    rows = np.empty(bounds[-1], np.int32)
+    for part in bounded_slices(np.diff(bounds), _ENTRIES_AT_ONCE):
+        marked = from_bytes(pc.binary_join_element_wise("<", words[part], ">", ""))[0]
+        characters = np.frombuffer(marked.tobytes().decode().encode("utf-32-le"), "<u4")
+        filled = bounds[part]
+        rows[filled] = split_words(words[part], PLAIN_WORD).fingerprints() % table_rows
+        for length in NGRAM_LENGTHS:
+            places, counts = window_places(bounds_of(lengths[part]), length)
+            ngrams = run_fingerprints(characters.astype(np.uint64), length)[-1][places]
+            rows[ranges(filled + 1, counts)] = ngrams % table_rows
+            filled = filled + counts
+    return Counts(rows, bounds)
 
-    def times(self, table: np.ndarray) -> np.ndarray:
-        """The mean of each text's rows of a table."""
-        sums = [row_sums(self.shares * column[self.rows], self.bounds) for column in table.T]
-        return np.stack(sums, axis=1)
 
-    def transposed_times(self, per_text: np.ndarray, size: int) -> np.ndarray:
-        """The gradient of a table with `size` rows, from the gradient of `times`."""
-        weighted = (self.shares * column.repeat(np.diff(self.bounds)) for column in per_text.T)
-        return np.stack([np.bincount(self.rows, values, size) for values in weighted], axis=1)
+class SubwordBags:
+    """Texts by their `words`, and words by their `subwords`, which are thus worked out once."""
 
+    def __init__(self, words: Counts, subwords: Counts):
+        self.words, self.subwords = words, subwords
+        self._sizes = np.maximum(words.times(np.diff(subwords.bounds)), 1)
 
-class SubwordBags:
-    """The subwords of some texts. Those of a word are worked out once, however often it occurs."""
-
-    def __init__(self, texts: pa.Array):
-        words = split_words(pc.utf8_lower(texts), PLAIN_WORD)
-        encoded = words.strings().dictionary_encode()
-        pairs = np.sort(row_numbers(np.diff(words.bounds)) << 32 | encoded.indices.to_numpy())
-        runs = run_bounds(pairs)
-        self._words, self._repeats = pairs[runs[:-1]] & 0xFFFFFFFF, np.diff(runs)
-        self._text_bounds = runs.searchsorted(words.bounds)
-        self._buckets, self._word_bounds = _subwords_of(encoded.dictionary)
-
-    def class_counts(self, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The distinct buckets, and per class how many (text, distinct word) pairs have each."""
-        buckets, places = np.unique(self._buckets, return_inverse=True)
-        sizes, word_labels = np.diff(self._word_bounds), labels.repeat(np.diff(self._text_bounds))
-        by_word = (
-            np.bincount(self._words[word_labels == label], minlength=len(sizes))
-            for label in range(CLASSES)
-        )
-        return buckets, [np.bincount(places, each.repeat(sizes)).astype(int) for each in by_word]
-
-    def shares(self, buckets: np.ndarray) -> Shares:
-        """What share of each text's subwords falls to each of some sorted buckets."""
-        subwords = self._repeats * np.diff(self._word_bounds)[self._words]
-        totals = row_sums(subwords, self._text_bounds)
-        rows = find_sorted(buckets, self._buckets)
-        known_bounds = bounds_of(rows >= 0)[self._word_bounds]
-        sizes = np.diff(known_bounds)[self._words]
-        texts = row_numbers(np.diff(self._text_bounds)).repeat(sizes)
-        rows = rows[rows >= 0][ranges(known_bounds[self._words], sizes)]
-        cells, places = np.unique(texts << 32 | rows, return_inverse=True)
-        shares = np.bincount(places, self._repeats.repeat(sizes)) / totals[cells >> 32]
-        bounds = (cells >> 32).searchsorted(np.arange(len(totals) + 1))
-        return Shares(cells.astype(np.int32), shares.astype(np.float32), bounds)
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    weights = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return weights / weights.sum(axis=1, keepdims=True)
+    def means(self, per_row: np.ndarray) -> np.ndarray:
+        """For each text, the mean over its subwords of a value per row of the table."""
+        return self.words.times(self.subwords.times(per_row)) / self._sizes
+
+    def row_gradient(self, per_text: np.ndarray, table_rows: int) -> np.ndarray:
+        """The gradient of those values, from the gradient of their `means`."""
+        return self._per_row(self.words, per_text / self._sizes, table_rows)
+
+    def occurrences(self, is_counted: np.ndarray, table_rows: int) -> np.ndarray:
+        """How often each row occurs among the distinct words of some of the texts."""
+        return self._per_row(replace(self.words, repeats=None), is_counted * 1.0, table_rows)
+
+    def _per_row(self, words: Counts, per_text: np.ndarray, table_rows: int) -> np.ndarray:
+        per_word = words.transposed_times(per_text, len(self.subwords.bounds) - 1)
+        return self.subwords.transposed_times(per_word, table_rows)
 
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """Embeddings for the sorted `buckets`, all others being zero, and the output layer."""
+    """The table of `embeddings`, and the output layer for the classes 0 and 1."""
 
-    buckets: np.ndarray
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
+    def folded(self) -> "SubwordModel":
+        """A smaller model with the same scores: the output layer is multiplied into the table."""
+        margin_only = np.array([[0, 1]], self.output.dtype)
+        return SubwordModel(self.embeddings @ np.diff(self.output), margin_only, self.bias)
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of each class, a row per text."""
-        return self._forward(SubwordBags(texts).shares(self.buckets))
-
-    def _forward(self, shares: Shares) -> np.ndarray:
-        # The mean and the output layer are both linear, and this order is the cheaper one.
-        return _softmax(shares.times(self.embeddings @ self.output) + self.bias)
+        vocabulary, words = count_words(texts)
+        rows, subwords = subword_rows(vocabulary, len(self.embeddings)).compacted()
+        needed = replace(self, embeddings=self.embeddings[rows])
+        second = needed._forward(SubwordBags(words, subwords))
+        return np.column_stack([1 - second, second])
+
+    def _forward(self, bags: SubwordBags) -> np.ndarray:
+        # A softmax over two classes depends only on the difference of their logits. That is linear
+        # in the rows, as their mean is, so it is cheaper to take it first.
+        margins = bags.means(self.embeddings @ np.diff(self.output).ravel()) + np.diff(self.bias)
+        return (1 + np.tanh(margins / 2)) / 2
+
+    def gradients(self, bags: SubwordBags, labels: np.ndarray) -> list[np.ndarray]:
+        """The gradient of the cross-entropy by embeddings, output and bias.
+
+        The loss is averaged within each class first, so that the rare one weighs as much.
+        """
+        errors = (self._forward(bags) - labels) / (CLASSES * np.bincount(labels)[labels])
+        signs = np.array([-1, 1])
+        by_row = bags.row_gradient(errors, len(self.embeddings)).astype(self.embeddings.dtype)
+        by_output = np.outer(by_row @ self.embeddings, signs)
+        return [np.outer(by_row, np.diff(self.output)), by_output, errors.sum() * signs]
 
     def fit(
-        self, shares: Shares, labels: np.ndarray, row_rates: np.ndarray, rate: float, epochs: int
+        self,
+        bags: SubwordBags,
+        labels: np.ndarray,
+        row_rates: np.ndarray,
+        rate: float,
+        decay: float,
+        epochs: int,
     ) -> None:
         """Train embeddings and output layer together: full-batch Adam on the cross-entropy.
 
-        `row_rates` scales the step of each embedding.
+        `row_rates` scales the step of each embedding, and each epoch shrinks them all by `decay`.
         """
         parameters = (self.embeddings, self.output, self.bias)
-        rates = (rate * row_rates[:, np.newaxis], rate, rate)
+        rates = ((rate * row_rates[:, np.newaxis]).astype(self.embeddings.dtype), rate, rate)
         means, spreads = ([np.zeros_like(values) for values in parameters] for _ in range(2))
         for epoch in range(1, epochs + 1):
-            errors = (self._forward(shares) - np.eye(CLASSES)[labels]) / len(labels)
-            by_row = shares.transposed_times(errors, len(self.buckets))
-            gradients = (by_row @ self.output.T, self.embeddings.T @ by_row, errors.sum(axis=0))
+            gradients = self.gradients(bags, labels)
+            self.embeddings[:] *= 1 - decay
             for values, gradient, mean, spread, step in zip(
                 parameters, gradients, means, spreads, rates
             ):

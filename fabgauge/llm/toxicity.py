@@ -1,19 +1,26 @@
 """Train a subword classifier on labelled documents, and score or filter a corpus with it."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fabgauge.execution import materialize, spread
-from fabgauge.llm.arrays import from_lists, to_lists
+from fabgauge.llm.arrays import from_lists, row_numbers, to_lists
 from fabgauge.llm.corpus import bound_batches, texts_of
 from fabgauge.llm.model_files import read_arrays, write_arrays
-from fabgauge.llm.subword_model import CLASSES, Shares, SubwordBags, SubwordModel
+from fabgauge.llm.subword_model import (
+    CLASSES,
+    Counts,
+    SubwordBags,
+    SubwordModel,
+    count_words,
+    subword_rows,
+)
 from fabgauge.llm.words import text_chunks
 
 THRESHOLD = 0.5
@@ -26,19 +33,21 @@ class Training:
     It learns from a bounded sample: labelled documents in a fixed pseudo-random order, at most
     `max_documents` of them and `max_bytes` of text, none longer than a sixteenth of that.
 
-    A few telling words must outweigh thousands of others in a mean, which a table with a free row
-    for every subword fails at, by memorizing rare ones. So a subword gets a row only if a G-test
-    of its counts by class reaches `min_evidence`, and learns the faster the more telling it is.
+    Every subword has a row among the `table_rows`, and every row is trained. But a few telling
+    words must outweigh thousands of others in a mean, which free rows fail at by memorizing rare
+    ones. So all rows `decay`, and a row's step grows from `slowest_step` with how unevenly it falls
+    on the classes, once `prior_count` occurrences that say nothing have been added.
     """
 
     max_documents: int = 20_000
     max_bytes: int = 2**26
-    max_subwords: int = 2**15
-    min_evidence: float = 12.0
-    min_relevance: float = 0.05
-    dimensions: int = 16
-    epochs: int = 120
-    learning_rate: float = 0.2
+    table_rows: int = 2**21
+    dimensions: int = 8
+    epochs: int = 60
+    learning_rate: float = 0.5
+    decay: float = 0.015
+    slowest_step: float = 1e-4
+    prior_count: float = 25.0
     seed: int = 0
 
 
@@ -60,47 +69,38 @@ def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     return texts.join(F.broadcast(materialize(within)), "doc_id", "left_semi")
 
 
-def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct words, sorted so that sums over them never depend on the partitions."""
     for chunk in text_chunks(batches):
-        buckets, counts = SubwordBags(chunk["text"]).class_counts(chunk["label"].to_numpy())
-        yield pa.record_batch([buckets, *counts], ["bucket", "clean", "toxic"])
+        vocabulary, counts = count_words(chunk["text"])
+        ranks = pc.rank(vocabulary).to_numpy()[counts.columns]
+        order = np.lexsort((ranks, row_numbers(np.diff(counts.bounds))))
+        yield (
+            chunk.select(["doc_id", "label"])
+            .append_column("words", to_lists(vocabulary.take(counts.columns[order]), counts.bounds))
+            .append_column("repeats", to_lists(counts.repeats[order], counts.bounds))
+        )
 
 
-def _telling_subwords(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted buckets that get a row, and each one's evidence per occurrence, the best as 1."""
-    counts = materialize(
-        sample.mapInArrow(_class_counts, "bucket int, clean long, toxic long")
-        .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    )
-    totals = counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("clean", "toxic")))
-    totals, seen = totals.first().asDict(), F.col("clean") + F.col("toxic")
-    evidence = F.lit(0.0)
-    for name in filter(totals.get, totals):
-        expected = seen * totals[name] / sum(totals.values())
-        evidence += 2 * F.zeroifnull(F.col(name) * F.ln(F.col(name) / expected))
-    telling = (
-        counts.where(evidence >= training.min_evidence)
-        .select("bucket", (evidence / (seen + training.min_evidence)).alias("relevance"))
-        .orderBy(F.desc("relevance"), "bucket")
-        .limit(training.max_subwords)
-        .toArrow()
-        .sort_by("bucket")
-    )
-    relevance = telling["relevance"].to_numpy()
-    relevance = relevance / relevance.max(initial=np.finfo(float).tiny)
-    kept = relevance >= training.min_relevance
-    return telling["bucket"].to_numpy()[kept], relevance[kept]
+def _examples(sample: DataFrame) -> tuple[pa.Array, Counts, np.ndarray]:
+    """The distinct words of the sample, how often each text has each, and the labels."""
+    layout = "doc_id long, label int, words array<string>, repeats array<int>"
+    texts = sample.mapInArrow(_word_counts, layout).toArrow().sort_by("doc_id")
+    words = texts["words"].combine_chunks().flatten().dictionary_encode()
+    repeats, bounds = from_lists(texts["repeats"].combine_chunks())
+    counts = Counts(words.indices.to_numpy(), bounds, repeats)
+    return words.dictionary, counts, texts["label"].to_numpy()
 
 
-def _examples(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        found = SubwordBags(chunk["text"]).shares(buckets)
-        yield (
-            chunk.select(["doc_id", "label"])
-            .append_column("rows", to_lists(found.rows, found.bounds))
-            .append_column("shares", to_lists(found.shares, found.bounds))
-        )
+def _row_steps(bags: SubwordBags, labels: np.ndarray, training: Training) -> np.ndarray:
+    """Each row's share of the learning rate, from its G statistic per occurrence."""
+    rows = bags.subwords.columns.max() + 1
+    counts = np.array([bags.occurrences(labels == label, rows) for label in range(CLASSES)])
+    seen = counts.sum(axis=0)
+    expected = np.outer(counts.sum(axis=1) / max(seen.sum(), 1), seen)
+    ratios = np.divide(counts, expected, out=np.ones_like(counts), where=counts > 0)
+    relevance = (counts * np.log(ratios)).sum(axis=0) / (seen + training.prior_count)
+    return training.slowest_step + (relevance / max(relevance.max(), 1e-9)) ** 2
 
 
 def train_toxicity(
@@ -113,21 +113,19 @@ def train_toxicity(
     finds every text clean.
     """
     sample = _training_sample(docs, labels, training).withColumn("text", F.make_valid_utf8("text"))
-    buckets, relevance = _telling_subwords(sample, training)
-    layout = "doc_id long, label int, rows array<int>, shares array<float>"
-    examples = sample.mapInArrow(partial(_examples, buckets), layout).toArrow().sort_by("doc_id")
-    classes = examples["label"].to_numpy()
-    model = SubwordModel(
-        buckets,
-        embeddings=np.zeros((len(buckets), training.dimensions)),
-        output=np.random.default_rng(training.seed).normal(size=(training.dimensions, CLASSES)),
-        bias=np.log(np.bincount(classes, minlength=CLASSES) + [2, 1]),
-    )
-    if len(examples):
-        rows, bounds = from_lists(examples["rows"].combine_chunks())
-        shares = Shares(rows, from_lists(examples["shares"].combine_chunks())[0], bounds)
-        model.fit(shares, classes, relevance, training.learning_rate, training.epochs)
-    return model
+    vocabulary, counts, classes = _examples(sample)
+    # Rows that the sample never reaches have no gradient, so they need no optimizer state either.
+    rows, subwords = subword_rows(vocabulary, training.table_rows).compacted()
+    table = np.zeros((training.table_rows, training.dimensions), np.float32)
+    output = np.random.default_rng(training.seed).normal(size=(training.dimensions, CLASSES))
+    bias = np.log(np.bincount(classes, minlength=CLASSES) + [2, 1])
+    model = SubwordModel(table[rows], output.astype(np.float32), bias)
+    if classes.any() and len(rows):
+        bags = SubwordBags(counts, subwords)
+        steps = _row_steps(bags, classes, training)
+        model.fit(bags, classes, steps, training.learning_rate, training.decay, training.epochs)
+    table[rows] = model.embeddings
+    return replace(model, embeddings=table)
 
 
 def save_toxicity_model(spark: SparkSession, model: SubwordModel, file: str) -> None:
@@ -143,8 +141,9 @@ def load_toxicity_model(spark: SparkSession, file: str) -> SubwordModel:
 def toxicity_score(model: SubwordModel, text: Column) -> Column:
     """The probability that a whole text, however long, is toxic.
 
-    A null text, and one without words, gets the score of a text without any telling subword.
+    A null text, and one without words, is scored by the bias alone.
     """
+    model = model.folded()
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -156,6 +155,9 @@ def toxicity_score(model: SubwordModel, text: Column) -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows whose `text` scores below `threshold`, with all their columns, repeated ones too."""
+    """The rows whose `text` scores below `threshold`, with all their columns, repeated ones too.
+
+    A score right at the threshold is toxic. An empty table stays empty.
+    """
     bound_batches(docs.sparkSession)
     return spread(docs).where(toxicity_score(model, F.col("text")) < threshold)

@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fabgauge.llm.subword_model import SubwordBags, SubwordModel, count_words, subword_rows
 from fabgauge.llm.toxicity import (
     Training,
     drop_toxic,
@@ -13,6 +15,7 @@ from fabgauge.llm.toxicity import (
     train_toxicity,
 )
 from tests.llm.corpora import ODD_TEXTS, documents, with_odd_rows, words
+from tests.llm.plain import plain_words
 from tests.support import frame
 
 # Made-up insults.
@@ -33,6 +36,47 @@ def model(spark):
     return train_toxicity(documents(spark, rows), frame(spark, LABELS, labels))
 
 
+def random_model(rows: int) -> SubwordModel:
+    rng = np.random.default_rng(27)
+    return SubwordModel(rng.normal(size=(rows, 3)), rng.normal(size=(3, 2)), rng.normal(size=2))
+
+
+def test_probabilities_are_the_softmax_of_the_mean_subword_vector():
+    model, rows_of = random_model(2**16), {}
+    for text in ["", "a", "Banana bandana, banana!", "naïve 漢字 bandanas"]:
+        vectors = []
+        for word in plain_words(text):
+            marked = f"<{word}>"
+            ngrams = [marked[at : at + n] for n in (3, 4, 5) for at in range(len(marked) - n + 1)]
+            rows = subword_rows(pa.array([word]), 2**16).columns
+            for subword, row in zip([(word,), *ngrams], rows, strict=True):
+                vectors.append(model.embeddings[rows_of.setdefault(subword, row)])
+        weights = np.exp(np.mean(vectors or [np.zeros(3)], axis=0) @ model.output + model.bias)
+        for form in (model, model.folded()):
+            _, probabilities = form.probabilities(pa.array(["another text", text]))
+            assert np.allclose(probabilities, weights / weights.sum())
+    assert len(set(rows_of.values())) == len(rows_of)
+
+
+def test_gradients_equal_finite_differences():
+    model, texts, labels = random_model(20), pa.array(["ab abc ab", "", "abd x"]), [1, 0, 0]
+    vocabulary, counts = count_words(texts)
+    gradients = model.gradients(SubwordBags(counts, subword_rows(vocabulary, 20)), np.array(labels))
+    for values, gradient in zip(vars(model).values(), gradients):
+        for place in np.ndindex(values.shape):
+            losses = []
+            for step in (1e-5, -2e-5, 1e-5):
+                values[place] += step
+                surprises = -np.log(model.probabilities(texts)[range(3), labels])
+                losses.append(surprises @ [0.5, 0.25, 0.25])
+            assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 2e-5, abs=1e-7)
+
+
+def test_every_subword_of_the_sample_is_trained(model):
+    seen = pa.array([*INSULTS, "test", *(f"w{n}" for n in range(50))])
+    assert model.embeddings[subword_rows(seen, len(model.embeddings)).columns].all()
+
+
 def test_unseen_misspellings_share_the_vectors_of_their_ngrams(model):
     rng = random.Random(13)
     texts = [remark(rng, insults) for insults in (["GROBNARKLES"], ["snivellplug"], ["pleasant"])]
