@@ -17,9 +17,18 @@ TEMPLATES = (
         "Redistribution and use in source and binary forms, with or without modification, are"
         " permitted provided that the following conditions are met",
     ),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by", "Licensed under CC BY"),
+    ("cc-by", "Creative Commons Attribution"),
     ("cc-by-nc", "Licensed under CC BY-NC"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND"),
+    ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
+    ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivs"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA"),
+    ("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nd", "Licensed under CC BY-ND"),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivs"),
     ("cc-by-sa", "Licensed under CC BY-SA"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc0", "CC0 1.0 Universal Public Domain Dedication"),

@@ -1,50 +1,40 @@
 """Find licence notices with an exact set-containment join, in DataFrame functions alone.
 
-A text is cut into blocks, and a block matches a template if it has at least `threshold` of the
-template's distinct words, in any order. The join follows PPJoin (Xiao et al., 2008). Words are
-ordered by the number of blocks of the whole corpus that have them, rarest first, and a pair that
-needs `n` common words must pass three filters before its words are compared:
+A template matches a stretch of text that is at most a quarter longer than itself and has at least
+`threshold` of its distinct words, in any order. Texts are cut into overlapping blocks, so that each
+such stretch lies whole in one. Blocks and templates are joined as in PPJoin (Xiao et al., 2008).
+Words are ordered by their frequency in the whole corpus, rarest first, and a pair that needs `n`
+common words must pass three filters before the block's stretches are looked at:
 
     length    the block has at least n words that occur in any template
     prefix    the two share a word among all but the last n - 1 of each
-    position  the words shared so far, plus those that both have left, reach n
+    position  from the rarest word that they share, both have n words left
 
-None of them loses a match. Templates are a list in the caller's memory and are broadcast; the
-texts are read once and never shuffled.
+None of them loses a match. The templates are a table of any size. Texts are read once, and only
+the places of their template words go further.
 """
 
-import math
 import re
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize, with_computed
+from fabgauge.execution import broadcast_if_small, materialize, with_computed
 from fabgauge.functions.columns import all_of
 from fabgauge.llm.corpus import literal_table, lower_ascii, texts_of
 from fabgauge.llm.license_texts import PHRASES, TEMPLATES
 from fabgauge.llm.words import PLAIN_WORD
 
 THRESHOLD = 0.9
-MAX_TEMPLATE_WORDS = 1_000_000
-# A line break ends a block after a full sentence or before an empty line, so that a notice which
-# is wrapped over several lines stays together.
-BLOCK_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=\r?\n))"
+STRETCH = 1.25
 
 Wordings = Sequence[tuple[str, str]]
-_Tokenized = list[tuple[str, list[str]]]
 
 
-def _tokenized(wordings: Wordings) -> _Tokenized:
-    """Labels with their words, without the wordings that have none."""
-    found = [
-        (label, re.findall(PLAIN_WORD, text.encode().lower().decode())) for label, text in wordings
-    ]
-    if sum(len(words) for _, words in found) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"over {MAX_TEMPLATE_WORDS} template words; scan for them in portions")
-    return [(label, words) for label, words in found if words]
+def _words() -> Column:
+    return F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(PLAIN_WORD), 0)
 
 
 def _phrase_places(words: Column, label: str, phrase: list[str]) -> Column:
@@ -57,104 +47,149 @@ def _phrase_places(words: Column, label: str, phrase: list[str]) -> Column:
     return F.when(has_all, F.array_compact(F.transform(words, place))).otherwise(F.array())
 
 
-def _read_texts(docs: DataFrame, phrases: _Tokenized, vocabulary: set[str]) -> DataFrame:
-    """Per document: `n_words`, the `phrases` found, and each block's distinct template words."""
-    blocks = F.transform(
-        F.split(lower_ascii(F.col("text")), BLOCK_BREAK),
-        lambda block: F.regexp_extract_all(block, F.lit(PLAIN_WORD), 0),
-    )
-    split = with_computed(with_computed(texts_of(docs), blocks=blocks), words=F.flatten("blocks"))
-    none = F.array().cast("array<struct<start:int,label:string>>")
-    places = (_phrase_places(F.col("words"), label, phrase) for label, phrase in phrases)
+def _phrases_in(words: Column, phrases: Wordings) -> Column:
+    lowered = ((label, text.encode().lower().decode()) for label, text in phrases)
+    split = ((label, re.findall(PLAIN_WORD, text)) for label, text in lowered)
+    places = (_phrase_places(words, label, phrase) for label, phrase in split if phrase)
+    return F.sort_array(F.concat(F.array().cast("array<struct<start:int,label:string>>"), *places))
 
-    def template_words(block: Column) -> Column:
-        return F.array_distinct(F.filter(block, lambda word: word.isin(sorted(vocabulary))))
 
-    return split.select(
-        "doc_id",
+def _read_texts(docs: DataFrame, phrases: Wordings, vocabulary: DataFrame) -> DataFrame:
+    """Per document: `n_words`, the `phrases` found, and `places` and `codes` of template words."""
+    summary = F.struct(
         F.size("words").cast("long").alias("n_words"),
-        F.sort_array(F.concat(none, *places)).alias("phrases"),
-        F.transform("blocks", template_words).alias("blocks"),
+        _phrases_in(F.col("words"), phrases).alias("phrases"),
+    )
+    split = with_computed(with_computed(texts_of(docs), words=_words()), summary=summary)
+    hit = F.when(F.isnotnull("code"), F.struct("place", "code"))
+    return (
+        split.selectExpr("doc_id", "summary", "posexplode_outer(words) AS (place, word)")
+        .withColumn("summary", F.expr("if(place > 0, NULL, summary)"))
+        .join(broadcast_if_small(vocabulary), "word", "left")
+        .where("code IS NOT NULL OR summary IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.any_value("summary", True).alias("summary"), F.collect_list(hit).alias("hits"))
+        .selectExpr("doc_id", "summary.*", "hits.place AS places", "hits.code AS codes")
     )
 
 
-def _commonest_first(blocks: DataFrame, vocabulary: set[str]) -> list[str]:
-    """The template words, by the number of blocks in the corpus that have them."""
-    counts = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
-    return sorted(vocabulary, key=lambda word: (-counts.get(word, 0), word))
+def _rarest_first(vocabulary: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add each template word's `rank`, which ascends with its frequency in the corpus."""
+    counted = vocabulary.join(hits.groupBy("code").count(), "code", "left")
+    ordered = materialize(counted).orderBy("count", "word").drop("count")
+    return materialize(ordered.withColumn("rank", F.monotonically_increasing_id()))
 
 
-def _ranked(sets: DataFrame, order: list[str]) -> DataFrame:
-    """Replace `words` by their `ranks` in `order`, rarest first."""
-    # One literal is much cheaper to hand to the JVM than one per word.
-    ordered = F.split(F.lit(" ".join(order)), " ")
-    ranks = F.transform("words", lambda word: F.array_position(ordered, word).cast("int"))
-    return with_computed(sets, ranks=F.sort_array(ranks, asc=False)).drop("words")
+def _blocks(hits: DataFrame, stride: int) -> DataFrame:
+    """The `hits` of every two neighbouring strides of a text, and their distinct sorted `ranks`."""
+    block = F.expr(f"explode(sequence(greatest(place div {stride} - 1, 0), place div {stride}))")
+    hits = (
+        hits.withColumn("block", block)
+        .groupBy("doc_id", "block")
+        .agg(F.collect_list(F.struct("place", "rank")).alias("hits"))
+    )
+    return with_computed(hits, ranks=F.sort_array(F.array_distinct("hits.rank")))
 
 
-def _containment_join(blocks: DataFrame, templates: _Tokenized, threshold: float) -> DataFrame:
-    """Each block and template that meet the threshold, with the `containment`."""
-    share = Fraction(threshold).limit_denominator()
-    rows = [
-        (number, label, sorted(set(words)), math.ceil(share * len(set(words))))
-        for number, (label, words) in enumerate(templates)
-    ]
-    order = _commonest_first(blocks, {word for _, words in templates for word in words})
-    fewest = min((needed for *_, needed in rows), default=1)
-    layout = "template int, label string, words array<string>, needed int"
-    template_prefixes = _ranked(literal_table(blocks.sparkSession, rows, layout), order).selectExpr(
-        "template",
-        "label",
-        "needed",
-        "ranks AS wanted",
-        "posexplode(slice(ranks, 1, size(ranks) - needed + 1)) AS (wanted_at, rank)",
+def _candidates(blocks: DataFrame, templates: DataFrame, fewest: int) -> DataFrame:
+    """The blocks, each with every template that passes the three filters."""
+    prefix = "posexplode(slice(wanted, 1, size(wanted) - needed + 1)) AS (wanted_at, rank)"
+    prefixes = templates.selectExpr("template", "needed", "size(wanted) AS n_wanted", prefix)
+    own_prefix = f"posexplode(slice(ranks, 1, size(ranks) - {fewest} + 1)) AS (found_at, rank)"
+    return (
+        blocks.where(F.size("ranks") >= fewest)
+        .selectExpr("*", own_prefix)
+        .join(broadcast_if_small(prefixes), "rank")
+        .where("least(size(ranks) - found_at, n_wanted - wanted_at) >= needed")
+        .select("doc_id", "block", "template", "hits", "ranks")
+        .dropDuplicates(["doc_id", "block", "template"])
+        .join(templates, "template")
     )
-    block_prefixes = _ranked(blocks.where(F.size("words") >= fewest), order).selectExpr(
-        "*", f"posexplode(slice(ranks, 1, size(ranks) - {fewest} + 1)) AS (found_at, rank)"
+
+
+def _matches(candidates: DataFrame) -> DataFrame:
+    """Each stretch that starts at a word of its template and has enough of them, as `shared`."""
+    own = "sort_array(filter(hits, hit -> array_contains(wanted, hit.rank)))"
+    stretch = "filter(slice(own, at + 1, width), hit -> hit.place < first.place + width)"
+    end = "element_at(stretch.place, int(array_position(stretch.rank, element_at(found, -1)))) + 1"
+    stretches = (
+        candidates.where("size(array_intersect(ranks, wanted)) >= needed")
+        .withColumn("own", F.expr(own))
+        .selectExpr("*", "posexplode(own) AS (at, first)")
     )
     return (
-        block_prefixes.join(F.broadcast(template_prefixes), "rank")
-        .where("size(ranks) >= needed AND found_at <= size(ranks) - needed")
-        .groupBy("doc_id", "block", "ranks", "template", "label", "needed", "wanted")
+        with_computed(stretches, stretch=F.expr(stretch))
+        .withColumn("found", F.array_distinct("stretch.rank"))
+        .where("size(found) >= needed")
+        .groupBy("doc_id", F.col("first.place").alias("start"), "template", "label")
         .agg(
-            F.count("*").alias("shared"),
-            F.expr("min(least(size(ranks) - found_at, size(wanted) - wanted_at)) - 1 AS ahead"),
+            F.max(F.expr(end)).alias("end"),
+            F.max(F.size("found")).alias("shared"),
+            F.max(F.size("found") / F.size("wanted")).alias("containment"),
         )
-        .where("shared + ahead >= needed")
-        .withColumn("overlap", F.size(F.array_intersect("ranks", "wanted")))
-        .where("overlap >= needed")
-        .selectExpr("doc_id", "block", "template", "label", "overlap / size(wanted) AS containment")
+    )
+
+
+def _most_specific(matches: DataFrame, widest: int) -> DataFrame:
+    """Drop a match that is mostly covered by one with more words, or as many and less missing."""
+    nearby = Window.partitionBy("doc_id").orderBy("start").rangeBetween(-widest, widest)
+    rivals = F.collect_list(F.struct("start", "end", "shared", "containment")).over(nearby)
+    return matches.withColumn("rivals", rivals).where(
+        """NOT exists(rivals, rival ->
+            (rival.shared, rival.containment) > (shared, containment)
+            AND 2 * (least(rival.end, end) - greatest(rival.start, start)) > end - start)"""
+    )
+
+
+def _template_words(templates: DataFrame, threshold: float) -> DataFrame:
+    """A row per `template` and distinct `word`, with how many are `needed` within what `width`."""
+    share, distinct = Fraction(threshold).limit_denominator(), F.array_distinct("words")
+    needed = F.ceil(F.size(distinct).cast("long") * share.numerator / share.denominator)
+    worded = materialize(templates.select("label", _words().alias("words")).dropna().distinct())
+    return worded.withColumn("template", F.monotonically_increasing_id()).select(
+        "template",
+        "label",
+        needed.cast("int").alias("needed"),
+        F.ceil(F.size("words") * STRETCH).cast("int").alias("width"),
+        F.explode(distinct).alias("word"),
     )
 
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Wordings = TEMPLATES,
+    templates: DataFrame | Wordings = TEMPLATES,
     phrases: Wordings = PHRASES,
     threshold: float = THRESHOLD,
+    most_specific: bool = True,
 ) -> DataFrame:
     """Per `doc_id`: `n_words`, the `phrases` that occur, and the `matches` with templates.
 
-    Words are `PLAIN_WORD`s with A-Z lower-cased. Each phrase has its `start` (in words, from 0)
-    and `label`; each match its `block`, `template` number, `label` and `containment`. All that
-    reach the threshold are listed, tied or not. A null or empty text has no words and empty
-    lists, and a long one counts whole. Rows without a `doc_id` are left out, a repeated id counts
-    once, and other columns are ignored.
+    Words are `PLAIN_WORD`s with A-Z lower-cased. Templates are pairs of `label` and `text`. Each
+    phrase has its `start` (in words, from 0) and `label`; each match also its `end` and
+    `containment`. Of matches on the same words only the `most_specific` stay, tied ones all, so a
+    no-derivatives notice is not also plain attribution. A null or empty text has no words and
+    empty lists, and a long one counts whole. Rows without a `doc_id` are left out, a repeated id
+    counts once, other columns are ignored, and no documents give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    templates = _tokenized(templates)
-    vocabulary = {word for _, words in templates for word in words}
-    texts = materialize(_read_texts(docs, _tokenized(phrases), vocabulary))
-    blocks = texts.select("doc_id", F.posexplode("blocks").alias("block", "words"))
-    match = F.struct("block", "template", "label", "containment")
-    matches = (
-        _containment_join(blocks, templates, threshold)
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    )
-    return (
-        texts.drop("blocks")
-        .join(matches, "doc_id", "left")
-        .withColumn("matches", F.coalesce("matches", F.array()))
+    if not isinstance(templates, DataFrame):
+        templates = literal_table(docs.sparkSession, templates, "label string, text string")
+    words = materialize(_template_words(templates, threshold))
+    fewest, widest = (bound or 1 for bound in words.agg(F.min("needed"), F.max("width")).first())
+    vocabulary = materialize(words.select("word").distinct())
+    vocabulary = vocabulary.withColumn("code", F.monotonically_increasing_id())
+
+    texts = materialize(_read_texts(docs, phrases, vocabulary))
+    hits = texts.select("doc_id", F.inline(F.arrays_zip("places", "codes")).alias("place", "code"))
+    ranks = broadcast_if_small(_rarest_first(vocabulary, hits))
+    wanted = F.sort_array(F.collect_list("rank")).alias("wanted")
+    ranked = materialize(words.join(ranks, "word").groupBy(words.drop("word").columns).agg(wanted))
+    matches = _matches(_candidates(_blocks(hits.join(ranks, "code"), widest), ranked, fewest))
+    if most_specific:
+        matches = _most_specific(matches, widest)
+    listed = F.sort_array(F.collect_set(F.struct("start", "end", "label", "containment")))
+    found = matches.groupBy("doc_id").agg(listed.alias("found"))
+    return texts.join(found, "doc_id", "left").select(
+        "doc_id", "n_words", "phrases", F.coalesce("found", F.array()).alias("matches")
     )

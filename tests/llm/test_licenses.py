@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -5,7 +6,17 @@ import pytest
 from fabgauge.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, with_odd_rows, words
 from tests.llm.plain import plain_words, windows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
+
+
+def stretches(text: list[str], label: str, template: list[str], percent: int):
+    """Every stretch that starts at a word of the template and has enough of them."""
+    for start in (place for place, word in enumerate(text) if word in template):
+        stretch = text[start : start + math.ceil(1.25 * len(template))]
+        shared = set(stretch) & set(template)
+        if 100 * len(shared) >= percent * len(set(template)):
+            end = start + max(map(stretch.index, shared)) + 1
+            yield start, end, label, len(shared) / len(set(template))
 
 
 @pytest.mark.parametrize("percent", [50, 80, 100])
@@ -26,15 +37,13 @@ def test_the_filters_lose_no_block_that_meets_the_threshold(spark, percent):
             for label, phrase in phrases
             if list(window) == plain_words(phrase)
         ]
-        matches = [
-            (place, number, label, shared / len(wanted))
-            for place, part in enumerate(text.split("\n"))
-            for number, (label, template) in enumerate(templates)
-            if (shared := len((wanted := set(template.split())) & set(plain_words(part))))
-            and 100 * shared >= percent * len(wanted)
-        ]
-        expected.append((doc_id, len(plain_words(text)), places, matches))
-    found = scan_licenses(documents(spark, rows), templates, phrases, percent / 100)
+        matches = {
+            match
+            for label, template in templates
+            for match in stretches(plain_words(text), label, template.split(), percent)
+        }
+        expected.append((doc_id, len(plain_words(text)), places, sorted(matches)))
+    found = scan_licenses(documents(spark, rows), templates, phrases, percent / 100, False)
     assert_same_rows(found, expected)
 
 
@@ -46,11 +55,35 @@ def test_wrapped_and_reworded_notices_are_found_and_near_misses_are_not(spark):
         "Licensed under CC BY-NC 4.0.": {"cc-by-nc"},
         "Released under the BSD License.": set(),
         "That is all.\nSeats are reserved.\n\nKnow your rights": set(),
+        "We all met at noon. The talk was on civil rights. A table was reserved for us.": set(),
+        "Er kam mit dem Zug, wie immer. Licensed under the Apache License, Version 2.0.": {
+            "apache-2.0"
+        },
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0.": {
+            "mit",
+            "apache-2.0",
+        },
+        "under the terms of the GNU Lesser General Public License": {"lgpl"},
+    }
+    terms = {"": "", "-NoDerivatives": "-nd", "-NonCommercial": "-nc"}
+    terms |= {"-NonCommercial-ShareAlike": "-nc-sa", "-NonCommercial-NoDerivs": "-nc-nd"}
+    expected |= {
+        f"Licensed under a Creative Commons Attribution{name} 4.0 License.": {f"cc-by{short}"}
+        for name, short in terms.items()
     }
     rows = sorted(scan_licenses(documents(spark, enumerate(expected))).collect())
     assert [{match.label for match in row.matches} for row in rows] == list(expected.values())
 
 
+def test_templates_may_be_a_table_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("fabgauge.execution.BROADCAST_TEXT_BYTES", 0)
+    rows = [(f"t{n}", f"used under terms a{n} b{n}") for n in range(5000)]
+    rows += [*rows, ("no text", None), (None, "used")]
+    templates = frame(spark, "label string, text string", rows)
+    found = scan_licenses(documents(spark, [(1, "It is used under the terms A7, B7.")]), templates)
+    assert_same_rows(found.select("matches"), [([(2, 8, "t7", 1.0)],)])
+
+
 def test_empty_inputs(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
     assert_same_rows(scan_licenses(documents(spark, [(1, "a b")]), [], []), [(1, 2, [], [])])
