@@ -11,6 +11,9 @@ Lists with the same smallest document form a bundle and are merged in one task,
 travels to few tasks. A bundle too heavy for one is dealt into blocks. The blocks are first joined
 within themselves, which connects most of a large group of copies. Then every pair of blocks that
 could still add a link is joined. No bundle is capped.
+
+Pages made from one template fill heavy bundles without being alike enough to link. An exact prefix
+filter on their rarest shingles takes them out before any block is joined.
 """
 
 import math
@@ -27,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize
+from fabgauge.execution import broadcast_if_small, materialize
 from fabgauge.llm.arrays import bounds_of, from_lists, ranges, row_numbers, sorted_set, to_lists
 from fabgauge.llm.corpus import one_per_id, texts_of
 from fabgauge.llm.id_lists import only_ids, without_ids
@@ -39,6 +42,7 @@ from fabgauge.operators.reduce import attach_summary
 BLOCK_WEIGHT = 2**19
 _DOCUMENT_WEIGHT = 2**10
 _SHINGLES_AT_ONCE = 512
+_BROADCAST_SHINGLES = 2**20
 
 
 @dataclass(frozen=True)
@@ -182,14 +186,70 @@ def _suspects(sketches: DataFrame, needed: int) -> DataFrame:
     )
 
 
-def _bundle_members(suspects: DataFrame, block_weight: int) -> DataFrame:
-    """A row per document and bundle of two or more, with the `blocks` that the bundle needs."""
-    weight = (F.size("shingles") + _DOCUMENT_WEIGHT).alias("weight")
-    members = suspects.select("doc_id", weight, F.explode("bundles").alias("bundle"))
+def _with_blocks(members: DataFrame, block_weight: int) -> DataFrame:
+    """The members of bundles of two or more, with the `blocks` that their bundle needs."""
     bundles = members.groupBy("bundle").agg(
         F.count("*").alias("size"), F.ceil(F.sum("weight") / block_weight).alias("blocks")
     )
-    return attach_summary(members, bundles.where("size > 1").drop("size"), ["bundle"])
+    return materialize(attach_summary(members, bundles.where("size > 1").drop("size"), ["bundle"]))
+
+
+def _rare_prefixes(crowd: DataFrame, threshold: Fraction, most_documents: int) -> DataFrame:
+    """Per document, whether it `is_distinctive`, and the `bundles` of its rare prefix shingles.
+
+    With shingles ordered by how many of the crowd have them, two linked sets share one among their
+    first few, their prefix (Bayardo, Ma and Srikant, 2007). A document is distinctive if its whole
+    prefix is rare. A shingle that it has alone fills a place there but leads to no other.
+    """
+    postings = crowd.select("doc_id", F.explode("shingles").alias("shingle"))
+    lists = materialize(
+        postings.groupBy("shingle")
+        .agg(F.count("*").alias("size"), F.min("doc_id").alias("bundle"))
+        .where(F.col("size") <= most_documents)
+        .groupBy(F.expr("if(size > 1, shingle, NULL) AS shingle"), "size", "bundle")
+        .count()
+    )
+    shared = (
+        postings.join(broadcast_if_small(lists.where("size > 1"), _BROADCAST_SHINGLES), "shingle")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "shingle", "bundle"))).alias("shared"))
+    )
+    size, shared_bundles = F.size("shingles").cast("long"), F.coalesce("shared.bundle", F.array())
+    prefix = size - F.ceil(size * threshold.numerator / threshold.denominator) + 1
+    room = F.greatest(F.col("prefix") - F.zeroifnull("count"), F.lit(0)).cast("int")
+    return (
+        crowd.select("doc_id", "weight", prefix.alias("prefix"))
+        .join(lists.where("size = 1").selectExpr("bundle AS doc_id", "count"), "doc_id", "left")
+        .join(shared, "doc_id", "left")
+        .select(
+            "doc_id",
+            "weight",
+            (F.size(shared_bundles) >= room).alias("is_distinctive"),
+            F.array_distinct(F.slice(shared_bundles, 1, room)).alias("bundles"),
+        )
+    )
+
+
+def _bundle_members(suspects: DataFrame, threshold: Fraction, block_weight: int) -> DataFrame:
+    """A row per document and bundle in which it may find a link, with its `blocks`.
+
+    Distinctive documents leave the heavy bundles, and meet others under their rare shingles.
+    """
+    suspects = suspects.withColumn("weight", F.size("shingles") + _DOCUMENT_WEIGHT)
+    member = ["doc_id", "weight", "bundle"]
+    listed = suspects.withColumn("bundle", F.explode("bundles"))
+    members = _with_blocks(listed.select(member), block_weight)
+    heavy = materialize(members.where("blocks > 1").select("doc_id").distinct())
+    if heavy.isEmpty():
+        return members
+    block_documents = max(block_weight // _DOCUMENT_WEIGHT, 1)
+    prefixes = materialize(_rare_prefixes(only_ids(suspects, heavy), threshold, block_documents))
+    staying = members.join(prefixes.select("doc_id", "is_distinctive"), "doc_id", "left")
+    staying = staying.where("blocks = 1 OR NOT is_distinctive")
+    moved = prefixes.withColumn("bundle", F.explode("bundles"))
+    moved = moved.join(moved.where("is_distinctive").select("bundle"), "bundle", "left_semi")
+    moved = moved.withColumn("bundle", F.xxhash64("bundle"))
+    return _with_blocks(staying.select(member).union(moved.select(member)), block_weight)
 
 
 def _tiles_within_blocks(members: DataFrame) -> DataFrame:
@@ -225,16 +285,17 @@ def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFr
 
 
 def _components(suspects: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
-    needed, threshold = similarity.needed_collisions(), Fraction(similarity.threshold)
+    needed = similarity.needed_collisions()
+    threshold = Fraction(similarity.threshold).limit_denominator()
 
     def link_tile(tile: pa.Table) -> pa.Table:
-        return _link_tile(needed, threshold.limit_denominator(), tile)
+        return _link_tile(needed, threshold, tile)
 
     def links_in(tiles: DataFrame) -> DataFrame:
         filled = tiles.join(suspects.drop("bundles"), "doc_id").groupBy("tile")
         return materialize(filled.applyInArrow(link_tile, "doc_id long, other_id long"))
 
-    members = materialize(_bundle_members(suspects, block_weight))
+    members = _bundle_members(suspects, threshold, block_weight)
     links = links_in(_tiles_within_blocks(members))
     components = component_roots(links, "doc_id", "other_id")
     heavy = members.where("blocks > 1")
@@ -254,7 +315,8 @@ def near_duplicate_groups(
 
     A null, empty or blank text has no shingles and is linked to nothing. Texts count whole,
     however long. Rows without a `doc_id` are left out, a repeated id counts once, and other
-    columns are ignored. `block_weight` bounds the work of a task and never changes the result.
+    columns are ignored. No documents give no rows. `block_weight` bounds the work of a task and
+    never changes the result.
     """
     texts = texts_of(docs)
     layout = "doc_id long, n_shingles long, digest binary, keys array<long>"

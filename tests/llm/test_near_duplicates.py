@@ -1,8 +1,9 @@
 import random
+from collections import Counter
 
 import pytest
 
-from fabgauge.llm import id_lists
+from fabgauge.llm import id_lists, near_duplicates
 from fabgauge.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import documents, with_odd_rows, words
 from tests.llm.plain import duplicate_groups
@@ -46,6 +47,24 @@ def test_one_row_of_each_group_stays_also_without_broadcasts(spark, copies, monk
     assert_same_rows(kept.select("doc_id"), {row[2:] for row in duplicate_groups(texts, 5)})
 
 
+def test_pages_of_one_template_are_not_compared_and_lose_no_link(spark, monkeypatch):
+    rng = random.Random(26)
+    template = words(rng, 160)
+    pages = [template + words(rng, 40) for _ in range(400)]
+    pages += [edited(rng, page, 2) for page in pages[:10]] + [page[:175] for page in pages[10:20]]
+    texts, compared = dict(enumerate(map(" ".join, pages))), Counter()
+    within_blocks = near_duplicates._tiles_within_blocks
+
+    def noting(members):
+        compared.update(row.bundle for row in members.collect())
+        return within_blocks(members)
+
+    monkeypatch.setattr(near_duplicates, "_tiles_within_blocks", noting)
+    groups = near_duplicate_groups(documents(spark, texts.items()), Similarity(4), 2**14)
+    assert_same_rows(groups, duplicate_groups(texts, 4))
+    assert sum(size**2 for size in compared.values()) < len(pages)
+
+
 def test_the_collision_threshold_follows_from_the_miss_rate():
     assert Similarity().needed_collisions() == 79
     assert Similarity(threshold=1.0).needed_collisions() == 128
