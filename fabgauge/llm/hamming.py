@@ -42,13 +42,16 @@ class Quantizer:
         return np.packbits(bits, axis=1).view(np.uint64).ravel()
 
 
+def _substrings(codes: np.ndarray, shift: int, width: int) -> np.ndarray:
+    return (codes >> shift & 2**width - 1).astype(np.intp)
+
+
 class _SubstringTable:
-    """The rows of some codes by the value of `width` of their bits."""
+    """The `rows` of some codes, ordered by the value of `width` of their bits."""
 
-    def __init__(self, codes: np.ndarray, shift: int, width: int):
-        self._shift, self._mask = shift, 2**width - 1
-        keys = (codes >> shift & self._mask).astype(np.intp)
-        self._rows = np.argsort(keys)
+    def __init__(self, codes: np.ndarray, rows: np.ndarray, shift: int, width: int):
+        self._rows, self._shift, self._mask = rows, shift, 2**width - 1
+        keys = _substrings(codes, shift, width)
         self._sizes = np.bincount(keys, minlength=2**width)
         self._starts = bounds_of(self._sizes)
         weights = np.bitwise_count(np.arange(2**width))
@@ -61,13 +64,19 @@ class _SubstringTable:
 
 
 class MultiIndex:
-    """A table per substring of the codes, each about as wide as the logarithm of their number."""
+    """A table per substring of the codes, each about as wide as the logarithm of their number.
+
+    The tables' `orders` can be stored, and passed in again to spare the sorting.
+    """
 
-    def __init__(self, codes: np.ndarray):
-        self._codes = codes
+    def __init__(self, codes: np.ndarray, orders: np.ndarray | None = None):
         count = -(-CODE_BITS // max(len(codes).bit_length() - 1, 8))
         cuts = [CODE_BITS * number // count for number in range(count + 1)]
-        self._tables = [_SubstringTable(codes, a, b - a) for a, b in zip(cuts, cuts[1:])]
+        spans = [(a, b - a) for a, b in zip(cuts, cuts[1:])]
+        if orders is None:
+            orders = np.argsort([_substrings(codes, *span) for span in spans]).astype(np.int32)
+        self._codes, self.orders = codes, orders
+        self._tables = [_SubstringTable(codes, rows, *span) for rows, span in zip(orders, spans)]
 
     def within(self, code: int, radius: int) -> np.ndarray:
         """The rows of all codes at most `radius` bits from `code`, in ascending order.

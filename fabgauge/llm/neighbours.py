@@ -1,10 +1,10 @@
 """Nearest neighbours by cosine, through binary codes and multi-index hashing.
 
-Every vector gets a code and belongs to one shard of bounded size. Queries are dealt into blocks,
-and a task searches one shard for one block: it retrieves every code within a Hamming radius
-(`fabgauge.llm.hamming`) and reranks those rows on their original values. The radius is measured,
-not guessed: some queries are answered by brute force over all rows, and the radius is the smallest
-that holds the wanted share of their true neighbours.
+The index is a table of shards of bounded size, each with its vectors, their codes and its substring
+tables. A search moves none of that: the queries come to the shards. For each query a task retrieves
+every code within a Hamming radius (`fabgauge.llm.hamming`) and reranks those rows on their original
+values. The radius is measured, not guessed: some queries are answered by brute force over all rows,
+and the radius is the smallest that holds the wanted share of their true neighbours.
 """
 
 from collections.abc import Iterator
@@ -13,16 +13,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize, no_rows
+from fabgauge.execution import materialize, no_rows, spread
+from fabgauge.llm.arrays import bounded_slices, bounds_of, from_lists, ranges, row_sums, to_lists
 from fabgauge.llm.corpus import one_per_id
 from fabgauge.llm.hamming import CODE_BITS, MultiIndex, Quantizer
 from fabgauge.llm.model_files import read_arrays, write_arrays
+from fabgauge.llm.query_blocks import QueryBlocks, store_blocks
 
-# The codes are learned from at most so many numbers, and a shard or block holds about as many.
+# The codes are learned from about so many numbers at most, and a shard or block holds so many.
 SAMPLE_VALUES = 2**19
 SHARD_VALUES = 2**22
 CALIBRATION_QUERIES = 200
@@ -34,17 +35,45 @@ _NEIGHBOURS = "query_id long, rank int, vec_id long, score double, distance int"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All `size` vectors with their `code`, in shared storage, and how the codes are made."""
+    """The `shards` of all `size` vectors, in shared storage, and how the codes are made."""
 
-    vectors: DataFrame
+    shards: DataFrame
     size: int
-    dimensions: int
     quantizer: Quantizer | None
     shard_values: int
 
-    def parts(self, rows: int) -> int:
-        """The number of shards or blocks that so many vectors need."""
-        return max(-(-rows * self.dimensions // self.shard_values), 1)
+    def vectors(self) -> DataFrame:
+        """A row of `vec_id`, `embedding` and `code` per vector."""
+        return self.shards.select(F.inline(F.arrays_zip("vec_id", "embedding", "code")))
+
+
+class _Vectors:
+    """Vectors of any sizes in double precision. Each counts as continued by zeros."""
+
+    def __init__(self, embeddings: pa.Array):
+        values, self.bounds = from_lists(embeddings)
+        self.values, self.sizes = values.astype(float), np.diff(self.bounds)
+        self.lengths = np.sqrt(row_sums(self.values**2, self.bounds))
+        self._common_size = self.sizes[0] if np.all(self.sizes == self.sizes[0]) else None
+
+    def row(self, row: int) -> np.ndarray:
+        return self.values[self.bounds[row] : self.bounds[row + 1]]
+
+    def directions(self, dimensions: int) -> np.ndarray:
+        """The first so many components of the unit vectors."""
+        matrix, used = np.zeros((len(self.sizes), dimensions)), np.minimum(self.sizes, dimensions)
+        is_used = np.arange(dimensions) < used[:, np.newaxis]
+        matrix[is_used] = self.values[ranges(self.bounds[:-1], used)]
+        return matrix / self.lengths[:, np.newaxis]
+
+    def products(self, rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        """Both ways add up alike, so that equal vectors tie whichever shards they lie in."""
+        shared = np.minimum(self.sizes[rows], len(vector))
+        if self._common_size == len(vector):
+            terms = (self.values.reshape(-1, len(vector)).take(rows, axis=0) * vector).ravel()
+        else:
+            terms = self.values[ranges(self.bounds[rows], shared)] * vector[ranges(0, shared)]
+        return row_sums(terms, bounds_of(shared))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -55,27 +84,31 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return one_per_id(rows.where(finite), "vec_id", "embedding")
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """One or more vectors of one size as rows of doubles, and their lengths."""
-    values = pc.list_flatten(embeddings).to_numpy().astype(float).reshape(len(embeddings), -1)
-    return values, np.sqrt((values * values).sum(axis=1))
-
-
-def _directions(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values, lengths = _matrix(embeddings)
-    return values / lengths[:, np.newaxis]
+def _with_codes(quantizer: Quantizer, rows: pa.Table) -> pa.Table:
+    directions = _Vectors(rows["embedding"].combine_chunks()).directions(len(quantizer.centre))
+    return rows.append_column("code", pa.array(quantizer.codes(directions).view(np.int64)))
 
 
-def _add_codes(quantizer: Quantizer, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    for batch in filter(len, batches):
-        codes = quantizer.codes(_directions(batch["embedding"]))
-        yield batch.append_column("code", pa.array(codes.view(np.int64)))
+def _portions(batches: Iterator[pa.RecordBatch], most_values: int) -> Iterator[pa.Table]:
+    held, count = [], 0
+    for batch in batches:
+        sizes = batch["embedding"].value_lengths().to_numpy()
+        for rows in bounded_slices(sizes, most_values):
+            if held and count + sizes[rows].sum() > most_values:
+                yield pa.Table.from_batches(held)
+                held, count = [], 0
+            held.append(batch[rows])
+            count += sizes[rows].sum()
+    if held:
+        yield pa.Table.from_batches(held)
 
 
-def _coded(usable: DataFrame, dimensions: int, quantizer: Quantizer) -> DataFrame:
-    fitting = usable.where(F.size("embedding") == dimensions)
-    layout = f"vec_id long, embedding {dict(usable.dtypes)['embedding']}, code long"
-    return materialize(fitting.mapInArrow(partial(_add_codes, quantizer), layout))
+def _shards(quantizer: Quantizer, shard_values: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    for portion in _portions(batches, shard_values):
+        rows = _with_codes(quantizer, portion.sort_by("vec_id"))
+        lists = {name: rows[name].combine_chunks() for name in rows.column_names}
+        lists["tables"] = MultiIndex(rows["code"].to_numpy().view(np.uint64)).orders.ravel()
+        yield pa.record_batch({name: to_lists(own, [0, len(own)]) for name, own in lists.items()})
 
 
 def build_vector_index(
@@ -83,72 +116,49 @@ def build_vector_index(
 ) -> VectorIndex:
     """Learn the codes from a bounded sample of (`vec_id`, `embedding`), and index every row.
 
-    Vectors that are null, empty or zero, hold a null or non-finite value, or differ from the most
-    common size take no part. Neither do rows without an id. A repeated id counts once, and other
+    Vectors that are null, empty or zero, or hold a null or non-finite value, take no part. Neither
+    do rows without an id. Vectors may differ in size: the shorter counts as continued by zeros,
+    and codes are made from as many components as most have. A repeated id counts once, and other
     columns are ignored. An index of no vectors finds nothing.
     """
     usable = _usable(vectors)
-    sizes = usable.groupBy(F.size("embedding").alias("dimensions")).count()
-    dimensions, size = sizes.orderBy(F.desc("count"), "dimensions").first() or (0, 0)
+    sizes = materialize(usable.groupBy(F.size("embedding").alias("dimensions")).count())
+    commonest = F.max_by("dimensions", F.struct("count", "dimensions"))
+    dimensions, size = sizes.agg(commonest, F.sum("count")).first()
     if not size:
-        return VectorIndex(usable, 0, 0, None, shard_values)
-    fitting = usable.where(F.size("embedding") == dimensions)
-    sample = _sample(fitting, size, max(sample_values // dimensions, 1)).toArrow()
-    quantizer = Quantizer.fit(_directions(sample["embedding"]))
-    coded = _coded(usable, dimensions, quantizer)
-    return VectorIndex(coded, size, dimensions, quantizer, shard_values)
+        return VectorIndex(usable, 0, None, shard_values)
+    sample = _sample(usable, size, max(sample_values // dimensions, 1)).toArrow()["embedding"]
+    quantizer = Quantizer.fit(_Vectors(sample.combine_chunks()).directions(dimensions))
+    embeddings = f"embedding array<{dict(usable.dtypes)['embedding']}>"
+    layout = f"vec_id array<long>, {embeddings}, code array<long>, tables array<int>"
+    shards = spread(usable).mapInArrow(partial(_shards, quantizer, shard_values), layout)
+    return VectorIndex(materialize(shards), size, quantizer, shard_values)
 
 
 def save_vector_index(index: VectorIndex, path: str) -> None:
     """Store an index in a new folder, for searches by later applications."""
-    index.vectors.write.parquet(f"{path}/vectors")
-    shape = {"shape": np.array([index.size, index.dimensions, index.shard_values])}
+    # Rows are megabytes long, so the writer must look at its buffers after each.
+    index.shards.write.option("parquet.page.size.row.check.min", 1).parquet(f"{path}/shards")
+    shape = {"shape": np.array([index.size, index.shard_values])}
     learned = vars(index.quantizer) if index.quantizer else {}
-    write_arrays(index.vectors.sparkSession, f"{path}/quantizer.npz", shape | learned)
+    write_arrays(index.shards.sparkSession, f"{path}/quantizer.npz", shape | learned)
 
 
 def load_vector_index(spark: SparkSession, path: str) -> VectorIndex:
     """The index that `save_vector_index` stored."""
     learned = read_arrays(spark, f"{path}/quantizer.npz")
-    size, dimensions, shard_values = learned.pop("shape").tolist()
-    vectors = spark.read.parquet(f"{path}/vectors")
+    size, shard_values = learned.pop("shape").tolist()
     quantizer = Quantizer(**learned) if learned else None
-    return VectorIndex(vectors, size, dimensions, quantizer, shard_values)
+    return VectorIndex(spark.read.parquet(f"{path}/shards"), size, quantizer, shard_values)
 
 
 def _sample(rows: DataFrame, size: int, wanted: int) -> DataFrame:
     """A fixed pseudo-random choice of rows, thinned out first so that few meet in one task."""
     order = F.xxhash64("vec_id")
-    thinned = rows.where(F.pmod(order, F.lit(max(size // (2 * wanted), 1))) == 0)
+    thinned = rows.where(F.pmod(order, F.lit(max(size // (2 * wanted + 64), 1))) == 0)
     return thinned.orderBy(order, "vec_id").limit(wanted)
 
 
-def _search_tile(k: int, radius: int, tile: pa.Table) -> pa.Table:
-    """The best `k` of a shard for each query of a block. The full radius is a plain scan."""
-    asked = tile.filter(tile["is_query"])
-    shard = tile.filter(pc.invert(tile["is_query"])).sort_by("vec_id")
-    pairs, scores = [np.empty((2, 0), np.intp)], [np.empty(0)]
-    (query_ids, query_codes), (ids, codes) = (
-        (side["vec_id"].to_numpy(), side["code"].to_numpy().view(np.uint64))
-        for side in (asked, shard)
-    )
-    if len(asked) and len(shard):
-        (values, lengths), index = _matrix(shard["embedding"]), MultiIndex(codes)
-        for query, (vector, length) in enumerate(zip(*_matrix(asked["embedding"]))):
-            code = int(query_codes[query])
-            rows = index.within(code, radius) if radius < CODE_BITS else np.arange(len(ids))
-            rows = rows[ids[rows] != query_ids[query]]
-            cosines = np.einsum("ij,j->i", values.take(rows, axis=0), vector)
-            cosines /= lengths[rows] * length
-            best = _highest(cosines, k)
-            pairs.append(np.stack([np.full(len(best), query), rows[best]]))
-            scores.append(cosines[best])
-    queries, rows = np.concatenate(pairs, axis=1)
-    distances = np.bitwise_count(query_codes[queries] ^ codes[rows]).astype(np.int32)
-    columns = [query_ids[queries], ids[rows], np.concatenate(scores), distances]
-    return pa.table(columns, ["query_id", "vec_id", "score", "distance"])
-
-
 def _highest(scores: np.ndarray, k: int) -> np.ndarray:
     """The places of the `k` highest scores; the earlier place wins a tie."""
     if len(scores) <= k:
@@ -157,30 +167,43 @@ def _highest(scores: np.ndarray, k: int) -> np.ndarray:
     return contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
 
 
+class _Shard:
+    """One stored shard, opened for searching."""
+
+    def __init__(self, stored: pa.RecordBatch):
+        self.ids, codes, orders = (from_lists(stored[n])[0] for n in ("vec_id", "code", "tables"))
+        self.codes, self.vectors = codes.view(np.uint64), _Vectors(stored["embedding"].flatten())
+        self.index = MultiIndex(self.codes, orders.reshape(-1, len(codes)))
+
+    def search(self, block: pa.Table, k: int, radius: int) -> pa.RecordBatch:
+        """The best `k` for each query of a block. The full radius is a plain scan."""
+        asked, every_row = _Vectors(block["embedding"].combine_chunks()), np.arange(len(self.ids))
+        ids, codes = block["vec_id"].to_numpy(), block["code"].to_numpy().view(np.uint64)
+        found = []
+        for query, code in enumerate(codes.tolist()):
+            rows = self.index.within(code, radius) if radius < CODE_BITS else every_row
+            rows = rows[self.ids[rows] != ids[query]]
+            cosines = self.vectors.products(rows, asked.row(query))
+            cosines /= self.vectors.lengths[rows] * asked.lengths[query]
+            best = _highest(cosines, k)
+            found.append((np.full(len(best), query), rows[best], cosines[best]))
+        queries, rows, scores = map(np.concatenate, zip(*found))
+        distances = np.bitwise_count(codes[queries] ^ self.codes[rows]).astype(np.int32)
+        columns = [ids[queries], self.ids[rows], scores, distances]
+        return pa.record_batch(columns, ["query_id", "vec_id", "score", "distance"])
+
+
+def _search_shards(blocks: QueryBlocks, k: int, radius: int, batches: Iterator) -> Iterator:
+    for shard in (_Shard(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
+        yield from (shard.search(block, k, radius) for block in blocks)
+
+
 def _search(index: VectorIndex, queries: DataFrame, k: int, radius: int) -> DataFrame:
-    """Each coded query's best `k` among the rows within `radius`."""
-    blocks = index.parts(queries.count())
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    shards = max(index.parts(index.size), -(-cores // blocks))
-    stored = index.vectors.selectExpr(
-        "*",
-        "false AS is_query",
-        f"pmod(xxhash64(vec_id), {shards}) AS shard",
-        f"explode(sequence(0L, {blocks - 1})) AS block",
-    )
-    asked = queries.selectExpr(
-        "*",
-        "true AS is_query",
-        f"explode(sequence(0L, {shards - 1})) AS shard",
-        f"pmod(xxhash64(vec_id), {blocks}) AS block",
-    )
-
-    def search_tile(tile: pa.Table) -> pa.Table:
-        return _search_tile(k, radius, tile)
-
-    # Searching costs far more than the bytes suggest, so the tiles are not left to be coalesced.
-    tiles = stored.union(asked).repartition(2 * shards * blocks, "shard", "block")
-    found = tiles.groupBy("shard", "block").applyInArrow(search_tile, _FOUND)
+    """Each materialized query's best `k` among the rows within `radius`."""
+    (values,) = queries.agg(F.zeroifnull(F.sum(F.size("embedding")))).first()
+    count = values // index.shard_values + 1
+    blocks = store_blocks(queries, count, partial(_with_codes, index.quantizer))
+    found = index.shards.mapInArrow(partial(_search_shards, blocks, k, radius), _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "distance")
     return ranked.where(F.col("rank") <= k)
@@ -191,7 +214,7 @@ def recall_by_radius(index: VectorIndex, k: int, probes: int = CALIBRATION_QUERI
 
     Measured by brute force over all rows, for a sample of `probes` indexed vectors.
     """
-    asked = materialize(_sample(index.vectors, index.size, probes))
+    asked = materialize(_sample(index.vectors().drop("code"), index.size, probes))
     counts = dict(_search(index, asked, k, CODE_BITS).groupBy("distance").count().collect())
     found = np.cumsum([counts.get(distance, 0) for distance in range(CODE_BITS + 1)])
     return found / found[-1] if counts else np.ones(CODE_BITS + 1)
@@ -214,7 +237,7 @@ def find_neighbours(
         return no_rows(queries.sparkSession, _NEIGHBOURS)
     if radius is None:
         radius = int(np.searchsorted(recall_by_radius(index, k), target_recall))
-    asked = _coded(_usable(queries), index.dimensions, index.quantizer)
+    asked = materialize(_usable(queries))
     near = materialize(_search(index, asked, k, radius))
     served = near.where(F.col("rank") == k).select("query_id")
     short = materialize(asked.join(served.toDF("vec_id"), "vec_id", "left_anti"))

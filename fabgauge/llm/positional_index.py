@@ -8,7 +8,7 @@ each segment is searched by itself. Terms are `PLAIN_WORD`s of the text with A-Z
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from fabgauge.execution import materialize
 from fabgauge.llm.arrays import bounded_slices, bounds_of, ranges, row_numbers, run_bounds, to_lists
 from fabgauge.llm.corpus import texts_of
+from fabgauge.llm.query_blocks import QueryBlocks, store_blocks
 from fabgauge.llm.words import PLAIN_WORD, split_words, text_chunks
 
 SEGMENT_BYTES = 2**21
-# Search texts reach the tasks in blocks of about this size, each in a pass of its own.
+# A segment is searched for about so many bytes of text at a time.
 QUERY_BLOCK_BYTES = 2**22
 
 _SEGMENTS = (
@@ -63,7 +64,7 @@ def build_index(
     With a `path` they become a new Parquet table there, which later searches can read; without
     one they are a checkpoint. A null or empty text has no words, and a very long one is a segment
     of its own. Rows without a `doc_id` are left out, a repeated id counts once, and other columns
-    are ignored.
+    are ignored. No documents give no segments.
     """
     segments = texts_of(docs).mapInArrow(partial(_segments, segment_bytes), _SEGMENTS)
     if path is None:
@@ -88,8 +89,15 @@ class _Phrases:
     items: np.ndarray
     item_ids: pa.Array
 
+    @classmethod
+    def stored(cls, block: pa.Table, window_words: int) -> "_Phrases":
+        terms, *numbers, item_ids = (column.combine_chunks().flatten() for column in block.columns)
+        windows, lengths, items = (column.to_numpy() for column in numbers)
+        return cls(terms, windows.reshape(-1, window_words), lengths, items, item_ids)
 
-def _phrases(items: pa.Table, window_words: int) -> _Phrases:
+
+def _phrase_block(window_words: int, items: pa.Table) -> pa.Table:
+    """The fields of `_Phrases`, as one row of lists."""
     terms, numbers, bounds = _encoded_words(items["text"].combine_chunks())
     sizes = np.diff(bounds)
     counts = np.where(sizes > 0, np.maximum(sizes - window_words + 1, 1), 0)
@@ -100,7 +108,8 @@ def _phrases(items: pa.Table, window_words: int) -> _Phrases:
         windows[lengths > offset, offset] = numbers[starts[lengths > offset] + offset]
     _, once = np.unique(np.column_stack([owners, windows]), axis=0, return_index=True)
     item_ids = items["item_id"].combine_chunks()
-    return _Phrases(terms, windows[once], lengths[once], owners[once], item_ids)
+    fields = vars(_Phrases(terms, windows[once].ravel(), lengths[once], owners[once], item_ids))
+    return pa.table({name: to_lists(values, [0, len(values)]) for name, values in fields.items()})
 
 
 class _Postings:
@@ -164,10 +173,12 @@ def _passages(items: np.ndarray, docs: np.ndarray, starts: np.ndarray, ends: np.
 
 
 def _search(
-    items: pa.Table, window_words: int, slop: int, merge: bool, batches: Iterator[pa.RecordBatch]
+    blocks: QueryBlocks, window_words: int, slop: int, merge: bool, batches: Iterator
 ) -> Iterator[pa.RecordBatch]:
-    phrases = _phrases(items, window_words)
-    for segment in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+    segments = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    at_hand = list(blocks) if len(blocks.numbers) == 1 else blocks
+    for segment, block in ((segment, block) for segment in segments for block in at_hand):
+        phrases = _Phrases.stored(block, window_words)
         postings = _Postings(segment, phrases.terms)
         for windows, docs, starts in _occurrences(postings, phrases, slop):
             owners = phrases.items[windows]
@@ -199,15 +210,11 @@ def find_windows(
     to so many places from where the window has it. The span is as long as the window.
 
     With `merge`, overlapping matches of an item are joined as they are found. The spans cover the
-    same words, but a quoted passage is about one row rather than one per word.
+    same words, but a quoted passage is about one row rather than one per word. The index is read
+    once, whatever the number of items.
     """
     texts = items.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct()
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // block_bytes + 1
-
-    def search_block(number: int) -> DataFrame:
-        block = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        search = partial(_search, block.toArrow(), window_words, slop, merge)
-        return materialize(index.mapInArrow(search, _MATCHES))
-
-    return reduce(DataFrame.union, map(search_block, range(blocks)))
+    blocks = store_blocks(texts, total // block_bytes + 1, partial(_phrase_block, window_words))
+    search = partial(_search, blocks, window_words, slop, merge)
+    return materialize(index.mapInArrow(search, _MATCHES))

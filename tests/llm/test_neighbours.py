@@ -5,6 +5,7 @@ import pytest
 
 from fabgauge.llm.hamming import MultiIndex, Quantizer
 from fabgauge.llm.neighbours import (
+    _search,
     build_vector_index,
     find_neighbours,
     load_vector_index,
@@ -12,7 +13,7 @@ from fabgauge.llm.neighbours import (
 )
 from tests.llm.corpora import with_clashes
 from tests.llm.plain import cosine, nearest
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 
 
 def embeddings(spark, rows):
@@ -55,7 +56,7 @@ def test_recall_holds_over_many_shards_and_query_blocks(spark):
 
 def test_ties_odd_vectors_and_queries_with_too_few_rows_in_reach(spark):
     usable = {4: [1.0, 0.0], 3: [2.0, 0.0], 2: [1.0, 0.0], 1: [-1.0, 0.0], 0: [0.0, 3.0]}
-    odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
+    odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [*usable.items(), (4, [1.0, 0.0]), (None, [1.0, 0.0]), *enumerate(odd, 10)]
     table = embeddings(spark, rows)
     index = build_vector_index(table)
@@ -68,6 +69,23 @@ def test_ties_odd_vectors_and_queries_with_too_few_rows_in_reach(spark):
         assert_same_rows(find_neighbours(index, table, k, radius=0).drop("distance"), expected)
 
 
+def test_vectors_of_other_sizes_are_queries_and_candidates_like_any(spark):
+    rng = np.random.default_rng(24)
+    vectors = {n: rng.normal(size=4 if n % 3 else n % 7 + 1).tolist() for n in range(40)}
+    filled = {vec_id: (vector + [0.0] * 7)[:7] for vec_id, vector in vectors.items()}
+    table = embeddings(spark, vectors.items())
+    found = find_neighbours(build_vector_index(table), table, 39)
+    pairs = [(a, b, cosine(filled[a], filled[b])) for a in filled for b in filled if a != b]
+    assert_same_rows(found.select("query_id", "vec_id", "score"), pairs)
+
+
+def test_a_search_shuffles_no_indexed_vector(spark):
+    table = embeddings(spark, enumerate(np.random.default_rng(25).normal(size=(90, 4)).tolist()))
+    index = build_vector_index(table, shard_values=40)
+    plan = final_plan(_search(index, table.select("vec_id", "embedding"), 2, 20))
+    assert "Exchange" not in plan.split("== Initial Plan ==")[0].split("MapInArrow")[1]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0])]])
 def test_without_other_vectors_nothing_is_found(spark, rows):
     table = embeddings(spark, rows)
