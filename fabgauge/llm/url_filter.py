@@ -10,11 +10,14 @@ little-endian:
 Spark derives every key that could fit a URL, with its digest. A task finds the digests by binary
 search and compares the stored keys, so a collision never decides. The files are mapped rather
 than loaded: all workers of a machine share their pages, and the URLs are not shuffled.
+Only for a remote index too large to copy do the keys travel instead, each to its shard's task.
 """
 
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +30,11 @@ from fabgauge.execution import materialize, with_computed
 from fabgauge.filesystem import Folder, resolve
 from fabgauge.llm.arrays import from_bytes, ranges, row_numbers, run_bounds
 from fabgauge.llm.corpus import lower_ascii, unnest_row
+from fabgauge.operators.reduce import attach_summary
 from fabgauge.session import qualified_path
 
 SHARD_RULES = 2**20
-# An index in a remote store is copied to each executor's disk, up to this size. A larger one
-# belongs on a mounted file system, where it is mapped in place.
+# An index in a remote store is copied to each executor's disk, up to this size.
 MAX_COPIED_BYTES = 2**34
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
@@ -56,9 +59,8 @@ def encode_shard(rules: pa.Table) -> bytes:
     return numbers.tobytes() + rules["blocks"].to_numpy().tobytes() + keys.tobytes()
 
 
-def probe_shard(file_name: str, digests: np.ndarray, keys: pa.Array) -> tuple[np.ndarray, ...]:
-    """Which of the keys a local shard file holds, and whether each of those blocks."""
-    mapped = np.memmap(file_name, np.uint8, "r")
+def probe_shard(mapped: np.ndarray, digests: np.ndarray, keys: pa.Array) -> tuple[np.ndarray, ...]:
+    """Which of the keys the bytes of a shard file hold, and whether each of those blocks."""
     count = int(mapped[:8].view("<i8")[0])
     sections = np.split(mapped[8:], np.cumsum([8 * count, 8 * count + 8, count]))
     stored_digests, bounds, blocks, text = sections
@@ -72,13 +74,17 @@ def probe_shard(file_name: str, digests: np.ndarray, keys: pa.Array) -> tuple[np
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """An opened index: its files by shard, and the shapes of key that are worth looking up."""
+    """An opened index: its files by shard, and the shapes of key that are worth looking up.
+
+    Without a `folder` the files are the executors' own copies.
+    """
 
     folder: str | None
     files: dict[int, str]
     shards: int
     host_labels: list[int]
     path_lengths: list[int]
+    is_routed: bool
 
     def candidates(self, host: Column, path: Column) -> Column:
         """The keys, with their digests, of all rules of a stored shape that would fit a URL."""
@@ -113,10 +119,22 @@ class RuleIndex:
         bounds = (digests[order] % self.shards).searchsorted(np.arange(self.shards + 1))
         for shard, name in self.files.items():
             asked = order[bounds[shard] : bounds[shard + 1]]
-            local = f"{self.folder}/{name}" if self.folder else SparkFiles.get(name)
-            places, blocks = probe_shard(local, digests[asked], keys.take(asked))
+            local = resolve(f"{self.folder}/{name}")[1] if self.folder else SparkFiles.get(name)
+            mapped = np.memmap(local, np.uint8, "r")
+            places, blocks = probe_shard(mapped, digests[asked], keys.take(asked))
             yield asked[places], blocks
 
+    def stored_keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rules among keys that are sorted by `shard`. One shard at a time is fetched."""
+        fetch = lru_cache(1)(Folder(self.folder).read)
+        for batch in batches:
+            for start, stop in pairwise(run_bounds(batch["shard"].to_numpy())):
+                asked = batch[start:stop]
+                if name := self.files.get(asked["shard"][0].as_py()):
+                    content = np.frombuffer(fetch(name), np.uint8)
+                    places, blocks = probe_shard(content, asked["digest"].to_numpy(), asked["key"])
+                    yield pa.record_batch({"key": asked["key"].take(places), "blocks": blocks})
+
 
 def _up_to(numbers: list[int], most: Column) -> Column:
     return F.filter(F.lit(numbers).cast("array<int>"), lambda number: number <= most)
@@ -161,22 +179,39 @@ def write_rule_index(rules: DataFrame, path: str, shard_rules: int = SHARD_RULES
 
 
 def open_rule_index(spark: SparkSession, path: str, copy: bool = False) -> RuleIndex:
-    """Open an index. Spark copies it to the executors if it is remote, or if `copy` asks."""
+    """Open an index. Spark copies it to the executors if it is remote, or if `copy` asks.
+
+    Above `MAX_COPIED_BYTES` it is not copied, and a task fetches only the shards that it probes.
+    """
     path = qualified_path(spark, path)
     manifest = spark.read.parquet(f"{path}/manifest").collect()
     shapes = spark.read.parquet(f"{path}/shapes")
     labels, lengths = shapes.agg(F.collect_set("labels"), F.collect_set("length")).first()
-    folder, is_remote = None, not path.startswith("file:")
-    if copy or is_remote:
-        if sum(shard.n_bytes for shard in manifest) > MAX_COPIED_BYTES:
-            raise ValueError(f"{path} is too large to copy; keep it on a mounted file system")
+    is_mapped = path.startswith("file:") and not copy
+    is_routed = not is_mapped and sum(shard.n_bytes for shard in manifest) > MAX_COPIED_BYTES
+    folder = f"{path}/shards" if is_mapped or is_routed else None
+    if folder is None:
         for shard in manifest:
             spark.sparkContext.addFile(f"{path}/shards/{shard.file_name}")
-    else:
-        folder = resolve(f"{path}/shards")[1]
     files = {shard.shard: shard.file_name for shard in manifest}
     shards = manifest[0].shards if manifest else 1
-    return RuleIndex(folder, files, shards, sorted(labels), sorted(lengths))
+    return RuleIndex(folder, files, shards, sorted(labels), sorted(lengths), is_routed)
+
+
+def _with_routed_match(parts: DataFrame, index: RuleIndex) -> DataFrame:
+    """Add each row's `match`. A key that very many URLs have goes to its shard only once."""
+    keys = parts.select("host", "path", F.inline("candidates").alias("key", "digest")).distinct()
+    stored = (
+        keys.select("key", "digest", F.pmod("digest", F.lit(index.shards)).alias("shard"))
+        .distinct()
+        .hint("rebalance", "shard")
+        .sortWithinPartitions("shard", "digest")
+        .mapInArrow(index.stored_keys, "key string, blocks boolean")
+    )
+    precedence = F.struct(F.length("key"), "blocks", F.length(F.substring_index("key", "/", 1)))
+    match = F.max_by(F.struct(F.col("key").alias("rule"), "blocks"), precedence).alias("match")
+    winners = keys.join(stored, "key").groupBy("host", "path").agg(match)
+    return attach_summary(parts.drop("candidates"), winners, ["host", "path"], "left")
 
 
 def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> DataFrame:
@@ -184,7 +219,8 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> Da
 
     The longest rule wins; among equally long ones a blocking one, then that with the longer host.
     Where none fits, as for a null or empty URL, the rule is null and the verdict is `default`.
-    Every row is judged, repeated ones too. Columns with one of the four names are replaced.
+    Every row is judged, repeated ones too, and a URL of any length counts whole. Columns with one
+    of the four names are replaced. An empty table stays empty.
     """
     rows = pages.select("url", F.struct("*").alias("row"))
     parts = with_computed(rows, host=url_host(F.col("url")), path=url_path(F.col("url")))
@@ -194,7 +230,10 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> Da
     def longest_rule(candidates: pa.Array) -> pa.Array:
         return index.longest_rule(candidates)
 
-    match = longest_rule("candidates")
+    if index.is_routed:
+        matched = _with_routed_match(parts, index)
+    else:
+        matched = parts.withColumn("match", longest_rule("candidates"))
     verdict = F.when(F.col("blocks"), "block").when(~F.col("blocks"), "allow").otherwise(default)
-    judged = parts.withColumn("match", match).select("*", "match.*").withColumn("verdict", verdict)
+    judged = matched.select("*", "match.*").withColumn("verdict", verdict)
     return unnest_row(judged, "host", "path", "rule", "verdict")

@@ -43,8 +43,9 @@ def test_odd_urls_and_rules(spark, tmp_path):
     assert_same_rows(result.select("url", "host", "path", "rule", "verdict"), expected)
 
 
-@pytest.mark.parametrize("copy", [False, True])
-def test_many_shards_agree_with_trying_every_rule(spark, tmp_path, copy):
+@pytest.mark.parametrize("copy, room", [(False, 0), (True, 2**30), (True, 0)])
+def test_many_shards_agree_with_trying_every_rule(spark, tmp_path, monkeypatch, copy, room):
+    monkeypatch.setattr("fabgauge.llm.url_filter.MAX_COPIED_BYTES", room)
     rng = random.Random(10)
 
     def place() -> tuple[str, str]:
@@ -70,7 +71,7 @@ def test_equal_digests_are_told_apart_by_the_stored_keys(tmp_path):
     rules = {"digest": [5, 5, -9], "key": ["b/", "a/", "c/"], "blocks": [True, False, True]}
     (tmp_path / "shard").write_bytes(encode_shard(pa.table(rules)))
     asked = pa.array(["a/", "other/", "b/", "c/"])
-    places, blocks = probe_shard(str(tmp_path / "shard"), np.array([5, 5, 5, 6]), asked)
+    places, blocks = probe_shard(np.memmap(tmp_path / "shard"), np.array([5, 5, 5, 6]), asked)
     assert places.tolist() == [0, 2] and blocks.tolist() == [False, True]
 
 
