@@ -3,9 +3,11 @@
 Each stage takes what the stage before it kept. Its result is written as Parquet and read again, so
 that a run which is given the same output folder carries on after the last stage that finished.
 
-Null and empty texts pass every filter and end as a lone end id. Rows without a `doc_id` go at the
-near-duplicate stage, where rows that share an id also become one. Extra columns travel along up
-to packing, and no documents give no pieces.
+Null and empty texts pass every filter and end as a lone end id. A very long text is judged whole
+and cut only by packing. Of equal texts, that with the smallest id stays. Rows without a `doc_id` go
+at the near-duplicate stage, where rows that share an id also become one: that with the greatest
+text, and then the greatest other columns. Extra columns travel along up to packing, and no
+documents give no pieces.
 """
 
 import argparse
@@ -14,7 +16,7 @@ from itertools import chain, count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.filesystem import Folder, is_file
+from fabgauge.filesystem import Folder, is_file, keep_to_source
 from fabgauge.llm.contamination import drop_contaminated
 from fabgauge.llm.corpus import read_corpus
 from fabgauge.llm.near_duplicates import drop_near_duplicates
@@ -23,6 +25,7 @@ from fabgauge.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, toxicity_mode
 from fabgauge.llm.repeats import cut_repeats, find_repeats
 from fabgauge.llm.tokens import Vocabulary
 from fabgauge.llm.toxicity import drop_toxic
+from fabgauge.operators.reduce import union_batches
 from fabgauge.session import build_session, job_folder
 
 
@@ -69,13 +72,29 @@ def _stage_folder(folder: str, name: str) -> str:
             return f"{folder}/{attempt}"
 
 
+def _input_state(spark: SparkSession, sf_dir: str) -> str:
+    """A text that changes with the path, length or time of any input file."""
+    tables = (read_corpus(spark, sf_dir, name) for name in ("documents", "labels", "benchmark"))
+    files = union_batches(
+        table.select(table.metadataColumn("_metadata").alias("file")).select(
+            "file.file_path", "file.file_size", "file.file_modification_time"
+        )
+        for table in tables
+    )
+    (checksum,) = files.distinct().agg(F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{sf_dir} with checksum {checksum}"
+
+
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to a data folder's `documents`, and return the packed pieces.
 
-    An `out_dir` belongs to one input. Without one, the run starts afresh in the shared folder.
+    An `out_dir` belongs to one input, and is refused once that has changed. Without one, the run
+    starts afresh in the shared folder.
     A stage that stopped while writing is done again into `NAME-2`, then `NAME-3` and so on.
     """
     folder = job_folder(spark, out_dir, "corpus_pipeline")
+    if out_dir:
+        keep_to_source(folder, _input_state(spark, sf_dir))
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = _stage_folder(folder, name)
