@@ -116,7 +116,8 @@ def find_repeats(
 
     Passages from different sources may overlap. A passage that repeats only within one document
     is no repeat. Null, empty and short texts have none, and long ones count whole. Rows without a
-    `doc_id` are left out, a repeated id counts once, and other columns are ignored.
+    `doc_id` are left out, a repeated id counts once, and other columns are ignored. No documents
+    give no rows.
     """
     texts = texts_of(docs)
     shared = materialize(_shared_runs(texts, min_words))

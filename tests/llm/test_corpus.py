@@ -1,9 +1,9 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fabgauge.llm.corpus import BATCH_BYTES, texts_of
+from fabgauge.llm.corpus import BATCH_BYTES, one_per_id, texts_of
 from tests.llm.corpora import documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 
 def test_each_id_counts_once_with_its_greatest_text(spark):
@@ -11,6 +11,12 @@ def test_each_id_counts_once_with_its_greatest_text(spark):
     assert_same_rows(texts_of(documents(spark, rows)), [(1, "b"), (2, "")])
 
 
+def test_rows_equal_in_id_and_text_are_told_apart_by_their_other_columns(spark):
+    for langs in ("abc", "cba"):
+        docs = frame(spark, "doc_id long, text string, lang string", [(1, "", x) for x in langs])
+        assert_same_rows(one_per_id(docs, "doc_id", "text"), [(1, "", "c")])
+
+
 def test_workers_get_texts_in_bounded_batches(spark):
     def sizes(batches):
         return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)

@@ -66,3 +66,15 @@ def test_a_run_carries_on_after_a_stage_that_stopped_while_writing(spark, tmp_pa
             run(first, stop)
     assert sorted(row.doc_id for row in run(pytest.fail, keep).collect()) == [1, 2]
     assert run(pytest.fail, pytest.fail).count() == 2
+    documents(spark, [(3, "three")]).write.mode("append").parquet(f"{data}/documents.parquet")
+    with pytest.raises(ValueError, match="follows"):
+        run(pytest.fail, pytest.fail)
+
+
+def test_of_very_long_equal_texts_the_first_is_packed_whole(spark, tmp_path):
+    text = " ".join(words(random.Random(23), 100_000))
+    data = write_folder(spark, tmp_path, [(7, text), (5, text), (5, text)], [], [])
+    pieces = sorted(corpus_pipeline.run(spark, data).select("doc_id", "piece", "ids").collect())
+    assert {piece.doc_id for piece in pieces} == {5}
+    ids = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4")
+    assert ids.tolist() == [*token_ids(text), 2]
