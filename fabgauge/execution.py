@@ -16,6 +16,12 @@ BROADCAST_ROWS = 100_000
 BROADCAST_TEXT_BYTES = 2**25
 INLINED_ROWS = 32
 
+_SIZES = {
+    "string": "zeroifnull(octet_length(`{}`))",
+    "binary": "zeroifnull(octet_length(`{}`))",
+    "array<bigint>": "8L * zeroifnull(array_size(`{}`))",
+}
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into shared storage, where it survives the loss of any executor."""
@@ -102,12 +108,11 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast if a flat, materialized table has few rows and little text in them.
+    """Hint a broadcast if a materialized table has few rows, with little in their texts and lists.
 
     Adaptive execution would find that out too, but only after shuffling the other side.
     """
-    texts = (name for name, dtype in summary.dtypes if dtype in ("string", "binary"))
-    sizes = (F.zeroifnull(F.sum(F.octet_length(f"`{name}`"))) for name in texts)
-    rows, *text_bytes = summary.agg(F.count("*"), *sizes).first()
-    is_small = rows <= max_rows and sum(text_bytes) <= BROADCAST_TEXT_BYTES
+    sizes = (_SIZES[kind].format(name) for name, kind in summary.dtypes if kind in _SIZES)
+    rows, size = summary.selectExpr("count(*)", f"sum({' + '.join(['0L', *sizes])})").first()
+    is_small = rows <= max_rows and (size or 0) <= BROADCAST_TEXT_BYTES
     return F.broadcast(summary) if is_small else summary
