@@ -6,6 +6,9 @@ that reads texts opens just the side files of its own rows, however large the co
 do not come straight from Parquet have no fixed place, and are joined by a shuffle.
 """
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -52,11 +55,12 @@ def _from_side_files(rows: DataFrame, listed: DataFrame, name: str, key: str) ->
         return entries.select(["block"]).slice(0, 1)
 
     @F.arrow_udf(listed.schema[name].dataType)
-    def look_up(blocks: pa.Array, ids: pa.Array) -> pa.Array:
-        folder = Folder(path)
-        files = (folder.read(f"{block}.arrow") for block in blocks.unique())
-        values = pa.concat_tables(pa.ipc.open_stream(file).read_all() for file in files)
-        return values["value"].take(pc.index_in(ids, values["id"])).combine_chunks()
+    def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        read = lru_cache(1)(Folder(path).read)
+        for blocks, ids in batches:
+            files = (read(f"{block}.arrow") for block in blocks.unique())
+            values = pa.concat_tables(pa.ipc.open_stream(file).read_all() for file in files)
+            yield values["value"].take(pc.index_in(ids, values["id"])).combine_chunks()
 
     # A block without values gets a file too, so that a lost file is an error rather than a verdict.
     places = rows.select(block.alias("block"), F.col(key).alias("id"))

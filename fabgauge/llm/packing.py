@@ -77,7 +77,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     `dominant` tells whether the reduction fixed the sequence, rather than best fit. Other columns
     are kept, unless they have one of these three names. Pieces of equal length take their places
     in the order of `doc_id` and `piece`, and a repeated row gets a place of its own. A length that
-    is null or outside 1 to `capacity` raises `ValueError`.
+    is null or outside 1 to `capacity` raises `ValueError`. No pieces give no rows.
     """
     row_id = F.monotonically_increasing_id().alias("row_id")
     rows = materialize(pieces.select(row_id, F.struct("*").alias("row")))

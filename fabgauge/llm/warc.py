@@ -158,6 +158,7 @@ def write_archive(
     URL is `about:blank`, and white space and non-ASCII characters are percent-encoded; the index
     keeps the URL as given. Rows without an id are left out, a repeated id is written once, and
     other columns are ignored. `captured_at` is in UTC. Only files that the index names count.
+    A page of any length is one record, and no pages give an empty index.
     """
     spark = pages.sparkSession
     path, date = qualified_path(spark, path), f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"
