@@ -199,6 +199,7 @@ def maximal_repeats(
 
     return (
         stretches.mapInArrow(partial(_deal, plan), "group long, leaves binary")
+        .repartition(plan.groups, "group")
         .groupBy("group")
         .applyInArrow(later_occurrences, "doc_id long, source_id long, starts array<int>")
         .groupBy("doc_id", "source_id")
