@@ -103,7 +103,7 @@ def _candidates(blocks: DataFrame, templates: DataFrame, fewest: int) -> DataFra
         .where("least(size(ranks) - found_at, n_wanted - wanted_at) >= needed")
         .select("doc_id", "block", "template", "hits", "ranks")
         .dropDuplicates(["doc_id", "block", "template"])
-        .join(templates, "template")
+        .join(broadcast_if_small(templates), "template")
     )
 
 
