@@ -76,7 +76,8 @@ def count_words(texts: pa.Array) -> tuple[pa.Array, Counts]:
     encoded = words.strings().dictionary_encode()
     pairs = np.sort(row_numbers(np.diff(words.bounds)) << 32 | encoded.indices.to_numpy())
     runs = run_bounds(pairs)
-    columns, repeats = pairs[runs[:-1]].astype(np.int32), np.diff(runs).astype(np.int32)
+    columns, repeats = pairs[runs[:-1]].astype(np.int32), np.diff(runs)
+    repeats = repeats.astype(np.min_scalar_type(repeats.max(initial=0)))
     return encoded.dictionary, Counts(columns, runs.searchsorted(words.bounds), repeats)
 
 
@@ -183,6 +184,10 @@ class SubwordModel:
                 parameters, gradients, means, spreads, rates
             ):
                 mean += (1 - _MOMENTUM) * (gradient - mean)
-                spread += (1 - _SPREAD_DECAY) * (gradient**2 - spread)
-                scale = np.sqrt(spread / (1 - _SPREAD_DECAY**epoch)) + 1e-12
-                values -= step * mean / (1 - _MOMENTUM**epoch) / scale
+                # The table is large, so the gradient's memory is reused for the step.
+                work = np.square(gradient, out=gradient)
+                work -= spread
+                spread += np.multiply(work, 1 - _SPREAD_DECAY, out=work)
+                np.sqrt(np.divide(spread, 1 - _SPREAD_DECAY**epoch, out=work), out=work)
+                np.divide(mean, np.add(work, 1e-12, out=work), out=work)
+                values -= np.multiply(work, step / (1 - _MOMENTUM**epoch), out=work)

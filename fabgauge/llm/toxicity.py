@@ -1,16 +1,14 @@
 """Train a subword classifier on labelled documents, and score or filter a corpus with it."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fabgauge.execution import materialize, spread
-from fabgauge.llm.arrays import from_lists, row_numbers, to_lists
+from fabgauge.llm.arrays import bounds_of
 from fabgauge.llm.corpus import bound_batches, texts_of
 from fabgauge.llm.model_files import read_arrays, write_arrays
 from fabgauge.llm.subword_model import (
@@ -69,27 +67,22 @@ def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     return texts.join(F.broadcast(materialize(within)), "doc_id", "left_semi")
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct words, sorted so that sums over them never depend on the partitions."""
-    for chunk in text_chunks(batches):
-        vocabulary, counts = count_words(chunk["text"])
-        ranks = pc.rank(vocabulary).to_numpy()[counts.columns]
-        order = np.lexsort((ranks, row_numbers(np.diff(counts.bounds))))
-        yield (
-            chunk.select(["doc_id", "label"])
-            .append_column("words", to_lists(vocabulary.take(counts.columns[order]), counts.bounds))
-            .append_column("repeats", to_lists(counts.repeats[order], counts.bounds))
-        )
+def _chunk_counts(sample: DataFrame) -> list[tuple[pa.Array, Counts]]:
+    chunks = text_chunks(sample.orderBy("doc_id").toArrow().to_batches())
+    return [count_words(chunk["text"]) for chunk in chunks] or [count_words(pa.array([], "string"))]
 
 
-def _examples(sample: DataFrame) -> tuple[pa.Array, Counts, np.ndarray]:
-    """The distinct words of the sample, how often each text has each, and the labels."""
-    layout = "doc_id long, label int, words array<string>, repeats array<int>"
-    texts = sample.mapInArrow(_word_counts, layout).toArrow().sort_by("doc_id")
-    words = texts["words"].combine_chunks().flatten().dictionary_encode()
-    repeats, bounds = from_lists(texts["repeats"].combine_chunks())
-    counts = Counts(words.indices.to_numpy(), bounds, repeats)
-    return words.dictionary, counts, texts["label"].to_numpy()
+def _word_counts(sample: DataFrame) -> tuple[pa.Array, Counts]:
+    """The distinct words of the bounded sample, and how often each text, by id, has each."""
+    vocabularies, parts = zip(*_chunk_counts(sample))
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    numbers = np.split(merged.indices.to_numpy(), np.cumsum(list(map(len, vocabularies))))
+    counts = Counts(
+        np.concatenate([own[part.columns] for own, part in zip(numbers, parts)]),
+        bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])),
+        np.concatenate([part.repeats for part in parts]),
+    )
+    return merged.dictionary, counts
 
 
 def _row_steps(bags: SubwordBags, labels: np.ndarray, training: Training) -> np.ndarray:
@@ -113,7 +106,9 @@ def train_toxicity(
     finds every text clean.
     """
     sample = _training_sample(docs, labels, training).withColumn("text", F.make_valid_utf8("text"))
-    vocabulary, counts, classes = _examples(sample)
+    classes = sample.select("doc_id", "label").toArrow().sort_by("doc_id")["label"].to_numpy()
+    vocabulary, counts = _word_counts(sample)
+    pa.default_memory_pool().release_unused()
     # Rows that the sample never reaches have no gradient, so they need no optimizer state either.
     rows, subwords = subword_rows(vocabulary, training.table_rows).compacted()
     table = np.zeros((training.table_rows, training.dimensions), np.float32)
