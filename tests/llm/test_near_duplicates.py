@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -62,7 +63,7 @@ def test_pages_of_one_template_are_not_compared_and_lose_no_link(spark, monkeypa
     monkeypatch.setattr(near_duplicates, "_tiles_within_blocks", noting)
     groups = near_duplicate_groups(documents(spark, texts.items()), Similarity(4), 2**14)
     assert_same_rows(groups, duplicate_groups(texts, 4))
-    assert sum(size**2 for size in compared.values()) < len(pages)
+    assert sum(math.comb(size, 2) for size in compared.values()) < len(pages)
 
 
 def test_the_collision_threshold_follows_from_the_miss_rate():
