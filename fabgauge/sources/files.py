@@ -29,12 +29,12 @@ def _read_file(location: str) -> bytes | None:
     try:
         with file_system.open_input_file(path) as source:
             return source.read()
-    except FileNotFoundError:
+    except (FileNotFoundError, NotADirectoryError, PermissionError):
         return None
 
 
 def file_content(location: ColumnOrName) -> Column:
-    """The bytes of a small file; null if it is gone."""
+    """The bytes of a small file; null if it is gone or may not be read."""
 
     @F.arrow_udf("binary")
     def read_all(locations: pa.Array) -> pa.Array:
@@ -73,7 +73,7 @@ def with_file_bytes(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def read_drops(listed: DataFrame, root: str) -> DataFrame:
     """Read some of the files listed below `root`, in the layout of `file_drops`.
 
-    A file that has gone since it was listed is read as empty.
+    A file that has gone since it was listed, or that may not be read, is read as empty.
     """
     spark = listed.sparkSession
     (total,) = listed.agg(F.zeroifnull(F.sum("size_bytes"))).first()

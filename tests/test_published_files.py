@@ -129,7 +129,7 @@ def test_probe(spark, out):
     rejected = [(3, ["voltage_invalid"]), (4, ["no_sheet"])]
     assert_same_rows(quarantine(spark, out / "iv_probe", "file_id"), rejected)
     seen = VersionedTable(spark, f"{out}/iv_probe/file_ledger").read().drop("version")
-    assert_same_rows(seen, [(3, at("03-30 10:00")), (4, at("03-30 10:00"))])
+    assert_same_rows(seen.drop("shard"), [(3, at("03-30 10:00")), (4, at("03-30 10:00"))])
 
 
 def test_coating(spark, out):
