@@ -2,5 +2,6 @@
 
 Each `start_...` function takes a streaming DataFrame and returns the running query. The job of
 the same subject feeds it the input that it has not seen yet, in several batches, waits until
-it has caught up, and returns the result so far.
+it has caught up, and returns the result so far. `feeds` and `arrivals` supply that input, and
+`watermarks` keeps state bounded without losing late rows.
 """
