@@ -2,34 +2,44 @@
 
 The tree of all suffixes fits in no machine, so it is split by prefix (Hunt et al., 2001; Tata et
 al., 2004; Mansour et al., 2011). Prefixes are counted, and those with too many suffixes are
-lengthened until they fit a task. Each task grows the subtrees of its prefixes from the top down.
+lengthened until they fit a task.
 
-A task cannot read the corpus at random, so a suffix carries its own path, as fingerprints of its
-first 1, 2, 4, ... words. The tree branches at those depths and is cut off at the shortest length
-that counts as a repeat. An internal node that deep is a repeat, and its leaves are the places
-where it occurs. Two different paths are confused only if they agree in all these fingerprints,
-the last of which has 64 bits.
+A task cannot read the corpus at random, and sending every suffix's words along would multiply the
+corpus. So the subtrees are built in two steps:
+
+1. A suffix travels as a fingerprint of its first `depth` words, its window, with the word on either
+   side. Suffixes with one window form one subtree. Most of them merely continue a repeat that began
+   a word earlier, and are pruned: what is left are the *openings* of repeats.
+2. The openings, and the first leaf of each subtree, fetch their words. From these a task builds the
+   compacted subtrees (`fabgauge.llm.subtrees`). A repeat is the deepest internal node that an
+   opening shares with an earlier document, and its length is that node's depth.
+
+An opening needs its words only as far as the next one takes over, so the second step moves each
+word a bounded number of times. Words and windows are told apart by 64-bit fingerprints.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fabgauge.execution import materialize
 from fabgauge.llm.arrays import (
     bounded_slices,
+    bounds_of,
     find_sorted,
     from_bytes,
     from_lists,
     ranges,
     run_bounds,
+    sorted_set,
     to_bytes,
-    to_lists,
 )
+from fabgauge.llm.subtrees import Subtree
 from fabgauge.llm.words import doubling_lengths, mix, run_fingerprints, window_places
 
 GROUP_SUFFIXES = 2**19
@@ -39,14 +49,52 @@ _PREFIXES_PER_GROUP = 8
 _MAX_CROWDED = 2**21
 _CHUNK_WORDS = 2**18
 
+# A suffix on its way to its group; `end` is where its stretch ends.
+_LEAF = np.dtype(
+    [
+        ("window", "<u8"),
+        ("before", "<u8"),
+        ("after", "<u8"),
+        ("start", "<i4"),
+        ("end", "<i4"),
+        ("doc_id", "<i8"),
+    ]
+)
+_WORDS_PER_LEAF = _LEAF.itemsize // 8
+_PLACE = ("doc_id", "start", "end")
+_OPENINGS = "doc_id long, start int, end int, first struct<doc_id: long, start: int, end: int>"
+
 
 @dataclass(frozen=True)
 class _Suffixes:
-    """Suffixes by document and start, with the fingerprints of their prefixes at each depth."""
+    """Suffixes by document and start, with the fingerprints of their prefixes at each depth.
+
+    They begin at `places` of `words`, and each stretch has `counts` of them.
+    """
 
     doc_ids: np.ndarray
     starts: np.ndarray
     prefixes: list[np.ndarray]
+    words: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+
+    @cached_property
+    def salts(self) -> np.ndarray:
+        """For each suffix a value that no other suffix or word has."""
+        return mix(mix(self.doc_ids.view(np.uint64)) + self.starts.view(np.uint64))
+
+    def leaves(self, depth: int) -> np.ndarray:
+        """The suffixes as leaves. Beyond the ends of a stretch stands a word that equals none."""
+        leaves, bounds = np.empty(len(self.starts), _LEAF), bounds_of(self.counts)
+        first, last = bounds[:-1], bounds[1:] - 1
+        leaves["doc_id"], leaves["start"] = self.doc_ids, self.starts
+        leaves["end"] = np.repeat(self.starts[last] + depth, self.counts)
+        leaves["window"] = self.prefixes[-1]
+        leaves["before"] = self.words.take(self.places - 1, mode="clip")
+        leaves["after"] = self.words.take(self.places + depth, mode="clip")
+        leaves["before"][first], leaves["after"][last] = self.salts[first], self.salts[last]
+        return leaves
 
 
 @dataclass(frozen=True)
@@ -54,32 +102,25 @@ class PrefixPlan:
     """How suffixes are dealt to `groups` groups by prefixes of up to `depth` words.
 
     `crowded` lists, depth by depth, the sorted prefixes that had to be lengthened. One that is
-    crowded even at full depth is a single node with very many leaves. They are spread over all
-    groups, and `first_docs` tells each group the smallest document under that node.
+    crowded even at full depth has a subtree with very many leaves. They are spread over all
+    groups, and `first_leaves` tells each group the earliest of them.
     """
 
     depth: int
     groups: int
     crowded: tuple[np.ndarray, ...] = ()
-    first_docs: np.ndarray | None = None
-
-    @property
-    def leaf_layout(self) -> np.dtype:
-        """A suffix on its way to its group."""
-        path = ("path", "<u2", (len(doubling_lengths(self.depth)) - 1,))
-        return np.dtype([path, ("window", "<u8"), ("start", "<i4"), ("doc_id", "<i8")])
+    first_leaves: np.ndarray | None = None
 
     def suffixes(self, stretches: Iterator[pa.RecordBatch]) -> Iterator[_Suffixes]:
         """The suffixes that have `depth` words within their stretch, in bounded chunks."""
         for batch in stretches:
             for rows in bounded_slices(batch["words"].value_lengths().to_numpy(), _CHUNK_WORDS):
                 words, bounds = from_lists(batch["words"][rows])
-                places, counts = window_places(bounds, self.depth)
-                yield _Suffixes(
-                    np.repeat(batch["doc_id"][rows].to_numpy(), counts),
-                    ranges(batch["start"][rows].to_numpy(), counts),
-                    [runs[places] for runs in run_fingerprints(words.view(np.uint64), self.depth)],
-                )
+                words, (places, counts) = words.view(np.uint64), window_places(bounds, self.depth)
+                doc_ids = np.repeat(batch["doc_id"][rows].to_numpy(), counts)
+                starts = ranges(batch["start"][rows].to_numpy(), counts)
+                prefixes = [runs[places] for runs in run_fingerprints(words, self.depth)]
+                yield _Suffixes(doc_ids, starts, prefixes, words, places, counts)
 
     def descend(self, suffixes: _Suffixes) -> list[np.ndarray]:
         """All suffixes, then those whose shortest prefix is crowded, and so on down the plan."""
@@ -90,20 +131,48 @@ class PrefixPlan:
 
     def group_of(self, suffixes: _Suffixes) -> np.ndarray:
         """Each suffix's group, by its shortest prefix that is not crowded."""
-        salts = mix(mix(suffixes.doc_ids.view(np.uint64)) + suffixes.starts.view(np.uint64))
-        chosen = np.empty_like(salts)
-        for rows, keys in zip(self.descend(suffixes), [*suffixes.prefixes, salts]):
+        chosen = np.empty_like(suffixes.salts)
+        for rows, keys in zip(self.descend(suffixes), [*suffixes.prefixes, suffixes.salts]):
             chosen[rows] = keys[rows]
         return (chosen % np.uint64(self.groups)).view(np.int64)
 
 
+def _in_tree_order(leaves: np.ndarray) -> np.ndarray:
+    return leaves.take(np.lexsort((leaves["start"], leaves["doc_id"], leaves["window"])))
+
+
+def _run_firsts(*columns: np.ndarray) -> np.ndarray:
+    """For each row, the first row of its run of equal values."""
+    bounds = run_bounds(*columns)
+    return np.repeat(bounds[:-1], np.diff(bounds))
+
+
 def _count_next_prefixes(plan: PrefixPlan, stretches: Iterator[pa.RecordBatch]) -> Iterator:
     for suffixes in plan.suffixes(stretches):
-        rows = plan.descend(suffixes)[-1]
-        prefixes = suffixes.prefixes[len(plan.crowded)][rows].view(np.int64)
-        found = pa.table({"prefix": prefixes, "doc_id": suffixes.doc_ids[rows]})
-        grouped = found.group_by("prefix", use_threads=False)
-        yield from grouped.aggregate([("doc_id", "count"), ("doc_id", "min")]).to_batches()
+        prefixes = suffixes.prefixes[len(plan.crowded)][plan.descend(suffixes)[-1]]
+        prefixes, counts = np.unique(prefixes.view(np.int64), return_counts=True)
+        yield pa.record_batch({"prefix": prefixes, "suffixes": counts})
+
+
+def _early_spread_leaves(plan: PrefixPlan, stretches: Iterator[pa.RecordBatch]) -> Iterator:
+    for suffixes in plan.suffixes(stretches):
+        leaves = _in_tree_order(suffixes.leaves(plan.depth)[plan.descend(suffixes)[-1]])
+        leaves = leaves[run_bounds(leaves["window"])[:-1]]
+        packed = to_bytes(leaves.view(np.uint8), np.arange(len(leaves) + 1) * _LEAF.itemsize)
+        keys = {name: leaves[name].astype(np.int64) for name in ("window", "doc_id", "start")}
+        yield pa.record_batch(keys | {"leaf": packed})
+
+
+def _first_leaves(plan: PrefixPlan, stretches: DataFrame) -> np.ndarray:
+    """The earliest leaf of each subtree that is spread over the groups."""
+    layout = "window long, doc_id long, start long, leaf binary"
+    firsts = (
+        stretches.mapInArrow(partial(_early_spread_leaves, plan), layout)
+        .groupBy("window")
+        .agg(F.min_by("leaf", F.struct("doc_id", "start")).alias("leaf"))
+        .toArrow()
+    )
+    return _in_tree_order(from_bytes(firsts["leaf"].combine_chunks())[0].view(_LEAF))
 
 
 def plan_prefixes(stretches: DataFrame, depth: int, group_suffixes: int) -> PrefixPlan:
@@ -112,74 +181,142 @@ def plan_prefixes(stretches: DataFrame, depth: int, group_suffixes: int) -> Pref
     cores = stretches.sparkSession.sparkContext.defaultParallelism
     plan = PrefixPlan(depth, max(-(-total // group_suffixes), 4 * cores))
     most = max(group_suffixes // _PREFIXES_PER_GROUP, total // _MAX_CROWDED, 1)
-    layout = "prefix long, doc_id_count long, doc_id_min long"
-    for length in doubling_lengths(depth):
+    for _ in doubling_lengths(depth):
         crowded = (
-            stretches.mapInArrow(partial(_count_next_prefixes, plan), layout)
+            stretches.mapInArrow(partial(_count_next_prefixes, plan), "prefix long, suffixes long")
             .groupBy("prefix")
-            .agg(F.sum("doc_id_count").alias("suffixes"), F.min("doc_id_min").alias("first_doc"))
+            .agg(F.sum("suffixes").alias("suffixes"))
             .where(F.col("suffixes") > most)
             .toArrow()
         )
         if not len(crowded):
-            break
-        prefixes = crowded["prefix"].to_numpy().view(np.uint64)
-        order = np.argsort(prefixes)
-        first_docs = crowded["first_doc"].to_numpy()[order] if length == depth else None
-        plan = replace(plan, crowded=(*plan.crowded, prefixes[order]), first_docs=first_docs)
-    return plan
+            return plan
+        prefixes = np.sort(crowded["prefix"].to_numpy().view(np.uint64))
+        plan = replace(plan, crowded=(*plan.crowded, prefixes))
+    return replace(plan, first_leaves=_first_leaves(plan, stretches))
 
 
 def _deal(plan: PrefixPlan, stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack the suffixes of each chunk into one value per group."""
+    """Pack the suffixes of each chunk into one value per group.
+
+    No group sees the whole of a spread subtree's branches. So a suffix that follows a leaf of one
+    is made to look as if it continued nothing, and is judged in its own subtree.
+    """
     for suffixes in plan.suffixes(stretches):
-        leaves = np.empty(len(suffixes.starts), plan.leaf_layout)
-        leaves["doc_id"], leaves["start"] = suffixes.doc_ids, suffixes.starts
-        leaves["window"] = suffixes.prefixes[-1]
-        for level, prefixes in enumerate(suffixes.prefixes[:-1]):
-            leaves["path"][:, level] = prefixes >> 48
+        leaves = suffixes.leaves(plan.depth)
+        if plan.first_leaves is not None:
+            spread = find_sorted(plan.crowded[-1], leaves["window"])
+            branches = (spread >= 0) & (leaves["after"] != plan.first_leaves["after"][spread])
+            following = np.flatnonzero(branches[:-1]) + 1
+            leaves["before"][following] = suffixes.salts[following]
         groups = plan.group_of(suffixes)
         order = np.argsort(groups, kind="stable")
         bounds = run_bounds(groups[order])
-        packed = to_bytes(leaves.take(order).view(np.uint8), bounds * leaves.itemsize)
+        packed = to_bytes(leaves.take(order).view(np.uint8), bounds * _LEAF.itemsize)
         yield pa.record_batch({"group": groups[order[bounds[:-1]]], "leaves": packed})
 
 
-def _grow(leaves: np.ndarray) -> np.ndarray:
-    """For each leaf, the smallest document under its node at full depth.
+def _prune(plan: PrefixPlan, group: pa.Table) -> pa.Table:
+    """The openings among a group's suffixes, each with the `first` leaf of its subtree.
+
+    A suffix opens a repeat if the first leaf lies in an earlier document and follows another word.
+    One that parts from the first leaf right after the window, but stays with a leaf of another
+    earlier document, opens a repeat of that one a word later.
+    """
+    leaves, spread = from_bytes(group["leaves"].combine_chunks())[0].view(_LEAF), np.empty(0, _LEAF)
+    if plan.first_leaves is not None:
+        found = find_sorted(plan.crowded[-1], leaves["window"])
+        spread = plan.first_leaves[sorted_set(found[found >= 0])]
+    leaves = _in_tree_order(np.concatenate([spread, leaves]))
+    docs, windows, before, after = (leaves[n] for n in ("doc_id", "window", "before", "after"))
+    firsts = _run_firsts(windows)
+    here = np.flatnonzero((docs > docs[firsts]) & (before != before[firsts]))
+
+    parted = np.flatnonzero(after != after[firsts])
+    parted = parted[find_sorted(spread["window"], windows[parted]) < 0]
+    parted = parted[np.lexsort((after[parted], windows[parted]))]
+    leaders = parted[_run_firsts(windows[parted], after[parted])]
+    stays = docs[parted] > docs[leaders]
+
+    def places(at_window: np.ndarray, word_later: np.ndarray) -> list[pa.Array]:
+        chosen = leaves[np.concatenate([at_window, word_later])]
+        chosen["start"][len(at_window) :] += 1
+        return [pa.array(chosen[name].copy()) for name in _PLACE]
+
+    first = pa.StructArray.from_arrays(places(firsts[here], leaders[stays]), _PLACE)
+    return pa.table([*places(here, parted[stays]), first], [*_PLACE, "first"])
+
+
+def find_openings(stretches: DataFrame, plan: PrefixPlan) -> DataFrame:
+    """The suffixes that open a repeat, with their subtree's `first` leaf.
+
+    `length` is how many of its words an opening needs: those of the windows up to the next one.
+    """
+
+    def prune(group: pa.Table) -> pa.Table:
+        return _prune(plan, group)
+
+    next_start = F.lead("start").over(Window.partitionBy("doc_id").orderBy("start"))
+    return (
+        stretches.mapInArrow(partial(_deal, plan), "group long, leaves binary")
+        .repartition(plan.groups, "group")
+        .groupBy("group")
+        .applyInArrow(prune, _OPENINGS)
+        .repartition("doc_id")
+        .groupBy(*_PLACE)
+        .agg(F.min("first").alias("first"))
+        .withColumn("length", F.least("end", next_start + plan.depth - 1) - F.col("start"))
+    )
+
 
-    Every pass splits the open nodes into their children. A node whose leaves all lie in one
-    document has no repeat across documents below it and is not grown further.
+def _fetch_words(stretches: DataFrame, openings: DataFrame, group_words: int) -> DataFrame:
+    """The openings and first leaves with their `words`, a `group` of whole subtrees to a task.
+
+    A subtree with too many words is split, and each of its parts gets the first leaf.
     """
-    doc_ids = leaves["doc_id"].copy()
-    last_edges = np.unique(leaves["window"], return_inverse=True)[1]
-    below, nodes = np.arange(len(leaves)), np.zeros(len(leaves), np.int64)
-    for edges in (*leaves["path"].T, last_edges):
-        children, nodes = np.unique(nodes << 32 | edges[below], return_inverse=True)
-        docs = doc_ids[below]
-        smallest = np.full(len(children), np.iinfo(np.int64).max)
-        np.minimum.at(smallest, nodes, docs)
-        is_open = np.zeros(len(children), bool)
-        is_open[nodes[docs > smallest[nodes]]] = True
-        below, nodes = below[is_open[nodes]], nodes[is_open[nodes]]
-    doc_ids[below] = smallest[nodes]
-    return doc_ids
-
-
-def _later_occurrences(plan: PrefixPlan, group: pa.Table) -> pa.Table:
-    """The leaves of a group's deep nodes that are not in the node's smallest document."""
-    leaves = from_bytes(group["leaves"].combine_chunks())[0].view(plan.leaf_layout)
-    sources = _grow(leaves)
-    if plan.first_docs is not None:
-        spread = find_sorted(plan.crowded[-1], leaves["window"])
-        sources[spread >= 0] = plan.first_docs[spread[spread >= 0]]
-    later = np.flatnonzero(sources < leaves["doc_id"])
-    later = later[np.lexsort((sources[later], leaves["doc_id"][later]))]
-    doc_ids, sources = leaves["doc_id"][later], sources[later]
-    bounds = run_bounds(doc_ids, sources)
-    starts = to_lists(leaves["start"][later], bounds)
-    return pa.table(
-        {"doc_id": doc_ids[bounds[:-1]], "source_id": sources[bounds[:-1]], "starts": starts}
+    (total,) = openings.agg(F.zeroifnull(F.sum("length"))).first()
+    cores = stretches.sparkSession.sparkContext.defaultParallelism
+    groups = max(-(-2 * total // group_words), 2 * cores)
+    parts = F.ceil(F.sum("length") * _PREFIXES_PER_GROUP / group_words).alias("parts")
+    split = openings.groupBy("first").agg(parts).where("parts > 1")
+    part = F.pmod(F.xxhash64("doc_id", "start"), "parts")
+    dealt = openings.join(split, "first", "left").withColumn(
+        "group", F.pmod(F.xxhash64("first", part), F.lit(groups))
+    )
+    firsts = dealt.groupBy("first", "group").agg(F.max("length").alias("length"))
+    wanted = dealt.select(*_PLACE, "group", "length").union(
+        firsts.select("first.*", "group", "length")
+    )
+    stored = stretches.selectExpr(
+        "doc_id", "int(start + size(words)) AS end", "int(start) AS offset", "words"
+    )
+    return (
+        wanted.join(stored.hint("merge"), ["doc_id", "end"])
+        .selectExpr("group", "doc_id", "start", "slice(words, start - offset + 1, length) AS words")
+        .repartition(groups, "group")
+    )
+
+
+def _deep_nodes(depth: int, group: pa.Table) -> pa.Table:
+    """The repeat that each suffix of a group opens, from the subtrees of the group."""
+    tree = Subtree.build(*from_lists(group["words"].combine_chunks()), group["doc_id"].to_numpy())
+    nodes = tree.earlier_nodes()
+    repeats = {"length": tree.depths[nodes].astype(np.int32), "source_id": tree.first_docs[nodes]}
+    places = {name: group[name] for name in ("doc_id", "start")}
+    return pa.table(places | repeats).filter(tree.depths[nodes] >= depth)
+
+
+def _join_same_source(repeats: DataFrame, depth: int) -> DataFrame:
+    """Make one of consecutive repeats that come from different places of the same document."""
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    expected = F.struct((F.col("start") + F.col("length") - depth + 1).alias("start"), "source_id")
+    continues = F.lag(expected).over(in_order).eqNullSafe(F.struct("start", "source_id"))
+    return (
+        repeats.withColumn("opened", F.when(~continues, F.col("start")))
+        .withColumn("opened", F.max("opened").over(in_order))
+        .groupBy("doc_id", "opened", "source_id")
+        .agg(F.max(F.col("start") + F.col("length")).alias("end"))
+        .selectExpr("doc_id", "opened AS start", "end - opened AS length", "source_id")
     )
 
 
@@ -189,27 +326,17 @@ def maximal_repeats(
     """The longest spans whose every `depth` words first occur in one earlier document.
 
     `stretches` is a materialized table of `doc_id`, `start` and at least `depth` word fingerprints
-    as `words`. Deep nodes whose leaves follow one another in a document are parts of one repeat.
-    Returns `doc_id`, `start`, `length` and that earlier document as `source_id`.
+    as `words`. Returns `doc_id`, `start`, `length` and that earlier document as `source_id`.
     """
     plan = plan_prefixes(stretches, depth, group_suffixes)
+    openings = materialize(find_openings(stretches, plan))
 
-    def later_occurrences(group: pa.Table) -> pa.Table:
-        return _later_occurrences(plan, group)
+    def deep_nodes(group: pa.Table) -> pa.Table:
+        return _deep_nodes(depth, group)
 
-    return (
-        stretches.mapInArrow(partial(_deal, plan), "group long, leaves binary")
-        .repartition(plan.groups, "group")
+    repeats = (
+        _fetch_words(stretches, openings, group_suffixes * _WORDS_PER_LEAF)
         .groupBy("group")
-        .applyInArrow(later_occurrences, "doc_id long, source_id long, starts array<int>")
-        .groupBy("doc_id", "source_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
-        .selectExpr(
-            "doc_id",
-            "source_id",
-            "inline(arrays_zip("
-            "filter(starts, (start, i) -> NOT get(starts, i - 1) <=> start - 1),"
-            "filter(starts, (start, i) -> NOT get(starts, i + 1) <=> start + 1))) AS (start, last)",
-        )
-        .selectExpr("doc_id", "start", f"last - start + {depth} AS length", "source_id")
+        .applyInArrow(deep_nodes, "doc_id long, start int, length int, source_id long")
     )
+    return _join_same_source(repeats, depth)

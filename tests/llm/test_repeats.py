@@ -1,24 +1,22 @@
 import random
+from os.path import commonprefix
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fabgauge.llm.arrays import bounds_of
 from fabgauge.llm.repeats import cut_repeats, find_repeats
-from fabgauge.llm.suffix_trees import plan_prefixes
+from fabgauge.llm.subtrees import Subtree
+from fabgauge.llm.suffix_trees import _fetch_words, find_openings, plan_prefixes
 from tests.llm.corpora import documents, with_odd_rows, words
 from tests.llm.plain import repeated_windows
 from tests.support import assert_same_rows, frame
 
+STRETCHES = "doc_id long, start long, words array<long>"
 
-@pytest.mark.parametrize("min_words, group_suffixes", [(50, 2**19), (6, 80), (1, 2**19)])
-def test_repeats_are_the_maximal_runs_of_repeated_windows(spark, min_words, group_suffixes):
-    rng = random.Random(7)
-    passage = words(rng, 90)
-    parts = [passage[rng.randrange(30) :][: rng.choice([49, 50, 51, 70])] for _ in range(30)]
-    texts = [words(rng, rng.randrange(40), 3) + part + words(rng, 20) for part in parts]
-    texts += [passage, passage, words(rng, 60) * 2, ["la"] * 55, [w.upper() for w in passage]]
-    rows, meant = with_odd_rows(rng.choice([" ", "\n", " \t"]).join(text) for text in texts)
+
+def assert_maximal_runs(spark, rows, meant, min_words, group_suffixes):
     repeats = find_repeats(documents(spark, rows), min_words, group_suffixes).collect()
     expected = repeated_windows(meant, min_words)
     found = [
@@ -30,15 +28,62 @@ def test_repeats_are_the_maximal_runs_of_repeated_windows(spark, min_words, grou
     assert not any((r.doc_id, r.start - 1, r.source_id) in expected for r in repeats)
 
 
+@pytest.mark.parametrize("min_words, group_suffixes", [(50, 2**19), (6, 80), (1, 2**19)])
+def test_repeats_are_the_maximal_runs_of_repeated_windows(spark, min_words, group_suffixes):
+    rng = random.Random(7)
+    passage = words(rng, 90)
+    parts = [passage[rng.randrange(30) :][: rng.choice([49, 50, 51, 70])] for _ in range(30)]
+    texts = [words(rng, rng.randrange(40), 3) + part + words(rng, 20) for part in parts]
+    texts += [passage, passage, words(rng, 60) * 2, ["la"] * 55, [w.upper() for w in passage]]
+    rows, meant = with_odd_rows(rng.choice([" ", "\n", " \t"]).join(text) for text in texts)
+    assert_maximal_runs(spark, rows, meant, min_words, group_suffixes)
+
+
+@pytest.mark.parametrize("min_words, group_suffixes", [(9, 2**19), (8, 120), (4, 40)])
+def test_texts_of_two_words_keep_changing_their_source(spark, min_words, group_suffixes):
+    rng = random.Random(min_words)
+    texts = [rng.choices("ab", k=rng.randrange(90)) for _ in range(80)]
+    texts += [*rng.choices(texts, k=10), "a" * 40, "a" * 70, "ab" * 30, "ba" * 35]
+    rows, meant = with_odd_rows(map(" ".join, texts))
+    assert_maximal_runs(spark, rows, meant, min_words, group_suffixes)
+
+
+@pytest.mark.parametrize("count", [1, 2, 150])
+def test_a_subtree_has_a_node_of_true_depth_wherever_suffixes_part(count):
+    rng = random.Random(count)
+    suffixes = [tuple(rng.choices([-1, 1, 256], k=rng.randint(1, 7))) for _ in range(count)]
+    doc_ids = [rng.randrange(-3, 9) for _ in suffixes]
+    bounds = bounds_of([len(suffix) for suffix in suffixes])
+    tree = Subtree.build(np.concatenate(suffixes), bounds, np.array(doc_ids))
+    paths = {commonprefix([a, b]) for n, a in enumerate(suffixes) for b in suffixes[:n]}
+    assert sorted(tree.depths) == sorted(map(len, paths | {()}))
+    for suffix, doc_id, node in zip(suffixes, doc_ids, tree.earlier_nodes()):
+        earlier = [other for other, own_id in zip(suffixes, doc_ids) if own_id < doc_id]
+        longest = max((len(commonprefix([suffix, other])) for other in earlier), default=0)
+        assert tree.depths[node] == longest
+
+
+def test_each_of_many_copies_fetches_its_words_once_and_their_subtree_is_split(spark):
+    passage = np.random.default_rng(9).integers(2**62, size=100).tolist()
+    stretches = frame(spark, STRETCHES, [(doc_id, 7, passage) for doc_id in range(600)])
+    openings = find_openings(stretches, plan_prefixes(stretches, 10, 2**19))
+    assert_same_rows(
+        openings.select("doc_id", "start", "length"), [(n, 7, 100) for n in range(1, 600)]
+    )
+    fetched = _fetch_words(stretches, openings, group_words=8000)
+    groups = fetched.groupBy("group").agg(F.sum(F.size("words")), F.min("doc_id")).collect()
+    assert all(size <= 2 * 8000 and first_doc == 0 for _, size, first_doc in groups)
+
+
 def test_a_frequent_word_and_a_frequent_passage_are_spread_over_the_groups(spark):
     rng = np.random.default_rng(8)
     common, passage = rng.integers(2**62), rng.integers(2**62, size=8).tolist()
     mixed = np.where(rng.random((3000, 8)) < 0.5, common, rng.integers(2**62, size=(3000, 8)))
     rows = [(n, 0, own) for n, own in enumerate(mixed.tolist() + [passage] * 1500)]
-    stretches = frame(spark, "doc_id long, start long, words array<long>", rows)
+    stretches = frame(spark, STRETCHES, rows)
     plan = plan_prefixes(stretches, 8, 100)
     (suffixes,) = plan.suffixes(stretches.toArrow().combine_chunks().to_batches())
-    assert len(plan.crowded) == 4 and 3000 in plan.first_docs
+    assert len(plan.crowded) == 4 and 3000 in plan.first_leaves["doc_id"]
     assert np.bincount(plan.group_of(suffixes)).max() < 200
 
 
