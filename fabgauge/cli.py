@@ -1,4 +1,4 @@
-"""The command line: land a share, do the daily run, run any one job, or import an inbox."""
+"""The command line: land a share, do the daily run, run any one job, or check an inbox."""
 
 import argparse
 import inspect
@@ -19,6 +19,7 @@ from fabgauge.operators.catalog import FolderRules
 from fabgauge.plans.daily import DAILY_JOBS, FAILED, run_jobs
 from fabgauge.plans.inbox import import_deliveries, inbox_documents
 from fabgauge.plans.landing import land_lots, land_settings, land_share
+from fabgauge.plans.reconciliation import ORIGINS, reconcile_inbox
 from fabgauge.session import build_session, qualified_path
 from fabgauge.settings import overridden
 from fabgauge.sinks.outbox import Ledger, run_tag
@@ -106,6 +107,13 @@ def _import(options: argparse.Namespace) -> int:
     return 0
 
 
+def _reconcile(options: argparse.Namespace) -> int:
+    spark = build_session(options.master)
+    totals = reconcile_inbox(spark, options.data, options.out, options.origin).metrics
+    print(json.dumps(totals))
+    return 1 if any(totals.values()) else 0
+
+
 def _counts(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
     out_dir, tag = qualified_path(spark, options.out), options.as_of and run_tag(options.as_of)
@@ -156,14 +164,18 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a further argument of the job, such as days=10",
     )
-    for reads_tables in (land, daily, run):
-        reads_tables.add_argument("--data", required=True, help="folder of the input tables")
 
     inbox = command("import", _import, "load delivered documents and batches as a table of items")
     inbox.add_argument("--inbox", required=True, help="root folder of the XML files")
     inbox.add_argument("--out", required=True, help="folder for the items and the problems")
     inbox.add_argument("--csv-dir", help="where the batches lie, if not where their manifests say")
 
+    reconcile = command("reconcile", _reconcile, "compare an imported inbox with the log sheets")
+    reconcile.add_argument("--out", required=True, help="folder that the inbox was imported into")
+    reconcile.add_argument("--origin", choices=ORIGINS, default="csv", help="the delivered form")
+    for reads_tables in (land, daily, run, reconcile):
+        reads_tables.add_argument("--data", required=True, help="folder of the input tables")
+
     counts = command("counts", _counts, "show what each run published, and each filter dropped")
     counts.add_argument("--out", required=True, help="folder of the jobs' files and state")
     counts.add_argument("--as-of", **moment)
