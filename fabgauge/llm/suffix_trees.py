@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize
+from fabgauge.execution import broadcast_if_small, materialize
 from fabgauge.llm.arrays import (
     bounded_slices,
     bounds_of,
@@ -41,6 +41,7 @@ from fabgauge.llm.arrays import (
 )
 from fabgauge.llm.subtrees import Subtree
 from fabgauge.llm.words import doubling_lengths, mix, run_fingerprints, window_places
+from fabgauge.operators.reduce import attach_summary
 
 GROUP_SUFFIXES = 2**19
 # A prefix may fill this part of a group, so that hashing them gives groups of even size.
@@ -278,9 +279,9 @@ def _fetch_words(stretches: DataFrame, openings: DataFrame, group_words: int) ->
     cores = stretches.sparkSession.sparkContext.defaultParallelism
     groups = max(-(-2 * total // group_words), 2 * cores)
     parts = F.ceil(F.sum("length") * _PREFIXES_PER_GROUP / group_words).alias("parts")
-    split = openings.groupBy("first").agg(parts).where("parts > 1")
+    split = materialize(openings.groupBy("first").agg(parts).where("parts > 1"))
     part = F.pmod(F.xxhash64("doc_id", "start"), "parts")
-    dealt = openings.join(split, "first", "left").withColumn(
+    dealt = attach_summary(openings, broadcast_if_small(split), ["first"], "left").withColumn(
         "group", F.pmod(F.xxhash64("first", part), F.lit(groups))
     )
     firsts = dealt.groupBy("first", "group").agg(F.max("length").alias("length"))
