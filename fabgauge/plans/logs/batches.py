@@ -20,6 +20,7 @@ from fabgauge.operators.enrich import LotPolicy, lots_of
 from fabgauge.operators.reduce import attach_summary, union_batches
 from fabgauge.plans.logs.rows import ROW_KEY, current_rows, with_typed
 from fabgauge.settings import Destination, Station
+from fabgauge.sinks.audit import INTACT, file_state, measure_files
 from fabgauge.sinks.csv import CsvLayout, write_csv_batch
 from fabgauge.sinks.files import (
     CREATED,
@@ -140,10 +141,18 @@ class DailyBatches:
         self.spark, self.history = spark, _History(spark, folder)
         self.folders = batch_folders(spark, folder, destination)
         self.manifests = Manifests(station, "start_time", "serial_no", "operator_code")
+        # Named for the day, a manifest replaces that of the file's earlier content.
+        self._manifest_date = F.col("batch_day").cast("timestamp_ntz")
         self._layout = CsvLayout(CSV_COLUMNS)
         name = in_subfolder(batch_name(*BATCH_KEY), destination.subfolders)
         self._split = FileSplit(BATCH_KEY, name, ROW_KEY)
-        self._policy = WritePolicy(True, append_in_place, self.folders.draft_dir)
+        self._write_csv = partial(
+            write_csv_batch,
+            split=self._split,
+            layout=self._layout,
+            folder=self.folders.csv_dir,
+            policy=WritePolicy(True, append_in_place, self.folders.draft_dir),
+        )
 
     def is_new(self) -> bool:
         """Whether no run has stored anything yet."""
@@ -173,6 +182,43 @@ class DailyBatches:
         batches = self.history.index.read().withColumns(report)
         return batches.where((F.col("record_count") > 0) | (F.col("upkeep_action") == EMPTIED))
 
+    def audit(self, restore: bool = False) -> DataFrame:
+        """Every batch with records, with its `csv_state` and `manifest_state` as they were found.
+
+        `csv` holds the size and checksum that were read. With `restore`, files that are not intact
+        are made again from the stored rows, and `restored` tells whether both then read back
+        right; one that cannot be written stops no other. A stopped update is completed first.
+        """
+        if self.is_new():
+            raise ValueError("nothing has been published that could be audited")
+        self._finish()
+        found = self._inspect(self.history.index.read().where("record_count > 0"))
+        is_intact = (F.col("csv_state") == INTACT) & (F.col("manifest_state") == INTACT)
+        damaged = found.where(~is_intact)
+        if not restore or damaged.isEmpty():
+            return found.withColumn("restored", F.lit(False))
+        self._restore(damaged)
+        outcomes = self._inspect(damaged).select(*BATCH_KEY, is_intact.alias("restored"))
+        return found.join(outcomes, BATCH_KEY, "left").fillna({"restored": False})
+
+    def _inspect(self, entries: DataFrame) -> DataFrame:
+        """Read both files of some entries of the index, and add how each compares with it."""
+        rendered = self.manifests.rendered(entries, self.folders, self._manifest_date)
+        expected = rendered.withColumn("manifest_sha256", F.sha2("body", 256)).drop("body")
+        csv, manifest = (self.folders.csv_dir, "file_name"), (self.folders.xml_dir, "name")
+        states = {
+            "csv_state": file_state("csv", "sha256"),
+            "manifest_state": file_state("manifest", "manifest_sha256"),
+        }
+        return measure_files(expected, csv=csv, manifest=manifest).withColumns(states)
+
+    def _restore(self, damaged: DataFrame) -> None:
+        """Write the damaged CSV files anew, and then announce every damaged batch that has one."""
+        lost = damaged.where(F.col("csv_state") != INTACT).select(BATCH_KEY)
+        receipts = self._write_csv(self.history.rows_of(lost).where("part_number IS NOT NULL"))
+        announced = damaged.join(receipts.select(*BATCH_KEY, "error"), BATCH_KEY, "left")
+        materialize(self.manifests.written(announced, self.folders, self._manifest_date))
+
     def _stage(self, rows: DataFrame, parts: int) -> DataFrame | None:
         """Commit and return the new content of the batches that rows or edited parts affect."""
         history, last_run = self.history, self.history.contents.latest()
@@ -250,9 +296,8 @@ class DailyBatches:
         )
         emptied = entries.where(F.col("upkeep_action") == EMPTIED)
         write_documents(emptied, "file_name", self._layout.preamble(), self.folders.csv_dir)
-        # Named for the day, a manifest replaces that of the file's earlier content.
         announced = entries.where(~F.col("upkeep_action").isin(EMPTIED, UNTOUCHED))
-        self.manifests.write(announced, self.folders, F.col("batch_day").cast("timestamp_ntz"))
+        self.manifests.write(announced, self.folders, self._manifest_date)
         return entries.drop("error")
 
     def _plan(self, content: DataFrame) -> DataFrame:
@@ -271,21 +316,14 @@ class DailyBatches:
 
     def _write(self, records: DataFrame, changed: DataFrame) -> DataFrame:
         """The receipts of the changed files. One that was lost or edited by hand is made anew."""
-        write = partial(
-            write_csv_batch,
-            split=self._split,
-            layout=self._layout,
-            folder=self.folders.csv_dir,
-            policy=self._policy,
-        )
         if self.history.index.storage.latest() is None:
-            return write(records)
+            return self._write_csv(records)
         marks = broadcast_if_small(changed.select(*BATCH_KEY, "continues"))
         lines = attach_summary(records, marks, BATCH_KEY).where("NOT continues OR change = 'added'")
         earlier = changed.where("sha256 IS NOT NULL").withColumn("file_name", self._split.name)
-        receipts = write(lines, earlier=earlier)
+        receipts = self._write_csv(lines, earlier=earlier)
         failed = receipts.where("error IS NOT NULL")
         if failed.isEmpty():
             return receipts
-        remade = write(records.join(failed, BATCH_KEY, "left_semi"))
+        remade = self._write_csv(records.join(failed, BATCH_KEY, "left_semi"))
         return receipts.where("error IS NULL").union(remade.withColumn("action", F.lit(REWRITTEN)))

@@ -114,6 +114,36 @@ def published_batch_upkeep(
     return report.select(*BATCH_KEY, "upkeep_action", *counts, "record_count", "sha256")
 
 
+def published_batch_audit(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    restore: bool = False,
+    station: Station = STATION,
+    destination: Destination = Destination(),
+) -> DataFrame:
+    """Read every daily CSV batch and its manifest back, and say which are lost or altered.
+
+    Upkeep leaves a batch alone until its records change, so it does not notice what others do to
+    the files. Each is intact, missing, altered or unreadable. With `restore`, just the damaged
+    batches are published again, as they were last stored; do not ask for that where the loader
+    takes files away once it has read them. Where nothing is published yet, all saves go out first.
+    """
+    batches = DailyBatches(spark, job_folder(spark, out_dir, FOLDER), station, destination)
+    if batches.is_new():
+        batches.update(*_saves_and_lots(spark, data_dir))
+    return batches.audit(restore).selectExpr(
+        *BATCH_KEY,
+        "record_count",
+        "byte_count",
+        "csv.byte_count AS found_bytes",
+        "csv.sha256 AS found_sha256",
+        "csv_state",
+        "manifest_state",
+        "restored",
+    )
+
+
 def _named(records: DataFrame, station: Station) -> DataFrame:
     named = materialize(records.withColumn("base_name", Header(station).file_name()))
     return unique_names(named, F.concat_ws("-", *ROW_KEY))

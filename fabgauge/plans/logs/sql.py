@@ -150,6 +150,12 @@ WITH files AS (
 SELECT * EXCLUDE (body), strlen(body) AS byte_count, sha256(body) AS sha256 FROM files
 """
 
+INTACT_BATCHES_SQL = f"""
+SELECT * EXCLUDE (sha256), byte_count AS found_bytes, sha256 AS found_sha256,
+    'intact' AS csv_state, 'intact' AS manifest_state, false AS restored
+FROM ({DAILY_CSV_CHECKSUMS_SQL})
+"""
+
 BATCH_CHANGES_SQL = f"""
 WITH files AS (
     SELECT operation_name, batch_day,

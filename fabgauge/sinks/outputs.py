@@ -151,20 +151,26 @@ class Manifests:
         path = F.concat(F.lit(f"{folders.csv_dir}/".removeprefix("file:")), "file_name")
         return manifest_xml(header, F.col("table_item"), path, self.result, self.step_status)
 
+    def rendered(self, batches: DataFrame, folders: Destination, date: ColumnOrName) -> DataFrame:
+        """Summarized batches with their manifest's `body`, and its `name` after CSV and `date`."""
+        header = Header(self.station, part=F.lit(self.part), serial=stem("file_name"), start=date)
+        return (
+            batches.withColumn("name", header.file_name(MANIFEST_KEYS))
+            .withColumns({"name": fit_name("name"), "body": self.body(folders)})
+            .withColumn("name", in_subfolder("name", folders.subfolders))
+        )
+
     def written(
         self, batches: DataFrame, folders: Destination, date: ColumnOrName = "first_time"
     ) -> DataFrame:
         """Summarized batches that, when computed, write a manifest if their CSV has no `error`.
 
-        Each manifest is named after its CSV and `date`. What is left of a batch is its
-        `operation_name`, its `manifest_path`, and the `error` of either file.
+        What is left of a batch is its `operation_name`, its `manifest_path`, and the `error` of
+        either file.
         """
-        header = Header(self.station, part=F.lit(self.part), serial=stem("file_name"), start=date)
         named = (
-            batches.withColumn("name", header.file_name(MANIFEST_KEYS))
-            .withColumn("body", self.body(folders))
-            .select("operation_name", "error", "body", fit_name("name").alias("name"))
-            .withColumn("name", in_subfolder("name", folders.subfolders))
+            self.rendered(batches, folders, date)
+            .select("operation_name", "error", "body", "name")
             .withColumn("manifest_path", F.concat(F.lit(f"{folders.xml_dir}/"), "name"))
         )
         policy = WritePolicy(keep_going=True, draft_dir=folders.draft_dir)

@@ -7,8 +7,8 @@ from random import Random
 import pytest
 
 from fabgauge.plans.logs.batches import DailyBatches
-from fabgauge.plans.logs.publish import STATION, published_batch_upkeep
-from fabgauge.plans.logs.sql import BATCH_CHANGES_SQL, DAILY_CSV_CHECKSUMS_SQL
+from fabgauge.plans.logs.publish import STATION, published_batch_audit, published_batch_upkeep
+from fabgauge.plans.logs.sql import BATCH_CHANGES_SQL, DAILY_CSV_CHECKSUMS_SQL, INTACT_BATCHES_SQL
 from fabgauge.settings import Destination
 from fabgauge.sinks.outputs import Manifests
 from fabgauge.sinks.tables import VersionedTable
@@ -143,3 +143,58 @@ def test_a_stopped_upkeep_reports_as_an_unbroken_one(spark, small_dir, tmp_path)
     assert_same_rows(published_batch_upkeep(spark, small_dir, str(tmp_path)), expected)
     assert checksums(tmp_path / "daily_batches") == sorted(filter(None, (r[-1] for r in expected)))
     assert len(files_in(tmp_path / "daily_batches/manifests")) == len(expected)
+
+
+def test_an_audit_completes_a_stopped_run_and_reads_back_its_checksums(spark, small_dir, tmp_path):
+    arguments = {"out_dir": str(tmp_path), "destination": Destination(subfolders=3)}
+    with stopping(Manifests, "write"), pytest.raises(InterruptedError):
+        published_batch_audit(spark, small_dir, **arguments)
+    expected = run_sql(small_dir, INTACT_BATCHES_SQL)[1]
+    assert_same_rows(published_batch_audit(spark, small_dir, restore=True, **arguments), expected)
+
+
+def test_an_audit_names_the_damage_and_restores_just_that(spark, tmp_path, update, days_read):
+    def audit(restore):
+        rows = DailyBatches(spark, str(tmp_path), STATION, Destination()).audit(restore).collect()
+        found = {r.batch_day.day: (r.csv_state, r.manifest_state, r.restored) for r in rows}
+        return {day: state for day, state in found.items() if state != ("intact", "intact", False)}
+
+    def contents():
+        return {path: path.read_bytes() for path in paths if path.is_file()}
+
+    with pytest.raises(ValueError, match="nothing has been published"):
+        audit(restore=False)
+    update(*(logged(day, 10, day) for day in range(1, 8)), logged(8, 10, 2))
+    update(logged(8, 11, 1), logged(9, 11, 1, serial="no lot"), logged(7, 11, 7, result="junk"))
+    csv = dict(enumerate(sorted((tmp_path / "batches").iterdir()), start=1))
+    manifest = dict(enumerate(sorted((tmp_path / "manifests").iterdir()), start=1))
+    paths = [*csv.values(), *manifest.values()]
+    published, spared = contents(), [csv[3], csv[4], manifest[5], csv[6], manifest[6], csv[7]]
+    times = [path.stat().st_mtime_ns for path in spared]
+
+    # The damage is made up for the test; the edit of day 2 keeps the file's size.
+    for path in (csv[1], manifest[3], csv[5]):
+        path.unlink()
+    csv[2].write_bytes(published[csv[2]].replace(b"PA", b"PX"))
+    manifest[4].write_bytes(b"")
+    csv[5].mkdir()
+    damage = {
+        1: ("missing", "intact"),
+        2: ("altered", "intact"),
+        3: ("intact", "missing"),
+        4: ("intact", "altered"),
+        5: ("unreadable", "intact"),
+    }
+    damaged = contents()
+    days_read.clear()
+    assert audit(restore=False) == {day: (*states, False) for day, states in damage.items()}
+    assert contents() == damaged and not days_read
+
+    assert audit(restore=True) == {day: (*states, day != 5) for day, states in damage.items()}
+    assert days_read == {1, 2, 5} and times == [path.stat().st_mtime_ns for path in spared]
+
+    csv[5].rmdir()
+    csv[5].write_bytes(published[csv[5]])
+    manifest[5].unlink()
+    assert audit(restore=True) == {5: ("intact", "missing", True)}
+    assert contents() == published
