@@ -8,6 +8,7 @@ still shares n-grams, and so their vectors, with the word it stands for.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,13 @@ NGRAM_LENGTHS = (3, 4, 5)
 
 # Adam's decay rates for the first and second moment.
 _MOMENTUM, _SPREAD_DECAY = 0.9, 0.99
-_ENTRIES_AT_ONCE = 2**20
+# Working arrays of these sizes stay in the processor's cache.
+_ENTRIES_AT_ONCE = 2**16
+_ROWS_AT_ONCE = 2**12
+
+
+def _blocks(table: np.ndarray) -> list[np.ndarray]:
+    return [table[at : at + _ROWS_AT_ONCE] for at in range(0, len(table), _ROWS_AT_ONCE)]
 
 
 @dataclass(frozen=True)
@@ -150,16 +157,19 @@ class SubwordModel:
         margins = bags.means(self.embeddings @ np.diff(self.output).ravel()) + np.diff(self.bias)
         return (1 + np.tanh(margins / 2)) / 2
 
-    def gradients(self, bags: SubwordBags, labels: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the cross-entropy by embeddings, output and bias.
+    def gradients(self, bags: SubwordBags, labels: np.ndarray) -> Iterator[np.ndarray]:
+        """The gradient of the cross-entropy by each block of embeddings, by output and by bias.
 
-        The loss is averaged within each class first, so that the rare one weighs as much.
+        The loss is averaged within each class first, so that the rare one weighs as much. Blocks
+        are multiplied out only when they are reached, but all are those of the present parameters.
         """
         errors = (self._forward(bags) - labels) / (CLASSES * np.bincount(labels)[labels])
         signs = np.array([-1, 1])
         by_row = bags.row_gradient(errors, len(self.embeddings)).astype(self.embeddings.dtype)
         by_output = np.outer(by_row @ self.embeddings, signs)
-        return [np.outer(by_row, np.diff(self.output)), by_output, errors.sum() * signs]
+        by_margin = np.diff(self.output)
+        by_block = (np.outer(block, by_margin) for block in _blocks(by_row))
+        return chain(by_block, [by_output, errors.sum() * signs])
 
     def fit(
         self,
@@ -174,8 +184,9 @@ class SubwordModel:
 
         `row_rates` scales the step of each embedding, and each epoch shrinks them all by `decay`.
         """
-        parameters = (self.embeddings, self.output, self.bias)
-        rates = ((rate * row_rates[:, np.newaxis]).astype(self.embeddings.dtype), rate, rate)
+        parameters = (*_blocks(self.embeddings), self.output, self.bias)
+        row_steps = (rate * row_rates[:, np.newaxis]).astype(self.embeddings.dtype)
+        rates = (*_blocks(row_steps), rate, rate)
         means, spreads = ([np.zeros_like(values) for values in parameters] for _ in range(2))
         for epoch in range(1, epochs + 1):
             gradients = self.gradients(bags, labels)
@@ -184,7 +195,7 @@ class SubwordModel:
                 parameters, gradients, means, spreads, rates
             ):
                 mean += (1 - _MOMENTUM) * (gradient - mean)
-                # The table is large, so the gradient's memory is reused for the step.
+                # The gradient's memory is reused for the step.
                 work = np.square(gradient, out=gradient)
                 work -= spread
                 spread += np.multiply(work, 1 - _SPREAD_DECAY, out=work)

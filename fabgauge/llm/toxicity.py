@@ -96,29 +96,36 @@ def _row_steps(bags: SubwordBags, labels: np.ndarray, training: Training) -> np.
     return training.slowest_step + (relevance / max(relevance.max(), 1e-9)) ** 2
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, training: Training = Training()
-) -> SubwordModel:
-    """Fit a model to the documents for which `labels` (`doc_id`, `label`) says 1, toxic, or 0.
-
-    Other labels, null too, and rows without a `doc_id` are ignored. A document that is labelled
-    twice counts once, as toxic if either label says so. Without any toxic example, the model
-    finds every text clean.
-    """
-    sample = _training_sample(docs, labels, training).withColumn("text", F.make_valid_utf8("text"))
+def _fit_rows(sample: DataFrame, training: Training) -> tuple[np.ndarray, SubwordModel]:
+    """The rows of the table that the sample reaches, and a model of just those."""
     classes = sample.select("doc_id", "label").toArrow().sort_by("doc_id")["label"].to_numpy()
     vocabulary, counts = _word_counts(sample)
     pa.default_memory_pool().release_unused()
     # Rows that the sample never reaches have no gradient, so they need no optimizer state either.
     rows, subwords = subword_rows(vocabulary, training.table_rows).compacted()
-    table = np.zeros((training.table_rows, training.dimensions), np.float32)
+    embeddings = np.zeros((len(rows), training.dimensions), np.float32)
     output = np.random.default_rng(training.seed).normal(size=(training.dimensions, CLASSES))
     bias = np.log(np.bincount(classes, minlength=CLASSES) + [2, 1])
-    model = SubwordModel(table[rows], output.astype(np.float32), bias)
+    model = SubwordModel(embeddings, output.astype(np.float32), bias)
     if classes.any() and len(rows):
         bags = SubwordBags(counts, subwords)
         steps = _row_steps(bags, classes, training)
         model.fit(bags, classes, steps, training.learning_rate, training.decay, training.epochs)
+    return rows, model
+
+
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> SubwordModel:
+    """Fit a model to the documents for which `labels` (`doc_id`, `label`) says 1, toxic, or 0.
+
+    Other labels, null too, and rows without a `doc_id` are ignored. A document that is labelled
+    twice counts once, as toxic if either label says so. Without any toxic example, the model
+    finds every text clean.
+    """
+    sample = _training_sample(docs, labels, training).withColumn("text", F.make_valid_utf8("text"))
+    rows, model = _fit_rows(sample, training)
+    table = np.zeros((training.table_rows, training.dimensions), np.float32)
     table[rows] = model.embeddings
     return replace(model, embeddings=table)
 

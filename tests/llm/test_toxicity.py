@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fabgauge.llm import subword_model
 from fabgauge.llm.subword_model import SubwordBags, SubwordModel, count_words, subword_rows
 from fabgauge.llm.toxicity import (
     Training,
@@ -72,6 +73,19 @@ def test_gradients_equal_finite_differences():
             assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 2e-5, abs=1e-7)
 
 
+def test_fitting_in_small_blocks_equals_fitting_the_whole_table(monkeypatch):
+    def fitted():
+        vocabulary, counts = count_words(pa.array(["ab abc ab", "", "abd x", "xyz abcd"]))
+        model, bags = random_model(20), SubwordBags(counts, subword_rows(vocabulary, 20))
+        model.fit(bags, np.array([1, 0, 0, 1]), np.linspace(0.1, 1, 20), 0.5, 0.01, epochs=5)
+        return vars(model).values()
+
+    whole = fitted()
+    monkeypatch.setattr(subword_model, "_ROWS_AT_ONCE", 3)
+    monkeypatch.setattr(subword_model, "_ENTRIES_AT_ONCE", 2)
+    assert all(map(np.array_equal, whole, fitted()))
+
+
 def test_every_subword_of_the_sample_is_trained(model):
     seen = pa.array([*INSULTS, "test", *(f"w{n}" for n in range(50))])
     assert model.embeddings[subword_rows(seen, len(model.embeddings)).columns].all()
