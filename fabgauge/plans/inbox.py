@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize, with_computed
+from fabgauge.execution import broadcast_if_small, materialize, never_broadcast, with_computed
 from fabgauge.functions.numbers import parse_number
 from fabgauge.functions.text import empty_to_null, is_blank
 from fabgauge.functions.times import parse_time
@@ -80,7 +80,7 @@ def _csv_cells(tables: DataFrame) -> DataFrame:
     """A row per record and further column of each table item's CSV."""
     records = materialize(scan_csv_files(tables.select("location", "size_bytes").distinct()))
     headers = records.where("row_no = 1").selectExpr("location", "fields AS header")
-    announced = tables.select("location", "step_name").join(headers, "location")
+    announced = tables.select("location", "step_name").join(never_broadcast(headers), "location")
     titles = {name: title for name, (_, title) in SUBJECT.items()}
     subject = (
         F.get("fields", F.array_position("header", title).cast("int") - 1).alias(name)
@@ -88,8 +88,8 @@ def _csv_cells(tables: DataFrame) -> DataFrame:
     )
     cells = F.inline(F.slice(F.arrays_zip("header", "fields"), 1, F.size("header")))
     return (
-        records.where("row_no > 1")
-        .join(announced, "location")
+        never_broadcast(records.where("row_no > 1"))
+        .join(broadcast_if_small(materialize(announced)), "location")
         .select(*subject, "step_name", cells.alias("item_name", "value"))
         .where(~F.col("item_name").isin(list(titles.values())))
     )

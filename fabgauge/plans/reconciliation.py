@@ -8,6 +8,7 @@ shrinks a hot lot before the shuffle, and equal measurements are never paired wi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabgauge.execution import never_broadcast
 from fabgauge.functions.text import empty_to_null
 from fabgauge.functions.xml import FORBIDDEN
 from fabgauge.operators.records import require_fields
@@ -85,7 +86,7 @@ def reconcile_deliveries(
         copies - saved,
         F.when(saved.isNull(), copies),
     )
-    return attach_summary(logged, _ever_saved(history), _READING, "left").select(
+    return attach_summary(logged, never_broadcast(_ever_saved(history)), _READING, "left").select(
         *_FORM,
         "row.*",
         expected,

@@ -34,6 +34,22 @@ def final_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def join_inputs(df: DataFrame, operator: str) -> list[set[str]]:
+    """The columns of each `operator`, such as a sort or a broadcast, that feeds a planned join."""
+
+    def members(sequence) -> list:
+        return [sequence.apply(n) for n in range(sequence.size())]
+
+    def below(node) -> Iterable[set[str]]:
+        for child in members(node.children()):
+            if "Join" in node.nodeName() and child.nodeName() == operator:
+                yield {column.name() for column in members(child.output())}
+            yield from below(child)
+
+    plan = df._jdf.queryExecution().executedPlan()
+    return list(below(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
+
+
 def run_sql(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over a data folder."""
     connection = duckdb.connect()

@@ -1,9 +1,13 @@
 """Importing an inbox that other programs wrote. Its files, damaged ones too, are made up."""
 
+from unittest.mock import patch
+
+import pytest
+
 from fabgauge import cli
 from fabgauge.plans.inbox import import_deliveries, inbox_documents
 from fabgauge.sinks.tables import VersionedTable
-from tests.support import assert_same_rows, at, files_in, frame, save
+from tests.support import assert_same_rows, at, files_in, frame, join_inputs, save
 
 HEADER = "<Header SerialNumber='S1' PartNumber='' Operation=' Op ' StartTime='2025-3-1T8:00:00'/>"
 SUBJECT = (" Op ", "S1", None, at("03-01 08:00"))
@@ -59,3 +63,22 @@ def test_manifests_in_a_table_find_batches_that_have_moved(spark, tmp_path):
     documents = frame(spark, "name string, body string", rows)
     assert_same_rows(import_deliveries(documents, csv_dir=str(tmp_path)), CELLS)
     assert import_deliveries(documents.limit(0)).isEmpty()
+
+
+def items_to_store(spark, inbox):
+    """The plan that an import would write as its item table."""
+    with patch.object(VersionedTable, "replace", lambda _, items: items):
+        return import_deliveries(inbox_documents(spark, str(inbox)))
+
+
+@pytest.mark.parametrize("long_header", [False, True])
+def test_csv_records_never_pass_through_a_broadcast(spark, tmp_path, monkeypatch, long_header):
+    title = "Note" * (1000 if long_header else 1)
+    monkeypatch.setattr("fabgauge.execution.BROADCAST_TEXT_BYTES", 2000)
+    save(tmp_path / "batch.csv", BATCH.replace("Note", title).encode())
+    save(tmp_path / "manifest.xml", document(("Table", "tbl", "batch.csv")).encode())
+    items = items_to_store(spark, tmp_path)
+    broadcast = set().union(*join_inputs(items, "BroadcastExchange"))
+    assert "fields" not in broadcast
+    assert ("header" in broadcast) != long_header
+    assert_same_rows(items.replace(title, "Note"), CELLS)
