@@ -5,6 +5,7 @@ read only because a manifest points to it, and by as many tasks as its size call
 """
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ _DOCUMENT = f"""Result array<struct<
     TestStep: array<struct<
         _Name: string, Data: array<struct<_DataType: string, _Name: string, _Value: string>>>>>>,
 corrupt string"""
+_IS_MANIFEST = """exists(results, result ->
+    exists(result.TestStep, step -> array_contains(step.Data._DataType, 'Table')))"""
 
 
 def inbox_documents(spark: SparkSession, inbox: str) -> DataFrame:
@@ -58,11 +61,17 @@ def _parsed(documents: DataFrame) -> DataFrame:
     return parsed.select("name", problem.alias("problem"), results.alias("results"))
 
 
+def _with_subject(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
+    """Type the `SUBJECT` of a result or record once, before each of its items gets a copy."""
+    typed = {name: empty_to_null(text) for name, text in texts.items()}
+    return with_computed(rows, **typed | {"start_time": parse_time(texts["start_time"])})
+
+
 def _data_elements(parsed: DataFrame) -> DataFrame:
-    subject = (f"Header._{attribute} AS {name}" for name, (attribute, _) in SUBJECT.items())
+    subject = {name: F.col(f"Header._{attribute}") for name, (attribute, _) in SUBJECT.items()}
     return (
-        parsed.select("name", F.inline("results"))
-        .selectExpr("name", *subject, "inline(TestStep) AS (step_name, elements)")
+        _with_subject(parsed.select("name", F.inline("results")), subject)
+        .selectExpr("name", *SUBJECT, "inline(TestStep) AS (step_name, elements)")
         .selectExpr("name", *SUBJECT, "step_name", "inline(elements) AS (kind, item_name, value)")
     )
 
@@ -76,34 +85,39 @@ def _csv_location(csv_dir: str | None) -> Column:
     return F.when(stated.rlike(r"\A(?:\w\w+:)?/"), stated).otherwise(beside)
 
 
+def _csv_layouts(records: DataFrame) -> DataFrame:
+    """Each CSV's `header`, with the places of its `SUBJECT` and of its `further` columns."""
+    header, titles = F.col("fields"), {name: title for name, (_, title) in SUBJECT.items()}
+    places = (
+        (F.array_position(header, title).cast("int") - 1).alias(f"{name}_at")
+        for name, title in titles.items()
+    )
+    every = F.sequence(F.lit(0), F.size(header) - 1)
+    further = F.filter(every, lambda place: ~header[place].isin(list(titles.values())))
+    return records.where("row_no = 1").select(
+        "location", header.alias("header"), *places, further.alias("further")
+    )
+
+
 def _csv_cells(tables: DataFrame) -> DataFrame:
     """A row per record and further column of each table item's CSV."""
     records = materialize(scan_csv_files(tables.select("location", "size_bytes").distinct()))
-    headers = records.where("row_no = 1").selectExpr("location", "fields AS header")
-    announced = tables.select("location", "step_name").join(never_broadcast(headers), "location")
-    titles = {name: title for name, (_, title) in SUBJECT.items()}
-    subject = (
-        F.get("fields", F.array_position("header", title).cast("int") - 1).alias(name)
-        for name, title in titles.items()
-    )
-    cells = F.inline(F.slice(F.arrays_zip("header", "fields"), 1, F.size("header")))
+    layouts = never_broadcast(_csv_layouts(records))
+    announced = materialize(tables.select("location", "step_name").join(layouts, "location"))
+    body = never_broadcast(records.where("row_no > 1"))
+    subject = {name: F.get("fields", f"{name}_at") for name in SUBJECT}
     return (
-        never_broadcast(records.where("row_no > 1"))
-        .join(broadcast_if_small(materialize(announced)), "location")
-        .select(*subject, "step_name", cells.alias("item_name", "value"))
-        .where(~F.col("item_name").isin(list(titles.values())))
+        _with_subject(body.join(broadcast_if_small(announced), "location"), subject)
+        .withColumn("place", F.explode("further"))
+        .withColumns({"item_name": F.get("header", "place"), "value": F.get("fields", "place")})
     )
 
 
 def _items(rows: DataFrame, origin: str, number: Column, text: Column) -> DataFrame:
-    def texts(*names: str) -> list[Column]:
-        return [empty_to_null(name).alias(name) for name in names]
-
     return rows.select(
         F.lit(origin).alias("origin"),
-        *texts("operation_name", "serial_no", "part_number"),
-        parse_time("start_time").alias("start_time"),
-        *texts("step_name", "item_name"),
+        *SUBJECT,
+        *(empty_to_null(name).alias(name) for name in ("step_name", "item_name")),
         parse_number(number).alias("num_value"),
         empty_to_null(text).alias("text_value"),
     )
@@ -121,20 +135,21 @@ def import_deliveries(
     """
     spark, value, kind = documents.sparkSession, F.col("value"), F.col("kind")
     parsed = materialize(_parsed(documents.withColumn("body", F.col("body").cast("binary"))))
-    elements = _data_elements(parsed)
+    notable = materialize(parsed.where(f"problem IS NOT NULL OR {_IS_MANIFEST}"))
     location = _csv_location(csv_dir and qualified_path(spark, csv_dir))
-    tables = elements.where(kind == "Table").withColumn("location", location)
+    tables = _data_elements(notable).where(kind == "Table").withColumn("location", location)
     tables = materialize(tables.withColumn("size_bytes", file_size("location")))
 
     folder = job_folder(spark, out_dir, FOLDER)
     missing = tables.where("size_bytes IS NULL").selectExpr("name", "'csv_missing'", "location")
-    unread = parsed.where("problem IS NOT NULL").selectExpr("name", "problem", "NULL AS location")
+    unread = notable.where("problem IS NOT NULL").selectExpr("name", "problem", "NULL AS location")
     problems = VersionedTable(spark, f"{folder}/problems")
     stored = problems.append(unread.union(missing), snapshot=True, metrics={"rows": F.count("*")})
     if stored.metrics["rows"]:
         logger.warning("%d deliveries were not read; see %s", stored.metrics["rows"], folder)
 
-    is_numeric, own = kind.eqNullSafe("Numeric"), elements.where(~kind.eqNullSafe("Table"))
+    is_numeric = kind.eqNullSafe("Numeric")
+    own = _data_elements(parsed).where(~kind.eqNullSafe("Table"))
     items = _items(own, "document", F.when(is_numeric, value), F.when(~is_numeric, value))
     cells = _items(_csv_cells(tables.where("size_bytes IS NOT NULL")), "csv", value, value)
     return VersionedTable(spark, f"{folder}/items").replace(items.union(cells))

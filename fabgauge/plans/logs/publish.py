@@ -25,6 +25,9 @@ from fabgauge.sources.tables import read_table, read_tables
 STATION = Station("Metrology")
 FOLDER = "daily_batches"
 
+# Documents compress so well that one task would parse a row group of the usual size for a minute.
+DOCUMENT_STORAGE = {"parquet.block.size": 2**22}
+
 # The parts of a result document that are read back.
 READ_BACK_TYPE = """struct<
     _startDateTime: string, _Result: string,
@@ -198,7 +201,7 @@ def result_xml_publish(
 
     folder = job_folder(spark, out_dir, "result_documents")
     table = VersionedTable(spark, f"{folder}/table")
-    documents = table.replace(named.select(*ROW_KEY, "file_name", body))
+    documents = table.replace(named.select(*ROW_KEY, "file_name", body), DOCUMENT_STORAGE)
     if as_files:
         target = f"{folder}/{DOCUMENTS}"
         write_documents(documents, fit_name("file_name"), "document_xml", target, subfolders)

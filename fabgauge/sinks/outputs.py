@@ -47,8 +47,11 @@ def unique_names(df: DataFrame, suffix: ColumnOrName, taken: DataFrame | None =
         .agg(F.count("*").alias("name_count"))
         .where("name_count > 1")
     )
+    # Names begin alike, which makes them slow to sort. The join sorts by their hash first.
+    hashed = (side.withColumn("_hash", F.xxhash64("base_name")) for side in (df, shared))
+    counted = attach_summary(*hashed, ["_hash", "base_name"], "left").drop("_hash")
     suffixed = F.when(F.isnotnull("name_count"), with_suffix("base_name", suffix))
-    return attach_summary(df, shared, ["base_name"], "left").withColumns(
+    return counted.withColumns(
         {
             "name_count": F.coalesce("name_count", F.lit(1)),
             "file_name": F.coalesce(suffixed, "base_name"),

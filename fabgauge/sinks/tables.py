@@ -121,9 +121,9 @@ class VersionedTable:
         self._folder.write(_marker_name(number), json.dumps(marker).encode())
         return version
 
-    def replace(self, df: DataFrame) -> DataFrame:
+    def replace(self, df: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
         """Make `df` the table's whole content, and return it as stored."""
-        return self.read([self.append(df, snapshot=True)]).drop("version")
+        return self.read([self.append(df, snapshot=True, options=options)]).drop("version")
 
     def read(self, versions: Sequence[Version] | None = None) -> DataFrame | None:
         """The rows of some versions, by default the live ones; None if there is none yet.

@@ -82,3 +82,16 @@ def test_csv_records_never_pass_through_a_broadcast(spark, tmp_path, monkeypatch
     assert "fields" not in broadcast
     assert ("header" in broadcast) != long_header
     assert_same_rows(items.replace(title, "Note"), CELLS)
+
+
+def test_a_time_is_parsed_before_it_is_copied_to_each_item(spark, tmp_path):
+    save(tmp_path / "batch.csv", b"A,Start_Date_Time,A,Start_Date_Time\n1,2025/3/2,x,no,surplus\n")
+    save(tmp_path / "both.xml", document(("Table", "t", "batch.csv"), ("Numeric", "N", 2)).encode())
+    items = items_to_store(spark, tmp_path)
+    for origin in ("document", "csv"):
+        own = items.where(items.origin == origin)
+        plan = own._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Generate") < plan.index("as timestamp_ntz")
+    record = ("csv", None, None, None, at("03-02"), "Step", "A")
+    expected = [(*record, 1.0, "1"), (*record, None, "x")]
+    assert_same_rows(items, [*expected, ("document", *SUBJECT, "Step", "N", 2.0, None)])
