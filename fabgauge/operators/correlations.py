@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize
-from fabgauge.operators.ordered import number_rows
+from fabgauge.execution import broadcast_if_small, materialize, never_broadcast
+from fabgauge.operators.ordered import BLOCK_ROWS, number_rows
 from fabgauge.operators.reduce import attach_summary
 
 # What is left of a correlation of zero after rounding errors.
@@ -14,16 +14,67 @@ NOISE = 1e-9
 
 
 def lower_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's median `value`; of an even number, the lower of the middle two."""
-    numbered = number_rows(df.select(*keys, value), keys, [value])
-    return numbered.where("position = (group_size + 1) div 2").select(*keys, value)
+    """Each group's median `value`; of an even number, the lower of the middle two.
 
+    A group of up to `BLOCK_ROWS` is numbered in a window, a larger one across tasks. Groups are
+    counted by a hash of their keys, so a collision only sends a small one the longer way.
+    """
+    rows = df.select(*keys, value, F.xxhash64(F.struct(*keys)).alias("_hash"))
+    crowded = rows.groupBy("_hash").count().where(F.col("count") > BLOCK_ROWS)
+    crowded = broadcast_if_small(materialize(crowded))
+    in_order = Window.partitionBy("_hash", *keys).orderBy(value)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    small = rows.join(crowded, "_hash", "left_anti").withColumns(
+        {"position": F.row_number().over(in_order), "group_size": F.count("*").over(whole)}
+    )
+    large = number_rows(rows.join(crowded, "_hash", "left_semi"), keys, [value])
+    return small.unionByName(large).where("position = (group_size + 1) div 2").select(*keys, value)
+
+
+def _mean_ranks(entries: DataFrame) -> DataFrame:
+    """Per measure `a` and value `x`, a map of `ranks`: that among the subjects of each partner.
+
+    Equal values are counted first and share the mean of their ranks. The counts are then summed
+    in blocks of consecutive values, so no task needs all values of a pair.
+    """
+    paired = entries.select("a", "x", F.explode("partners").alias("b")).where("a != b")
+    counts = paired.groupBy("a", "x", "b").agg(F.count("*").alias("ties"))
+    placed = counts.repartitionByRange("a", "x").withColumn("block", F.spark_partition_id())
+    placed, block, ties = materialize(placed), ["a", "b", "block"], F.col("ties")
+    earlier = F.sum(ties).over(Window.partitionBy("a", "b").orderBy("block")) - ties
+    totals = placed.groupBy(block).agg(F.sum(ties).alias("ties"))
+    last = F.col("earlier") + F.sum(ties).over(Window.partitionBy(block).orderBy("x"))
+    return (
+        never_broadcast(placed)
+        .join(totals.select(*block, earlier.alias("earlier")), block)
+        .withColumn("rank", last - (ties - 1) / 2)
+        .groupBy("x", "a")
+        .agg(F.map_from_entries(F.collect_list(F.struct("b", "rank"))).alias("ranks"))
+    )
 
-def with_mean_rank(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the rank of `value` within its group. Equal values share the mean of their ranks."""
-    numbered = number_rows(df, keys, [value])
-    ranks = numbered.groupBy(*keys, value).agg(F.avg("position").alias(name))
-    return attach_summary(numbered.select(df.columns), ranks, [*keys, value])
+
+def _ranked_pairs(coded: DataFrame) -> DataFrame:
+    """Every two measures `a` and `b` of a subject, with its values and their ranks in that pair.
+
+    A value travels with the list of its ranks, and the pairs arise only after the last shuffle.
+    """
+
+    def by_subject(rows: DataFrame, *fields: str) -> DataFrame:
+        own = F.sort_array(F.collect_list(F.struct(*fields)))
+        return rows.groupBy("subject").agg(own.alias("own"))
+
+    subjects = materialize(by_subject(coded, "a", "x").where("size(own) > 1"))
+    entries = subjects.selectExpr("subject", "own.a AS partners", "inline(own)")
+    ranked = attach_summary(never_broadcast(entries), _mean_ranks(entries), ["x", "a"])
+    ranked = ranked.withColumn("ranks", F.expr("transform(partners, b -> ranks[b])"))
+    return (
+        by_subject(ranked, "a", "x", "ranks")
+        .selectExpr("own", "posexplode(own) AS (i, one)")
+        .selectExpr("i", "one", "posexplode(own) AS (j, other)")
+        .where("i < j")
+        .selectExpr("one.a", "one.x", "one.ranks[j]", "other.a", "other.x", "other.ranks[i]")
+        .toDF("a", "x", "rank_x", "b", "y", "rank_y")
+    )
 
 
 def _correlation(x: str, y: str) -> Column:
@@ -42,17 +93,8 @@ def pairwise_correlations(values: DataFrame, subject: str, min_subjects: int) ->
     """
     names = values.select("measure").distinct().orderBy("measure")
     names = materialize(names.withColumn("code", F.monotonically_increasing_id()))
-    own = F.sort_array(F.collect_list(F.struct("code", "value"))).alias("own")
-    pairs = (
-        values.join(names, "measure")
-        .groupBy(subject)
-        .agg(own)
-        .selectExpr("own", "posexplode(own) AS (place, one)")
-        .selectExpr("one.*", "inline(slice(own, place + 2, size(own)))")
-        .toDF("a", "x", "b", "y")
-    )
-    for value in ("x", "y"):
-        pairs = with_mean_rank(pairs, ["a", "b"], value, f"rank_{value}")
+    coded = values.join(broadcast_if_small(names), "measure").select(subject, "code", "value")
+    pairs = _ranked_pairs(coded.toDF("subject", "a", "x"))
     correlated = pairs.groupBy("a", "b").agg(
         F.count("*").alias("subjects"),
         _correlation("x", "y").alias("pearson"),

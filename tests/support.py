@@ -156,6 +156,21 @@ def save(path: Path, content: bytes, saved: datetime | None = None) -> None:
         os.utime(path, (saved.replace(tzinfo=UTC).timestamp(),) * 2)
 
 
+@contextmanager
+def materialized_counts(spark: SparkSession):
+    """A list that gets the row count of every table that is materialized meanwhile."""
+    frames, counts = type(spark.range(0)), []
+    original = frames.checkpoint
+
+    def counted(df):
+        stored = original(df)
+        counts.append(stored.count())
+        return stored
+
+    with patch.object(frames, "checkpoint", counted):
+        yield counts
+
+
 @contextmanager
 def stopping(owner, method, call=1, after=False):
     """Make one call of a method fail, before or `after` it has done its work."""

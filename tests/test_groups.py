@@ -2,19 +2,19 @@
 
 import statistics
 from datetime import timedelta
-from itertools import groupby, pairwise
+from itertools import combinations, groupby, pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from fabgauge.operators import components, ordered, reduce
+from fabgauge.operators import components, correlations, ordered, reduce
 from fabgauge.operators.learning import failure_probability
 from fabgauge.operators.statistics import exact_median, run_lengths, trimmed_limits
 from fabgauge.session import temporary_settings
 from tests import brute_force as slow
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, at, frame
+from tests.support import assert_same_rows, at, frame, materialized_counts
 
 SCHEMA = "key string, n int, time timestamp_ntz, value double"
 
@@ -173,3 +173,36 @@ def test_a_model_with_nothing_to_learn_gives_the_smoothed_rate(spark, outcomes,
     training = frame(spark, "failed boolean, x double", [(failed, 1.0) for failed in outcomes])
     probability = failure_probability(training, [F.col("x")], "failed")
     assert frame(spark, "x double", [(3.0,)]).select(probability).first()[0] == expected
+
+
+def test_only_large_groups_are_sorted_across_tasks_for_their_median(spark):
+    random, hot = Random(11), ordered.BLOCK_ROWS + 2
+    keys = [None] * hot + [str(random.randrange(300)) for _ in range(900)]
+    rows = [(key, random.random()) for key in keys]
+    with materialized_counts(spark) as counts:
+        values = frame(spark, "key string, value double", rows)
+        medians = correlations.lower_medians(values, ["key"], "value")
+    groups = grouped(rows, lambda row: row[0]).items()
+    expected = [(key, statistics.median_low(value for _, value in own)) for key, own in groups]
+    assert_same_rows(medians, expected)
+    assert max(counts) == hot
+
+
+def test_pairs_are_ranked_among_their_own_subjects_without_being_stored(spark):
+    random, levels = Random(12), [1, 2, 3, 3, 4, 5, 6, 7, 10**9]
+    measures = {
+        f"m{n}": {lot: float(random.randrange(most)) for lot in range(300) if random.random() < 0.7}
+        for n, most in enumerate(levels)
+    }
+    measures["m1"][-1] = 0.5
+    expected = []
+    for a, b in combinations(measures, 2):
+        lots = measures[a].keys() & measures[b].keys()
+        x, y = ([measures[measure][lot] for lot in lots] for measure in (a, b))
+        both = (statistics.correlation(x, y, method=method) for method in ("linear", "ranked"))
+        expected.append((a, b, len(lots), *((None, None) if a == "m0" else both)))
+    rows = [(lot, name, value) for name, own in measures.items() for lot, value in own.items()]
+    with materialized_counts(spark) as counts:
+        values = frame(spark, "lot int, measure string, value double", rows)
+        assert_same_rows(correlations.pairwise_correlations(values, "lot", 3), expected)
+    assert max(counts) < sum(pair[2] for pair in expected) / 2
