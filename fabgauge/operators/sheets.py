@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fabgauge.execution import fills_cluster, materialize
 from fabgauge.functions.columns import ColumnOrName, any_of, first_match
 from fabgauge.functions.text import SPACE, ascii_upper, clean_text, regex_literal, trim
-from fabgauge.operators.ordered import dense_positions, masks_with, position_masks, rank_in_masks
+from fabgauge.operators.ordered import position_masks, rank_in_masks
 from fabgauge.operators.ranges import UNBOUNDED, CellRange
 from fabgauge.operators.records import Field, map_fields, reject
 from fabgauge.operators.reduce import LINEAGE, attach_summary, keep_best
@@ -88,16 +88,16 @@ def compact_grid(cells: DataFrame, bound_row: int | None = None, columns: bool =
     """Add `new_row` and `new_col`: positions once each sheet's empty rows and columns are gone.
 
     In a sheet that has `bound_row`, what lies right of that row's last cell is discarded first.
-    One scan reduces the cells to a bitmap of each column. The cut and both numberings are worked
-    out on that, and a second scan applies them.
+    What remains is reduced to two bitmaps for each tile of 64 rows by 64 columns. Both numberings
+    are worked out on those, and one more scan applies them. A task holds tiles, but never cells.
     """
-    filled = materialize(position_masks(cells, [*SHEET, "col_no"], "row_no"))
-    ends = masks_with(filled, bound_row).groupBy(*SHEET).agg(F.max("col_no").alias("_last_col"))
+    names = {"row_no": "new_row"} | ({"col_no": "new_col"} if columns else {})
+    bounds = cells.where(F.col("row_no") == bound_row)
+    ends = bounds.groupBy(*SHEET).agg(F.max("col_no").alias("_last_col"))
     inside = "_last_col IS NULL OR col_no <= _last_col"
-    kept = attach_summary(filled, ends, SHEET, "left").where(inside)
-    grid = rank_in_masks(cells, kept, SHEET, "row_no", "new_row", bring=["_last_col"])
-    grid = grid.where(inside).drop("_last_col")
-    return dense_positions(grid, SHEET, "col_no", "new_col", among=filled) if columns else grid
+    kept = attach_summary(cells, ends.hint("shuffle_hash"), SHEET, "left").where(inside)
+    tiles = materialize(position_masks(kept, [*SHEET, "_last_col"], *names))
+    return rank_in_masks(cells, tiles, SHEET, names).where(inside).drop("_last_col")
 
 
 def unstack_groups(

@@ -8,8 +8,16 @@ from fabgauge.operators import catalog, sheets
 from fabgauge.operators.catalog import LOCK_FILES, FileSearch
 from fabgauge.operators.ranges import UNBOUNDED, CellRange
 from fabgauge.operators.records import Field
+from fabgauge.session import temporary_settings
 from fabgauge.settings import AS_OF
-from tests.support import assert_same_rows, frame, sheet
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    frame,
+    join_inputs,
+    materialized_counts,
+    sheet,
+)
 
 
 def listing(spark, *paths, mtimes=()):
@@ -93,6 +101,21 @@ def test_a_grid_is_cut_before_it_is_compacted(spark):
     )
 
 
+def test_a_grid_is_numbered_from_tiles_without_sorting_its_cells(spark):
+    places = [(2, col) for col in range(1, 200, 2)] + [(5, 4), (9, 130), (70, 66), (200, 198)]
+    beyond = [(3, 200), (69, 500)]
+    rows = [(1, "S", 1, row, col, "text", "x") for row, col in places + beyond]
+    with temporary_settings(spark, AS_IF_LARGE), materialized_counts(spark) as counts:
+        grid = sheets.compact_grid(cells_of(spark, rows), bound_row=2)
+        assert not any("cell_text" in side for side in join_inputs(grid, "Sort"))
+    assert counts == [len({(row // 64, col // 64) for row, col in places})]
+    down, across = ([None, *sorted(set(numbers))] for numbers in zip(*places))
+    assert_same_rows(
+        grid.select("row_no", "col_no", "new_row", "new_col"),
+        [(row, col, down.index(row), across.index(col)) for row, col in places],
+    )
+
+
 def test_column_groups_skip_gaps_and_an_incomplete_end(spark):
     texts = {"C1": "first", "I1": "second", "M1": "third"}
     texts |= {f"{letter}2": letter for letter in "CDFGJKLM"}
