@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from typing import Self
 
 import pyarrow as pa
 from pyarrow import fs
@@ -121,6 +122,40 @@ class Folder:
         return f"{self.path}/{name}"
 
 
+class BulkFolder(Folder):
+    """A folder that many tasks fill with small files at once. Each uses it in a `with` block.
+
+    Creating a file locks its folder, so writers that draft side by side wait for each other. This
+    one drafts in a hidden folder of its own, made on the first write and removed at the end.
+    """
+
+    def __init__(self, location: str, draft_dir: str | None = None):
+        super().__init__(location, f"{draft_dir or location}/.{uuid.uuid4().hex}.tmp")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, own_drafts = self._drafts
+        if any(posixpath.dirname(draft) == own_drafts for draft in self._draft_paths.values()):
+            file_system.delete_dir(own_drafts)
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create or replace a small file. On a mounted store, that takes no Arrow stream."""
+        target = self._child(name)
+        draft = self._draft_paths.get(posixpath.dirname(target))
+        if draft is None or not isinstance(self.file_system, fs.LocalFileSystem):
+            return super().write(name, content)
+        stream = open(draft.encode(), "wb")
+        try:
+            with stream:
+                stream.write(content)
+            os.replace(draft.encode(), target.encode())
+        except Exception:
+            self.file_system.delete_file(draft)
+            raise
+
+
 def keep_to_source(folder: str, source: str) -> None:
     """Tie a job's folder to one input, since the progress stored there is right for no other."""
     state = Folder(folder)

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fabgauge.execution import materialize, run
-from fabgauge.filesystem import Folder, staging_folder
+from fabgauge.filesystem import BulkFolder, Folder, staging_folder
 from fabgauge.functions.columns import ColumnOrName, column
 from fabgauge.functions.names import in_subfolder
 from fabgauge.session import qualified_path, shared_folder
@@ -67,18 +67,18 @@ def written_documents(files: DataFrame, location: str, policy: WritePolicy) -> D
     """
 
     def write_rows(batches: Batches) -> Batches:
-        target = Folder(location, policy.draft_dir)
-        for batch in batches:
-            names, bodies, errors = batch.select(["name", "body", "error"]).to_pydict().values()
-            for row in (row for row, error in enumerate(errors) if error is None):
-                try:
-                    target.write(names[row], bodies[row])
-                except OSError as error:
-                    if not policy.keep_going:
-                        raise
-                    errors[row] = str(error)
-            rest = batch.drop_columns(["name", "body", "error"])
-            yield rest.append_column("error", pa.array(errors, pa.string()))
+        with BulkFolder(location, policy.draft_dir) as target:
+            for batch in batches:
+                names, bodies, errors = batch.select(["name", "body", "error"]).to_pydict().values()
+                for row in (row for row, error in enumerate(errors) if error is None):
+                    try:
+                        target.write(names[row], bodies[row])
+                    except OSError as error:
+                        if not policy.keep_going:
+                            raise
+                        errors[row] = str(error)
+                rest = batch.drop_columns(["name", "body", "error"])
+                yield rest.append_column("error", pa.array(errors, pa.string()))
 
     others = [field for field in files.schema if field.name not in ("name", "body", "error")]
     encoded = files.withColumn("body", F.col("body").cast("binary"))

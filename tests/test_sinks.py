@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fabgauge import cli
-from fabgauge.filesystem import Folder
+from fabgauge.filesystem import BulkFolder, Folder
 from fabgauge.operators.reshape import Item, logged_item
 from fabgauge.session import temporary_settings
 from fabgauge.settings import AS_OF, Destination, Station
@@ -81,6 +81,28 @@ def test_a_destination_never_holds_a_draft(tmp_path):
     assert files_in(tmp_path) == {"inbox/file": b"whole"}
 
 
+def test_bulk_writers_draft_apart_and_leave_only_their_files(tmp_path):
+    files = {"a": b"1", "空": b"", "sub/b": b"2", "sub/c": b"3"}
+    with BulkFolder(str(tmp_path)) as first, BulkFolder(str(tmp_path)) as second:
+        for name, content in files.items():
+            first.write(name, b"replaced")
+            second.write(name, content)
+        assert [drafts.is_dir() for drafts in tmp_path.glob(".*.tmp")] == [True, True]
+    assert files_in(tmp_path) == files
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "sub", "空"]
+
+
+def test_a_bulk_writer_leaves_nothing_of_a_failed_or_empty_write(tmp_path):
+    (tmp_path / "taken").mkdir()
+    with BulkFolder(f"{tmp_path}/unused"), BulkFolder(str(tmp_path)) as folder:
+        folder.write("first", b"1")
+        for name, content in (("taken", b"2"), ("null", None), ("../outside", b"")):
+            with pytest.raises((OSError, TypeError, ValueError)):
+                folder.write(name, content)
+            assert files_in(tmp_path) == {"first": b"1"}
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["first", "taken"]
+
+
 def test_an_append_that_was_cut_off_is_completed_in_place(tmp_path):
     (tmp_path / "file").write_bytes(b"first,sec")
     assert Folder(str(tmp_path)).extend("file", 6, [b"sec", b"ond"])
