@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fabgauge.execution import materialize, observed, run
+from fabgauge.execution import broadcast_if_small, materialize, observed, run
 from fabgauge.functions.columns import ColumnOrName, column
 from fabgauge.functions.names import (
     MANIFEST_KEYS,
@@ -33,30 +33,49 @@ MANIFESTS = "manifests"
 DRAFTS = "_drafts"
 
 FILES_PER_TASK = 50_000
+# Up to so many rows with one name may meet in a task, of which they are a small share.
+CROWDED_NAME_ROWS = FILES_PER_TASK // 50
 
 
-def unique_names(df: DataFrame, suffix: ColumnOrName, taken: DataFrame | None = None) -> DataFrame:
+def unique_names(
+    df: DataFrame,
+    suffix: ColumnOrName,
+    taken: DataFrame | None = None,
+    most_files: int | None = None,
+) -> DataFrame:
     """Add `name_count` and a `file_name` that differs from `base_name` only on a collision.
 
-    `suffix` must be unique per row. Base names in `taken` count as collisions too.
+    `suffix` must be unique per row. Base names in `taken` count as collisions too. Rows are
+    shuffled by name, and with `most_files` that same shuffle deals them out for writing.
     """
-    names = df.select("base_name")
-    shared = (
-        (names if taken is None else names.union(taken))
-        .groupBy("base_name")
-        .agg(F.count("*").alias("name_count"))
-        .where("name_count > 1")
+    known = attach_summary(df, _crowded_or_taken(df, taken), ["base_name"], "left")
+    # These get their suffix before the shuffle, which spreads a crowded name over all tasks.
+    is_known = F.isnotnull("name_count")
+    early = F.when(is_known, with_suffix("base_name", suffix)).otherwise(F.col("base_name"))
+    files = known.withColumn("file_name", early)
+    if most_files is not None:
+        files = _deal_out(files, most_files)
+    # Names begin alike, which makes them slow to sort. The window sorts by their hash first.
+    alike = F.count("*").over(Window.partitionBy(F.xxhash64("file_name"), "file_name", is_known))
+    collides = ~is_known & (F.col("_alike") > 1)
+    suffixed = F.when(collides, with_suffix("file_name", suffix)).otherwise(F.col("file_name"))
+    return (
+        files.withColumn("_alike", alike)
+        .withColumns({"name_count": F.coalesce("name_count", "_alike"), "file_name": suffixed})
+        .drop("_alike")
     )
-    # Names begin alike, which makes them slow to sort. The join sorts by their hash first.
-    hashed = (side.withColumn("_hash", F.xxhash64("base_name")) for side in (df, shared))
-    counted = attach_summary(*hashed, ["_hash", "base_name"], "left").drop("_hash")
-    suffixed = F.when(F.isnotnull("name_count"), with_suffix("base_name", suffix))
-    return counted.withColumns(
-        {
-            "name_count": F.coalesce("name_count", F.lit(1)),
-            "file_name": F.coalesce(suffixed, "base_name"),
-        }
+
+
+def _crowded_or_taken(df: DataFrame, taken: DataFrame | None) -> DataFrame:
+    """The `name_count` of those base names in `df` that very many rows share, or `taken` has."""
+    names = df.selectExpr("base_name", "1 AS own")
+    if taken is not None:
+        names = names.union(taken.selectExpr("base_name", "0 AS own"))
+    counts = names.groupBy("base_name").agg(
+        F.count("*").alias("name_count"), F.sum("own").alias("own")
     )
+    found = counts.where(f"own > {CROWDED_NAME_ROWS} OR (own > 0 AND own < name_count)")
+    return broadcast_if_small(materialize(found.drop("own")))
 
 
 def _deal_out(files: DataFrame, most_files: int) -> DataFrame:
@@ -85,9 +104,9 @@ class Documents:
             # A name holds its record's time, so the scan can skip all older history.
             (earliest,) = shipment.records.agg(F.min(start)).first()
             taken = taken.where(start >= time_literal(earliest.replace(microsecond=0))).select(name)
-        named = unique_names(shipment.records.select("*", name), "record_id", taken)
+        files = unique_names(shipment.records.select("*", name), "record_id", taken, shipment.size)
         folder = self.destination.xml_dir or f"{shipment.folder}/{DOCUMENTS}/{shipment.label}"
-        files, subfolders = _deal_out(named, shipment.size), self.destination.subfolders
+        subfolders = self.destination.subfolders
         write_documents(files, fit_name("file_name"), self.body, folder, subfolders)
 
 
